@@ -1,0 +1,68 @@
+"""The value lists and limits of the company master table."""
+
+# The standard industries. Their order breaks ties wherever a text fits several.
+INDUSTRIES = (
+    "Technology",
+    "FinTech",
+    "Healthcare",
+    "E-commerce",
+    "Manufacturing",
+    "Professional Services",
+    "Real Estate",
+    "F&B",
+    "Education",
+    "Logistics",
+    "Construction",
+    "Retail",
+    "Energy",
+    "Media",
+    "Automotive",
+    "Agriculture",
+    "Tourism",
+    "Government",
+    "Non-Profit",
+    "Other",
+)
+OTHER_INDUSTRY = "Other"
+
+# The size bands, smallest first, each with the range of head counts that it stands for.
+SIZE_BANDS = {
+    "Micro (1-10)": (1, 10),
+    "Small (11-50)": (11, 50),
+    "Medium (51-200)": (51, 200),
+    "Large (201-1000)": (201, 1000),
+    "Enterprise (1000+)": (1000, 5000),
+}
+UNKNOWN_SIZE = "Unknown"
+UNKNOWN_SIZE_RANGE = (1, 100)
+SIZES = (*SIZE_BANDS, UNKNOWN_SIZE)
+
+# The longest text, in code points, that each column of the company table holds.
+LENGTH_LIMITS = {
+    "uen": 20,
+    "company_name": 255,
+    "company_name_normalized": 255,
+    "website": 500,
+    "hq_country": 50,
+    "stock_exchange_code": 20,
+    "contact_email": 255,
+    "contact_phone": 50,
+}
+MONEY_TYPE = "decimal(15,2)"
+SCORE_TYPE = "decimal(3,2)"
+EARLIEST_FOUNDING_YEAR = 1800
+
+HOME_CITY = "Singapore"
+HOME_COUNTRY = "Singapore"
+HOME_CURRENCY = "SGD"
+
+LIST_FIELDS = ("keywords", "products_offered", "services_offered")
+SOCIAL_FIELDS = ("linkedin", "facebook", "instagram")
+
+# The questions put to the language model, as they are named in the prompt_type column.
+INDUSTRY_PROMPT = "industry_classification"
+KEYWORD_PROMPT = "keyword_extraction"
+SIZE_PROMPT = "company_size_estimation"
+OFFERING_PROMPT = "products_services_extraction"
+CONTACT_PROMPT = "contact_info_extraction"
+QUALITY_PROMPT = "data_quality_assessment"

@@ -1,0 +1,58 @@
+"""Map free text onto the standard industries and size bands."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from firmweave.domain import INDUSTRIES, OTHER_INDUSTRY, SIZE_BANDS, SIZES, UNKNOWN_SIZE
+from firmweave.functions.similarity import closest_label
+from firmweave.functions.text import all_matches, constant, contains_any, has_text, trim
+
+# Other names that sources use for a standard industry, in lower case.
+INDUSTRY_SYNONYMS = {
+    "Technology": ("information technology", "it", "software"),
+    "FinTech": ("financial technology", "banking", "finance"),
+    "F&B": ("food & beverage", "food and beverage", "restaurant"),
+    "Professional Services": ("professional service", "consulting"),
+    "Real Estate": ("property",),
+    "Healthcare": ("medical",),
+    "E-commerce": ("ecommerce", "online retail"),
+}
+# Words in a name or site text that give an industry away; the first industry with a hit wins.
+INDUSTRY_CUES = {
+    "Technology": ("software", "digital", "tech"),
+    "FinTech": ("bank", "finance", "investment", "trading"),
+}
+MIN_INDUSTRY_SCORE = 80
+MIN_SIZE_SCORE = 70
+
+
+def normalize_industry(industry: Column) -> Column:
+    """The standard industry that the text names, directly, by a synonym or with a typo; null if blank."""
+    known = {name: standard for standard in INDUSTRIES for name in INDUSTRY_SYNONYMS.get(standard, ())}
+    known = {standard.lower(): standard for standard in INDUSTRIES} | known
+    named = F.try_element_at(constant(known, "map<string,string>"), F.lower(trim(industry)))
+    closest = closest_label(industry, INDUSTRIES, MIN_INDUSTRY_SCORE)
+    return F.when(has_text(industry), F.coalesce(named, closest, F.lit(OTHER_INDUSTRY)))
+
+
+def normalize_size(size: Column) -> Column:
+    """The size band that the text names or that holds its greatest number; null only for null."""
+    trimmed = trim(size)
+    named = F.when(trimmed.isin(*SIZES), trimmed)
+    counted = size_band(F.array_max(all_matches(size, "[0-9]+").cast("array<double>")))
+    closest = closest_label(size, SIZES, MIN_SIZE_SCORE)
+    return F.when(size.isNotNull(), F.coalesce(named, counted, closest, F.lit(UNKNOWN_SIZE)))
+
+
+def size_band(head_count: Column) -> Column:
+    """The size band of a head count."""
+    *bounded, largest = SIZE_BANDS
+    fits = [F.when(head_count <= SIZE_BANDS[band][1], band) for band in bounded]
+    return F.coalesce(*fits, F.when(head_count.isNotNull(), largest))
+
+
+def industry_from_cues(text: Column) -> Column:
+    """A rough industry from tell-tale words anywhere in the text."""
+    lowered = F.lower(text)
+    hits = [F.when(contains_any(lowered, cues), industry) for industry, cues in INDUSTRY_CUES.items()]
+    return F.coalesce(*hits, F.lit(OTHER_INDUSTRY))

@@ -1,0 +1,37 @@
+"""Arithmetic on ``timestamp_ntz`` values that does not depend on the session's time zone.
+
+``date_trunc`` and ``timestampdiff`` first convert to the session's zone, which moves times that fall into a
+daylight saving gap. These helpers stay on the data's own clock.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EPOCH = datetime(1970, 1, 1)
+
+
+def moment(value: datetime) -> Column:
+    """A Python time as a ``timestamp_ntz`` literal."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def plus_seconds(time: Column, seconds: int) -> Column:
+    """The time moved by a number of seconds."""
+    return F.timestamp_add("SECOND", F.lit(seconds), time)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds from start to end, as a decimal with six places."""
+    return (end - start).cast("decimal(18,6)")
+
+
+def minute_start(time: Column) -> Column:
+    """The start of the time's clock minute."""
+    return F.timestamp_add("MINUTE", F.hour(time) * 60 + F.minute(time), time.cast("date").cast("timestamp_ntz"))
+
+
+def time_slice(time: Column, seconds: int) -> Column:
+    """The number of the stretch of ``seconds`` that holds the time; it never falls as time goes on."""
+    return F.floor((time - moment(EPOCH)).cast("bigint") / seconds)

@@ -1,0 +1,115 @@
+"""Cleaners for single fields. A value that cannot be used becomes null; none raises an error."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from firmweave.functions.text import NON_WORD, SPACE, empty_to_null, first_match, list_items, trim
+
+# Legal forms that matching ignores, in the order in which they are taken off the end of a name.
+LEGAL_SUFFIXES = (
+    "pte ltd",
+    "private limited",
+    "pvt ltd",
+    "ltd",
+    "limited",
+    "inc",
+    "incorporated",
+    "corp",
+    "corporation",
+    "llc",
+    "sdn bhd",
+    "bhd",
+    "co",
+    "company",
+)
+MIN_NAME_LENGTH = 2
+MAX_NAME_LENGTH = 200
+STAND_IN_YEAR = 2020
+
+
+def clean_name(name: Column) -> Column:
+    """The name with single spaces, cut to the longest length kept; null if too short to be a name."""
+    tidy = F.trim(F.regexp_replace(name, f"{SPACE}+", " "))
+    return first_match(tidy, rf"(?s)\A.{{{MIN_NAME_LENGTH},{MAX_NAME_LENGTH}}}")
+
+
+def normalize_name(cleaned_name: Column) -> Column:
+    """The form of a cleaned name that matching compares: lower case, without legal suffixes and punctuation."""
+    # A suffix that is taken off later stands further left, so the pattern lists them from last to first.
+    suffixes = "(?= )" + "".join(f"(?: {suffix})?" for suffix in reversed(LEGAL_SUFFIXES)) + r"\z"
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(cleaned_name), suffixes, ""), f"{NON_WORD}+", " "))
+
+
+def clean_uen(uen: Column, digits: tuple[int, int] = (6, 6)) -> Column:
+    """The first registration number in the text: a year, ``digits`` more digits and a letter."""
+    fewest, most = digits
+    return first_match(F.upper(uen), f"(?:19|20)[0-9]{{2}}[0-9]{{{fewest},{most}}}[A-Z]")
+
+
+def stand_in_uen(cleaned_name: Column, founding_year: Column) -> Column:
+    """A repeatable registration number, ending in T, for a company that came without one."""
+    serial = F.conv(F.substring(F.md5(cleaned_name), 1, 8), 16, 10).cast("bigint") % 1_000_000
+    year = F.coalesce(founding_year, F.lit(STAND_IN_YEAR))
+    return F.concat(year.cast("string"), F.lpad(serial.cast("string"), 6, "0"), F.lit("T"))
+
+
+def clean_website(url: Column) -> Column:
+    """Scheme, lower-case authority and path, without query, fragment or a lone slash."""
+    link = _with_scheme(url)
+    origin = F.lower(first_match(link, r"\Ahttps?://[^/?#]+"))
+    return F.concat(origin, F.regexp_extract(link, r"\Ahttps?://[^/?#]++(/[^?#;]+)", 1))
+
+
+def url_domain(url: Column) -> Column:
+    """What stands between the first scheme and the next slash, without a leading ``www.``; empty without a scheme."""
+    return F.regexp_extract(url, r"https?://(?:www\.)?+([^/]*)", 1)
+
+
+def clean_social_link(url: Column, hosts: Sequence[str]) -> Column:
+    """The link with a scheme if its whole authority is one of the hosts, else null."""
+    allowed = "|".join(re.escape(host) for host in hosts)
+    return first_match(_with_scheme(url), rf"(?s)\Ahttps?://(?i:{allowed})(?:[/?#].*)?\z")
+
+
+def clean_email(email: Column) -> Column:
+    """The lower-cased address if its syntax is valid, else null."""
+    return first_match(F.lower(trim(email)), r"\A[a-z0-9._%+-]++@(?:[a-z0-9-]++\.)++[a-z]{2,}+\z")
+
+
+def clean_phone(phone: Column) -> Column:
+    """A Singapore number as ``+65 dddd dddd``, else null."""
+    local = F.regexp_extract(F.regexp_replace(phone, "[^0-9]+", ""), r"\A(?:65)?([3689][0-9]{7})\z", 1)
+    return F.regexp_replace(empty_to_null(local), "(.{4})(.{4})", "+65 $1 $2")
+
+
+def clean_revenue(revenue: Column) -> Column:
+    """The number that the text's digits and dots spell; signs and unit letters are lost."""
+    return F.nullif(F.regexp_replace(revenue, "[^0-9.]+", "").try_cast("double"), F.lit(float("inf")))
+
+
+def clean_founding_year(year: Column, latest: int) -> Column:
+    """The first year of the 1900s or 2000s in the text, unless it lies after ``latest``."""
+    found = first_match(year, "(?:19|20)[0-9]{2}").cast("int")
+    return F.when(found <= latest, found)
+
+
+def clean_head_count(employees: Column) -> Column:
+    """The first run of digits as a number."""
+    return first_match(employees, "[0-9]+").try_cast("bigint")
+
+
+def clean_list(text: Column) -> Column:
+    """The first ten entries of at least three characters in a text delimited by commas, semicolons or bars."""
+    return list_items(text, ",;|", min_length=3, max_items=10)
+
+
+def strip_thousands(text: Column) -> Column:
+    """The text without the commas that group digits in threes."""
+    return F.regexp_replace(text, "(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", "")
+
+
+def _with_scheme(url: Column) -> Column:
+    return F.regexp_replace(trim(url), r"\A(?!https?://)", "https://")

@@ -1,0 +1,52 @@
+"""Strict reading of JSON objects held in a text column."""
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_KEY = "_end_of_text"
+
+
+def json_object(text: Column, fields: dict[str, str]) -> Column:
+    """The given fields of the text as a struct, or null unless the text is exactly one complete JSON object.
+
+    Use it as a top-level column. It is a generator of one row, which keeps Spark from copying the parse into every
+    filter on its result.
+    """
+    members = ", ".join(f"`{name}`: {data_type}" for name, data_type in (fields | {_END_KEY: "boolean"}).items())
+    # from_json ignores whatever follows the first value. Reaching a marker behind the text proves that nothing does.
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
+    parsed = F.array(F.from_json(marked, f"array<struct<{members}>>", _STRICT))
+    return F.explode(
+        F.transform(parsed, lambda values: F.when((F.size(values) == 2) & F.get(values, 1)[_END_KEY], F.get(values, 0)))
+    )
+
+
+def member_text(text: Column, parsed: Column, key: str) -> Column:
+    """A member that was read as a string, with fractions as written: Spark would turn 12345678.9 into 1.23456789E7."""
+    value = parsed[key]
+    written = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    reformatted = value.rlike(r"\A-?[0-9]+\.[0-9]") & (written.try_cast("double") == value.try_cast("double"))
+    return F.when(reformatted, written).otherwise(value)
+
+
+def as_string(value: Column) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def as_boolean(value: Column) -> Column:
+    """A variant's value if it is a JSON boolean, else null."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def as_integer(value: Column) -> Column:
+    """A variant's value if it is a JSON integer that fits a bigint, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def as_number(value: Column) -> Column:
+    """A variant's value as a double if it is a JSON number, else null."""
+    return F.when(F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))

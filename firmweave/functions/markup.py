@@ -1,0 +1,102 @@
+"""Read HTML with regular expressions, so that pages never leave the JVM.
+
+A page is a sequence of *markup* (tags, comments, declarations, whole script and style elements) and the *stretches*
+of text between. Markup that a cut-off page leaves open runs to the end. Loops over groups are possessive, which keeps
+the regex engine's stack flat on pages of any length.
+"""
+
+from html import unescape
+from html.entities import html5, name2codepoint
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from firmweave.functions.text import all_matches, constant
+
+ANY_ELEMENT = r"[a-z][^\s/>]*+"
+
+_NAME_END = r"(?=[\s/>])"
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+"""
+_COMMENT = r"<!--.*?(?:-->|\z)"
+_RAW_ELEMENTS = "|".join(
+    rf"<{name}{_NAME_END}{_TAG_BODY}>.*?(?:</{name}{_NAME_END}[^>]*+>?|\z)" for name in ("script", "style")
+)
+_MARKUP = rf"(?=<)(?is:{_COMMENT}|{_RAW_ELEMENTS}|</?[a-z]{_TAG_BODY}>?|<[!?/][^>]*+>?)"
+
+# Entities that browsers accept without a closing semicolon, longest first so that the longest one matches.
+_BARE_ENTITIES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_ENTITY = rf"\A&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;|{'|'.join(_BARE_ENTITIES)})"
+
+
+def markup(html: Column) -> Column:
+    """The page's markup, in order."""
+    return all_matches(html, _MARKUP)
+
+
+def start_tags(page_markup: Column, name: str) -> Column:
+    """The complete start tags among the markup, of one element name or of ``ANY_ELEMENT``."""
+    return F.filter(page_markup, lambda tag: tag.rlike(rf"(?i)\A<{name}{_NAME_END}{_TAG_BODY}>"))
+
+
+def attribute(tag: Column, name: str) -> Column:
+    """The decoded value of a start tag's attribute; empty if the tag lacks it."""
+    other = rf"""(?!{name}[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+    found = F.regexp_extract(tag, rf"(?i)\A<[^\s/>]++(?:[\s/]*+{other})*+[\s/]*+{name}\s*+=\s*+{value}", 1)
+    return F.transform(F.array(found), decode_entities)[0]
+
+
+def text_stretches(html: Column) -> Column:
+    """The decoded text between the page's markup."""
+    return F.transform(F.split(html, _MARKUP), decode_entities)
+
+
+def page_text(html: Column) -> Column:
+    """All text outside the markup, joined without separators."""
+    return F.array_join(text_stretches(html), "")
+
+
+def hidden_texts(page_markup: Column) -> Column:
+    """What the comments, scripts and styles hold; empty for other markup."""
+    opening = rf"(?is)\A(?:<!--|<(?:script|style){_NAME_END}{_TAG_BODY}>)(.*)"
+    return F.transform(page_markup, lambda piece: F.regexp_extract(piece, opening, 1))
+
+
+def anchor_texts(html: Column) -> Column:
+    """The text of each link that has content, up to its end tag or the next link."""
+    anchor = rf"<[aA]{_NAME_END}{_TAG_BODY}>((?:[^<]++|(?!</?[aA]{_NAME_END})(?:{_MARKUP}|<))*+)"
+    return F.transform(F.array_remove(all_matches(html, f"{anchor}|{_MARKUP}", 1), ""), page_text)
+
+
+def decode_entities(text: Column) -> Column:
+    """The text with named and numeric entities replaced by their characters; unknown ones stay."""
+
+    def decode_leading(piece: Column) -> Column:
+        entity = F.regexp_extract(piece, _ENTITY, 0)
+        character = F.when(piece.startswith("&#"), _numbered_character(entity)).otherwise(_named_character(entity))
+        decoded = F.concat(character, F.substr(piece, F.length(entity) + 1))
+        return F.coalesce(F.when(entity != "", decoded), piece)
+
+    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decode_leading), "")).otherwise(
+        text
+    )
+
+
+def _named_character(entity: Column) -> Column:
+    # A map literal is searched from the front, so the long-established names go first.
+    names = sorted(html5, key=lambda name: name2codepoint.get(name.rstrip(";"), 0x110000))
+    return F.try_element_at(constant({f"&{name}": html5[name] for name in names}, "map<string,string>"), entity)
+
+
+def _numbered_character(entity: Column) -> Column:
+    decimal = F.regexp_extract(entity, r"\A&#([0-9]+)", 1).try_cast("int")
+    hexadecimal = F.conv(F.regexp_extract(entity, r"\A&#[xX]0*([0-9a-fA-F]{1,6});?\z", 1), 16, 10).try_cast("int")
+    code = F.coalesce(decimal, hexadecimal)
+    # Browsers read the codes 128 to 159 as Windows-1252.
+    windows = F.substr(F.lit("".join(unescape(f"&#{number};") for number in range(128, 160))), code - 127, F.lit(1))
+    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return (
+        F.when(code.between(128, 159), windows)
+        .when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        .otherwise("\N{REPLACEMENT CHARACTER}")
+    )

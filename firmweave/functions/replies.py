@@ -1,0 +1,92 @@
+"""Parsers for the free-text replies of a language model. Each takes the trimmed reply."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from firmweave.domain import (
+    INDUSTRIES,
+    INDUSTRY_PROMPT,
+    KEYWORD_PROMPT,
+    OTHER_INDUSTRY,
+    SCORE_TYPE,
+    SIZE_PROMPT,
+    SIZES,
+    UNKNOWN_SIZE,
+)
+from firmweave.functions.text import (
+    NON_SPACE,
+    SPACE,
+    empty_to_null,
+    first_label_in,
+    first_match,
+    list_items,
+    null_to_empty,
+    trim,
+)
+
+# Phrases by which a model admits that it has no answer.
+DOUBT_PHRASES = ("error", "cannot", "unable", "not found", "unclear")
+MAX_FREE_INDUSTRY_LENGTH = 49
+NEUTRAL_QUALITY = 0.5
+
+
+def parse_industry(content: Column) -> Column:
+    """The first standard industry that the reply mentions; else the reply itself if short; else Other."""
+    own_words = F.when(F.length(content) <= MAX_FREE_INDUSTRY_LENGTH, content)
+    return F.coalesce(first_label_in(content, INDUSTRIES), own_words, F.lit(OTHER_INDUSTRY))
+
+
+def parse_size(content: Column) -> Column:
+    """The first size band that the reply mentions, else Unknown."""
+    return F.coalesce(first_label_in(content, SIZES), F.lit(UNKNOWN_SIZE))
+
+
+def parse_quality(content: Column) -> Column:
+    """The reply's first number, capped at 1; neutral if it has none."""
+    number = first_match(content, r"[0-9]+(?:\.[0-9]+)?").cast("double")
+    return F.least(F.coalesce(number, F.lit(NEUTRAL_QUALITY)), F.lit(1.0))
+
+
+def parse_keywords(content: Column) -> Column:
+    """Up to ten comma-separated keywords, after an optional label."""
+    return list_items(F.regexp_replace(content, r"(?i)\Akeywords?:", ""), ",", min_length=3, max_items=10)
+
+
+def parse_products(content: Column) -> Column:
+    """Up to five entries of the PRODUCTS section."""
+    return _section_items(content, r"(?is)PRODUCTS:(.*?)(?:SERVICES:|\z)")
+
+
+def parse_services(content: Column) -> Column:
+    """Up to five entries of the SERVICES section."""
+    return _section_items(content, "(?is)SERVICES:(.*)")
+
+
+def parse_labelled_line(content: Column, label: str) -> Column:
+    """The line that follows ``label:``; null if there is none or it says "not found"."""
+    value = trim(F.regexp_extract(content, rf"(?i){label}:{SPACE}*+([^\n]*)", 1))
+    return F.when(~F.lower(value).contains("not found"), empty_to_null(value))
+
+
+def word_count(text: Column) -> Column:
+    """The number of white-space-separated words, a rough stand-in for tokens."""
+    return F.regexp_count(null_to_empty(text), F.lit(f"{NON_SPACE}+"))
+
+
+def reply_confidence(content: Column, prompt_type: Column) -> Column:
+    """How far a non-empty reply can be trusted, judged by its form, its length and any admission of doubt."""
+    expected_form = (
+        F.when(prompt_type == INDUSTRY_PROMPT, first_label_in(content, INDUSTRIES).isNotNull())
+        .when(prompt_type == SIZE_PROMPT, first_label_in(content, SIZES).isNotNull())
+        .when(prompt_type == KEYWORD_PROMPT, F.regexp_count(content, F.lit(",")).between(2, 11))
+    )
+    tenths = (
+        F.when(expected_form, 9).otherwise(7)
+        - F.when(F.length(content) < 5, 3).when(F.length(content) > 1000, 1).otherwise(0)
+        - F.when(first_label_in(content, DOUBT_PHRASES).isNotNull(), 2).otherwise(0)
+    )
+    return (tenths / 10).cast(SCORE_TYPE)
+
+
+def _section_items(content: Column, pattern: str) -> Column:
+    return list_items(F.regexp_extract(content, pattern, 1), ";", min_length=1, max_items=5)

@@ -1,0 +1,81 @@
+"""Quality scores: a weighted one for incoming records and a plain count of filled fields for stored companies."""
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from firmweave.domain import SCORE_TYPE, UNKNOWN_SIZE
+
+# The points of a cleaned record, by the condition that earns them.
+RECORD_POINTS = {
+    "uen IS NOT NULL": 2,
+    "company_name IS NOT NULL": 2,
+    "website IS NOT NULL": 2,
+    "industry IS NOT NULL": 2,
+    "contact_email IS NOT NULL": 1,
+    "contact_phone IS NOT NULL": 1,
+    "linkedin IS NOT NULL": 1,
+    "number_of_employees <> 0": 1,
+    "company_size IS NOT NULL": 1,
+    "founding_year <> 0": 1,
+    "size(keywords) > 0": 1,
+}
+
+# The fields that the stored score counts, each with its type and the test for being filled.
+STORED_FIELDS = {
+    "company_name": ("string", "{} IS NOT NULL"),
+    "website": ("string", "{} IS NOT NULL"),
+    "industry": ("string", "{} IS NOT NULL"),
+    "number_of_employees": ("int", "{} IS NOT NULL"),
+    "company_size": ("string", f"{{}} <> '{UNKNOWN_SIZE}'"),
+    "revenue": ("decimal(15,2)", "{} IS NOT NULL"),
+    "founding_year": ("int", "{} IS NOT NULL"),
+    "contact_email": ("string", "{} IS NOT NULL"),
+    "contact_phone": ("string", "{} IS NOT NULL"),
+    "keywords": ("array<string>", "size({}) > 0"),
+    "products_offered": ("array<string>", "size({}) > 0"),
+    "services_offered": ("array<string>", "size({}) > 0"),
+}
+# The stored score is a share of all the table's fields, not only of the counted ones, so it tops out at 0.60.
+TOTAL_FIELDS = 20
+
+# The quality tiers, best first, by their lowest score.
+QUALITY_TIERS = {"High (0.8+)": 0.8, "Medium (0.6-0.8)": 0.6, "Low (0.4-0.6)": 0.4}
+LOWEST_TIER = "Very Low (<0.4)"
+
+
+def record_score() -> Column:
+    """The share of the possible points that a cleaned record earns, to two decimals."""
+    points = " + ".join(f"if({condition}, {weight}, 0)" for condition, weight in RECORD_POINTS.items())
+    return F.rint(F.expr(points) * 100 / sum(RECORD_POINTS.values())) / 100
+
+
+def filled_fields() -> Column:
+    """How many of the counted fields a stored company has."""
+    return F.expr(_filled_fields_sql())
+
+
+def stored_score(total_fields: int = TOTAL_FIELDS) -> Column:
+    """The filled fields of a stored company as a share of ``total_fields``."""
+    return F.expr(_stored_score_sql(total_fields))
+
+
+def register_stored_score(spark: SparkSession, total_fields: int = TOTAL_FIELDS) -> None:
+    """Make ``company_quality_score`` callable from SQL, with the counted fields as its arguments."""
+    arguments = ", ".join(f"{field} {data_type}" for field, (data_type, _) in STORED_FIELDS.items())
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION company_quality_score({arguments}) "
+        f"RETURNS {SCORE_TYPE} RETURN {_stored_score_sql(total_fields)}"
+    )
+
+
+def quality_tier(score: Column) -> Column:
+    """The tier of a score; null falls into the lowest."""
+    return F.coalesce(*[F.when(score >= lowest, tier) for tier, lowest in QUALITY_TIERS.items()], F.lit(LOWEST_TIER))
+
+
+def _filled_fields_sql() -> str:
+    return " + ".join(f"if({test.format(field)}, 1, 0)" for field, (_, test) in STORED_FIELDS.items())
+
+
+def _stored_score_sql(total_fields: int) -> str:
+    return f"CAST(({_filled_fields_sql()}) / {total_fields:d} AS {SCORE_TYPE})"

@@ -1,0 +1,128 @@
+"""Measures of how alike two texts are.
+
+The *score* of two texts is 200 times the length of their longest common subsequence, divided by the sum of their
+lengths and rounded half to even. Both forms below find that length with the bit-parallel recurrence of Crochemore,
+Iliopoulos, Pinzon and Reid (2001): one bit per character of one text, one step per character of the other.
+"""
+
+import re
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from firmweave.functions.text import NON_WORD, all_matches, constant, let, words
+
+WORD_BITS = 64
+
+
+def name_score(left: Column, right: Column) -> Column:
+    """The score, from 0 to 100, of two texts; null if either is null or both are empty."""
+    common = F.arrow_udf(common_subsequence_lengths, IntegerType())(left, right)
+    return _score(common, F.length(left) + F.length(right)).cast("int")
+
+
+def closest_label(text: Column, labels: Sequence[str], min_score: int) -> Column:
+    """The label that scores highest with the text, ignoring case and punctuation; null below ``min_score``.
+
+    Ties go to the earlier label. The labels' bit masks are literals, so this needs no Python in the tasks.
+    """
+    options = constant(
+        [{"precedence": -place, "label": label, **_bit_masks(label)} for place, label in enumerate(labels)],
+        "array<struct<precedence:int,label:string,length:int,masks:map<string,bigint>>>",
+    )
+
+    def best(characters: Column) -> Column:
+        length = F.size(characters)
+
+        def within_reach(option: Column) -> Column:
+            return _score(F.least(length, option["length"]), length + option["length"]) >= min_score
+
+        def scored(option: Column) -> Column:
+            def step(unmatched: Column, character: Column) -> Column:
+                hit = unmatched.bitwiseAND(F.try_element_at(option["masks"], character))
+                return F.coalesce((unmatched + hit).bitwiseOR(unmatched - hit), unmatched)
+
+            common = F.bit_count(F.bitwise_not(F.aggregate(characters, F.lit(-1).cast("bigint"), step)))
+            score = _score(common, length + option["length"]).alias("score")
+            return F.struct(score, option["precedence"].alias("precedence"), option["label"].alias("label"))
+
+        candidates = F.transform(F.filter(options, within_reach), scored)
+        return F.array_max(F.filter(candidates, lambda candidate: candidate["score"] >= min_score))["label"]
+
+    return let(F.split(F.trim(F.regexp_replace(F.lower(text), NON_WORD, " ")), ""), best)
+
+
+def edit_similarity(distance: Column, left: Column, right: Column) -> Column:
+    """One minus the edit distance as a share of the longer text."""
+    return 1 - distance / F.greatest(F.length(left), F.length(right))
+
+
+def trigrams(text: Column) -> Column:
+    """The distinct three-character stretches of the text's words, each padded by two spaces in front and one behind."""
+    padded = F.concat(F.lit("  "), F.array_join(words(text), "  "), F.lit(" "))
+    return F.array_distinct(all_matches(padded, "(?=(  [^ ]|.[^ ].)).", 1))
+
+
+def jaccard(left: Column, right: Column) -> Column:
+    """The share of the elements in either set that are in both; null if both are empty."""
+    return let(
+        F.size(F.array_intersect(left, right)),
+        lambda shared: F.try_divide(shared, F.size(left) + F.size(right) - shared),
+    )
+
+
+def common_subsequence_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The length of the longest common subsequence of each pair of texts, nulls counting as empty."""
+    left, right = pc.fill_null(left, ""), pc.fill_null(right, "")
+    longest = np.maximum(pc.utf8_length(left).to_numpy(), pc.utf8_length(right).to_numpy())
+    words_needed = -(-longest // WORD_BITS)
+    lengths = np.zeros(len(left), np.int32)
+    for word_count in np.unique(words_needed[words_needed > 0]):
+        rows = np.flatnonzero(words_needed == word_count)
+        pattern = _code_points(left.take(rows), word_count * WORD_BITS, padding=-1)
+        text = _code_points(right.take(rows), longest[rows].max(), padding=-2)
+        lengths[rows] = _common_lengths(pattern, text)
+    return pa.array(lengths)
+
+
+def _code_points(texts: pa.Array, width: int, padding: int) -> np.ndarray:
+    """One row of code points per text, filled up with ``padding``."""
+    matrix = np.full((len(texts), width), padding, np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))[0].as_py()
+    used = np.arange(width) < pc.utf8_length(texts).to_numpy()[:, None]
+    matrix[used] = np.frombuffer(joined.encode("utf-32-le"), "<i4")
+    return matrix
+
+
+def _common_lengths(pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Run the recurrence on all rows at once, carrying from one 64-bit word into the next."""
+    unmatched = np.full((pattern.shape[1] // WORD_BITS, len(pattern)), ~np.uint64(0))
+    for characters in text.T:
+        masks = np.packbits(pattern == characters[:, None], bitorder="little").view("<u8").reshape(len(pattern), -1)
+        carry = np.zeros(len(pattern), bool)
+        for word, mask in zip(unmatched, masks.T):
+            hit = word & mask
+            total = word + hit + carry
+            carry = (total < word) | (carry & (total == word))
+            word[:] = total | (word - hit)
+    return np.bitwise_count(~unmatched).sum(axis=0)
+
+
+def _score(common: Column, total_length: Column) -> Column:
+    return F.rint(F.try_divide(common * 200.0, total_length))
+
+
+def _bit_masks(label: str) -> dict:
+    """The length of the label's comparable form and, per character, the bits of the places where it stands."""
+    comparable = re.sub(r"\W", " ", label.lower()).strip()
+    if len(comparable) >= WORD_BITS:
+        raise ValueError(f"A label must be shorter than {WORD_BITS} characters: {label!r}")
+    masks: dict[str, int] = {}
+    for place, character in enumerate(comparable):
+        masks[character] = masks.get(character, 0) | 1 << place
+    return {"length": len(comparable), "masks": masks}

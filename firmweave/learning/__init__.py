@@ -1,0 +1 @@
+"""Models learned from the records, for the gaps that rules and the language model leave."""

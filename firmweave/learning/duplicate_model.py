@@ -1,0 +1,73 @@
+"""Learn from human verdicts whether two records describe the same company, with logistic regression."""
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.fields import url_domain
+from firmweave.functions.similarity import jaccard, name_score, trigrams
+from firmweave.operators.skew import lookup
+
+# The fields whose agreement, and whose disagreement, is evidence. A null on either side is neither.
+COMPARED_FIELDS = ("uen", "domain", "contact_email", "contact_phone", "founding_year", "industry", "linkedin")
+MAX_ITERATIONS = 20
+REGULARISATION = 0.005
+
+
+def pair_evidence(pairs: DataFrame, cleaned: DataFrame, pair_id: str) -> DataFrame:
+    """Add ``evidence``, numbers from 0 to 1, to each pair whose two records exist. Swapping the sides changes nothing."""
+    profile = F.struct(F.col("company_name_normalized").alias("name"), *COMPARED_FIELDS)
+    profiles = cleaned.withColumn("domain", url_domain(F.col("website"))).select("record_id", profile)
+    joined = pairs
+    for side in ("left", "right"):
+        joined = lookup(joined, profiles.toDF(f"{side}_record_id", side), f"{side}_record_id", pair_id, "inner")
+
+    left, right = F.col("left"), F.col("right")
+    evidence = [
+        name_score(left["name"], right["name"]) / 100,
+        jaccard(trigrams(left["name"]), trigrams(right["name"])),
+        F.startswith(left["name"], right["name"]) | F.startswith(right["name"], left["name"]),
+        *[left[field] == right[field] for field in COMPARED_FIELDS],
+        *[left[field] != right[field] for field in COMPARED_FIELDS],
+    ]
+    numbers = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in evidence]
+    return joined.select(*pairs.columns, F.array(*numbers).alias("evidence"))
+
+
+def train_matcher(examples: DataFrame) -> LogisticRegressionModel | None:
+    """A model of ``is_duplicate`` given the evidence; None unless both verdicts occur."""
+    if examples.select("is_duplicate").distinct().count() < 2:
+        return None
+    training = examples.select(_features(), F.col("is_duplicate").cast("double").alias("label"))
+    return LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARISATION, tol=1e-4).fit(training)
+
+
+def judge_pairs(pairs: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Add the ``probability`` of a duplicate and the verdict. Without a model, the names' trigram overlap stands in."""
+    if model is None:
+        judged = pairs.withColumn("probability", F.col("evidence")[1])
+    else:
+        scored = model.transform(pairs.select("*", _features()))
+        judged = scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    return judged.withColumn("predicted_duplicate", F.col("probability") >= 0.5)
+
+
+def match_quality(judged: DataFrame) -> DataFrame:
+    """One row: precision, recall and F1 over the pairs that have a verdict."""
+    counts = judged.where("is_duplicate IS NOT NULL").selectExpr(
+        "count(*) AS held_out",
+        "count_if(predicted_duplicate AND is_duplicate) AS hits",
+        "count_if(predicted_duplicate) AS predicted",
+        "count_if(is_duplicate) AS actual",
+    )
+    return counts.selectExpr(
+        "held_out",
+        "try_divide(hits, predicted) AS precision",
+        "try_divide(hits, actual) AS recall",
+        "try_divide(2 * hits, predicted + actual) AS f1",
+    )
+
+
+def _features() -> Column:
+    return array_to_vector(F.col("evidence")).alias("features")

@@ -1,0 +1,92 @@
+"""Pick keywords from site texts, learning from the records that already have some.
+
+A phrase scores by its *keyphraseness*, the share of keyworded records with the phrase in their text that also list
+it (Mihalcea and Csomai, 2007), times TF-IDF, which favours phrases that set a company apart.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.text import all_matches, has_text, words
+from firmweave.operators.skew import lookup
+from firmweave.sources.workspace import materialize
+
+SITE_TEXTS = ("website_content", "description", "about_content", "products_content")
+# English function words; a keyword has none of them.
+STOP_WORDS = frozenset(
+    "a about after all also an and any are as at be been before but by can come comes do each every for from get gets "
+    "had has have here how if in into is it its just more most no not now of on one or our out over same since so "
+    "than that the their them then there these they this those to today too two up us very was we well were what when "
+    "where which while who will with within you your".split()
+)
+MAX_PHRASE_WORDS = 3
+MIN_KEYWORDS, MAX_KEYWORDS = 5, 10
+# The keyphraseness assumed for a phrase that no keyworded record has in its text.
+PRIOR = 0.01
+
+
+def candidate_phrases(cleaned: DataFrame) -> DataFrame:
+    """Per record and phrase of its site texts: its ``mentions``, and whether it is ``listed`` if the record has keywords."""
+    text = F.concat_ws(". ", *SITE_TEXTS)
+    letter = r"[\p{L}\p{N}]"
+    content_word = rf"(?!(?:{'|'.join(sorted(STOP_WORDS))})(?!{letter})){letter}++"
+    listed = F.transform("keywords", lambda keyword: F.array_join(words(keyword), " "))
+    runs = cleaned.where(has_text(text)).select(
+        "record_id",
+        F.when(F.size("keywords") > 0, listed).alias("known"),
+        words(F.col("company_name")).alias("name_words"),
+        all_matches(F.lower(text), rf"(?<!{letter}){content_word}(?: {content_word})*+").alias("runs"),
+    )
+    return (
+        runs.withColumn("run", F.explode("runs"))
+        .withColumn("run", F.split("run", " "))
+        .withColumn("start", F.expr("explode(sequence(1, size(run)))"))
+        .withColumn("length", F.expr(f"explode(sequence(1, least({MAX_PHRASE_WORDS}, size(run) - start + 1)))"))
+        .withColumn("phrase_words", F.expr("slice(run, start, length)"))
+        .withColumn("phrase", F.array_join("phrase_words", " "))
+        .where((F.length("phrase") > 2) & F.col("phrase").rlike(r"\p{L}"))
+        .groupBy("record_id", "phrase")
+        .agg(
+            F.count("*").alias("mentions"),
+            F.expr("bool_or(array_contains(known, phrase))").alias("listed"),
+            F.expr("bool_or(arrays_overlap(name_words, phrase_words))").alias("from_name"),
+        )
+    )
+
+
+def phrase_weights(phrases: DataFrame) -> DataFrame:
+    """The model: per phrase, its ``weight`` and whether any record has it as a keyword."""
+    records = phrases.select("record_id").distinct().count()
+    keyphraseness = (F.count_if("listed") + PRIOR) / (F.count("listed") + 1)
+    return phrases.groupBy("phrase").agg(
+        (keyphraseness * F.log1p(records / F.count("*"))).alias("weight"), (F.count_if("listed") > 0).alias("proven")
+    )
+
+
+def pick_keywords(phrases: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per record, its best phrases that share no word: up to ten proven ones, filled up to five with others.
+
+    A text too short to hold five such phrases gives fewer.
+    """
+    scored = lookup(phrases, weights, "phrase", "record_id", "inner").where("proven OR NOT from_name")
+    rank = F.struct(
+        (~F.col("proven")).alias("unproven"),
+        (-F.col("weight") * (1 + F.log("mentions"))).alias("lateness"),
+        (-F.length("phrase")).alias("shortness"),
+        "phrase",
+    )
+
+    def consider(chosen: Column, candidate: Column) -> Column:
+        room = F.size(chosen) < F.when(candidate["unproven"], MIN_KEYWORDS).otherwise(MAX_KEYWORDS)
+        repeats = F.arrays_overlap(F.split(F.array_join(chosen, " "), " "), F.split(candidate["phrase"], " "))
+        return F.when(room & ~repeats, F.array_append(chosen, candidate["phrase"])).otherwise(chosen)
+
+    ranked = F.sort_array(F.collect_list(rank))
+    return scored.groupBy("record_id").agg(F.aggregate(ranked, F.array().cast("array<string>"), consider).alias("keywords"))
+
+
+def missing_keywords(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keywords for the records that have site text but no keywords, and the learned phrase weights."""
+    phrases = materialize(candidate_phrases(cleaned))
+    weights = materialize(phrase_weights(phrases))
+    return pick_keywords(phrases.where("listed IS NULL"), weights), weights

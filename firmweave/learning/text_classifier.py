@@ -1,0 +1,48 @@
+"""Learn a label from the words of a record's texts, with multinomial naive Bayes.
+
+Training is a single aggregation, and the model has a fixed size whatever the vocabulary, so predicting needs no shuffle.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.text import constant, words
+
+FEATURES = 1 << 14
+SMOOTHING = 0.1
+
+
+def text_terms(columns: Sequence[str]) -> Column:
+    """The words of the texts. A number counts only by its first digit and its length, so that 230 is like 270."""
+    return words(F.regexp_replace(F.concat_ws(" ", *columns), "(?<=[0-9]),?[0-9]", "0"))
+
+
+def train_classifier(examples: DataFrame) -> PipelineModel | None:
+    """A model of ``label``, one of a few values, given ``terms``; None if there is nothing to learn from."""
+    labels = sorted(label for (label,) in examples.select("label").distinct().collect())
+    if not labels:
+        return None
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    label_index = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
+    bayes = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING)
+    fitted = bayes.fit(hashing.transform(examples).withColumn("label_index", label_index))
+    return PipelineModel([hashing, fitted, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+
+
+def classify(rows: DataFrame, model: PipelineModel | None, default: str) -> DataFrame:
+    """Add the ``predicted`` label and its ``confidence``; without a model, the default with no confidence."""
+    if model is None:
+        return rows.withColumns({"predicted": F.lit(default), "confidence": F.lit(0.0)})
+    confidence = F.array_max(vector_to_array(F.col("probability")))
+    return model.transform(rows).select(*rows.columns, "predicted", confidence.alias("confidence"))
+
+
+def accuracy(classified: DataFrame) -> DataFrame:
+    """One row: how many of the rows have a label, and the share of those that were predicted right."""
+    return classified.selectExpr("count(label) AS held_out", "avg(int(label = predicted)) AS accuracy")

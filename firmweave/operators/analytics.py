@@ -1,0 +1,165 @@
+"""Summaries and rankings of the stored companies."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.fields import url_domain
+from firmweave.functions.scores import quality_tier
+from firmweave.operators.ordering import top, with_position
+
+# The commonly used subsets of each table, as SQL conditions.
+SUBSETS = {
+    "companies": {
+        "all_companies": "true",
+        "with_website": "website IS NOT NULL",
+        "with_revenue": "revenue IS NOT NULL",
+        "with_employees": "number_of_employees IS NOT NULL",
+        "high_quality": "data_quality_score >= 0.8",
+        "recent": "founding_year >= 2000",
+    },
+    "company_social_media": {"with_linkedin": "linkedin IS NOT NULL", "with_facebook": "facebook IS NOT NULL"},
+    "company_locations": {"geocoded": "latitude IS NOT NULL AND longitude IS NOT NULL", "primary_location": "is_primary"},
+    "data_sources": {"active_source": "is_active"},
+}
+
+
+def company_analytics(companies: DataFrame, social_media: DataFrame) -> DataFrame:
+    """Counts and means per industry, size and founding year, each company weighing as many as its social rows."""
+    return (
+        _weighted(companies, social_media)
+        .groupBy("industry", "company_size", "founding_year")
+        .agg(
+            F.sum("weight").alias("company_count"),
+            _weighted_mean("number_of_employees").alias("avg_employees"),
+            _weighted_mean("revenue").alias("avg_revenue"),
+            _weight_where("website IS NOT NULL").alias("companies_with_website"),
+            F.sum("linkedin_rows").alias("companies_with_linkedin"),
+            _weighted_mean("data_quality_score").alias("avg_quality_score"),
+        )
+    )
+
+
+def field_coverage(companies: DataFrame, social_media: DataFrame) -> DataFrame:
+    """One row: the percentage of companies with each key field and their mean quality, weighted by social rows."""
+
+    def percentage(weight: Column) -> Column:
+        return weight * 100.0 / F.sum("weight")
+
+    return _weighted(companies, social_media).agg(
+        F.count("*").alias("total_companies"),
+        F.coalesce(F.sum("weight"), F.lit(0)).alias("joined_rows"),
+        percentage(_weight_where("website IS NOT NULL")).alias("website_coverage"),
+        percentage(_weight_where("contact_email IS NOT NULL")).alias("email_coverage"),
+        percentage(_weight_where("contact_phone IS NOT NULL")).alias("phone_coverage"),
+        percentage(F.sum("linkedin_rows")).alias("linkedin_coverage"),
+        percentage(_weight_where("size(keywords) > 0")).alias("keywords_coverage"),
+        _weighted_mean("data_quality_score").alias("avg_quality_score"),
+    )
+
+
+def tier_counts(companies: DataFrame) -> DataFrame:
+    """The number of companies and the lowest score in each quality tier."""
+    return companies.groupBy(quality_tier(F.col("data_quality_score")).alias("quality_tier")).agg(
+        F.count("*").alias("company_count"), F.min("data_quality_score").alias("min_score")
+    )
+
+
+def subset_sizes(tables: Mapping[str, DataFrame], subsets: Mapping[str, Mapping[str, str]] = SUBSETS) -> DataFrame:
+    """The size and share of each subset of the given tables, from one scan per table."""
+
+    def sizes(table: str) -> DataFrame:
+        counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in subsets[table].items()]
+        counted = tables[table].agg(F.lit(table).alias("table_name"), F.count("*").alias("total_rows"), *counts)
+        return counted.unpivot(["table_name", "total_rows"], None, "subset", "matching_rows")
+
+    return reduce(DataFrame.union, map(sizes, tables)).selectExpr(
+        "subset", "table_name", "total_rows", "matching_rows", "try_divide(100D * matching_rows, total_rows) AS share_pct"
+    )
+
+
+def industry_counts(companies: DataFrame) -> DataFrame:
+    """The number of companies per industry, null included."""
+    return companies.groupBy("industry").agg(F.count("*").alias("company_count"))
+
+
+def largest_industries(companies: DataFrame, limit: int) -> DataFrame:
+    """The industries with the most companies."""
+    counts = industry_counts(companies.where("industry IS NOT NULL"))
+    return _short_positions(top(counts, [F.desc("company_count"), "industry"], limit))
+
+
+def industry_means(companies: DataFrame) -> DataFrame:
+    """Per industry, the mean head count and revenue of the companies that have both."""
+    return (
+        companies.dropna(subset=["number_of_employees", "revenue"])
+        .groupBy("industry")
+        .agg(
+            F.count("*").alias("company_count"),
+            F.avg("number_of_employees").alias("avg_employees"),
+            (_exact_sum(F.col("revenue")) / F.count("*")).alias("avg_revenue"),
+        )
+    )
+
+
+def industries_by_mean_revenue(companies: DataFrame) -> DataFrame:
+    """The industry means, ranked from the richest down."""
+    ranked = with_position(industry_means(companies), [F.desc("avg_revenue"), F.asc_nulls_last("industry")])
+    return _short_positions(ranked).select("industry", "position", "company_count", "avg_employees", "avg_revenue")
+
+
+def highest_revenues(companies: DataFrame, limit: int) -> DataFrame:
+    """The companies with the highest revenue."""
+    earning = companies.where("revenue IS NOT NULL")
+    earning = earning.select("uen", "company_name", "industry", "revenue", "number_of_employees")
+    return _short_positions(top(earning, [F.desc("revenue"), "uen"], limit))
+
+
+def by_head_count(companies: DataFrame) -> DataFrame:
+    """All the companies from the largest down, those of unknown size first."""
+    listed = companies.select("uen", "company_name", "number_of_employees", "website")
+    return with_position(listed, [F.desc_nulls_first("number_of_employees"), "uen"])
+
+
+def by_name(companies: DataFrame) -> DataFrame:
+    """All the companies in name order."""
+    return with_position(companies.select("uen", "company_name", "industry", "website"), ["company_name", "uen"])
+
+
+def shared_domains(companies: DataFrame) -> DataFrame:
+    """The web domains that several companies use."""
+    return (
+        companies.groupBy(url_domain(F.col("website")).alias("domain"))
+        .agg(
+            F.count("*").alias("company_count"),
+            F.count_distinct("industry").alias("industry_count"),
+            F.min("uen").alias("first_uen"),
+        )
+        .where("domain <> '' AND company_count > 1")
+    )
+
+
+def _weighted(companies: DataFrame, social_media: DataFrame) -> DataFrame:
+    """The figures of a left join to the social rows without its fan-out: the join stays one to one."""
+    profiles = social_media.groupBy("uen").agg(F.count("*").alias("weight"), F.count("linkedin").alias("linkedin_rows"))
+    return companies.join(profiles, "uen", "left").fillna({"weight": 1, "linkedin_rows": 0})
+
+
+def _weight_where(condition: str) -> Column:
+    return F.expr(f"sum(if({condition}, weight, 0))")
+
+
+def _weighted_mean(column: str) -> Column:
+    total = _exact_sum(F.col(column).cast("decimal(15,2)") * F.col("weight"))
+    return F.try_divide(total, _weight_where(f"{column} IS NOT NULL"))
+
+
+def _exact_sum(amount: Column) -> Column:
+    """A sum that is added up in decimals, so that it does not depend on the row order."""
+    return F.sum(amount.cast("decimal(38,2)")).cast("double")
+
+
+def _short_positions(ranked: DataFrame) -> DataFrame:
+    return ranked.withColumn("position", F.col("position").cast("int"))

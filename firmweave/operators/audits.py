@@ -1,0 +1,148 @@
+"""Checks of the stored tables, and comparisons between them and the incoming records."""
+
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave import domain
+from firmweave.functions.text import trim
+from firmweave.operators.skew import latest
+
+# The keys that the loads expect to be unique in each child table.
+CHILD_KEYS = {
+    "company_social_media": ("uen",),
+    "company_financials": ("uen",),
+    "company_locations": ("uen", "location_type"),
+}
+WATCHED_FIELDS = ("company_name", "website", "industry", "number_of_employees", "revenue", "contact_email", "contact_phone")
+CROSS_CHECKED_FIELDS = ("website", "industry", "founding_year", "number_of_employees", "contact_email", "contact_phone")
+
+
+def constraint_summary(companies: DataFrame, latest_year: int) -> DataFrame:
+    """One row per rule of the company table with the number of companies that break it, from a single scan."""
+    counts = companies.agg(
+        F.count("*").alias("checked_rows"),
+        *[F.count_if(~holds).alias(name) for name, (holds, _) in _constraints(latest_year).items()],
+    )
+    return counts.unpivot("checked_rows", None, "check_type", "failed_rows").selectExpr(
+        "check_type",
+        "checked_rows",
+        "failed_rows",
+        "if(failed_rows = 0, 'pass', 'fail') AS check_result",
+        "to_json(struct(checked_rows, failed_rows)) AS check_details",
+    )
+
+
+def constraint_failures(companies: DataFrame, latest_year: int) -> DataFrame:
+    """One row per company and broken rule, with the values that the rule looks at as JSON."""
+    details = [
+        F.when(~holds, F.to_json(F.struct(*columns))).alias(name)
+        for name, (holds, columns) in _constraints(latest_year).items()
+    ]
+    return (
+        companies.select("uen", *details)
+        .unpivot("uen", None, "check_type", "check_details")
+        .where("check_details IS NOT NULL")
+        .withColumn("check_result", F.lit("fail"))
+    )
+
+
+def key_problems(companies: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+    """The uens of child rows that belong to no company, and the keys that have more than one row."""
+
+    def keys_of(table: str) -> DataFrame:
+        typed = "location_type" in CHILD_KEYS[table]
+        return children[table].select(
+            F.lit(table).alias("table_name"),
+            "uen",
+            (F.col("location_type") if typed else F.lit(None).cast("string")).alias("location_type"),
+            (F.col("location_type").isNotNull() if typed else F.lit(True)).alias("key_is_whole"),
+        )
+
+    keys = reduce(DataFrame.union, map(keys_of, children)).where("uen IS NOT NULL")
+    counted = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
+    repeated = counted.where("key_is_whole AND row_count > 1").withColumn("check_type", F.lit("repeated_key"))
+    orphans = (
+        counted.groupBy("table_name", "uen")
+        .agg(F.sum("row_count").alias("row_count"))
+        .join(companies.select("uen", F.lit(True).alias("is_stored")), "uen", "left")
+        .where("is_stored IS NULL")
+        .withColumn("check_type", F.lit("orphan"))
+    )
+    return repeated.unionByName(orphans, allowMissingColumns=True).select(
+        "table_name", "check_type", "uen", "location_type", "row_count"
+    )
+
+
+def company_changes(cleaned: DataFrame, companies: DataFrame) -> DataFrame:
+    """Mark each uen as new, changed, unchanged or removed, comparing its latest record with the stored company."""
+    records = cleaned.where("uen IS NOT NULL").select("uen", "fetched_at", "record_id", *WATCHED_FIELDS)
+    newest = latest(records, ["uen"], ["fetched_at", "record_id"])
+    new, old = F.col("new"), F.col("old")
+
+    def changed(field: str) -> Column:
+        value = new[field].try_cast(domain.MONEY_TYPE) if field == "revenue" else new[field]
+        return F.when(old.isNotNull() & new[field].isNotNull() & ~F.coalesce(value == old[field], F.lit(False)), field)
+
+    return (
+        newest.select("uen", F.struct(*WATCHED_FIELDS).alias("new"))
+        .join(companies.select("uen", F.struct(*WATCHED_FIELDS).alias("old")), "uen", "full")
+        .withColumn("changed_fields", F.array_compact(F.array(*map(changed, WATCHED_FIELDS))))
+        .select(
+            "uen",
+            F.when(old.isNull(), "new")
+            .when(new.isNull(), "removed")
+            .when(F.size("changed_fields") > 0, "changed")
+            .otherwise("unchanged")
+            .alias("change_type"),
+            "changed_fields",
+        )
+    )
+
+
+def source_conflicts(cleaned: DataFrame) -> DataFrame:
+    """The fields of a company on which its sources' latest claims differ, with the commonest claim."""
+    recency = F.struct("fetched_at", "record_id")
+    claims = [
+        F.max_by(field, F.when(F.col(field).isNotNull(), recency)).cast("string").alias(field)
+        for field in CROSS_CHECKED_FIELDS
+    ]
+    votes = (
+        cleaned.withColumn("source", F.lower(trim(F.col("source_of_data"))))
+        .where("uen IS NOT NULL AND source <> ''")
+        .groupBy("uen", "source")
+        .agg(*claims)
+        .unpivot("uen", list(CROSS_CHECKED_FIELDS), "field_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("uen", "field_name", "value")
+        .agg(F.count("*").alias("votes"))
+    )
+    return (
+        votes.groupBy("uen", "field_name")
+        .agg(
+            F.sum("votes").alias("sources"),
+            F.count("*").alias("distinct_values"),
+            F.min_by("value", F.struct(-F.col("votes"), "value")).alias("top_value"),
+            F.max("votes").alias("top_sources"),
+        )
+        .where("distinct_values > 1")
+    )
+
+
+def _constraints(latest_year: int) -> dict[str, tuple[Column, Sequence[str]]]:
+    """Each rule with the columns that it looks at. As in SQL, a rule that evaluates to null holds."""
+    short_enough = [F.length(name) <= limit for name, limit in domain.LENGTH_LIMITS.items()]
+    plausible_year = F.col("founding_year").between(domain.EARLIEST_FOUNDING_YEAR, latest_year)
+    return {
+        "valid_founding_year": (plausible_year, ["founding_year"]),
+        "valid_employees": (F.col("number_of_employees") >= 0, ["number_of_employees"]),
+        "valid_revenue": (F.col("revenue") >= 0, ["revenue"]),
+        "valid_quality_score": (F.col("data_quality_score").between(0, 1), ["data_quality_score"]),
+        "valid_industry": (F.col("industry").isin(*domain.INDUSTRIES), ["industry"]),
+        "valid_size": (F.col("company_size").isin(*domain.SIZES), ["company_size"]),
+        "valid_lengths": (reduce(operator.and_, short_enough), list(domain.LENGTH_LIMITS)),
+        "required_fields": (F.col("uen").isNotNull() & F.col("company_name").isNotNull(), ["uen", "company_name"]),
+    }

@@ -1,0 +1,98 @@
+"""Tie free-text source names to the source catalogue, and measure what each source delivers."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.clock import moment, seconds_between
+from firmweave.operators.ordering import with_position
+from firmweave.operators.skew import lookup
+
+VALIDATION_TARGET = 0.9
+COMPLETENESS_TARGET = 0.8
+SECONDS_PER_DAY = 86_400
+
+# A name is looked for wherever a text has the name's opening characters.
+OPENING_LENGTH = 4
+# Sketches keep 2**14 hashes: exact up to that many companies, and within about 0.8% beyond.
+SKETCH_BITS = 14
+
+
+def with_source_id(rows: DataFrame, sources: DataFrame, row_id: str) -> DataFrame:
+    """The rows whose ``source_of_data`` contains a catalogued name, ignoring case, with the lowest such ``source_id``.
+
+    Each distinct text is searched once, by an equi-join, so neither side has to be small.
+    """
+    names = sources.select("source_id", F.lower("source_name").alias("name"))
+    names = names.withColumn("opening", F.substring("name", 1, OPENING_LENGTH))
+    stretches = (
+        rows.select("source_of_data")
+        .distinct()
+        .withColumn("text", F.lower("source_of_data"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+        .withColumn("opening", F.explode(F.array(*[F.substring("text", "start", n) for n in range(OPENING_LENGTH + 1)])))
+        .where("opening <> '' OR start = 1")
+    )
+    found = stretches.join(names, "opening").where("contains(text, name)")
+    first = found.groupBy("source_of_data").agg(F.min("source_id").alias("source_id"))
+    return lookup(rows, first, "source_of_data", row_id, "inner")
+
+
+def source_scorecard(judged: DataFrame, sources: DataFrame, run_time: datetime) -> DataFrame:
+    """Each source against the targets for validation, completeness and freshness, from records with verdicts."""
+    named = F.col("company_name").isNotNull()
+    per_text = judged.groupBy("source_of_data").agg(
+        F.count("*").alias("records"),
+        F.count_if("is_valid").alias("valid"),
+        F.count_if(named).alias("named"),
+        F.sum(F.when(named, F.rint(F.col("data_quality_score") * 100))).alias("hundredths"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    per_source = (
+        with_source_id(per_text, sources, "source_of_data")
+        .groupBy("source_id")
+        .agg(
+            F.sum("records").alias("records"),
+            (F.sum("valid") / F.sum("records")).alias("validation_pass_rate"),
+            F.try_divide(F.sum("hundredths"), F.sum("named") * 100).alias("completeness"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+        )
+    )
+
+    def reaches(measure: str, target: float) -> Column:
+        return F.coalesce(F.round(measure, 6) >= target, F.lit(False))
+
+    age = seconds_between(F.col("last_fetched_at"), moment(run_time))
+    overdue = F.coalesce(age > F.col("refresh_days").cast("bigint") * SECONDS_PER_DAY, F.lit(True))
+    return sources.join(per_source, "source_id", "left").select(
+        "source_id",
+        F.coalesce("records", F.lit(0)).alias("records"),
+        "validation_pass_rate",
+        "completeness",
+        reaches("validation_pass_rate", VALIDATION_TARGET).alias("validation_ok"),
+        reaches("completeness", COMPLETENESS_TARGET).alias("completeness_ok"),
+        "last_fetched_at",
+        F.when(F.col("refresh_days").isNotNull(), overdue).alias("stale"),
+    )
+
+
+def source_overlap(cleaned: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each pair of sources, estimates of the distinct uens that each, either and both deliver.
+
+    The records are reduced to one theta sketch per source; only the sketches are paired.
+    """
+    numbered = cleaned.where("uen IS NOT NULL").select("record_id", "source_of_data", "uen")
+    sketch = F.theta_sketch_agg("uen", SKETCH_BITS)
+    # The union with itself trims a sketch to its nominal size, which makes it independent of the row order.
+    sketches = with_source_id(numbered, sources, "record_id").groupBy("source_id")
+    sketches = with_position(sketches.agg(F.theta_union(sketch, sketch, SKETCH_BITS).alias("sketch")), ["source_id"])
+    later = sketches.where("position > 1").withColumn("position", F.explode(F.sequence(F.lit(1), F.col("position") - 1)))
+    pairs = sketches.toDF("position", "source_a", "a").join(later.toDF("position", "source_b", "b"), "position")
+    return pairs.select(
+        "source_a",
+        "source_b",
+        F.theta_sketch_estimate("a").alias("companies_a"),
+        F.theta_sketch_estimate("b").alias("companies_b"),
+        F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS)).alias("companies_either"),
+    ).withColumn("companies_shared", F.expr("greatest(companies_a + companies_b - companies_either, 0)"))

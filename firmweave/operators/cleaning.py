@@ -1,0 +1,116 @@
+"""Clean raw company records, and account for what cleaning throws away."""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.domain import HOME_COUNTRY, LIST_FIELDS, SIZE_BANDS, SOCIAL_FIELDS, UNKNOWN_SIZE_RANGE
+from firmweave.functions import fields
+from firmweave.functions.categories import normalize_industry, normalize_size
+from firmweave.functions.scores import record_score
+from firmweave.functions.text import constant, has_text, not_empty
+from firmweave.settings import DEFAULTS, Settings
+
+# The fields whose value a cleaner can reject.
+REJECTABLE_FIELDS = (
+    "uen",
+    "website",
+    "contact_email",
+    "contact_phone",
+    *SOCIAL_FIELDS,
+    "revenue",
+    "founding_year",
+    "number_of_employees",
+)
+
+
+@cache
+def field_cleaners(settings: Settings = DEFAULTS) -> dict[str, Column]:
+    """The cleaned value of each field of a raw record. Building them takes many calls, so they are kept."""
+
+    def count_text(name: str) -> Column:
+        return fields.strip_thousands(F.col(name)) if settings.strip_thousands else F.col(name)
+
+    return {
+        "uen": fields.clean_uen(F.col("uen"), settings.uen_digits),
+        "company_name": fields.clean_name(F.col("company_name")),
+        "website": fields.clean_website(F.col("website")),
+        "industry": normalize_industry(F.col("industry")),
+        "company_size": normalize_size(count_text("company_size")),
+        "number_of_employees": fields.clean_head_count(count_text("number_of_employees")),
+        "revenue": fields.clean_revenue(F.col("revenue")),
+        "founding_year": fields.clean_founding_year(F.col("founding_year"), settings.run_time.year),
+        "contact_email": fields.clean_email(F.col("contact_email")),
+        "contact_phone": fields.clean_phone(F.col("contact_phone")),
+        **{name: fields.clean_social_link(F.col(name), getattr(settings.social_hosts, name)) for name in SOCIAL_FIELDS},
+        **{name: fields.clean_list(F.col(name)) for name in LIST_FIELDS},
+        "hq_country": F.coalesce("hq_country", F.lit(HOME_COUNTRY)),
+        "no_of_locations": F.coalesce("no_of_locations", F.lit(1)),
+    }
+
+
+def clean_fields(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every record with its fields cleaned, its name in matching form and its score; other columns pass through."""
+    columns = raw.columns
+    columns.insert(columns.index("company_name") + 1, "company_name_normalized")
+    return (
+        raw.withColumns(field_cleaners(settings))
+        .withColumn("company_name_normalized", fields.normalize_name(F.col("company_name")))
+        .select(*columns, record_score().alias("data_quality_score"))
+    )
+
+
+def clean_records(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cleaned records that have a usable name."""
+    return clean_fields(raw, settings).where("company_name IS NOT NULL")
+
+
+def nameless_records(raw: DataFrame) -> DataFrame:
+    """The records that cleaning drops, as delivered, with the reason."""
+    nameless = raw.where(fields.clean_name(F.col("company_name")).isNull())
+    return nameless.withColumn("reason", F.lit("no valid company name"))
+
+
+def cleaning_issues(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per lost value: an error for a dropped record, else a warning for each field that was rejected."""
+    named = F.col("company_name").isNotNull()
+
+    def issue(field: str, severity: str, lost: Column) -> Column:
+        details = F.lit(field).alias("field_name"), F.lit(severity).alias("severity")
+        return F.when(lost, F.struct(*details, F.col("delivered")[field].alias("raw_value")))
+
+    issues = [issue("company_name", "error", ~named)] + [
+        issue(field, "warning", named & F.col(field).isNull() & has_text(F.col("delivered")[field]))
+        for field in REJECTABLE_FIELDS
+    ]
+    cleaned = clean_fields(raw.withColumn("delivered", F.struct("company_name", *REJECTABLE_FIELDS)), settings)
+    return cleaned.select("record_id", F.inline(F.array_compact(F.array(*issues))), "source_of_data")
+
+
+def with_verdicts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every record cleaned, with its list of ``issues`` and ``is_valid``, which a nameless record never is."""
+    cleaned = clean_fields(raw.withColumn("delivered_email", F.col("contact_email")), settings)
+    bad_email = not_empty(F.col("delivered_email")) & F.col("contact_email").isNull()
+    issues = F.array(F.when(F.col("uen").isNull(), "Invalid UEN format"), F.when(bad_email, "Invalid email format"))
+    return (
+        cleaned.withColumn("issues", F.array_compact(issues))
+        .withColumn("is_valid", F.col("company_name").isNotNull() & (F.size("issues") == 0))
+        .drop("delivered_email")
+    )
+
+
+def impute_head_counts(companies: DataFrame) -> DataFrame:
+    """Fill each missing head count with a number in the company's size band that depends only on its uen."""
+    bands = constant(SIZE_BANDS, "map<string,array<int>>")
+    band = F.coalesce(F.try_element_at(bands, F.col("company_size")), F.lit(list(UNKNOWN_SIZE_RANGE)))
+    low, high = band[0], band[1]
+    estimate = low + F.pmod(F.xxhash64("uen"), high - low + 1).cast("int")
+    return companies.withColumns(
+        {
+            "range_low": low,
+            "range_high": high,
+            "imputed": F.col("number_of_employees").isNull(),
+            "number_of_employees": F.coalesce("number_of_employees", estimate),
+        }
+    )

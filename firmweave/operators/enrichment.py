@@ -1,0 +1,121 @@
+"""Read the replies of a language model, and fill the gaps of records from them."""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.domain import (
+    CONTACT_PROMPT,
+    INDUSTRY_PROMPT,
+    KEYWORD_PROMPT,
+    LIST_FIELDS,
+    OFFERING_PROMPT,
+    QUALITY_PROMPT,
+    SCORE_TYPE,
+    SIZE_PROMPT,
+    UNKNOWN_SIZE,
+)
+from firmweave.functions import replies
+from firmweave.functions.text import has_text, not_empty, trim
+from firmweave.operators.skew import latest, lookup
+
+# Each answer that replies can give: the question that it belongs to, and its parser.
+ANSWERS = {
+    "industry": (INDUSTRY_PROMPT, replies.parse_industry),
+    "company_size": (SIZE_PROMPT, replies.parse_size),
+    "quality_score": (QUALITY_PROMPT, replies.parse_quality),
+    "keywords": (KEYWORD_PROMPT, replies.parse_keywords),
+    "products_offered": (OFFERING_PROMPT, replies.parse_products),
+    "services_offered": (OFFERING_PROMPT, replies.parse_services),
+    "email": (CONTACT_PROMPT, lambda content: replies.parse_labelled_line(content, "EMAIL")),
+    "phone": (CONTACT_PROMPT, lambda content: replies.parse_labelled_line(content, "PHONE")),
+    "address": (CONTACT_PROMPT, lambda content: replies.parse_labelled_line(content, "ADDRESS")),
+}
+
+
+def usable_replies(responses: DataFrame) -> DataFrame:
+    """The replies of calls that worked and said something, with the trimmed text as ``content``."""
+    output = F.col("output_text")
+    return responses.where(F.col("error_message").isNull() & has_text(output)).select(
+        "response_id", "uen", "prompt_type", "processed_at", trim(output).alias("content")
+    )
+
+
+def parse_replies(responses: DataFrame, *answers: str) -> DataFrame:
+    """One row per usable reply that can give one of the answers. Answers to other questions are null or empty."""
+    parsed = {name: F.coalesce(_answer(name), F.array()) if name in LIST_FIELDS else _answer(name) for name in answers}
+    return (
+        usable_replies(responses.where(F.col("prompt_type").isin([ANSWERS[name][0] for name in answers])))
+        .distinct()
+        .select("response_id", "uen", "prompt_type", *[value.alias(name) for name, value in parsed.items()])
+    )
+
+
+def enrich(records: DataFrame, responses: DataFrame, row_id: str) -> DataFrame:
+    """Fill the empty fields of records that have site text from the latest reply per uen and question.
+
+    Filled fields stay. Only the quality score is overwritten, by the model's own rating.
+    """
+    newest = latest(usable_replies(responses), ["uen", "prompt_type"], ["processed_at", "response_id"])
+    answers = newest.groupBy(F.col("uen").alias("asked_uen")).agg(
+        F.struct(*[F.any_value(_answer(name), True).alias(name) for name in ANSWERS]).alias("answer")
+    )
+    answer = F.col("answer")
+
+    def fill(field: str, is_gap: Column) -> Column:
+        return F.coalesce(F.when(is_gap, answer[field]), field)
+
+    no_offerings = (F.size("products_offered") == 0) & (F.size("services_offered") == 0)
+    filled = {
+        "industry": F.coalesce("industry", answer["industry"]),
+        "company_size": fill("company_size", F.coalesce("company_size", F.lit(UNKNOWN_SIZE)) == UNKNOWN_SIZE),
+        "keywords": fill("keywords", F.size("keywords") == 0),
+        "products_offered": fill("products_offered", no_offerings),
+        "services_offered": fill("services_offered", no_offerings),
+        "contact_email": F.coalesce("contact_email", answer["email"]),
+        "contact_phone": F.coalesce("contact_phone", answer["phone"]),
+        "data_quality_score": F.coalesce(answer["quality_score"], "data_quality_score"),
+    }
+    asked = records.withColumn("asked_uen", F.when(not_empty(F.col("website_content")), F.col("uen")))
+    return lookup(asked, answers, "asked_uen", row_id).withColumns(filled).select(*records.columns)
+
+
+def call_log(responses: DataFrame) -> DataFrame:
+    """Every call with its confidence, token estimate and speed. Repeated rows stay repeated."""
+    worked = F.col("error_message").isNull()
+    output, milliseconds = F.col("output_text"), F.col("processing_time_ms")
+    confidence = replies.reply_confidence(F.col("content"), F.col("prompt_type"))
+    tokens = replies.word_count(F.col("input_text")) + replies.word_count(output)
+    return (
+        responses.withColumn("content", trim(output))
+        .withColumn("confidence_score", F.when(worked & has_text(output), confidence).otherwise(0).cast(SCORE_TYPE))
+        .withColumn("tokens_used", F.when(worked, tokens).otherwise(0))
+        .withColumn("tokens_per_second", F.when(milliseconds > 0, F.col("tokens_used") * 1000.0 / milliseconds))
+        .fillna({"tokens_per_second": 0.0})
+        .drop("content")
+    )
+
+
+def model_usage(responses: DataFrame) -> DataFrame:
+    """Calls, time, tokens, confidence and errors per model and question."""
+    calls = (
+        call_log(responses)
+        .withColumn("failed", F.col("error_message").isNotNull())
+        .drop("input_text", "output_text", "error_message", "tokens_per_second", "processed_at")
+        .distinct()
+    )
+    return calls.groupBy("model_name", "prompt_type").agg(
+        F.count("*").alias("calls"),
+        F.count_distinct("uen").alias("companies"),
+        F.avg("processing_time_ms").alias("avg_time_ms"),
+        F.sum("tokens_used").alias("total_tokens"),
+        (F.sum("confidence_score").cast("double") / F.count("*")).alias("avg_confidence"),
+        (F.count_if("failed") / F.count("*")).alias("error_rate"),
+    )
+
+
+@cache
+def _answer(name: str) -> Column:
+    prompt_type, parser = ANSWERS[name]
+    return F.when(F.col("prompt_type") == prompt_type, parser(F.col("content")))

@@ -1,0 +1,163 @@
+"""Fetch start pages and robots files from the executors, within each host's rate limits."""
+
+import math
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from threading import BoundedSemaphore
+from typing import Protocol
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from firmweave.functions.text import first_match
+from firmweave.operators.ordering import with_new_ids
+from firmweave.operators.rates import HOUR, MINUTE, with_host_limits
+from firmweave.operators.skew import lookup
+from firmweave.session import shuffle_partitions
+from firmweave.sources.schemas import column_names
+from firmweave.sources.workspace import materialize
+
+_ANSWER_SCHEMA = "url string, visited_at timestamp_ntz, status_code int, response_ms int, body string, error string"
+
+
+class WebClient(Protocol):
+    """What a client must offer. It is pickled into each task and used from several threads."""
+
+    def get(self, url: str) -> tuple[int, str]:
+        """The status code and text of the answer; raises if none comes."""
+
+
+@dataclass(frozen=True)
+class HttpClient:
+    """A plain HTTP client. Websites come from untrusted records, so run it where it can't reach private networks."""
+
+    user_agent: str = "firmweave"
+    timeout_seconds: float = 30
+
+    def get(self, url: str) -> tuple[int, str]:
+        """The status code and text of the answer, error pages included."""
+        request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
+        try:
+            response = urllib.request.urlopen(request, timeout=self.timeout_seconds)
+        except urllib.error.HTTPError as error_page:
+            response = error_page
+        with response:
+            return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+
+
+class Clock:
+    """The wall clock by which requests are paced."""
+
+    def now(self) -> float:
+        """Seconds since the epoch."""
+        return time.time()
+
+    def wait_until(self, moment: float) -> None:
+        """Return no earlier than the moment."""
+        time.sleep(max(0.0, moment - self.now()))
+
+
+@dataclass(frozen=True)
+class Crawler:
+    """How requests are sent.
+
+    Attributes:
+        client: Makes a single request.
+        clock: Paces the requests.
+        connections: The requests that one task has under way at a time.
+        requests_per_lane: A host with more requests is shared by several tasks, its *lanes*, which take turns by the
+            clock so that together they keep its limits.
+        max_lanes: The most tasks that share a host.
+    """
+
+    client: WebClient = HttpClient()
+    clock: Clock = Clock()
+    connections: int = 16
+    requests_per_lane: int = 1000
+    max_lanes: int = 32
+
+    def answer_partition(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Send a task's requests in order, each as soon as its host and a connection are free."""
+        last_sent: dict[tuple[str, int], float] = {}
+        connections = BoundedSemaphore(self.connections)
+        with ThreadPoolExecutor(self.connections) as pool:
+            for batch in batches:
+                answers = []
+                for request in batch.itertuples():
+                    connections.acquire()
+                    lane = request.host, request.lane
+                    earliest = max(self.clock.now(), last_sent.get(lane, -math.inf) + request.interval)
+                    self.clock.wait_until(_next_turn(earliest, request.interval, request.lane, request.lanes))
+                    last_sent[lane] = self.clock.now()
+                    answers.append(pool.submit(self._answer, request.url, last_sent[lane]))
+                    answers[-1].add_done_callback(lambda _: connections.release())
+                yield pd.DataFrame([answer.result() for answer in answers], columns=_ANSWER_SCHEMA.split()[::2])
+
+    def _answer(self, url: str, sent_at: float) -> tuple:
+        started = time.perf_counter()
+        try:
+            (status_code, body), error = self.client.get(url), None
+        except Exception as failure:
+            status_code, body, error = None, None, f"{type(failure).__name__}: {failure}"
+        elapsed_ms = round((time.perf_counter() - started) * 1000)
+        return url, pd.Timestamp(round(sent_at * 1e6), unit="us"), status_code, elapsed_ms, body, error
+
+
+def visit_websites(websites: DataFrame, sources: DataFrame, crawler: Crawler) -> DataFrame:
+    """One visit per distinct cleaned ``website``, in the columns of ``site_visits`` plus any errors.
+
+    A robots file is fetched once for all pages of its site. A host whose limit is zero is not contacted.
+    """
+    pages = materialize(
+        websites.where("website IS NOT NULL")
+        .select(F.col("website").alias("url"))
+        .distinct()
+        .withColumn("robots_url", F.concat(first_match(F.col("url"), r"\Ahttps?://[^/]+"), F.lit("/robots.txt")))
+    )
+    requests = pages.select(F.explode(F.array("robots_url", "url")).alias("url")).distinct()
+    answers = materialize(_in_sending_order(requests, sources, crawler).mapInPandas(crawler.answer_partition, _ANSWER_SCHEMA))
+    robots = answers.selectExpr(
+        "url AS robots_url", "status_code AS robots_status_code", "body AS robots_txt", "error AS robots_error"
+    )
+    visits = lookup(with_new_ids(pages, "visit_id", ["url"]), robots, "robots_url", "url").join(answers, "url", "left")
+    return (
+        visits.withColumn("error", F.expr("if(visited_at IS NULL, 'the host allows no requests', error)"))
+        .withColumnRenamed("body", "html")
+        .select(*column_names("site_visits"), "error", "robots_error")
+    )
+
+
+def _in_sending_order(requests: DataFrame, sources: DataFrame, crawler: Crawler) -> DataFrame:
+    """The requests dealt out by lane and interleaved by when they fall due, so that no host holds up the others."""
+    host = F.regexp_extract("url", r"\Ahttps?://(?:[^/]*@)?([^/:]*)", 1)
+    requests = requests.withColumn("host", host)
+    lanes = F.least(F.ceil(F.count("*") / crawler.requests_per_lane), F.lit(crawler.max_lanes))
+    hosts = (
+        with_host_limits(requests.groupBy("host").agg(lanes.alias("lanes")), sources, "host")
+        .where("least(requests_per_second, requests_per_minute, requests_per_hour) > 0")
+        .selectExpr(
+            "host",
+            "lanes",
+            f"greatest(1 / requests_per_second, {MINUTE} / requests_per_minute, {HOUR} / requests_per_hour) AS interval",
+        )
+    )
+    turn = F.row_number().over(Window.partitionBy("host", "lane").orderBy(~F.col("url").endswith("/robots.txt"), "url"))
+    return (
+        lookup(requests, hosts, "host", "url", "inner")
+        .withColumn("lane", F.pmod(F.xxhash64("url"), "lanes"))
+        .repartition(shuffle_partitions(requests.sparkSession), "host", "lane")
+        .withColumn("due", (turn - 1) * F.col("interval") * F.col("lanes"))
+        .sortWithinPartitions("due", "url")
+    )
+
+
+def _next_turn(earliest: float, interval: float, lane: int, lanes: int) -> float:
+    """The first moment from ``earliest`` on at which the lane may send; lanes own the clock's intervals in rotation."""
+    if lanes == 1:
+        return earliest
+    return (math.ceil((earliest / interval - lane) / lanes) * lanes + lane) * interval

@@ -1,0 +1,93 @@
+"""Send prompts to a language model from the executors, a batch at a time."""
+
+import json
+import time
+import urllib.request
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.operators.skew import lookup
+from firmweave.session import shuffle_partitions
+from firmweave.sources.workspace import materialize
+
+_REPLY_SCHEMA = "prompt_key string, output_text string, error_message string, processing_time_ms int"
+_REPLY_FIELDS = pa.schema(
+    {"prompt_key": "string", "output_text": "string", "error_message": "string", "processing_time_ms": "int32"}
+)
+
+
+class LanguageModel(Protocol):
+    """What a model must offer. It is pickled into each task, so it should connect or load on first use."""
+
+    name: str
+
+    def generate(self, prompts: Sequence[str]) -> Sequence[str]:
+        """One reply per prompt, in order."""
+
+
+@dataclass(frozen=True)
+class CompletionEndpoint:
+    """A model behind the ``/v1/completions`` HTTP interface that most model servers offer."""
+
+    url: str
+    name: str
+    temperature: float = 0.1
+    max_tokens: int = 1000
+    timeout_seconds: float = 60
+
+    def generate(self, prompts: Sequence[str]) -> list[str]:
+        """One reply per prompt, from a single request."""
+        body = {"model": self.name, "temperature": self.temperature, "max_tokens": self.max_tokens}
+        body["prompt"] = prompts[0] if len(prompts) == 1 else list(prompts)
+        request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            choices = json.load(response)["choices"]
+        return [choice["text"] for choice in sorted(choices, key=lambda choice: choice["index"])]
+
+
+def ask_model(prompts: DataFrame, model: LanguageModel, batch_size: int = 16, tasks: int | None = None) -> DataFrame:
+    """Add the model's reply, its time and any error to each row's ``prompt``.
+
+    Equal prompts are sent once. The replies are written before they are used, so reading the result again never
+    calls the model again. ``tasks`` is the number of pieces into which the calls are split.
+    """
+    keyed = materialize(prompts.withColumn("prompt_key", F.sha2("prompt", 256)))
+    replies = materialize(
+        keyed.select("prompt_key", "prompt")
+        .distinct()
+        .repartition(tasks or shuffle_partitions(prompts.sparkSession), "prompt_key")
+        .mapInArrow(partial(_answer_partition, model, batch_size), _REPLY_SCHEMA)
+    )
+    answered = lookup(keyed, replies, "prompt_key", "record_id", "inner")
+    return answered.drop("prompt_key").withColumn("model_name", F.lit(model.name))
+
+
+def _answer_partition(model: LanguageModel, batch_size: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in rows:
+        keys, prompts = chunk["prompt_key"].to_pylist(), chunk["prompt"].to_pylist()
+        batches = (prompts[start : start + batch_size] for start in range(0, len(prompts), batch_size))
+        outcomes = (outcome for batch in batches for outcome in _answer_batch(model, batch))
+        replies = [{"prompt_key": key, **outcome} for key, outcome in zip(keys, outcomes)]
+        yield pa.RecordBatch.from_pylist(replies, schema=_REPLY_FIELDS)
+
+
+def _answer_batch(model: LanguageModel, prompts: list[str]) -> list[dict]:
+    """The outcome of each prompt. A batch that fails is asked again one by one, so a bad prompt fails alone."""
+    started = time.perf_counter()
+    try:
+        texts = list(model.generate(prompts))
+        if len(texts) != len(prompts) or not all(isinstance(text, str) for text in texts):
+            raise ValueError("the model did not return one text per prompt")
+        outcomes = [{"output_text": text.encode(errors="replace").decode()} for text in texts]
+    except Exception as error:
+        if len(prompts) > 1:
+            return [_answer_batch(model, [prompt])[0] for prompt in prompts]
+        outcomes = [{"error_message": f"{type(error).__name__}: {error}"}]
+    each_ms = round((time.perf_counter() - started) * 1000 / len(prompts))
+    return [outcome | {"processing_time_ms": each_ms} for outcome in outcomes]

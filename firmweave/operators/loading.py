@@ -1,0 +1,224 @@
+"""Shape records for the company table, and spread them over it and its child tables."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave import domain
+from firmweave.functions.clock import moment
+from firmweave.functions.fields import stand_in_uen
+from firmweave.functions.scores import stored_score
+from firmweave.functions.text import first_match, not_empty, trim
+from firmweave.operators.catalogue import with_source_id
+from firmweave.operators.ordering import highest_id, with_new_ids
+from firmweave.operators.skew import latest
+from firmweave.operators.upsert import missing_rows, update_matching, upsert
+from firmweave.sources.schemas import column_names
+
+# The columns that a load overwrites in a known company. The others keep the value that they were inserted with.
+UPDATED_COLUMNS = (
+    "company_name",
+    "website",
+    "industry",
+    "number_of_employees",
+    "company_size",
+    "revenue",
+    "contact_email",
+    "contact_phone",
+    *domain.LIST_FIELDS,
+    "data_quality_score",
+    "last_updated",
+)
+# The columns that the direct loads, which skip cleaning and matching, set.
+CORE_COLUMNS = ("company_name", "company_name_normalized", "industry", "website", "number_of_employees", "revenue")
+
+# The fields whose origin is recorded. Keywords are always credited to the model.
+TRACED_FIELDS = ("company_name", "website", "industry", "contact_email", "contact_phone")
+MODEL_SOURCE = "Local Language Model"
+UNKNOWN_SOURCE = "Unknown"
+LINEAGE_CONFIDENCE = 0.8
+LINEAGE_KEYS = ("uen", "field_name", "source_id")
+
+
+@dataclass(frozen=True)
+class ChildBatch:
+    """What a load brings to a child table: one row per uen, and the columns that it overwrites in stored rows."""
+
+    rows: DataFrame
+    updated: tuple[str, ...]
+
+
+def company_rows(cleaned: DataFrame, run_time: datetime, keep: Iterable[str] = ()) -> DataFrame:
+    """Cleaned records in the types of the company table, each with the ``reason`` why it can't be held, if any."""
+    shaped = {
+        "uen": F.coalesce("uen", stand_in_uen(F.col("company_name"), F.col("founding_year"))),
+        "company_size": F.coalesce("company_size", F.lit(domain.UNKNOWN_SIZE)),
+        "is_it_delisted": F.coalesce("is_it_delisted", F.lit(False)),
+        "data_quality_score": F.col("data_quality_score").cast(domain.SCORE_TYPE),
+        "last_updated": moment(run_time),
+        "created_at": moment(run_time),
+        "reason": F.when(F.col("company_name").isNull(), "no valid company name").otherwise(_misfit(cleaned.columns)),
+    }
+    return cleaned.withColumns(shaped | _stored_numbers()).select(
+        "record_id", *column_names("companies"), "source_of_data", *domain.SOCIAL_FIELDS, "reason", *keep
+    )
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The rows without a ``reason`` against them."""
+    return rows.where("reason IS NULL").drop("reason")
+
+
+def rejected(rows: DataFrame, originals: DataFrame, row_id: str) -> DataFrame:
+    """The originals of the rows that have a ``reason`` against them, with that reason."""
+    return originals.join(rows.where("reason IS NOT NULL").select(row_id, "reason"), row_id)
+
+
+def lightly_cleaned_rows(raw: DataFrame) -> DataFrame:
+    """Raw records with the core columns tidied, for a load that skips full cleaning."""
+    website = F.col("website")
+    tidied = raw.select(
+        "record_id",
+        "uen",
+        trim(F.col("company_name")).alias("company_name"),
+        "industry",
+        F.regexp_replace(website, r"(?s)\A(?!http)(?=.)", "https://").alias("website"),
+        *[first_match(trim(F.col(name)), r"\A[+-]?[0-9]+\z").alias(name) for name in ("number_of_employees", "revenue")],
+        F.when(~(not_empty(F.col("uen")) & not_empty(F.col("company_name"))), "uen or name missing").alias("reason"),
+    )
+    return _core_rows(tidied)
+
+
+def registry_rows(listings: DataFrame) -> DataFrame:
+    """Registry listings as core columns. A figure that isn't plain digits sets the whole listing aside."""
+    reason = F.coalesce(
+        F.when(F.col("malformed"), "malformed payload"),
+        F.when(F.col("uen").isNull() | F.col("company_name").isNull(), "uen or name missing"),
+        *[F.when(~F.col(name).rlike(r"\A[0-9]+\z"), f"{name} is not a whole number") for name in _stored_numbers()],
+    )
+    return _core_rows(listings.withColumn("reason", reason).drop("malformed"))
+
+
+def upsert_company_rows(companies: DataFrame, rows: DataFrame) -> DataFrame:
+    """The company table after applying accepted rows in ``record_id`` order."""
+    return upsert(companies, rows, ["uen"], "record_id", UPDATED_COLUMNS)
+
+
+def upsert_core_rows(companies: DataFrame, rows: DataFrame, order: str, run_time: datetime) -> DataFrame:
+    """The company table after a direct load; a new company gets the table's defaults in the other columns."""
+    defaults = {
+        "hq_country": F.lit(domain.HOME_COUNTRY),
+        "no_of_locations": F.lit(1),
+        "company_size": F.lit(domain.UNKNOWN_SIZE),
+        "is_it_delisted": F.lit(False),
+        "data_quality_score": F.lit(0).cast(domain.SCORE_TYPE),
+        "last_updated": moment(run_time),
+        "created_at": moment(run_time),
+    }
+    batch = rows.withColumns(defaults).unionByName(companies.limit(0), allowMissingColumns=True)
+    return upsert(companies, batch, ["uen"], order, (*CORE_COLUMNS, "last_updated"))
+
+
+def rescore(companies: DataFrame) -> DataFrame:
+    """The companies with their quality scores worked out anew."""
+    return companies.withColumn("data_quality_score", stored_score())
+
+
+def social_media_batch(rows: DataFrame, run_time: datetime) -> ChildBatch:
+    """Each company's last set of profile links."""
+    linked = rows.where(F.coalesce(*domain.SOCIAL_FIELDS).isNotNull()).select("uen", "record_id", *domain.SOCIAL_FIELDS)
+    return ChildBatch(_last_per_company(linked, run_time), (*domain.SOCIAL_FIELDS, "updated_at"))
+
+
+def financials_batch(rows: DataFrame, run_time: datetime) -> ChildBatch:
+    """The last figures of each company that has revenue or is, or was, listed."""
+    figures = rows.where("revenue > 0 OR stock_exchange_code <> '' OR is_it_delisted").select(
+        "uen",
+        "record_id",
+        F.col("revenue").alias("annual_revenue"),
+        F.lit(domain.HOME_CURRENCY).alias("revenue_currency"),
+        F.lit(run_time.year).alias("revenue_year"),
+    )
+    return ChildBatch(_last_per_company(figures, run_time), ("annual_revenue", "revenue_year", "updated_at"))
+
+
+def upsert_child_table(stored: DataFrame, batch: ChildBatch) -> DataFrame:
+    """Update every stored row of the batch's companies, and add a row for each company that has none."""
+    updated = update_matching(stored, batch.rows.select("uen", *batch.updated), "uen", stored.columns[0])
+    return updated.union(as_new_rows(stored, missing_rows(stored, batch.rows, ["uen"])))
+
+
+def as_new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows with distinct uens in the columns of a child table, with ids above all stored ones."""
+    id_column = stored.columns[0]
+    numbered = with_new_ids(rows, id_column, ["uen"], after=highest_id(stored, id_column))
+    return stored.limit(0).unionByName(numbered, allowMissingColumns=True)
+
+
+def missing_headquarters(locations: DataFrame, rows: DataFrame, run_time: datetime) -> DataFrame:
+    """A headquarters row for each loaded company that has none."""
+    headquarters = (
+        rows.select("uen")
+        .distinct()
+        .withColumns(
+            {
+                "location_type": F.lit("headquarters"),
+                "city": F.lit(domain.HOME_CITY),
+                "country": F.lit(domain.HOME_COUNTRY),
+                "is_primary": F.lit(True),
+                "created_at": moment(run_time),
+            }
+        )
+    )
+    return missing_rows(locations.where("location_type = 'headquarters'"), headquarters, ["uen"])
+
+
+def field_sources(rows: DataFrame, sources: DataFrame, run_time: datetime) -> DataFrame:
+    """The distinct catalogued sources that supplied each traced field of each company."""
+    own_source = F.coalesce("source_of_data", F.lit(UNKNOWN_SOURCE))
+    origins = [F.when(F.col(field) != "", own_source).alias(field) for field in TRACED_FIELDS]
+    supplied = (
+        rows.select("uen", *origins, F.when(F.size("keywords") > 0, MODEL_SOURCE).alias("keywords"), "record_id")
+        .unpivot(["uen", "record_id"], None, "field_name", "source_of_data")
+        .where("source_of_data IS NOT NULL")
+    )
+    return (
+        with_source_id(supplied, sources, "record_id")
+        .select(*LINEAGE_KEYS)
+        .distinct()
+        .withColumn("confidence_score", F.lit(LINEAGE_CONFIDENCE).cast(domain.SCORE_TYPE))
+        .withColumn("extracted_at", moment(run_time))
+    )
+
+
+def _stored_numbers() -> dict[str, Column]:
+    """The numeric fields in the table's types; null where a value doesn't fit."""
+    return {
+        "number_of_employees": F.col("number_of_employees").try_cast("int"),
+        "revenue": F.col("revenue").try_cast(domain.MONEY_TYPE),
+    }
+
+
+def _misfit(columns: Iterable[str]) -> Column:
+    """The first limit of the company table that the row breaks, or null."""
+    out_of_range = [
+        F.when(F.col(name).isNotNull() & (stored.isNull() | (stored < 0)), f"{name} out of range")
+        for name, stored in _stored_numbers().items()
+    ]
+    too_long = [
+        F.when(F.length(name) > limit, f"{name} too long") for name, limit in domain.LENGTH_LIMITS.items() if name in columns
+    ]
+    return F.coalesce(*out_of_range, F.when(~F.col("industry").isin(*domain.INDUSTRIES), "unlisted industry"), *too_long)
+
+
+def _core_rows(rows: DataFrame) -> DataFrame:
+    checked = {"company_name_normalized": F.col("company_name"), "reason": F.coalesce("reason", _misfit(rows.columns))}
+    return rows.withColumns(checked | _stored_numbers())
+
+
+def _last_per_company(rows: DataFrame, run_time: datetime) -> DataFrame:
+    stamps = {"created_at": moment(run_time), "updated_at": moment(run_time)}
+    return latest(rows, ["uen"], ["record_id"]).drop("record_id").withColumns(stamps)

@@ -1,0 +1,118 @@
+"""Assess the data sources: can they be reached, may they be crawled, and what are they worth?"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.text import constant
+from firmweave.operators.sites import VISIT_ORDER, accessibility, page_structure, robots_status
+from firmweave.operators.skew import latest
+
+# The word in a source's name that puts it into a group, tried in this order.
+GROUP_MARKERS = {"registry": "registry", "network": "jobrellis"}
+GROUP_ADVICE = {
+    "registry": {
+        "priority_level": "high",
+        "recommended_approach": "Load it first and use its registration numbers to anchor all other sources",
+        "opportunities": ["Issues the registration numbers", "Lists every registered company"],
+        "challenges": ["Bulk access may need an agreement", "Holds few contact details"],
+    },
+    "network": {
+        "priority_level": "high",
+        "recommended_approach": "Spend its request quota on companies that lack a size or an industry",
+        "opportunities": ["Knows head counts", "Companies keep their own profiles current"],
+        "challenges": ["Needs credentials", "Allows few requests"],
+    },
+    "directory": {
+        "priority_level": "medium",
+        "recommended_approach": "Crawl it category by category and resolve duplicates before loading",
+        "opportunities": ["Covers many small firms", "Carries phone numbers and e-mail addresses"],
+        "challenges": ["Repeats companies", "Entries go out of date"],
+    },
+    "other": {
+        "priority_level": "medium",
+        "recommended_approach": "Use it to fill the fields that the main sources leave empty",
+        "opportunities": ["Offers specialised fields"],
+        "challenges": ["Covers only part of the market"],
+    },
+}
+_ADVICE_TYPE = "struct<priority_level:string,recommended_approach:string,opportunities:array<string>,challenges:array<string>>"
+
+MARKET_TOTALS = {
+    "total_sources": "count(*)",
+    "total_estimated_coverage": "coalesce(sum(estimated_coverage), 0)",
+    "unique_companies_estimate": "bigint(floor(coalesce(sum(estimated_coverage), 0) * 0.3))",
+    "high_reliability_sources": "count_if(reliability_score >= 0.8)",
+    "api_sources_available": "count_if(api_key_required)",
+    "free_sources": "count_if(pricing = 'Free')",
+    "compliant_sources": "count_if(legal_status = 'compliant')",
+    "sources_requiring_review": "count_if(legal_status = 'requires_review')",
+    "robots_txt_compliant": "count_if(robots_txt_compliant)",
+}
+SCRAPED = "access_method IN ('scraping', 'hybrid')"
+
+
+def probe_sources(sources: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each source with what the latest visit to its url says about access and robots rules."""
+    outcomes = visits.select(
+        "url",
+        *VISIT_ORDER,
+        "status_code",
+        "response_ms",
+        robots_status(F.col("robots_status_code"), F.col("robots_txt")).alias("robots"),
+    )
+    robots = F.coalesce(F.when(F.expr(SCRAPED), F.col("robots")), F.lit("unknown"))
+    return (
+        sources.join(latest(outcomes, ["url"], VISIT_ORDER), "url", "left")
+        .withColumn("accessibility", accessibility(F.col("status_code")))
+        .withColumn("robots_txt_status", robots)
+        .withColumn("robots_txt_compliant", F.expr(f"if({SCRAPED}, robots_txt_status = 'compliant', true)"))
+        .drop("robots")
+    )
+
+
+def assess_sources(sources: DataFrame, visits: DataFrame, markers: Mapping[str, str] = GROUP_MARKERS) -> DataFrame:
+    """The probed sources with the structure of their start page and advice on how to use them."""
+    probed = probe_sources(sources, visits)
+    pages = page_structure(visits.join(probed.where(SCRAPED), "visit_id", "left_semi"))
+    pages = pages.select("visit_id", F.struct(*pages.columns[1:]).alias("content_structure"))
+    group = F.coalesce(
+        *[F.when(F.lower("source_name").contains(marker), name) for name, marker in markers.items()],
+        F.when(F.col("source_type") == "directory", "directory").otherwise("other"),
+    )
+    return (
+        probed.join(pages, "visit_id", "left")
+        .withColumn("content_structure", F.when(F.expr(SCRAPED), F.col("content_structure")))
+        .withColumn("scrapability", F.coalesce("content_structure.scrapability", F.lit("unknown")))
+        .withColumn("insight_group", group)
+        .withColumn("advice", constant(GROUP_ADVICE, f"map<string,{_ADVICE_TYPE}>")[F.col("insight_group")])
+        .select("*", "advice.*")
+        .drop("advice")
+    )
+
+
+def market_insights(probed: DataFrame) -> DataFrame:
+    """Totals over the probed sources, and their number per type and access method."""
+    totals = (
+        probed.selectExpr("'all' AS detail", *[f"{total} AS {metric}" for metric, total in MARKET_TOTALS.items()])
+        .unpivot("detail", None, "metric", "total")
+    )
+    mix = probed.unpivot([], ["source_type", "access_method"], "metric", "detail")
+    return mix.groupBy("metric", "detail").agg(F.count("*").alias("total")).unionByName(totals)
+
+
+def planned_coverage(sources: DataFrame, plan: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per field, the companies that the sources planned for it claim to cover, and the first of those sources."""
+    fields = [
+        F.struct(
+            F.lit(field).alias("field_name"),
+            F.lit(len(names)).alias("sources"),
+            F.lit(names[0] if names else None).cast("string").alias("primary_source"),
+            F.coalesce(F.sum(F.when(F.col("source_name").isin(*names), F.col("estimated_coverage"))), F.lit(0)).alias(
+                "estimated_coverage"
+            ),
+        )
+        for field, names in plan.items()
+    ]
+    return sources.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))

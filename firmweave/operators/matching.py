@@ -1,0 +1,180 @@
+"""Decide which records describe the same company: by registration number, then website, then similar name.
+
+A record is *earlier* than another if its ``record_id`` is lower. Records that share a value are each tied to the
+earliest of them, so a value with a million records costs a million links, not their square.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.fields import clean_name, normalize_name
+from firmweave.functions.text import all_matches
+from firmweave.operators.components import connected_components
+from firmweave.operators.name_pairs import MIN_NAME_LENGTH, similar_names, similar_names_between
+from firmweave.operators.skew import lookup
+from firmweave.settings import DEFAULTS, Settings
+from firmweave.sources.workspace import materialize
+
+EXACT_KEYS = ("uen", "website")
+MATCH_COLUMNS = ("record_id", *EXACT_KEYS, "company_name_normalized")
+
+
+def with_name_matches(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``name_match``, the earlier record with the most similar name, and its ``name_score`` from 0 to 1.
+
+    Both are null if no earlier name reaches the minimum score. Ties go to the earliest record.
+    """
+    return _with_name_matches(cleaned, _best_earlier_names(cleaned, settings))
+
+
+def exact_links(cleaned: DataFrame) -> DataFrame:
+    """Per record, ``first_by_uen`` and ``first_by_website``: the earliest record with the value, if it is shared."""
+    no_name_match = {"name_match": F.lit(None).cast("bigint"), "name_score": F.lit(None).cast("double")}
+    return _stored_links(_with_exact_matches(cleaned).withColumns(no_name_match))
+
+
+def record_links(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per record, its exact links and its name match. The input is read several times, so it should be a table."""
+    return _stored_links(_with_name_matches(_with_exact_matches(cleaned), _best_earlier_names(cleaned, settings)))
+
+
+def duplicate_matches(links: DataFrame) -> DataFrame:
+    """For each record that matches an earlier one, the strongest reason and the record that it points to."""
+    record = F.col("record_id")
+
+    def match(match_type: str, primary: str, score: Column) -> Column:
+        found = F.col(primary).alias("primary_record_id"), F.lit(match_type).alias("match_type")
+        return F.when(F.col(primary) < record, F.struct(*found, score.alias("match_score")))
+
+    strongest = F.coalesce(
+        *[match(f"{key}_exact", f"first_by_{key}", F.lit(1.0)) for key in EXACT_KEYS],
+        match("name_fuzzy", "name_match", F.col("name_score")),
+    )
+    return (
+        links.withColumn("match", strongest)
+        .where("match IS NOT NULL")
+        .select(record.alias("duplicate_record_id"), "match.*", F.col("uen").alias("duplicate_uen"))
+    )
+
+
+def match_log(links: DataFrame) -> DataFrame:
+    """The duplicate matches with the registration numbers of both records."""
+    primaries = links.selectExpr("record_id AS primary_record_id", "uen AS primary_uen")
+    return lookup(duplicate_matches(links), primaries, "primary_record_id", "duplicate_record_id").select(
+        "duplicate_record_id", "primary_record_id", "match_type", "match_score", "primary_uen", "duplicate_uen"
+    )
+
+
+def entity_members(links: DataFrame) -> DataFrame:
+    """Each record with its ``entity_id``: the earliest record that a chain of matches leads to.
+
+    Most records simply hang on an *anchor*, the earliest record with their number or website. Only the links between
+    anchors form a graph: those of records whose number and website lead to different anchors, and name matches.
+    """
+    anchored = links.select("record_id", F.least("record_id", "first_by_uen", "first_by_website").alias("anchor"))
+    bridges = links.selectExpr("first_by_uen AS a", "first_by_website AS b")
+    by_name = duplicate_matches(links).where("match_type = 'name_fuzzy'")
+    by_name = lookup(by_name, anchored.toDF("primary_record_id", "anchor"), "primary_record_id", "duplicate_record_id")
+    components = connected_components(bridges.union(by_name.select("duplicate_record_id", "anchor")))
+    members = lookup(anchored, components.toDF("anchor", "component"), "anchor", "record_id")
+    return materialize(members.select("record_id", F.coalesce("component", "anchor").alias("entity_id")))
+
+
+def with_entity_sizes(members: DataFrame) -> DataFrame:
+    """Add each entity's number of records, and whether the record is its earliest."""
+    sizes = members.groupBy("entity_id").agg(F.count("*").alias("entity_size"))
+    return lookup(members, sizes, "entity_id", "record_id").selectExpr(
+        "record_id", "entity_id", "entity_size", "record_id = entity_id AS is_primary"
+    )
+
+
+def first_of_each_entity(cleaned: DataFrame, members: DataFrame) -> DataFrame:
+    """The earliest record of each entity as it is, with counts of the records and numbers that it stands for."""
+    counts = (
+        cleaned.join(members, "record_id")
+        .groupBy("entity_id")
+        .agg((F.count("*") - 1).alias("duplicates_removed"), F.count_distinct("uen").alias("distinct_uens"))
+    )
+    return cleaned.join(counts.withColumnRenamed("entity_id", "record_id"), "record_id")
+
+
+def link_to_companies(cleaned: DataFrame, companies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Match each record to a stored company by number, website or name, or call it new. Ties go to the lowest uen."""
+    records = cleaned.select("record_id", *EXACT_KEYS, F.col("company_name_normalized").alias("name"))
+    by_website = companies.where("website IS NOT NULL").groupBy("website").agg(F.min("uen").alias("by_website"))
+    records = lookup(records, companies.selectExpr("uen", "uen AS by_uen"), "uen", "record_id")
+    records = materialize(
+        lookup(records, by_website, "website", "record_id").selectExpr(
+            "record_id", "by_uen", "by_website", "if(by_uen IS NULL AND by_website IS NULL, name, NULL) AS name"
+        )
+    )
+
+    stored_names = companies.groupBy(normalize_name(clean_name(F.col("company_name"))).alias("name"))
+    pairs = similar_names_between(
+        records.select("name").distinct(), stored_names.agg(F.min("uen").alias("uen")), settings.min_name_score
+    )
+    best = _allowed(pairs, settings).groupBy("a.name").agg(_best("b.uen"))
+    return lookup(records, best, "name", "record_id").select(
+        "record_id",
+        F.when(F.col("by_uen").isNotNull(), "uen_exact")
+        .when(F.col("by_website").isNotNull(), "website_exact")
+        .when(F.col("best").isNotNull(), "name_fuzzy")
+        .otherwise("new")
+        .alias("match_type"),
+        F.coalesce("by_uen", "by_website", "best.partner").alias("matched_uen"),
+        F.when(F.coalesce("by_uen", "by_website").isNotNull(), 1.0)
+        .otherwise(F.col("best.score") / 100)
+        .alias("match_score"),
+    )
+
+
+def _with_exact_matches(cleaned: DataFrame) -> DataFrame:
+    linked = cleaned
+    for key in EXACT_KEYS:
+        shared = (
+            cleaned.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.min("record_id").alias(f"first_by_{key}"), F.count("*").alias("records"))
+            .where("records > 1")
+        )
+        linked = lookup(linked, shared.drop("records"), key, "record_id")
+    return linked
+
+
+def _best_earlier_names(cleaned: DataFrame, settings: Settings) -> DataFrame:
+    """Per distinct name, its ``first_id`` and the ``best`` of the other names that appeared before it."""
+    names = (
+        cleaned.where(F.length("company_name_normalized") >= MIN_NAME_LENGTH)
+        .groupBy(F.col("company_name_normalized").alias("name"))
+        .agg(F.min("record_id").alias("first_id"))
+    )
+    pairs = _allowed(similar_names(names, settings.min_name_score), settings).selectExpr(
+        "greatest(a.first_id, b.first_id) AS first_id", "least(a.first_id, b.first_id) AS earlier_id", "score"
+    )
+    best = pairs.groupBy("first_id").agg(_best("earlier_id"))
+    return names.join(best, "first_id", "left").withColumnRenamed("name", "company_name_normalized")
+
+
+def _with_name_matches(records: DataFrame, best_earlier_names: DataFrame) -> DataFrame:
+    # A repeat of a name matches its first bearer, unless an even earlier name is so long and close that it scores 100.
+    repeats = (F.col("record_id") > F.col("first_id")) & ~F.col("best.score").eqNullSafe(100)
+    return lookup(records, best_earlier_names, "company_name_normalized", "record_id").select(
+        *records.columns,
+        F.when(repeats, F.col("first_id")).otherwise(F.col("best.partner")).alias("name_match"),
+        F.when(repeats, 1.0).otherwise(F.col("best.score") / 100).alias("name_score"),
+    )
+
+
+def _stored_links(linked: DataFrame) -> DataFrame:
+    return materialize(linked.select("record_id", "uen", "first_by_uen", "first_by_website", "name_match", "name_score"))
+
+
+def _allowed(pairs: DataFrame, settings: Settings) -> DataFrame:
+    if not settings.name_digits_must_match:
+        return pairs
+    return pairs.where(all_matches(F.col("a.name"), "[0-9]+") == all_matches(F.col("b.name"), "[0-9]+"))
+
+
+def _best(partner: str) -> Column:
+    """The highest score of a group and the lowest partner that has it."""
+    return F.min_by(F.struct("score", F.col(partner).alias("partner")), F.struct(-F.col("score"), partner)).alias("best")

@@ -1,0 +1,59 @@
+"""Merge the records of each entity into one golden record."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField
+
+from firmweave.domain import LIST_FIELDS
+from firmweave.functions.scores import record_score
+from firmweave.functions.text import empty_to_null
+
+_NOT_MERGED = ("record_id", "fetched_at", "data_quality_score")
+_UNITED = ("source_of_data", *LIST_FIELDS)
+
+
+def golden_records(cleaned: DataFrame, members: DataFrame) -> DataFrame:
+    """One record per entity: each field from the earliest record that has it, lists and sources united in order.
+
+    Single values are picked by partial aggregation and list elements are made distinct before they are collected,
+    so an entity's records never gather in one task, however many it has.
+    """
+    records = cleaned.join(members, "record_id")
+    merged = [field for field in cleaned.schema if field.name not in _NOT_MERGED]
+    singles = records.groupBy("entity_id").agg(
+        F.count("*").alias("record_count"), *[_first_filled(field) for field in merged if field.name not in _UNITED]
+    )
+    lists = {name: F.coalesce(name, F.array()) for name in LIST_FIELDS}
+    return (
+        singles.join(_united_lists(records), "entity_id", "left")
+        .withColumns(lists | {"source_of_data": empty_to_null(F.array_join("source_of_data", ", "))})
+        .select("entity_id", "record_count", *[field.name for field in merged])
+        .withColumn("data_quality_score", record_score())
+    )
+
+
+def _first_filled(field: StructField) -> Column:
+    """The earliest value that is not empty, zero or false; else that empty value if any record has it."""
+    empty = {StringType(): "''", BooleanType(): "false"}.get(field.dataType, "0")
+    value = f"`{field.name}`"
+    earliest = f"min_by({value}, if({value} <> {empty}, record_id, NULL))"
+    return F.expr(f"coalesce({earliest}, if(count({value}) > 0, {empty}, NULL))").alias(field.name)
+
+
+def _united_lists(records: DataFrame) -> DataFrame:
+    """Per entity and list, the distinct elements in the order of their first occurrence."""
+    sources = F.array_compact(F.array(empty_to_null(F.col("source_of_data"))))
+    elements = (
+        records.select("entity_id", "record_id", F.posexplode(F.array(sources, *LIST_FIELDS)).alias("list", "elements"))
+        .select("entity_id", "record_id", "list", F.posexplode("elements").alias("place", "element"))
+        .groupBy("entity_id", "list", "element")
+        .agg(F.min(F.struct("record_id", "place")).alias("first_seen"))
+    )
+    ordered = elements.groupBy("entity_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_seen", "list", "element"))).alias("entries")
+    )
+
+    def elements_of(number: int) -> Column:
+        return F.filter("entries", lambda entry: entry["list"] == number)["element"]
+
+    return ordered.select("entity_id", *[elements_of(number).alias(name) for number, name in enumerate(_UNITED)])

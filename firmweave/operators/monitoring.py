@@ -1,0 +1,121 @@
+"""Figures from the application logs: stage times, throughput, extraction success and metrics."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.clock import seconds_between
+from firmweave.operators.timeline import along_time
+from firmweave.sources.logs import log_entries
+from firmweave.sources.workspace import materialize
+
+EXTRACTION_TARGET_PERCENT = 95
+LINE_ORDER = ("logged_at", "line_id")
+LOG_SLICE_SECONDS = 10
+# An approximate percentile lies within one part in this many of its true rank.
+PERCENTILE_ACCURACY = 10_000
+
+_STAGE_MESSAGE = r"(?s)\A(Starting|Completed|Failed) (.*)"
+_PROGRESS_MESSAGE = r"\ACleaned ([0-9]{1,15})/[0-9]{1,15} companies\z"
+
+
+def stage_outcomes(lines: DataFrame) -> DataFrame:
+    """Each start of a stage with its end, if the run's next line about that stage is one."""
+    events = materialize(
+        log_entries(lines, "message")
+        .where(F.col("message").rlike(_STAGE_MESSAGE))
+        .select(
+            "run_id",
+            *LINE_ORDER,
+            F.lower(F.regexp_extract("message", _STAGE_MESSAGE, 1)).alias("event"),
+            F.regexp_extract("message", _STAGE_MESSAGE, 2).alias("stage"),
+        )
+    )
+    following = {"following": F.struct("event", "logged_at")}
+    return (
+        along_time(events, ["run_id", "stage"], *LINE_ORDER, LOG_SLICE_SECONDS, following, look_ahead=True)
+        .where("event = 'starting'")
+        .withColumn("ending", F.expr("if(following.event <> 'starting', following, NULL)"))
+        .selectExpr(
+            "line_id AS start_line_id",
+            "run_id",
+            "stage",
+            "logged_at AS started_at",
+            "ending.logged_at AS ended_at",
+            "coalesce(ending.event, 'unfinished') AS status",
+        )
+        .withColumn("duration_seconds", seconds_between(F.col("started_at"), F.col("ended_at")).cast("double"))
+    )
+
+
+def cleaning_speeds(lines: DataFrame) -> DataFrame:
+    """Each run's overall and slowest cleaning speed, from consecutive progress lines."""
+    progress = materialize(
+        log_entries(lines, "message")
+        .where(F.col("message").rlike(_PROGRESS_MESSAGE))
+        .select("run_id", *LINE_ORDER, F.regexp_extract("message", _PROGRESS_MESSAGE, 1).cast("bigint").alias("done"))
+    )
+    intervals = (
+        along_time(progress, ["run_id"], *LINE_ORDER, LOG_SLICE_SECONDS, {"before": F.struct("done", "logged_at")})
+        .where("done > before.done AND logged_at > before.logged_at")
+        .withColumn("records", F.col("done") - F.col("before.done"))
+        .withColumn("seconds", seconds_between(F.col("before.logged_at"), F.col("logged_at")))
+    )
+    elapsed = F.sum("seconds").cast("double")
+    return intervals.groupBy("run_id").agg(
+        F.count("*").alias("intervals"),
+        F.sum("records").alias("records_cleaned"),
+        elapsed.alias("elapsed_seconds"),
+        (F.sum("records") / elapsed).alias("records_per_second"),
+        F.min(F.col("records") / F.col("seconds").cast("double")).alias("slowest_rate"),
+    )
+
+
+def extraction_success(lines: DataFrame) -> DataFrame:
+    """Per source and day, the records extracted, the errors, and whether their ratio misses the target."""
+    attempts = F.col("records_extracted").cast("double") + F.col("errors")
+    return (
+        log_entries(lines, "source", "records_extracted", "errors")
+        .dropna(subset=["source", "records_extracted"])
+        .groupBy("source", F.col("logged_at").cast("date").alias("log_date"))
+        .agg(
+            F.count("*").alias("extractions"),
+            F.sum("records_extracted").alias("records_extracted"),
+            F.coalesce(F.sum("errors"), F.lit(0)).alias("errors"),
+        )
+        .withColumn("success_rate", F.when(attempts > 0, F.col("records_extracted") * 100.0 / attempts).otherwise(0.0))
+        .withColumn("below_target", F.col("success_rate") < EXTRACTION_TARGET_PERCENT)
+    )
+
+
+def counters_and_gauges(lines: DataFrame) -> DataFrame:
+    """Per metric and tag set, the total of a counter or the latest value of a gauge."""
+    value = F.when(F.col("metric_type") == "counter", F.sum("value")).otherwise(F.max_by("value", F.struct(*LINE_ORDER)))
+    return (
+        _observations(lines, "counter", "gauge")
+        .groupBy("metric_type", "metric_name", "tag_set")
+        .agg(F.count("*").alias("observations"), value.alias("metric_value"), F.max("logged_at").alias("last_logged_at"))
+    )
+
+
+def histogram_summaries(lines: DataFrame) -> DataFrame:
+    """Per histogram and tag set, the exact extremes and mean, and percentiles from a mergeable sketch."""
+    return (
+        _observations(lines, "histogram")
+        .groupBy("metric_name", "tag_set")
+        .agg(
+            F.count("*").alias("observations"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.percentile_approx("value", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY).alias("percentiles"),
+        )
+        .selectExpr("* EXCEPT (percentiles)", "percentiles[0] AS p50", "percentiles[1] AS p95", "percentiles[2] AS p99")
+    )
+
+
+def _observations(lines: DataFrame, *metric_types: str) -> DataFrame:
+    return (
+        log_entries(lines, "metric_type", "metric_name", "value", "tags")
+        .where(F.col("metric_type").isin(*metric_types) & F.col("metric_name").isNotNull() & F.col("value").isNotNull())
+        .withColumnRenamed("tags", "tag_set")
+    )

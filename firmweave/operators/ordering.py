@@ -1,0 +1,75 @@
+"""Number rows without sending them all through one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from firmweave.functions.text import constant
+from firmweave.sources.workspace import materialize
+
+Order = Sequence[Column | str]
+
+# Up to this many leading rows are picked by per-task heaps and numbered in one task.
+MAX_HEAP_ROWS = 10_000
+ID_LANES = 16_384
+
+
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Put ``position``, counting from 1 without gaps, in front. The order must leave no ties.
+
+    The rows are sorted into ranges, each numbered on its own. Only the size of each range is collected.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_place")).collect())
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 0)
+    rows_before = 0
+    for number, size, first_place in ranges:
+        shifts[number] = rows_before + 1 - first_place
+        rows_before += size
+    position = F.col("_place") + constant(shifts, "array<bigint>")[F.col("_range")]
+    return ranged.select(position.alias("position"), *rows.columns)
+
+
+def top(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows, or all for None, with their ``position`` in front."""
+    if limit is None:
+        return with_position(rows, order)
+    if limit > MAX_HEAP_ROWS:
+        return with_position(rows, order).where(F.col("position") <= limit)
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(limit).select(position.alias("position"), "*")
+
+
+def highest_id(rows: DataFrame, id_column: str) -> int:
+    """The highest id in use, or 0 for an empty table."""
+    return rows.agg(F.max(id_column)).first()[0] or 0
+
+
+def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: int = 0) -> DataFrame:
+    """Give rows with distinct keys unique ids above ``after``. The same rows always get the same ids.
+
+    Each key falls into a lane by its hash, and lane ``n`` hands out the numbers that leave the remainder ``n``.
+    """
+    lane = F.pmod(F.xxhash64(*keys), F.lit(ID_LANES))
+    earlier_in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint") - 1
+    return rows.withColumn(id_column, earlier_in_lane * ID_LANES + lane + (after + 1))
+
+
+def in_sequence(rows: DataFrame, part: str, id_column: str) -> DataFrame:
+    """Replace ids that are unique only within each of a few numbered parts by ids that ascend across all parts.
+
+    Each part's ids are shifted behind those of the part before. Only ids too far apart for that are sorted.
+    """
+    bounds = sorted(rows.groupBy(part).agg(F.min(id_column), F.max(id_column)).collect())
+    if sum(highest - lowest + 1 for _, lowest, highest in bounds) >= 1 << 63:
+        return with_position(rows, [part, id_column]).withColumn(id_column, F.col("position")).drop("position", part)
+    shifted, start = F.col(id_column), 0
+    for number, lowest, highest in bounds:
+        shifted = F.when(F.col(part) == number, F.col(id_column) - lowest + start).otherwise(shifted)
+        start += highest - lowest + 1
+    return rows.withColumn(id_column, shifted).drop(part)

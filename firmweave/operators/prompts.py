@@ -1,0 +1,101 @@
+"""Work out which questions each record leaves open, and word them for a language model."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave import domain
+from firmweave.functions.text import not_empty, null_to_empty
+
+
+@dataclass(frozen=True)
+class Excerpt:
+    """The leading characters of a column; a model's context holds only so much."""
+
+    column: str
+    length: int
+
+
+@dataclass(frozen=True)
+class Question:
+    """When a question is asked, what the model is shown, and what it is told to do."""
+
+    needed_if: str
+    task: str
+    site_text: Excerpt | None = None
+    extra_text: Excerpt | None = None
+    team_text: Excerpt | None = None
+    facts: tuple[str, ...] = ()
+
+
+QUESTIONS = {
+    domain.INDUSTRY_PROMPT: Question(
+        needed_if="industry IS NULL",
+        site_text=Excerpt("website_content", 2000),
+        extra_text=Excerpt("description", 500),
+        task=f"Which trade earns this company most of its money? Answer with one of: {', '.join(domain.INDUSTRIES)}.",
+    ),
+    domain.KEYWORD_PROMPT: Question(
+        needed_if="size(keywords) = 0",
+        site_text=Excerpt("website_content", 2000),
+        extra_text=Excerpt("about_content", 1000),
+        task="Which five to ten search terms set this company apart? Answer on one line, with commas between the terms.",
+    ),
+    domain.SIZE_PROMPT: Question(
+        needed_if=f"company_size IS NULL OR company_size = '{domain.UNKNOWN_SIZE}'",
+        site_text=Excerpt("website_content", 1500),
+        extra_text=Excerpt("about_content", 1000),
+        team_text=Excerpt("team_content", 1000),
+        task=f"How many people seem to work here? Answer with one of: {', '.join(domain.SIZES)}.",
+    ),
+    domain.OFFERING_PROMPT: Question(
+        needed_if="size(products_offered) = 0 AND size(services_offered) = 0",
+        site_text=Excerpt("website_content", 2000),
+        extra_text=Excerpt("products_content", 1500),
+        task="What does this company sell? Answer in two lines of this form:\nPRODUCTS: first; second\n"
+        "SERVICES: first; second",
+    ),
+    domain.CONTACT_PROMPT: Question(
+        needed_if="contact_email IS NULL OR contact_phone IS NULL",
+        site_text=Excerpt("website_content", 1500),
+        extra_text=Excerpt("contact_content", 1000),
+        task="How can a customer reach this company? Answer in three lines that begin with EMAIL:, PHONE: and "
+        "ADDRESS:, writing Not found where the texts don't say.",
+    ),
+    domain.QUALITY_PROMPT: Question(
+        needed_if="true",
+        extra_text=Excerpt("description", 500),
+        facts=("website", "industry", "number_of_employees", "revenue", "contact_email", "contact_phone"),
+        task="How complete and believable is this entry? Answer with a single number from 0.0 (useless) to 1.0 (sound).",
+    ),
+}
+
+
+def render_prompts(cleaned: DataFrame) -> DataFrame:
+    """One prompt per open question of each record that has site text, with the excerpts that it quotes."""
+    asked = [F.when(F.expr(question.needed_if), _render(name, question)) for name, question in QUESTIONS.items()]
+    return (
+        cleaned.where(not_empty(F.col("website_content")))
+        .select("record_id", "uen", F.explode(F.array(*asked)).alias("asked"))
+        .where("asked IS NOT NULL")
+        .select("record_id", "uen", "asked.*")
+    )
+
+
+def _render(prompt_type: str, question: Question) -> Column:
+    shown = {name: _fact(name) for name in ("company_name", *question.facts)}
+    texts = []
+    for slot in ("site_text", "extra_text", "team_text"):
+        text = F.lit("")
+        if excerpt := getattr(question, slot):
+            text = shown[excerpt.column] = null_to_empty(F.substring(excerpt.column, 1, excerpt.length))
+        texts.append(text.alias(slot))
+    lines = [F.concat(F.lit(f"[{name.replace('_', ' ')}] "), value) for name, value in shown.items()]
+    prompt = F.concat_ws("\n", *lines, F.lit(f"\n{question.task}"))
+    return F.struct(F.lit(prompt_type).alias("prompt_type"), *texts, prompt.alias("prompt"))
+
+
+def _fact(name: str) -> Column:
+    forms = [F.col(name).try_cast("decimal(38,2)"), F.col(name)] if name == "revenue" else [F.col(name)]
+    return F.coalesce(*[form.cast("string") for form in forms], F.lit("not given"))

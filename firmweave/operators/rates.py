@@ -1,0 +1,205 @@
+"""Request rates of the crawl: limits kept or broken, load per host, and the rate that a host's answers allow."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.clock import minute_start, plus_seconds, seconds_between
+from firmweave.operators.skew import lookup
+from firmweave.operators.timeline import along_time
+
+# The limits of a host that sets none of its own.
+DEFAULT_LIMITS = {"requests_per_second": 2.0, "requests_per_minute": 100, "requests_per_hour": 5000}
+# The error types by which a host asks a crawler to slow down.
+THROTTLE_ERRORS = ("429", "too_many_requests", "rate_limit")
+
+# The adaptive rate, in requests per second, and the shares of successes that move it.
+START_RATE, MIN_RATE, MAX_RATE = 2.0, 0.1, 10.0
+RAISE_ABOVE, RAISE_FACTOR = 0.95, 1.2
+LOWER_BELOW, LOWER_FACTOR = 0.8, 0.8
+THROTTLE_FACTOR = 0.5
+
+MINUTE, HOUR = 60, 3600
+
+
+def with_host_limits(rows: DataFrame, sources: DataFrame, row_id: str) -> DataFrame:
+    """Add the limits of each row's lower-case ``host``: those of its first catalogue entry, else the defaults."""
+    own = sources.groupBy(F.lower("host").alias("host")).agg(
+        *[F.min_by(name, "source_id").alias(name) for name in DEFAULT_LIMITS]
+    )
+    return lookup(rows, own, "host", row_id).fillna(DEFAULT_LIMITS)
+
+
+def with_recent_load(requests: DataFrame, slice_seconds: int = MINUTE) -> DataFrame:
+    """Each distinct request with the gap to its host's previous one and the host's requests in the last minute and hour.
+
+    A sliding window would count the same requests over and over. Instead each request adds one to both counts when
+    it is made and takes it off again a minute and an hour later, so the counts are running totals.
+    """
+
+    def event(delay: int, minute_change: int, hour_change: int) -> Column:
+        changes = F.lit(minute_change).alias("minute_change"), F.lit(hour_change).alias("hour_change")
+        return F.struct(plus_seconds(F.col("requested_at"), delay).alias("at"), *changes)
+
+    events = _distinct_requests(requests).select(
+        "host", "request_id", F.inline(F.array(event(0, 1, 1), event(MINUTE, -1, 0), event(HOUR, 0, -1)))
+    )
+    is_request = F.col("hour_change") == 1
+    history = along_time(
+        events,
+        ["host"],
+        "at",
+        "request_id",
+        slice_seconds,
+        neighbours={"previous_at": F.when(is_request, F.col("at"))},
+        totals={"requests_in_minute": F.col("minute_change"), "requests_in_hour": F.col("hour_change")},
+    )
+    return history.where(is_request).select(
+        "request_id",
+        "host",
+        F.col("at").alias("requested_at"),
+        (seconds_between(F.col("previous_at"), F.col("at")) * 1_000_000).cast("bigint").alias("gap_us"),
+        "requests_in_minute",
+        "requests_in_hour",
+    )
+
+
+def limit_violations(requests: DataFrame, sources: DataFrame) -> DataFrame:
+    """The requests that broke their host's limit per second, minute or hour."""
+    loaded = with_recent_load(requests)
+    return (
+        with_host_limits(loaded, sources, "request_id")
+        .selectExpr(
+            *loaded.columns,
+            "coalesce(gap_us * requests_per_second < 1000000, false) AS too_soon",
+            "requests_in_minute > requests_per_minute AS over_minute",
+            "requests_in_hour > requests_per_hour AS over_hour",
+        )
+        .where("too_soon OR over_minute OR over_hour")
+    )
+
+
+def host_statistics(requests: DataFrame) -> DataFrame:
+    """Per host, its requests, the time spent waiting, and its load in the minute and hour up to its last request."""
+    distinct = _distinct_requests(requests, "wait_ms")
+    ends = requests.groupBy(F.lower("host").alias("host")).agg(F.max("requested_at").alias("last_request_at"))
+
+    def within(seconds: int) -> Column:
+        return F.count_if(F.col("requested_at") > plus_seconds(F.col("last_request_at"), -seconds))
+
+    waited = F.coalesce(F.sum("wait_ms"), F.lit(0)) / 1000
+    return (
+        lookup(distinct, ends, "host", "request_id")
+        .groupBy("host")
+        .agg(
+            F.count("*").alias("total_requests"),
+            waited.alias("total_wait_seconds"),
+            (waited / F.count("*")).alias("average_wait_seconds"),
+            F.max("last_request_at").alias("last_request_at"),
+            within(MINUTE).alias("requests_in_last_minute"),
+            within(HOUR).alias("requests_in_last_hour"),
+        )
+    )
+
+
+def host_minutes(requests: DataFrame) -> DataFrame:
+    """Per host and clock minute, the outcomes of its distinct requests and the action they call for. Works on streams."""
+    success_rate = F.col("success_rate")
+    return (
+        _distinct_requests(
+            requests,
+            F.col("error_type").isNull().alias("succeeded"),
+            F.col("error_type").isin(*THROTTLE_ERRORS).alias("was_throttled"),
+        )
+        .groupBy("host", minute_start(F.col("requested_at")).alias("minute_start"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("succeeded").alias("successes"),
+            F.count_if("was_throttled").alias("throttled"),
+        )
+        .withColumn("success_rate", F.col("successes") / F.col("requests"))
+        .withColumn(
+            "action", F.when(success_rate > RAISE_ABOVE, "raise").when(success_rate < LOWER_BELOW, "lower").otherwise("keep")
+        )
+    )
+
+
+def host_days(minutes: DataFrame) -> DataFrame:
+    """Per host and day, its ``minutes`` in order and their combined ``effect`` on any starting rate.
+
+    Scaling a rate and holding it within bounds, any number of times, equals one scaling held between the results for
+    the lowest and the highest rate. So days are folded independently, and no list exceeds 1440 minutes.
+    """
+    factor = F.when(F.col("action") == "raise", RAISE_FACTOR).when(F.col("action") == "lower", LOWER_FACTOR).otherwise(1.0)
+    minute = F.struct("minute_start", "throttled", "action", factor.alias("factor"))
+    scale = F.aggregate("minutes", F.lit(1.0), lambda scale, minute: _throttle(scale, minute) * minute["factor"])
+    lowest, highest = (F.aggregate("minutes", F.lit(rate), _after_minute) for rate in (MIN_RATE, MAX_RATE))
+    return (
+        minutes.groupBy("host", F.col("minute_start").cast("date").alias("day"))
+        .agg(
+            F.sort_array(F.collect_list(minute)).alias("minutes"),
+            F.max("minute_start").alias("last_minute"),
+            F.sum("requests").alias("requests"),
+            F.sum("throttled").alias("throttled"),
+        )
+        .withColumn("effect", F.struct("day", scale.alias("scale"), lowest.alias("lowest"), highest.alias("highest")))
+    )
+
+
+def rate_history(minutes: DataFrame) -> DataFrame:
+    """Each host's rate at the start and the end of each of its minutes."""
+    days = host_days(minutes)
+    starts = (
+        days.groupBy("host")
+        .agg(F.sort_array(F.collect_list("effect")).alias("effects"))
+        .select("host", F.inline(F.arrays_zip(F.col("effects.day"), _rates("effects", F.lit(START_RATE), _after_day))))
+        .toDF("host", "day", "start_rate")
+    )
+    return (
+        days.join(starts, ["host", "day"])
+        .withColumn("rates", _rates("minutes", F.col("start_rate"), _after_minute))
+        .select("host", "rates", F.posexplode("minutes").alias("place", "minute"))
+        .selectExpr("host", "minute.*", "rates[place] AS rate_before", "rates[place + 1] AS rate_after")
+        .drop("factor")
+    )
+
+
+def current_rates(days: DataFrame) -> DataFrame:
+    """Each host's rate after the last of its days."""
+    return days.groupBy("host").agg(
+        F.aggregate(F.sort_array(F.collect_list("effect")), F.lit(START_RATE), _after_day).alias("current_rate"),
+        F.max("last_minute").alias("last_minute"),
+        F.sum("requests").alias("requests"),
+        F.sum("throttled").alias("throttled"),
+    )
+
+
+def _distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
+    rows = requests.select("request_id", F.lower("host").alias("host"), "requested_at", *columns)
+    # Copies are equal in every column. A stream remembers only their ids; a batch hashes whole rows faster.
+    return rows.dropDuplicates(["request_id"]) if rows.isStreaming else rows.distinct()
+
+
+def _rates(steps: str, start: Column, after) -> Column:
+    """The starting rate followed by the rate after each step."""
+    return F.aggregate(
+        steps,
+        F.array(start).cast("array<double>"),
+        lambda rates, step: F.concat(rates, F.array(after(F.element_at(rates, -1), step))),
+    )
+
+
+def _after_minute(rate: Column, minute: Column) -> Column:
+    throttled = F.greatest(_throttle(rate, minute), F.lit(MIN_RATE))
+    return _clamp(throttled * minute["factor"], F.lit(MIN_RATE), F.lit(MAX_RATE))
+
+
+def _after_day(rate: Column, effect: Column) -> Column:
+    return _clamp(rate * effect["scale"], effect["lowest"], effect["highest"])
+
+
+def _throttle(rate: Column, minute: Column) -> Column:
+    return rate * F.pow(F.lit(THROTTLE_FACTOR), minute["throttled"])
+
+
+def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
+    return F.least(F.greatest(value, lowest), highest)

@@ -1,0 +1,65 @@
+"""Search the stored companies. Any number of searches is answered in one scan."""
+
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.similarity import jaccard, trigrams
+from firmweave.functions.text import constant, words
+from firmweave.operators.ordering import with_position
+
+
+@dataclass(frozen=True)
+class ListSearch:
+    """Look for whole elements of a list column: any of the terms, or all of them."""
+
+    column: str
+    terms: tuple[str, ...]
+    match_all: bool = False
+
+
+def screen(companies: DataFrame, screens: Mapping[str, str]) -> DataFrame:
+    """One row per company and ``screen`` whose SQL condition it meets. The conditions reach the Parquet scan."""
+    conditions = {name: F.expr(condition) for name, condition in screens.items()}
+    passing = companies.where(reduce(operator.or_, conditions.values()))
+    return _per_search(passing, conditions, "screen", "passes").where("passes").drop("passes")
+
+
+def search_lists(companies: DataFrame, searches: Mapping[str, ListSearch]) -> DataFrame:
+    """One row per ``search_name`` and matching company, with the ``matched_terms``."""
+
+    def matched(search: ListSearch) -> Column:
+        found = F.array_intersect(constant(search.terms, "array<string>"), search.column)
+        return F.when(F.size(found) >= (len(set(search.terms)) if search.match_all else 1), found)
+
+    matches = {name: matched(search) for name, search in searches.items()}
+    return _per_search(companies, matches, "search_name", "matched_terms").where("matched_terms IS NOT NULL")
+
+
+def search_words(companies: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """One row per ``search_text`` and company whose name has all the words of the text."""
+    missing = {text: F.size(F.array_except(words(F.lit(text)), "name_words")) for text in texts}
+    names = companies.withColumn("name_words", words(F.col("company_name")))
+    return _per_search(names, missing, "search_text", "missing").where("missing = 0").drop("name_words", "missing")
+
+
+def search_trigrams(companies: DataFrame, texts: Sequence[str], min_similarity: float) -> DataFrame:
+    """One row per ``search_text`` and company with a similar enough name, ranked within the search."""
+    similarities = {text: jaccard(trigrams(F.lit(text)), F.col("name_trigrams")) for text in texts}
+    names = companies.select("uen", "company_name", trigrams(F.col("company_name")).alias("name_trigrams"))
+    found = _per_search(names, similarities, "search_text", "similarity").where(F.col("similarity") >= min_similarity)
+    ranked = with_position(found.drop("name_trigrams"), ["search_text", F.desc("similarity"), "uen"])
+    # One row per search text, so the broadcast is bounded by the arguments.
+    starts = F.broadcast(ranked.groupBy("search_text").agg(F.min("position").alias("start")))
+    return ranked.join(starts, "search_text").selectExpr(
+        "search_text", "uen", "company_name", "similarity", "position - start + 1 AS position"
+    )
+
+
+def _per_search(companies: DataFrame, outcomes: Mapping[str, Column], name: str, outcome: str) -> DataFrame:
+    rows = [F.struct(F.lit(search).alias(name), value.alias(outcome)) for search, value in outcomes.items()]
+    return companies.select(F.inline(F.array(*rows)), "*")

@@ -1,0 +1,163 @@
+"""What fetched pages say: facts about the company, ease of scraping, access and changes over time."""
+
+from datetime import datetime, timedelta
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.domain import SOCIAL_FIELDS
+from firmweave.functions import markup
+from firmweave.functions.clock import moment
+from firmweave.functions.text import SPACE, first_match, let
+from firmweave.operators.skew import latest, lookup
+from firmweave.operators.timeline import along_time
+from firmweave.settings import SocialHosts
+
+GOOD_VISIT = "status_code = 200 AND html IS NOT NULL"
+VISIT_ORDER = ("visited_at", "visit_id")
+FACTS = (*SOCIAL_FIELDS, "contact_email", "contact_phone", "website_content")
+
+# What an e-mail address and a Singapore phone number look like in running text.
+EMAIL_IN_TEXT = r"(?U)\b[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b"
+PHONE_IN_TEXT = rf"\+65{SPACE}*[689][0-9]{{3}}{SPACE}*[0-9]{{4}}"
+# Signs of a company listing in a class name, and of contact details in a text.
+LISTING_CLASS = "company|business|listing|directory"
+CONTACT_SIGN = r"@|\+65|singapore"
+
+VISIT_SLICE_SECONDS = 3600
+
+
+def page_facts(visits: DataFrame, hosts: SocialHosts) -> DataFrame:
+    """For each good visit, the social links, e-mail, phone and description on its page."""
+    pages = visits.where(GOOD_VISIT).withColumn("markup", markup.markup(F.col("html")))
+    for step in _fact_steps(hosts):
+        pages = pages.withColumns(step)
+    return pages.select("visit_id", "url", *FACTS)
+
+
+def page_structure(visits: DataFrame) -> DataFrame:
+    """For each good visit, the features that make its page easy to scrape, and a rating."""
+    pages = visits.where(GOOD_VISIT).withColumn("markup", markup.markup(F.col("html")))
+    *preparation, features = _structure_steps()
+    for step in preparation:
+        pages = pages.withColumns(step)
+    score = "2 * (int(has_search) + int(has_pagination) + int(has_structured_data)) + if(listing_count > 5, 3, 0)"
+    return (
+        pages.select("visit_id", *[value.alias(name) for name, value in features.items()])
+        .withColumn("score", F.expr(score))
+        .withColumn("scrapability", F.expr("CASE WHEN score >= 7 THEN 'high' WHEN score >= 4 THEN 'medium' ELSE 'low' END"))
+    )
+
+
+def with_scraped_facts(cleaned: DataFrame, visits: DataFrame, hosts: SocialHosts) -> DataFrame:
+    """The records with whatever the latest visit to their website found written over their own values."""
+    newest = latest(visits.select("url", *VISIT_ORDER), ["url"], VISIT_ORDER).select("url", "visit_id")
+    facts = page_facts(visits.join(newest, "visit_id", "left_semi"), hosts)
+    found = newest.join(facts.select("visit_id", F.struct(*FACTS).alias("found")), "visit_id", "left")
+    return (
+        lookup(cleaned, found.withColumnRenamed("url", "website"), "website", "record_id")
+        .withColumns({name: F.coalesce(f"found.{name}", name) for name in FACTS})
+        .select(*cleaned.columns, "visit_id")
+    )
+
+
+def accessibility(status_code: Column) -> Column:
+    """Whether a visit got the page."""
+    return F.when(status_code == 200, "accessible").otherwise("inaccessible")
+
+
+def robots_status(status_code: Column, robots_txt: Column) -> Column:
+    """What a site's robots file means for a crawler."""
+    rules = F.lower(robots_txt)
+    return (
+        F.when(status_code.isNull(), "unknown")
+        .when(status_code != 200, "no_robots_txt")
+        .when(rules.contains("user-agent: *") & rules.contains("disallow: /"), "restricted")
+        .when(rules.contains("crawl-delay"), "rate_limited")
+        .otherwise("compliant")
+    )
+
+
+def access_status(visits: DataFrame) -> DataFrame:
+    """Per url, how often it answered, and the access and robots rules of its latest visit."""
+    outcome = F.struct(
+        accessibility(F.col("status_code")).alias("accessibility"),
+        robots_status(F.col("robots_status_code"), F.col("robots_txt")).alias("robots_txt_status"),
+    )
+    return (
+        visits.groupBy("url")
+        .agg(
+            F.count("*").alias("visits"),
+            F.expr("count_if(status_code = 200) / count(*)").alias("availability"),
+            F.max_by(outcome, F.struct(*VISIT_ORDER)).alias("outcome"),
+        )
+        .select("url", "visits", "availability", "outcome.*")
+    )
+
+
+def site_changes(visits: DataFrame, run_time: datetime, recrawl_days: int = 30) -> DataFrame:
+    """Per url, how often its page changed between good visits and whether it is due again. Only digests are shuffled."""
+    digests = visits.select("url", *VISIT_ORDER, F.when(F.expr(GOOD_VISIT), F.unhex(F.sha2("html", 256))).alias("page"))
+    history = along_time(digests, ["url"], *VISIT_ORDER, VISIT_SLICE_SECONDS, neighbours={"page_before": F.col("page")})
+    due = F.col("last_good_at") <= moment(run_time - timedelta(days=recrawl_days))
+    return (
+        history.groupBy("url")
+        .agg(
+            F.count("page").alias("good_visits"),
+            F.expr("count_if(page <> page_before)").alias("change_count"),
+            F.expr("max(visited_at) FILTER (WHERE page <> page_before)").alias("last_changed_at"),
+            F.expr("max(visited_at) FILTER (WHERE page IS NOT NULL)").alias("last_good_at"),
+        )
+        .withColumn("recrawl_due", F.coalesce(due, F.lit(True)))
+    )
+
+
+@cache
+def _fact_steps(hosts: SocialHosts) -> tuple[dict[str, Column], ...]:
+    """The columns that lead from a page's markup to its facts, each step using those before."""
+    page = F.col("markup")
+    descriptions = F.filter(markup.start_tags(page, "meta"), lambda tag: markup.attribute(tag, "name") == "description")
+    parts = {
+        "links": F.transform(markup.start_tags(page, "a"), lambda tag: markup.attribute(tag, "href")),
+        "text": markup.page_text(F.col("html")),
+        "website_content": let(F.get(descriptions, 0), lambda tag: markup.attribute(tag, "content")),
+    }
+
+    def platform(link: Column) -> Column:
+        return F.coalesce(*[F.when(link.contains(getattr(hosts, name)[0]), name) for name in SOCIAL_FIELDS])
+
+    def last_link(name: str) -> Column:
+        return F.try_element_at(F.filter("links", lambda link: platform(link) == name), F.lit(-1))
+
+    text = F.col("text")
+    contacts = {
+        "contact_email": F.when(text.contains("@"), first_match(text, EMAIL_IN_TEXT)),
+        "contact_phone": first_match(text, PHONE_IN_TEXT),
+    }
+    return parts, {name: last_link(name) for name in SOCIAL_FIELDS} | contacts
+
+
+@cache
+def _structure_steps() -> tuple[dict[str, Column], ...]:
+    """The columns that lead from a page's markup to its features, each step using those before."""
+    html, page = F.col("html"), F.col("markup")
+
+    def values(element: str, name: str) -> Column:
+        return F.transform(markup.start_tags(page, element), lambda tag: markup.attribute(tag, name))
+
+    def count_matching(texts: Column | str, pattern: str) -> Column:
+        return F.size(F.filter(texts, lambda text: text.rlike(pattern)))
+
+    def any_contains(texts: Column | str, word: str) -> Column:
+        return F.exists(texts, lambda text: F.lower(text).contains(word))
+
+    classes = F.transform(F.array_remove(values(markup.ANY_ELEMENT, "class"), ""), F.lower)
+    features = {
+        "has_search": F.array_contains(values("input", "type"), "search") | any_contains(values("form", "class"), "search"),
+        "has_pagination": any_contains("classes", "pag") | any_contains(markup.anchor_texts(html), "next"),
+        "listing_count": count_matching("classes", LISTING_CLASS),
+        "contact_count": count_matching(F.concat(markup.text_stretches(html), markup.hidden_texts(page)), CONTACT_SIGN),
+        "has_structured_data": F.array_contains(values("script", "type"), "application/ld+json"),
+    }
+    return {"classes": classes}, features

@@ -1,0 +1,82 @@
+"""Find every pair of names whose trigram sets overlap by at least a given share.
+
+Sort each name's trigrams from the rarest to the commonest. Two sets that must share ``n`` trigrams have their two
+rarest shared ones among the first ``size - n + 2`` of either set (the prefix filter of Chaudhuri, Ganti and Kaushik,
+2006, extended to two tokens). Joining on such pairs of rare trigrams finds all similar names, while the trigrams of
+words like "trading" or "pte ltd" seldom take part. Candidates are then checked on their whole sets.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.functions.fields import clean_name, normalize_name
+from firmweave.functions.similarity import jaccard, trigrams
+from firmweave.functions.text import words
+from firmweave.operators.skew import TILE_ROWS, lookup, tiled_join
+from firmweave.session import shuffle_partitions
+from firmweave.sources.workspace import materialize
+
+
+def similar_companies(companies: DataFrame, min_percent: int = 70, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each pair of companies whose normalized names have a trigram ``similarity`` of at least ``min_percent``."""
+    # Names with the same words have the same trigrams, so they are searched for once.
+    name_words = F.array_sort(F.array_distinct(words(normalize_name(clean_name(F.col("company_name"))))))
+    bearers = materialize(companies.select("uen", F.array_join(name_words, " ").alias("name")))
+    bearers = bearers.where("name <> ''")
+    names = materialize(bearers.groupBy("name").count())
+    name_count, most_bearers = names.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
+
+    same = names.where("count > 1").selectExpr("name AS a", "name AS b", "1D AS similarity")
+    pairs = _similar_names(names.select("name"), name_count, min_percent, tile_rows).union(same)
+    pairs = tiled_join(pairs, bearers.toDF("uen_a", "a"), "a", "b", "uen_a", most_bearers, tile_rows)
+    pairs = tiled_join(pairs, bearers.toDF("uen_b", "b"), "b", "uen_a", "uen_b", most_bearers, tile_rows)
+    return pairs.where("a <> b OR uen_a < uen_b").selectExpr(
+        "least(uen_a, uen_b) AS uen_a", "greatest(uen_a, uen_b) AS uen_b", "similarity"
+    )
+
+
+def _similar_names(names: DataFrame, name_count: int, min_percent: int, tile_rows: int) -> DataFrame:
+    ranked = _rarest_first(names).repartition(shuffle_partitions(names.sparkSession), "name")
+    size = F.size("trigrams")
+    # The larger set shares at least the minimum share of itself; the smaller one must share more.
+    larger = _signatures(ranked, "a", F.ceil(size * min_percent / 100))
+    smaller = _signatures(ranked, "b", F.ceil(size * 2 * min_percent / (100 + min_percent)))
+    a_size, b_size = F.col("a_size"), F.col("b_size")
+    least_unshared = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+    return (
+        tiled_join(larger, smaller, "signature", "a", "b", name_count, tile_rows)
+        .where(least_unshared * (100 + min_percent) <= (a_size + b_size) * (100 - min_percent))
+        .where(b_size * 100 >= a_size * min_percent)
+        .where("a_size > b_size OR (a_size = b_size AND a < b)")
+        .select("a", "b")
+        .distinct()
+        .withColumn("similarity", F.explode(F.array(jaccard(trigrams(F.col("a")), trigrams(F.col("b"))))))
+        .where(F.col("similarity") >= min_percent / 100)
+    )
+
+
+def _rarest_first(names: DataFrame) -> DataFrame:
+    """Each name with its ``trigrams`` in one order shared by all names."""
+    occurrences = names.select("name", F.explode(trigrams(F.col("name"))).alias("trigram"))
+    counted = lookup(occurrences, occurrences.groupBy("trigram").count(), "trigram", "name", "inner")
+    return counted.groupBy("name").agg(
+        F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"),
+        F.expr("bit_or(shiftleft(1L, pmod(hash(trigram), 64)))").alias("bits"),
+    )
+
+
+def _signatures(ranked: DataFrame, side: str, least_shared: Column) -> DataFrame:
+    """One row per pair of a name's rarest trigrams; per single trigram too where one shared trigram may do."""
+    return (
+        ranked.select(
+            F.col("name").alias(side),
+            F.size("trigrams").alias(f"{side}_size"),
+            F.col("bits").alias(f"{side}_bits"),
+            (least_shared < 2).alias("one_will_do"),
+            F.slice("trigrams", 1, (F.size("trigrams") - least_shared + 2).cast("int")).alias("rarest"),
+        )
+        .select("*", F.posexplode("rarest").alias("first_place", "first"))
+        .select("*", F.posexplode("rarest").alias("second_place", "second"))
+        .where("first_place < second_place OR (one_will_do AND first_place = second_place)")
+        .select(F.xxhash64("first", "second").alias("signature"), side, f"{side}_size", f"{side}_bits")
+    )

@@ -1,0 +1,71 @@
+"""Upserts, conditional inserts and cascading deletes, as functions from the old table to the new one."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.operators.skew import lookup
+
+
+def collapse(batch: DataFrame, keys: Sequence[str], updated: Sequence[str], first_by: str, last_by: str) -> DataFrame:
+    """One row per key: the ``updated`` columns from its last row and the others from its first. Null sorts first."""
+    kept = [name for name in batch.columns if name not in (*keys, *updated)]
+    return (
+        batch.groupBy(*keys)
+        .agg(
+            F.min_by(F.struct(*kept), F.struct(first_by)).alias("_first"),
+            F.max_by(F.struct(*updated), F.struct(last_by)).alias("_last"),
+        )
+        .select(*keys, "_first.*", "_last.*")
+        .select(*batch.columns)
+    )
+
+
+def upsert(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: str, updated: Sequence[str] | None = None
+) -> DataFrame:
+    """The table after applying the batch one row at a time in ``order``.
+
+    A new key takes all columns from its first row. Every other row overwrites only the ``updated`` columns, by
+    default all but the keys. Keys are unique in the stored table and never null in the batch.
+    """
+    values = [name for name in stored.columns if name not in keys]
+    updated = values if updated is None else updated
+    changes = collapse(batch.select(*stored.columns, F.col(order).alias("_order")), keys, updated, "_order", "_order")
+    both = stored.select(*keys, F.struct(*values).alias("_old")).join(
+        changes.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
+    )
+
+    def value(name: str) -> str:
+        preferred, fallback = ("_new", "_old") if name in updated else ("_old", "_new")
+        return f"if({preferred} IS NULL, {fallback}.`{name}`, {preferred}.`{name}`) AS `{name}`"
+
+    return both.selectExpr(*[f"`{name}`" if name in keys else value(name) for name in stored.columns])
+
+
+def update_matching(stored: DataFrame, changes: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Overwrite the columns of ``changes``, which has one row per key, in however many stored rows have that key."""
+    updated = [name for name in changes.columns if name != key]
+    matched = lookup(stored, changes.select(key, F.struct(*updated).alias("_new")), key, row_id)
+    values = {name: F.expr(f"if(_new IS NULL, `{name}`, _new.`{name}`)") for name in updated}
+    return matched.withColumns(values).select(*stored.columns)
+
+
+def missing_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch rows whose key is not stored yet: what an insert that ignores conflicts would add."""
+    return batch.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*batch.columns)
+
+
+def delete_matching(stored: DataFrame, deleted: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The stored rows whose key is not among the distinct ``deleted`` ones."""
+    return lookup(stored, deleted.select(key), key, row_id, "left_anti").select(*stored.columns)
+
+
+def change_counts(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """One row: the batch's new keys as ``rows_inserted``, and the stored rows that it matches as ``rows_updated``."""
+    sides = stored.select(key, F.lit(True).alias("is_stored")).union(batch.select(key, F.lit(False)))
+    per_key = sides.groupBy(key).agg(F.count_if("is_stored").alias("stored"), F.bool_and("is_stored").alias("untouched"))
+    return per_key.where("NOT untouched").selectExpr(
+        "count_if(stored = 0) AS rows_inserted", "coalesce(sum(stored), 0) AS rows_updated"
+    )

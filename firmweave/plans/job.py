@@ -1,0 +1,112 @@
+"""The surroundings of one run: where it reads, where it writes, and what it reports."""
+
+import json
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from decimal import Decimal
+from functools import partial
+from threading import Lock
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmweave.session import run_together
+from firmweave.sources.exports import write_export
+from firmweave.sources.filesystem import Location
+from firmweave.sources.schemas import SCHEMAS
+from firmweave.sources.tables import check_readable, read_for_parsing, read_table, table_path
+from firmweave.sources.warehouse import Warehouse
+from firmweave.sources.workspace import new_folder
+
+log = logging.getLogger("firmweave")
+
+
+class Job:
+    """One run over the input tables in ``data_dir``, which it never changes.
+
+    Tables are kept in ``<output_dir>/tables`` and carry over from run to run. Reports and exports go to a folder of
+    the run's own, ``<output_dir>/runs/<run id>``, and its stage log to ``<output_dir>/logs``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.output_dir = str(output_dir or new_folder(spark))
+        self.warehouse = Warehouse(spark, f"{self.output_dir}/tables")
+        self.run_id = f"{wall_clock():%Y%m%dT%H%M%S%f}-{uuid4().hex[:6]}"
+        self.run_dir = f"{self.output_dir}/runs/{self.run_id}"
+        self._log_lines: list[str] = []
+        self._log_lock = Lock()
+
+    def read(self, table: str) -> DataFrame:
+        """An input table."""
+        return read_table(self.spark, self.data_dir, table)
+
+    def read_for_parsing(self, table: str) -> DataFrame:
+        """An input table, spread over the cores for work that costs much per row."""
+        return read_for_parsing(self.spark, self.data_dir, table)
+
+    def stored(self, table: str) -> DataFrame:
+        """A maintained table as earlier runs left it; before the first of them, the input table of that name."""
+        snapshot = self.warehouse.snapshot()
+        return snapshot.read(table) if table in snapshot.tables else self.read(table)
+
+    def table_names(self) -> list[str]:
+        """The input tables that exist, and the tables that runs have written."""
+        inputs = [table for table in SCHEMAS if Location(self.spark, table_path(self.data_dir, table)).exists()]
+        return sorted({*inputs, *self.warehouse.snapshot().tables})
+
+    def check_readable(self, *tables: str) -> None:
+        """Fail before any work is done unless all the tables can be read."""
+        snapshot = self.warehouse.snapshot()
+        check_input = partial(check_readable, self.spark, self.data_dir)
+        run_together(self.spark, *[partial(snapshot.read if t in snapshot.tables else check_input, t) for t in tables])
+
+    def publish(self, table: str, rows: DataFrame, **other_tables: DataFrame) -> DataFrame:
+        """Replace the table, and any others with it, all or nothing. Returns the table as written."""
+        return self.warehouse.commit(replace={table: rows, **other_tables}).read(table)
+
+    def export(self, name: str, rows: DataFrame, file_format: str = "json") -> str:
+        """Write rows, however many, as a folder of CSV or JSON files. Returns the folder."""
+        folder = f"{self.run_dir}/{name}_{file_format}"
+        write_export(rows, folder, file_format)
+        return folder
+
+    def report(self, name: str, **parts: object) -> dict:
+        """Write one JSON document and return it. A DataFrame becomes a list, so it must be a short summary."""
+        frames = {key: part for key, part in parts.items() if isinstance(part, DataFrame)}
+        collected = run_together(self.spark, *[frame.collect for frame in frames.values()])
+        content = parts | {key: [row.asDict(recursive=True) for row in rows] for key, rows in zip(frames, collected)}
+        text = json.dumps(content, indent=2, ensure_ascii=False, default=_plain)
+        Location(self.spark, f"{self.run_dir}/{name}.json").write_text(text)
+        log.info("Wrote the report %s/%s.json", self.run_dir, name)
+        return content
+
+    @contextmanager
+    def stage(self, name: str) -> Iterator[None]:
+        """Log the start and the end of a stage, in the format that the log jobs read. A failure is passed on."""
+        self._log(logging.INFO, f"Starting {name}")
+        try:
+            yield
+        except Exception as error:
+            self._log(logging.ERROR, f"Failed {name}", exception=repr(error))
+            raise
+        self._log(logging.INFO, f"Completed {name}")
+
+    def _log(self, level: int, message: str, **details: str) -> None:
+        log.log(level, message)
+        line = {"timestamp": wall_clock().isoformat(), "level": logging.getLevelName(level), "logger": log.name}
+        with self._log_lock:
+            self._log_lines.append(json.dumps(line | {"message": message} | details) + "\n")
+            Location(self.spark, f"{self.output_dir}/logs/{self.run_id}.log").write_text("".join(self._log_lines))
+
+
+def wall_clock() -> datetime:
+    """The time in UTC, for logs and timings only."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _plain(value: object) -> float | str:
+    return float(value) if isinstance(value, Decimal) else str(value)

@@ -1,0 +1,78 @@
+"""Jobs that run a stream until it has caught up with its table, and return the table that it maintains.
+
+Started again on the same ``output_dir``, each resumes where it stopped and reads only the files that are new.
+"""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmweave.plans.job import Job
+from firmweave.settings import DEFAULTS, Settings
+from firmweave.sources.filesystem import Location
+from firmweave.sources.tables import ROW_GROUP_BYTES, table_path
+from firmweave.streaming import companies, crawl
+from firmweave.streaming.runtime import FILES_PER_BATCH, await_all, read_stream
+
+
+def stream_host_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The share of successes per host and minute, and whether to speed up or slow down."""
+    job = Job(spark, data_dir, output_dir)
+    await_all(crawl.watch_host_health(_stream(job, "crawl_requests", files_per_batch), job.warehouse))
+    return crawl.HOST_HEALTH.read(job.warehouse.snapshot())
+
+
+def stream_adaptive_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The request rate that each host allows after all its answers so far."""
+    job = Job(spark, data_dir, output_dir)
+    await_all(crawl.track_host_rates(_stream(job, "crawl_requests", files_per_batch), job.warehouse))
+    return crawl.HOST_RATES.read(job.warehouse.snapshot())
+
+
+def stream_first_seen_companies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Each company of the registry feed once, as it was listed the first time that its number appeared."""
+    job = Job(spark, data_dir, output_dir)
+    await_all(*companies.ingest_registry(_stream(job, "source_payloads", files_per_batch), job.warehouse, settings))
+    return companies.FIRST_SEEN.read(job.warehouse.snapshot())
+
+
+def stream_company_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """The company table after cleaning and upserting the records batch by batch, in at least two batches."""
+    job = Job(spark, data_dir, output_dir)
+    folder = _record_deliveries(job)
+    half = math.ceil(len(spark.read.schema("record_id bigint").parquet(folder).inputFiles()) / 2)
+    records = read_stream(spark, folder, "company_records", max(1, min(files_per_batch, half)))
+    await_all(companies.upsert_records(records, job.stored("companies"), job.warehouse, settings))
+    return companies.live_companies(job.warehouse)
+
+
+def _stream(job: Job, table: str, files_per_batch: int) -> DataFrame:
+    return read_stream(job.spark, table_path(job.data_dir, table), table, files_per_batch)
+
+
+def _record_deliveries(job: Job) -> str:
+    """The folder of record files. A batch is made of whole files, so a table in a single file is first cut up, once."""
+    path = table_path(job.data_dir, "company_records")
+    location = Location(job.spark, path)
+    if location.is_folder():
+        return path
+    if "record_deliveries" not in job.warehouse.snapshot().tables:
+        pieces = 2 + location.size() // ROW_GROUP_BYTES
+        job.publish("record_deliveries", job.read("company_records").repartition(pieces, "record_id"))
+    return job.warehouse.snapshot().folders("record_deliveries")[0]

@@ -1,0 +1,61 @@
+"""Export tables as CSV or JSON lines, and read such files back without loss."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+
+FILE_FORMATS = ("csv", "json")
+
+_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# RFC 4180 quoting. Null is written as \N, which keeps it apart from the empty string.
+_CSV = _TIMESTAMPS | {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_NESTED = (ArrayType, MapType, StructType)
+
+
+def write_export(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Write the rows to a new folder. In CSV, lists become JSON texts."""
+    if _checked(file_format) == "json":
+        rows.write.options(**_TIMESTAMPS, ignoreNullFields="false").json(folder)
+    else:
+        flat = rows.select([_to_csv_value(field).alias(field.name) for field in rows.schema])
+        flat.write.options(**_CSV, quoteAll="true").csv(folder)
+
+
+def read_export(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    """The rows of an export. A line that doesn't fit the schema fails the read instead of turning into nulls."""
+    if _checked(file_format) == "json":
+        return spark.read.schema(schema).options(**_TIMESTAMPS, mode="FAILFAST").json(folder)
+    flat = [StructField(f.name, StringType() if isinstance(f.dataType, _NESTED) else f.dataType) for f in schema]
+    rows = spark.read.schema(StructType(flat)).options(**_CSV, mode="FAILFAST", enforceSchema="false").csv(folder)
+    return rows.select([_from_csv_value(field).alias(field.name) for field in schema])
+
+
+def _checked(file_format: str) -> str:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"The file format must be one of {', '.join(FILE_FORMATS)}, not {file_format!r}")
+    return file_format
+
+
+def _to_csv_value(field: StructField) -> Column:
+    if isinstance(field.dataType, _NESTED):
+        return F.to_json(field.name, _TIMESTAMPS)
+    if isinstance(field.dataType, StringType):
+        # A text that looks like the null marker gets one more backslash.
+        return F.regexp_replace(field.name, r"\A(?=\\+N\z)", r"\\")
+    return F.col(field.name)
+
+
+def _from_csv_value(field: StructField) -> Column:
+    if isinstance(field.dataType, _NESTED):
+        return F.from_json(field.name, field.dataType, _TIMESTAMPS | {"mode": "FAILFAST"})
+    if isinstance(field.dataType, StringType):
+        return F.regexp_replace(field.name, r"\A\\(?=\\+N\z)", "")
+    return F.col(field.name)

@@ -1,0 +1,114 @@
+"""Turn the JSON listings of the four feeds into raw company records."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.domain import HOME_COUNTRY
+from firmweave.functions.json_values import as_boolean, json_object, member_text
+from firmweave.functions.text import constant, first_match, title_case
+
+log = logging.getLogger(__name__)
+
+# The schema of each feed: the keys that are read from its listings. A full run takes the feeds in this order.
+FEED_KEYS = {
+    "registry": ("uen", "company_name", "industry", "registration_date"),
+    "category": ("company_name", "website", "contact_phone", "contact_email", "category"),
+    "directory": ("company_name", "website", "industry", "company_size"),
+    "exchange": (
+        "company_name",
+        "stock_exchange_code",
+        "industry",
+        "is_it_delisted",
+        "revenue",
+        "number_of_employees",
+        "company_size",
+    ),
+}
+FEEDS = tuple(FEED_KEYS)
+# The registry keys that a direct load reads, by the company column that each fills.
+REGISTRY_LOAD_KEYS = {
+    "uen": "uen",
+    "company_name": "company_name",
+    "website": "website",
+    "industry": "industry",
+    "number_of_employees": "employee_count",
+    "revenue": "annual_revenue",
+}
+
+
+def known_feeds(names: Sequence[str]) -> list[str]:
+    """The named feeds in the order given, once each. An unknown name is logged and skipped."""
+    for name in names:
+        if name.lower() not in FEEDS:
+            log.warning("Unknown source %r is skipped; the sources are %s", name, ", ".join(FEEDS))
+    return list(dict.fromkeys(name.lower() for name in names if name.lower() in FEEDS))
+
+
+def feed_place(feeds: Sequence[str] = FEEDS) -> Column:
+    """The place of the row's ``feed`` among the feeds, from 1."""
+    return F.array_position(constant(feeds, "array<string>"), F.col("feed"))
+
+
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Add ``record``, the listing in the common columns, and ``problem``, null unless the payload is unusable.
+
+    All feeds are read in one pass; each contributes only the keys of its own schema. Works on streams too.
+    """
+    keys = {key: "string" for keys in FEED_KEYS.values() for key in keys} | {"is_it_delisted": "variant"}
+    feed, payload, listing = F.col("feed"), F.col("payload"), F.col("listing")
+
+    def delivers(key: str) -> Column:
+        return feed.isin([name for name, own_keys in FEED_KEYS.items() if key in own_keys])
+
+    def text(key: str) -> Column:
+        return F.when(delivers(key), member_text(payload, listing, key))
+
+    record = {
+        "source_of_data": F.col("source_name"),
+        "uen": text("uen"),
+        "company_name": text("company_name"),
+        "website": text("website"),
+        "industry": F.coalesce(text("industry"), title_case(text("category"))),
+        "company_size": text("company_size"),
+        "number_of_employees": text("number_of_employees"),
+        "revenue": text("revenue"),
+        "founding_year": first_match(text("registration_date"), r"\A[0-9]{4}"),
+        "contact_email": text("contact_email"),
+        "contact_phone": text("contact_phone"),
+        "hq_country": F.lit(HOME_COUNTRY),
+        "is_it_delisted": F.when(delivers("is_it_delisted"), as_boolean(listing["is_it_delisted"])),
+        "stock_exchange_code": text("stock_exchange_code"),
+    }
+    return payloads.withColumn("listing", json_object(payload, keys)).select(
+        *payloads.columns,
+        F.struct(*[value.alias(name) for name, value in record.items()]).alias("record"),
+        F.when(~feed.isin(*FEEDS), "unknown feed").when(listing.isNull(), "malformed payload").alias("problem"),
+    )
+
+
+def feed_records(parsed: DataFrame) -> DataFrame:
+    """The records of the usable payloads."""
+    return parsed.where("problem IS NULL").select("payload_id", "feed", "record.*")
+
+
+def bad_payloads(parsed: DataFrame) -> DataFrame:
+    """The unusable payloads as delivered, each with its problem."""
+    return parsed.where("problem IS NOT NULL").drop("record")
+
+
+def registry_listings(payloads: DataFrame) -> DataFrame:
+    """The registry payloads with the texts that a direct load needs; ``malformed`` marks those that are no object."""
+    payload, listing = F.col("payload"), F.col("listing")
+    return (
+        payloads.where(F.col("feed") == "registry")
+        .withColumn("listing", json_object(payload, dict.fromkeys(REGISTRY_LOAD_KEYS.values(), "string")))
+        .select(
+            "payload_id",
+            "payload",
+            listing.isNull().alias("malformed"),
+            *[member_text(payload, listing, key).alias(name) for name, key in REGISTRY_LOAD_KEYS.items()],
+        )
+    )

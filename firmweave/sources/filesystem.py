@@ -1,0 +1,63 @@
+"""Small-file access on whatever file system a path names, through the session's Hadoop configuration."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a local, HDFS or object store path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._text = path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """Whether the path names a folder."""
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def read_text(self) -> str:
+        """The file's UTF-8 text."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create the file, or replace its text."""
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create the file so that readers see all of it or nothing; fail if it is there already."""
+        draft = Location(self._spark, f"{self._text}.{uuid4().hex}.draft")
+        draft.write_text(text)
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise FileExistsError(self._text)
+
+    def create_temporary_folder(self) -> None:
+        """Create a new folder here that goes away when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._text)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)

@@ -1,0 +1,73 @@
+"""Read JSON-lines application logs."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmweave.functions.json_values import as_integer, as_number, as_string, json_object, member_text
+from firmweave.functions.text import first_match, null_to_empty
+from firmweave.operators.ordering import with_position
+from firmweave.sources.workspace import materialize
+
+# The keys of a log line. Those whose JSON type matters are read as variants.
+LOG_SCHEMA = {
+    "timestamp": "string",
+    "level": "string",
+    "logger": "string",
+    "message": "string",
+    "module": "string",
+    "function": "string",
+    "line": "variant",
+    "source": "variant",
+    "records_extracted": "variant",
+    "errors": "variant",
+    "metric_type": "variant",
+    "metric_name": "variant",
+    "value": "variant",
+    "tags": "variant",
+}
+_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
+
+
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of log files in the shape of the ``log_lines`` table. Each file is a run, named after it."""
+    lines = spark.read.text(folder).select(
+        F.regexp_replace("_metadata.file_name", r"\.(?:log|jsonl?)(?:\.gz)?\z", "").alias("run_id"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("raw_line"),
+    )
+    numbered = with_position(materialize(lines), ["file", "block", "place"])
+    return numbered.select(F.col("position").alias("line_id"), "run_id", "raw_line")
+
+
+def parse_log_lines(lines: DataFrame, *keys: str) -> DataFrame:
+    """Add ``logged_at`` and one typed column per key. ``logged_at`` is null exactly for broken lines."""
+    raw, entry = F.col("raw_line"), F.col("entry")
+    typed = {
+        "line": lambda value: as_integer(value).try_cast("int"),
+        "source": as_string,
+        "records_extracted": as_integer,
+        "errors": as_integer,
+        "metric_type": as_string,
+        "metric_name": as_string,
+        "value": as_number,
+        "tags": _tag_set,
+    }
+    return lines.withColumn("entry", json_object(raw, {key: LOG_SCHEMA[key] for key in ("timestamp", *keys)})).select(
+        *lines.columns,
+        first_match(entry["timestamp"], _ISO_TIME).try_cast("timestamp_ntz").alias("logged_at"),
+        *[(typed[key](entry[key]) if key in typed else member_text(raw, entry, key)).alias(key) for key in keys],
+    )
+
+
+def log_entries(lines: DataFrame, *keys: str) -> DataFrame:
+    """The sound lines, once each, with the given keys."""
+    return parse_log_lines(lines, *keys).where("logged_at IS NOT NULL").drop("raw_line").distinct()
+
+
+def _tag_set(tags: Column) -> Column:
+    """A tags object as ``key=value`` texts in key order, so that equal sets give equal texts."""
+    entries = F.array_sort(F.map_entries(tags.try_cast("map<string,string>")))
+    texts = F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]))
+    return null_to_empty(F.array_join(texts, ","))

@@ -1,0 +1,69 @@
+"""The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
+
+import math
+from collections.abc import Mapping
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from firmweave.sources.filesystem import Location
+from firmweave.sources.schemas import SCHEMAS, column_names
+
+MAX_MEASURED_FILES = 64
+ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 64 << 10
+
+
+class UnreadableTable(Exception):
+    """A table is missing, damaged or lacks a column."""
+
+
+def table_path(data_dir: str, table: str) -> str:
+    """Where the table lies."""
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table, ready for work that costs much per row: see :func:`spread`."""
+    return spread(read_table(spark, data_dir, table), column_names(table)[0])
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out rows whose files have too few row groups to keep the cores busy. Larger inputs are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(rows)
+    if len(rows.inputFiles()) + size / ROW_GROUP_BYTES > cores / 2 or size < 2 * MIN_TASK_BYTES:
+        return rows
+    return rows.repartition(min(cores, int(size // MIN_TASK_BYTES)), by)
+
+
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files behind the rows; infinite if there are many, or if the rows don't come from files."""
+    files = rows.inputFiles()
+    if not 0 < len(files) <= MAX_MEASURED_FILES:
+        return math.inf
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+
+
+def check_readable(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Fail, naming the table, unless it can be opened and has the declared columns."""
+    try:
+        found = spark.read.parquet(table_path(data_dir, table)).columns
+    except (PySparkException, Py4JJavaError) as error:
+        raise UnreadableTable(f"Table {table} cannot be read") from error
+    if missing := [name for name in column_names(table) if name not in found]:
+        raise UnreadableTable(f"Table {table} lacks the columns {', '.join(missing)}")
+
+
+def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame], parameters: Mapping) -> DataFrame:
+    """Run SQL over the named tables. ``:name`` markers are bound as values and never become SQL text."""
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(text, args=dict(parameters))

@@ -1,0 +1,90 @@
+"""Parquet tables that change all or nothing.
+
+Every write goes to a new folder. A commit then publishes one small manifest that names the folders of all tables,
+so readers see either the old state or the new one, and a job that stops midway leaves the old state untouched.
+One job writes to a warehouse at a time; a commit fails if another has come in between.
+"""
+
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from firmweave.session import run_together
+from firmweave.sources.filesystem import Location
+
+Tables = Mapping[str, DataFrame]
+
+
+class Snapshot:
+    """The tables as of one commit, with whatever a transaction has written on top.
+
+    ``marks`` are small values that are committed together with the tables, such as the last batch of a stream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict, marks: dict):
+        self._spark = spark
+        self._root = root
+        self.version = version
+        self.tables = tables
+        self.marks = marks
+
+    def folders(self, table: str) -> list[str]:
+        """The Parquet folders that make up the table."""
+        return [f"{self._root}/{folder}" for folder in self.tables.get(table, {}).get("folders", [])]
+
+    def read(self, table: str) -> DataFrame:
+        """The table's rows."""
+        schema = StructType.fromJson(self.tables[table]["schema"])
+        return self._spark.read.schema(schema).parquet(*self.folders(table))
+
+    def write(self, replace: Tables | None = None, append: Tables | None = None) -> None:
+        """Write tables side by side. Others see them only once the transaction commits."""
+        replace, append = replace or {}, append or {}
+        written = {**replace, **append}
+        folders = {table: f"{table}/{uuid4().hex}" for table in written}
+        run_together(
+            self._spark,
+            *[partial(rows.write.parquet, f"{self._root}/{folders[table]}") for table, rows in written.items()],
+        )
+        for table, rows in written.items():
+            kept = self.tables[table]["folders"] if table in append and table in self.tables else []
+            self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folders[table]]}
+
+
+class Warehouse:
+    """The tables under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def snapshot(self) -> Snapshot:
+        """The state after the latest commit."""
+        commits = [name for name in Location(self.spark, f"{self.root}/_commits").names() if name.endswith(".json")]
+        if not commits:
+            return Snapshot(self.spark, self.root, version=0, tables={}, marks={})
+        manifest = json.loads(Location(self.spark, f"{self.root}/_commits/{commits[-1]}").read_text())
+        return Snapshot(self.spark, self.root, **manifest)
+
+    def read(self, table: str) -> DataFrame:
+        """The table's committed rows."""
+        return self.snapshot().read(table)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Snapshot]:
+        """Commit everything written inside the block at once, or nothing if the block fails."""
+        draft = self.snapshot()
+        yield draft
+        manifest = {"version": draft.version + 1, "tables": draft.tables, "marks": draft.marks}
+        Location(self.spark, f"{self.root}/_commits/{manifest['version']:012d}.json").publish_text(json.dumps(manifest))
+
+    def commit(self, replace: Tables | None = None, append: Tables | None = None) -> Snapshot:
+        """Write and commit the tables in one step."""
+        with self.transaction() as draft:
+            draft.write(replace, append)
+        return draft

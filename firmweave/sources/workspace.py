@@ -1,0 +1,42 @@
+"""Working folders in the shared location that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmweave.sources.filesystem import Location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a local session may do without the setting."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="firmweave-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/firmweave-{uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as the application."""
+    folder = new_folder(spark)
+    Location(spark, folder).create_temporary_folder()
+    return folder
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write the rows to the shared folder and read them back.
+
+    This cuts the lineage, outlives any executor, and lets later steps prune columns and see the true size.
+    """
+    spark = rows.sparkSession
+    folder = f"{temporary_folder(spark)}/rows"
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(folder)

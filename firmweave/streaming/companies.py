@@ -1,0 +1,71 @@
+"""Keep company tables current while payloads and records stream in."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from firmweave.functions.fields import clean_name, clean_uen
+from firmweave.operators.cleaning import clean_fields
+from firmweave.operators.loading import UPDATED_COLUMNS, accepted, company_rows, rejected
+from firmweave.operators.upsert import collapse
+from firmweave.settings import DEFAULTS, Settings
+from firmweave.sources.feeds import bad_payloads, parse_payloads
+from firmweave.sources.schemas import column_names
+from firmweave.sources.warehouse import Snapshot, Warehouse
+from firmweave.sources.workspace import materialize
+from firmweave.streaming.runtime import KeyedTable, start, start_committing
+
+FIRST_SEEN = KeyedTable("first_seen_companies", ("uen",))
+BAD_PAYLOADS = "quarantined_live_payloads"
+LIVE_COMPANIES = KeyedTable("live_companies", ("uen",))
+# Which records inserted and last updated a company; null where the table that the stream started from did.
+_ORIGINS = ("first_record_id", "last_record_id")
+
+
+def ingest_registry(
+    payloads: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: str | None = None
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep ``FIRST_SEEN`` at each uen's listing with the lowest ``payload_id``, and quarantine malformed payloads."""
+    parsed = parse_payloads(payloads.where("feed = 'registry'"))
+    listing = F.struct("payload_id", "fetched_at", clean_name(F.col("record.company_name")).alias("company_name"))
+    firsts = (
+        parsed.select(clean_uen(F.col("record.uen"), settings.uen_digits).alias("uen"), listing.alias("listing"))
+        .where("uen IS NOT NULL AND listing.company_name IS NOT NULL")
+        .groupBy("uen")
+        .agg(F.min("listing").alias("first"))
+        .select("uen", "first.*")
+    )
+    quarantine = bad_payloads(parsed).writeStream.format("parquet").option("path", f"{warehouse.root}/{BAD_PAYLOADS}")
+    return (
+        start_committing(firsts, warehouse, FIRST_SEEN.name, FIRST_SEEN.put, every),
+        start(quarantine, warehouse, BAD_PAYLOADS, every),
+    )
+
+
+def upsert_records(
+    records: DataFrame, companies: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: str | None = None
+) -> StreamingQuery:
+    """Clean each batch of records and upsert it into a table that starts as ``companies``.
+
+    Each company remembers the ids of the records that shaped it, so batches may come in any order, or twice.
+    """
+    if LIVE_COMPANIES.name not in warehouse.snapshot().tables:
+        with warehouse.transaction() as draft:
+            LIVE_COMPANIES.put(draft, companies.withColumns(dict.fromkeys(_ORIGINS, F.lit(None).cast("bigint"))))
+    return start_committing(records, warehouse, LIVE_COMPANIES.name, partial(_upsert_batch, settings), every)
+
+
+def live_companies(warehouse: Warehouse) -> DataFrame:
+    """The company table as the stream has left it so far."""
+    return LIVE_COMPANIES.read(warehouse.snapshot()).drop(*_ORIGINS)
+
+
+def _upsert_batch(settings: Settings, draft: Snapshot, records: DataFrame) -> None:
+    rows = materialize(company_rows(clean_fields(records, settings), settings.run_time))
+    batch = accepted(rows).select(*column_names("companies"), *[F.col("record_id").alias(name) for name in _ORIGINS])
+    touched = LIVE_COMPANIES.read(draft, among=batch.select("uen").distinct())
+    first_by, last_by = _ORIGINS
+    LIVE_COMPANIES.put(draft, collapse(touched.union(batch), ["uen"], (*UPDATED_COLUMNS, last_by), first_by, last_by))
+    draft.write(append={"quarantined_live_records": rejected(rows, records, "record_id")})

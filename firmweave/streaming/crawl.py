@@ -1,0 +1,31 @@
+"""Follow the crawl live: the health of each host per minute, and the rate that it currently allows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from firmweave.operators.rates import current_rates, host_days, host_minutes
+from firmweave.sources.warehouse import Snapshot, Warehouse
+from firmweave.streaming.runtime import KeyedTable, start_committing
+
+HOST_HEALTH = KeyedTable("host_health", ("host", "minute_start"))
+RATE_MINUTES = KeyedTable("host_rate_minutes", ("host", "day", "minute_start"))
+RATE_DAYS = KeyedTable("host_rate_days", ("host", "day"))
+HOST_RATES = KeyedTable("host_rates", ("host",))
+
+
+def watch_host_health(requests: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep ``HOST_HEALTH`` current. A late request updates the minute in which it was made."""
+    return start_committing(host_minutes(requests).drop("throttled"), warehouse, HOST_HEALTH.name, HOST_HEALTH.put, every)
+
+
+def track_host_rates(requests: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep ``HOST_RATES`` current. A batch refolds only the days that it touches, then those hosts' day summaries."""
+    minutes = host_minutes(requests).withColumn("day", F.col("minute_start").cast("date"))
+    return start_committing(minutes, warehouse, HOST_RATES.name, _update_rates, every)
+
+
+def _update_rates(draft: Snapshot, changed_minutes: DataFrame) -> None:
+    changed = RATE_MINUTES.put(draft, changed_minutes)
+    RATE_DAYS.put(draft, host_days(RATE_MINUTES.read(draft, changed.select("host", "day").distinct())).drop("minutes"))
+    HOST_RATES.put(draft, current_rates(RATE_DAYS.read(draft, changed.select("host").distinct())))

@@ -1,0 +1,116 @@
+"""What the streaming jobs share: file sources, exactly-once commits and tables that are updated by key."""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from firmweave.operators.skew import latest
+from firmweave.sources.filesystem import Location
+from firmweave.sources.schemas import SCHEMAS
+from firmweave.sources.warehouse import Snapshot, Warehouse
+
+FILES_PER_BATCH = 1000
+MAX_INCREMENTS = 16
+# No late row may be lost, so there is no watermark and the state keeps growing. RocksDB holds it off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, to which a batch adds only the rows that it changes.
+
+    Reading takes each key's newest row. Once the increments pile up, they are folded into one.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+
+    def read(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, only those that match one of its rows on its columns, which are keys."""
+        rows = stored = snapshot.read(self.name)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if len(snapshot.folders(self.name)) > 1:
+            rows = latest(rows, self.keys, ["_version"])
+        return rows.select(*stored.columns).drop("_version")
+
+    def put(self, draft: Snapshot, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows with distinct keys, and return them as written."""
+        version = F.lit(draft.version).cast("bigint")
+        draft.write(append={self.name: rows.withColumn("_version", version)})
+        written = rows.sparkSession.read.schema(rows.schema).parquet(draft.folders(self.name)[-1])
+        if len(draft.folders(self.name)) > MAX_INCREMENTS:
+            draft.write(replace={self.name: self.read(draft).withColumn("_version", version)})
+        return written
+
+
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that arrive in a folder, or a single such file, as a stream with the table's schema."""
+    if not Location(spark, path).is_folder():
+        # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
+    """Start the named query, or resume it from its checkpoint in the warehouse.
+
+    It ends when it has caught up, unless ``every`` gives an interval such as ``"1 minute"`` at which to keep running.
+    """
+    writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    with _unless_set(warehouse.spark, STATE_SETTINGS):
+        return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
+
+
+def start_committing(
+    changes: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Snapshot, DataFrame], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Apply each batch of changes to the warehouse in one transaction, exactly once.
+
+    The batch's number is committed with its rows, so a batch that comes again after a stop is recognised.
+    """
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= warehouse.snapshot().marks.get(name, -1):
+            # The stream's state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with warehouse.transaction() as draft:
+            apply(draft, batch)
+            draft.marks[name] = batch_id
+
+    return start(changes.writeStream.outputMode("update").foreachBatch(commit), warehouse, name, every)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for the queries to end. If one fails, or the wait is interrupted, the others are stopped."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings on which the session has no say of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
