@@ -1,0 +1,107 @@
+"""The command line: run a job on a folder of tables and show the first rows of its result."""
+
+import argparse
+import inspect
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmweave import plans
+from firmweave.operators.fetching import Crawler, HttpClient
+from firmweave.operators.inference import CompletionEndpoint
+from firmweave.plans import analytics, enrichment, etl, extraction, market, quality, sites
+from firmweave.plans.job import Job
+from firmweave.session import create_session
+from firmweave.settings import DEFAULTS, Settings
+from firmweave.sources.exports import FILE_FORMATS
+from firmweave.sources.feeds import FEEDS
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in a new session."""
+    arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("firmweave").setLevel(logging.INFO)
+    with create_session(arguments.master) as spark:
+        run(spark, arguments).show(truncate=40)
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Call the chosen job with those arguments that it takes, and export its result if asked to."""
+    job = arguments.job or jobs()[arguments.name]
+    offered = vars(arguments) | {"settings": Settings(arguments.run_time, arguments.min_name_score)}
+    result = job(spark, **{name: offered[name] for name in inspect.signature(job).parameters if name in offered})
+    exports = Job(spark, arguments.data_dir, arguments.output_dir)
+    for file_format in arguments.export:
+        print("Exported the result to", exports.export(job.__name__, result, file_format))
+    return result
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that need nothing but a session and the input folder, by name."""
+
+    def required(function: Callable) -> list[str]:
+        return [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+
+    modules = [import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_" and required(function) == ["spark", "data_dir"]
+    }
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """The command and its options, named like the parameters of the jobs."""
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--data-dir", required=True, help="folder of the input tables")
+    shared.add_argument("--output-dir", required=True, help="folder for tables, reports and logs; reuse it between runs")
+    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    shared.add_argument("--run-time", type=datetime.fromisoformat, default=DEFAULTS.run_time, help="ISO time of the run")
+    shared.add_argument("--min-name-score", type=int, default=DEFAULTS.min_name_score, help="least name similarity")
+    shared.add_argument("--export", nargs="+", choices=FILE_FORMATS, default=(), help="also write the result as files")
+    parser = argparse.ArgumentParser(prog="firmweave", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, job: Callable | None, summary: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, parents=[shared], help=summary, description=summary)
+        options.set_defaults(job=job)
+        return options
+
+    full = command("full", etl.full_company_etl, "extract, clean, merge, enrich, load and refresh the analytics")
+    full.add_argument("--skip-market-study", action="store_true", help="leave out the study of the sources")
+    process = command("process", etl.process_and_enrich, "only clean, merge and enrich the raw records")
+    for options in (full, process):
+        options.add_argument("--skip-llm", action="store_true", help="don't fill gaps from model replies")
+
+    extract = command("extract", extraction.extract_selected_sources, "only extract records from the feeds")
+    extract.add_argument("--sources", nargs="+", default=FEEDS, help="the feeds to take, in this order")
+    extract.add_argument("--max-companies", type=int, help="stop after this many records")
+
+    command("market-study", market.source_market_study, "only assess the data sources")
+    command("health-check", quality.table_health, "check that every table can be read, and count its rows")
+
+    sql = command("sql", analytics.query_tables, "run SQL over the stored tables")
+    sql.add_argument("sql", help="a query, with :name for each parameter")
+    sql.add_argument("--param", dest="parameters", nargs=2, action="append", metavar=("NAME", "VALUE"))
+
+    fetch = command("fetch", sites.fetch_company_sites, "fetch the companies' websites")
+    fetch.add_argument("--user-agent", dest="crawler", type=lambda agent: Crawler(HttpClient(agent)), default=Crawler())
+
+    ask = command("ask", enrichment.llm_batch_inference, "put the records' open questions to a language model")
+    ask.add_argument("--model-url", required=True, help="the server's /v1/completions address")
+    ask.add_argument("--model-name", required=True, help="the model to ask")
+
+    other = command("run", None, "run any other job by its name")
+    other.add_argument("name", choices=sorted(jobs()), metavar="JOB", help="one of: %(choices)s")
+    other.add_argument("--log-folder", help="for the log jobs, a folder of log files to read instead of the table")
+
+    arguments = parser.parse_args(argv)
+    if "model_url" in arguments:
+        arguments.model = CompletionEndpoint(arguments.model_url, arguments.model_name)
+    return arguments

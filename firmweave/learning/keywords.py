@@ -64,14 +64,15 @@ def phrase_weights(phrases: DataFrame) -> DataFrame:
 
 
 def pick_keywords(phrases: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per record, its best phrases that share no word: up to ten proven ones, filled up to five with others.
+    """Per record, its best phrases: up to ten proven ones, filled up to five with others.
 
-    A text too short to hold five such phrases gives fewer.
+    Phrases that share a word with a better one, or with the company's name, are taken only to reach five. A text with
+    fewer than five phrases gives all it has.
     """
-    scored = lookup(phrases, weights, "phrase", "record_id", "inner").where("proven OR NOT from_name")
     rank = F.struct(
         (~F.col("proven")).alias("unproven"),
-        (-F.col("weight") * (1 + F.log("mentions"))).alias("lateness"),
+        (F.col("from_name") & ~F.col("proven")).alias("only_a_name"),
+        (-F.col("weight") * (1 + F.log("mentions"))).alias("weakness"),
         (-F.length("phrase")).alias("shortness"),
         "phrase",
     )
@@ -79,10 +80,18 @@ def pick_keywords(phrases: DataFrame, weights: DataFrame) -> DataFrame:
     def consider(chosen: Column, candidate: Column) -> Column:
         room = F.size(chosen) < F.when(candidate["unproven"], MIN_KEYWORDS).otherwise(MAX_KEYWORDS)
         repeats = F.arrays_overlap(F.split(F.array_join(chosen, " "), " "), F.split(candidate["phrase"], " "))
-        return F.when(room & ~repeats, F.array_append(chosen, candidate["phrase"])).otherwise(chosen)
+        fits = room & ~candidate["only_a_name"] & ~repeats
+        return F.when(fits, F.array_append(chosen, candidate["phrase"])).otherwise(chosen)
 
-    ranked = F.sort_array(F.collect_list(rank))
-    return scored.groupBy("record_id").agg(F.aggregate(ranked, F.array().cast("array<string>"), consider).alias("keywords"))
+    def fill_up(chosen: Column) -> Column:
+        return F.slice(F.array_union(chosen, F.col("ranked.phrase")), 1, F.greatest(F.size(chosen), F.lit(MIN_KEYWORDS)))
+
+    return (
+        lookup(phrases, weights, "phrase", "record_id", "inner")
+        .groupBy("record_id")
+        .agg(F.sort_array(F.collect_list(rank)).alias("ranked"))
+        .select("record_id", F.aggregate("ranked", F.array().cast("array<string>"), consider, fill_up).alias("keywords"))
+    )
 
 
 def missing_keywords(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -21,6 +21,17 @@ WATCHED_FIELDS = ("company_name", "website", "industry", "number_of_employees",
 CROSS_CHECKED_FIELDS = ("website", "industry", "founding_year", "number_of_employees", "contact_email", "contact_phone")
 
 
+def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column, the table's rows and those in which the column is not null, from one scan per table."""
+
+    def fill(table: str) -> DataFrame:
+        columns = ", ".join(f"('{name}' AS column_name, count(`{name}`) AS filled_rows)" for name in tables[table].columns)
+        counted = tables[table].selectExpr("count(*) AS total_rows", f"array({columns}) AS columns")
+        return counted.selectExpr(f"'{table}' AS table_name", "inline(columns)", "total_rows")
+
+    return reduce(DataFrame.union, map(fill, tables))
+
+
 def constraint_summary(companies: DataFrame, latest_year: int) -> DataFrame:
     """One row per rule of the company table with the number of companies that break it, from a single scan."""
     counts = companies.agg(

@@ -1,10 +1,12 @@
 """Joins and picks that stay balanced when a single key holds much of a table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmweave.functions.text import constant
 from firmweave.session import shuffle_partitions
 from firmweave.sources.tables import input_bytes
 from firmweave.sources.workspace import materialize
@@ -13,34 +15,39 @@ from firmweave.sources.workspace import materialize
 ONE_TASK_BYTES = 32 << 20
 KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 10
+PIECES_PER_PARTITION = 32
 TILE_ROWS = 16_384
 SAMPLED_ROWS_PER_TILE = 32
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the key values that would each fill half a shuffle partition; at most two per partition.
+def hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
+    """By their hash, the shares of the key values that would fill half a shuffle partition; at most two per partition.
 
     The sample decides only how work is divided, never what a join returns.
     """
     if input_bytes(rows) <= ONE_TASK_BYTES:
-        return []
+        return {}
     most = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.xxhash64(key).alias("hashed")).sample(KEY_SAMPLE, seed=0)
     counts = dict(sample.rollup("hashed").count().orderBy(F.desc("count")).take(most + 1))
     total = counts.pop(None, 0)
-    return [hashed for hashed, count in counts.items() if count >= max(MIN_SAMPLED_ROWS, total / most)]
+    return {hashed: count / total for hashed, count in counts.items() if count >= max(MIN_SAMPLED_ROWS, total / most)}
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key.
 
-    The rows of a hot key, null included, are dealt out over all partitions by their ``row_id``, and only that key's
-    table row is copied to each.
+    The rows of a hot key, null included, are split by their ``row_id`` into pieces much smaller than a partition, and
+    only that key's table row is copied to each piece.
     """
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(table, key, how)
-    salts = F.when(F.xxhash64(key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = constant([math.ceil(share * all_pieces) for share in hot.values()], "array<int>")
+    hashed = F.xxhash64(key)
+    by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), pieces)
+    salts = F.when(hashed.isin(list(hot)), by_key[hashed]).otherwise(1)
     salted = rows.withColumn("_salt", _pick(row_id, salts))
     return salted.join(table.withColumn("_salt", _each(salts)), [key, "_salt"], how).drop("_salt")
 

@@ -94,7 +94,7 @@ def incremental_load_with_restart(
         _load_month(job, month, loading.accepted(rows.where(in_month)), failed.where(in_month), counts)
 
     runs = [
-        (date.fromisoformat(month), "incremental", run["status"], *[run.get(name) for name in _RUN_COUNTS])
+        (date.fromisoformat(month), "incremental", run["status"], *[run[name] for name in _RUN_COUNTS])
         for month, run in sorted(_run_log(job).items())
     ]
     schema = "run_month date, run_type string, status string, " + ", ".join(f"{name} bigint" for name in _RUN_COUNTS)
@@ -108,7 +108,7 @@ def _load_month(job: Job, month: str, batch: DataFrame, failed: DataFrame, count
             stored = job.stored("companies")
             changes, _ = run_together(
                 job.spark,
-                change_counts(stored, batch, "uen").first,
+                change_counts(stored, batch, "uen").toDF("records_inserted", "records_updated").first,
                 lambda: draft.write(
                     replace={"companies": loading.upsert_company_rows(stored, batch)},
                     append={"quarantined_monthly_records": failed},
