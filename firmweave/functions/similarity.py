@@ -1,8 +1,7 @@
 """Measures of how alike two texts are.
 
 The *score* of two texts is 200 times the length of their longest common subsequence, divided by the sum of their
-lengths and rounded half to even. Both forms below find that length with the bit-parallel recurrence of Crochemore,
-Iliopoulos, Pinzon and Reid (2001): one bit per character of one text, one step per character of the other.
+lengths and rounded half to even.
 """
 
 import re
@@ -11,6 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -18,18 +18,21 @@ from pyspark.sql.types import IntegerType
 from firmweave.functions.text import NON_WORD, all_matches, constant, let, words
 
 WORD_BITS = 64
+# So many pairs are compared at once that their working rows stay in the processor's cache.
+PAIRS_PER_TABLE = 2048
 
 
 def name_score(left: Column, right: Column) -> Column:
     """The score, from 0 to 100, of two texts; null if either is null or both are empty."""
-    common = F.arrow_udf(common_subsequence_lengths, IntegerType())(left, right)
+    common = F.arrow_udf(_common_lengths, IntegerType())(left, right)
     return _score(common, F.length(left) + F.length(right)).cast("int")
 
 
 def closest_label(text: Column, labels: Sequence[str], min_score: int) -> Column:
     """The label that scores highest with the text, ignoring case and punctuation; null below ``min_score``.
 
-    Ties go to the earlier label. The labels' bit masks are literals, so this needs no Python in the tasks.
+    Ties go to the earlier label. This uses the bit-parallel recurrence of Crochemore, Iliopoulos, Pinzon and Reid
+    (2001), with one bit per character of a label, so it needs no Python in the tasks.
     """
     options = constant(
         [{"precedence": -place, "label": label, **_bit_masks(label)} for place, label in enumerate(labels)],
@@ -76,41 +79,53 @@ def jaccard(left: Column, right: Column) -> Column:
     )
 
 
-def common_subsequence_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The length of the longest common subsequence of each pair of texts, nulls counting as empty."""
-    left, right = pc.fill_null(left, ""), pc.fill_null(right, "")
-    longest = np.maximum(pc.utf8_length(left).to_numpy(), pc.utf8_length(right).to_numpy())
-    words_needed = -(-longest // WORD_BITS)
-    lengths = np.zeros(len(left), np.int32)
-    for word_count in np.unique(words_needed[words_needed > 0]):
-        rows = np.flatnonzero(words_needed == word_count)
-        pattern = _code_points(left.take(rows), word_count * WORD_BITS, padding=-1)
-        text = _code_points(right.take(rows), longest[rows].max(), padding=-2)
-        lengths[rows] = _common_lengths(pattern, text)
-    return pa.array(lengths)
-
-
-def _code_points(texts: pa.Array, width: int, padding: int) -> np.ndarray:
-    """One row of code points per text, filled up with ``padding``."""
-    matrix = np.full((len(texts), width), padding, np.int32)
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))[0].as_py()
-    used = np.arange(width) < pc.utf8_length(texts).to_numpy()[:, None]
-    matrix[used] = np.frombuffer(joined.encode("utf-32-le"), "<i4")
-    return matrix
-
-
-def _common_lengths(pattern: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Run the recurrence on all rows at once, carrying from one 64-bit word into the next."""
-    unmatched = np.full((pattern.shape[1] // WORD_BITS, len(pattern)), ~np.uint64(0))
-    for characters in text.T:
-        masks = np.packbits(pattern == characters[:, None], bitorder="little").view("<u8").reshape(len(pattern), -1)
-        carry = np.zeros(len(pattern), bool)
-        for word, mask in zip(unmatched, masks.T):
-            hit = word & mask
-            total = word + hit + carry
-            carry = (total < word) | (carry & (total == word))
-            word[:] = total | (word - hit)
-    return np.bitwise_count(~unmatched).sum(axis=0)
+class PackedTexts:
+    """A batch of texts in one array of small character codes, for comparing many pairs of them at once."""
+
+    def __init__(self, texts: pa.Array):
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))
+        self.code_points = np.frombuffer(joined[0].as_py().encode("utf-32-le"), "<i4")
+        self.lengths = pc.utf8_length(texts).to_numpy()
+        self._starts = np.cumsum(self.lengths) - self.lengths
+        # The characters that occur are numbered from 2, which leaves 0 and 1 to pad the two sides with.
+        numbers = np.cumsum(np.bincount(self.code_points, minlength=1) > 0) + 1
+        codes = numbers.astype(np.min_scalar_type(numbers[-1]))[self.code_points]
+        self._codes = np.pad(codes, (0, self.lengths.max(initial=0)))
+
+    def common_lengths(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The length of the longest common subsequence of the texts at each pair of indexes."""
+        size_class = np.maximum(self.lengths[a], self.lengths[b]) // 8
+        common = np.zeros(len(a), np.int32)
+        for size in np.unique(size_class):
+            alike = np.flatnonzero(size_class == size)
+            for pairs in np.array_split(alike, -(-len(alike) // PAIRS_PER_TABLE)):
+                common[pairs] = _fill_table(self._columns(a[pairs], padding=0), self._columns(b[pairs], padding=1))
+        return common
+
+    def _columns(self, indexes: np.ndarray, padding: int) -> np.ndarray:
+        lengths = self.lengths[indexes]
+        columns = sliding_window_view(self._codes, lengths.max())[self._starts[indexes]].T.copy()
+        np.putmask(columns, np.arange(len(columns), dtype=lengths.dtype)[:, None] >= lengths, padding)
+        return columns
+
+
+def _fill_table(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The textbook table for each column of ``a`` and ``b``. Its cells are independent along each anti-diagonal."""
+    oldest, older, newest = np.zeros((3, len(a) + 1, a.shape[1]), np.min_scalar_type(len(a)))
+    backwards = b[::-1].copy()
+    for diagonal in range(len(a) + len(b) - 1):
+        oldest, older, newest = older, newest, oldest
+        low, high, shift = max(0, diagonal - len(b) + 1), min(len(a), diagonal + 1), len(b) - 1 - diagonal
+        cells = newest[low + 1 : high + 1]
+        np.add(oldest[low:high], (a[low:high] == backwards[low + shift : high + shift]).view(np.uint8), out=cells)
+        np.maximum(cells, older[low:high], out=cells)
+        np.maximum(cells, older[low + 1 : high + 1], out=cells)
+    return newest[-1]
+
+
+def _common_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
+    texts = PackedTexts(pc.fill_null(pa.concat_arrays([left, right]), ""))
+    return pa.array(texts.common_lengths(*np.arange(2 * len(left)).reshape(2, -1)))
 
 
 def _score(common: Column, total_length: Column) -> Column:

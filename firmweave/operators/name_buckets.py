@@ -1,0 +1,88 @@
+"""The part of the name search that runs inside a task: score the rows of one bucket that share a signature.
+
+Most rows that share a signature are far apart. Two bounds from letter counts rule them out at a few nanoseconds each,
+a small part of what a join condition costs per pair, so that only few pairs need their common subsequence.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from firmweave.functions.similarity import PackedTexts
+
+# Code points are counted in classes by their last five bits, which keeps the letters a to z apart.
+LETTER_CLASSES = 32
+TALLY_BITS = 4
+# These bound the task's working memory, and keep it in the processor's cache.
+CELLS_PER_STEP = 1 << 15
+PAIRS_PER_STEP = 1 << 16
+
+RowPairs = tuple[np.ndarray, np.ndarray]
+
+
+def score_bucket(bucket: pa.RecordBatch, min_score: int, equal_names: bool) -> Iterator[pa.RecordBatch]:
+    """The pairs of a left and a right row that have the same signature and reach the score."""
+    encoded = bucket["row"].field("name").dictionary_encode()
+    names, name_of = PackedTexts(encoded.dictionary), encoded.indices.to_numpy()
+    lengths, counts = names.lengths, _letter_counts(names)
+    # Two names may differ in this many two-hundredths of their characters.
+    slack = 201 - 2 * min_score
+
+    tallies = np.packbits(np.hstack([counts > seen for seen in range(TALLY_BITS)]), axis=1).view(np.uint64)
+    is_left = bucket["is_left"].to_numpy(zero_copy_only=False)
+    close = _close_rows(bucket["signature"].to_numpy(), is_left, tallies[name_of].T, (lengths * slack)[name_of])
+    for left, right in _in_steps(close):
+        a, b = name_of[left], name_of[right]
+        differing = np.abs(counts.take(a, axis=0) - counts.take(b, axis=0)).sum(axis=1, dtype=np.int32)
+        possible = (200 * differing <= slack * (lengths[a] + lengths[b])) & (equal_names | (a != b))
+        left, right, a, b = left[possible], right[possible], a[possible], b[possible]
+        score = np.rint(200 * names.common_lengths(a, b) / (lengths[a] + lengths[b])).astype(np.int32)
+        left, right, score = (values[score >= min_score] for values in (left, right, score))
+        rows = {"a": bucket["row"].take(left), "b": bucket["row"].take(right)}
+        yield pa.record_batch(rows | {"score": score, "skips": bucket["skips"].take(left)})
+
+
+def _letter_counts(names: PackedTexts) -> np.ndarray:
+    """Per name, its letters in each class. Capping a count only loosens the bounds."""
+    size = len(names.lengths) * LETTER_CLASSES
+    cells = np.repeat(np.arange(0, size, LETTER_CLASSES), names.lengths) + (names.code_points & (LETTER_CLASSES - 1))
+    return np.bincount(cells, minlength=size).clip(max=127).astype(np.int8).reshape(-1, LETTER_CLASSES)
+
+
+def _close_rows(signature: np.ndarray, is_left: np.ndarray, tallies: np.ndarray, slack: np.ndarray) -> Iterator[RowPairs]:
+    """The left and right rows with equal signatures whose letter tallies differ by no more than their slack allows."""
+    in_order = np.argsort(signature)
+    left, right = in_order[is_left[in_order]], in_order[~is_left[in_order]]
+    first = np.searchsorted(signature[right], signature[left], "left")
+    partners = np.searchsorted(signature[right], signature[left], "right") - first
+    left, first, partners = (values[partners > 0] for values in (left, first, partners))
+
+    # Left rows with about equally many partners are handled together, each against a window of the sorted right rows.
+    widths = np.maximum(partners, 1.25 ** np.ceil(np.emath.logn(1.25, partners))).astype(int)
+    padded = [np.pad(values[right], (0, widths.max(initial=0))) for values in (*tallies, slack)]
+    for width in np.unique(widths):
+        windows = [sliding_window_view(values, width) for values in padded]
+        alike = np.flatnonzero(widths == width)
+        for step in np.array_split(alike, 1 + len(alike) * width // CELLS_PER_STEP):
+            low, high, their_slack = (window[first[step]] for window in windows)
+            rows = left[step, None]
+            low ^= tallies[0][rows]
+            high ^= tallies[1][rows]
+            their_slack += slack[rows]
+            differing = np.bitwise_count(low) + np.bitwise_count(high)
+            place, offset = np.divmod(np.flatnonzero(differing * np.int32(200) <= their_slack), width)
+            own = offset < partners[step[place]]
+            yield left[step[place[own]]], right[first[step[place[own]]] + offset[own]]
+
+
+def _in_steps(pairs: Iterator[RowPairs]) -> Iterator[np.ndarray]:
+    """The same pairs, regrouped into steps of about ``PAIRS_PER_STEP``."""
+    waiting = np.empty((2, 0), int)
+    for found in pairs:
+        waiting = np.hstack([waiting, found])
+        while waiting.shape[1] >= PAIRS_PER_STEP:
+            step, waiting = np.hsplit(waiting, [PAIRS_PER_STEP])
+            yield step
+    yield waiting

@@ -6,192 +6,144 @@ cut the columns into more chunks than that. Some chunk ``i`` is then free of ski
 it. Given how many of those ``i`` each name contributes, the chunk's place in both names is known.
 
 Each name therefore emits one *signature* per way of dividing the skips: the two counts and the text at that place.
-Names that reach the score always share a signature, so an equi-join finds them all. A bound from the names' letter
-counts discards most other pairs inside the join, and only the rest are scored.
+Names that reach the score always share a signature, so shuffling by signature brings every such pair together.
+Signatures that many names share are cut into tiles, and each task scores the names that meet in it.
 
 All functions take tables with one row per ``name``, and return pairs of their rows as the structs ``a`` and ``b``.
 """
 
-from dataclasses import dataclass
-from enum import Enum, auto
+import math
+from collections.abc import Iterator
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.functions.similarity import edit_similarity, name_score
-from firmweave.operators.skew import TILE_ROWS, tiled_join
+from firmweave.functions.similarity import edit_similarity
+from firmweave.operators.name_buckets import score_bucket
+from firmweave.operators.skew import TILE_ROWS, with_tiles
 from firmweave.session import shuffle_partitions
+from firmweave.sources.tables import spread
 from firmweave.sources.workspace import materialize
 
 MIN_NAME_LENGTH = 3
+# A task holds one bucket of signatures at a time: as many as this number of names emit.
+NAMES_PER_BUCKET = 5000
 
-# The approximate search is tuned on this many names, and trusts them if they have at least this many partners.
-PROBE_NAMES = 2000
-MIN_PROBE_PAIRS = 200
+# The approximate search is tuned on a sample that holds about this many pairs if each name has one partner. It
+# trusts the sample only if it really has a tenth of that.
+SAMPLE_PAIRS = 2000
 TARGET_RECALL = 0.97
 
 
 def similar_names(names: DataFrame, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each pair of different names that reaches the score, once, with its ``score``. The name of ``a`` sorts first."""
-    return _scored(_candidates_within(_index(names), min_score, tile_rows), min_score)
+    names, count = _comparable(names)
+    return _pairs_within(_signatures(names, min_score), count, min_score, tile_rows).drop("skips")
 
 
 def similar_names_between(left: DataFrame, right: DataFrame, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Like :func:`similar_names`, with ``a`` from one table and ``b`` from the other. Equal names pair up too."""
-    a, b = _index(left), _index(right)
-    sides = _signatures(a.rows, "a", min_score), _signatures(b.rows, "b", min_score)
-    pairs = tiled_join(*sides, "signature", "a", "b", max(a.size, b.size), tile_rows)
-    return _scored(pairs.where(_may_reach(min_score)).select("a", "b").distinct(), min_score)
+    both = left.withColumn("is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    names, count = _comparable(both.fillna({"is_left": False}))
+    signatures = _signatures(names, min_score).withColumn("is_left", F.col("row.is_left"))
+    return _meet(signatures, count, min_score, tile_rows).drop("skips").distinct()
 
 
 def names_within_edits(names: DataFrame, min_percent: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The pairs whose Levenshtein ``similarity`` is at least ``min_percent`` percent, with their ``distance``.
 
-    An edit costs at most one character of the common subsequence, so these pairs also reach that score.
+    An edit costs each name at most one skip, so these pairs reach that score too and need only some of its signatures.
     """
+    names, count = _comparable(names)
+    few_skips = f"100 * greatest(own, other) <= {100 - min_percent} * (length(row.name) + greatest(other - own, 0))"
     a, b = F.col("a.name"), F.col("b.name")
     most_edits = F.floor(F.greatest(F.length(a), F.length(b)) * (100 - min_percent) / 100).cast("int")
-    enough_in_common = 100 * _most_in_common() >= min_percent * F.greatest("a_length", "b_length")
     return (
-        _candidates_within(_index(names), min_percent, tile_rows, condition=enough_in_common)
-        .withColumn("distance", F.call_function("levenshtein", a, b, most_edits))
+        _pairs_within(_signatures(names, min_percent).where(few_skips), count, min_percent, tile_rows)
+        .select("a", "b", F.call_function("levenshtein", a, b, most_edits).alias("distance"))
         .where("distance >= 0")
         .withColumn("similarity", edit_similarity(F.col("distance"), a, b))
     )
 
 
 def nearly_all_similar_names(
-    names: DataFrame, min_score: int, recall: float = TARGET_RECALL, probe_names: int = PROBE_NAMES
+    names: DataFrame, min_score: int, recall: float = TARGET_RECALL, sample_pairs: int = SAMPLE_PAIRS
 ) -> DataFrame:
     """About the share ``recall`` of :func:`similar_names`, each pair with its exact score, at a fraction of the cost.
 
-    Signatures that allow for many skips make up most of the join but add few pairs. A complete search for the names
-    with the lowest hashes, which is linear in the input, measures how many skips the wanted recall needs.
+    Signatures that allow for many skips make up most of the work but add few pairs. A complete search in a sample,
+    which grows with the square root of the input, measures how many skips the recall needs. All names are then
+    searched with those signatures only.
     """
-    index = _index(names)
-    skips = _skips_for_recall(index, min_score, recall, probe_names) if index.size > probe_names else None
-    condition = None if skips is None else F.expr(f"a_skips <= {skips} AND b_skips <= {skips}")
-    return _scored(_candidates_within(index, min_score, TILE_ROWS, condition), min_score)
-
-
-@dataclass(frozen=True)
-class _Index:
-    """The names that are long enough to compare, each with its length and letter counts, and how many there are."""
-
-    rows: DataFrame
-    size: int
-
-
-class _Partners(Enum):
-    """Which partners a name's signatures must cover."""
-
-    NOT_LONGER = auto()
-    NOT_SHORTER = auto()
-    ANY = auto()
-
-
-def _index(names: DataFrame) -> _Index:
+    names, count = _comparable(names)
+    signatures = _signatures(names, min_score)
+    if count > sample_pairs:
+        sample_size = math.isqrt(sample_pairs * count)
+        sample = names.where(F.pmod(F.xxhash64("name"), F.lit(count)) < sample_size)
+        sampled_pairs = _pairs_within(_signatures(sample, min_score), sample_size, min_score, TILE_ROWS)
+        found = dict(sorted(sampled_pairs.groupBy("skips").count().collect()))
+        if (total := sum(found.values())) >= sample_pairs / 10:
+            needed = next(skips for skips, pairs in zip(found, accumulate(found.values())) if pairs >= recall * total)
+            signatures = signatures.where(f"own <= {needed} AND own + other <= {needed}")
+    return _pairs_within(signatures, count, min_score, TILE_ROWS).drop("skips")
+
+
+def _comparable(names: DataFrame) -> tuple[DataFrame, int]:
+    """The names that are long enough to compare, and how many there are."""
     names = materialize(names.where(F.length("name") >= MIN_NAME_LENGTH))
-    rows = names.repartition(shuffle_partitions(names.sparkSession), "name").select(
-        F.struct(*names.columns).alias("row"),
-        F.length("name").alias("length"),
-        _letter_counts(F.col("name"), 0).alias("low"),
-        _letter_counts(F.col("name"), 16).alias("high"),
-    )
-    return _Index(rows, names.count())
+    return spread(names, "name"), names.count()
 
 
-def _candidates_within(index: _Index, min_score: int, tile_rows: int, condition: Column | None = None) -> DataFrame:
-    """The distinct pairs of different names that share a signature, may reach the score and meet the condition."""
-    longer = _signatures(index.rows, "a", min_score, _Partners.NOT_LONGER)
-    shorter = _signatures(index.rows, "b", min_score, _Partners.NOT_SHORTER)
+def _signatures(names: DataFrame, min_score: int) -> DataFrame:
+    """Each name's ``row`` once per division of the skips into its ``own`` and the ``other`` name's, with the ``chunk``."""
+    # The score is reached only if own_cost * own skips + other_cost * other skips <= the name's budget.
+    other_cost = 2 * min_score - 1
+    own_cost = 400 - other_cost
+    budget = f"{own_cost - other_cost} * length(row.name)"
+    width = own_cost // (own_cost - other_cost)
     return (
-        tiled_join(longer, shorter, "signature", "a", "b", index.size, tile_rows)
-        .where(_may_reach(min_score) if condition is None else _may_reach(min_score) & condition)
-        .where("a_length > b_length OR (a_length = b_length AND a.name < b.name)")
-        .selectExpr("if(a.name < b.name, a, b) AS a", "if(a.name < b.name, b, a) AS b")
-        .distinct()
+        names.select(F.struct(*names.columns).alias("row"))
+        .withColumn("own", F.expr(f"explode(sequence(0, int({budget} / {own_cost})))"))
+        .withColumn("other", F.expr(f"explode(sequence(0, int(({budget} - {own_cost} * own) / {other_cost})))"))
+        .withColumn("chunk", F.expr(f"substring(row.name, {width} * (own + other) - other + 1, {width})"))
     )
 
 
-def _skips_for_recall(index: _Index, min_score: int, recall: float, probe_names: int) -> int | None:
-    """The fewest skips whose signatures find the wanted share of the probe's pairs; None if it has too few to tell."""
-    probe = index.rows.orderBy(F.xxhash64("row.name"), "row.name").limit(probe_names)
-    # The probe is broadcast: its size is set by the argument, not by the input.
-    candidates = (
-        _signatures(index.rows, "a", min_score)
-        .join(F.broadcast(_signatures(probe, "b", min_score)), "signature")
-        .where(_may_reach(min_score) & (F.col("a.name") != F.col("b.name")))
-        .groupBy("a", "b")
-        .agg(F.min("a_skips").alias("skips"))
+def _pairs_within(signatures: DataFrame, name_count: int, min_score: int, tile_rows: int) -> DataFrame:
+    """The distinct pairs among one table's names, with the fewest ``skips`` of the signatures that found them."""
+    # Of two names, the one with more skips plays the left side; where they have equally many, each plays both.
+    sides = "explode(if(own = other, array(true, false), array(own > other)))"
+    return (
+        _meet(signatures.withColumn("is_left", F.expr(sides)), name_count, min_score, tile_rows, equal_names=False)
+        .selectExpr("if(a.name < b.name, a, b) AS a", "if(a.name < b.name, b, a) AS b", "score", "skips")
+        .groupBy("a", "b", "score")
+        .agg(F.min("skips").alias("skips"))
     )
-    found = dict(sorted(_scored(candidates, min_score).groupBy("skips").count().collect()))
-    total = sum(found.values())
-    if total < MIN_PROBE_PAIRS:
-        return None
-    return next(skips for skips, covered in zip(found, accumulate(found.values())) if covered >= recall * total)
-
-
-def _scored(candidates: DataFrame, min_score: int) -> DataFrame:
-    score = name_score(F.col("a.name"), F.col("b.name"))
-    return candidates.withColumn("score", score).where(F.col("score") >= min_score)
 
 
-def _signatures(rows: DataFrame, side: str, min_score: int, partners: _Partners = _Partners.ANY) -> DataFrame:
-    """One row per name and division of the skips into its ``own`` and the ``other`` name's."""
-    # The score is reached only if own_cost * own skips + other_cost * other skips <= (own_cost - other_cost) * length.
-    other_cost = 2 * min_score - 1
-    own_cost = 400 - other_cost
-    budget = F.col("length") * (own_cost - other_cost)
-    own, other = F.col("own"), F.col("other")
-    # The longer name has at least as many skips as the shorter one.
-    all_own = F.greatest(own, other) if partners is _Partners.NOT_LONGER else own
-    all_other = F.greatest(own, other) if partners is _Partners.NOT_SHORTER else other
-
-    def up_to(most: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), most.cast("int")))
+def _meet(signatures: DataFrame, name_count: int, min_score: int, tile_rows: int, equal_names: bool = True) -> DataFrame:
+    """The left and right rows that reach the score, once for each signature that they share."""
+    signed = signatures.selectExpr(
+        "xxhash64(if(is_left, own, other), if(is_left, other, own), chunk) AS signature",
+        "own + other AS skips",
+        "is_left",
+        "row",
+    )
+    if name_count > tile_rows:
+        signed = with_tiles(signed, "signature", "is_left", "row", tile_rows)
+        signed = signed.withColumn("signature", F.xxhash64("signature", "tile")).drop("tile")
+    partitions = shuffle_partitions(signed.sparkSession)
+    buckets = partitions * (1 + name_count // (partitions * NAMES_PER_BUCKET))
+    row_type = signed.schema["row"].dataType.simpleString()
 
-    def first_column(chunk: Column) -> Column:
-        return (chunk * own_cost / (own_cost - other_cost)).cast("int")
+    def score(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return score_bucket(pa.concat_batches(list(bucket)), min_score, equal_names)
 
-    start = first_column(own + other)
-    chunk_text = F.substring("row.name", start - other + 1, first_column(own + other + 1) - start)
     return (
-        rows.withColumn("own", up_to(budget / own_cost))
-        .withColumn("other", up_to((budget - own * own_cost) / other_cost))
-        .where(all_own * own_cost + all_other * other_cost <= budget)
-        .select(
-            F.xxhash64(*((own, other) if side == "a" else (other, own)), chunk_text).alias("signature"),
-            (own + other).alias(f"{side}_skips"),
-            *[F.col(name).alias(f"{side}_{name}") for name in ("length", "own", "low", "high")],
-            F.col("row").alias(side),
-        )
+        signed.withColumn("bucket", F.pmod("signature", F.lit(buckets)).cast("int"))
+        .repartitionById(partitions, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(score, f"a {row_type}, b {row_type}, score int, skips int")
     )
-
-
-def _letter_counts(name: Column, first_class: int) -> Column:
-    """Sixteen tallies of four bits, for half of the 32 classes into which code points fall by their last five bits."""
-
-    def tally(bits: Column, character: Column) -> Column:
-        code = F.ascii(character)
-        shift = code.bitwiseAND(15) * 4
-        marks = (F.call_function("shiftright", bits, shift).bitwiseAND(7) * 2) + 1
-        marked = bits.bitwiseOR(F.call_function("shiftleft", marks, shift))
-        return F.when(code.bitwiseAND(16) == first_class, marked).otherwise(bits)
-
-    return F.aggregate(F.split(name, ""), F.lit(0).cast("bigint"), tally)
-
-
-def _may_reach(min_score: int) -> Column:
-    return 400 * _most_in_common() >= (2 * min_score - 1) * (F.col("a_length") + F.col("b_length"))
-
-
-def _most_in_common() -> Column:
-    """A bound on the common subsequence: a name skips what precedes the shared chunk, and the letters the other lacks."""
-
-    def kept(side: str, other: str) -> str:
-        lacking = f"bit_count({side}_low & ~{other}_low) + bit_count({side}_high & ~{other}_high)"
-        return f"{side}_length - greatest({side}_own, {lacking})"
-
-    return F.expr(f"least({kept('a', 'b')}, {kept('b', 'a')})")

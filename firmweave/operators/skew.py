@@ -52,33 +52,31 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str =
     return salted.join(table.withColumn("_salt", _each(salts)), [key, "_salt"], how).drop("_salt")
 
 
+def with_tiles(rows: DataFrame, key: str, is_left: str, row_id: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Add ``tile`` to rows that are to meet the rows of the other side with the same key.
+
+    A key with more than ``tile_rows`` rows on a side is cut into a grid. A left row is copied to all tiles of one
+    line of the grid and a right row to all of one column, so each pair meets in exactly one tile.
+    """
+    return _tiled(rows, _grids(rows, key, F.col(is_left), tile_rows), key, F.col(is_left), row_id)
+
+
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_id: str,
-    right_id: str,
-    largest_group: int | None = None,
-    tile_rows: int = TILE_ROWS,
+    left: DataFrame, right: DataFrame, key: str, row_ids: tuple[str, str], largest_key: int, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Inner join in which both sides may have many rows per key.
+    """Inner join in which both sides may have many rows per key; large keys are cut up as in :func:`with_tiles`.
 
-    A key with more than ``tile_rows`` rows on a side is cut into a grid of tiles, so that each pair of its rows
-    meets in exactly one tile and the tiles spread over the cluster. ``largest_group`` is a known upper bound on a
-    key's rows; a low one saves the pass that looks for large keys.
+    ``largest_key`` is an upper bound on the rows of a key. A low one saves the pass that looks for large keys.
     """
     keys = [key]
-    if largest_group is None or largest_group > tile_rows:
-        grids = materialize(_grids(left, right, key, tile_rows))
-        if not grids.isEmpty():
-            down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
-            left = lookup(left, grids, key, left_id).withColumn("_row", _pick(left_id, down))
-            left = left.withColumn("_column", _each(across)).drop("_down", "_across")
-            right = lookup(right, grids, key, right_id).withColumn("_column", _pick(right_id, across))
-            right = right.withColumn("_row", _each(down)).drop("_down", "_across")
-            keys += ["_row", "_column"]
+    if largest_key > tile_rows:
+        sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+        grids = _grids(sides, key, F.col("is_left"), tile_rows)
+        left = _tiled(left, grids, key, F.lit(True), row_ids[0])
+        right = _tiled(right, grids, key, F.lit(False), row_ids[1])
+        keys.append("tile")
     # Size estimates miss the growth from explode, so a broadcast must not be chosen by them.
-    return left.hint("merge").join(right, keys).drop("_row", "_column")
+    return left.hint("merge").join(right, keys).drop("tile")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -87,19 +85,32 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*order)).alias("_last")).select(*keys, "_last.*")
 
 
-def _grids(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> DataFrame:
-    """For each large key, the number of tiles along either side."""
+def _grids(rows: DataFrame, key: str, is_left: Column, tile_rows: int) -> DataFrame | None:
+    """For each large key, the lines and columns of its grid; None if there is no such key."""
     share = min(1.0, SAMPLED_ROWS_PER_TILE / tile_rows)
-    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
 
     def tiles(on_side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(on_side) / (share * tile_rows)), F.lit(1)).cast("int")
 
-    return (
-        sides.sample(share, seed=0)
+    grids = materialize(
+        rows.sample(share, seed=0)
         .groupBy(key)
-        .agg(tiles(F.col("_left")).alias("_down"), tiles(~F.col("_left")).alias("_across"))
-        .where("_down > 1 OR _across > 1")
+        .agg(tiles(is_left).alias("_lines"), tiles(~is_left).alias("_columns"))
+        .where("_lines > 1 OR _columns > 1")
+    )
+    return None if grids.isEmpty() else grids
+
+
+def _tiled(rows: DataFrame, grids: DataFrame | None, key: str, is_left: Column, row_id: str) -> DataFrame:
+    if grids is None:
+        return rows.withColumn("tile", F.lit(0))
+    lines, columns = F.coalesce("_lines", F.lit(1)), F.coalesce("_columns", F.lit(1))
+    line = F.when(is_left, _pick(row_id, lines)).otherwise(F.col("_copy"))
+    column = F.when(is_left, F.col("_copy")).otherwise(_pick(row_id, columns))
+    return (
+        lookup(rows, grids, key, row_id)
+        .withColumn("_copy", _each(F.when(is_left, columns).otherwise(lines)))
+        .select(*rows.columns, (line.cast("bigint") * columns + column).alias("tile"))
     )
 
 

@@ -28,8 +28,8 @@ def similar_companies(companies: DataFrame, min_percent: int = 70, tile_rows: in
 
     same = names.where("count > 1").selectExpr("name AS a", "name AS b", "1D AS similarity")
     pairs = _similar_names(names.select("name"), name_count, min_percent, tile_rows).union(same)
-    pairs = tiled_join(pairs, bearers.toDF("uen_a", "a"), "a", "b", "uen_a", most_bearers, tile_rows)
-    pairs = tiled_join(pairs, bearers.toDF("uen_b", "b"), "b", "uen_a", "uen_b", most_bearers, tile_rows)
+    pairs = tiled_join(pairs, bearers.toDF("uen_a", "a"), "a", ("b", "uen_a"), most_bearers, tile_rows)
+    pairs = tiled_join(pairs, bearers.toDF("uen_b", "b"), "b", ("uen_a", "uen_b"), most_bearers, tile_rows)
     return pairs.where("a <> b OR uen_a < uen_b").selectExpr(
         "least(uen_a, uen_b) AS uen_a", "greatest(uen_a, uen_b) AS uen_b", "similarity"
     )
@@ -44,7 +44,7 @@ def _similar_names(names: DataFrame, name_count: int, min_percent: int, tile_row
     a_size, b_size = F.col("a_size"), F.col("b_size")
     least_unshared = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
     return (
-        tiled_join(larger, smaller, "signature", "a", "b", name_count, tile_rows)
+        tiled_join(larger, smaller, "signature", ("a", "b"), name_count, tile_rows)
         .where(least_unshared * (100 + min_percent) <= (a_size + b_size) * (100 - min_percent))
         .where(b_size * 100 >= a_size * min_percent)
         .where("a_size > b_size OR (a_size = b_size AND a < b)")

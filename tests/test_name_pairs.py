@@ -62,10 +62,10 @@ def test_similar_names_between_two_tables(spark):
 def test_approximate_search_finds_nine_in_ten_pairs_and_only_true_ones(spark, medium_tables):
     truth = {tuple(row.values()) for row in rows_of(sql_result(medium_tables, matching_sql.SIMILAR_NAME_PAIRS))}
     names = cleaned_records(spark, medium_tables).selectExpr("company_name_normalized AS name").distinct()
-    found = found_pairs(name_pairs.nearly_all_similar_names(names, 85, probe_names=400))
+    found = found_pairs(name_pairs.nearly_all_similar_names(names, 85, sample_pairs=400))
     assert len(set(found)) == len(found) >= 0.9 * len(truth)
     assert set(found) < truth
-    assert found_pairs(name_pairs.nearly_all_similar_names(names.repartition(3), 85, probe_names=400)) == found
+    assert found_pairs(name_pairs.nearly_all_similar_names(names.repartition(3), 85, sample_pairs=400)) == found
 
 
 def test_approximate_job_on_odd_names(spark, odd_tables):
