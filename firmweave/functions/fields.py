@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmweave.functions.text import NON_WORD, SPACE, empty_to_null, first_match, list_items, trim
+from firmweave.functions.text import NON_SPACE, NON_WORD, SPACE, empty_to_null, first_match, list_items, trim
 
 # Legal forms that matching ignores, in the order in which they are taken off the end of a name.
 LEGAL_SUFFIXES = (
@@ -25,22 +25,27 @@ LEGAL_SUFFIXES = (
     "co",
     "company",
 )
-MIN_NAME_LENGTH = 2
 MAX_NAME_LENGTH = 200
 STAND_IN_YEAR = 2020
 
 
+def is_name(name: Column) -> Column:
+    """Whether the text is long enough to be a name: two characters besides white space."""
+    return name.isNotNull() & name.rlike(rf"\A(?:{SPACE}*+{NON_SPACE}){{2}}")
+
+
 def clean_name(name: Column) -> Column:
     """The name with single spaces, cut to the longest length kept; null if too short to be a name."""
     tidy = F.trim(F.regexp_replace(name, f"{SPACE}+", " "))
-    return first_match(tidy, rf"(?s)\A.{{{MIN_NAME_LENGTH},{MAX_NAME_LENGTH}}}")
+    return F.when(is_name(name), F.substring(tidy, 1, MAX_NAME_LENGTH))
 
 
 def normalize_name(cleaned_name: Column) -> Column:
     """The form of a cleaned name that matching compares: lower case, without legal suffixes and punctuation."""
-    # A suffix that is taken off later stands further left, so the pattern lists them from last to first.
-    suffixes = "(?= )" + "".join(f"(?: {suffix})?" for suffix in reversed(LEGAL_SUFFIXES)) + r"\z"
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(cleaned_name), suffixes, ""), f"{NON_WORD}+", " "))
+    # Read backwards, the suffixes come in their own order and one anchored match takes them all off.
+    suffixes = r"\A" + "".join(f"(?:{suffix[::-1]} )?+" for suffix in LEGAL_SUFFIXES)
+    stem = F.reverse(F.regexp_replace(F.reverse(F.lower(cleaned_name)), suffixes, ""))
+    return F.trim(F.regexp_replace(stem, f"{NON_WORD}+", " "))
 
 
 def clean_uen(uen: Column, digits: tuple[int, int] = (6, 6)) -> Column:

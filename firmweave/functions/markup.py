@@ -11,17 +11,15 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmweave.functions.text import all_matches, constant
-
-ANY_ELEMENT = r"[a-z][^\s/>]*+"
+from firmweave.functions.text import all_matches, constant, let
 
 _NAME_END = r"(?=[\s/>])"
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+"""
-_COMMENT = r"<!--.*?(?:-->|\z)"
 _RAW_ELEMENTS = "|".join(
-    rf"<{name}{_NAME_END}{_TAG_BODY}>.*?(?:</{name}{_NAME_END}[^>]*+>?|\z)" for name in ("script", "style")
+    rf"{name}{_NAME_END}{_TAG_BODY}>.*?(?:</{name}{_NAME_END}[^>]*+>?|\z)" for name in ("script", "style")
 )
-_MARKUP = rf"(?=<)(?is:{_COMMENT}|{_RAW_ELEMENTS}|</?[a-z]{_TAG_BODY}>?|<[!?/][^>]*+>?)"
+_MARKUP = rf"<(?is:!--.*?(?:-->|\z)|{_RAW_ELEMENTS}|/?[a-z]{_TAG_BODY}>?|[!?/][^>]*+>?)"
+_TEXT = "(?:[^<]++|<(?![A-Za-z!?/]))++"
 
 # Entities that browsers accept without a closing semicolon, longest first so that the longest one matches.
 _BARE_ENTITIES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
@@ -29,26 +27,29 @@ _ENTITY = rf"\A&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;|{'|'.join(_BAR
 
 
 def markup(html: Column) -> Column:
-    """The page's markup, in order."""
-    return all_matches(html, _MARKUP)
+    """The page's markup in order, without the end tags and bare start tags, which say nothing."""
+    bare_tag = "</[A-Za-z0-9]++>|<(?!(?i:script|style)>)[A-Za-z][A-Za-z0-9]*+>"
+    return all_matches(html, rf"\G(?:{_TEXT}|{bare_tag})*+({_MARKUP})", 1)
 
 
 def start_tags(page_markup: Column, name: str) -> Column:
-    """The complete start tags among the markup, of one element name or of ``ANY_ELEMENT``."""
-    return F.filter(page_markup, lambda tag: tag.rlike(rf"(?i)\A<{name}{_NAME_END}{_TAG_BODY}>"))
+    """The complete start tags of one element among the markup."""
+    pattern = rf"(?i)\A<{name}{_NAME_END}{_TAG_BODY}>"
+    lower, upper = f"<{name[0]}", f"<{name[0].upper()}"
+    return F.filter(page_markup, lambda tag: (tag.startswith(lower) | tag.startswith(upper)) & tag.rlike(pattern))
 
 
 def attribute(tag: Column, name: str) -> Column:
-    """The decoded value of a start tag's attribute; empty if the tag lacks it."""
+    """The decoded value of an attribute; empty if the markup is no complete start tag or lacks the attribute."""
     other = rf"""(?!{name}[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
     value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    found = F.regexp_extract(tag, rf"(?i)\A<[^\s/>]++(?:[\s/]*+{other})*+[\s/]*+{name}\s*+=\s*+{value}", 1)
-    return F.transform(F.array(found), decode_entities)[0]
+    pattern = rf"(?i)\A<[a-z][^\s/>]*+(?:[\s/]*+{other})*+[\s/]*+{name}(?={_TAG_BODY}>)\s*+=\s*+{value}"
+    return let(F.regexp_extract(tag, pattern, 1), decode_entities)
 
 
 def text_stretches(html: Column) -> Column:
     """The decoded text between the page's markup."""
-    return F.transform(F.split(html, _MARKUP), decode_entities)
+    return F.transform(all_matches(html, rf"\G(?:{_MARKUP})*+({_TEXT})", 1), decode_entities)
 
 
 def page_text(html: Column) -> Column:
@@ -58,28 +59,30 @@ def page_text(html: Column) -> Column:
 
 def hidden_texts(page_markup: Column) -> Column:
     """What the comments, scripts and styles hold; empty for other markup."""
-    opening = rf"(?is)\A(?:<!--|<(?:script|style){_NAME_END}{_TAG_BODY}>)(.*)"
+    opening = rf"(?is)\A<(?:!--|(?:script|style){_NAME_END}{_TAG_BODY}>)(.*)"
     return F.transform(page_markup, lambda piece: F.regexp_extract(piece, opening, 1))
 
 
 def anchor_texts(html: Column) -> Column:
-    """The text of each link that has content, up to its end tag or the next link."""
-    anchor = rf"<[aA]{_NAME_END}{_TAG_BODY}>((?:[^<]++|(?!</?[aA]{_NAME_END})(?:{_MARKUP}|<))*+)"
-    return F.transform(F.array_remove(all_matches(html, f"{anchor}|{_MARKUP}", 1), ""), page_text)
+    """The text of each link, up to its end tag or the next link."""
+    before = f"(?:{_TEXT}|(?!<[aA]{_NAME_END}){_MARKUP})*+"
+    inside = f"(?:{_TEXT}|(?!</?[aA]{_NAME_END}){_MARKUP})*+"
+    return F.transform(all_matches(html, rf"\G{before}<[aA]{_TAG_BODY}>({inside})", 1), page_text)
 
 
 def decode_entities(text: Column) -> Column:
     """The text with named and numeric entities replaced by their characters; unknown ones stay."""
 
     def decode_leading(piece: Column) -> Column:
-        entity = F.regexp_extract(piece, _ENTITY, 0)
-        character = F.when(piece.startswith("&#"), _numbered_character(entity)).otherwise(_named_character(entity))
-        decoded = F.concat(character, F.substr(piece, F.length(entity) + 1))
-        return F.coalesce(F.when(entity != "", decoded), piece)
+        def replace(entity: Column) -> Column:
+            character = F.when(entity.startswith("&#"), _numbered_character(entity))
+            character = character.when(entity != "", _named_character(entity))
+            return F.coalesce(F.concat(character, F.substr(piece, F.length(entity) + 1)), piece)
 
-    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decode_leading), "")).otherwise(
-        text
-    )
+        return let(F.regexp_extract(piece, _ENTITY, 0), replace)
+
+    decoded = F.array_join(F.transform(all_matches(text, "&[^&]*+|[^&]++"), decode_leading), "")
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def _named_character(entity: Column) -> Column:

@@ -65,10 +65,14 @@ def edit_similarity(distance: Column, left: Column, right: Column) -> Column:
     return 1 - distance / F.greatest(F.length(left), F.length(right))
 
 
+def padded_words(text: Column) -> Column:
+    """The text's words, each with two spaces in front and at least one behind. It contains exactly their trigrams."""
+    return F.concat(F.lit("  "), F.array_join(words(text), "  "), F.lit(" "))
+
+
 def trigrams(text: Column) -> Column:
     """The distinct three-character stretches of the text's words, each padded by two spaces in front and one behind."""
-    padded = F.concat(F.lit("  "), F.array_join(words(text), "  "), F.lit(" "))
-    return F.array_distinct(all_matches(padded, "(?=(  [^ ]|.[^ ].)).", 1))
+    return F.array_distinct(all_matches(padded_words(text), "(?=(  [^ ]|.[^ ].)).", 1))
 
 
 def jaccard(left: Column, right: Column) -> Column:

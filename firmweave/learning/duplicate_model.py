@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmweave.functions.fields import url_domain
 from firmweave.functions.similarity import jaccard, name_score, trigrams
 from firmweave.operators.skew import lookup
+from firmweave.sources.workspace import materialize
 
 # The fields whose agreement, and whose disagreement, is evidence. A null on either side is neither.
 COMPARED_FIELDS = ("uen", "domain", "contact_email", "contact_phone", "founding_year", "industry", "linkedin")
@@ -17,11 +18,12 @@ REGULARISATION = 0.005
 
 def pair_evidence(pairs: DataFrame, cleaned: DataFrame, pair_id: str) -> DataFrame:
     """Add ``evidence``, numbers from 0 to 1, to each pair whose two records exist. Swapping the sides changes nothing."""
-    profile = F.struct(F.col("company_name_normalized").alias("name"), *COMPARED_FIELDS)
-    profiles = cleaned.withColumn("domain", url_domain(F.col("website"))).select("record_id", profile)
+    profile = F.struct(F.col("company_name_normalized").alias("name"), *COMPARED_FIELDS).alias("profile")
+    profiles = materialize(cleaned.withColumn("domain", url_domain(F.col("website"))).select("record_id", profile))
     joined = pairs
     for side in ("left", "right"):
-        joined = lookup(joined, profiles.toDF(f"{side}_record_id", side), f"{side}_record_id", pair_id, "inner")
+        key = f"{side}_record_id"
+        joined = lookup(joined, profiles.toDF(key, side), key, pair_id, "inner", like=pairs)
 
     left, right = F.col("left"), F.col("right")
     evidence = [

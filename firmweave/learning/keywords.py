@@ -7,13 +7,13 @@ it (Mihalcea and Csomai, 2007), times TF-IDF, which favours phrases that set a c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.functions.text import all_matches, has_text, words
+from firmweave.functions.text import all_matches, words
 from firmweave.operators.skew import lookup
 from firmweave.sources.workspace import materialize
 
 SITE_TEXTS = ("website_content", "description", "about_content", "products_content")
 # English function words; a keyword has none of them.
-STOP_WORDS = frozenset(
+STOP_WORDS = tuple(
     "a about after all also an and any are as at be been before but by can come comes do each every for from get gets "
     "had has have here how if in into is it its just more most no not now of on one or our out over same since so "
     "than that the their them then there these they this those to today too two up us very was we well were what when "
@@ -27,30 +27,34 @@ PRIOR = 0.01
 
 def candidate_phrases(cleaned: DataFrame) -> DataFrame:
     """Per record and phrase of its site texts: its ``mentions``, and whether it is ``listed`` if the record has keywords."""
-    text = F.concat_ws(". ", *SITE_TEXTS)
-    letter = r"[\p{L}\p{N}]"
-    content_word = rf"(?!(?:{'|'.join(sorted(STOP_WORDS))})(?!{letter})){letter}++"
     listed = F.transform("keywords", lambda keyword: F.array_join(words(keyword), " "))
-    runs = cleaned.where(has_text(text)).select(
+    # A phrase crosses neither punctuation nor a stop word; both become bars.
+    tokens = all_matches(F.lower(F.concat_ws(". ", *SITE_TEXTS)), r"([\p{L}\p{N}]+)|[^\p{L}\p{N} ]+", 1)
+    barred = F.transform(tokens, lambda token: F.when(token.isin("", *STOP_WORDS), "|").otherwise(token))
+
+    def phrases_of(run: Column) -> Column:
+        def of_length(length: int) -> Column:
+            starts = F.slice(run, 1, F.greatest(F.size(run) - length + 1, F.lit(0)))
+            return F.transform(starts, lambda _, start: F.array_join(F.slice(run, start + 1, length), " "))
+
+        return F.concat(run, *map(of_length, range(2, MAX_PHRASE_WORDS + 1)))
+
+    runs = F.transform(all_matches(F.array_join(barred, " "), "[^| ](?:[^|]*[^| ])?"), lambda run: F.split(run, " "))
+    mentions = cleaned.select(
         "record_id",
         F.when(F.size("keywords") > 0, listed).alias("known"),
         words(F.col("company_name")).alias("name_words"),
-        all_matches(F.lower(text), rf"(?<!{letter}){content_word}(?: {content_word})*+").alias("runs"),
-    )
+        F.flatten(F.transform(runs, phrases_of)).alias("phrases"),
+    ).withColumn("phrase", F.explode_outer("phrases"))
     return (
-        runs.withColumn("run", F.explode("runs"))
-        .withColumn("run", F.split("run", " "))
-        .withColumn("start", F.expr("explode(sequence(1, size(run)))"))
-        .withColumn("length", F.expr(f"explode(sequence(1, least({MAX_PHRASE_WORDS}, size(run) - start + 1)))"))
-        .withColumn("phrase_words", F.expr("slice(run, start, length)"))
-        .withColumn("phrase", F.array_join("phrase_words", " "))
-        .where((F.length("phrase") > 2) & F.col("phrase").rlike(r"\p{L}"))
-        .groupBy("record_id", "phrase")
-        .agg(
-            F.count("*").alias("mentions"),
-            F.expr("bool_or(array_contains(known, phrase))").alias("listed"),
-            F.expr("bool_or(arrays_overlap(name_words, phrase_words))").alias("from_name"),
+        mentions.where((F.length("phrase") > 2) & F.col("phrase").rlike(r"\p{L}"))
+        .groupBy(
+            "record_id",
+            "phrase",
+            F.array_contains("known", F.col("phrase")).alias("listed"),
+            F.arrays_overlap("name_words", F.split("phrase", " ")).alias("from_name"),
         )
+        .agg(F.count("*").alias("mentions"))
     )
 
 

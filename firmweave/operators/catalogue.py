@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmweave.functions.clock import moment, seconds_between
 from firmweave.operators.ordering import with_position
 from firmweave.operators.skew import lookup
+from firmweave.sources.workspace import materialize
 
 VALIDATION_TARGET = 0.9
 COMPLETENESS_TARGET = 0.8
@@ -50,7 +51,7 @@ def source_scorecard(judged: DataFrame, sources: DataFrame, run_time: datetime)
         F.max("fetched_at").alias("last_fetched_at"),
     )
     per_source = (
-        with_source_id(per_text, sources, "source_of_data")
+        with_source_id(materialize(per_text), sources, "source_of_data")
         .groupBy("source_id")
         .agg(
             F.sum("records").alias("records"),

@@ -63,12 +63,12 @@ def clean_fields(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def clean_records(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned records that have a usable name."""
-    return clean_fields(raw, settings).where("company_name IS NOT NULL")
+    return clean_fields(raw.where(fields.is_name(F.col("company_name"))), settings)
 
 
 def nameless_records(raw: DataFrame) -> DataFrame:
     """The records that cleaning drops, as delivered, with the reason."""
-    nameless = raw.where(fields.clean_name(F.col("company_name")).isNull())
+    nameless = raw.where(~fields.is_name(F.col("company_name")))
     return nameless.withColumn("reason", F.lit("no valid company name"))
 
 

@@ -52,10 +52,11 @@ def parse_replies(responses: DataFrame, *answers: str) -> DataFrame:
     )
 
 
-def enrich(records: DataFrame, responses: DataFrame, row_id: str) -> DataFrame:
+def enrich(records: DataFrame, responses: DataFrame, row_id: str, like: DataFrame | None = None) -> DataFrame:
     """Fill the empty fields of records that have site text from the latest reply per uen and question.
 
-    Filled fields stay. Only the quality score is overwritten, by the model's own rating.
+    Filled fields stay. Only the quality score is overwritten, by the model's own rating. ``like`` offers cheaper
+    records with similar uens, as in :func:`~firmweave.operators.skew.lookup`.
     """
     newest = latest(usable_replies(responses), ["uen", "prompt_type"], ["processed_at", "response_id"])
     answers = newest.groupBy(F.col("uen").alias("asked_uen")).agg(
@@ -77,8 +78,9 @@ def enrich(records: DataFrame, responses: DataFrame, row_id: str) -> DataFrame:
         "contact_phone": F.coalesce("contact_phone", answer["phone"]),
         "data_quality_score": F.coalesce(answer["quality_score"], "data_quality_score"),
     }
-    asked = records.withColumn("asked_uen", F.when(not_empty(F.col("website_content")), F.col("uen")))
-    return lookup(asked, answers, "asked_uen", row_id).withColumns(filled).select(*records.columns)
+    asked_uen = F.when(not_empty(F.col("website_content")), F.col("uen"))
+    asked, like = (rows.withColumn("asked_uen", asked_uen) for rows in (records, like or records))
+    return lookup(asked, answers, "asked_uen", row_id, like=like).withColumns(filled).select(*records.columns)
 
 
 def call_log(responses: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def with_name_matches(cleaned: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     Both are null if no earlier name reaches the minimum score. Ties go to the earliest record.
     """
-    return _with_name_matches(cleaned, _best_earlier_names(cleaned, settings))
+    return _with_name_matches(cleaned, cleaned, settings)
 
 
 def exact_links(cleaned: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def exact_links(cleaned: DataFrame) -> DataFrame:
 
 def record_links(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per record, its exact links and its name match. The input is read several times, so it should be a table."""
-    return _stored_links(_with_name_matches(_with_exact_matches(cleaned), _best_earlier_names(cleaned, settings)))
+    return _stored_links(_with_name_matches(_with_exact_matches(cleaned), cleaned, settings))
 
 
 def duplicate_matches(links: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def link_to_companies(cleaned: DataFrame, companies: DataFrame, settings: Settin
     by_website = companies.where("website IS NOT NULL").groupBy("website").agg(F.min("uen").alias("by_website"))
     records = lookup(records, companies.selectExpr("uen", "uen AS by_uen"), "uen", "record_id")
     records = materialize(
-        lookup(records, by_website, "website", "record_id").selectExpr(
+        lookup(records, by_website, "website", "record_id", like=cleaned).selectExpr(
             "record_id", "by_uen", "by_website", "if(by_uen IS NULL AND by_website IS NULL, name, NULL) AS name"
         )
     )
@@ -137,7 +137,7 @@ def _with_exact_matches(cleaned: DataFrame) -> DataFrame:
             .agg(F.min("record_id").alias(f"first_by_{key}"), F.count("*").alias("records"))
             .where("records > 1")
         )
-        linked = lookup(linked, shared.drop("records"), key, "record_id")
+        linked = lookup(linked, shared.drop("records"), key, "record_id", like=cleaned)
     return linked
 
 
@@ -155,10 +155,11 @@ def _best_earlier_names(cleaned: DataFrame, settings: Settings) -> DataFrame:
     return names.join(best, "first_id", "left").withColumnRenamed("name", "company_name_normalized")
 
 
-def _with_name_matches(records: DataFrame, best_earlier_names: DataFrame) -> DataFrame:
+def _with_name_matches(records: DataFrame, cleaned: DataFrame, settings: Settings) -> DataFrame:
     # A repeat of a name matches its first bearer, unless an even earlier name is so long and close that it scores 100.
     repeats = (F.col("record_id") > F.col("first_id")) & ~F.col("best.score").eqNullSafe(100)
-    return lookup(records, best_earlier_names, "company_name_normalized", "record_id").select(
+    names = _best_earlier_names(cleaned, settings)
+    return lookup(records, names, "company_name_normalized", "record_id", like=cleaned).select(
         *records.columns,
         F.when(repeats, F.col("first_id")).otherwise(F.col("best.partner")).alias("name_match"),
         F.when(repeats, 1.0).otherwise(F.col("best.score") / 100).alias("name_score"),

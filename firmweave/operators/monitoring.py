@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.clock import seconds_between
-from firmweave.operators.timeline import along_time
+from firmweave.operators.timeline import with_neighbour
 from firmweave.sources.logs import log_entries
 from firmweave.sources.workspace import materialize
 
@@ -30,11 +30,10 @@ def stage_outcomes(lines: DataFrame) -> DataFrame:
             F.regexp_extract("message", _STAGE_MESSAGE, 2).alias("stage"),
         )
     )
-    following = {"following": F.struct("event", "logged_at")}
     return (
-        along_time(events, ["run_id", "stage"], *LINE_ORDER, LOG_SLICE_SECONDS, following, look_ahead=True)
+        with_neighbour(events, ["run_id", "stage"], LINE_ORDER, F.struct("event", "logged_at"), LOG_SLICE_SECONDS, ahead=True)
         .where("event = 'starting'")
-        .withColumn("ending", F.expr("if(following.event <> 'starting', following, NULL)"))
+        .withColumn("ending", F.expr("if(neighbour.event <> 'starting', neighbour, NULL)"))
         .selectExpr(
             "line_id AS start_line_id",
             "run_id",
@@ -55,7 +54,8 @@ def cleaning_speeds(lines: DataFrame) -> DataFrame:
         .select("run_id", *LINE_ORDER, F.regexp_extract("message", _PROGRESS_MESSAGE, 1).cast("bigint").alias("done"))
     )
     intervals = (
-        along_time(progress, ["run_id"], *LINE_ORDER, LOG_SLICE_SECONDS, {"before": F.struct("done", "logged_at")})
+        with_neighbour(progress, ["run_id"], LINE_ORDER, F.struct("done", "logged_at"), LOG_SLICE_SECONDS)
+        .withColumnRenamed("neighbour", "before")
         .where("done > before.done AND logged_at > before.logged_at")
         .withColumn("records", F.col("done") - F.col("before.done"))
         .withColumn("seconds", seconds_between(F.col("before.logged_at"), F.col("logged_at")))

@@ -1,11 +1,10 @@
 """Request rates of the crawl: limits kept or broken, load per host, and the rate that a host's answers allow."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmweave.functions.clock import minute_start, plus_seconds, seconds_between
 from firmweave.operators.skew import lookup
-from firmweave.operators.timeline import along_time
 
 # The limits of a host that sets none of its own.
 DEFAULT_LIMITS = {"requests_per_second": 2.0, "requests_per_minute": 100, "requests_per_hour": 5000}
@@ -21,45 +20,65 @@ THROTTLE_FACTOR = 0.5
 MINUTE, HOUR = 60, 3600
 
 
-def with_host_limits(rows: DataFrame, sources: DataFrame, row_id: str) -> DataFrame:
+def with_host_limits(rows: DataFrame, sources: DataFrame, row_id: str, like: DataFrame | None = None) -> DataFrame:
     """Add the limits of each row's lower-case ``host``: those of its first catalogue entry, else the defaults."""
     own = sources.groupBy(F.lower("host").alias("host")).agg(
         *[F.min_by(name, "source_id").alias(name) for name in DEFAULT_LIMITS]
     )
-    return lookup(rows, own, "host", row_id).fillna(DEFAULT_LIMITS)
+    return lookup(rows, own, "host", row_id, like=like).fillna(DEFAULT_LIMITS)
 
 
-def with_recent_load(requests: DataFrame, slice_seconds: int = MINUTE) -> DataFrame:
+def with_recent_load(requests: DataFrame) -> DataFrame:
     """Each distinct request with the gap to its host's previous one and the host's requests in the last minute and hour.
 
-    A sliding window would count the same requests over and over. Instead each request adds one to both counts when
-    it is made and takes it off again a minute and an hour later, so the counts are running totals.
+    A sliding window would count the same requests over and over. Instead a request adds one to both counts when it is
+    made and takes it off again a minute and an hour later, so the counts are running totals. They are run up within
+    each clock minute only, from opening totals that come from one row per host and minute.
     """
-
-    def event(delay: int, minute_change: int, hour_change: int) -> Column:
-        changes = F.lit(minute_change).alias("minute_change"), F.lit(hour_change).alias("hour_change")
-        return F.struct(plus_seconds(F.col("requested_at"), delay).alias("at"), *changes)
-
-    events = _distinct_requests(requests).select(
-        "host", "request_id", F.inline(F.array(event(0, 1, 1), event(MINUTE, -1, 0), event(HOUR, 0, -1)))
+    # After how many minutes a request changes the two counts, and by how much.
+    changes = "inline(array((0, 1, 1), (1, -1, 0), (60, 0, -1))) AS (delay, minute_change, hour_change)"
+    distinct = _distinct_requests(requests).withColumn("minute", minute_start(F.col("requested_at")))
+
+    minutes_before = Window.partitionBy("host").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        distinct.groupBy("host", "minute")
+        .agg(F.count("*").alias("made"), F.max("requested_at").alias("last_at"))
+        .selectExpr("*", changes)
+        .groupBy("host", F.timestamp_add("MINUTE", "delay", "minute").alias("minute"))
+        .agg(
+            F.expr("sum(made * minute_change) AS minute_change"),
+            F.expr("sum(made * hour_change) AS hour_change"),
+            F.expr("max(last_at) FILTER (WHERE delay = 0) AS last_at"),
+        )
+        .withColumns(
+            {
+                "opening_minute": F.coalesce(F.sum("minute_change").over(minutes_before), F.lit(0)),
+                "opening_hour": F.coalesce(F.sum("hour_change").over(minutes_before), F.lit(0)),
+                "opening_at": F.max("last_at").over(minutes_before),
+            }
+        )
+        .where("last_at IS NOT NULL")
+        .select("host", "minute", "opening_minute", "opening_hour", "opening_at")
     )
-    is_request = F.col("hour_change") == 1
-    history = along_time(
-        events,
-        ["host"],
-        "at",
-        "request_id",
-        slice_seconds,
-        neighbours={"previous_at": F.when(is_request, F.col("at"))},
-        totals={"requests_in_minute": F.col("minute_change"), "requests_in_hour": F.col("hour_change")},
+
+    events = distinct.selectExpr("*", changes).withColumns(
+        {name: F.timestamp_add("MINUTE", "delay", name) for name in ("minute", "requested_at")}
     )
-    return history.where(is_request).select(
-        "request_id",
-        "host",
-        F.col("at").alias("requested_at"),
-        (seconds_between(F.col("previous_at"), F.col("at")) * 1_000_000).cast("bigint").alias("gap_us"),
-        "requests_in_minute",
-        "requests_in_hour",
+    in_minute = Window.partitionBy("host", "minute")
+    before = in_minute.orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    up_to_now = in_minute.orderBy("requested_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        events.join(openings.hint("merge"), ["host", "minute"])
+        .withColumn("previous_at", F.coalesce(F.expr("max(if(delay = 0, requested_at, NULL))").over(before), "opening_at"))
+        .withColumns(
+            {
+                "requests_in_minute": F.col("opening_minute") + F.sum("minute_change").over(up_to_now),
+                "requests_in_hour": F.col("opening_hour") + F.sum("hour_change").over(up_to_now),
+            }
+        )
+        .where("delay = 0")
+        .withColumn("gap_us", (seconds_between(F.col("previous_at"), F.col("requested_at")) * 1_000_000).cast("bigint"))
+        .select("request_id", "host", "requested_at", "gap_us", "requests_in_minute", "requests_in_hour")
     )
 
 
@@ -67,7 +86,7 @@ def limit_violations(requests: DataFrame, sources: DataFrame) -> DataFrame:
     """The requests that broke their host's limit per second, minute or hour."""
     loaded = with_recent_load(requests)
     return (
-        with_host_limits(loaded, sources, "request_id")
+        with_host_limits(loaded, sources, "request_id", like=requests.select(F.lower("host").alias("host")))
         .selectExpr(
             *loaded.columns,
             "coalesce(gap_us * requests_per_second < 1000000, false) AS too_soon",
@@ -81,14 +100,15 @@ def limit_violations(requests: DataFrame, sources: DataFrame) -> DataFrame:
 def host_statistics(requests: DataFrame) -> DataFrame:
     """Per host, its requests, the time spent waiting, and its load in the minute and hour up to its last request."""
     distinct = _distinct_requests(requests, "wait_ms")
-    ends = requests.groupBy(F.lower("host").alias("host")).agg(F.max("requested_at").alias("last_request_at"))
+    by_host = requests.withColumn("host", F.lower("host"))
+    ends = by_host.groupBy("host").agg(F.max("requested_at").alias("last_request_at"))
 
     def within(seconds: int) -> Column:
         return F.count_if(F.col("requested_at") > plus_seconds(F.col("last_request_at"), -seconds))
 
     waited = F.coalesce(F.sum("wait_ms"), F.lit(0)) / 1000
     return (
-        lookup(distinct, ends, "host", "request_id")
+        lookup(distinct, ends, "host", "request_id", like=by_host)
         .groupBy("host")
         .agg(
             F.count("*").alias("total_requests"),

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.functions.similarity import jaccard, trigrams
-from firmweave.functions.text import constant, words
+from firmweave.functions.similarity import padded_words, trigrams
+from firmweave.functions.text import constant, let, words
 from firmweave.operators.ordering import with_position
+from firmweave.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,21 @@ def search_words(companies: DataFrame, texts: Sequence[str]) -> DataFrame:
 
 def search_trigrams(companies: DataFrame, texts: Sequence[str], min_similarity: float) -> DataFrame:
     """One row per ``search_text`` and company with a similar enough name, ranked within the search."""
-    similarities = {text: jaccard(trigrams(F.lit(text)), F.col("name_trigrams")) for text in texts}
-    names = companies.select("uen", "company_name", trigrams(F.col("company_name")).alias("name_trigrams"))
-    found = _per_search(names, similarities, "search_text", "similarity").where(F.col("similarity") >= min_similarity)
-    ranked = with_position(found.drop("name_trigrams"), ["search_text", F.desc("similarity"), "uen"])
+
+    def similarity(text: str) -> Column:
+        wanted = trigrams(F.lit(text))
+
+        def share(shared: Column) -> Column:
+            # Most names share too little to be worth cutting into their own trigrams.
+            either = F.size(wanted) + F.size(trigrams(F.col("company_name"))) - shared
+            return F.when(F.try_divide(shared, F.size(wanted)) >= min_similarity, shared / either)
+
+        return let(F.size(F.filter(wanted, lambda trigram: F.col("padded").contains(trigram))), share)
+
+    names = companies.select("uen", "company_name", padded_words(F.col("company_name")).alias("padded"))
+    scored = _per_search(names, {text: similarity(text) for text in texts}, "search_text", "similarity")
+    found = materialize(scored.where(F.col("similarity") >= min_similarity).drop("padded"))
+    ranked = with_position(found, ["search_text", F.desc("similarity"), "uen"])
     # One row per search text, so the broadcast is bounded by the arguments.
     starts = F.broadcast(ranked.groupBy("search_text").agg(F.min("position").alias("start")))
     return ranked.join(starts, "search_text").selectExpr(

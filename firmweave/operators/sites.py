@@ -11,8 +11,9 @@ from firmweave.functions import markup
 from firmweave.functions.clock import moment
 from firmweave.functions.text import SPACE, first_match, let
 from firmweave.operators.skew import latest, lookup
-from firmweave.operators.timeline import along_time
+from firmweave.operators.timeline import with_neighbour
 from firmweave.settings import SocialHosts
+from firmweave.sources.workspace import materialize
 
 GOOD_VISIT = "status_code = 200 AND html IS NOT NULL"
 VISIT_ORDER = ("visited_at", "visit_id")
@@ -99,14 +100,14 @@ def access_status(visits: DataFrame) -> DataFrame:
 def site_changes(visits: DataFrame, run_time: datetime, recrawl_days: int = 30) -> DataFrame:
     """Per url, how often its page changed between good visits and whether it is due again. Only digests are shuffled."""
     digests = visits.select("url", *VISIT_ORDER, F.when(F.expr(GOOD_VISIT), F.unhex(F.sha2("html", 256))).alias("page"))
-    history = along_time(digests, ["url"], *VISIT_ORDER, VISIT_SLICE_SECONDS, neighbours={"page_before": F.col("page")})
+    history = with_neighbour(materialize(digests), ["url"], VISIT_ORDER, F.col("page"), VISIT_SLICE_SECONDS)
     due = F.col("last_good_at") <= moment(run_time - timedelta(days=recrawl_days))
     return (
         history.groupBy("url")
         .agg(
             F.count("page").alias("good_visits"),
-            F.expr("count_if(page <> page_before)").alias("change_count"),
-            F.expr("max(visited_at) FILTER (WHERE page <> page_before)").alias("last_changed_at"),
+            F.expr("count_if(page <> neighbour)").alias("change_count"),
+            F.expr("max(visited_at) FILTER (WHERE page <> neighbour)").alias("last_changed_at"),
             F.expr("max(visited_at) FILTER (WHERE page IS NOT NULL)").alias("last_good_at"),
         )
         .withColumn("recrawl_due", F.coalesce(due, F.lit(True)))
@@ -152,12 +153,13 @@ def _structure_steps() -> tuple[dict[str, Column], ...]:
     def any_contains(texts: Column | str, word: str) -> Column:
         return F.exists(texts, lambda text: F.lower(text).contains(word))
 
-    classes = F.transform(F.array_remove(values(markup.ANY_ELEMENT, "class"), ""), F.lower)
+    classes = F.transform(F.array_remove(F.transform(page, lambda tag: markup.attribute(tag, "class")), ""), F.lower)
+    says_next = F.lower(F.array_join("texts", "")).contains("next")
     features = {
         "has_search": F.array_contains(values("input", "type"), "search") | any_contains(values("form", "class"), "search"),
-        "has_pagination": any_contains("classes", "pag") | any_contains(markup.anchor_texts(html), "next"),
+        "has_pagination": any_contains("classes", "pag") | (says_next & any_contains(markup.anchor_texts(html), "next")),
         "listing_count": count_matching("classes", LISTING_CLASS),
-        "contact_count": count_matching(F.concat(markup.text_stretches(html), markup.hidden_texts(page)), CONTACT_SIGN),
+        "contact_count": count_matching(F.concat("texts", markup.hidden_texts(page)), CONTACT_SIGN),
         "has_structured_data": F.array_contains(values("script", "type"), "application/ld+json"),
     }
-    return {"classes": classes}, features
+    return {"classes": classes, "texts": markup.text_stretches(html)}, features

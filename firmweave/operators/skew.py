@@ -34,13 +34,16 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
     return {hashed: count / total for hashed, count in counts.items() if count >= max(MIN_SAMPLED_ROWS, total / most)}
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join rows to a table that has one row per key.
 
     The rows of a hot key, null included, are split by their ``row_id`` into pieces much smaller than a partition, and
-    only that key's table row is copied to each piece.
+    only that key's table row is copied to each piece. If the rows are costly to compute, ``like`` offers cheaper ones
+    with the same keys to look for the hot ones in.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows if like is None else like, key)
     if not hot:
         return rows.join(table, key, how)
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)

@@ -1,6 +1,6 @@
-"""Look back along each key's history without putting the whole history into one task."""
+"""Look along each key's history without putting the whole history into one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,57 +8,31 @@ from pyspark.sql import functions as F
 from firmweave.functions.clock import time_slice
 
 
-def along_time(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tie_break: str,
-    slice_seconds: int,
-    neighbours: Mapping[str, Column],
-    totals: Mapping[str, Column] | None = None,
-    look_ahead: bool = False,
+def with_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, slice_seconds: int, ahead: bool = False
 ) -> DataFrame:
-    """Add columns that depend on the earlier rows of the same key, or on the later ones with ``look_ahead``.
+    """Add ``neighbour``: the nearest non-null value among the key's earlier rows, or among its later ones.
 
-    A key's history is cut into slices of time. Rows are ordered only within their slice; what the slices before
-    contribute comes from a summary with one row per slice, whose size depends on the calendar and not on the traffic.
+    A key's history is cut into slices of time, and rows are sorted only within their slice. What reaches a slice from
+    outside comes from a summary with one row per slice, whose size depends on the calendar and not on the traffic.
 
     Args:
-        rows: Rows whose keys, time and tie break are never null.
+        rows: Rows whose keys and order are never null.
         keys: The columns that identify a history.
-        time: The ``timestamp_ntz`` column that orders it.
-        tie_break: The column that orders rows of the same time.
+        order: A ``timestamp_ntz`` column, then the columns that order rows of the same time.
+        value: What to take from the neighbour.
         slice_seconds: The length of a slice.
-        neighbours: New columns that hold the nearest non-null value among the rows before.
-        totals: New columns that hold the sum of a value up to the row's time, all rows of that time included.
-        look_ahead: Run from the latest row to the earliest.
+        ahead: Look at the later rows.
     """
-    totals = totals or {}
-    direction, outermost = (F.desc, F.min_by) if look_ahead else (F.asc, F.max_by)
-    sliced = rows.withColumn("_slice", time_slice(F.col(time), slice_seconds))
-    cell = [*keys, "_slice"]
+    direction, outermost = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
 
-    order = F.struct(time, tie_break)
-    summaries = sliced.groupBy(*cell).agg(
-        *[outermost(value, F.when(value.isNotNull(), order)).alias(name) for name, value in neighbours.items()],
-        *[F.sum(value).alias(name) for name, value in totals.items()],
-    )
-    slices_before = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *cell,
-        F.struct(
-            *[F.last(name, ignorenulls=True).over(slices_before).alias(name) for name in neighbours],
-            *[F.coalesce(F.sum(name).over(slices_before), F.lit(0)).alias(name) for name in totals],
-        ).alias("_carried"),
-    )
+    def nearest(values: Column, within: Sequence[str], by: Sequence[str]) -> Column:
+        before = Window.partitionBy(*within).orderBy(*map(direction, by)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(values, ignorenulls=True).over(before)
 
-    in_slice = Window.partitionBy(*cell)
-    rows_before = in_slice.orderBy(direction(time), direction(tie_break)).rowsBetween(Window.unboundedPreceding, -1)
-    up_to_now = in_slice.orderBy(direction(time)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = F.col("_carried")
-    nearest = {
-        name: F.coalesce(F.last(value, ignorenulls=True).over(rows_before), carry[name])
-        for name, value in neighbours.items()
-    }
-    sums = {name: F.sum(value).over(up_to_now) + carry[name] for name, value in totals.items()}
-    return sliced.join(carried.hint("merge"), cell).withColumns(nearest).withColumns(sums).drop("_slice", "_carried")
+    sliced = rows.withColumn("_slice", time_slice(F.col(order[0]), slice_seconds))
+    cell = [*keys, "_slice"]
+    edges = sliced.groupBy(*cell).agg(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_edge"))
+    carried = edges.select(*cell, nearest(F.col("_edge"), keys, ["_slice"]).alias("_carried"))
+    neighbour = F.coalesce(nearest(value, cell, order), "_carried")
+    return sliced.join(carried.hint("merge"), cell).select(*rows.columns, neighbour.alias("neighbour"))

@@ -13,7 +13,7 @@ from firmweave.functions.fields import clean_name, normalize_name
 from firmweave.functions.similarity import jaccard, trigrams
 from firmweave.functions.text import words
 from firmweave.operators.skew import TILE_ROWS, lookup, tiled_join
-from firmweave.session import shuffle_partitions
+from firmweave.sources.tables import spread
 from firmweave.sources.workspace import materialize
 
 
@@ -21,7 +21,7 @@ def similar_companies(companies: DataFrame, min_percent: int = 70, tile_rows: in
     """Each pair of companies whose normalized names have a trigram ``similarity`` of at least ``min_percent``."""
     # Names with the same words have the same trigrams, so they are searched for once.
     name_words = F.array_sort(F.array_distinct(words(normalize_name(clean_name(F.col("company_name"))))))
-    bearers = materialize(companies.select("uen", F.array_join(name_words, " ").alias("name")))
+    bearers = materialize(spread(companies, "uen").select("uen", F.array_join(name_words, " ").alias("name")))
     bearers = bearers.where("name <> ''")
     names = materialize(bearers.groupBy("name").count())
     name_count, most_bearers = names.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
@@ -36,7 +36,7 @@ def similar_companies(companies: DataFrame, min_percent: int = 70, tile_rows: in
 
 
 def _similar_names(names: DataFrame, name_count: int, min_percent: int, tile_rows: int) -> DataFrame:
-    ranked = _rarest_first(names).repartition(shuffle_partitions(names.sparkSession), "name")
+    ranked = materialize(_rarest_first(spread(names, "name")))
     size = F.size("trigrams")
     # The larger set shares at least the minimum share of itself; the smaller one must share more.
     larger = _signatures(ranked, "a", F.ceil(size * min_percent / 100))
@@ -56,12 +56,17 @@ def _similar_names(names: DataFrame, name_count: int, min_percent: int, tile_row
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name with its ``trigrams`` in one order shared by all names."""
+    """Each name with its ``trigrams`` as numbers, in one order shared by all names, and 64 ``bits`` that sketch them."""
     occurrences = names.select("name", F.explode(trigrams(F.col("name"))).alias("trigram"))
-    counted = lookup(occurrences, occurrences.groupBy("trigram").count(), "trigram", "name", "inner")
-    return counted.groupBy("name").agg(
-        F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"),
-        F.expr("bit_or(shiftleft(1L, pmod(hash(trigram), 64)))").alias("bits"),
+    # A trigram's number has its count in the high half and its hash in the low one. A collision only adds candidates.
+    numbers = occurrences.groupBy("trigram").agg(F.expr("shiftleft(least(count(*), 1L << 30), 32) + hash(trigram) AS number"))
+    return (
+        lookup(occurrences, numbers, "trigram", "name")
+        .groupBy("name")
+        .agg(
+            F.sort_array(F.collect_list("number")).alias("trigrams"),
+            F.expr("bit_or(shiftleft(1L, int(number & 63)))").alias("bits"),
+        )
     )
 
 

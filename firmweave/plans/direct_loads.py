@@ -1,12 +1,12 @@
 """Loads that write straight into the company table, without matching or enrichment."""
 
 from collections.abc import Mapping
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmweave.functions.text import constant
 from firmweave.operators import analytics, loading
 from firmweave.operators.cleaning import clean_fields
 from firmweave.operators.upsert import change_counts
@@ -14,10 +14,13 @@ from firmweave.plans.job import Job
 from firmweave.session import run_together
 from firmweave.settings import DEFAULTS, Settings
 from firmweave.sources.feeds import registry_listings
+from firmweave.sources.tables import spread
 from firmweave.sources.workspace import materialize
 
 RUN_LOG = "incremental_runs"
-_RUN_COUNTS = ("records_processed", "records_inserted", "records_updated", "records_failed")
+_RUN_SCHEMA = """
+    run_month date, run_type string, status string, records_processed bigint, records_inserted bigint,
+    records_updated bigint, records_failed bigint"""
 
 
 def simple_company_load(
@@ -81,9 +84,9 @@ def incremental_load_with_restart(
     job = Job(spark, data_dir, output_dir)
     completed = [month for month, run in _run_log(job).items() if run["status"] == "completed"]
     run_month = F.trunc(F.col("fetched_at").cast("date"), "month").cast("string")
-    pending = job.read_for_parsing("company_records").withColumn("run_month", run_month)
+    pending = job.read("company_records").withColumn("run_month", run_month)
     pending = pending.where(~F.col("run_month").isin(completed))
-    rows = loading.company_rows(clean_fields(pending, settings), settings.run_time, keep=["run_month"])
+    rows = loading.company_rows(clean_fields(spread(pending, "record_id"), settings), settings.run_time, keep=["run_month"])
     rows = materialize(rows, partition_by="run_month")
     failed = materialize(loading.rejected(rows, pending, "record_id"), partition_by="run_month")
 
@@ -93,12 +96,9 @@ def incremental_load_with_restart(
         counts = {"records_processed": processed, "records_failed": failures}
         _load_month(job, month, loading.accepted(rows.where(in_month)), failed.where(in_month), counts)
 
-    runs = [
-        (date.fromisoformat(month), "incremental", run["status"], *[run[name] for name in _RUN_COUNTS])
-        for month, run in sorted(_run_log(job).items())
-    ]
-    schema = "run_month date, run_type string, status string, " + ", ".join(f"{name} bigint" for name in _RUN_COUNTS)
-    return job.publish(RUN_LOG, spark.createDataFrame(runs, schema).coalesce(1))
+    runs = [{"run_month": month, "run_type": "incremental", **run} for month, run in _run_log(job).items()]
+    run_table = spark.range(0, 1, numPartitions=1).select(F.inline(constant(runs, f"array<struct<{_RUN_SCHEMA}>>")))
+    return job.publish(RUN_LOG, run_table)
 
 
 def _load_month(job: Job, month: str, batch: DataFrame, failed: DataFrame, counts: Mapping[str, int]) -> None:

@@ -17,6 +17,7 @@ from firmweave.plans.job import Job
 from firmweave.session import run_together
 from firmweave.settings import DEFAULTS, Settings
 from firmweave.sources.exports import FILE_FORMATS, read_export
+from firmweave.sources.tables import spread
 from firmweave.sources.warehouse import Snapshot
 from firmweave.sources.workspace import materialize
 
@@ -174,7 +175,7 @@ def cascade_delete_companies(
 def export_and_bulk_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the companies as CSV and as JSON, and bulk-load each export into the table ``imported_companies``."""
     job = Job(spark, data_dir, output_dir)
-    companies = job.stored("companies")
+    companies = spread(job.stored("companies"), "uen")
     folders = run_together(spark, *[partial(job.export, "companies", companies, name) for name in FILE_FORMATS])
     for file_format, folder in zip(FILE_FORMATS, folders):
         imported = read_export(spark, folder, file_format, companies.schema)

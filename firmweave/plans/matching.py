@@ -16,8 +16,9 @@ from firmweave.sources.workspace import materialize
 
 def fuzzy_name_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each record whose name is like an earlier one, the earlier record with the most similar name."""
+    names = materialize(cleaned_records(spark, data_dir, settings).select("record_id", "company_name_normalized"))
     return (
-        matching.with_name_matches(cleaned_records(spark, data_dir, settings), settings)
+        matching.with_name_matches(names, settings)
         .where("name_match IS NOT NULL")
         .selectExpr("record_id", "name_match AS matched_record_id", "name_score AS match_score")
     )
@@ -54,7 +55,7 @@ def dedup_on_exact_keys(spark: SparkSession, data_dir: str, settings: Settings =
 
 def link_records_to_companies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell known companies from new ones, by matching each record against the stored table."""
-    companies = read_table(spark, data_dir, "companies")
+    companies = read_for_parsing(spark, data_dir, "companies")
     return matching.link_to_companies(cleaned_records(spark, data_dir, settings), companies, settings)
 
 

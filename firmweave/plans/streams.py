@@ -73,6 +73,6 @@ def _record_deliveries(job: Job) -> str:
     if location.is_folder():
         return path
     if "record_deliveries" not in job.warehouse.snapshot().tables:
-        pieces = 2 + location.size() // ROW_GROUP_BYTES
+        pieces = max(2 * job.spark.sparkContext.defaultParallelism, location.size() // ROW_GROUP_BYTES)
         job.publish("record_deliveries", job.read("company_records").repartition(pieces, "record_id"))
     return job.warehouse.snapshot().folders("record_deliveries")[0]
