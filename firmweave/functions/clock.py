@@ -27,6 +27,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def hour_start(time: Column) -> Column:
+    """The start of the time's clock hour."""
+    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+
+
 def minute_start(time: Column) -> Column:
     """The start of the time's clock minute."""
     return F.timestamp_add("MINUTE", F.hour(time) * 60 + F.minute(time), time.cast("date").cast("timestamp_ntz"))

@@ -60,11 +60,6 @@ def closest_label(text: Column, labels: Sequence[str], min_score: int) -> Column
     return let(F.split(F.trim(F.regexp_replace(F.lower(text), NON_WORD, " ")), ""), best)
 
 
-def edit_similarity(distance: Column, left: Column, right: Column) -> Column:
-    """One minus the edit distance as a share of the longer text."""
-    return 1 - distance / F.greatest(F.length(left), F.length(right))
-
-
 def padded_words(text: Column) -> Column:
     """The text's words, each with two spaces in front and at least one behind. It contains exactly their trigrams."""
     return F.concat(F.lit("  "), F.array_join(words(text), "  "), F.lit(" "))

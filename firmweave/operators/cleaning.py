@@ -72,8 +72,8 @@ def nameless_records(raw: DataFrame) -> DataFrame:
     return nameless.withColumn("reason", F.lit("no valid company name"))
 
 
-def cleaning_issues(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per lost value: an error for a dropped record, else a warning for each field that was rejected."""
+def with_losses(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every record cleaned, with its ``losses``: an error if it has no name, else a warning per rejected field."""
     named = F.col("company_name").isNotNull()
 
     def issue(field: str, severity: str, lost: Column) -> Column:
@@ -85,7 +85,14 @@ def cleaning_issues(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         for field in REJECTABLE_FIELDS
     ]
     cleaned = clean_fields(raw.withColumn("delivered", F.struct("company_name", *REJECTABLE_FIELDS)), settings)
-    return cleaned.select("record_id", F.inline(F.array_compact(F.array(*issues))), "source_of_data")
+    return cleaned.withColumn("losses", F.array_compact(F.array(*issues))).drop("delivered")
+
+
+def cleaning_issues(cleaned_with_losses: DataFrame) -> DataFrame:
+    """One row per lost value."""
+    # A plain inline would make Spark clean every record a second time, to filter out those without losses first.
+    issues = cleaned_with_losses.select("record_id", F.inline_outer("losses"), "source_of_data")
+    return issues.where("field_name IS NOT NULL")
 
 
 def with_verdicts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

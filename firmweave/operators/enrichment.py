@@ -99,15 +99,15 @@ def call_log(responses: DataFrame) -> DataFrame:
     )
 
 
-def model_usage(responses: DataFrame) -> DataFrame:
-    """Calls, time, tokens, confidence and errors per model and question."""
+def model_usage(responses: DataFrame, *groups: Column | str) -> DataFrame:
+    """Calls, companies, time, tokens, confidence and errors per group of calls. Repeated rows count once."""
     calls = (
         call_log(responses)
         .withColumn("failed", F.col("error_message").isNotNull())
-        .drop("input_text", "output_text", "error_message", "tokens_per_second", "processed_at")
+        .drop("input_text", "output_text", "error_message", "tokens_per_second")
         .distinct()
     )
-    return calls.groupBy("model_name", "prompt_type").agg(
+    return calls.groupBy(*groups).agg(
         F.count("*").alias("calls"),
         F.count_distinct("uen").alias("companies"),
         F.avg("processing_time_ms").alias("avg_time_ms"),

@@ -50,6 +50,7 @@ MARKET_TOTALS = {
     "sources_requiring_review": "count_if(legal_status = 'requires_review')",
     "robots_txt_compliant": "count_if(robots_txt_compliant)",
 }
+AVAILABILITY_TARGET = 0.98
 SCRAPED = "access_method IN ('scraping', 'hybrid')"
 
 
@@ -81,10 +82,15 @@ def assess_sources(sources: DataFrame, visits: DataFrame, markers: Mapping[str,
         *[F.when(F.lower("source_name").contains(marker), name) for name, marker in markers.items()],
         F.when(F.col("source_type") == "directory", "directory").otherwise("other"),
     )
+    obstacles = [
+        F.when(F.col("accessibility") == "inaccessible", "The start page did not answer"),
+        F.when(F.col("robots_txt_status") == "restricted", "The robots file restricts crawlers"),
+    ]
     return (
         probed.join(pages, "visit_id", "left")
         .withColumn("content_structure", F.when(F.expr(SCRAPED), F.col("content_structure")))
         .withColumn("scrapability", F.coalesce("content_structure.scrapability", F.lit("unknown")))
+        .withColumn("technical_challenges", F.array_compact(F.array(*obstacles)))
         .withColumn("insight_group", group)
         .withColumn("advice", constant(GROUP_ADVICE, f"map<string,{_ADVICE_TYPE}>")[F.col("insight_group")])
         .select("*", "advice.*")
@@ -92,6 +98,18 @@ def assess_sources(sources: DataFrame, visits: DataFrame, markers: Mapping[str,
     )
 
 
+def weekly_availability(sources: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per source and week, from Monday, in which its url was visited: how often and how fast it answered."""
+    week_start = F.trunc(F.col("visited_at").cast("date"), "week").alias("week_start")
+    weeks = visits.groupBy("url", week_start).agg(
+        F.count("*").alias("visits"),
+        F.expr("count_if(status_code = 200) / count(*) AS availability"),
+        F.expr("avg(response_ms) FILTER (WHERE status_code = 200) AS avg_response_ms"),
+    )
+    meets_target = (F.col("availability") >= AVAILABILITY_TARGET).alias("meets_target")
+    return sources.join(weeks, "url").select("source_id", *weeks.columns[1:], meets_target)
+
+
 def market_insights(probed: DataFrame) -> DataFrame:
     """Totals over the probed sources, and their number per type and access method."""
     totals = (

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.fields import clean_name, normalize_name
-from firmweave.functions.text import all_matches
 from firmweave.operators.components import connected_components
-from firmweave.operators.name_pairs import MIN_NAME_LENGTH, similar_names, similar_names_between
-from firmweave.operators.skew import lookup
+from firmweave.operators.name_pairs import MIN_NAME_LENGTH, closest_earlier_names, closest_names
+from firmweave.operators.skew import latest, lookup
 from firmweave.settings import DEFAULTS, Settings
 from firmweave.sources.workspace import materialize
 
 EXACT_KEYS = ("uen", "website")
 MATCH_COLUMNS = ("record_id", *EXACT_KEYS, "company_name_normalized")
+# The share of true duplicates that resolution is meant to find.
+DETECTION_TARGET = 0.99
 
 
 def with_name_matches(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,8 +30,12 @@ def with_name_matches(cleaned: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def exact_links(cleaned: DataFrame) -> DataFrame:
     """Per record, ``first_by_uen`` and ``first_by_website``: the earliest record with the value, if it is shared."""
-    no_name_match = {"name_match": F.lit(None).cast("bigint"), "name_score": F.lit(None).cast("double")}
-    return _stored_links(_with_exact_matches(cleaned).withColumns(no_name_match))
+    return _stored_links(without_name_matches(_with_exact_matches(cleaned)))
+
+
+def without_name_matches(links: DataFrame) -> DataFrame:
+    """The links as they would be if no two names were alike."""
+    return links.withColumns({"name_match": F.lit(None).cast("bigint"), "name_score": F.lit(None).cast("double")})
 
 
 def record_links(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,6 +103,31 @@ def first_of_each_entity(cleaned: DataFrame, members: DataFrame) -> DataFrame:
     return cleaned.join(counts.withColumnRenamed("entity_id", "record_id"), "record_id")
 
 
+def agreement(members: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row: how the entities compare with the latest human verdict on each pair of their records."""
+    decided = verdicts.where("is_duplicate IS NOT NULL").selectExpr(
+        "least(left_record_id, right_record_id) AS a",
+        "greatest(left_record_id, right_record_id) AS b",
+        "is_duplicate",
+        "reviewed_at",
+        "review_id",
+    )
+    pairs = latest(decided, ["a", "b"], ["reviewed_at", "review_id"])
+    for side in ("a", "b"):
+        pairs = lookup(pairs, members.toDF(side, f"entity_{side}"), side, "review_id", "inner", like=decided)
+    counts = pairs.selectExpr(
+        "count(*) AS reviewed_pairs",
+        "count_if(is_duplicate AND entity_a = entity_b) AS duplicates_found",
+        "count_if(is_duplicate AND entity_a <> entity_b) AS duplicates_missed",
+        "count_if(NOT is_duplicate AND entity_a = entity_b) AS wrongly_merged",
+    )
+    return counts.selectExpr(
+        "*",
+        "try_divide(duplicates_found, duplicates_found + wrongly_merged) AS merge_precision",
+        "try_divide(duplicates_found, duplicates_found + duplicates_missed) AS detection_rate",
+    ).withColumn("meets_target", F.col("detection_rate") >= DETECTION_TARGET)
+
+
 def link_to_companies(cleaned: DataFrame, companies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Match each record to a stored company by number, website or name, or call it new. Ties go to the lowest uen."""
     records = cleaned.select("record_id", *EXACT_KEYS, F.col("company_name_normalized").alias("name"))
@@ -109,22 +139,19 @@ def link_to_companies(cleaned: DataFrame, companies: DataFrame, settings: Settin
         )
     )
 
-    stored_names = companies.groupBy(normalize_name(clean_name(F.col("company_name"))).alias("name"))
-    pairs = similar_names_between(
-        records.select("name").distinct(), stored_names.agg(F.min("uen").alias("uen")), settings.min_name_score
-    )
-    best = _allowed(pairs, settings).groupBy("a.name").agg(_best("b.uen"))
-    return lookup(records, best, "name", "record_id").select(
+    stored_name = normalize_name(clean_name(F.col("company_name")))
+    known = companies.groupBy(stored_name.alias("name")).agg(F.min("uen").alias("rank"))
+    unmatched = records.select("name").distinct()
+    closest = closest_names(unmatched, known, settings.min_name_score, settings.name_digits_must_match)
+    return lookup(records, closest, "name", "record_id").select(
         "record_id",
         F.when(F.col("by_uen").isNotNull(), "uen_exact")
         .when(F.col("by_website").isNotNull(), "website_exact")
-        .when(F.col("best").isNotNull(), "name_fuzzy")
+        .when(F.col("score").isNotNull(), "name_fuzzy")
         .otherwise("new")
         .alias("match_type"),
-        F.coalesce("by_uen", "by_website", "best.partner").alias("matched_uen"),
-        F.when(F.coalesce("by_uen", "by_website").isNotNull(), 1.0)
-        .otherwise(F.col("best.score") / 100)
-        .alias("match_score"),
+        F.coalesce("by_uen", "by_website", "partner_rank").alias("matched_uen"),
+        F.expr("if(by_uen IS NULL AND by_website IS NULL, score / 100, 1)").alias("match_score"),
     )
 
 
@@ -141,41 +168,22 @@ def _with_exact_matches(cleaned: DataFrame) -> DataFrame:
     return linked
 
 
-def _best_earlier_names(cleaned: DataFrame, settings: Settings) -> DataFrame:
-    """Per distinct name, its ``first_id`` and the ``best`` of the other names that appeared before it."""
-    names = (
-        cleaned.where(F.length("company_name_normalized") >= MIN_NAME_LENGTH)
-        .groupBy(F.col("company_name_normalized").alias("name"))
-        .agg(F.min("record_id").alias("first_id"))
-    )
-    pairs = _allowed(similar_names(names, settings.min_name_score), settings).selectExpr(
-        "greatest(a.first_id, b.first_id) AS first_id", "least(a.first_id, b.first_id) AS earlier_id", "score"
-    )
-    best = pairs.groupBy("first_id").agg(_best("earlier_id"))
-    return names.join(best, "first_id", "left").withColumnRenamed("name", "company_name_normalized")
-
-
 def _with_name_matches(records: DataFrame, cleaned: DataFrame, settings: Settings) -> DataFrame:
+    """Each distinct name is searched for once, ranked by the first record that bears it."""
+    name = F.col("company_name_normalized")
+    named = cleaned.withColumn("name", name)
+    names = named.where(F.length("name") >= MIN_NAME_LENGTH).groupBy("name").agg(F.min("record_id").alias("rank"))
+    closest = closest_earlier_names(names, settings.min_name_score, settings.name_digits_must_match)
+    matched = lookup(records.withColumn("name", name), names.join(closest, "name", "left"), "name", "record_id", like=named)
     # A repeat of a name matches its first bearer, unless an even earlier name is so long and close that it scores 100.
-    repeats = (F.col("record_id") > F.col("first_id")) & ~F.col("best.score").eqNullSafe(100)
-    names = _best_earlier_names(cleaned, settings)
-    return lookup(records, names, "company_name_normalized", "record_id", like=cleaned).select(
+    repeats = (F.col("record_id") > F.col("rank")) & ~F.col("score").eqNullSafe(100)
+    return matched.select(
         *records.columns,
-        F.when(repeats, F.col("first_id")).otherwise(F.col("best.partner")).alias("name_match"),
-        F.when(repeats, 1.0).otherwise(F.col("best.score") / 100).alias("name_score"),
+        F.when(repeats, F.col("rank")).otherwise(F.col("partner_rank")).alias("name_match"),
+        F.when(repeats, 1.0).otherwise(F.col("score") / 100).alias("name_score"),
     )
 
 
 def _stored_links(linked: DataFrame) -> DataFrame:
-    return materialize(linked.select("record_id", "uen", "first_by_uen", "first_by_website", "name_match", "name_score"))
-
-
-def _allowed(pairs: DataFrame, settings: Settings) -> DataFrame:
-    if not settings.name_digits_must_match:
-        return pairs
-    return pairs.where(all_matches(F.col("a.name"), "[0-9]+") == all_matches(F.col("b.name"), "[0-9]+"))
-
-
-def _best(partner: str) -> Column:
-    """The highest score of a group and the lowest partner that has it."""
-    return F.min_by(F.struct("score", F.col(partner).alias("partner")), F.struct(-F.col("score"), partner)).alias("best")
+    links = linked.select("record_id", "uen", "first_by_uen", "first_by_website", "name_match", "name_score")
+    return materialize(links)

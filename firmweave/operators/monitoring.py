@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.clock import seconds_between
+from firmweave.operators.skew import lookup
 from firmweave.operators.timeline import with_neighbour
 from firmweave.sources.logs import log_entries
 from firmweave.sources.workspace import materialize
@@ -113,6 +114,27 @@ def histogram_summaries(lines: DataFrame) -> DataFrame:
     )
 
 
+def histogram_buckets(lines: DataFrame, buckets: int) -> DataFrame:
+    """Per histogram and tag set, the observations in each occupied one of equally wide buckets between its extremes."""
+    series = F.struct("metric_name", "tag_set").alias("series")
+    values = materialize(_observations(lines, "histogram").select(series, "line_id", "value"))
+    ranges = values.groupBy("series").agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    width = (F.col("highest") - F.col("lowest")) / buckets
+    widths_above_lowest = F.coalesce(F.floor(F.try_divide(F.col("value") - F.col("lowest"), width)), F.lit(0))
+    return (
+        lookup(values, ranges, "series", "line_id")
+        .groupBy("series", "lowest", "highest", F.least(widths_above_lowest + 1, F.lit(buckets)).alias("bucket"))
+        .agg(F.count("*").alias("observations"))
+        .select(
+            "series.*",
+            "bucket",
+            (F.col("lowest") + (F.col("bucket") - 1) * width).alias("lower_bound"),
+            (F.col("lowest") + F.col("bucket") * width).alias("upper_bound"),
+            "observations",
+        )
+    )
+
+
 def _observations(lines: DataFrame, *metric_types: str) -> DataFrame:
     return (
         log_entries(lines, "metric_type", "metric_name", "value", "tags")

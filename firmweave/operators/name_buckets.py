@@ -5,9 +5,11 @@ a small part of what a join condition costs per pair, so that only few pairs nee
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from firmweave.functions.similarity import PackedTexts
@@ -15,74 +17,130 @@ from firmweave.functions.similarity import PackedTexts
 # Code points are counted in classes by their last five bits, which keeps the letters a to z apart.
 LETTER_CLASSES = 32
 TALLY_BITS = 4
+# A row's partners are taken in stretches that grow by this factor; each stretch must beat the best of those before.
+FIRST_STRETCH, STRETCH_GROWTH = 64, 4
 # These bound the task's working memory, and keep it in the processor's cache.
 CELLS_PER_STEP = 1 << 15
 PAIRS_PER_STEP = 1 << 16
 
-RowPairs = tuple[np.ndarray, np.ndarray]
-
-
-def score_bucket(bucket: pa.RecordBatch, min_score: int, equal_names: bool) -> Iterator[pa.RecordBatch]:
-    """The pairs of a left and a right row that have the same signature and reach the score."""
-    encoded = bucket["row"].field("name").dictionary_encode()
-    names, name_of = PackedTexts(encoded.dictionary), encoded.indices.to_numpy()
-    lengths, counts = names.lengths, _letter_counts(names)
-    # Two names may differ in this many two-hundredths of their characters.
-    slack = 201 - 2 * min_score
-
-    tallies = np.packbits(np.hstack([counts > seen for seen in range(TALLY_BITS)]), axis=1).view(np.uint64)
-    is_left = bucket["is_left"].to_numpy(zero_copy_only=False)
-    close = _close_rows(bucket["signature"].to_numpy(), is_left, tallies[name_of].T, (lengths * slack)[name_of])
-    for left, right in _in_steps(close):
-        a, b = name_of[left], name_of[right]
-        differing = np.abs(counts.take(a, axis=0) - counts.take(b, axis=0)).sum(axis=1, dtype=np.int32)
-        possible = (200 * differing <= slack * (lengths[a] + lengths[b])) & (equal_names | (a != b))
-        left, right, a, b = left[possible], right[possible], a[possible], b[possible]
-        score = np.rint(200 * names.common_lengths(a, b) / (lengths[a] + lengths[b])).astype(np.int32)
-        left, right, score = (values[score >= min_score] for values in (left, right, score))
-        rows = {"a": bucket["row"].take(left), "b": bucket["row"].take(right)}
-        yield pa.record_batch(rows | {"score": score, "skips": bucket["skips"].take(left)})
-
-
-def _letter_counts(names: PackedTexts) -> np.ndarray:
-    """Per name, its letters in each class. Capping a count only loosens the bounds."""
-    size = len(names.lengths) * LETTER_CLASSES
-    cells = np.repeat(np.arange(0, size, LETTER_CLASSES), names.lengths) + (names.code_points & (LETTER_CLASSES - 1))
-    return np.bincount(cells, minlength=size).clip(max=127).astype(np.int8).reshape(-1, LETTER_CLASSES)
-
-
-def _close_rows(signature: np.ndarray, is_left: np.ndarray, tallies: np.ndarray, slack: np.ndarray) -> Iterator[RowPairs]:
-    """The left and right rows with equal signatures whose letter tallies differ by no more than their slack allows."""
-    in_order = np.argsort(signature)
-    left, right = in_order[is_left[in_order]], in_order[~is_left[in_order]]
-    first = np.searchsorted(signature[right], signature[left], "left")
-    partners = np.searchsorted(signature[right], signature[left], "right") - first
-    left, first, partners = (values[partners > 0] for values in (left, first, partners))
-
-    # Left rows with about equally many partners are handled together, each against a window of the sorted right rows.
-    widths = np.maximum(partners, 1.25 ** np.ceil(np.emath.logn(1.25, partners))).astype(int)
-    padded = [np.pad(values[right], (0, widths.max(initial=0))) for values in (*tallies, slack)]
-    for width in np.unique(widths):
-        windows = [sliding_window_view(values, width) for values in padded]
-        alike = np.flatnonzero(widths == width)
-        for step in np.array_split(alike, 1 + len(alike) * width // CELLS_PER_STEP):
-            low, high, their_slack = (window[first[step]] for window in windows)
-            rows = left[step, None]
-            low ^= tallies[0][rows]
-            high ^= tallies[1][rows]
-            their_slack += slack[rows]
-            differing = np.bitwise_count(low) + np.bitwise_count(high)
-            place, offset = np.divmod(np.flatnonzero(differing * np.int32(200) <= their_slack), width)
-            own = offset < partners[step[place]]
-            yield left[step[place[own]]], right[first[step[place[own]]] + offset[own]]
-
-
-def _in_steps(pairs: Iterator[RowPairs]) -> Iterator[np.ndarray]:
-    """The same pairs, regrouped into steps of about ``PAIRS_PER_STEP``."""
-    waiting = np.empty((2, 0), int)
-    for found in pairs:
-        waiting = np.hstack([waiting, found])
-        while waiting.shape[1] >= PAIRS_PER_STEP:
-            step, waiting = np.hsplit(waiting, [PAIRS_PER_STEP])
-            yield step
-    yield waiting
+
+class Search(NamedTuple):
+    """What a row looks for among its partners."""
+
+    min_score: int
+    lower_ranks_only: bool
+    best_only: bool
+
+
+def search_bucket(bucket: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]:
+    """For each row that seeks, the partners that reach the score, or only the best one with the lowest rank."""
+    bucket, first, counts = _partner_ranges(bucket, search.lower_ranks_only)
+    names, size = _Names(bucket["name"]), bucket.num_rows
+
+    def found(rows: np.ndarray, partners: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        own = {column: bucket[column].take(rows) for column in ("name", "skips")}
+        theirs = {"partner": bucket["name"].take(partners), "partner_rank": bucket["rank"].take(partners)}
+        return pa.record_batch(own | theirs | {"score": scores.astype(np.int32)})
+
+    # A partner's merit is its score, then the earliness of its place.
+    merit = np.zeros(size, np.int64)
+    needed = np.full(size, search.min_score, np.int32)
+    # Partners with fewer skips than a row's signature allows for are found by another row, so it need not beat this.
+    ceiling = np.rint(200 * names.lengths / (2 * names.lengths + bucket["skips"].to_numpy()))
+    start, stop = 0, FIRST_STRETCH
+    while (seekers := np.flatnonzero((counts > start) & (needed <= ceiling))).size:
+        close = names.close_pairs(seekers, first[seekers] + start, np.minimum(counts[seekers], stop) - start, needed)
+        for rows, partners in _in_steps(close):
+            rows, partners, scores = names.reaching(rows, partners, needed, allow_equal=not search.lower_ranks_only)
+            if search.best_only:
+                np.maximum.at(merit, rows, scores * size + size - 1 - partners)
+            else:
+                yield found(rows, partners, scores)
+        needed = np.maximum(needed, merit // size + 1).astype(np.int32)
+        start, stop = stop, stop * STRETCH_GROWTH
+    matched = np.flatnonzero(merit)
+    yield found(matched, size - 1 - merit[matched] % size, merit[matched] // size)
+
+
+def _partner_ranges(bucket: pa.RecordBatch, lower_ranks_only: bool) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The rows sorted by signature, side and rank, and for each the place of its first partner and their number."""
+    signature = np.unique(bucket["signature"].to_numpy(), return_inverse=True)[1]
+    group = 2 * signature + np.asarray(bucket["is_left"])
+    rank = pc.rank(bucket["rank"], tiebreaker="dense").to_numpy().astype(np.int64)
+    ranks = rank.max() + 1
+    order = np.argsort(group * ranks + rank)
+    bucket, group, rank = bucket.take(order), group[order], rank[order]
+    places, other_side = group * ranks + rank, (group ^ 1) * ranks
+    first = np.searchsorted(places, other_side)
+    end = np.searchsorted(places, other_side + (rank if lower_ranks_only else ranks - 1), "right")
+    return bucket, first, (end - first) * np.asarray(bucket["seeks"])
+
+
+class _Names:
+    """The names of a bucket's rows, with their lengths and letter counts."""
+
+    def __init__(self, names: pa.Array):
+        encoded = names.dictionary_encode()
+        self._texts, self._text_of = PackedTexts(encoded.dictionary), encoded.indices.to_numpy()
+        cell_count = len(encoded.dictionary) * LETTER_CLASSES
+        cells = np.repeat(np.arange(0, cell_count, LETTER_CLASSES), self._texts.lengths)
+        cells += self._texts.code_points & (LETTER_CLASSES - 1)
+        # Capping a count only loosens the bounds. The tallies hold the counts in unary, in two 64-bit words.
+        letters = np.bincount(cells, minlength=cell_count).clip(max=127).astype(np.int8).reshape(-1, LETTER_CLASSES)
+        tallies = np.packbits(np.hstack([letters > seen for seen in range(TALLY_BITS)]), axis=1).view(np.uint64)
+        self._letters, self.lengths = letters[self._text_of], self._texts.lengths[self._text_of]
+        self._sketch = [np.pad(values, (0, len(names))) for values in (*tallies[self._text_of].T, self.lengths)]
+
+    def close_pairs(
+        self, seekers: np.ndarray, first: np.ndarray, counts: np.ndarray, needed: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The seekers and partners whose tallies still allow the needed score.
+
+        Seekers with about equally many partners are handled together, each against a window of the sorted rows.
+        """
+        widths = np.maximum(counts, 1.25 ** np.ceil(np.log(counts) / np.log(1.25))).astype(int)
+        for width in np.unique(widths):
+            windows = [sliding_window_view(values, width) for values in self._sketch]
+            alike = np.flatnonzero(widths == width)
+            for step in np.array_split(alike, 1 + len(alike) * width // CELLS_PER_STEP):
+                rows, starts = seekers[step], first[step]
+                low, high, allowed = (window[starts] for window in windows)
+                own_low, own_high, own_length = (values[rows, None] for values in self._sketch)
+                allowed += own_length
+                allowed *= _slack(needed[rows, None])
+                differing = np.bitwise_count(low ^ own_low) + np.bitwise_count(high ^ own_high)
+                line, offset = np.divmod(np.flatnonzero(differing * np.int32(200) <= allowed), width)
+                yield np.stack([rows[line], starts[line] + offset])[:, offset < counts[step[line]]]
+
+    def reaching(
+        self, rows: np.ndarray, partners: np.ndarray, needed: np.ndarray, allow_equal: bool
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the pairs that reach the needed score, with their scores."""
+        total = self.lengths[rows] + self.lengths[partners]
+        differing = np.abs(self._letters.take(rows, axis=0) - self._letters.take(partners, axis=0)).sum(axis=1)
+        possible = 200 * differing <= _slack(needed[rows]) * total
+        if not allow_equal:
+            possible &= self._text_of[rows] != self._text_of[partners]
+        rows, partners = rows[possible], partners[possible]
+        common = self._texts.common_lengths(self._text_of[rows], self._text_of[partners])
+        scores = np.rint(200 * common / total[possible]).astype(np.int64)
+        reached = scores >= needed[rows]
+        return rows[reached], partners[reached], scores[reached]
+
+
+def _slack(score: np.ndarray) -> np.ndarray:
+    """In how many two-hundredths of their characters two names with that score can differ."""
+    return 201 - 2 * score
+
+
+def _in_steps(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same pairs, gathered into steps of about ``PAIRS_PER_STEP``."""
+    waiting, size = [], 0
+    for more in pairs:
+        waiting.append(more)
+        size += more.shape[1]
+        if size >= PAIRS_PER_STEP:
+            yield np.hstack(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield np.hstack(waiting)

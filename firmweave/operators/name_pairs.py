@@ -1,4 +1,4 @@
-"""Find every pair of similar names without comparing all pairs.
+"""Find similar names, missing none, without comparing all pairs.
 
 Write two names under each other so that their longest common subsequence lines up. Each column then holds either a
 shared character or a *skip*, a character that only one name has. A high score leaves room for only a few skips, so
@@ -9,7 +9,7 @@ Each name therefore emits one *signature* per way of dividing the skips: the two
 Names that reach the score always share a signature, so shuffling by signature brings every such pair together.
 Signatures that many names share are cut into tiles, and each task scores the names that meet in it.
 
-All functions take tables with one row per ``name``, and return pairs of their rows as the structs ``a`` and ``b``.
+All functions take tables with one row per ``name``.
 """
 
 import math
@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.functions.similarity import edit_similarity
-from firmweave.operators.name_buckets import score_bucket
+from firmweave.operators.name_buckets import Search, search_bucket
 from firmweave.operators.skew import TILE_ROWS, with_tiles
 from firmweave.session import shuffle_partitions
 from firmweave.sources.tables import spread
@@ -37,18 +36,33 @@ SAMPLE_PAIRS = 2000
 TARGET_RECALL = 0.97
 
 
-def similar_names(names: DataFrame, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each pair of different names that reaches the score, once, with its ``score``. The name of ``a`` sorts first."""
+def closest_earlier_names(
+    names: DataFrame, min_score: int, same_digits: bool = False, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """For each name that has one, the ``score`` and ``partner_rank`` of the most similar name with a lower ``rank``.
+
+    Ties go to the lowest rank. Tasks pass on only a name's best partner, so many names that are all alike never turn
+    into all their pairs. With ``same_digits``, only names that hold the same numbers are compared.
+    """
     names, count = _comparable(names)
-    return _pairs_within(_signatures(names, min_score), count, min_score, tile_rows).drop("skips")
+    search = Search(min_score, lower_ranks_only=True, best_only=True)
+    return _best(_meet(_on_both_sides(_signatures(names, min_score, same_digits)), count, search, tile_rows))
+
+
+def closest_names(
+    names: DataFrame, known: DataFrame, min_score: int, same_digits: bool = False, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Like :func:`closest_earlier_names`, but choosing among all the ``known`` names, equal ones included."""
+    known = known.withColumn("is_left", F.lit(False))
+    both, count = _comparable(known.unionByName(names.withColumn("is_left", F.lit(True)), allowMissingColumns=True))
+    signatures = _signatures(both, min_score, same_digits).withColumn("seeks", F.col("is_left"))
+    return _best(_meet(signatures, count, Search(min_score, lower_ranks_only=False, best_only=True), tile_rows))
 
 
-def similar_names_between(left: DataFrame, right: DataFrame, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Like :func:`similar_names`, with ``a`` from one table and ``b`` from the other. Equal names pair up too."""
-    both = left.withColumn("is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
-    names, count = _comparable(both.fillna({"is_left": False}))
-    signatures = _signatures(names, min_score).withColumn("is_left", F.col("row.is_left"))
-    return _meet(signatures, count, min_score, tile_rows).drop("skips").distinct()
+def similar_names(names: DataFrame, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each pair of different names that reaches the score: ``name_a``, the later ``name_b`` and their ``score``."""
+    names, count = _comparable(names)
+    return _all_pairs(_signatures(names, min_score), count, min_score, tile_rows).drop("skips")
 
 
 def names_within_edits(names: DataFrame, min_percent: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -57,37 +71,36 @@ def names_within_edits(names: DataFrame, min_percent: int, tile_rows: int = TILE
     An edit costs each name at most one skip, so these pairs reach that score too and need only some of its signatures.
     """
     names, count = _comparable(names)
-    few_skips = f"100 * greatest(own, other) <= {100 - min_percent} * (length(row.name) + greatest(other - own, 0))"
-    a, b = F.col("a.name"), F.col("b.name")
-    most_edits = F.floor(F.greatest(F.length(a), F.length(b)) * (100 - min_percent) / 100).cast("int")
+    few_skips = f"100 * greatest(own, other) <= {100 - min_percent} * (length(name) + greatest(other - own, 0))"
+    longer = F.greatest(F.length("name_a"), F.length("name_b"))
     return (
-        _pairs_within(_signatures(names, min_percent).where(few_skips), count, min_percent, tile_rows)
-        .select("a", "b", F.call_function("levenshtein", a, b, most_edits).alias("distance"))
-        .where("distance >= 0")
-        .withColumn("similarity", edit_similarity(F.col("distance"), a, b))
+        _all_pairs(_signatures(names, min_percent).where(few_skips), count, min_percent, tile_rows)
+        .select("name_a", "name_b", F.levenshtein("name_a", "name_b").alias("distance"))
+        .where(100 * F.col("distance") <= (100 - min_percent) * longer)
+        .withColumn("similarity", 1 - F.col("distance") / longer)
     )
 
 
 def nearly_all_similar_names(
     names: DataFrame, min_score: int, recall: float = TARGET_RECALL, sample_pairs: int = SAMPLE_PAIRS
 ) -> DataFrame:
-    """About the share ``recall`` of :func:`similar_names`, each pair with its exact score, at a fraction of the cost.
+    """About the share ``recall`` of :func:`similar_names`, each pair with its exact score, for less work.
 
-    Signatures that allow for many skips make up most of the work but add few pairs. A complete search in a sample,
-    which grows with the square root of the input, measures how many skips the recall needs. All names are then
-    searched with those signatures only.
+    Signatures that allow for many skips cost much but add few pairs. A complete search in a sample, which grows with
+    the square root of the input, measures how many skips the recall needs. All names are then searched with those
+    signatures only.
     """
     names, count = _comparable(names)
     signatures = _signatures(names, min_score)
     if count > sample_pairs:
         sample_size = math.isqrt(sample_pairs * count)
         sample = names.where(F.pmod(F.xxhash64("name"), F.lit(count)) < sample_size)
-        sampled_pairs = _pairs_within(_signatures(sample, min_score), sample_size, min_score, TILE_ROWS)
+        sampled_pairs = _all_pairs(_signatures(sample, min_score), sample_size, min_score, TILE_ROWS)
         found = dict(sorted(sampled_pairs.groupBy("skips").count().collect()))
         if (total := sum(found.values())) >= sample_pairs / 10:
             needed = next(skips for skips, pairs in zip(found, accumulate(found.values())) if pairs >= recall * total)
             signatures = signatures.where(f"own <= {needed} AND own + other <= {needed}")
-    return _pairs_within(signatures, count, min_score, TILE_ROWS).drop("skips")
+    return _all_pairs(signatures, count, min_score, TILE_ROWS).drop("skips")
 
 
 def _comparable(names: DataFrame) -> tuple[DataFrame, int]:
@@ -96,54 +109,68 @@ def _comparable(names: DataFrame) -> tuple[DataFrame, int]:
     return spread(names, "name"), names.count()
 
 
-def _signatures(names: DataFrame, min_score: int) -> DataFrame:
-    """Each name's ``row`` once per division of the skips into its ``own`` and the ``other`` name's, with the ``chunk``."""
+def _signatures(names: DataFrame, min_score: int, same_digits: bool = False) -> DataFrame:
+    """Each name once per division of the skips into its ``own`` and the ``other`` name's, with the ``chunk``."""
     # The score is reached only if own_cost * own skips + other_cost * other skips <= the name's budget.
     other_cost = 2 * min_score - 1
     own_cost = 400 - other_cost
-    budget = f"{own_cost - other_cost} * length(row.name)"
+    budget = f"{own_cost - other_cost} * length(name)"
     width = own_cost // (own_cost - other_cost)
     return (
-        names.select(F.struct(*names.columns).alias("row"))
+        names.withColumn("digits", F.expr("regexp_extract_all(name, '[0-9]+', 0)" if same_digits else "NULL"))
         .withColumn("own", F.expr(f"explode(sequence(0, int({budget} / {own_cost})))"))
         .withColumn("other", F.expr(f"explode(sequence(0, int(({budget} - {own_cost} * own) / {other_cost})))"))
-        .withColumn("chunk", F.expr(f"substring(row.name, {width} * (own + other) - other + 1, {width})"))
+        .withColumn("chunk", F.expr(f"substring(name, {width} * (own + other) - other + 1, {width})"))
     )
 
 
-def _pairs_within(signatures: DataFrame, name_count: int, min_score: int, tile_rows: int) -> DataFrame:
-    """The distinct pairs among one table's names, with the fewest ``skips`` of the signatures that found them."""
-    # Of two names, the one with more skips plays the left side; where they have equally many, each plays both.
-    sides = "explode(if(own = other, array(true, false), array(own > other)))"
-    return (
-        _meet(signatures.withColumn("is_left", F.expr(sides)), name_count, min_score, tile_rows, equal_names=False)
-        .selectExpr("if(a.name < b.name, a, b) AS a", "if(a.name < b.name, b, a) AS b", "score", "skips")
-        .groupBy("a", "b", "score")
-        .agg(F.min("skips").alias("skips"))
-    )
+def _on_both_sides(signatures: DataFrame) -> DataFrame:
+    """Sides for a search within one table: the name with more skips is the left one, and either may be the seeker.
+
+    Where both have equally many, each name stands on both sides and seeks only from the left.
+    """
+    sides = F.expr("explode(if(own = other, array(true, false), array(own > other)))")
+    return signatures.withColumn("is_left", sides).withColumn("seeks", F.expr("is_left OR own <> other"))
 
 
-def _meet(signatures: DataFrame, name_count: int, min_score: int, tile_rows: int, equal_names: bool = True) -> DataFrame:
-    """The left and right rows that reach the score, once for each signature that they share."""
+def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int) -> DataFrame:
+    """What each row that ``seeks`` finds among the rows of the other side that have its signature."""
     signed = signatures.selectExpr(
-        "xxhash64(if(is_left, own, other), if(is_left, other, own), chunk) AS signature",
+        "xxhash64(if(is_left, own, other), if(is_left, other, own), chunk, digits) AS signature",
         "own + other AS skips",
         "is_left",
-        "row",
+        "seeks",
+        "name",
+        "rank",
     )
     if name_count > tile_rows:
-        signed = with_tiles(signed, "signature", "is_left", "row", tile_rows)
+        signed = with_tiles(signed, "signature", "is_left", "name", tile_rows)
         signed = signed.withColumn("signature", F.xxhash64("signature", "tile")).drop("tile")
     partitions = shuffle_partitions(signed.sparkSession)
     buckets = partitions * (1 + name_count // (partitions * NAMES_PER_BUCKET))
-    row_type = signed.schema["row"].dataType.simpleString()
+    found = f"name string, skips int, partner string, partner_rank {dict(signed.dtypes)['rank']}, score int"
 
-    def score(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return score_bucket(pa.concat_batches(list(bucket)), min_score, equal_names)
+    def run_search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return search_bucket(pa.concat_batches(list(bucket)), search)
 
     return (
         signed.withColumn("bucket", F.pmod("signature", F.lit(buckets)).cast("int"))
         .repartitionById(partitions, "bucket")
         .groupBy("bucket")
-        .applyInArrow(score, f"a {row_type}, b {row_type}, score int, skips int")
+        .applyInArrow(run_search, found)
+    )
+
+
+def _best(found: DataFrame) -> DataFrame:
+    partner = F.min_by("partner_rank", F.struct(-F.col("score"), "partner_rank"))
+    return found.groupBy("name").agg(F.max("score").alias("score"), partner.alias("partner_rank"))
+
+
+def _all_pairs(signatures: DataFrame, name_count: int, min_score: int, tile_rows: int) -> DataFrame:
+    """The distinct pairs among one table's names, with the fewest ``skips`` of the signatures that found them."""
+    ranked = _on_both_sides(signatures).withColumn("rank", F.xxhash64("name"))
+    return (
+        _meet(ranked, name_count, Search(min_score, lower_ranks_only=True, best_only=False), tile_rows)
+        .groupBy(F.least("name", "partner").alias("name_a"), F.greatest("name", "partner").alias("name_b"), "score")
+        .agg(F.min("skips").alias("skips"))
     )

@@ -30,8 +30,9 @@ VISIT_SLICE_SECONDS = 3600
 
 
 def page_facts(visits: DataFrame, hosts: SocialHosts) -> DataFrame:
-    """For each good visit, the social links, e-mail, phone and description on its page."""
-    pages = visits.where(GOOD_VISIT).withColumn("markup", markup.markup(F.col("html")))
+    """For each visit, the social links, e-mail, phone and description on its page; all null unless the visit was good."""
+    pages = visits.withColumn("html", F.expr(f"if({GOOD_VISIT}, html, NULL)"))
+    pages = pages.withColumn("markup", markup.markup(F.col("html")))
     for step in _fact_steps(hosts):
         pages = pages.withColumns(step)
     return pages.select("visit_id", "url", *FACTS)
@@ -53,11 +54,11 @@ def page_structure(visits: DataFrame) -> DataFrame:
 
 def with_scraped_facts(cleaned: DataFrame, visits: DataFrame, hosts: SocialHosts) -> DataFrame:
     """The records with whatever the latest visit to their website found written over their own values."""
-    newest = latest(visits.select("url", *VISIT_ORDER), ["url"], VISIT_ORDER).select("url", "visit_id")
+    newest = latest(visits.select("url", *VISIT_ORDER), ["url"], VISIT_ORDER)
     facts = page_facts(visits.join(newest, "visit_id", "left_semi"), hosts)
-    found = newest.join(facts.select("visit_id", F.struct(*FACTS).alias("found")), "visit_id", "left")
+    found = facts.select(F.col("url").alias("website"), "visit_id", F.struct(*FACTS).alias("found"))
     return (
-        lookup(cleaned, found.withColumnRenamed("url", "website"), "website", "record_id")
+        lookup(cleaned, found, "website", "record_id")
         .withColumns({name: F.coalesce(f"found.{name}", name) for name in FACTS})
         .select(*cleaned.columns, "visit_id")
     )

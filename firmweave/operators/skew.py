@@ -12,7 +12,7 @@ from firmweave.sources.tables import input_bytes
 from firmweave.sources.workspace import materialize
 
 # An input of this size fits into one task, so none of its keys can be too large.
-ONE_TASK_BYTES = 32 << 20
+ONE_TASK_BYTES = 8 << 20
 KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 10
 PIECES_PER_PARTITION = 32

@@ -97,4 +97,5 @@ def cleaning_issue_log(
 ) -> DataFrame:
     """Write every raw value that cleaning threw away, with its severity."""
     job = Job(spark, data_dir, output_dir)
-    return job.publish("cleaning_issues", cleaning.cleaning_issues(job.read_for_parsing("company_records"), settings))
+    records = cleaning.with_losses(job.read_for_parsing("company_records"), settings)
+    return job.publish("cleaning_issues", cleaning.cleaning_issues(records))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmweave.domain import LIST_FIELDS
 from firmweave.functions.categories import industry_from_cues
-from firmweave.functions.clock import moment
+from firmweave.functions.clock import hour_start, moment
 from firmweave.operators import enrichment
 from firmweave.operators.inference import LanguageModel, ask_model
 from firmweave.operators.ordering import highest_id, with_new_ids
@@ -102,7 +102,13 @@ def llm_processing_log(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def llm_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, time, tokens, confidence and errors per model and kind of question."""
-    return enrichment.model_usage(_responses(spark, data_dir))
+    return enrichment.model_usage(_responses(spark, data_dir), "model_name", "prompt_type")
+
+
+def llm_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures per model and clock hour, which show how many companies a model gets through and when it fails."""
+    hour = hour_start(F.col("processed_at")).alias("hour_start")
+    return enrichment.model_usage(_responses(spark, data_dir), "model_name", hour)
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

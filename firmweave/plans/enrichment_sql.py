@@ -132,10 +132,10 @@ CALL_LOG = query(
     """SELECT response_id, uen, model_name, prompt_type, confidence_score, tokens_used, processing_time_ms,
         tokens_per_second, processed_at FROM calls""",
 )
-MODEL_USAGE = query(
-    _CALLS,
-    """SELECT model_name, prompt_type, count(*) AS calls, count(DISTINCT uen) AS companies,
-        avg(processing_time_ms) AS avg_time_ms, sum(tokens_used)::BIGINT AS total_tokens,
-        avg(confidence_score) AS avg_confidence, count(error_message) / count(*) AS error_rate
-    FROM calls GROUP BY ALL""",
-)
+_USAGE = """
+    count(*) AS calls, count(DISTINCT uen) AS companies, avg(processing_time_ms) AS avg_time_ms,
+    sum(tokens_used)::BIGINT AS total_tokens, avg(confidence_score) AS avg_confidence,
+    count(error_message) / count(*) AS error_rate
+    FROM calls GROUP BY ALL"""
+MODEL_USAGE = query(_CALLS, f"SELECT model_name, prompt_type, {_USAGE}")
+HOURLY_USAGE = query(_CALLS, f"SELECT model_name, date_trunc('hour', processed_at) AS hour_start, {_USAGE}")

@@ -49,5 +49,12 @@ def metric_percentiles(spark: SparkSession, data_dir: str, log_folder: str | Non
     return monitoring.histogram_summaries(_lines(spark, data_dir, log_folder))
 
 
+def metric_histogram_buckets(
+    spark: SparkSession, data_dir: str, log_folder: str | None = None, buckets: int = 10
+) -> DataFrame:
+    """The shape of each histogram metric, as exact counts in equally wide buckets."""
+    return monitoring.histogram_buckets(_lines(spark, data_dir, log_folder), buckets)
+
+
 def _lines(spark: SparkSession, data_dir: str, log_folder: str | None) -> DataFrame:
     return read_log_files(spark, log_folder) if log_folder else read_for_parsing(spark, data_dir, "log_lines")

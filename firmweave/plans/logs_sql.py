@@ -67,6 +67,15 @@ COUNTERS_AND_GAUGES = query(
         max(logged_at) AS last_logged_at
     FROM observations WHERE metric_type IN ('counter', 'gauge') GROUP BY metric_type, metric_name, tag_set""",
 )
+HISTOGRAM_BUCKETS = query(
+    _OBSERVATIONS,
+    """ranged AS (
+        SELECT *, min(value) OVER series AS lowest, (max(value) OVER series - lowest) / 10 AS width
+        FROM observations WHERE metric_type = 'histogram' WINDOW series AS (PARTITION BY metric_name, tag_set))""",
+    """SELECT metric_name, tag_set, if(width = 0, 1, least(floor((value - lowest) / width) + 1, 10))::BIGINT AS bucket,
+        lowest + (bucket - 1) * width AS lower_bound, lowest + bucket * width AS upper_bound, count(*) AS observations
+    FROM ranged GROUP BY metric_name, tag_set, bucket, lowest, width""",
+)
 HISTOGRAM_VALUES = query(
     _OBSERVATIONS,
     """SELECT metric_name, tag_set, list(value ORDER BY value) AS sorted_values

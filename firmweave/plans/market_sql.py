@@ -24,6 +24,11 @@ MARKET_TOTALS = query(
     UNION ALL SELECT 'source_type', source_type, count(*) FROM data_sources GROUP BY source_type
     UNION ALL SELECT 'access_method', access_method, count(*) FROM data_sources GROUP BY access_method""",
 )
+WEEKLY_AVAILABILITY = """
+    SELECT source_id, date_trunc('week', visited_at)::DATE AS week_start, count(*) AS visits,
+        avg(if(status_code = 200, 1, 0)) AS availability, avg(response_ms) FILTER (status_code = 200) AS avg_response_ms,
+        availability >= 0.98 AS meets_target
+    FROM data_sources JOIN site_visits USING (url) GROUP BY source_id, week_start"""
 PLANNED_COVERAGE = """
     SELECT field_name, len(names)::INT AS sources, names[1] AS primary_source,
         (SELECT coalesce(sum(estimated_coverage), 0) FROM data_sources WHERE list_contains(names, source_name))::BIGINT

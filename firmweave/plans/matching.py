@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.operators import matching, name_pairs
-from firmweave.operators.cleaning import cleaning_issues
+from firmweave.operators.cleaning import cleaning_issues, with_losses
 from firmweave.operators.merging import golden_records
+from firmweave.operators.skew import lookup
 from firmweave.operators.trigram_pairs import similar_companies
 from firmweave.plans.cleaning import cleaned_records
 from firmweave.plans.job import Job
@@ -61,18 +62,24 @@ def link_records_to_companies(spark: SparkSession, data_dir: str, settings: Sett
 
 def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:
     """The pairs of names that are only a few edits apart, as likely misspellings, with their numbers of records."""
-    names = _names(spark, data_dir).groupBy("name").agg(F.count("*").alias("records"))
-    return name_pairs.names_within_edits(names, min_percent).selectExpr(
-        "a.name AS name_a", "b.name AS name_b", "distance", "similarity", "a.records AS records_a", "b.records AS records_b"
-    )
+    names = materialize(_names(spark, data_dir).groupBy("name").count())
+    pairs = counted = materialize(name_pairs.names_within_edits(names, min_percent))
+    for side, other in (("a", "b"), ("b", "a")):
+        counts = names.toDF(f"name_{side}", f"records_{side}")
+        counted = lookup(counted, counts, f"name_{side}", f"name_{other}", like=pairs)
+    return counted.select(*pairs.columns, "records_a", "records_b")
+
+
+def similar_name_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every pair of different names that reaches the minimum score, for choosing that score or reviewing matches."""
+    return name_pairs.similar_names(_names(spark, data_dir).distinct(), settings.min_name_score)
 
 
 def approx_name_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, recall: float = name_pairs.TARGET_RECALL
 ) -> DataFrame:
     """Nearly all pairs of similar names with their exact scores, for inputs too large for the complete search."""
-    pairs = name_pairs.nearly_all_similar_names(_names(spark, data_dir).distinct(), settings.min_name_score, recall)
-    return pairs.selectExpr("a.name AS name_a", "b.name AS name_b", "score")
+    return name_pairs.nearly_all_similar_names(_names(spark, data_dir).distinct(), settings.min_name_score, recall)
 
 
 def trigram_similar_companies(spark: SparkSession, data_dir: str, min_percent: int = 70) -> DataFrame:
@@ -80,10 +87,24 @@ def trigram_similar_companies(spark: SparkSession, data_dir: str, min_percent: i
     return similar_companies(read_table(spark, data_dir, "companies"), min_percent)
 
 
+def duplicate_detection_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How well entity resolution agrees with the human verdicts, with name matching and on exact keys alone."""
+    links = matching.record_links(_match_keys(spark, data_dir, settings), settings)
+    verdicts = read_table(spark, data_dir, "match_reviews")
+    methods = {"exact_keys": matching.without_name_matches(links), "keys_and_names": links}
+    exact, with_names = (
+        matching.agreement(matching.entity_members(own_links), verdicts).select(F.lit(method).alias("method"), "*")
+        for method, own_links in methods.items()
+    )
+    return exact.union(with_names)
+
+
 def processing_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Totals of the processing stage: records kept, duplicates by kind of match and issues by severity."""
-    links = matching.record_links(_match_keys(spark, data_dir, settings), settings)
-    return processing_totals(links, cleaning_issues(read_for_parsing(spark, data_dir, "company_records"), settings))
+    records = with_losses(read_for_parsing(spark, data_dir, "company_records"), settings)
+    records = materialize(records.select(*matching.MATCH_COLUMNS, "source_of_data", "losses"))
+    links = matching.record_links(records.where("company_name_normalized IS NOT NULL"), settings)
+    return processing_totals(links, cleaning_issues(records))
 
 
 def processing_totals(links: DataFrame, issues: DataFrame) -> DataFrame:

@@ -164,3 +164,19 @@ PROCESSING_TOTALS = query(
     UNION ALL SELECT 'duplicates_found', coalesce(match_type, 'all'), count(*) FROM matches GROUP BY ROLLUP (match_type)
     UNION ALL SELECT 'quality_issues', coalesce(severity, 'all'), count(*) FROM lost_values GROUP BY ROLLUP (severity)""",
 )
+
+_VERDICTS = """
+    verdicts AS (
+        SELECT * FROM match_reviews WHERE is_duplicate IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY list_sort([left_record_id, right_record_id])
+                                   ORDER BY reviewed_at DESC NULLS LAST, review_id DESC) = 1)"""
+_AGREEMENT = """
+    count(*) AS reviewed_pairs, count(*) FILTER (is_duplicate AND l.entity_id = r.entity_id) AS duplicates_found,
+    count(*) FILTER (is_duplicate) - duplicates_found AS duplicates_missed,
+    count(*) FILTER (l.entity_id = r.entity_id) - duplicates_found AS wrongly_merged,
+    avg(is_duplicate::INT) FILTER (l.entity_id = r.entity_id) AS merge_precision,
+    avg((l.entity_id = r.entity_id)::INT) FILTER (is_duplicate) AS detection_rate, detection_rate >= 0.99 AS meets_target
+    FROM verdicts JOIN members l ON l.record_id = left_record_id JOIN members r ON r.record_id = right_record_id"""
+AGREEMENT_WITH_VERDICTS = f"""
+    ({query(CLEANED, _FIRSTS, _components(_EXACT_EDGES), _VERDICTS, f"SELECT 'exact_keys' AS method, {_AGREEMENT}")})
+    UNION ALL ({query(CLEANED, MERGING, _VERDICTS, f"SELECT 'keys_and_names', {_AGREEMENT}")})"""

@@ -56,7 +56,7 @@ def stream_company_upsert(
     """The company table after cleaning and upserting the records batch by batch, in at least two batches."""
     job = Job(spark, data_dir, output_dir)
     folder = _record_deliveries(job)
-    half = math.ceil(len(spark.read.schema("record_id bigint").parquet(folder).inputFiles()) / 2)
+    half = math.ceil(Location(spark, f"{folder}/[^._]*").count() / 2)
     records = read_stream(spark, folder, "company_records", max(1, min(files_per_batch, half)))
     await_all(companies.upsert_records(records, job.stored("companies"), job.warehouse, settings))
     return companies.live_companies(job.warehouse)

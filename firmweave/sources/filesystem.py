@@ -23,14 +23,12 @@ class Location:
         return self._files.getFileStatus(self._path).isDirectory()
 
     def size(self) -> int:
-        """The bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
-    def names(self) -> list[str]:
-        """The sorted names in the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        """The bytes in the file."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def count(self) -> int:
+        """The number of files that match the path as a glob pattern."""
+        return len(self._files.globStatus(self._path) or [])
 
     def read_text(self) -> str:
         """The file's UTF-8 text."""

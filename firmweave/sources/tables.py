@@ -38,18 +38,15 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal out rows whose files have too few row groups to keep the cores busy. Larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
-    if len(rows.inputFiles()) + size / ROW_GROUP_BYTES > cores / 2 or size < 2 * MIN_TASK_BYTES:
-        return rows
-    return rows.repartition(min(cores, int(size // MIN_TASK_BYTES)), by)
+    sizes = _file_sizes(rows)
+    tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
+    row_groups = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
+    return rows.repartition(tasks, by) if sizes and tasks >= 2 * row_groups else rows
 
 
 def input_bytes(rows: DataFrame) -> float:
     """The size of the files behind the rows; infinite if there are many, or if the rows don't come from files."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MAX_MEASURED_FILES:
-        return math.inf
-    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+    return sum(_file_sizes(rows)) or math.inf
 
 
 def check_readable(spark: SparkSession, data_dir: str, table: str) -> None:
@@ -67,3 +64,11 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame], par
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(text, args=dict(parameters))
+
+
+def _file_sizes(rows: DataFrame) -> list[int]:
+    # DataFrame.inputFiles would fetch every name, one call each, before their number is known.
+    files = rows._jdf.inputFiles()
+    if len(files) > MAX_MEASURED_FILES:
+        return []
+    return [Location(rows.sparkSession, unquote(file)).size() for file in files]

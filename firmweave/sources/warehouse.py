@@ -6,6 +6,7 @@ One job writes to a warehouse at a time; a commit fails if another has come in b
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -65,11 +66,13 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The state after the latest commit."""
-        commits = [name for name in Location(self.spark, f"{self.root}/_commits").names() if name.endswith(".json")]
-        if not commits:
-            return Snapshot(self.spark, self.root, version=0, tables={}, marks={})
-        manifest = json.loads(Location(self.spark, f"{self.root}/_commits/{commits[-1]}").read_text())
-        return Snapshot(self.spark, self.root, **manifest)
+        # Commits are numbered without gaps, so the last one is found by bisection instead of listing them all.
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=lambda version: not self._manifest(version).exists())
+        manifest = json.loads(self._manifest(version).read_text()) if version else {"tables": {}, "marks": {}}
+        return Snapshot(self.spark, self.root, version, **manifest)
 
     def read(self, table: str) -> DataFrame:
         """The table's committed rows."""
@@ -80,11 +83,13 @@ class Warehouse:
         """Commit everything written inside the block at once, or nothing if the block fails."""
         draft = self.snapshot()
         yield draft
-        manifest = {"version": draft.version + 1, "tables": draft.tables, "marks": draft.marks}
-        Location(self.spark, f"{self.root}/_commits/{manifest['version']:012d}.json").publish_text(json.dumps(manifest))
+        self._manifest(draft.version + 1).publish_text(json.dumps({"tables": draft.tables, "marks": draft.marks}))
 
     def commit(self, replace: Tables | None = None, append: Tables | None = None) -> Snapshot:
         """Write and commit the tables in one step."""
         with self.transaction() as draft:
             draft.write(replace, append)
         return draft
+
+    def _manifest(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_commits/{version:012d}.json")

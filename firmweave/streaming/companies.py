@@ -14,7 +14,6 @@ from firmweave.settings import DEFAULTS, Settings
 from firmweave.sources.feeds import bad_payloads, parse_payloads
 from firmweave.sources.schemas import column_names
 from firmweave.sources.warehouse import Snapshot, Warehouse
-from firmweave.sources.workspace import materialize
 from firmweave.streaming.runtime import KeyedTable, start, start_committing
 
 FIRST_SEEN = KeyedTable("first_seen_companies", ("uen",))
@@ -63,9 +62,12 @@ def live_companies(warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert_batch(settings: Settings, draft: Snapshot, records: DataFrame) -> None:
-    rows = materialize(company_rows(clean_fields(records, settings), settings.run_time))
-    batch = accepted(rows).select(*column_names("companies"), *[F.col("record_id").alias(name) for name in _ORIGINS])
-    touched = LIVE_COMPANIES.read(draft, among=batch.select("uen").distinct())
-    first_by, last_by = _ORIGINS
-    LIVE_COMPANIES.put(draft, collapse(touched.union(batch), ["uen"], (*UPDATED_COLUMNS, last_by), first_by, last_by))
-    draft.write(append={"quarantined_live_records": rejected(rows, records, "record_id")})
+    rows = company_rows(clean_fields(records, settings), settings.run_time).persist()
+    try:
+        first_by, last_by = _ORIGINS
+        batch = accepted(rows).selectExpr(*column_names("companies"), *[f"record_id AS {name}" for name in _ORIGINS])
+        history = LIVE_COMPANIES.read(draft, among=batch.select("uen").distinct()).union(batch)
+        LIVE_COMPANIES.put(draft, collapse(history, ["uen"], (*UPDATED_COLUMNS, last_by), first_by, last_by))
+        draft.write(append={"quarantined_live_records": rejected(rows, records, "record_id")})
+    finally:
+        rows.unpersist()

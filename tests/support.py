@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Callable, Iterable, Mapping
 from fractions import Fraction
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -55,6 +56,7 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: I
     return dict(rows.select("text", function(F.col("text"))).collect())
 
 
+@cache
 def plain_score(a: str, b: str) -> int:
     """The similarity score of two texts by the textbook table."""
     above = [0] * (len(a) + 1)

@@ -32,11 +32,18 @@ def misspelled_names(seed: int, alphabet: str = "abcdé 😀") -> list[str]:
 
 
 def names_frame(spark, names):
-    return spark.createDataFrame(pa.table({"name": [*names, None]}))
+    """The names, ranked in the order given."""
+    return spark.createDataFrame(pa.table({"name": [*names, None], "rank": range(len(names) + 1)}))
 
 
 def found_pairs(pairs) -> list[tuple]:
-    return sorted(map(tuple, pairs.select("a.name", "b.name", "score").collect()))
+    return sorted(map(tuple, pairs.collect()))
+
+
+def closest(name: str, known: list[str]) -> list[tuple]:
+    """The name with the score and rank of its best partner, if it has one."""
+    scores = [plain_score(name, other) if min(len(name), len(other)) >= 3 else 0 for other in known]
+    return [(name, max(scores), scores.index(max(scores)))] if max(scores, default=0) >= 85 else []
 
 
 def true_pairs(pairs, min_score: int) -> list[tuple]:
@@ -52,11 +59,21 @@ def test_similar_names_misses_no_pair(spark, min_score, tile_rows):
     assert found_pairs(name_pairs.similar_names(names_frame(spark, names), min_score, tile_rows)) == expected
 
 
-def test_similar_names_between_two_tables(spark):
-    names = misspelled_names(seed=5, alphabet="abcdefghijklmnopqrstuvwxyz0123 ")
-    left, right = names[::2], names[::3]
-    pairs = name_pairs.similar_names_between(names_frame(spark, left), names_frame(spark, right), 85)
-    assert found_pairs(pairs) == true_pairs(product(left, right), 85)
+@pytest.mark.parametrize("tile_rows", [10_000, 40])
+def test_closest_earlier_names_in_a_chain_whose_names_are_all_alike(spark, tile_rows):
+    rng = random.Random(7)
+    names = [f"noodle house branch {number}" for number in rng.sample(range(3000), 300)] + misspelled_names(seed=7)[::2]
+    rng.shuffle(names)
+    expected = [match for rank, name in enumerate(names) for match in closest(name, names[:rank])]
+    found = name_pairs.closest_earlier_names(names_frame(spark, names), 85, tile_rows=tile_rows)
+    assert found_pairs(found) == sorted(expected)
+
+
+def test_closest_names_in_another_table(spark):
+    names = misspelled_names(seed=5, alphabet="abcdefghijklmnopqrstuvwxyz0123 ") + [f"the outlet {n}" for n in range(300)]
+    wanted, known = names[::2], names[::3]
+    found = name_pairs.closest_names(names_frame(spark, wanted).select("name"), names_frame(spark, known), 85)
+    assert found_pairs(found) == sorted(match for name in wanted for match in closest(name, known))
 
 
 def test_approximate_search_finds_nine_in_ten_pairs_and_only_true_ones(spark, medium_tables):
