@@ -60,9 +60,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The command and its options, named like the parameters of the jobs."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data-dir", required=True, help="folder of the input tables")
-    shared.add_argument("--output-dir", required=True, help="folder for tables, reports and logs; reuse it between runs")
+    shared.add_argument(
+        "--output-dir", required=True, help="folder for tables, reports and logs; reuse it between runs"
+    )
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    shared.add_argument("--run-time", type=datetime.fromisoformat, default=DEFAULTS.run_time, help="ISO time of the run")
+    shared.add_argument(
+        "--run-time", type=datetime.fromisoformat, default=DEFAULTS.run_time, help="ISO time of the run"
+    )
     shared.add_argument("--min-name-score", type=int, default=DEFAULTS.min_name_score, help="least name similarity")
     shared.add_argument("--export", nargs="+", choices=FILE_FORMATS, default=(), help="also write the result as files")
     parser = argparse.ArgumentParser(prog="firmweave", description=__doc__)

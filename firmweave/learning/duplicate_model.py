@@ -17,7 +17,7 @@ REGULARISATION = 0.005
 
 
 def pair_evidence(pairs: DataFrame, cleaned: DataFrame, pair_id: str) -> DataFrame:
-    """Add ``evidence``, numbers from 0 to 1, to each pair whose two records exist. Swapping the sides changes nothing."""
+    """Add ``evidence``, numbers from 0 to 1 that treat both sides alike, to each pair whose two records exist."""
     profile = F.struct(F.col("company_name_normalized").alias("name"), *COMPARED_FIELDS).alias("profile")
     profiles = materialize(cleaned.withColumn("domain", url_domain(F.col("website"))).select("record_id", profile))
     joined = pairs

@@ -26,7 +26,7 @@ PRIOR = 0.01
 
 
 def candidate_phrases(cleaned: DataFrame) -> DataFrame:
-    """Per record and phrase of its site texts: its ``mentions``, and whether it is ``listed`` if the record has keywords."""
+    """Per record and phrase of its texts: the ``mentions`` and, if it has keywords, whether it is ``listed``."""
     listed = F.transform("keywords", lambda keyword: F.array_join(words(keyword), " "))
     # A phrase crosses neither punctuation nor a stop word; both become bars.
     tokens = all_matches(F.lower(F.concat_ws(". ", *SITE_TEXTS)), r"([\p{L}\p{N}]+)|[^\p{L}\p{N} ]+", 1)
@@ -88,13 +88,17 @@ def pick_keywords(phrases: DataFrame, weights: DataFrame) -> DataFrame:
         return F.when(fits, F.array_append(chosen, candidate["phrase"])).otherwise(chosen)
 
     def fill_up(chosen: Column) -> Column:
-        return F.slice(F.array_union(chosen, F.col("ranked.phrase")), 1, F.greatest(F.size(chosen), F.lit(MIN_KEYWORDS)))
+        return F.slice(
+            F.array_union(chosen, F.col("ranked.phrase")), 1, F.greatest(F.size(chosen), F.lit(MIN_KEYWORDS))
+        )
 
     return (
         lookup(phrases, weights, "phrase", "record_id", "inner")
         .groupBy("record_id")
         .agg(F.sort_array(F.collect_list(rank)).alias("ranked"))
-        .select("record_id", F.aggregate("ranked", F.array().cast("array<string>"), consider, fill_up).alias("keywords"))
+        .select(
+            "record_id", F.aggregate("ranked", F.array().cast("array<string>"), consider, fill_up).alias("keywords")
+        )
     )
 
 

@@ -1,6 +1,6 @@
 """Learn a label from the words of a record's texts, with multinomial naive Bayes.
 
-Training is a single aggregation, and the model has a fixed size whatever the vocabulary, so predicting needs no shuffle.
+Training is one aggregation. The model has a fixed size whatever the vocabulary, so predicting needs no shuffle.
 """
 
 from collections.abc import Sequence

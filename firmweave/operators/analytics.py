@@ -21,7 +21,10 @@ SUBSETS = {
         "recent": "founding_year >= 2000",
     },
     "company_social_media": {"with_linkedin": "linkedin IS NOT NULL", "with_facebook": "facebook IS NOT NULL"},
-    "company_locations": {"geocoded": "latitude IS NOT NULL AND longitude IS NOT NULL", "primary_location": "is_primary"},
+    "company_locations": {
+        "geocoded": "latitude IS NOT NULL AND longitude IS NOT NULL",
+        "primary_location": "is_primary",
+    },
     "data_sources": {"active_source": "is_active"},
 }
 
@@ -76,7 +79,11 @@ def subset_sizes(tables: Mapping[str, DataFrame], subsets: Mapping[str, Mapping[
         return counted.unpivot(["table_name", "total_rows"], None, "subset", "matching_rows")
 
     return reduce(DataFrame.union, map(sizes, tables)).selectExpr(
-        "subset", "table_name", "total_rows", "matching_rows", "try_divide(100D * matching_rows, total_rows) AS share_pct"
+        "subset",
+        "table_name",
+        "total_rows",
+        "matching_rows",
+        "try_divide(100D * matching_rows, total_rows) AS share_pct",
     )
 
 

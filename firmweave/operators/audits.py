@@ -17,7 +17,15 @@ CHILD_KEYS = {
     "company_financials": ("uen",),
     "company_locations": ("uen", "location_type"),
 }
-WATCHED_FIELDS = ("company_name", "website", "industry", "number_of_employees", "revenue", "contact_email", "contact_phone")
+WATCHED_FIELDS = (
+    "company_name",
+    "website",
+    "industry",
+    "number_of_employees",
+    "revenue",
+    "contact_email",
+    "contact_phone",
+)
 CROSS_CHECKED_FIELDS = ("website", "industry", "founding_year", "number_of_employees", "contact_email", "contact_phone")
 
 
@@ -25,7 +33,9 @@ def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column, the table's rows and those in which the column is not null, from one scan per table."""
 
     def fill(table: str) -> DataFrame:
-        columns = ", ".join(f"('{name}' AS column_name, count(`{name}`) AS filled_rows)" for name in tables[table].columns)
+        columns = ", ".join(
+            f"('{name}' AS column_name, count(`{name}`) AS filled_rows)" for name in tables[table].columns
+        )
         counted = tables[table].selectExpr("count(*) AS total_rows", f"array({columns}) AS columns")
         return counted.selectExpr(f"'{table}' AS table_name", "inline(columns)", "total_rows")
 

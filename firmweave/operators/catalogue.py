@@ -32,7 +32,9 @@ def with_source_id(rows: DataFrame, sources: DataFrame, row_id: str) -> DataFram
         .distinct()
         .withColumn("text", F.lower("source_of_data"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-        .withColumn("opening", F.explode(F.array(*[F.substring("text", "start", n) for n in range(OPENING_LENGTH + 1)])))
+        .withColumn(
+            "opening", F.explode(F.array(*[F.substring("text", "start", n) for n in range(OPENING_LENGTH + 1)]))
+        )
         .where("opening <> '' OR start = 1")
     )
     found = stretches.join(names, "opening").where("contains(text, name)")
@@ -88,7 +90,9 @@ def source_overlap(cleaned: DataFrame, sources: DataFrame) -> DataFrame:
     # The union with itself trims a sketch to its nominal size, which makes it independent of the row order.
     sketches = with_source_id(numbered, sources, "record_id").groupBy("source_id")
     sketches = with_position(sketches.agg(F.theta_union(sketch, sketch, SKETCH_BITS).alias("sketch")), ["source_id"])
-    later = sketches.where("position > 1").withColumn("position", F.explode(F.sequence(F.lit(1), F.col("position") - 1)))
+    later = sketches.where("position > 1").withColumn(
+        "position", F.explode(F.sequence(F.lit(1), F.col("position") - 1))
+    )
     pairs = sketches.toDF("position", "source_a", "a").join(later.toDF("position", "source_b", "b"), "position")
     return pairs.select(
         "source_a",

@@ -42,7 +42,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with its ``group``: the lowest of the nodes that chose the same leader."""
     ends = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
     choices = ends.select("node", F.explode(F.array("node", "other")).alias("choice"))
-    leaders = materialize(choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("leader")))
+    leaders = materialize(
+        choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("leader"))
+    )
     lowest = leaders.groupBy("leader").agg(F.min("node").alias("group"))
     return lookup(leaders, lowest, "leader", row_id="node").select("node", "group")
 

@@ -120,7 +120,9 @@ def visit_websites(websites: DataFrame, sources: DataFrame, crawler: Crawler) ->
         .withColumn("robots_url", F.concat(first_match(F.col("url"), r"\Ahttps?://[^/]+"), F.lit("/robots.txt")))
     )
     requests = pages.select(F.explode(F.array("robots_url", "url")).alias("url")).distinct()
-    answers = materialize(_in_sending_order(requests, sources, crawler).mapInPandas(crawler.answer_partition, _ANSWER_SCHEMA))
+    answers = materialize(
+        _in_sending_order(requests, sources, crawler).mapInPandas(crawler.answer_partition, _ANSWER_SCHEMA)
+    )
     robots = answers.selectExpr(
         "url AS robots_url", "status_code AS robots_status_code", "body AS robots_txt", "error AS robots_error"
     )
@@ -143,7 +145,8 @@ def _in_sending_order(requests: DataFrame, sources: DataFrame, crawler: Crawler)
         .selectExpr(
             "host",
             "lanes",
-            f"greatest(1 / requests_per_second, {MINUTE} / requests_per_minute, {HOUR} / requests_per_hour) AS interval",
+            f"greatest(1 / requests_per_second, {MINUTE} / requests_per_minute, {HOUR} / requests_per_hour)"
+            " AS interval",
         )
     )
     turn = F.row_number().over(Window.partitionBy("host", "lane").orderBy(~F.col("url").endswith("/robots.txt"), "url"))

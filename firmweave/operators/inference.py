@@ -68,7 +68,9 @@ def ask_model(prompts: DataFrame, model: LanguageModel, batch_size: int = 16, ta
     return answered.drop("prompt_key").withColumn("model_name", F.lit(model.name))
 
 
-def _answer_partition(model: LanguageModel, batch_size: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_partition(
+    model: LanguageModel, batch_size: int, rows: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in rows:
         keys, prompts = chunk["prompt_key"].to_pylist(), chunk["prompt"].to_pylist()
         batches = (prompts[start : start + batch_size] for start in range(0, len(prompts), batch_size))

@@ -86,7 +86,7 @@ def lightly_cleaned_rows(raw: DataFrame) -> DataFrame:
         trim(F.col("company_name")).alias("company_name"),
         "industry",
         F.regexp_replace(website, r"(?s)\A(?!http)(?=.)", "https://").alias("website"),
-        *[first_match(trim(F.col(name)), r"\A[+-]?[0-9]+\z").alias(name) for name in ("number_of_employees", "revenue")],
+        *[first_match(trim(F.col(name)), r"\A[+-]?[0-9]+\z").alias(name) for name in _stored_numbers()],
         F.when(~(not_empty(F.col("uen")) & not_empty(F.col("company_name"))), "uen or name missing").alias("reason"),
     )
     return _core_rows(tidied)
@@ -209,9 +209,13 @@ def _misfit(columns: Iterable[str]) -> Column:
         for name, stored in _stored_numbers().items()
     ]
     too_long = [
-        F.when(F.length(name) > limit, f"{name} too long") for name, limit in domain.LENGTH_LIMITS.items() if name in columns
+        F.when(F.length(name) > limit, f"{name} too long")
+        for name, limit in domain.LENGTH_LIMITS.items()
+        if name in columns
     ]
-    return F.coalesce(*out_of_range, F.when(~F.col("industry").isin(*domain.INDUSTRIES), "unlisted industry"), *too_long)
+    return F.coalesce(
+        *out_of_range, F.when(~F.col("industry").isin(*domain.INDUSTRIES), "unlisted industry"), *too_long
+    )
 
 
 def _core_rows(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ GROUP_ADVICE = {
         "challenges": ["Covers only part of the market"],
     },
 }
-_ADVICE_TYPE = "struct<priority_level:string,recommended_approach:string,opportunities:array<string>,challenges:array<string>>"
+_ADVICE_TYPE = (
+    "struct<priority_level:string,recommended_approach:string,opportunities:array<string>,challenges:array<string>>"
+)
 
 MARKET_TOTALS = {
     "total_sources": "count(*)",

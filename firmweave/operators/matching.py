@@ -174,7 +174,9 @@ def _with_name_matches(records: DataFrame, cleaned: DataFrame, settings: Setting
     named = cleaned.withColumn("name", name)
     names = named.where(F.length("name") >= MIN_NAME_LENGTH).groupBy("name").agg(F.min("record_id").alias("rank"))
     closest = closest_earlier_names(names, settings.min_name_score, settings.name_digits_must_match)
-    matched = lookup(records.withColumn("name", name), names.join(closest, "name", "left"), "name", "record_id", like=named)
+    matched = lookup(
+        records.withColumn("name", name), names.join(closest, "name", "left"), "name", "record_id", like=named
+    )
     # A repeat of a name matches its first bearer, unless an even earlier name is so long and close that it scores 100.
     repeats = (F.col("record_id") > F.col("rank")) & ~F.col("score").eqNullSafe(100)
     return matched.select(

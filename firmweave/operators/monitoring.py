@@ -32,7 +32,9 @@ def stage_outcomes(lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_neighbour(events, ["run_id", "stage"], LINE_ORDER, F.struct("event", "logged_at"), LOG_SLICE_SECONDS, ahead=True)
+        with_neighbour(
+            events, ["run_id", "stage"], LINE_ORDER, F.struct("event", "logged_at"), LOG_SLICE_SECONDS, ahead=True
+        )
         .where("event = 'starting'")
         .withColumn("ending", F.expr("if(neighbour.event <> 'starting', neighbour, NULL)"))
         .selectExpr(
@@ -90,11 +92,15 @@ def extraction_success(lines: DataFrame) -> DataFrame:
 
 def counters_and_gauges(lines: DataFrame) -> DataFrame:
     """Per metric and tag set, the total of a counter or the latest value of a gauge."""
-    value = F.when(F.col("metric_type") == "counter", F.sum("value")).otherwise(F.max_by("value", F.struct(*LINE_ORDER)))
+    value = F.when(F.col("metric_type") == "counter", F.sum("value")).otherwise(
+        F.max_by("value", F.struct(*LINE_ORDER))
+    )
     return (
         _observations(lines, "counter", "gauge")
         .groupBy("metric_type", "metric_name", "tag_set")
-        .agg(F.count("*").alias("observations"), value.alias("metric_value"), F.max("logged_at").alias("last_logged_at"))
+        .agg(
+            F.count("*").alias("observations"), value.alias("metric_value"), F.max("logged_at").alias("last_logged_at")
+        )
     )
 
 

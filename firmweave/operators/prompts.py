@@ -40,7 +40,7 @@ QUESTIONS = {
         needed_if="size(keywords) = 0",
         site_text=Excerpt("website_content", 2000),
         extra_text=Excerpt("about_content", 1000),
-        task="Which five to ten search terms set this company apart? Answer on one line, with commas between the terms.",
+        task="Which five to ten keywords set this company apart? Answer on one line, separated by commas.",
     ),
     domain.SIZE_PROMPT: Question(
         needed_if=f"company_size IS NULL OR company_size = '{domain.UNKNOWN_SIZE}'",
@@ -67,7 +67,7 @@ QUESTIONS = {
         needed_if="true",
         extra_text=Excerpt("description", 500),
         facts=("website", "industry", "number_of_employees", "revenue", "contact_email", "contact_phone"),
-        task="How complete and believable is this entry? Answer with a single number from 0.0 (useless) to 1.0 (sound).",
+        task="How complete and believable is this entry? Answer with one number from 0.0 (useless) to 1.0 (sound).",
     ),
 }
 

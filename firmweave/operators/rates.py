@@ -29,7 +29,7 @@ def with_host_limits(rows: DataFrame, sources: DataFrame, row_id: str, like: Dat
 
 
 def with_recent_load(requests: DataFrame) -> DataFrame:
-    """Each distinct request with the gap to its host's previous one and the host's requests in the last minute and hour.
+    """Each distinct request with the gap to its host's previous one, and the host's load in the last minute and hour.
 
     A sliding window would count the same requests over and over. Instead a request adds one to both counts when it is
     made and takes it off again a minute and an hour later, so the counts are running totals. They are run up within
@@ -69,7 +69,9 @@ def with_recent_load(requests: DataFrame) -> DataFrame:
     up_to_now = in_minute.orderBy("requested_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         events.join(openings.hint("merge"), ["host", "minute"])
-        .withColumn("previous_at", F.coalesce(F.expr("max(if(delay = 0, requested_at, NULL))").over(before), "opening_at"))
+        .withColumn(
+            "previous_at", F.coalesce(F.expr("max(if(delay = 0, requested_at, NULL))").over(before), "opening_at")
+        )
         .withColumns(
             {
                 "requests_in_minute": F.col("opening_minute") + F.sum("minute_change").over(up_to_now),
@@ -122,7 +124,7 @@ def host_statistics(requests: DataFrame) -> DataFrame:
 
 
 def host_minutes(requests: DataFrame) -> DataFrame:
-    """Per host and clock minute, the outcomes of its distinct requests and the action they call for. Works on streams."""
+    """Per host and clock minute, the outcomes of its distinct requests and the action they call for."""
     success_rate = F.col("success_rate")
     return (
         _distinct_requests(
@@ -138,7 +140,8 @@ def host_minutes(requests: DataFrame) -> DataFrame:
         )
         .withColumn("success_rate", F.col("successes") / F.col("requests"))
         .withColumn(
-            "action", F.when(success_rate > RAISE_ABOVE, "raise").when(success_rate < LOWER_BELOW, "lower").otherwise("keep")
+            "action",
+            F.when(success_rate > RAISE_ABOVE, "raise").when(success_rate < LOWER_BELOW, "lower").otherwise("keep"),
         )
     )
 
@@ -149,7 +152,8 @@ def host_days(minutes: DataFrame) -> DataFrame:
     Scaling a rate and holding it within bounds, any number of times, equals one scaling held between the results for
     the lowest and the highest rate. So days are folded independently, and no list exceeds 1440 minutes.
     """
-    factor = F.when(F.col("action") == "raise", RAISE_FACTOR).when(F.col("action") == "lower", LOWER_FACTOR).otherwise(1.0)
+    action = F.col("action")
+    factor = F.when(action == "raise", RAISE_FACTOR).when(action == "lower", LOWER_FACTOR).otherwise(1.0)
     minute = F.struct("minute_start", "throttled", "action", factor.alias("factor"))
     scale = F.aggregate("minutes", F.lit(1.0), lambda scale, minute: _throttle(scale, minute) * minute["factor"])
     lowest, highest = (F.aggregate("minutes", F.lit(rate), _after_minute) for rate in (MIN_RATE, MAX_RATE))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from firmweave.functions.similarity import padded_words, trigrams
 from firmweave.functions.text import constant, let, words
 from firmweave.operators.ordering import with_position
+from firmweave.sources.tables import spread
 from firmweave.sources.workspace import materialize
 
 
@@ -61,7 +62,7 @@ def search_trigrams(companies: DataFrame, texts: Sequence[str], min_similarity:
 
         return let(F.size(F.filter(wanted, lambda trigram: F.col("padded").contains(trigram))), share)
 
-    names = companies.select("uen", "company_name", padded_words(F.col("company_name")).alias("padded"))
+    names = spread(companies, "uen").select("uen", "company_name", padded_words(F.col("company_name")).alias("padded"))
     scored = _per_search(names, {text: similarity(text) for text in texts}, "search_text", "similarity")
     found = materialize(scored.where(F.col("similarity") >= min_similarity).drop("padded"))
     ranked = with_position(found, ["search_text", F.desc("similarity"), "uen"])

@@ -30,7 +30,7 @@ VISIT_SLICE_SECONDS = 3600
 
 
 def page_facts(visits: DataFrame, hosts: SocialHosts) -> DataFrame:
-    """For each visit, the social links, e-mail, phone and description on its page; all null unless the visit was good."""
+    """For each visit, the social links, e-mail, phone and description on its page; null unless it was good."""
     pages = visits.withColumn("html", F.expr(f"if({GOOD_VISIT}, html, NULL)"))
     pages = pages.withColumn("markup", markup.markup(F.col("html")))
     for step in _fact_steps(hosts):
@@ -48,7 +48,9 @@ def page_structure(visits: DataFrame) -> DataFrame:
     return (
         pages.select("visit_id", *[value.alias(name) for name, value in features.items()])
         .withColumn("score", F.expr(score))
-        .withColumn("scrapability", F.expr("CASE WHEN score >= 7 THEN 'high' WHEN score >= 4 THEN 'medium' ELSE 'low' END"))
+        .withColumn(
+            "scrapability", F.expr("CASE WHEN score >= 7 THEN 'high' WHEN score >= 4 THEN 'medium' ELSE 'low' END")
+        )
     )
 
 
@@ -99,7 +101,7 @@ def access_status(visits: DataFrame) -> DataFrame:
 
 
 def site_changes(visits: DataFrame, run_time: datetime, recrawl_days: int = 30) -> DataFrame:
-    """Per url, how often its page changed between good visits and whether it is due again. Only digests are shuffled."""
+    """Per url, how often its page changed between good visits and whether it is due again. No page is shuffled."""
     digests = visits.select("url", *VISIT_ORDER, F.when(F.expr(GOOD_VISIT), F.unhex(F.sha2("html", 256))).alias("page"))
     history = with_neighbour(materialize(digests), ["url"], VISIT_ORDER, F.col("page"), VISIT_SLICE_SECONDS)
     due = F.col("last_good_at") <= moment(run_time - timedelta(days=recrawl_days))
@@ -156,9 +158,11 @@ def _structure_steps() -> tuple[dict[str, Column], ...]:
 
     classes = F.transform(F.array_remove(F.transform(page, lambda tag: markup.attribute(tag, "class")), ""), F.lower)
     says_next = F.lower(F.array_join("texts", "")).contains("next")
+    links_to_next = says_next & any_contains(markup.anchor_texts(html), "next")
+    has_search_box = F.array_contains(values("input", "type"), "search")
     features = {
-        "has_search": F.array_contains(values("input", "type"), "search") | any_contains(values("form", "class"), "search"),
-        "has_pagination": any_contains("classes", "pag") | (says_next & any_contains(markup.anchor_texts(html), "next")),
+        "has_search": has_search_box | any_contains(values("form", "class"), "search"),
+        "has_pagination": any_contains("classes", "pag") | links_to_next,
         "listing_count": count_matching("classes", LISTING_CLASS),
         "contact_count": count_matching(F.concat("texts", markup.hidden_texts(page)), CONTACT_SIGN),
         "has_structured_data": F.array_contains(values("script", "type"), "application/ld+json"),

@@ -56,10 +56,12 @@ def _similar_names(names: DataFrame, name_count: int, min_percent: int, tile_row
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name with its ``trigrams`` as numbers, in one order shared by all names, and 64 ``bits`` that sketch them."""
+    """Each name with its ``trigrams`` as numbers, rarest first, and 64 ``bits`` that sketch them."""
     occurrences = names.select("name", F.explode(trigrams(F.col("name"))).alias("trigram"))
     # A trigram's number has its count in the high half and its hash in the low one. A collision only adds candidates.
-    numbers = occurrences.groupBy("trigram").agg(F.expr("shiftleft(least(count(*), 1L << 30), 32) + hash(trigram) AS number"))
+    numbers = occurrences.groupBy("trigram").agg(
+        F.expr("shiftleft(least(count(*), 1L << 30), 32) + hash(trigram) AS number")
+    )
     return (
         lookup(occurrences, numbers, "trigram", "name")
         .groupBy("name")

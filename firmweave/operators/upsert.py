@@ -65,7 +65,9 @@ def delete_matching(stored: DataFrame, deleted: DataFrame, key: str, row_id: str
 def change_counts(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """One row: the batch's new keys as ``rows_inserted``, and the stored rows that it matches as ``rows_updated``."""
     sides = stored.select(key, F.lit(True).alias("is_stored")).union(batch.select(key, F.lit(False)))
-    per_key = sides.groupBy(key).agg(F.count_if("is_stored").alias("stored"), F.bool_and("is_stored").alias("untouched"))
+    per_key = sides.groupBy(key).agg(
+        F.count_if("is_stored").alias("stored"), F.bool_and("is_stored").alias("untouched")
+    )
     return per_key.where("NOT untouched").selectExpr(
         "count_if(stored = 0) AS rows_inserted", "coalesce(sum(stored), 0) AS rows_updated"
     )

@@ -58,7 +58,9 @@ def industry_averages(spark: SparkSession, data_dir: str, output_dir: str | None
     return analytics.industries_by_mean_revenue(_companies(spark, data_dir, output_dir))
 
 
-def top_companies_by_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 5) -> DataFrame:
+def top_companies_by_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 5
+) -> DataFrame:
     """The companies with the highest revenue."""
     return analytics.highest_revenues(_companies(spark, data_dir, output_dir), limit)
 
@@ -68,7 +70,9 @@ def industry_companies_by_headcount(
 ) -> DataFrame:
     """All companies of one industry from the largest to the smallest, those of unknown size first."""
     sql = "SELECT * FROM companies WHERE industry = :industry"
-    return analytics.by_head_count(query_tables(spark, data_dir, sql, {"industry": industry}, output_dir, ["companies"]))
+    return analytics.by_head_count(
+        query_tables(spark, data_dir, sql, {"industry": industry}, output_dir, ["companies"])
+    )
 
 
 def screen_companies(
@@ -86,7 +90,10 @@ def sorted_company_directory(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def offering_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, searches: Mapping[str, ListSearch] = OFFERING_SEARCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    searches: Mapping[str, ListSearch] = OFFERING_SEARCHES,
 ) -> DataFrame:
     """The companies that list the keywords, products or services of each search."""
     found = search.search_lists(_companies(spark, data_dir, output_dir), searches)
@@ -97,7 +104,9 @@ def name_text_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, texts: Sequence[str] = WORD_SEARCHES
 ) -> DataFrame:
     """The companies whose name has all the words of each search text."""
-    return search.search_words(_companies(spark, data_dir, output_dir), texts).select("search_text", "uen", "company_name")
+    return search.search_words(_companies(spark, data_dir, output_dir), texts).select(
+        "search_text", "uen", "company_name"
+    )
 
 
 def trigram_name_search(

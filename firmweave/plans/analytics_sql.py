@@ -4,7 +4,8 @@ from firmweave.plans.shared_sql import query, trigrams, words
 
 COMPANY_SUMMARY = """
     SELECT industry, company_size, founding_year, count(*) AS company_count, avg(number_of_employees) AS avg_employees,
-        avg(revenue) AS avg_revenue, count(website) AS companies_with_website, count(linkedin) AS companies_with_linkedin,
+        avg(revenue) AS avg_revenue, count(website) AS companies_with_website,
+            count(linkedin) AS companies_with_linkedin,
         avg(data_quality_score) AS avg_quality_score
     FROM companies LEFT JOIN company_social_media USING (uen) GROUP BY ALL"""
 LARGEST_INDUSTRIES = """
@@ -33,7 +34,8 @@ SCREENED_COMPANIES = """
         FROM companies
     ) WHERE screen IS NOT NULL"""
 DIRECTORY = """
-    SELECT row_number() OVER (ORDER BY company_name, uen) AS position, uen, company_name, industry, website FROM companies"""
+    SELECT row_number() OVER (ORDER BY company_name, uen) AS position, uen, company_name, industry, website
+    FROM companies"""
 OFFERING_MATCHES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS search_name, uen, company_name,
@@ -47,7 +49,8 @@ OFFERING_MATCHES = " UNION ALL ".join(
     ]
 )
 WORD_MATCHES = f"""
-    SELECT * FROM (SELECT unnest(['noodle house', 'Labs DATA', 'café pte']) AS search_text, uen, company_name FROM companies)
+    SELECT * FROM (SELECT unnest(['noodle house', 'Labs DATA', 'café pte']) AS search_text, uen, company_name
+    FROM companies)
     WHERE list_has_all({words("company_name")}, {words("search_text")})"""
 TRIGRAM_MATCHES = query(
     """searched AS (

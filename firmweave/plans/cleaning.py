@@ -65,7 +65,9 @@ def clean_social_links(spark: SparkSession, data_dir: str, settings: Settings =
 
 def clean_numeric_fields(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each record's revenue, founding year and head count as numbers."""
-    return cleaned_fields(spark, data_dir, settings).select("record_id", "revenue", "founding_year", "number_of_employees")
+    return cleaned_fields(spark, data_dir, settings).select(
+        "record_id", "revenue", "founding_year", "number_of_employees"
+    )
 
 
 def clean_list_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ def clean_name(name: str) -> str:
 def normalized_name(cleaned: str) -> str:
     """The matching form of a tidied name, taking off one suffix after the other."""
     name = lower(cleaned)
-    suffixes = "pte ltd,private limited,pvt ltd,ltd,limited,inc,incorporated,corp,corporation,llc,sdn bhd,bhd,co,company"
+    suffixes = (
+        "pte ltd,private limited,pvt ltd,ltd,limited,inc,incorporated,corp,corporation,llc,sdn bhd,bhd,co,company"
+    )
     for suffix in suffixes.split(","):
         name = f"regexp_replace({name}, ' {suffix}$', '')"
     return rf"trim(regexp_replace({name}, '[^\p{{L}}\p{{N}}_]+', ' ', 'g'), ' ')"
@@ -116,7 +118,9 @@ VERDICTS = """
                 || if(raw.contact_email <> '' AND cleaned.contact_email IS NULL, ['Invalid email format'], []) AS issues
             FROM cleaned JOIN raw USING (record_id)))"""
 
-_LOST_FIELDS = "uen website contact_email contact_phone linkedin facebook instagram revenue founding_year number_of_employees"
+_LOST_FIELDS = (
+    "uen website contact_email contact_phone linkedin facebook instagram revenue founding_year number_of_employees"
+)
 _WARNINGS = "".join(
     f"""
         UNION ALL SELECT record_id, '{field}', 'warning', raw.{field}, raw.source_of_data
@@ -131,11 +135,13 @@ LOST_VALUES = f"""
 CLEANED_RECORDS = query(CLEANED, "SELECT * FROM cleaned")
 NAMES = query(
     CLEANED,
-    "SELECT record_id, company_name, length(company_name)::INT AS name_length, company_name_normalized FROM all_cleaned",
+    """SELECT record_id, company_name, length(company_name)::INT AS name_length, company_name_normalized
+    FROM all_cleaned""",
 )
 UENS_AND_WEBSITES = query(
     CLEANED,
-    r"SELECT record_id, uen, website, regexp_replace(split_part(website, '/', 3), '^www\.', '') AS domain FROM all_cleaned",
+    r"""SELECT record_id, uen, website, regexp_replace(split_part(website, '/', 3), '^www\.', '') AS domain
+    FROM all_cleaned""",
 )
 CONTACTS = query(CLEANED, "SELECT record_id, contact_email, contact_phone FROM all_cleaned")
 INDUSTRIES = query(CLEANED, "SELECT record_id, industry FROM all_cleaned")

@@ -18,7 +18,8 @@ RATES = f"""{MINUTES},
         SELECT DISTINCT host, 0::BIGINT, 2::DOUBLE, 2::DOUBLE FROM minutes
         UNION ALL
         SELECT minutes.host, minutes.step, rate_after, least(10, greatest(0.1,
-            greatest(0.1, rate_after * pow(0.5, throttled)) * CASE action WHEN 'raise' THEN 1.2 WHEN 'lower' THEN 0.8 ELSE 1 END))
+            greatest(0.1, rate_after * pow(0.5, throttled)) * CASE action WHEN 'raise' THEN 1.2
+                WHEN 'lower' THEN 0.8 ELSE 1 END))
         FROM rates JOIN minutes ON minutes.host = rates.host AND minutes.step = rates.step + 1)"""
 
 LIMIT_VIOLATIONS = query(
@@ -38,7 +39,8 @@ LIMIT_VIOLATIONS = query(
 )
 HOST_STATISTICS = query(
     _REQUESTS,
-    "aged AS (SELECT *, max(epoch_us(requested_at)) OVER (PARTITION BY host) - epoch_us(requested_at) AS age FROM requests)",
+    """aged AS (SELECT *, max(epoch_us(requested_at)) OVER (PARTITION BY host) - epoch_us(requested_at) AS age
+                FROM requests)""",
     """SELECT host, count(*) AS total_requests, sum(coalesce(wait_ms, 0)) / 1000 AS total_wait_seconds,
         total_wait_seconds / total_requests AS average_wait_seconds, max(requested_at) AS last_request_at,
         count(*) FILTER (age < 60000000) AS requests_in_last_minute,
@@ -46,5 +48,6 @@ HOST_STATISTICS = query(
     FROM aged GROUP BY host""",
 )
 RATE_HISTORY = query(
-    RATES, "SELECT host, minute_start, throttled, action, rate_before, rate_after FROM minutes JOIN rates USING (host, step)"
+    RATES,
+    "SELECT host, minute_start, throttled, action, rate_before, rate_after FROM minutes JOIN rates USING (host, step)",
 )

@@ -86,7 +86,9 @@ def incremental_load_with_restart(
     run_month = F.trunc(F.col("fetched_at").cast("date"), "month").cast("string")
     pending = job.read("company_records").withColumn("run_month", run_month)
     pending = pending.where(~F.col("run_month").isin(completed))
-    rows = loading.company_rows(clean_fields(spread(pending, "record_id"), settings), settings.run_time, keep=["run_month"])
+    rows = loading.company_rows(
+        clean_fields(spread(pending, "record_id"), settings), settings.run_time, keep=["run_month"]
+    )
     rows = materialize(rows, partition_by="run_month")
     failed = materialize(loading.rejected(rows, pending, "record_id"), partition_by="run_month")
 
@@ -127,7 +129,7 @@ def _mark_month(job: Job, month: str, status: str) -> None:
 
 
 def _run_log(job: Job) -> dict[str, dict]:
-    """The state and counts of each month that was begun. It is part of the commit, so it can't disagree with the table."""
+    """The state and counts of each month begun. It is part of each commit, so it can't disagree with the table."""
     return job.warehouse.snapshot().marks.get(RUN_LOG, {})
 
 

@@ -12,7 +12,8 @@ _LOADED = f"""
         FROM offered
         WHERE NOT coalesce(
             length(uen) > 20 OR length(company_name) > 255 OR length(website) > 500
-            OR NOT list_contains({INDUSTRY_LIST}, industry) OR try_cast(employees AS DOUBLE) NOT BETWEEN 0 AND 2147483647
+            OR NOT list_contains({INDUSTRY_LIST}, industry) OR try_cast(employees AS DOUBLE) NOT BETWEEN 0
+                AND 2147483647
             OR try_cast(amount AS DOUBLE) NOT BETWEEN 0 AND 9999999999999, false)
         QUALIFY row_number() OVER (PARTITION BY uen ORDER BY id DESC) = 1),
     loaded AS (
@@ -37,9 +38,11 @@ MEANS_AFTER_REGISTRY_LOAD = query(
             j ->> 'website' AS website, j ->> 'employee_count' AS employees, j ->> 'annual_revenue' AS amount
         FROM listings
         WHERE feed = 'registry' AND uen IS NOT NULL AND company_name IS NOT NULL
-            AND regexp_full_match(coalesce(employees, '0'), '[0-9]+') AND regexp_full_match(coalesce(amount, '0'), '[0-9]+'))""",
+            AND regexp_full_match(coalesce(employees, '0'), '[0-9]+')
+                AND regexp_full_match(coalesce(amount, '0'), '[0-9]+'))""",
     _LOADED,
-    """SELECT industry, count(*) AS company_count, avg(number_of_employees) AS avg_employees, avg(revenue) AS avg_revenue
+    """SELECT industry, count(*) AS company_count, avg(number_of_employees) AS avg_employees,
+        avg(revenue) AS avg_revenue
     FROM loaded WHERE number_of_employees IS NOT NULL AND revenue IS NOT NULL GROUP BY industry""",
 )
 MONTHLY_RUNS = query(
@@ -50,7 +53,8 @@ MONTHLY_RUNS = query(
                 AND prepared.uen NOT IN (SELECT uen FROM companies) AS is_new
         FROM raw LEFT JOIN prepared USING (record_id))""",
     """SELECT run_month, 'incremental' AS run_type, 'completed' AS status, count(*) AS records_processed,
-        count(DISTINCT uen) FILTER (is_new) AS records_inserted, count(DISTINCT uen) FILTER (NOT is_new) AS records_updated,
+        count(DISTINCT uen) FILTER (is_new) AS records_inserted,
+            count(DISTINCT uen) FILTER (NOT is_new) AS records_updated,
         count(*) - count(uen) AS records_failed
     FROM dated GROUP BY run_month""",
 )

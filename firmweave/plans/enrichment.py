@@ -70,7 +70,14 @@ def enrich_records(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """The cleaned records' enrichable fields, their gaps filled from the model's latest replies."""
     responses = read_table(spark, data_dir, "llm_responses")
     return enrichment.enrich(cleaned_records(spark, data_dir, settings), responses, "record_id").select(
-        "record_id", "uen", "industry", "company_size", *LIST_FIELDS, "contact_email", "contact_phone", "data_quality_score"
+        "record_id",
+        "uen",
+        "industry",
+        "company_size",
+        *LIST_FIELDS,
+        "contact_email",
+        "contact_phone",
+        "data_quality_score",
     )
 
 
@@ -106,7 +113,7 @@ def llm_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def llm_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same figures per model and clock hour, which show how many companies a model gets through and when it fails."""
+    """Per model and clock hour, how many companies it got through, how fast, and how often it failed."""
     hour = hour_start(F.col("processed_at")).alias("hour_start")
     return enrichment.model_usage(_responses(spark, data_dir), "model_name", hour)
 

@@ -54,7 +54,8 @@ def enriching(records: str) -> str:
     offers = "len(r.products_offered) + len(r.services_offered) = 0 AND offer.uen IS NOT NULL"
     return f"""{_REPLIES},
     newest AS (SELECT * FROM replies
-               QUALIFY row_number() OVER (PARTITION BY uen, prompt_type ORDER BY processed_at DESC, response_id DESC) = 1),
+               QUALIFY row_number() OVER (PARTITION BY uen, prompt_type ORDER BY processed_at DESC,
+                   response_id DESC) = 1),
     enriched AS MATERIALIZED (
         SELECT r.* REPLACE (
             coalesce(r.industry, trade.industry) AS industry,
@@ -94,7 +95,8 @@ LIST_REPLIES = query(
     WHERE prompt_type IN ('keyword_extraction', 'products_services_extraction')""",
 )
 CONTACT_REPLIES = query(
-    _REPLIES, "SELECT response_id, uen, email, phone, address FROM replies WHERE prompt_type = 'contact_info_extraction'"
+    _REPLIES,
+    "SELECT response_id, uen, email, phone, address FROM replies WHERE prompt_type = 'contact_info_extraction'",
 )
 ENRICHED_RECORDS = query(
     CLEANED,
@@ -125,7 +127,8 @@ GUESSED_INDUSTRIES = query(
     """SELECT record_id,
         CASE WHEN regexp_matches(text, 'software|digital|tech') THEN 'Technology'
              WHEN regexp_matches(text, 'bank|finance|investment|trading') THEN 'FinTech' ELSE 'Other' END AS industry
-    FROM (SELECT record_id, lower(concat(company_name, ' ', website_content)) AS text FROM cleaned WHERE industry IS NULL)""",
+    FROM (SELECT record_id, lower(concat(company_name, ' ', website_content)) AS text FROM cleaned
+    WHERE industry IS NULL)""",
 )
 CALL_LOG = query(
     _CALLS,

@@ -22,7 +22,9 @@ _STAGES = (
 
 ENRICHED_ENTITIES = query(CLEANED, MERGING, enriching("golden"), "SELECT * FROM enriched")
 FINAL_COMPANIES = query(
-    *_STAGES, UPSERTING, f"SELECT * REPLACE (({FILLED_FIELDS} * 0.05)::DECIMAL(3, 2) AS data_quality_score) FROM upserted"
+    *_STAGES,
+    UPSERTING,
+    f"SELECT * REPLACE (({FILLED_FIELDS} * 0.05)::DECIMAL(3, 2) AS data_quality_score) FROM upserted",
 )
 RUN_COUNTS = query(
     *_STAGES,

@@ -13,7 +13,8 @@ EXTRACTED = rf"""{LISTINGS},
             CASE WHEN feed = 'registry' THEN j ->> 'uen' END AS uen,
             j ->> 'company_name' AS company_name,
             CASE WHEN feed IN ('category', 'directory') THEN j ->> 'website' END AS website,
-            CASE WHEN feed <> 'category' THEN j ->> 'industry' WHEN (j ->> 'category') = '' THEN '' ELSE array_to_string(
+            CASE WHEN feed <> 'category' THEN j ->> 'industry'
+                WHEN (j ->> 'category') = '' THEN '' ELSE array_to_string(
                 list_transform(regexp_extract_all(j ->> 'category', '\p{{L}}+|\P{{L}}+'),
                                lambda run: upper(run[1]) || lower(run[2:])), '') END AS industry,
             CASE WHEN feed IN ('directory', 'exchange') THEN j ->> 'company_size' END AS company_size,

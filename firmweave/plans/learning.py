@@ -45,7 +45,9 @@ def learned_duplicate_matcher(
 ) -> DataFrame:
     """Rate undecided and held-out pairs of records as duplicates, having learned from the other human verdicts."""
     job = Job(spark, data_dir, output_dir)
-    pairs = duplicate_model.pair_evidence(job.read("match_reviews"), cleaned_fields(spark, data_dir, settings), "review_id")
+    pairs = duplicate_model.pair_evidence(
+        job.read("match_reviews"), cleaned_fields(spark, data_dir, settings), "review_id"
+    )
     training, others = _split(materialize(pairs), "is_duplicate", "review_id")
     model = duplicate_model.train_matcher(training)
     judged = duplicate_model.judge_pairs(others, model)
@@ -61,7 +63,9 @@ def learned_keyword_extraction(
     return Job(spark, data_dir, output_dir).publish("extracted_keywords", keywords, keyword_weights=weights)
 
 
-def _learn_label(job: Job, settings: Settings, name: str, label: Column, texts: Sequence[str], default: str) -> DataFrame:
+def _learn_label(
+    job: Job, settings: Settings, name: str, label: Column, texts: Sequence[str], default: str
+) -> DataFrame:
     examples = materialize(
         cleaned_records(job.spark, job.data_dir, settings)
         .where(has_text(F.col("website_content")))

@@ -139,10 +139,14 @@ def load_company_tables(
         if LINEAGE_TABLE in draft.tables:
             before[LINEAGE_TABLE] = draft.read(LINEAGE_TABLE)
         run_together(
-            spark, lambda: load(job, draft, batch, settings.run_time), lambda: draft.write(replace=_quarantine(job, rows))
+            spark, lambda: load(job, draft, batch, settings.run_time), lambda: draft.write(
+                replace=_quarantine(job, rows)
+            )
         )
 
-    batches = {"companies": batch} | {table: child.rows for table, child in _child_batches(batch, settings.run_time).items()}
+    batches = {"companies": batch} | {
+        table: child.rows for table, child in _child_batches(batch, settings.run_time).items()
+    }
     updates = [
         change_counts(before[table], changes, "uen").select(F.lit(table).alias("table_name"), "rows_updated")
         for table, changes in batches.items()
@@ -179,7 +183,9 @@ def export_and_bulk_append(spark: SparkSession, data_dir: str, output_dir: str |
     folders = run_together(spark, *[partial(job.export, "companies", companies, name) for name in FILE_FORMATS])
     for file_format, folder in zip(FILE_FORMATS, folders):
         imported = read_export(spark, folder, file_format, companies.schema)
-        job.warehouse.commit(append={"imported_companies": imported.select(F.lit(file_format).alias("file_format"), "*")})
+        job.warehouse.commit(
+            append={"imported_companies": imported.select(F.lit(file_format).alias("file_format"), "*")}
+        )
     return job.warehouse.read("imported_companies")
 
 

@@ -12,7 +12,8 @@ def preparing(records: str) -> str:
             coalesce(uen, coalesce(founding_year, 2020)
                 || lpad((('0x' || md5(company_name)[:8])::BIGINT % 1000000)::TEXT, 6, '0') || 'T') AS uen,
             company_name, company_name_normalized, website, hq_country, no_of_locations, industry,
-            try_cast(number_of_employees AS INT) AS number_of_employees, coalesce(company_size, 'Unknown') AS company_size,
+            try_cast(number_of_employees AS INT) AS number_of_employees,
+                coalesce(company_size, 'Unknown') AS company_size,
             coalesce(is_it_delisted, false) AS is_it_delisted, stock_exchange_code,
             try_cast(revenue::TEXT AS DECIMAL(15, 2)) AS revenue, founding_year, contact_email, contact_phone,
             keywords, products_offered, services_offered, data_quality_score::TEXT::DECIMAL(3, 2) AS data_quality_score,
@@ -47,9 +48,11 @@ FILLED_FIELDS = """(
     + (contact_email IS NOT NULL)::INT + (contact_phone IS NOT NULL)::INT + if(company_size <> 'Unknown', 1, 0)
     + if(len(keywords) > 0, 1, 0) + if(len(products_offered) > 0, 1, 0) + if(len(services_offered) > 0, 1, 0))"""
 
-_LINKS = f"links AS (SELECT * FROM prepared WHERE coalesce(linkedin, facebook, instagram) IS NOT NULL QUALIFY {_IS_LAST})"
+_LINKS = f"""
+    links AS (SELECT * FROM prepared WHERE coalesce(linkedin, facebook, instagram) IS NOT NULL QUALIFY {_IS_LAST})"""
 _FIGURES = f"""
-    figures AS (SELECT * FROM prepared WHERE revenue > 0 OR stock_exchange_code <> '' OR is_it_delisted QUALIFY {_IS_LAST})"""
+    figures AS (SELECT * FROM prepared WHERE revenue > 0 OR stock_exchange_code <> '' OR is_it_delisted
+        QUALIFY {_IS_LAST})"""
 _HEADQUARTERS = f"""
     headquarters AS (
         SELECT DISTINCT uen, 'headquarters' AS location_type, 'Singapore' AS city, 'Singapore' AS country,
@@ -73,7 +76,8 @@ UPSERTED_COMPANIES = query(PREPARED, UPSERTING, "SELECT * FROM upserted")
 UPSERTED_SOCIAL_MEDIA = query(
     PREPARED,
     _LINKS,
-    f"""SELECT uen, social_id AS stored_id, linkedin, facebook, instagram, twitter, youtube, tiktok, created_at, updated_at
+    f"""SELECT uen, social_id AS stored_id, linkedin, facebook, instagram, twitter, youtube, tiktok,
+        created_at, updated_at
     FROM company_social_media ANTI JOIN links USING (uen)
     UNION ALL SELECT uen, social_id, links.linkedin, links.facebook, links.instagram, twitter, youtube, tiktok,
         if(social_id IS NULL, {RUN_TIME}, stored.created_at), {RUN_TIME}
@@ -82,10 +86,12 @@ UPSERTED_SOCIAL_MEDIA = query(
 UPSERTED_FINANCIALS = query(
     PREPARED,
     _FIGURES,
-    f"""SELECT uen, financial_id AS stored_id, annual_revenue, revenue_currency, revenue_year, funding_raised, valuation,
+    f"""SELECT uen, financial_id AS stored_id, annual_revenue, revenue_currency, revenue_year,
+        funding_raised, valuation,
         is_profitable, created_at, updated_at
     FROM company_financials ANTI JOIN figures USING (uen)
-    UNION ALL SELECT uen, financial_id, revenue, if(financial_id IS NULL, 'SGD', revenue_currency), 2025, funding_raised,
+    UNION ALL SELECT uen, financial_id, revenue, if(financial_id IS NULL, 'SGD', revenue_currency), 2025,
+        funding_raised,
         valuation, is_profitable, if(financial_id IS NULL, {RUN_TIME}, stored.created_at), {RUN_TIME}
     FROM figures LEFT JOIN company_financials stored USING (uen)""",
 )
@@ -107,7 +113,11 @@ LOAD_COUNTS = query(
         f"""
         UNION ALL SELECT '{table}', count(*), (SELECT count(DISTINCT uen) FROM {batch} ANTI JOIN {table} USING (uen)),
             count(*) FILTER (uen IN (SELECT uen FROM {batch})) FROM {table}"""
-        for table, batch in {"companies": "prepared", "company_social_media": "links", "company_financials": "figures"}.items()
+        for table, batch in {
+            "companies": "prepared",
+            "company_social_media": "links",
+            "company_financials": "figures",
+        }.items()
     )
     + ")",
     "SELECT *, rows_before + rows_inserted AS rows_after FROM counts",

@@ -18,14 +18,16 @@ _OBSERVATIONS = f"""{_ENTRIES},
         SELECT line_id, logged_at, j ->> 'metric_type' AS metric_type, j ->> 'metric_name' AS metric_name,
             try_cast(j ->> 'value' AS DOUBLE) AS value,
             coalesce(array_to_string(list_transform(
-                list_sort(json_keys(j, 'tags')), lambda tag: tag || '=' || ((j -> 'tags') ->> tag)), ','), '') AS tag_set
+                list_sort(json_keys(j, 'tags')), lambda tag: tag || '=' || ((j -> 'tags') ->> tag)), ','),
+                    '') AS tag_set
         FROM entries
         WHERE json_type(j, 'metric_name') = 'VARCHAR' AND json_type(j, 'value') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))"""
 
 LOG_ENTRIES = query(
     _ENTRIES,
     f"""SELECT line_id, run_id, logged_at, j ->> 'level' AS level, j ->> 'logger' AS logger, message,
-        j ->> 'module' AS module, j ->> 'function' AS function_name, {_integer("line", "INT")} AS line_number FROM entries""",
+        j ->> 'module' AS module, j ->> 'function' AS function_name, {_integer("line", "INT")} AS line_number
+            FROM entries""",
 )
 STAGE_OUTCOMES = query(
     _ENTRIES,
@@ -46,7 +48,8 @@ CLEANING_SPEEDS = query(
             epoch_us(logged_at) - lag(epoch_us(logged_at)) OVER history AS micros
         FROM entries WHERE regexp_full_match(message, 'Cleaned [0-9]{1,15}/[0-9]{1,15} companies')
         WINDOW history AS (PARTITION BY run_id ORDER BY logged_at, line_id))""",
-    """SELECT run_id, count(*) AS intervals, sum(records)::BIGINT AS records_cleaned, sum(micros) / 1e6 AS elapsed_seconds,
+    """SELECT run_id, count(*) AS intervals, sum(records)::BIGINT AS records_cleaned,
+        sum(micros) / 1e6 AS elapsed_seconds,
         records_cleaned / elapsed_seconds AS records_per_second, min(records / (micros / 1e6)) AS slowest_rate
     FROM steps WHERE records > 0 AND micros > 0 GROUP BY run_id""",
 )
@@ -56,7 +59,8 @@ EXTRACTION_SUCCESS = query(
         SELECT j ->> 'source' AS source, logged_at::DATE AS log_date, {_integer("records_extracted", "BIGINT")} AS good,
             coalesce({_integer("errors", "BIGINT")}, 0) AS bad
         FROM entries WHERE json_type(j, 'source') = 'VARCHAR' AND good IS NOT NULL)""",
-    """SELECT source, log_date, count(*) AS extractions, sum(good)::BIGINT AS records_extracted, sum(bad)::BIGINT AS errors,
+    """SELECT source, log_date, count(*) AS extractions, sum(good)::BIGINT AS records_extracted,
+        sum(bad)::BIGINT AS errors,
         if(sum(good + bad) > 0, 100 * sum(good) / sum(good + bad), 0) AS success_rate, success_rate < 95 AS below_target
     FROM attempts GROUP BY source, log_date""",
 )

@@ -14,10 +14,12 @@ MARKET_TOTALS = query(
         SELECT count(*) AS total_sources, coalesce(sum(estimated_coverage), 0)::BIGINT AS total_estimated_coverage,
             floor(total_estimated_coverage * 0.3)::BIGINT AS unique_companies_estimate,
             count(*) FILTER (reliability_score >= 0.8) AS high_reliability_sources,
-            count(*) FILTER (api_key_required) AS api_sources_available, count(*) FILTER (pricing = 'Free') AS free_sources,
+            count(*) FILTER (api_key_required) AS api_sources_available,
+                count(*) FILTER (pricing = 'Free') AS free_sources,
             count(*) FILTER (legal_status = 'compliant') AS compliant_sources,
             count(*) FILTER (legal_status = 'requires_review') AS sources_requiring_review,
-            count(*) FILTER (coalesce(access_method, '') NOT IN ('scraping', 'hybrid') OR robots_txt_status = 'compliant')
+            count(*) FILTER (coalesce(access_method, '') NOT IN ('scraping', 'hybrid')
+                OR robots_txt_status = 'compliant')
                 AS robots_txt_compliant
         FROM data_sources LEFT JOIN ({ACCESS_STATUS}) USING (url))""",
     """SELECT metric, 'all' AS detail, total FROM (UNPIVOT totals ON COLUMNS(*) INTO NAME metric VALUE total)
@@ -26,7 +28,8 @@ MARKET_TOTALS = query(
 )
 WEEKLY_AVAILABILITY = """
     SELECT source_id, date_trunc('week', visited_at)::DATE AS week_start, count(*) AS visits,
-        avg(if(status_code = 200, 1, 0)) AS availability, avg(response_ms) FILTER (status_code = 200) AS avg_response_ms,
+        avg(if(status_code = 200, 1, 0)) AS availability,
+            avg(response_ms) FILTER (status_code = 200) AS avg_response_ms,
         availability >= 0.98 AS meets_target
     FROM data_sources JOIN site_visits USING (url) GROUP BY source_id, week_start"""
 PLANNED_COVERAGE = """
@@ -58,7 +61,8 @@ SCORECARD = query(
     CLEANED,
     VERDICTS,
     _ATTRIBUTED,
-    f"""SELECT source_id, count(record_id) AS records, count(*) FILTER (is_valid) / nullif(records, 0) AS validation_pass_rate,
+    f"""SELECT source_id, count(record_id) AS records,
+        count(*) FILTER (is_valid) / nullif(records, 0) AS validation_pass_rate,
         avg(quality_score) AS completeness, coalesce(round(validation_pass_rate, 6) >= 0.9, false) AS validation_ok,
         coalesce(round(completeness, 6) >= 0.8, false) AS completeness_ok, max(fetched_at) AS last_fetched_at,
         CASE WHEN refresh_days IS NOT NULL THEN records = 0 OR last_fetched_at < {RUN_TIME} - to_days(refresh_days)

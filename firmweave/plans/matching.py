@@ -50,7 +50,9 @@ def merge_golden_records(
 
 def dedup_on_exact_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The first record of each group that numbers or websites tie together; names play no part."""
-    records = materialize(cleaned_records(spark, data_dir, settings).select("record_id", "uen", "company_name", "website"))
+    records = materialize(
+        cleaned_records(spark, data_dir, settings).select("record_id", "uen", "company_name", "website")
+    )
     return matching.first_of_each_entity(records, matching.entity_members(matching.exact_links(records)))
 
 

@@ -25,7 +25,8 @@ def _components(edges: str) -> str:
 
 def _first_filled(columns: str, empty: str) -> str:
     return ", ".join(
-        f"first({column} ORDER BY {column} IS NULL, {column} = {empty}, record_id) AS {column}" for column in columns.split()
+        f"first({column} ORDER BY {column} IS NULL, {column} = {empty}, record_id) AS {column}"
+        for column in columns.split()
     )
 
 
@@ -89,7 +90,8 @@ MERGING = f"""{_MATCHES},
 
 _STORED_NAMES = f"""
     stored_names AS MATERIALIZED (
-        SELECT uen, {normalized_name("tidy")} AS name FROM (SELECT uen, {clean_name("company_name")} AS tidy FROM companies))"""
+        SELECT uen, {normalized_name("tidy")} AS name
+        FROM (SELECT uen, {clean_name("company_name")} AS tidy FROM companies))"""
 
 SIMILAR_NAME_PAIRS = query(
     CLEANED, _NAME_PAIRS, "SELECT a AS name_a, b AS name_b, score::INT AS score FROM name_pairs WHERE score >= 85"
@@ -114,7 +116,8 @@ FIRST_OF_EXACT_GROUPS = query(
     _components(_EXACT_EDGES),
     """SELECT record_id, uen, company_name, website, count(*) OVER entity - 1 AS duplicates_removed,
         count(DISTINCT uen) OVER entity AS distinct_uens
-    FROM cleaned JOIN members USING (record_id) WINDOW entity AS (PARTITION BY entity_id) QUALIFY record_id = entity_id""",
+    FROM cleaned JOIN members USING (record_id) WINDOW entity AS (PARTITION BY entity_id)
+    QUALIFY record_id = entity_id""",
 )
 COMPANY_LINKS = query(
     CLEANED,
@@ -139,7 +142,8 @@ EDIT_DISTANCE_PAIRS = query(
     """distances(a, b, j, cells) AS (
         SELECT a, b, 0, range(length(a) + 1) FROM candidates
         UNION ALL
-        SELECT a, b, j + 1, list_transform(own, lambda cell, i: list_min(list_transform(own[1:i], lambda c, k: c + i - k)))
+        SELECT a, b, j + 1, list_transform(own, lambda cell,
+            i: list_min(list_transform(own[1:i], lambda c, k: c + i - k)))
         FROM (SELECT *, list_transform(cells, lambda cell, i:
                   least(cell + 1, CASE WHEN i > 1 THEN cells[i - 1] + (a[i - 1] <> b[j + 1])::INT END)) AS own
               FROM distances WHERE j < length(b)))""",
@@ -162,7 +166,8 @@ PROCESSING_TOTALS = query(
     LOST_VALUES,
     """SELECT 'total_processed' AS metric, 'all' AS detail, count(*) AS total FROM cleaned
     UNION ALL SELECT 'duplicates_found', coalesce(match_type, 'all'), count(*) FROM matches GROUP BY ROLLUP (match_type)
-    UNION ALL SELECT 'quality_issues', coalesce(severity, 'all'), count(*) FROM lost_values GROUP BY ROLLUP (severity)""",
+    UNION ALL SELECT 'quality_issues', coalesce(severity, 'all'), count(*) FROM lost_values
+        GROUP BY ROLLUP (severity)""",
 )
 
 _VERDICTS = """
@@ -175,7 +180,8 @@ _AGREEMENT = """
     count(*) FILTER (is_duplicate) - duplicates_found AS duplicates_missed,
     count(*) FILTER (l.entity_id = r.entity_id) - duplicates_found AS wrongly_merged,
     avg(is_duplicate::INT) FILTER (l.entity_id = r.entity_id) AS merge_precision,
-    avg((l.entity_id = r.entity_id)::INT) FILTER (is_duplicate) AS detection_rate, detection_rate >= 0.99 AS meets_target
+    avg((l.entity_id = r.entity_id)::INT) FILTER (is_duplicate) AS detection_rate,
+        detection_rate >= 0.99 AS meets_target
     FROM verdicts JOIN members l ON l.record_id = left_record_id JOIN members r ON r.record_id = right_record_id"""
 AGREEMENT_WITH_VERDICTS = f"""
     ({query(CLEANED, _FIRSTS, _components(_EXACT_EDGES), _VERDICTS, f"SELECT 'exact_keys' AS method, {_AGREEMENT}")})

@@ -97,7 +97,8 @@ SOURCE_CONFLICTS = query(
     f"""claims AS (
         SELECT uen, field_name, claim, lower({trim("source_of_data")}) AS source FROM ({_STATEMENTS})
         WHERE uen IS NOT NULL AND claim IS NOT NULL AND source <> ''
-        QUALIFY row_number() OVER (PARTITION BY uen, field_name, source ORDER BY fetched_at DESC, record_id DESC) = 1)""",
+        QUALIFY row_number() OVER (PARTITION BY uen, field_name, source ORDER BY fetched_at DESC,
+            record_id DESC) = 1)""",
     "votes AS (SELECT uen, field_name, claim, count(*) AS votes FROM claims GROUP BY ALL)",
     """SELECT uen, field_name, sum(votes)::BIGINT AS sources, count(*) AS distinct_values,
         first(claim ORDER BY votes DESC, claim) AS top_value, max(votes) AS top_sources

@@ -44,7 +44,11 @@ def ingest_registry(
 
 
 def upsert_records(
-    records: DataFrame, companies: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: str | None = None
+    records: DataFrame,
+    companies: DataFrame,
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Clean each batch of records and upsert it into a table that starts as ``companies``.
 

@@ -16,7 +16,9 @@ HOST_RATES = KeyedTable("host_rates", ("host",))
 
 def watch_host_health(requests: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``HOST_HEALTH`` current. A late request updates the minute in which it was made."""
-    return start_committing(host_minutes(requests).drop("throttled"), warehouse, HOST_HEALTH.name, HOST_HEALTH.put, every)
+    return start_committing(
+        host_minutes(requests).drop("throttled"), warehouse, HOST_HEALTH.name, HOST_HEALTH.put, every
+    )
 
 
 def track_host_rates(requests: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

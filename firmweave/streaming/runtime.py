@@ -17,7 +17,9 @@ FILES_PER_BATCH = 1000
 MAX_INCREMENTS = 16
 # No late row may be lost, so there is no watermark and the state keeps growing. RocksDB holds it off the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

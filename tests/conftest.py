@@ -50,7 +50,9 @@ def large_tables() -> str:
 @pytest.fixture(scope="session")
 def odd_tables(spark, small_tables, tmp_path_factory) -> str:
     """The small tables with odd rows added."""
-    tables = {name: pq.read_table(f"{small_tables}/{name}.parquet").to_pylist() + rows for name, rows in odd_rows().items()}
+    tables = {
+        name: pq.read_table(f"{small_tables}/{name}.parquet").to_pylist() + rows for name, rows in odd_rows().items()
+    }
     return write_tables(tmp_path_factory.mktemp("odd"), **tables)
 
 

@@ -1,4 +1,4 @@
-"""Odd rows for every table: nulls, repeats, ties, limits, other scripts and broken text. All are made up for the tests."""
+"""Odd rows for every table: nulls, repeats, ties, limits, other scripts, broken text. All made up for the tests."""
 
 import json
 import random
@@ -34,7 +34,14 @@ RECORD_VALUES = {
     "contact_email": [None, "", " ", " Desk@Odd.Example ", "a@b.c", "a@b..cd", "a@b.cd\nx", "é@odd.example"]
     + ["a@" + "b." * 5000 + "cd", "K@odd.example"],
     "contact_phone": [None, "", "6123 4567", "+65 9123-4567", "65123456", "6551234567", "006561234567", "٦١٢٣٤٥٦٧"],
-    "linkedin": [None, "", "LinkedIn.example", "http://www.linkedin.example?x\ny", "linkedin.example.test/a", "HTTP://x"],
+    "linkedin": [
+        None,
+        "",
+        "LinkedIn.example",
+        "http://www.linkedin.example?x\ny",
+        "linkedin.example.test/a",
+        "HTTP://x",
+    ],
     "facebook": [None, " fb.example/Odd ", "facebook.example:80/a", "m.facebook.example", "https://fb.example#top"],
     "instagram": [None, "\t", "www.instagram.example/odd", "instagramXexample"],
     "keywords": [None, "", "ab, abc;ABC|abc, a b　", "😀😀,😀😀😀", ",".join(f"key{n}" for n in range(13)), "a\nb"],
@@ -61,34 +68,59 @@ REPLIES = {
     "error": ["boom"],
 }
 PAYLOADS = [
-    *[None, "", "null", "[]", "{}", '[{"company_name": "In A List"}]', '{"company_name": "Cut', "{'company_name': 'Q'}"],
+    *[
+        None,
+        "",
+        "null",
+        "[]",
+        "{}",
+        '[{"company_name": "In A List"}]',
+        '{"company_name": "Cut',
+        "{'company_name': 'Q'}",
+    ],
     *['{"company_name": "Tail"} junk', '{"company_name": "One"},{"company_name": "Two"}', '{"company_name": "Shut"}]'],
     ' {"company_name": 5, "uen": "x2019000001a", "industry": true, "registration_date": 20190101, "category": 1.5}\n',
     '{"company_name": "Odd Float", "revenue": 12345678.9, "is_it_delisted": "true", "number_of_employees": [1,2]}',
     '{"company_name": "Odd Flag", "is_it_delisted": false, "category": "e-commerce d\'ÉTÉ 3d", "meta": {"uen": "1"}}',
-    '{"uen": "2019000002B", "company_name": "", "employee_count": "007", "annual_revenue": 5, "registration_date": "1/2/19"}',
+    '{"uen": "2019000002B", "company_name": "", "employee_count": "007", "annual_revenue": 5,'
+    ' "registration_date": "1/2/19"}',
     '{"uen": "2019000002B", "company_name": "Odd Two", "employee_count": 3.0, "annual_revenue": 5, "category": ""}',
     '{"uen": "2019000003C", "company_name": "Odd \\"3\\"", "employee_count": 2147483648, "annual_revenue": null}',
     '{"uen": "", "company_name": "Odd Four", "employee_count": 4, "annual_revenue": 9999999999999, "industry": null}',
 ]
 PAGES = [
-    *[None, "", "plain < text & more @ singapore", "<p>cut off <a href='https://linkedin.example/cut", "<!-- open a@b.cd"],
+    *[
+        None,
+        "",
+        "plain < text & more @ singapore",
+        "<p>cut off <a href='https://linkedin.example/cut",
+        "<!-- open a@b.cd",
+    ],
     "<script>var a = '<a href=\"facebook.example\">' + 'x@y.zz'",
     '<A HREF = "https://facebook.example/?u=linkedin.example&amp;x=1">one</A><a href=instagram.example/x>two</a>'
     "<a data-href='facebook.example/no' title=\"href='facebook.example/no'\">three</a><area href='linkedin.example'>",
     '<meta name="Description" content="wrong"><META content="a > b &eacute;&#x1F600;&#150;" NAME=description>',
     "<meta name='description'><p>desk<b>&commat;</b>odd&period;example, +65&nbsp;6123 4567 &unknown; &copy2025</p>",
-    '<form class="x SEARCH"><input type="Search"></form><a href="#"><b>Ne</b>XT</a><script type="application/ld+json">{}</script>',
-    "<!DOCTYPE html><style>@media {}</style><!-- +65 --><input type=search>" + '<i class="Company listing">Singapore</i>' * 6,
+    '<form class="x SEARCH"><input type="Search"></form><a href="#"><b>Ne</b>XT</a>'
+    '<script type="application/ld+json">{}</script>',
+    "<!DOCTYPE html><style>@media {}</style><!-- +65 --><input type=search>"
+    + '<i class="Company listing">Singapore</i>' * 6,
     '<a href="#">back</a> next <p class="&#112;ager">&#0;&#xD800;&#99999999999;</p><!-- <input type="search"> -->',
     "<p>" + "long text " * 30_000 + "</p>" + "<br>" * 5000 + "last@odd.example",
 ]
 LOG_EXTRAS = [
-    *[{"message": f"{verb} {stage}"} for verb in ("Starting", "Completed", "Failed") for stage in ("Load", "load", "", "a\nb")],
+    *[
+        {"message": f"{verb} {stage}"}
+        for verb in ("Starting", "Completed", "Failed")
+        for stage in ("Load", "load", "", "a\nb")
+    ],
     *[{"message": f"Cleaned {done}/90 companies"} for done in (0, 10, 20, 20, 50, "9" * 16)],
     *[{"message": "Cleaned 1/2 companies\n"}, {"message": 5, "level": None, "module": [1], "function": True}],
     *[{"line": line} for line in (7, "7", 7.0, 2**31, -1)],
-    *[{"source": "Odd", "records_extracted": good, "errors": bad} for good, bad in [(5, 1), (0, "2"), (1.5, 1), (-9, None)]],
+    *[
+        {"source": "Odd", "records_extracted": good, "errors": bad}
+        for good, bad in [(5, 1), (0, "2"), (1.5, 1), (-9, None)]
+    ],
     {"source": 3, "records_extracted": 1},
     *[
         {"metric_type": kind, "metric_name": name, "value": value, "tags": tags}
@@ -105,7 +137,14 @@ LOG_EXTRAS = [
         ]
     ],
 ]
-BAD_TIMES = ["2025-02-30T00:00:00", "2025-01-01 00:00:00", "2025-01-01T24:00:00", "2025-01-01T00:00:00.1234567", 5, None]
+BAD_TIMES = [
+    "2025-02-30T00:00:00",
+    "2025-01-01 00:00:00",
+    "2025-01-01T24:00:00",
+    "2025-01-01T00:00:00.1234567",
+    5,
+    None,
+]
 
 
 def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
@@ -113,7 +152,9 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
 
     def rows(id_column: str, count: int, **choices: list) -> list[dict]:
-        return [{id_column: n - 5} | {name: rng.choice(values) for name, values in choices.items()} for n in range(count)]
+        return [
+            {id_column: n - 5} | {name: rng.choice(values) for name, values in choices.items()} for n in range(count)
+        ]
 
     def times(step: timedelta, count: int) -> list[datetime]:
         return [GAP + step * n for n in range(-count, count)]
@@ -132,7 +173,13 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
             [
                 {"payload_id": n, "feed": feed, "source_name": "Odd Roll", "fetched_at": GAP, "payload": payload}
                 for n, (feed, payload) in enumerate(
-                    (feed, payload) for payload in PAYLOADS for feed in ("exchange", "registry", "category", "directory", "Registry")
+                    (feed, payload) for payload in PAYLOADS for feed in (
+                        "exchange",
+                        "registry",
+                        "category",
+                        "directory",
+                        "Registry",
+                    )
                 )
             ]
         ),
@@ -143,13 +190,33 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
                     "uen",
                     70,
                     company_name=[*NAMES, "", "\\N", " a,\r\nb\\", "\\\\N", "null", "\x00\r"],
-                    website=[None, "", "https://odd.example", "see http://www.odd.example/x", "https://www.", "HTTP://A"],
+                    website=[
+                        None,
+                        "",
+                        "https://odd.example",
+                        "see http://www.odd.example/x",
+                        "https://www.",
+                        "HTTP://A",
+                    ],
                     industry=[None, "", "Technology", "technology", "Logistics", "Healthcare"],
                     number_of_employees=[None, -1, 0, 50, 500, 2**31 - 1],
                     company_size=[None, "Unknown", "Micro (1-10)", "micro"],
-                    revenue=[None, Decimal("-1.00"), Decimal("1.01"), Decimal("1000000.00"), Decimal("9999999999999.99")],
+                    revenue=[
+                        None,
+                        Decimal("-1.00"),
+                        Decimal("1.01"),
+                        Decimal("1000000.00"),
+                        Decimal("9999999999999.99"),
+                    ],
                     founding_year=[None, 1799, 1800, 2020, 2026],
-                    keywords=[None, [], [None], [""], ["tax filing", None, "payroll", "payroll"], ["Cold chain", 'a"b,\n']],
+                    keywords=[
+                        None,
+                        [],
+                        [None],
+                        [""],
+                        ["tax filing", None, "payroll", "payroll"],
+                        ["Cold chain", 'a"b,\n'],
+                    ],
                     data_quality_score=[None, *map(Decimal, ["-0.10", "0.40", "0.49", "0.50", "0.60", "0.80", "1.01"])],
                     created_at=[None, GAP + timedelta(minutes=30, microseconds=1)],
                 )
@@ -160,8 +227,19 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
         "company_locations": rows("location_id", 30, **children, location_type=[None, "headquarters", "Headquarters"]),
         "data_sources": [
             {"source_id": -2, "source_name": "Odd Roll Plus", "source_type": "directory", "host": "ODD.example"}
-            | {"url": "https://odd.example", "access_method": "hybrid", "requests_per_minute": 3, "refresh_days": 2**31 // 1000},
-            {"source_id": -1, "source_name": "odd roll", "source_type": "all", "host": "odd.example", "requests_per_hour": 1}
+            | {
+                "url": "https://odd.example",
+                "access_method": "hybrid",
+                "requests_per_minute": 3,
+                "refresh_days": 2**31 // 1000,
+            },
+            {
+                "source_id": -1,
+                "source_name": "odd roll",
+                "source_type": "all",
+                "host": "odd.example",
+                "requests_per_hour": 1,
+            }
             | {"url": "https://odd.example"},
             {"source_id": 998, "source_name": "ω", "source_type": "", "refresh_days": 0},
             {"source_id": 999, "source_name": "known", "source_type": "other", "access_method": "scraping"},
@@ -214,13 +292,21 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
                 900,
                 run_id=["odd-1", "odd-2"],
                 raw_line=[
-                    *[json.dumps({"timestamp": time.isoformat()} | extra) for time in times(timedelta(seconds=7.5), 5) for extra in LOG_EXTRAS],
+                    *[
+                        json.dumps({"timestamp": time.isoformat()} | extra)
+                        for time in times(timedelta(seconds=7.5), 5)
+                        for extra in LOG_EXTRAS
+                    ],
                     *[json.dumps({"timestamp": time, "message": "Starting Load"}) for time in BAD_TIMES] * 3,
                     *["", "plain", '{"timestamp": "2025-01-01T00:00:00"', '{"timestamp": "2025-01-01T00:00:00"} x'] * 3,
                 ],
             )
         ),
         "match_reviews": rows(
-            "review_id", 20, left_record_id=[0, 1, 2, 10**15], right_record_id=[0, 3, 4], is_duplicate=[None, True, False]
+            "review_id",
+            20,
+            left_record_id=[0, 1, 2, 10**15],
+            right_record_id=[0, 3, 4],
+            is_duplicate=[None, True, False],
         ),
     }

@@ -44,7 +44,9 @@ class PatchyWeb:
 
 
 def test_prompts_quote_the_name_and_the_excerpts(spark, odd_tables):
-    prompts = enrichment.render_enrichment_prompts(spark, odd_tables).join(cleaned_records(spark, odd_tables), "record_id")
+    prompts = enrichment.render_enrichment_prompts(spark, odd_tables).join(
+        cleaned_records(spark, odd_tables), "record_id"
+    )
     for row in prompts.collect():
         assert all(text in row.prompt for text in (row.company_name, row.site_text, row.extra_text, row.team_text))
         if row.prompt_type == "data_quality_assessment":
@@ -82,22 +84,26 @@ def test_fetching_keeps_the_limits_and_records_failures(spark, tmp_path):
             {"source_id": 2, "host": "closed.example", "requests_per_hour": 0},
         ],
     )
-    visits = {row.url: row for row in sites.fetch_company_sites(spark, tables, Crawler(PatchyWeb(), requests_per_lane=5)).collect()}
+    crawler = Crawler(PatchyWeb(), requests_per_lane=5)
+    visits = {row.url: row for row in sites.fetch_company_sites(spark, tables, crawler).collect()}
     assert len({visit.visit_id for visit in visits.values()}) == 15
 
     busy = [visit for url, visit in visits.items() if "busy" in url]
     assert all(v.html == f"text of {v.url}" and v.robots_txt == "text of https://busy.example/robots.txt" for v in busy)
     # 300 a minute is one every 0.2 seconds; a sleep may overshoot, which shortens the gap to another lane's turn.
     assert min((b - a).total_seconds() for a, b in pairwise(sorted(visit.visited_at for visit in busy))) > 0.1
-    assert (visits["https://down.example"].status_code, visits["https://down.example"].error) == (None, "TimeoutError: no answer")
+    down, closed = visits["https://down.example"], visits["https://closed.example"]
+    assert (down.status_code, down.error) == (None, "TimeoutError: no answer")
     assert visits["https://gone.example"].status_code == 404
-    assert (visits["https://closed.example"].html, visits["https://closed.example"].error) == (None, "the host allows no requests")
+    assert (closed.html, closed.error) == (None, "the host allows no requests")
 
 
 def test_completion_endpoint_puts_the_replies_in_order(monkeypatch):
     def answer(request, timeout):
         prompts = json.loads(request.data)["prompt"]
-        return io.StringIO(json.dumps({"choices": [{"index": n, "text": p.upper()} for n, p in enumerate(prompts)][::-1]}))
+        return io.StringIO(
+            json.dumps({"choices": [{"index": n, "text": p.upper()} for n, p in enumerate(prompts)][::-1]})
+        )
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     assert CompletionEndpoint("http://model.example/v1/completions", "any").generate(["a", "b"]) == ["A", "B"]

@@ -28,7 +28,11 @@ EXAMPLES = {
     "short uen": (lambda uen: fields.clean_uen(uen, (5, 6)), {"201512345K": "201512345K", "20151234K": None}),
     "website": (
         fields.clean_website,
-        {"www.A.example": "https://www.a.example", "https://A.b/Path?q=1#t": "https://a.b/Path", " http://x/ ": "http://x"}
+        {
+            "www.A.example": "https://www.a.example",
+            "https://A.b/Path?q=1#t": "https://a.b/Path",
+            " http://x/ ": "http://x",
+        }
         | {"": None, "/about": None},
     ),
     "email": (fields.clean_email, {" Info@A.example": "info@a.example", "broken@1": None, "": None}),
@@ -49,7 +53,12 @@ EXAMPLES = {
     ),
     "size": (
         categories.normalize_size,
-        {"11-50 staff": "Small (11-50)", "1000+": "Large (201-1000)", "1001": "Enterprise (1000+)", "1,000": "Micro (1-10)"}
+        {
+            "11-50 staff": "Small (11-50)",
+            "1000+": "Large (201-1000)",
+            "1001": "Enterprise (1000+)",
+            "1,000": "Micro (1-10)",
+        }
         | {"enterprise": "Enterprise (1000+)", "medium": "Unknown", "": "Unknown", None: None},
     ),
     "title case": (text.title_case, {"e-commerce": "E-Commerce", "FOOD & 3d ÉTÉ": "Food & 3D Été"}),

@@ -29,7 +29,9 @@ def test_industry_classifier(spark, medium_tables, tmp_path):
 
     saved = PipelineModel.load(str(next(tmp_path.glob("runs/*/industry_model"))))
     texts = spark.createDataFrame([("Eye surgery and vaccines",), ("EYE SURGERY AND VACCINES",)], "text string")
-    classified = text_classifier.classify(texts.select(text_classifier.text_terms(["text"]).alias("terms")), saved, "Other")
+    classified = text_classifier.classify(
+        texts.select(text_classifier.text_terms(["text"]).alias("terms")), saved, "Other"
+    )
     assert [row.predicted for row in classified.collect()] == ["Healthcare"] * 2
 
 
@@ -51,7 +53,9 @@ def test_duplicate_matcher(spark, medium_tables, tmp_path):
 def test_evidence_does_not_depend_on_the_order_of_the_pair(spark, odd_tables):
     pairs, records = read_table(spark, odd_tables, "match_reviews"), cleaned_fields(spark, odd_tables)
     swapped = pairs.selectExpr("review_id", "right_record_id AS left_record_id", "left_record_id AS right_record_id")
-    evidence = [duplicate_model.pair_evidence(p, records, "review_id").select("review_id", "evidence") for p in (pairs, swapped)]
+    evidence = [
+        duplicate_model.pair_evidence(p, records, "review_id").select("review_id", "evidence") for p in (pairs, swapped)
+    ]
     assert_same_rows(*evidence)
 
 

@@ -47,7 +47,13 @@ def test_a_commit_fails_if_another_came_in_between(spark, warehouse):
 
 def test_full_run_writes_everything_and_a_second_run_changes_nothing(spark, small_tables, tmp_path, warehouse):
     tables = ["companies", "company_social_media", "company_financials", "company_locations", "company_field_sources"]
-    tables += ["company_analytics", "entity_matches", "quarantined_payloads", "quarantined_records", "quarantined_entities"]
+    tables += [
+        "company_analytics",
+        "entity_matches",
+        "quarantined_payloads",
+        "quarantined_records",
+        "quarantined_entities",
+    ]
     etl.full_company_etl(spark, small_tables, tmp_path)
     first = {table: rows_of(warehouse.read(table)) for table in tables}
     result = read_report(tmp_path, "result")
@@ -91,7 +97,8 @@ def test_every_record_is_either_prepared_or_quarantined_with_a_reason(spark, odd
     quarantined = warehouse.read("quarantined_records")
     everything = read_table(spark, odd_tables, "company_records").select("record_id")
     assert_same_rows(prepared.select("record_id").union(quarantined.select("record_id")), everything)
-    assert {"no valid company name", "revenue out of range", "website too long"} < {r.reason for r in quarantined.collect()}
+    reasons = {row.reason for row in quarantined.collect()}
+    assert {"no valid company name", "revenue out of range", "website too long"} < reasons
 
 
 class PowerCut(BaseException):
@@ -131,7 +138,8 @@ def test_incremental_load_resumes_after_a_failure_and_after_a_stop(spark, tmp_pa
 
 def test_deleting_again_removes_nothing(spark, small_tables, tmp_path):
     assert all(row.rows_deleted for row in loading.cascade_delete_companies(spark, small_tables, tmp_path).collect())
-    assert not any(row.rows_deleted for row in loading.cascade_delete_companies(spark, small_tables, tmp_path).collect())
+    again = loading.cascade_delete_companies(spark, small_tables, tmp_path)
+    assert not any(row.rows_deleted for row in again.collect())
 
 
 def test_extraction_accounts_for_every_payload(spark, odd_tables, tmp_path, warehouse):
@@ -171,5 +179,5 @@ def test_imputed_head_counts_fit_their_band(spark, odd_tables):
         company = stored.pop(row.uen)
         low, high = SIZE_BANDS.get(company["company_size"], (1, 100))
         assert (row.range_low, row.range_high, row.imputed) == (low, high, company["number_of_employees"] is None)
-        assert low <= row.number_of_employees <= high if row.imputed else row.number_of_employees == company["number_of_employees"]
+        assert row.number_of_employees in (range(low, high + 1) if row.imputed else [company["number_of_employees"]])
     assert not stored

@@ -27,7 +27,8 @@ def test_log_files_keep_their_line_order(spark, empty_tables, tmp_path):
         lines = [json.dumps({"timestamp": "2025-01-01T00:00:00", "message": f"{run}{n}"}) for n in range(3)]
         (tmp_path / f"{run}.log").write_text("\n".join([*lines, "not JSON"]))
     entries = logs.ingest_json_logs(spark, empty_tables, log_folder=str(tmp_path)).orderBy("line_id").collect()
-    assert [(entry.run_id, entry.message) for entry in entries] == [(run, f"{run}{n}") for run in "ab" for n in range(3)]
+    expected = [(run, f"{run}{n}") for run in "ab" for n in range(3)]
+    assert [(entry.run_id, entry.message) for entry in entries] == expected
 
 
 def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, tmp_path):
@@ -38,7 +39,8 @@ def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, tmp_path):
         for n in range(30_000)
     ]
     tables = write_tables(tmp_path, log_lines=many + odd_rows()["log_lines"])
-    truth = {(row["metric_name"], row["tag_set"]): row["sorted_values"] for row in rows_of(sql_result(tables, logs_sql.HISTOGRAM_VALUES))}
+    histograms = rows_of(sql_result(tables, logs_sql.HISTOGRAM_VALUES))
+    truth = {(row["metric_name"], row["tag_set"]): row["sorted_values"] for row in histograms}
     for row in logs.metric_percentiles(spark, tables).collect():
         values = truth.pop((row.metric_name, row.tag_set))
         assert (row.observations, row.min_value, row.max_value) == (len(values), values[0], values[-1])

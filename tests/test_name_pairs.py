@@ -1,7 +1,7 @@
 """The similarity joins find exactly what comparing all pairs finds."""
 
 import random
-from itertools import combinations, product
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -70,7 +70,9 @@ def test_closest_earlier_names_in_a_chain_whose_names_are_all_alike(spark, tile_
 
 
 def test_closest_names_in_another_table(spark):
-    names = misspelled_names(seed=5, alphabet="abcdefghijklmnopqrstuvwxyz0123 ") + [f"the outlet {n}" for n in range(300)]
+    names = misspelled_names(seed=5, alphabet="abcdefghijklmnopqrstuvwxyz0123 ") + [
+        f"the outlet {n}" for n in range(300)
+    ]
     wanted, known = names[::2], names[::3]
     found = name_pairs.closest_names(names_frame(spark, wanted).select("name"), names_frame(spark, known), 85)
     assert found_pairs(found) == sorted(match for name in wanted for match in closest(name, known))
@@ -108,6 +110,8 @@ def test_trigram_search_misses_no_pair(spark, min_percent, tile_rows):
 
 def test_names_with_other_digits_can_be_kept_apart(spark, tmp_path):
     names = ["Harbour Noodle House 12", "Harbour Noodle House 98", "Harbor Noodle House 98"]
-    tables = write_tables(tmp_path, company_records=[{"record_id": n, "company_name": name} for n, name in enumerate(names)])
+    tables = write_tables(
+        tmp_path, company_records=[{"record_id": n, "company_name": name} for n, name in enumerate(names)]
+    )
     matches = matching.fuzzy_name_matches(spark, tables, Settings(name_digits_must_match=True))
     assert [(row.record_id, row.matched_record_id) for row in matches.collect()] == [(2, 1)]

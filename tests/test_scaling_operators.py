@@ -36,7 +36,9 @@ def test_lookup_spreads_hot_keys_over_the_partitions(spark):
 def test_tiled_join_emits_each_pair_once(spark):
     left = spark.range(90).selectExpr("id AS l", "if(id < 60, 0, id) AS key")
     right = spark.range(80).selectExpr("id AS r", "if(id < 25, 0, id) AS key")
-    assert_same_rows(skew.tiled_join(left, right, "key", ("l", "r"), largest_key=60, tile_rows=10), left.join(right, "key"))
+    assert_same_rows(
+        skew.tiled_join(left, right, "key", ("l", "r"), largest_key=60, tile_rows=10), left.join(right, "key")
+    )
 
 
 @pytest.mark.parametrize("max_task_edges", [10**6, 10])
