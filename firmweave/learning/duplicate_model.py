@@ -26,10 +26,15 @@ def pair_evidence(pairs: DataFrame, cleaned: DataFrame, pair_id: str) -> DataFra
         joined = lookup(joined, profiles.toDF(key, side), key, pair_id, "inner", like=pairs)
 
     left, right = F.col("left"), F.col("right")
+    joined = joined.withColumns({"left_trigrams": trigrams(left["name"]), "right_trigrams": trigrams(right["name"])})
+    a, b = F.col("left_trigrams"), F.col("right_trigrams")
+    # A typo changes few trigrams and an added word only one name's; sister companies each have a word of their own.
     evidence = [
         name_score(left["name"], right["name"]) / 100,
-        jaccard(trigrams(left["name"]), trigrams(right["name"])),
+        jaccard(a, b),
         F.startswith(left["name"], right["name"]) | F.startswith(right["name"], left["name"]),
+        *[F.size(F.array_except(F.array_union(a, b), F.array_intersect(a, b))) <= most for most in (3, 6, 9, 12)],
+        *[F.least(F.size(F.array_except(a, b)), F.size(F.array_except(b, a))) <= most for most in (2, 4, 6)],
         *[left[field] == right[field] for field in COMPARED_FIELDS],
         *[left[field] != right[field] for field in COMPARED_FIELDS],
     ]

@@ -43,6 +43,7 @@ def candidate_phrases(cleaned: DataFrame) -> DataFrame:
     mentions = cleaned.select(
         "record_id",
         F.when(F.size("keywords") > 0, listed).alias("known"),
+        words(F.array_join("keywords", " ")).alias("known_words"),
         words(F.col("company_name")).alias("name_words"),
         F.flatten(F.transform(runs, phrases_of)).alias("phrases"),
     ).withColumn("phrase", F.explode_outer("phrases"))
@@ -52,54 +53,35 @@ def candidate_phrases(cleaned: DataFrame) -> DataFrame:
             "record_id",
             "phrase",
             F.array_contains("known", F.col("phrase")).alias("listed"),
-            F.arrays_overlap("name_words", F.split("phrase", " ")).alias("from_name"),
+            F.array_contains("known_words", F.col("phrase")).alias("part_of_listed"),
+            F.array_contains("name_words", F.col("phrase")).alias("from_name"),
         )
         .agg(F.count("*").alias("mentions"))
     )
 
 
 def phrase_weights(phrases: DataFrame) -> DataFrame:
-    """The model: per phrase, its ``weight`` and whether any record has it as a keyword."""
+    """The model: a ``weight`` for each ``proven`` phrase, which some record has as a keyword, and for each word."""
     records = phrases.select("record_id").distinct().count()
-    keyphraseness = (F.count_if("listed") + PRIOR) / (F.count("listed") + 1)
-    return phrases.groupBy("phrase").agg(
-        (keyphraseness * F.log1p(records / F.count("*"))).alias("weight"), (F.count_if("listed") > 0).alias("proven")
-    )
+    keyphraseness = (F.count_if(F.col("listed") | F.col("part_of_listed")) + PRIOR) / (F.count("listed") + 1)
+    weight = keyphraseness * F.log1p(records / F.count("*"))
+    weights = phrases.groupBy("phrase").agg(weight.alias("weight"), (F.count_if("listed") > 0).alias("proven"))
+    return weights.where("proven OR NOT contains(phrase, ' ')")
 
 
 def pick_keywords(phrases: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per record, its best phrases: up to ten proven ones, filled up to five with others.
+    """Per record, its ten best proven phrases, filled up to five with its best single words.
 
-    Phrases that share a word with a better one, or with the company's name, are taken only to reach five. A text with
-    fewer than five phrases gives all it has.
+    Words of the company's own name come last. A text with fewer than five candidates gives all it has.
     """
     rank = F.struct(
-        (~F.col("proven")).alias("unproven"),
-        (F.col("from_name") & ~F.col("proven")).alias("only_a_name"),
+        F.when(F.col("proven"), 0).when(~F.col("from_name"), 1).otherwise(2).alias("tier"),
         (-F.col("weight") * (1 + F.log("mentions"))).alias("weakness"),
-        (-F.length("phrase")).alias("shortness"),
         "phrase",
     )
-
-    def consider(chosen: Column, candidate: Column) -> Column:
-        room = F.size(chosen) < F.when(candidate["unproven"], MIN_KEYWORDS).otherwise(MAX_KEYWORDS)
-        repeats = F.arrays_overlap(F.split(F.array_join(chosen, " "), " "), F.split(candidate["phrase"], " "))
-        fits = room & ~candidate["only_a_name"] & ~repeats
-        return F.when(fits, F.array_append(chosen, candidate["phrase"])).otherwise(chosen)
-
-    def fill_up(chosen: Column) -> Column:
-        return F.slice(
-            F.array_union(chosen, F.col("ranked.phrase")), 1, F.greatest(F.size(chosen), F.lit(MIN_KEYWORDS))
-        )
-
-    return (
-        lookup(phrases, weights, "phrase", "record_id", "inner")
-        .groupBy("record_id")
-        .agg(F.sort_array(F.collect_list(rank)).alias("ranked"))
-        .select(
-            "record_id", F.aggregate("ranked", F.array().cast("array<string>"), consider, fill_up).alias("keywords")
-        )
-    )
+    wanted = F.greatest(F.least(F.count_if("proven"), F.lit(MAX_KEYWORDS)), F.lit(MIN_KEYWORDS)).cast("int")
+    keywords = F.slice(F.sort_array(F.collect_list(rank))["phrase"], 1, wanted)
+    return lookup(phrases, weights, "phrase", "record_id", "inner").groupBy("record_id").agg(keywords.alias("keywords"))
 
 
 def missing_keywords(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,38 +1,39 @@
 """Learn a label from the words of a record's texts, with multinomial naive Bayes.
 
-Training is one aggregation. The model has a fixed size whatever the vocabulary, so predicting needs no shuffle.
+Training takes a few aggregations. The model keeps a fixed number of terms, so predicting needs no shuffle.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import constant, words
 
-FEATURES = 1 << 14
-SMOOTHING = 0.1
+VOCABULARY_SIZE = 10_000
 
 
 def text_terms(columns: Sequence[str]) -> Column:
-    """The words of the texts. A number counts only by its first digit and its length, so that 230 is like 270."""
-    return words(F.regexp_replace(F.concat_ws(" ", *columns), "(?<=[0-9]),?[0-9]", "0"))
+    """The distinct words of the texts. A number counts only by its first digit and its length: 230 is like 270."""
+    return F.array_distinct(words(F.regexp_replace(F.concat_ws(" ", *columns), "(?<=[0-9]),?[0-9]", "0")))
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
     """A model of ``label``, one of a few values, given ``terms``; None if there is nothing to learn from."""
-    labels = sorted(label for (label,) in examples.select("label").distinct().collect())
-    if not labels:
+    label_counts = dict(sorted(examples.groupBy("label").count().collect()))
+    if not label_counts:
         return None
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    labels = list(label_counts)
+    # Without any telling term the model still knows how common each label is.
+    vocabulary = _telling_terms(examples, label_counts) or [""]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     label_index = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
-    bayes = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING)
-    fitted = bayes.fit(hashing.transform(examples).withColumn("label_index", label_index))
-    return PipelineModel([hashing, fitted, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+    bayes = NaiveBayes(labelCol="label_index").fit(counter.transform(examples).withColumn("label_index", label_index))
+    return PipelineModel([counter, bayes, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
 
 
 def classify(rows: DataFrame, model: PipelineModel | None, default: str) -> DataFrame:
@@ -46,3 +47,21 @@ def classify(rows: DataFrame, model: PipelineModel | None, default: str) -> Data
 def accuracy(classified: DataFrame) -> DataFrame:
     """One row: how many of the rows have a label, and the share of those that were predicted right."""
     return classified.selectExpr("count(label) AS held_out", "avg(int(label = predicted)) AS accuracy")
+
+
+def _telling_terms(examples: DataFrame, label_counts: dict[str, int]) -> list[str]:
+    """The terms that depend most on the label by the G-test, leaving out those that do no better than chance."""
+    total = sum(label_counts.values())
+    share = constant({label: count / total for label, count in label_counts.items()}, "map<string,double>")
+    count, occurrences = F.col("count"), F.sum("count")
+    statistic = 2 * (F.sum(count * F.log(count / share[F.col("label")])) - occurrences * F.log(occurrences))
+    ranked = (
+        examples.select("label", F.explode("terms").alias("term"))
+        .groupBy("term", "label")
+        .count()
+        .groupBy("term")
+        .agg(F.round(statistic, 6).alias("statistic"), occurrences.alias("occurrences"))
+        .where((F.col("occurrences") > 1) & (F.col("statistic") > len(label_counts) - 1))
+        .orderBy(F.desc("statistic"), "term")
+    )
+    return [row.term for row in ranked.take(VOCABULARY_SIZE)]
