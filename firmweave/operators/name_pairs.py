@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.operators.name_buckets import Search, search_bucket
@@ -29,6 +29,8 @@ from firmweave.sources.workspace import materialize
 MIN_NAME_LENGTH = 3
 # A task holds one bucket of signatures at a time: as many as this number of names emit.
 NAMES_PER_BUCKET = 5000
+MIN_NAMES_PER_TASK = 250
+MAX_WAVES = 16
 
 # The approximate search is tuned on a sample that holds about this many pairs if each name has one partner. It
 # trusts the sample only if it really has a tenth of that.
@@ -146,8 +148,7 @@ def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int
     if name_count > tile_rows:
         signed = with_tiles(signed, "signature", "is_left", "name", tile_rows)
         signed = signed.withColumn("signature", F.xxhash64("signature", "tile")).drop("tile")
-    partitions = shuffle_partitions(signed.sparkSession)
-    buckets = partitions * (1 + name_count // (partitions * NAMES_PER_BUCKET))
+    buckets, tasks = _buckets_and_tasks(signed.sparkSession, name_count)
     found = f"name string, skips int, partner string, partner_rank {dict(signed.dtypes)['rank']}, score int"
 
     def run_search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +156,19 @@ def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int
 
     return (
         signed.withColumn("bucket", F.pmod("signature", F.lit(buckets)).cast("int"))
-        .repartitionById(partitions, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(run_search, found)
     )
 
 
+def _buckets_and_tasks(spark: SparkSession, name_count: int) -> tuple[int, int]:
+    """Enough buckets to keep each small, in full waves over the cores. In a very large search they share tasks."""
+    cores = min(spark.sparkContext.defaultParallelism, 1 + name_count // MIN_NAMES_PER_TASK)
+    buckets = cores * (1 + name_count // (cores * NAMES_PER_BUCKET))
+    return buckets, min(buckets, max(MAX_WAVES * cores, shuffle_partitions(spark)))
+
+
 def _best(found: DataFrame) -> DataFrame:
     partner = F.min_by("partner_rank", F.struct(-F.col("score"), "partner_rank"))
     return found.groupBy("name").agg(F.max("score").alias("score"), partner.alias("partner_rank"))

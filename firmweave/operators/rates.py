@@ -1,5 +1,7 @@
 """Request rates of the crawl: limits kept or broken, load per host, and the rate that a host's answers allow."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,52 +37,23 @@ def with_recent_load(requests: DataFrame) -> DataFrame:
     made and takes it off again a minute and an hour later, so the counts are running totals. They are run up within
     each clock minute only, from opening totals that come from one row per host and minute.
     """
-    # After how many minutes a request changes the two counts, and by how much.
-    changes = "inline(array((0, 1, 1), (1, -1, 0), (60, 0, -1))) AS (delay, minute_change, hour_change)"
     distinct = _distinct_requests(requests).withColumn("minute", minute_start(F.col("requested_at")))
-
-    minutes_before = Window.partitionBy("host").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        distinct.groupBy("host", "minute")
-        .agg(F.count("*").alias("made"), F.max("requested_at").alias("last_at"))
-        .selectExpr("*", changes)
-        .groupBy("host", F.timestamp_add("MINUTE", "delay", "minute").alias("minute"))
-        .agg(
-            F.expr("sum(made * minute_change) AS minute_change"),
-            F.expr("sum(made * hour_change) AS hour_change"),
-            F.expr("max(last_at) FILTER (WHERE delay = 0) AS last_at"),
-        )
-        .withColumns(
-            {
-                "opening_minute": F.coalesce(F.sum("minute_change").over(minutes_before), F.lit(0)),
-                "opening_hour": F.coalesce(F.sum("hour_change").over(minutes_before), F.lit(0)),
-                "opening_at": F.max("last_at").over(minutes_before),
-            }
-        )
-        .where("last_at IS NOT NULL")
-        .select("host", "minute", "opening_minute", "opening_hour", "opening_at")
-    )
-
-    events = distinct.selectExpr("*", changes).withColumns(
-        {name: F.timestamp_add("MINUTE", "delay", name) for name in ("minute", "requested_at")}
-    )
-    in_minute = Window.partitionBy("host", "minute")
+    events = _load_changes(distinct).withColumn("requested_at", F.timestamp_add("MINUTE", "delay", "requested_at"))
+    in_minute = Window.partitionBy("minute", "host")
     before = in_minute.orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
     up_to_now = in_minute.orderBy("requested_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    previous_at = F.coalesce(F.expr("max(if(delay = 0, requested_at, NULL))").over(before), "opening_at")
+    loads = {
+        "requests_in_minute": F.col("opening_minute") + F.sum("minute_change").over(up_to_now),
+        "requests_in_hour": F.col("opening_hour") + F.sum("hour_change").over(up_to_now),
+    }
     return (
-        events.join(openings.hint("merge"), ["host", "minute"])
-        .withColumn(
-            "previous_at", F.coalesce(F.expr("max(if(delay = 0, requested_at, NULL))").over(before), "opening_at")
-        )
-        .withColumns(
-            {
-                "requests_in_minute": F.col("opening_minute") + F.sum("minute_change").over(up_to_now),
-                "requests_in_hour": F.col("opening_hour") + F.sum("hour_change").over(up_to_now),
-            }
-        )
+        events.join(_opening_loads(distinct).hint("merge"), ["minute", "host"])
+        .withColumn("previous_at", previous_at)
+        .withColumns(loads)
         .where("delay = 0")
         .withColumn("gap_us", (seconds_between(F.col("previous_at"), F.col("requested_at")) * 1_000_000).cast("bigint"))
-        .select("request_id", "host", "requested_at", "gap_us", "requests_in_minute", "requests_in_hour")
+        .select("request_id", "host", "requested_at", "gap_us", *loads)
     )
 
 
@@ -203,7 +176,34 @@ def _distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame
     return rows.dropDuplicates(["request_id"]) if rows.isStreaming else rows.distinct()
 
 
-def _rates(steps: str, start: Column, after) -> Column:
+def _load_changes(rows: DataFrame) -> DataFrame:
+    """Each row three times: in its own ``minute``, and after the ``delay`` at which it leaves either count."""
+    changes = "inline(array((0, 1, 1), (1, -1, 0), (60, 0, -1))) AS (delay, minute_change, hour_change)"
+    return rows.selectExpr("*", changes).withColumn("minute", F.timestamp_add("MINUTE", "delay", "minute"))
+
+
+def _opening_loads(requests: DataFrame) -> DataFrame:
+    """For each minute in which a host has requests, its two counts and its latest request as the minute begins."""
+    made = requests.groupBy("host", "minute").agg(F.count("*").alias("made"), F.max("requested_at").alias("last_at"))
+    changes = (
+        _load_changes(made)
+        .groupBy("host", "minute")
+        .agg(
+            F.expr("sum(made * minute_change) AS minute_change"),
+            F.expr("sum(made * hour_change) AS hour_change"),
+            F.expr("max(last_at) FILTER (WHERE delay = 0) AS last_at"),
+        )
+    )
+    minutes_before = Window.partitionBy("host").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    openings = {
+        "opening_minute": F.coalesce(F.sum("minute_change").over(minutes_before), F.lit(0)),
+        "opening_hour": F.coalesce(F.sum("hour_change").over(minutes_before), F.lit(0)),
+        "opening_at": F.max("last_at").over(minutes_before),
+    }
+    return changes.withColumns(openings).where("last_at IS NOT NULL").select("host", "minute", *openings)
+
+
+def _rates(steps: str, start: Column, after: Callable[[Column, Column], Column]) -> Column:
     """The starting rate followed by the rate after each step."""
     return F.aggregate(
         steps,

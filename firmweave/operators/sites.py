@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmweave.domain import SOCIAL_FIELDS
 from firmweave.functions import markup
 from firmweave.functions.clock import moment
-from firmweave.functions.text import SPACE, first_match, let
+from firmweave.functions.text import SPACE, empty_to_null, first_match, let
 from firmweave.operators.skew import latest, lookup
 from firmweave.operators.timeline import with_neighbour
 from firmweave.settings import SocialHosts
@@ -19,8 +19,10 @@ GOOD_VISIT = "status_code = 200 AND html IS NOT NULL"
 VISIT_ORDER = ("visited_at", "visit_id")
 FACTS = (*SOCIAL_FIELDS, "contact_email", "contact_phone", "website_content")
 
-# What an e-mail address and a Singapore phone number look like in running text.
-EMAIL_IN_TEXT = r"(?U)\b[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b"
+# What an e-mail address and a Singapore phone number look like in running text. An address is tried only from the
+# first word boundary of a run of its characters, which keeps the search linear.
+_LOCAL_PART = "[A-Za-z0-9._%+-]"
+EMAIL_IN_TEXT = rf"(?U)(?<!{_LOCAL_PART})(?>{_LOCAL_PART}*?\b)({_LOCAL_PART}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}\b)"
 PHONE_IN_TEXT = rf"\+65{SPACE}*[689][0-9]{{3}}{SPACE}*[0-9]{{4}}"
 # Signs of a company listing in a class name, and of contact details in a text.
 LISTING_CLASS = "company|business|listing|directory"
@@ -136,7 +138,7 @@ def _fact_steps(hosts: SocialHosts) -> tuple[dict[str, Column], ...]:
 
     text = F.col("text")
     contacts = {
-        "contact_email": F.when(text.contains("@"), first_match(text, EMAIL_IN_TEXT)),
+        "contact_email": F.when(text.contains("@"), empty_to_null(F.regexp_extract(text, EMAIL_IN_TEXT, 1))),
         "contact_phone": first_match(text, PHONE_IN_TEXT),
     }
     return parts, {name: last_link(name) for name in SOCIAL_FIELDS} | contacts

@@ -31,7 +31,7 @@ def with_neighbour(
         return F.last(values, ignorenulls=True).over(before)
 
     sliced = rows.withColumn("_slice", time_slice(F.col(order[0]), slice_seconds))
-    cell = [*keys, "_slice"]
+    cell = ["_slice", *keys]
     edges = sliced.groupBy(*cell).agg(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_edge"))
     carried = edges.select(*cell, nearest(F.col("_edge"), keys, ["_slice"]).alias("_carried"))
     neighbour = F.coalesce(nearest(value, cell, order), "_carried")

@@ -98,9 +98,14 @@ def incremental_load_with_restart(
         counts = {"records_processed": processed, "records_failed": failures}
         _load_month(job, month, loading.accepted(rows.where(in_month)), failed.where(in_month), counts)
 
-    runs = [{"run_month": month, "run_type": "incremental", **run} for month, run in _run_log(job).items()]
-    run_table = spark.range(0, 1, numPartitions=1).select(F.inline(constant(runs, f"array<struct<{_RUN_SCHEMA}>>")))
-    return job.publish(RUN_LOG, run_table)
+    return job.publish(RUN_LOG, monthly_run_log(spark, data_dir, job.output_dir))
+
+
+def monthly_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The months that the incremental load has begun, as running, completed or failed. It can be read at any time."""
+    months = _run_log(Job(spark, data_dir, output_dir))
+    runs = [{"run_month": month, "run_type": "incremental", **run} for month, run in months.items()]
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(runs, f"array<struct<{_RUN_SCHEMA}>>")))
 
 
 def _load_month(job: Job, month: str, batch: DataFrame, failed: DataFrame, counts: Mapping[str, int]) -> None:

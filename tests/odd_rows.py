@@ -107,6 +107,7 @@ PAGES = [
     + '<i class="Company listing">Singapore</i>' * 6,
     '<a href="#">back</a> next <p class="&#112;ager">&#0;&#xD800;&#99999999999;</p><!-- <input type="search"> -->',
     "<p>" + "long text " * 30_000 + "</p>" + "<br>" * 5000 + "last@odd.example",
+    "<p>éa@odd.example x@y@..z -.é-b.c@odd.example_ or -.b.c@odd.example.</p>",
 ]
 LOG_EXTRAS = [
     *[

@@ -60,6 +60,8 @@ def test_full_run_writes_everything_and_a_second_run_changes_nothing(spark, smal
     assert len(first["quarantined_entities"]) == result["counts"]["records_failed"]
     assert len(result["top_industries"]) == 10 and result["coverage"][0]["total_companies"] == len(first["companies"])
     assert read_report(tmp_path, "market_study")["sources"]
+    traced = warehouse.read("entity_members").join(warehouse.read("record_origins"), "record_id")
+    assert traced.select("feed", "original_id").distinct().count() == result["counts"]["companies_processed"]
 
     run = etl.etl_run_report(spark, small_tables, tmp_path).first()
     for table in tables:
@@ -119,7 +121,7 @@ def test_incremental_load_resumes_after_a_failure_and_after_a_stop(spark, tmp_pa
         return real_upsert(*arguments)
 
     def states() -> list[str]:
-        return [run["status"] for run in warehouse.snapshot().marks[direct_loads.RUN_LOG].values()]
+        return [run.status for run in direct_loads.monthly_run_log(spark, tables, tmp_path).collect()]
 
     monkeypatch.setattr(loading_operators, "upsert_company_rows", troubled_upsert)
     with pytest.raises(OSError):
