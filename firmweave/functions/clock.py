@@ -17,6 +17,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def as_instant(time: Column) -> Column:
+    """The time read as UTC, for watermarks, which take no ``timestamp_ntz``."""
+    return F.timestamp_seconds(seconds_between(moment(EPOCH), time))
+
+
 def plus_seconds(time: Column, seconds: int) -> Column:
     """The time moved by a number of seconds."""
     return F.timestamp_add("SECOND", F.lit(seconds), time)

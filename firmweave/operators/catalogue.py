@@ -38,7 +38,7 @@ def with_source_id(rows: DataFrame, sources: DataFrame, row_id: str) -> DataFram
         .where("opening <> '' OR start = 1")
     )
     found = stretches.join(names, "opening").where("contains(text, name)")
-    first = found.groupBy("source_of_data").agg(F.min("source_id").alias("source_id"))
+    first = materialize(found.groupBy("source_of_data").agg(F.min("source_id").alias("source_id")))
     return lookup(rows, first, "source_of_data", row_id, "inner")
 
 
@@ -85,14 +85,16 @@ def source_overlap(cleaned: DataFrame, sources: DataFrame) -> DataFrame:
 
     The records are reduced to one theta sketch per source; only the sketches are paired.
     """
-    numbered = cleaned.where("uen IS NOT NULL").select("record_id", "source_of_data", "uen")
-    sketch = F.theta_sketch_agg("uen", SKETCH_BITS)
-    # The union with itself trims a sketch to its nominal size, which makes it independent of the row order.
-    sketches = with_source_id(numbered, sources, "record_id").groupBy("source_id")
-    sketches = with_position(sketches.agg(F.theta_union(sketch, sketch, SKETCH_BITS).alias("sketch")), ["source_id"])
-    later = sketches.where("position > 1").withColumn(
-        "position", F.explode(F.sequence(F.lit(1), F.col("position") - 1))
+    per_text = cleaned.groupBy("source_of_data").agg(F.theta_sketch_agg("uen", SKETCH_BITS).alias("sketch"))
+    # A union keeps exactly the lowest hashes, so its estimate does not depend on the order of the rows.
+    per_source = (
+        with_source_id(materialize(per_text), sources, "source_of_data")
+        .groupBy("source_id")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+        .where(F.theta_sketch_estimate("sketch") > 0)
     )
+    sketches = with_position(per_source, ["source_id"])
+    later = sketches.where("position > 1").withColumn("position", F.expr("explode(sequence(1, position - 1))"))
     pairs = sketches.toDF("position", "source_a", "a").join(later.toDF("position", "source_b", "b"), "position")
     return pairs.select(
         "source_a",

@@ -47,8 +47,8 @@ def parse_replies(responses: DataFrame, *answers: str) -> DataFrame:
     parsed = {name: F.coalesce(_answer(name), F.array()) if name in LIST_FIELDS else _answer(name) for name in answers}
     return (
         usable_replies(responses.where(F.col("prompt_type").isin([ANSWERS[name][0] for name in answers])))
-        .distinct()
         .select("response_id", "uen", "prompt_type", *[value.alias(name) for name, value in parsed.items()])
+        .distinct()
     )
 
 

@@ -13,9 +13,11 @@ from firmweave.functions.fields import stand_in_uen
 from firmweave.functions.scores import stored_score
 from firmweave.functions.text import first_match, not_empty, trim
 from firmweave.operators.catalogue import with_source_id
+from firmweave.operators.cleaning import clean_fields
 from firmweave.operators.ordering import highest_id, with_new_ids
 from firmweave.operators.skew import latest
 from firmweave.operators.upsert import missing_rows, update_matching, upsert
+from firmweave.settings import Settings
 from firmweave.sources.schemas import column_names
 
 # The columns that a load overwrites in a known company. The others keep the value that they were inserted with.
@@ -51,36 +53,30 @@ class ChildBatch:
     updated: tuple[str, ...]
 
 
-def company_rows(cleaned: DataFrame, run_time: datetime, keep: Iterable[str] = ()) -> DataFrame:
-    """Cleaned records in the types of the company table, each with the ``reason`` why it can't be held, if any."""
-    shaped = {
-        "uen": F.coalesce("uen", stand_in_uen(F.col("company_name"), F.col("founding_year"))),
-        "company_size": F.coalesce("company_size", F.lit(domain.UNKNOWN_SIZE)),
-        "is_it_delisted": F.coalesce("is_it_delisted", F.lit(False)),
-        "data_quality_score": F.col("data_quality_score").cast(domain.SCORE_TYPE),
-        "last_updated": moment(run_time),
-        "created_at": moment(run_time),
-        "reason": F.when(F.col("company_name").isNull(), "no valid company name").otherwise(_misfit(cleaned.columns)),
-    }
-    return cleaned.withColumns(shaped | _stored_numbers()).select(
-        "record_id", *column_names("companies"), "source_of_data", *domain.SOCIAL_FIELDS, "reason", *keep
-    )
+def prepared_rows(raw: DataFrame, settings: Settings, keep: Iterable[str] = ()) -> DataFrame:
+    """Raw records, cleaned and then shaped as by :func:`company_rows`; the ``original`` is the record as delivered."""
+    return _shaped(clean_fields(_with_original(raw), settings), settings.run_time, keep)
+
+
+def company_rows(cleaned: DataFrame, run_time: datetime) -> DataFrame:
+    """Cleaned records in the company table's types. One that doesn't fit has a ``reason`` and its ``original``."""
+    return _shaped(_with_original(cleaned), run_time, keep=())
 
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without a ``reason`` against them."""
-    return rows.where("reason IS NULL").drop("reason")
+    return rows.where("reason IS NULL").drop("reason", "original")
 
 
-def rejected(rows: DataFrame, originals: DataFrame, row_id: str) -> DataFrame:
+def rejected(rows: DataFrame) -> DataFrame:
     """The originals of the rows that have a ``reason`` against them, with that reason."""
-    return originals.join(rows.where("reason IS NOT NULL").select(row_id, "reason"), row_id)
+    return rows.where("reason IS NOT NULL").select("original.*", "reason")
 
 
 def lightly_cleaned_rows(raw: DataFrame) -> DataFrame:
     """Raw records with the core columns tidied, for a load that skips full cleaning."""
     website = F.col("website")
-    tidied = raw.select(
+    tidied = _with_original(raw).select(
         "record_id",
         "uen",
         trim(F.col("company_name")).alias("company_name"),
@@ -88,6 +84,7 @@ def lightly_cleaned_rows(raw: DataFrame) -> DataFrame:
         F.regexp_replace(website, r"(?s)\A(?!http)(?=.)", "https://").alias("website"),
         *[first_match(trim(F.col(name)), r"\A[+-]?[0-9]+\z").alias(name) for name in _stored_numbers()],
         F.when(~(not_empty(F.col("uen")) & not_empty(F.col("company_name"))), "uen or name missing").alias("reason"),
+        "original",
     )
     return _core_rows(tidied)
 
@@ -99,7 +96,8 @@ def registry_rows(listings: DataFrame) -> DataFrame:
         F.when(F.col("uen").isNull() | F.col("company_name").isNull(), "uen or name missing"),
         *[F.when(~F.col(name).rlike(r"\A[0-9]+\z"), f"{name} is not a whole number") for name in _stored_numbers()],
     )
-    return _core_rows(listings.withColumn("reason", reason).drop("malformed"))
+    judged = listings.withColumns({"reason": reason, "original": F.struct("payload_id", "payload")})
+    return _core_rows(judged.drop("malformed", "payload"))
 
 
 def upsert_company_rows(companies: DataFrame, rows: DataFrame) -> DataFrame:
@@ -179,14 +177,12 @@ def missing_headquarters(locations: DataFrame, rows: DataFrame, run_time: dateti
 def field_sources(rows: DataFrame, sources: DataFrame, run_time: datetime) -> DataFrame:
     """The distinct catalogued sources that supplied each traced field of each company."""
     own_source = F.coalesce("source_of_data", F.lit(UNKNOWN_SOURCE))
-    origins = [F.when(F.col(field) != "", own_source).alias(field) for field in TRACED_FIELDS]
-    supplied = (
-        rows.select("uen", *origins, F.when(F.size("keywords") > 0, MODEL_SOURCE).alias("keywords"), "record_id")
-        .unpivot(["uen", "record_id"], None, "field_name", "source_of_data")
-        .where("source_of_data IS NOT NULL")
-    )
+    filled = F.array_compact(F.array(*[F.when(F.col(field) != "", field) for field in TRACED_FIELDS]))
+    own = rows.select("record_id", "uen", own_source.alias("source_of_data"), filled.alias("fields"))
+    modelled = rows.where("size(keywords) > 0").select("record_id", "uen", F.lit(MODEL_SOURCE), F.lit(["keywords"]))
     return (
-        with_source_id(supplied, sources, "record_id")
+        with_source_id(own.union(modelled), sources, "record_id")
+        .withColumn("field_name", F.explode("fields"))
         .select(*LINEAGE_KEYS)
         .distinct()
         .withColumn("confidence_score", F.lit(LINEAGE_CONFIDENCE).cast(domain.SCORE_TYPE))
@@ -194,6 +190,29 @@ def field_sources(rows: DataFrame, sources: DataFrame, run_time: datetime) -> Da
     )
 
 
+def _with_original(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("original", F.struct("*"))
+
+
+def _original_if_rejected(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("original", F.expr("if(reason IS NULL, NULL, original)"))
+
+
+def _shaped(cleaned: DataFrame, run_time: datetime, keep: Iterable[str]) -> DataFrame:
+    shaped = {
+        "uen": F.coalesce("uen", stand_in_uen(F.col("company_name"), F.col("founding_year"))),
+        "company_size": F.coalesce("company_size", F.lit(domain.UNKNOWN_SIZE)),
+        "is_it_delisted": F.coalesce("is_it_delisted", F.lit(False)),
+        "data_quality_score": F.col("data_quality_score").cast(domain.SCORE_TYPE),
+        "last_updated": moment(run_time),
+        "created_at": moment(run_time),
+        "reason": F.when(F.col("company_name").isNull(), "no valid company name").otherwise(_misfit(cleaned.columns)),
+    }
+    return _original_if_rejected(cleaned.withColumns(shaped | _stored_numbers())).select(
+        "record_id", *column_names("companies"), "source_of_data", *domain.SOCIAL_FIELDS, "reason", "original", *keep
+    )
+
+
 def _stored_numbers() -> dict[str, Column]:
     """The numeric fields in the table's types; null where a value doesn't fit."""
     return {
@@ -220,7 +239,7 @@ def _misfit(columns: Iterable[str]) -> Column:
 
 def _core_rows(rows: DataFrame) -> DataFrame:
     checked = {"company_name_normalized": F.col("company_name"), "reason": F.coalesce("reason", _misfit(rows.columns))}
-    return rows.withColumns(checked | _stored_numbers())
+    return _original_if_rejected(rows.withColumns(checked | _stored_numbers()))
 
 
 def _last_per_company(rows: DataFrame, run_time: datetime) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from firmweave.functions.text import constant
 from firmweave.operators.sites import VISIT_ORDER, accessibility, page_structure, robots_status
-from firmweave.operators.skew import latest
+from firmweave.operators.skew import latest, lookup
+from firmweave.sources.workspace import materialize
 
 # The word in a source's name that puts it into a group, tried in this order.
 GROUP_MARKERS = {"registry": "registry", "network": "jobrellis"}
@@ -58,7 +59,7 @@ SCRAPED = "access_method IN ('scraping', 'hybrid')"
 
 def probe_sources(sources: DataFrame, visits: DataFrame) -> DataFrame:
     """Each source with what the latest visit to its url says about access and robots rules."""
-    outcomes = visits.select(
+    outcomes = lookup(visits, sources.select("url").distinct(), "url", "visit_id", "left_semi").select(
         "url",
         *VISIT_ORDER,
         "status_code",
@@ -77,7 +78,7 @@ def probe_sources(sources: DataFrame, visits: DataFrame) -> DataFrame:
 
 def assess_sources(sources: DataFrame, visits: DataFrame, markers: Mapping[str, str] = GROUP_MARKERS) -> DataFrame:
     """The probed sources with the structure of their start page and advice on how to use them."""
-    probed = probe_sources(sources, visits)
+    probed = materialize(probe_sources(sources, visits))
     pages = page_structure(visits.join(probed.where(SCRAPED), "visit_id", "left_semi"))
     pages = pages.select("visit_id", F.struct(*pages.columns[1:]).alias("content_structure"))
     group = F.coalesce(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmweave.functions.clock import seconds_between
 from firmweave.operators.skew import lookup
 from firmweave.operators.timeline import with_neighbour
-from firmweave.sources.logs import log_entries
+from firmweave.sources.logs import log_entries, mentioning
 from firmweave.sources.workspace import materialize
 
 EXTRACTION_TARGET_PERCENT = 95
@@ -22,7 +22,7 @@ _PROGRESS_MESSAGE = r"\ACleaned ([0-9]{1,15})/[0-9]{1,15} companies\z"
 def stage_outcomes(lines: DataFrame) -> DataFrame:
     """Each start of a stage with its end, if the run's next line about that stage is one."""
     events = materialize(
-        log_entries(lines, "message")
+        log_entries(mentioning(lines, "Starting", "Completed", "Failed"), "message")
         .where(F.col("message").rlike(_STAGE_MESSAGE))
         .select(
             "run_id",
@@ -52,7 +52,7 @@ def stage_outcomes(lines: DataFrame) -> DataFrame:
 def cleaning_speeds(lines: DataFrame) -> DataFrame:
     """Each run's overall and slowest cleaning speed, from consecutive progress lines."""
     progress = materialize(
-        log_entries(lines, "message")
+        log_entries(mentioning(lines, "Cleaned"), "message")
         .where(F.col("message").rlike(_PROGRESS_MESSAGE))
         .select("run_id", *LINE_ORDER, F.regexp_extract("message", _PROGRESS_MESSAGE, 1).cast("bigint").alias("done"))
     )
@@ -77,7 +77,7 @@ def extraction_success(lines: DataFrame) -> DataFrame:
     """Per source and day, the records extracted, the errors, and whether their ratio misses the target."""
     attempts = F.col("records_extracted").cast("double") + F.col("errors")
     return (
-        log_entries(lines, "source", "records_extracted", "errors")
+        log_entries(mentioning(lines, "records_extracted"), "source", "records_extracted", "errors")
         .dropna(subset=["source", "records_extracted"])
         .groupBy("source", F.col("logged_at").cast("date").alias("log_date"))
         .agg(
@@ -143,7 +143,7 @@ def histogram_buckets(lines: DataFrame, buckets: int) -> DataFrame:
 
 def _observations(lines: DataFrame, *metric_types: str) -> DataFrame:
     return (
-        log_entries(lines, "metric_type", "metric_name", "value", "tags")
+        log_entries(mentioning(lines, *metric_types), "metric_type", "metric_name", "value", "tags")
         .where(F.col("metric_type").isin(*metric_types) & F.col("metric_name").isNotNull() & F.col("value").isNotNull())
         .withColumnRenamed("tags", "tag_set")
     )

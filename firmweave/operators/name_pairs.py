@@ -29,7 +29,6 @@ from firmweave.sources.workspace import materialize
 MIN_NAME_LENGTH = 3
 # A task holds one bucket of signatures at a time: as many as this number of names emit.
 NAMES_PER_BUCKET = 5000
-MIN_NAMES_PER_TASK = 250
 MAX_WAVES = 16
 
 # The approximate search is tuned on a sample that holds about this many pairs if each name has one partner. It
@@ -164,7 +163,7 @@ def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int
 
 def _buckets_and_tasks(spark: SparkSession, name_count: int) -> tuple[int, int]:
     """Enough buckets to keep each small, in full waves over the cores. In a very large search they share tasks."""
-    cores = min(spark.sparkContext.defaultParallelism, 1 + name_count // MIN_NAMES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
     buckets = cores * (1 + name_count // (cores * NAMES_PER_BUCKET))
     return buckets, min(buckets, max(MAX_WAVES * cores, shuffle_partitions(spark)))
 

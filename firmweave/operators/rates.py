@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmweave.functions.clock import minute_start, plus_seconds, seconds_between
+from firmweave.functions.clock import as_instant, minute_start, plus_seconds, seconds_between
 from firmweave.operators.skew import lookup
 
 # The limits of a host that sets none of its own.
@@ -96,21 +96,34 @@ def host_statistics(requests: DataFrame) -> DataFrame:
     )
 
 
-def host_minutes(requests: DataFrame) -> DataFrame:
-    """Per host and clock minute, the outcomes of its distinct requests and the action they call for."""
+def host_minutes(requests: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Per host and clock minute, the outcomes of its distinct requests and the action they call for.
+
+    On a stream this remembers every request, unless a ``horizon`` such as ``"3 days"`` says how late one can be.
+    Later ones are then ignored.
+    """
+    outcomes = requests.select(
+        "request_id",
+        F.lower("host").alias("host"),
+        minute_start(F.col("requested_at")).alias("minute_start"),
+        F.col("error_type").isNull().alias("succeeded"),
+        F.col("error_type").isin(*THROTTLE_ERRORS).alias("was_throttled"),
+    )
+    event_time = ["event_time"] if horizon else []
+    if horizon:
+        outcomes = outcomes.withColumn("event_time", as_instant(F.col("minute_start")))
+        outcomes = outcomes.withWatermark("event_time", horizon)
+    # Copies are equal in every column. A stream remembers only their ids; a batch hashes whole rows faster.
+    distinct = outcomes.dropDuplicates(["request_id", *event_time]) if requests.isStreaming else outcomes.distinct()
     success_rate = F.col("success_rate")
     return (
-        _distinct_requests(
-            requests,
-            F.col("error_type").isNull().alias("succeeded"),
-            F.col("error_type").isin(*THROTTLE_ERRORS).alias("was_throttled"),
-        )
-        .groupBy("host", minute_start(F.col("requested_at")).alias("minute_start"))
+        distinct.groupBy("host", "minute_start", *event_time)
         .agg(
             F.count("*").alias("requests"),
             F.count_if("succeeded").alias("successes"),
             F.count_if("was_throttled").alias("throttled"),
         )
+        .drop("event_time")
         .withColumn("success_rate", F.col("successes") / F.col("requests"))
         .withColumn(
             "action",
@@ -170,10 +183,8 @@ def current_rates(days: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
-    rows = requests.select("request_id", F.lower("host").alias("host"), "requested_at", *columns)
-    # Copies are equal in every column. A stream remembers only their ids; a batch hashes whole rows faster.
-    return rows.dropDuplicates(["request_id"]) if rows.isStreaming else rows.distinct()
+def _distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    return requests.select("request_id", F.lower("host").alias("host"), "requested_at", *columns).distinct()
 
 
 def _load_changes(rows: DataFrame) -> DataFrame:

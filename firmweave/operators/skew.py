@@ -13,6 +13,7 @@ from firmweave.sources.workspace import materialize
 
 # An input of this size fits into one task, so none of its keys can be too large.
 ONE_TASK_BYTES = 8 << 20
+SMALL_TABLE_BYTES = 1 << 20
 KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 10
 PIECES_PER_PARTITION = 32
@@ -43,7 +44,9 @@ def lookup(
     only that key's table row is copied to each piece. If the rows are costly to compute, ``like`` offers cheaper ones
     with the same keys to look for the hot ones in.
     """
-    hot = hot_keys(rows if like is None else like, key)
+    # A table from small files is left to Spark, which checks its size and broadcasts it.
+    broadcasts = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] not in "-0"
+    hot = {} if broadcasts and input_bytes(table) <= SMALL_TABLE_BYTES else hot_keys(like or rows, key)
     if not hot:
         return rows.join(table, key, how)
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)

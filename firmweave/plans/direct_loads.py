@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from firmweave.functions.text import constant
 from firmweave.operators import analytics, loading
-from firmweave.operators.cleaning import clean_fields
 from firmweave.operators.upsert import change_counts
 from firmweave.plans.job import Job
 from firmweave.session import run_together
 from firmweave.settings import DEFAULTS, Settings
 from firmweave.sources.feeds import registry_listings
-from firmweave.sources.tables import spread
 from firmweave.sources.workspace import materialize
 
 RUN_LOG = "incremental_runs"
@@ -29,12 +27,11 @@ def simple_company_load(
     """The light run: check required fields, tidy a few values, upsert by uen as written and report on the result."""
     job = Job(spark, data_dir, output_dir)
     job.check_readable("companies", "company_records")
-    raw = job.read("company_records")
-    rows = materialize(loading.lightly_cleaned_rows(raw))
+    rows = materialize(loading.lightly_cleaned_rows(job.read("company_records")))
     companies = job.publish(
         "companies",
         loading.upsert_core_rows(job.stored("companies"), loading.accepted(rows), "record_id", settings.run_time),
-        quarantined_records=loading.rejected(rows, raw, "record_id"),
+        quarantined_records=loading.rejected(rows),
     )
     records = rows.selectExpr("count(*) AS read", "count_if(reason IS NULL) AS saved")
     _report_load(
@@ -58,7 +55,7 @@ def registry_atomic_load(
     companies = job.publish(
         "companies",
         loading.upsert_core_rows(job.stored("companies"), loading.accepted(rows), "payload_id", settings.run_time),
-        quarantined_listings=rows.where("reason IS NOT NULL").select("payload_id", "payload", "reason"),
+        quarantined_listings=loading.rejected(rows),
     )
     summaries = {
         "completeness": analytics.subset_sizes({"companies": companies}),
@@ -84,20 +81,14 @@ def incremental_load_with_restart(
     job = Job(spark, data_dir, output_dir)
     completed = [month for month, run in _run_log(job).items() if run["status"] == "completed"]
     run_month = F.trunc(F.col("fetched_at").cast("date"), "month").cast("string")
-    pending = job.read("company_records").withColumn("run_month", run_month)
-    pending = pending.where(~F.col("run_month").isin(completed))
-    rows = loading.company_rows(
-        clean_fields(spread(pending, "record_id"), settings), settings.run_time, keep=["run_month"]
-    )
-    rows = materialize(rows, partition_by="run_month")
-    failed = materialize(loading.rejected(rows, pending, "record_id"), partition_by="run_month")
+    records = job.read_for_parsing("company_records").withColumn("run_month", run_month)
+    pending = records.where(~F.col("run_month").isin(completed))
+    rows = materialize(loading.prepared_rows(pending, settings, keep=["run_month"]), partition_by="run_month")
 
     months = rows.groupBy("run_month").agg(F.count("*").alias("processed"), F.count("reason").alias("failed"))
-    for month, processed, failures in sorted(months.collect()):
-        in_month = F.col("run_month") == month
-        counts = {"records_processed": processed, "records_failed": failures}
-        _load_month(job, month, loading.accepted(rows.where(in_month)), failed.where(in_month), counts)
-
+    for month, processed, failed in sorted(months.collect()):
+        counts = {"records_processed": processed, "records_failed": failed}
+        _load_month(job, month, rows.where(F.col("run_month") == month), counts)
     return job.publish(RUN_LOG, monthly_run_log(spark, data_dir, job.output_dir))
 
 
@@ -108,17 +99,17 @@ def monthly_run_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.range(0, 1, numPartitions=1).select(F.inline(constant(runs, f"array<struct<{_RUN_SCHEMA}>>")))
 
 
-def _load_month(job: Job, month: str, batch: DataFrame, failed: DataFrame, counts: Mapping[str, int]) -> None:
+def _load_month(job: Job, month: str, rows: DataFrame, counts: Mapping[str, int]) -> None:
     _mark_month(job, month, "running")
     try:
         with job.stage(f"Load of {month}"), job.warehouse.transaction() as draft:
-            stored = job.stored("companies")
+            stored, batch = job.stored("companies"), loading.accepted(rows)
             changes, _ = run_together(
                 job.spark,
                 change_counts(stored, batch, "uen").toDF("records_inserted", "records_updated").first,
                 lambda: draft.write(
                     replace={"companies": loading.upsert_company_rows(stored, batch)},
-                    append={"quarantined_monthly_records": failed},
+                    append={"quarantined_monthly_records": loading.rejected(rows)},
                 ),
             )
             draft.marks[RUN_LOG][month] = {"status": "completed", **counts, **changes.asDict()}

@@ -12,7 +12,6 @@ from firmweave.operators import loading
 from firmweave.operators.audits import CHILD_KEYS
 from firmweave.operators.ordering import highest_id
 from firmweave.operators.upsert import change_counts, delete_matching, missing_rows
-from firmweave.plans.cleaning import cleaned_fields
 from firmweave.plans.job import Job
 from firmweave.session import run_together
 from firmweave.settings import DEFAULTS, Settings
@@ -30,7 +29,7 @@ def prepare_company_rows(
     """The records in the shape of the company table; those that it can't hold go to quarantine with the reason."""
     job = Job(spark, data_dir, output_dir)
     rows = materialize(_company_rows(job, settings))
-    job.warehouse.commit(replace=_quarantine(job, rows))
+    job.warehouse.commit(replace=_quarantine(rows))
     return loading.accepted(rows)
 
 
@@ -43,7 +42,7 @@ def upsert_companies(
     batch = loading.accepted(rows)
     return run_together(
         spark,
-        lambda: job.publish("companies", loading.upsert_company_rows(stored, batch), **_quarantine(job, rows)),
+        lambda: job.publish("companies", loading.upsert_company_rows(stored, batch), **_quarantine(rows)),
         lambda: job.report("company_upsert", changes=change_counts(stored, batch, "uen")),
     )[0]
 
@@ -140,7 +139,7 @@ def load_company_tables(
             before[LINEAGE_TABLE] = draft.read(LINEAGE_TABLE)
         run_together(
             spark, lambda: load(job, draft, batch, settings.run_time), lambda: draft.write(
-                replace=_quarantine(job, rows)
+                replace=_quarantine(rows)
             )
         )
 
@@ -190,7 +189,7 @@ def export_and_bulk_append(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _company_rows(job: Job, settings: Settings) -> DataFrame:
-    return loading.company_rows(cleaned_fields(job.spark, job.data_dir, settings), settings.run_time)
+    return loading.prepared_rows(job.read_for_parsing("company_records"), settings)
 
 
 def _accepted_rows(job: Job, settings: Settings, *columns: str) -> DataFrame:
@@ -198,8 +197,8 @@ def _accepted_rows(job: Job, settings: Settings, *columns: str) -> DataFrame:
     return loading.accepted(materialize(_company_rows(job, settings).select("record_id", "uen", "reason", *columns)))
 
 
-def _quarantine(job: Job, rows: DataFrame) -> dict[str, DataFrame]:
-    return {"quarantined_records": loading.rejected(rows, job.read("company_records"), "record_id")}
+def _quarantine(rows: DataFrame) -> dict[str, DataFrame]:
+    return {"quarantined_records": loading.rejected(rows)}
 
 
 def _child_batches(rows: DataFrame, run_time: datetime) -> dict[str, loading.ChildBatch]:

@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.operators import monitoring
 from firmweave.plans.job import Job
-from firmweave.sources.logs import parse_log_lines, read_log_files
+from firmweave.sources.logs import broken_lines, log_entries, read_log_files
 from firmweave.sources.tables import read_for_parsing
-from firmweave.sources.workspace import materialize
 
 
 def ingest_json_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, log_folder: str | None = None
 ) -> DataFrame:
     """Write the log as a typed table; broken lines go to quarantine with their text."""
-    lines = _lines(spark, data_dir, log_folder).distinct()
-    parsed = parse_log_lines(lines, "level", "logger", "message", "module", "function", "line")
-    parsed = parsed.withColumnsRenamed({"function": "function_name", "line": "line_number"})
-    parsed = materialize(parsed.selectExpr("* EXCEPT (raw_line)", "if(logged_at IS NULL, raw_line, NULL) AS raw_line"))
+    lines = _lines(spark, data_dir, log_folder)
+    entries = log_entries(lines, "level", "logger", "message", "module", "function", "line")
     return Job(spark, data_dir, output_dir).publish(
         "log_entries",
-        parsed.where("logged_at IS NOT NULL").drop("raw_line"),
-        quarantined_log_lines=parsed.where("logged_at IS NULL").select(*lines.columns),
+        entries.withColumnsRenamed({"function": "function_name", "line": "line_number"}),
+        quarantined_log_lines=broken_lines(lines),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.functions.json_values import as_integer, as_number, as_string, json_object, member_text
-from firmweave.functions.text import first_match, null_to_empty
+from firmweave.functions.text import contains_any, first_match, null_to_empty
 from firmweave.operators.ordering import with_position
 from firmweave.sources.workspace import materialize
 
@@ -66,6 +66,16 @@ def log_entries(lines: DataFrame, *keys: str) -> DataFrame:
     return parse_log_lines(lines, *keys).where("logged_at IS NOT NULL").drop("raw_line").distinct()
 
 
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, once each, with their text."""
+    return parse_log_lines(lines).where("logged_at IS NULL").drop("logged_at").distinct()
+
+
+def mentioning(lines: DataFrame, *words: str) -> DataFrame:
+    """A cheap filter ahead of parsing: the lines that hold one of the words, or an escape that could hide it."""
+    return lines.where(contains_any(F.col("raw_line"), [*words, "\\u"]))
+
+
 def _tag_set(tags: Column) -> Column:
     """A tags object as ``key=value`` texts in key order, so that equal sets give equal texts."""
     entries = F.array_sort(F.map_entries(tags.try_cast("map<string,string>")))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmweave.functions.fields import clean_name, clean_uen
-from firmweave.operators.cleaning import clean_fields
-from firmweave.operators.loading import UPDATED_COLUMNS, accepted, company_rows, rejected
+from firmweave.operators.loading import UPDATED_COLUMNS, accepted, prepared_rows, rejected
 from firmweave.operators.upsert import collapse
 from firmweave.settings import DEFAULTS, Settings
 from firmweave.sources.feeds import bad_payloads, parse_payloads
@@ -66,12 +65,13 @@ def live_companies(warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert_batch(settings: Settings, draft: Snapshot, records: DataFrame) -> None:
-    rows = company_rows(clean_fields(records, settings), settings.run_time).persist()
+    rows = prepared_rows(records, settings).persist()
     try:
+        # This also fills the cache, so the join below knows the batch's size and need not shuffle the table for it.
+        draft.write(append={"quarantined_live_records": rejected(rows)})
         first_by, last_by = _ORIGINS
         batch = accepted(rows).selectExpr(*column_names("companies"), *[f"record_id AS {name}" for name in _ORIGINS])
         history = LIVE_COMPANIES.read(draft, among=batch.select("uen").distinct()).union(batch)
         LIVE_COMPANIES.put(draft, collapse(history, ["uen"], (*UPDATED_COLUMNS, last_by), first_by, last_by))
-        draft.write(append={"quarantined_live_records": rejected(rows, records, "record_id")})
     finally:
         rows.unpersist()

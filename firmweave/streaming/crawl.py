@@ -14,16 +14,19 @@ RATE_DAYS = KeyedTable("host_rate_days", ("host", "day"))
 HOST_RATES = KeyedTable("host_rates", ("host",))
 
 
-def watch_host_health(requests: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``HOST_HEALTH`` current. A late request updates the minute in which it was made."""
-    return start_committing(
-        host_minutes(requests).drop("throttled"), warehouse, HOST_HEALTH.name, HOST_HEALTH.put, every
-    )
+def watch_host_health(
+    requests: DataFrame, warehouse: Warehouse, every: str | None = None, horizon: str | None = None
+) -> StreamingQuery:
+    """Keep ``HOST_HEALTH`` current. A late request updates the minute in which it was made, within any ``horizon``."""
+    minutes = host_minutes(requests, horizon).drop("throttled")
+    return start_committing(minutes, warehouse, HOST_HEALTH.name, HOST_HEALTH.put, every)
 
 
-def track_host_rates(requests: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_host_rates(
+    requests: DataFrame, warehouse: Warehouse, every: str | None = None, horizon: str | None = None
+) -> StreamingQuery:
     """Keep ``HOST_RATES`` current. A batch refolds only the days that it touches, then those hosts' day summaries."""
-    minutes = host_minutes(requests).withColumn("day", F.col("minute_start").cast("date"))
+    minutes = host_minutes(requests, horizon).withColumn("day", F.col("minute_start").cast("date"))
     return start_committing(minutes, warehouse, HOST_RATES.name, _update_rates, every)
 
 

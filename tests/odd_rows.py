@@ -299,6 +299,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
                         for extra in LOG_EXTRAS
                     ],
                     *[json.dumps({"timestamp": time, "message": "Starting Load"}) for time in BAD_TIMES] * 3,
+                    *['{"timestamp": "2025-01-01T00:00:00", "message": "\\u0053tarting Load"}'] * 5,
                     *["", "plain", '{"timestamp": "2025-01-01T00:00:00"', '{"timestamp": "2025-01-01T00:00:00"} x'] * 3,
                 ],
             )

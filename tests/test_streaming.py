@@ -1,6 +1,7 @@
 """The streams give the same tables however their input is ordered, cut and interrupted."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +10,8 @@ import pytest
 from firmweave.plans import loading_sql, streams, streams_sql
 from firmweave.sources.filesystem import Location
 from firmweave.sources.warehouse import Warehouse
-from firmweave.streaming import runtime
-from tests.support import assert_same_rows, sql_result
+from firmweave.streaming import crawl, runtime
+from tests.support import assert_same_rows, frame, sql_result
 
 STREAMS = {
     streams.stream_host_health: ("crawl_requests", streams_sql.HOST_HEALTH),
@@ -54,3 +55,23 @@ def test_shuffled_input_with_a_stop_and_a_late_delivery(spark, odd_tables, tmp_p
     if job is streams.stream_first_seen_companies:
         problems = spark.read.parquet(f"{tmp_path}/tables/quarantined_live_payloads").select("problem").distinct()
         assert problems.collect() == [("malformed payload",)]
+
+
+def test_a_running_stream_with_a_horizon_forgets_what_lies_beyond_it(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    requests = runtime.read_stream(spark, str(inbox), "crawl_requests")
+    query = crawl.watch_host_health(requests, warehouse, every="100 milliseconds", horizon="2 days")
+    try:
+        for number, days in enumerate([[1, 9], [9], [1, 8]]):
+            rows = [
+                {"request_id": 10 * number + day, "host": "a", "requested_at": datetime(2025, 6, day)} for day in days
+            ]
+            frame(spark, "crawl_requests", rows).coalesce(1).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 3]
+    finally:
+        query.stop()
+    health = crawl.HOST_HEALTH.read(warehouse.snapshot()).collect()
+    assert {row.minute_start.day: row.requests for row in health} == {1: 1, 8: 1, 9: 2}
