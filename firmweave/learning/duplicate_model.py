@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.fields import url_domain
-from firmweave.functions.similarity import jaccard, name_score, trigrams
+from firmweave.functions.similarity import name_score, trigrams
 from firmweave.operators.skew import lookup
 from firmweave.sources.workspace import materialize
 
@@ -27,14 +27,16 @@ def pair_evidence(pairs: DataFrame, cleaned: DataFrame, pair_id: str) -> DataFra
 
     left, right = F.col("left"), F.col("right")
     joined = joined.withColumns({"left_trigrams": trigrams(left["name"]), "right_trigrams": trigrams(right["name"])})
-    a, b = F.col("left_trigrams"), F.col("right_trigrams")
-    # A typo changes few trigrams and an added word only one name's; sister companies each have a word of their own.
+    joined = joined.withColumn("shared", F.array_size(F.array_intersect("left_trigrams", "right_trigrams")))
+    shared = F.col("shared")
+    only_left, only_right = F.array_size("left_trigrams") - shared, F.array_size("right_trigrams") - shared
     evidence = [
+        F.try_divide(shared, shared + only_left + only_right),
         name_score(left["name"], right["name"]) / 100,
-        jaccard(a, b),
         F.startswith(left["name"], right["name"]) | F.startswith(right["name"], left["name"]),
-        *[F.size(F.array_except(F.array_union(a, b), F.array_intersect(a, b))) <= most for most in (3, 6, 9, 12)],
-        *[F.least(F.size(F.array_except(a, b)), F.size(F.array_except(b, a))) <= most for most in (2, 4, 6)],
+        # A typo changes few trigrams and an added word only one name's; sister companies each have a word of their own.
+        *[only_left + only_right <= most for most in (3, 6, 9, 12)],
+        *[F.least(only_left, only_right) <= most for most in (2, 4, 6)],
         *[left[field] == right[field] for field in COMPARED_FIELDS],
         *[left[field] != right[field] for field in COMPARED_FIELDS],
     ]
@@ -53,7 +55,7 @@ def train_matcher(examples: DataFrame) -> LogisticRegressionModel | None:
 def judge_pairs(pairs: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """Add the ``probability`` of a duplicate and the verdict. Without a model, the names' trigram overlap stands in."""
     if model is None:
-        judged = pairs.withColumn("probability", F.col("evidence")[1])
+        judged = pairs.withColumn("probability", F.col("evidence")[0])
     else:
         scored = model.transform(pairs.select("*", _features()))
         judged = scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

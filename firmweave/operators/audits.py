@@ -42,6 +42,21 @@ def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, map(fill, tables))
 
 
+def key_uniqueness(table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: the table's rows without a whole key, its keys that repeat, and those whose rows are no mere copies."""
+    content = F.xxhash64(F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
+    versions = rows.groupBy(*keys, content.alias("content")).count()
+    per_key = versions.groupBy(*keys).agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
+    whole = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    return per_key.selectExpr(
+        f"'{table}' AS table_name",
+        "coalesce(sum(copies), 0) AS total_rows",
+        f"coalesce(sum(copies) FILTER (WHERE NOT ({whole})), 0) AS rows_without_key",
+        f"count_if({whole} AND copies > 1) AS repeated_keys",
+        f"count_if({whole} AND versions > 1) AS conflicting_keys",
+    )
+
+
 def constraint_summary(companies: DataFrame, latest_year: int) -> DataFrame:
     """One row per rule of the company table with the number of companies that break it, from a single scan."""
     counts = companies.agg(

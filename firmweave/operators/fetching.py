@@ -5,8 +5,9 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 from threading import BoundedSemaphore
 from typing import Protocol
 
@@ -22,6 +23,7 @@ from firmweave.session import shuffle_partitions
 from firmweave.sources.schemas import column_names
 from firmweave.sources.workspace import materialize
 
+ANSWERS_PER_BATCH = 500
 _ANSWER_SCHEMA = "url string, visited_at timestamp_ntz, status_code int, response_ms int, body string, error string"
 
 
@@ -38,16 +40,20 @@ class HttpClient:
 
     user_agent: str = "firmweave"
     timeout_seconds: float = 30
+    max_bytes: int = 32 << 20
 
     def get(self, url: str) -> tuple[int, str]:
-        """The status code and text of the answer, error pages included."""
+        """The status code and text of the answer, error pages included. An endless answer is a failure."""
         request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         try:
             response = urllib.request.urlopen(request, timeout=self.timeout_seconds)
         except urllib.error.HTTPError as error_page:
             response = error_page
         with response:
-            return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+            body = response.read(self.max_bytes + 1)
+        if len(body) > self.max_bytes:
+            raise ValueError(f"the answer is longer than {self.max_bytes} bytes")
+        return response.status, body.decode(response.headers.get_content_charset("utf-8"), "replace")
 
 
 class Clock:
@@ -82,21 +88,25 @@ class Crawler:
     max_lanes: int = 32
 
     def answer_partition(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Send a task's requests in order, each as soon as its host and a connection are free."""
+        """The answers to a task's requests, a few at a time so that pages don't pile up in memory."""
+        with ThreadPoolExecutor(self.connections) as pool:
+            answers = self._send(pool, (request for batch in batches for request in batch.itertuples()))
+            while some := list(islice(answers, ANSWERS_PER_BATCH)):
+                yield pd.DataFrame([answer.result() for answer in some], columns=_ANSWER_SCHEMA.split()[::2])
+
+    def _send(self, pool: ThreadPoolExecutor, requests: Iterator) -> Iterator[Future]:
+        """Send the requests in order, each as soon as its host and a connection are free."""
         last_sent: dict[tuple[str, int], float] = {}
         connections = BoundedSemaphore(self.connections)
-        with ThreadPoolExecutor(self.connections) as pool:
-            for batch in batches:
-                answers = []
-                for request in batch.itertuples():
-                    connections.acquire()
-                    lane = request.host, request.lane
-                    earliest = max(self.clock.now(), last_sent.get(lane, -math.inf) + request.interval)
-                    self.clock.wait_until(_next_turn(earliest, request.interval, request.lane, request.lanes))
-                    last_sent[lane] = self.clock.now()
-                    answers.append(pool.submit(self._answer, request.url, last_sent[lane]))
-                    answers[-1].add_done_callback(lambda _: connections.release())
-                yield pd.DataFrame([answer.result() for answer in answers], columns=_ANSWER_SCHEMA.split()[::2])
+        for request in requests:
+            connections.acquire()
+            lane = request.host, request.lane
+            earliest = max(self.clock.now(), last_sent.get(lane, -math.inf) + request.interval)
+            self.clock.wait_until(_next_turn(earliest, request.interval, request.lane, request.lanes))
+            last_sent[lane] = self.clock.now()
+            answer = pool.submit(self._answer, request.url, last_sent[lane])
+            answer.add_done_callback(lambda _: connections.release())
+            yield answer
 
     def _answer(self, url: str, sent_at: float) -> tuple:
         started = time.perf_counter()

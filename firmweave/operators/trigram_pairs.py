@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.fields import clean_name, normalize_name
-from firmweave.functions.similarity import jaccard, trigrams
+from firmweave.functions.similarity import jaccard, padded_words, trigrams
 from firmweave.functions.text import words
 from firmweave.operators.skew import TILE_ROWS, lookup, tiled_join
 from firmweave.sources.tables import spread
@@ -57,7 +57,14 @@ def _similar_names(names: DataFrame, name_count: int, min_percent: int, tile_row
 
 def _rarest_first(names: DataFrame) -> DataFrame:
     """Each name with its ``trigrams`` as numbers, rarest first, and 64 ``bits`` that sketch them."""
-    occurrences = names.select("name", F.explode(trigrams(F.col("name"))).alias("trigram"))
+    # The same as exploding trigrams(name), but wholly in generated code.
+    occurrences = (
+        names.withColumn("padded", padded_words(F.col("name")))
+        .withColumn("place", F.expr("explode(sequence(1, length(padded) - 2))"))
+        .withColumn("trigram", F.substring("padded", "place", 3))
+        .where("NOT endswith(trigram, '  ') AND instr(padded, trigram) = place")
+        .select("name", "trigram")
+    )
     # A trigram's number has its count in the high half and its hash in the low one. A collision only adds candidates.
     numbers = occurrences.groupBy("trigram").agg(
         F.expr("shiftleft(least(count(*), 1L << 30), 32) + hash(trigram) AS number")

@@ -28,7 +28,8 @@ def upsert(
     """The table after applying the batch one row at a time in ``order``.
 
     A new key takes all columns from its first row. Every other row overwrites only the ``updated`` columns, by
-    default all but the keys. Keys are unique in the stored table and never null in the batch.
+    default all but the keys; with none, this is an insert that ignores conflicts. Keys are unique in the stored table
+    and never null in the batch.
     """
     values = [name for name in stored.columns if name not in keys]
     updated = values if updated is None else updated

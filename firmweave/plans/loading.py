@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmweave.functions.scores import filled_fields, register_stored_score, stored_score
 from firmweave.operators import loading
 from firmweave.operators.audits import CHILD_KEYS
+from firmweave.operators.loading import LINEAGE_KEYS, LINEAGE_TABLE
 from firmweave.operators.ordering import highest_id
 from firmweave.operators.upsert import change_counts, delete_matching, missing_rows
 from firmweave.plans.job import Job
@@ -20,8 +21,6 @@ from firmweave.sources.tables import spread
 from firmweave.sources.warehouse import Snapshot
 from firmweave.sources.workspace import materialize
 
-LINEAGE_TABLE = "company_field_sources"
-
 
 def prepare_company_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -220,7 +219,7 @@ def _new_lineage(job: Job, draft: Snapshot, rows: DataFrame, run_time: datetime)
     lineage = loading.field_sources(rows, job.read("data_sources"), run_time)
     if LINEAGE_TABLE not in draft.tables:
         return lineage
-    return missing_rows(draft.read(LINEAGE_TABLE), lineage, loading.LINEAGE_KEYS)
+    return missing_rows(draft.read(LINEAGE_TABLE), lineage, LINEAGE_KEYS)
 
 
 def _row_counts(tables: Mapping[str, DataFrame], measure: str) -> list[DataFrame]:

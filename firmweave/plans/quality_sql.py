@@ -2,7 +2,7 @@
 
 from firmweave.plans.cleaning_sql import CLEANED
 from firmweave.plans.shared_sql import INDUSTRY_LIST, SIZE_LIST, query, trim
-from firmweave.sources.schemas import SCHEMAS
+from firmweave.sources.schemas import SCHEMAS, column_names
 
 COLUMN_FILL = " UNION ALL ".join(
     f"""
@@ -10,6 +10,16 @@ COLUMN_FILL = " UNION ALL ".join(
     FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE filled_rows)"""
     for table in SCHEMAS
 )
+KEY_UNIQUENESS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS total_rows, count(*) - count({key}) AS rows_without_key,
+        (SELECT count({key}) FROM (SELECT {key} FROM {table} GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+        (SELECT count({key}) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL HAVING count(*) > 1))
+            AS conflicting_keys
+    FROM {table}"""
+    for table in SCHEMAS
+    for key in column_names(table)[:1]
+)
 FIELD_COVERAGE = """
     SELECT count(DISTINCT uen) AS total_companies, count(*) AS joined_rows,
         100 * avg((website IS NOT NULL)::INT) AS website_coverage,

@@ -8,6 +8,7 @@ import urllib.request
 from email.message import Message
 from itertools import pairwise
 
+import pytest
 from pyspark import cloudpickle
 
 from firmweave.operators.enrichment import enrich
@@ -115,3 +116,5 @@ def test_http_client_returns_error_pages(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert HttpClient().get("https://site.example") == (503, "später")
+    with pytest.raises(ValueError, match="longer than 3 bytes"):
+        HttpClient(max_bytes=3).get("https://site.example")

@@ -23,11 +23,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, f"{tmp_path}/tables")
 
 
-def test_upsert_acts_like_one_row_at_a_time(spark):
+@pytest.mark.parametrize(
+    ("updated", "new", "old"), [(["a"], (2, None), (None, 0)), (None, (2, 2), (None, 4)), ([], (1, None), (0, 0))]
+)
+def test_upsert_acts_like_one_row_at_a_time(spark, updated, new, old):
     stored = spark.createDataFrame([("old", 0, 0), ("idle", 0, 0)], "key string, a int, b int")
-    batch = [("new", 2, 2, 20), ("new", 1, None, 10), ("old", 3, 3, 1), ("old", None, 4, 2)]
-    result = upsert(stored, spark.createDataFrame(batch, "key string, a int, b int, turn int"), ["key"], "turn", ["a"])
-    assert sorted(result.collect()) == [("idle", 0, 0), ("new", 2, None), ("old", None, 0)]
+    rows = [("new", 2, 2, 20), ("new", 1, None, 10), ("old", 3, 3, 1), ("old", None, 4, 2)]
+    result = upsert(stored, spark.createDataFrame(rows, "key string, a int, b int, turn int"), ["key"], "turn", updated)
+    assert sorted(result.collect()) == [("idle", 0, 0), ("new", *new), ("old", *old)]
+
+
+def test_the_key_audit_tells_copies_from_conflicts(spark, tmp_path):
+    lines = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "b"), (3, None)]
+    tables = write_tables(tmp_path, log_lines=[{"line_id": key, "raw_line": text} for key, text in lines])
+    assert ("log_lines", 7, 2, 2, 1) in quality.primary_key_audit(spark, tables).collect()
 
 
 def test_a_failed_write_leaves_all_tables_as_they_were(spark, warehouse):
