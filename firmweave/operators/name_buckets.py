@@ -38,9 +38,8 @@ def search_bucket(bucket: pa.RecordBatch, search: Search) -> Iterator[pa.RecordB
     names, size = _Names(bucket["name"]), bucket.num_rows
 
     def found(rows: np.ndarray, partners: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-        own = {column: bucket[column].take(rows) for column in ("name", "skips")}
         theirs = {"partner": bucket["name"].take(partners), "partner_rank": bucket["rank"].take(partners)}
-        return pa.record_batch(own | theirs | {"score": scores.astype(np.int32)})
+        return pa.record_batch({"name": bucket["name"].take(rows), **theirs, "score": scores.astype(np.int32)})
 
     # A partner's merit is its score, then the earliness of its place.
     merit = np.zeros(size, np.int64)

@@ -14,10 +14,10 @@ All functions take tables with one row per ``name``.
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.operators.name_buckets import Search, search_bucket
@@ -34,7 +34,18 @@ MAX_WAVES = 16
 # The approximate search is tuned on a sample that holds about this many pairs if each name has one partner. It
 # trusts the sample only if it really has a tenth of that.
 SAMPLE_PAIRS = 2000
-TARGET_RECALL = 0.97
+TARGET_RECALL = 0.96
+
+
+class Scheme(NamedTuple):
+    """Signatures that may miss pairs: chunks of this ``width``, for at most this many ``skips``."""
+
+    width: int
+    skips: int
+
+
+# Cheapest first.
+CHEAP_SCHEMES = (Scheme(5, 2), Scheme(4, 2), Scheme(4, 3), Scheme(4, 5))
 
 
 def closest_earlier_names(
@@ -63,7 +74,7 @@ def closest_names(
 def similar_names(names: DataFrame, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each pair of different names that reaches the score: ``name_a``, the later ``name_b`` and their ``score``."""
     names, count = _comparable(names)
-    return _all_pairs(_signatures(names, min_score), count, min_score, tile_rows).drop("skips")
+    return _all_pairs(_signatures(names, min_score), count, min_score, tile_rows)
 
 
 def names_within_edits(names: DataFrame, min_percent: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -85,23 +96,22 @@ def names_within_edits(names: DataFrame, min_percent: int, tile_rows: int = TILE
 def nearly_all_similar_names(
     names: DataFrame, min_score: int, recall: float = TARGET_RECALL, sample_pairs: int = SAMPLE_PAIRS
 ) -> DataFrame:
-    """About the share ``recall`` of :func:`similar_names`, each pair with its exact score, for less work.
+    """About the share ``recall`` of :func:`similar_names`, each pair with its exact score, for far less work.
 
-    Signatures that allow for many skips cost much but add few pairs. A complete search in a sample, which grows with
-    the square root of the input, measures how many skips the recall needs. All names are then searched with those
-    signatures only.
+    Most similar names differ by a few skips, and fewer, longer chunks find those while bringing together hardly any
+    strangers. A complete search in a sample, which grows with the square root of the input, picks the cheapest such
+    scheme that reaches the recall. If none does, or the input is small, the search is complete.
     """
     names, count = _comparable(names)
-    signatures = _signatures(names, min_score)
+    scheme = None
     if count > sample_pairs:
         sample_size = math.isqrt(sample_pairs * count)
         sample = names.where(F.pmod(F.xxhash64("name"), F.lit(count)) < sample_size)
-        sampled_pairs = _all_pairs(_signatures(sample, min_score), sample_size, min_score, TILE_ROWS)
-        found = dict(sorted(sampled_pairs.groupBy("skips").count().collect()))
-        if (total := sum(found.values())) >= sample_pairs / 10:
-            needed = next(skips for skips, pairs in zip(found, accumulate(found.values())) if pairs >= recall * total)
-            signatures = signatures.where(f"own <= {needed} AND own + other <= {needed}")
-    return _all_pairs(signatures, count, min_score, TILE_ROWS).drop("skips")
+        true_pairs = _all_pairs(_signatures(sample, min_score), sample_size, min_score, TILE_ROWS)
+        total, *found = true_pairs.agg(F.count("*"), *[F.count_if(_finds(s, min_score)) for s in CHEAP_SCHEMES]).first()
+        if total >= sample_pairs / 10:
+            scheme = next((s for s, pairs in zip(CHEAP_SCHEMES, found) if pairs >= recall * total), None)
+    return _all_pairs(_signatures(names, min_score, scheme=scheme), count, min_score, TILE_ROWS)
 
 
 def _comparable(names: DataFrame) -> tuple[DataFrame, int]:
@@ -110,19 +120,40 @@ def _comparable(names: DataFrame) -> tuple[DataFrame, int]:
     return spread(names, "name"), names.count()
 
 
-def _signatures(names: DataFrame, min_score: int, same_digits: bool = False) -> DataFrame:
-    """Each name once per division of the skips into its ``own`` and the ``other`` name's, with the ``chunk``."""
-    # The score is reached only if own_cost * own skips + other_cost * other skips <= the name's budget.
+def _skip_costs(min_score: int) -> tuple[int, int, int]:
+    """What a name's own skips and the other's cost, and the budget per character that they must stay within."""
     other_cost = 2 * min_score - 1
-    own_cost = 400 - other_cost
-    budget = f"{own_cost - other_cost} * length(name)"
-    width = own_cost // (own_cost - other_cost)
-    return (
+    return 400 - other_cost, other_cost, 400 - 2 * other_cost
+
+
+def _signatures(names: DataFrame, min_score: int, same_digits: bool = False, scheme: Scheme | None = None) -> DataFrame:
+    """Each name once per division of the skips into its ``own`` and the ``other`` name's, with the ``chunk``."""
+    own_cost, other_cost, budget = _skip_costs(min_score)
+    most_own = f"int({budget} * length(name) / {own_cost})"
+    most_other = f"int(({budget} * length(name) - {own_cost} * own) / {other_cost})"
+    width = own_cost // budget
+    if scheme:
+        most_own, most_other = f"least({most_own}, {scheme.skips})", f"least({most_other}, {scheme.skips} - own)"
+        width = scheme.width
+    signatures = (
         names.withColumn("digits", F.expr("regexp_extract_all(name, '[0-9]+', 0)" if same_digits else "NULL"))
-        .withColumn("own", F.expr(f"explode(sequence(0, int({budget} / {own_cost})))"))
-        .withColumn("other", F.expr(f"explode(sequence(0, int(({budget} - {own_cost} * own) / {other_cost})))"))
+        .withColumn("own", F.expr(f"explode(sequence(0, {most_own}))"))
+        .withColumn("other", F.expr(f"explode(sequence(0, {most_other}))"))
         .withColumn("chunk", F.expr(f"substring(name, {width} * (own + other) - other + 1, {width})"))
     )
+    return signatures.where("chunk <> ''") if scheme else signatures
+
+
+def _finds(scheme: Scheme, min_score: int) -> Column:
+    """Whether ``name_a`` and ``name_b`` share one of the scheme's signatures."""
+    own_cost, other_cost, budget = _skip_costs(min_score)
+
+    def chunk(name: str, own: int, other: int) -> str:
+        text = f"nullif(substring({name}, {scheme.width * (own + other) - other + 1}, {scheme.width}), '')"
+        return f"if({own_cost * own + other_cost * other} <= {budget} * length({name}), {text}, NULL)"
+
+    divisions = [(a, b) for a in range(scheme.skips + 1) for b in range(scheme.skips + 1 - a)]
+    return F.expr(" OR ".join(f"{chunk('name_a', a, b)} = {chunk('name_b', b, a)}" for a, b in divisions))
 
 
 def _on_both_sides(signatures: DataFrame) -> DataFrame:
@@ -148,7 +179,7 @@ def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int
         signed = with_tiles(signed, "signature", "is_left", "name", tile_rows)
         signed = signed.withColumn("signature", F.xxhash64("signature", "tile")).drop("tile")
     buckets, tasks = _buckets_and_tasks(signed.sparkSession, name_count)
-    found = f"name string, skips int, partner string, partner_rank {dict(signed.dtypes)['rank']}, score int"
+    found = f"name string, partner string, partner_rank {dict(signed.dtypes)['rank']}, score int"
 
     def run_search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return search_bucket(pa.concat_batches(list(bucket)), search)
@@ -174,10 +205,7 @@ def _best(found: DataFrame) -> DataFrame:
 
 
 def _all_pairs(signatures: DataFrame, name_count: int, min_score: int, tile_rows: int) -> DataFrame:
-    """The distinct pairs among one table's names, with the fewest ``skips`` of the signatures that found them."""
+    """The distinct pairs among one table's names. Any rank will do for meeting each pair in one direction only."""
     ranked = _on_both_sides(signatures).withColumn("rank", F.xxhash64("name"))
-    return (
-        _meet(ranked, name_count, Search(min_score, lower_ranks_only=True, best_only=False), tile_rows)
-        .groupBy(F.least("name", "partner").alias("name_a"), F.greatest("name", "partner").alias("name_b"), "score")
-        .agg(F.min("skips").alias("skips"))
-    )
+    found = _meet(ranked, name_count, Search(min_score, lower_ranks_only=True, best_only=False), tile_rows)
+    return found.selectExpr("least(name, partner) AS name_a", "greatest(name, partner) AS name_b", "score").distinct()

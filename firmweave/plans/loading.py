@@ -137,9 +137,9 @@ def load_company_tables(
         if LINEAGE_TABLE in draft.tables:
             before[LINEAGE_TABLE] = draft.read(LINEAGE_TABLE)
         run_together(
-            spark, lambda: load(job, draft, batch, settings.run_time), lambda: draft.write(
-                replace=_quarantine(rows)
-            )
+            spark,
+            lambda: load(job, draft, batch, settings.run_time),
+            lambda: draft.write(replace=_quarantine(rows)),
         )
 
     batches = {"companies": batch} | {

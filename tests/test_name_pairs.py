@@ -87,6 +87,15 @@ def test_approximate_search_finds_nine_in_ten_pairs_and_only_true_ones(spark, me
     assert found_pairs(name_pairs.nearly_all_similar_names(names.repartition(3), 85, sample_pairs=400)) == found
 
 
+def test_approximate_search_turns_complete_where_cheap_signatures_fail(spark):
+    # These made-up names are alike only in their long ending, behind more skips than a cheap scheme allows for.
+    rng = random.Random(8)
+    ending = " international shipping and trading holdings"
+    names = sorted({"".join(rng.choices("abcdefghij", k=7)) + ending for _ in range(60)})
+    found = name_pairs.nearly_all_similar_names(names_frame(spark, names), 85, sample_pairs=30)
+    assert found_pairs(found) == true_pairs(combinations(names, 2), 85)
+
+
 def test_approximate_job_on_odd_names(spark, odd_tables):
     truth = {tuple(row.values()) for row in rows_of(sql_result(odd_tables, matching_sql.SIMILAR_NAME_PAIRS))}
     found = set(map(tuple, matching.approx_name_pairs(spark, odd_tables).collect()))
