@@ -1,5 +1,155 @@
-"""``python -m firmweave``."""
+"""Run a job on a folder of tables and show the first rows of its result."""
 
-from firmweave.cli import main
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
-main()
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmweave.plans import (
+    analytics,
+    cleaning,
+    crawl,
+    direct_loads,
+    enrichment,
+    etl,
+    extraction,
+    learning,
+    loading,
+    logs,
+    market,
+    matching,
+    quality,
+    similar_names,
+    sites,
+)
+from firmweave.settings import DEFAULTS, Settings
+from firmweave.streaming import live_tables
+
+JOB_MODULES = (
+    etl,
+    extraction,
+    cleaning,
+    matching,
+    similar_names,
+    enrichment,
+    learning,
+    loading,
+    direct_loads,
+    quality,
+    analytics,
+    sites,
+    market,
+    crawl,
+    logs,
+    live_tables,
+)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in a new session. The master and the cluster's settings come from ``spark-submit``."""
+    arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("firmweave").setLevel(logging.INFO)
+    builder = (
+        SparkSession.builder.appName("firmweave")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    )
+    with builder.getOrCreate() as spark:
+        run(spark, arguments).show(truncate=40)
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Call the chosen job with those options that it takes, and export its result if asked to."""
+    job = arguments.job or jobs()[arguments.name]
+    offered = vars(arguments) | {"settings": Settings(arguments.run_time, arguments.min_name_score)}
+    taken = inspect.signature(job).parameters
+    if arguments.tables_dir and "tables_dir" not in taken:
+        raise ValueError(f"{job.__name__} reads all its tables from --data-dir and takes no --tables-dir")
+    result = job(spark, **{name: offered[name] for name in taken if name in offered})
+
+    if "json" in arguments.export:
+        result.write.options(**loading.JSON_OPTIONS).json(f"{arguments.output_dir}/exports/{job.__name__}.json")
+    if "csv" in arguments.export:
+        lists = [name for name, data_type in result.dtypes if data_type.startswith(("array", "map", "struct"))]
+        flat = result.withColumns({name: F.to_json(name) for name in lists})
+        flat.write.options(**loading.CSV_OPTIONS).csv(f"{arguments.output_dir}/exports/{job.__name__}.csv")
+    return result
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that need nothing but a session and the input folder, by name."""
+    found = {}
+    for module in JOB_MODULES:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            if [one.name for one in parameters if one.default is one.empty] == ["spark", "data_dir"]:
+                found[name] = function
+    return found
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """The command and its options, named like the parameters of the jobs."""
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--data-dir", required=True, help="folder of the input tables")
+    shared.add_argument("--output-dir", required=True, help="new folder for what this run writes")
+    shared.add_argument("--tables-dir", help="folder of the stored tables, usually the last load's output folder")
+    shared.add_argument("--run-time", type=datetime.fromisoformat, default=DEFAULTS.run_time, help="the run's ISO time")
+    shared.add_argument("--min-name-score", type=int, default=DEFAULTS.min_name_score, help="least name similarity")
+    shared.add_argument("--export", nargs="+", choices=("csv", "json"), default=(), help="also write the result out")
+    parser = argparse.ArgumentParser(prog="firmweave", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, job: Callable | None, summary: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, parents=[shared], help=summary, description=summary)
+        options.set_defaults(job=job)
+        return options
+
+    full = command("full", etl.full_company_etl, "extract, clean, merge, enrich, load and refresh the analytics")
+    full.add_argument("--skip-market-study", action="store_true", help="leave out the study of the sources")
+    full.add_argument("--run-table", help="table that all runs append their row to")
+    process = command("process", etl.process_and_enrich, "only clean, merge and enrich the raw records")
+    for options in (full, process):
+        options.add_argument("--skip-llm", action="store_true", help="don't fill gaps from model replies")
+
+    extract = command("extract", extraction.extract_selected_sources, "only extract records from the feeds")
+    extract.add_argument("--sources", nargs="+", default=extraction.FEEDS, help="the feeds to take, in this order")
+    extract.add_argument("--max-companies", type=int, help="stop after this many records")
+
+    command("market-study", market.source_market_study, "only assess the data sources")
+    command("health-check", quality.table_health, "check that every table can be read, and count its rows")
+
+    sql = command("sql", analytics.query_tables, "run SQL over the tables in the data folder")
+    sql.add_argument("sql", help="a query, with :name for each parameter")
+    sql.add_argument("--param", dest="parameters", nargs=2, action="append", metavar=("NAME", "VALUE"))
+
+    fetch = command("fetch", crawl.fetch_company_sites, "fetch the companies' websites")
+    fetch.add_argument("--user-agent", default="firmweave", help="how the crawler introduces itself")
+
+    ask = command("ask", enrichment.llm_batch_inference, "put the records' open questions to a language model")
+    ask.add_argument("--model-url", required=True, help="the server's /v1/completions address")
+    ask.add_argument("--model-name", required=True, help="the model to ask")
+
+    other = command("run", None, "run any other job by its name")
+    other.add_argument("name", choices=sorted(jobs()), metavar="JOB", help="one of: %(choices)s")
+    other.add_argument("--log-folder", help="for ingest_json_logs, a folder of log files to read instead of the table")
+    other.add_argument("--every", help="for the streams, keep running at this interval, such as '1 minute'")
+    other.add_argument("--horizon", help="for the crawl streams, how late a request can be, such as '3 days'")
+
+    arguments = parser.parse_args(argv)
+    if "user_agent" in arguments:
+        arguments.crawler = crawl.Crawler(crawl.HttpClient(arguments.user_agent))
+    if "model_url" in arguments:
+        arguments.model = enrichment.CompletionEndpoint(arguments.model_url, arguments.model_name)
+    return arguments
+
+
+if __name__ == "__main__":
+    main()

@@ -1 +1 @@
-"""Column expressions: each takes columns and returns a column."""
+"""Column expressions that several jobs need and Spark has no built-in for."""

@@ -1,91 +1,70 @@
-"""Unicode-aware text helpers."""
+"""Parsing that several jobs share: Unicode white space, delimited lists, word trigrams and strict JSON."""
 
-import json
-import operator
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space. Spark's own trim removes only the plain space.
+# The characters with the Unicode property White_Space, for btrim. Spark's own trim removes only the plain space.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Java's \s and \w know only ASCII; these patterns cover all scripts.
 SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
 NON_WORD = r"[^\p{L}\p{N}_]"
+WORD = r"[\p{L}\p{N}]+"
 
-
-def trim(text: Column) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def has_text(text: Column) -> Column:
-    """Whether the text holds anything but white space; false for null."""
-    return text.isNotNull() & text.rlike(NON_SPACE)
-
-
-def not_empty(text: Column) -> Column:
-    """Whether the text is neither null nor the empty string."""
-    return text.isNotNull() & (text != "")
-
-
-def empty_to_null(text: Column) -> Column:
-    """Null in place of the empty string."""
-    return F.nullif(text, F.lit(""))
-
-
-def null_to_empty(text: Column) -> Column:
-    """The empty string in place of null."""
-    return F.coalesce(text, F.lit(""))
-
-
-def first_match(text: Column, pattern: str) -> Column:
-    """The first match of the pattern, or null."""
-    return F.regexp_substr(text, F.lit(pattern))
-
-
-def all_matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """Every match of the pattern, in order."""
-    return F.regexp_extract_all(text, F.lit(pattern), group)
-
-
-def words(text: Column) -> Column:
-    """The runs of letters and digits of the lower-cased text."""
-    return all_matches(F.lower(text), r"[\p{L}\p{N}]+")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_KEY = "_end_of_text"
 
 
 def list_items(text: Column, separators: str, min_length: int, max_items: int) -> Column:
-    """The first trimmed pieces of a delimited text that have ``min_length`` characters; an empty list for null."""
+    """The first trimmed pieces of a delimited text that have ``min_length`` characters; an empty list for null.
+
+    One pattern splits, trims and measures, which unlike ``transform`` and ``filter`` stays in generated code.
+    """
     edge, inner = f"[^{separators}{SPACE}]", f"[^{separators}]"
     piece = f"(?={edge}){inner}{{{min_length - 1},}}{edge}"
-    return F.slice(all_matches(null_to_empty(text), piece), 1, max_items)
+    return F.slice(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(piece), 0), 1, max_items)
+
+
+def padded_words(text: Column) -> Column:
+    """The text's lower-case words, each with two spaces in front and at least one behind.
 
+    The result contains every trigram of the text, so ``contains`` can test for one without cutting the text up.
+    """
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.concat(F.lit("  "), F.array_join(words, "  "), F.lit(" "))
 
-def title_case(text: Column) -> Column:
-    """Capitalise each run of letters; ``initcap`` alone starts a new word only after a space."""
-    return F.array_join(F.transform(all_matches(text, r"\p{L}+|\P{L}+"), F.initcap), "")
 
+def trigrams(text: Column) -> Column:
+    """The distinct three-character stretches of the text's words, each padded by two spaces in front and one behind."""
+    # The look-ahead lets the matches overlap, and leaves out the stretches that span two words.
+    return F.array_distinct(F.regexp_extract_all(padded_words(text), F.lit("(?=(  [^ ]|.[^ ].))."), 1))
 
-def contains_any(text: Column, terms: Iterable[str]) -> Column:
-    """Whether the text contains one of the terms, exactly as written."""
-    return reduce(operator.or_, (text.contains(term) for term in terms))
 
+def json_object(text: Column, fields: dict[str, str]) -> Column:
+    """The given fields of the text as a struct, or null unless the text is exactly one complete JSON object.
 
-def first_label_in(text: Column, labels: Sequence[str]) -> Column:
-    """The first of the labels that the text contains, ignoring case, or null."""
-    options = constant(labels, "array<string>")
-    return let(F.lower(text), lambda lowered: F.get(F.filter(options, lambda x: lowered.contains(F.lower(x))), 0))
+    Use it as a top-level column. It is a generator of one row, which keeps Spark from copying the parse into every
+    filter on its result.
+    """
+    members = ", ".join(f"`{name}`: {data_type}" for name, data_type in (fields | {_END_KEY: "boolean"}).items())
+    # from_json ignores whatever follows the first value. Reaching a marker behind the text proves that nothing does.
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
+    parsed = F.from_json(marked, f"array<struct<{members}>>", _STRICT_JSON)
 
+    def if_complete(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & F.get(values, 1)[_END_KEY], F.get(values, 0))
 
-def constant(value: object, data_type: str) -> Column:
-    """A nested Python value as one literal of the given type."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.explode(F.transform(F.array(parsed), if_complete))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even where the body uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+def member_text(text: Column, parsed: Column, key: str) -> Column:
+    """A member that was read as a string, with fractions as written: Spark would turn 12345678.9 into 1.23456789E7."""
+    value = parsed[key]
+    written = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    reformatted = value.rlike(r"\A-?[0-9]+\.[0-9]") & (written.try_cast("double") == value.try_cast("double"))
+    return F.when(reformatted, written).otherwise(value)

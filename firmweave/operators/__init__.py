@@ -1 +1 @@
-"""DataFrame operators: each takes DataFrames and returns a DataFrame."""
+"""DataFrame algorithms that several jobs need and Spark has no built-in for."""

@@ -1,128 +1,124 @@
-"""Joins and picks that stay balanced when a single key holds much of a table."""
+"""Joining, numbering and looking along histories when one key, or one ordering, holds much of a table."""
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmweave.functions.text import constant
-from firmweave.session import shuffle_partitions
-from firmweave.sources.tables import input_bytes
-from firmweave.sources.workspace import materialize
+from firmweave.settings import ensure_checkpoint_dir
 
-# An input of this size fits into one task, so none of its keys can be too large.
-ONE_TASK_BYTES = 8 << 20
-SMALL_TABLE_BYTES = 1 << 20
 KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 10
-PIECES_PER_PARTITION = 32
-TILE_ROWS = 16_384
-SAMPLED_ROWS_PER_TILE = 32
+SALTS_PER_PARTITION = 32
+ID_LANES = 16_384
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
-    """By their hash, the shares of the key values that would fill half a shuffle partition; at most two per partition.
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """By their hash, the keys that would fill half a shuffle partition, with the number of salts that each needs.
 
-    The sample decides only how work is divided, never what a join returns.
+    At most two keys per partition can be that large, which bounds what is collected. The sample decides only how work
+    is divided, never what a join returns.
     """
-    if input_bytes(rows) <= ONE_TASK_BYTES:
-        return {}
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(key).alias("hashed")).sample(KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("hashed").count().orderBy(F.desc("count")).take(most + 1))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(F.xxhash64(key).alias("key_hash")).sample(KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     total = counts.pop(None, 0)
-    return {hashed: count / total for hashed, count in counts.items() if count >= max(MIN_SAMPLED_ROWS, total / most)}
+    return {
+        key_hash: math.ceil(count / total * partitions * SALTS_PER_PARTITION)
+        for key_hash, count in counts.items()
+        if count >= max(MIN_SAMPLED_ROWS, total / (2 * partitions))
+    }
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left", like: DataFrame | None = None
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, salt_by: str, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join rows to a table that has one row per key.
+    """Join rows to a table that has one row per key, salting the keys that are hot, null included.
 
-    The rows of a hot key, null included, are split by their ``row_id`` into pieces much smaller than a partition, and
-    only that key's table row is copied to each piece. If the rows are costly to compute, ``like`` offers cheaper ones
-    with the same keys to look for the hot ones in.
+    Adaptive execution can't split a skewed join whose other side is an aggregate on the same key, which is the usual
+    case here. So the rows of a hot key are split by ``salt_by`` into pieces much smaller than a partition, and only
+    that key's table row is copied to each piece. If the rows are costly to compute, ``sample_from`` offers cheaper
+    ones with the same keys to look for the hot ones in.
     """
-    # A table from small files is left to Spark, which checks its size and broadcasts it.
-    broadcasts = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] not in "-0"
-    hot = {} if broadcasts and input_bytes(table) <= SMALL_TABLE_BYTES else hot_keys(like or rows, key)
+    hot = hot_keys(sample_from or rows, key)
     if not hot:
         return rows.join(table, key, how)
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    pieces = constant([math.ceil(share * all_pieces) for share in hot.values()], "array<int>")
-    hashed = F.xxhash64(key)
-    by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), pieces)
-    salts = F.when(hashed.isin(list(hot)), by_key[hashed]).otherwise(1)
-    salted = rows.withColumn("_salt", _pick(row_id, salts))
-    return salted.join(table.withColumn("_salt", _each(salts)), [key, "_salt"], how).drop("_salt")
 
+    key_hash = F.xxhash64(key)
+    salts_by_hash = F.create_map(*[F.lit(number) for number in chain.from_iterable(hot.items())])
+    salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    copied_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(copied_table, [key, "_salt"], how).drop("_salt")
 
-def with_tiles(rows: DataFrame, key: str, is_left: str, row_id: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Add ``tile`` to rows that are to meet the rows of the other side with the same key.
 
-    A key with more than ``tile_rows`` rows on a side is cut into a grid. A left row is copied to all tiles of one
-    line of the grid and a right row to all of one column, so each pair meets in exactly one tile.
-    """
-    return _tiled(rows, _grids(rows, key, F.col(is_left), tile_rows), key, F.col(is_left), row_id)
-
-
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, row_ids: tuple[str, str], largest_key: int, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Inner join in which both sides may have many rows per key; large keys are cut up as in :func:`with_tiles`.
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Put ``position``, counting from 1 without gaps, in front. The order must leave no ties.
 
-    ``largest_key`` is an upper bound on the rows of a key. A low one saves the pass that looks for large keys.
+    ``row_number`` over a whole table runs in one task. Here the rows are sorted into ranges, each is numbered on its
+    own, and only the size of each range is collected to shift its numbers behind those of the ranges before.
     """
-    keys = [key]
-    if largest_key > tile_rows:
-        sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-        grids = _grids(sides, key, F.col("is_left"), tile_rows)
-        left = _tiled(left, grids, key, F.lit(True), row_ids[0])
-        right = _tiled(right, grids, key, F.lit(False), row_ids[1])
-        keys.append("tile")
-    # Size estimates miss the growth from explode, so a broadcast must not be chosen by them.
-    return left.hint("merge").join(right, keys).drop("tile")
-
-
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key in the given order. Each task passes on only its own last row of a key."""
-    rest = F.struct(*[name for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*order)).alias("_last")).select(*keys, "_last.*")
-
-
-def _grids(rows: DataFrame, key: str, is_left: Column, tile_rows: int) -> DataFrame | None:
-    """For each large key, the lines and columns of its grid; None if there is no such key."""
-    share = min(1.0, SAMPLED_ROWS_PER_TILE / tile_rows)
-
-    def tiles(on_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(on_side) / (share * tile_rows)), F.lit(1)).cast("int")
-
-    grids = materialize(
-        rows.sample(share, seed=0)
-        .groupBy(key)
-        .agg(tiles(is_left).alias("_lines"), tiles(~is_left).alias("_columns"))
-        .where("_lines > 1 OR _columns > 1")
-    )
-    return None if grids.isEmpty() else grids
-
-
-def _tiled(rows: DataFrame, grids: DataFrame | None, key: str, is_left: Column, row_id: str) -> DataFrame:
-    if grids is None:
-        return rows.withColumn("tile", F.lit(0))
-    lines, columns = F.coalesce("_lines", F.lit(1)), F.coalesce("_columns", F.lit(1))
-    line = F.when(is_left, _pick(row_id, lines)).otherwise(F.col("_copy"))
-    column = F.when(is_left, F.col("_copy")).otherwise(_pick(row_id, columns))
-    return (
-        lookup(rows, grids, key, row_id)
-        .withColumn("_copy", _each(F.when(is_left, columns).otherwise(lines)))
-        .select(*rows.columns, (line.cast("bigint") * columns + column).alias("tile"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    # Spark draws the range bounds from a sample, so the ranges are fixed before they are measured.
+    ranged = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .checkpoint()
     )
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_place")).collect())
 
+    shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
+    rows_before = 0
+    for number, size, first_place in ranges:
+        shifts[number] = rows_before + 1 - first_place
+        rows_before += size
+    position = F.col("_place") + F.lit(shifts)[F.col("_range")]
+    return ranged.select(position.alias("position"), *rows.columns)
 
-def _pick(row_id: str, choices: Column) -> Column:
-    return F.pmod(F.xxhash64(row_id), choices).cast("int")
 
+def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: int = 0) -> DataFrame:
+    """Give rows with distinct keys unique ids above ``after``.
 
-def _each(choices: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), choices - 1))
+    Each key falls into a lane by its hash, and lane ``n`` hands out the numbers that leave the remainder ``n``. Unlike
+    ``monotonically_increasing_id`` this gives the same rows the same ids in a retried task or a second run.
+    """
+    lane = F.pmod(F.xxhash64(*keys), F.lit(ID_LANES))
+    earlier_in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint") - 1
+    return rows.withColumn(id_column, earlier_in_lane * ID_LANES + lane + (after + 1))
+
+
+def with_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, slice_length: str, ahead: bool = False
+) -> DataFrame:
+    """Add ``neighbour``: the nearest non-null value among the key's earlier rows, or among its later ones.
+
+    This is ``lag`` or ``lead`` for keys too large for one task. A key's history is cut into slices of time, and rows
+    are sorted only within their slice. What reaches a slice from outside comes from a summary with one row per slice,
+    whose size depends on the calendar and not on the traffic.
+
+    Args:
+        rows: Rows whose keys and order are never null. They are read twice.
+        keys: The columns that identify a history.
+        order: A timestamp column, then the columns that order rows of the same time.
+        value: What to take from the neighbour.
+        slice_length: The length of a slice, such as ``"1 hour"``.
+        ahead: Look at the later rows.
+    """
+    direction, outermost = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
+    slice_keys = ["_slice", *keys]
+    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
+    across_slices = preceding.partitionBy(*keys).orderBy(direction("_slice"))
+    within_slice = preceding.partitionBy(*slice_keys).orderBy(*[direction(name) for name in order])
+
+    sliced = rows.withColumn("_slice", F.window(order[0], slice_length)["start"])
+    carried = (
+        sliced.groupBy(*slice_keys)
+        .agg(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_edge"))
+        .select(*slice_keys, F.last("_edge", ignorenulls=True).over(across_slices).alias("_carried"))
+    )
+    neighbour = F.coalesce(F.last(value, ignorenulls=True).over(within_slice), "_carried")
+    # The merge join leaves the rows partitioned the way the window needs them.
+    return sliced.join(carried.hint("merge"), slice_keys).select(*rows.columns, neighbour.alias("neighbour"))

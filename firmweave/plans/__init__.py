@@ -1,5 +1,8 @@
-"""Runnable jobs. Each takes a session and the folder of input tables, and returns its result as a DataFrame.
+"""The batch jobs. Each takes a session and the folder of input tables, and returns its result as a DataFrame.
 
-Jobs that write also take ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``.
-Each ``*_sql`` module restates the results of the module beside it in DuckDB SQL, for the tests to compare with.
+A job that writes also takes ``output_dir``, a folder of that run's own; without one it uses a new folder under
+``spark.checkpoint.dir``. Nothing is ever overwritten. A job that reads both incoming and stored tables takes
+``tables_dir`` for the stored ones, usually the output folder of the last load; by default they lie with the input.
+
+Each ``*_sql`` module restates the results of the jobs beside it in DuckDB SQL, for the tests to compare with.
 """

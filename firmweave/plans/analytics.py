@@ -1,22 +1,31 @@
-"""Reports and searches over the stored companies. With ``output_dir`` they read the tables that loads left there."""
+"""Reports and searches over the stored companies. ``data_dir`` may be the output folder of any load."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from firmweave.functions.scores import register_stored_score
-from firmweave.operators import analytics, search
-from firmweave.operators.search import ListSearch
-from firmweave.plans.job import Job
-from firmweave.sources.tables import run_sql
+from firmweave.functions.text import WORD, padded_words, trigrams
+from firmweave.operators.skew import with_position
+from firmweave.plans.cleaning import URL_DOMAIN
+from firmweave.plans.loading import CREATE_SCORE_FUNCTION
+from firmweave.settings import default_output_dir, ensure_checkpoint_dir
+from firmweave.sources import schemas
 
-# The saved screens and searches, which the jobs run unless they are given others.
-SCREENS = {
-    "small_fintech": "industry = 'FinTech' AND company_size = 'Small (11-50)'",
-    "mid_logistics": "industry = 'Logistics' AND number_of_employees BETWEEN 50 AND 500",
-    "rich_micro": "company_size = 'Micro (1-10)' AND revenue >= 1000000",
-    "young_health": "industry = 'Healthcare' AND founding_year BETWEEN 2020 AND 2025",
-}
+
+class ListSearch(NamedTuple):
+    """Look for whole elements of a list column: any of the terms, or all of them."""
+
+    column: str
+    terms: tuple[str, ...]
+    match_all: bool = False
+
+
+# The saved searches, which the jobs run unless they are given others.
 OFFERING_SEARCHES = {
     "has_keyword": ListSearch("keywords", ("cold chain",)),
     "all_keywords": ListSearch("keywords", ("payroll", "tax filing"), match_all=True),
@@ -26,104 +35,236 @@ OFFERING_SEARCHES = {
 WORD_SEARCHES = ("noodle house", "Labs DATA", "café pte")
 TRIGRAM_SEARCHES = ("Zumbrello Kavy noodle", "precison pte ltd", "secretarial private limited")
 
+# The tables that SQL can name, as far as they exist: the inputs, and what a full run adds.
+QUERYABLE_TABLES = (*schemas.TABLES, "company_field_sources", "company_analytics", "entity_matches", "etl_runs")
 
-def query_tables(
-    spark: SparkSession,
-    data_dir: str,
-    sql: str,
-    parameters: Mapping[str, object] | None = None,
-    output_dir: str | None = None,
-    tables: Sequence[str] | None = None,
-) -> DataFrame:
-    """Run SQL text with ``:name`` parameters over the stored tables: the named ones, or all that exist."""
-    job = Job(spark, data_dir, output_dir)
-    register_stored_score(spark)
-    return run_sql(spark, sql, {table: job.stored(table) for table in tables or job.table_names()}, parameters or {})
+
+# Summaries
 
 
 def company_analytics_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the summary table of companies by industry, size and founding year, and return it."""
-    job = Job(spark, data_dir, output_dir)
-    summary = analytics.company_analytics(job.stored("companies"), job.stored("company_social_media"))
-    return job.publish("company_analytics", summary)
+    """Rebuild the summary table of companies by industry, size and founding year as a whole, and return it.
+
+    Each company counts once per social media row, or once if it has none. The social rows are counted first and serve
+    as weights, so the join stays one to one even for a chain with millions of them.
+    """
+    output_dir = output_dir or default_output_dir(spark)
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    social_media = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(f"{data_dir}/company_social_media.parquet")
 
+    weight = F.col("weight")
 
-def top_industries(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10) -> DataFrame:
+    def weighted_mean(name: str) -> Column:
+        # Adding up in decimals keeps the mean independent of the row order.
+        total = F.sum(F.col(name).cast(schemas.MONEY_TYPE) * weight).cast("double")
+        return total / F.sum(F.when(F.col(name).isNotNull(), weight))
+
+    profiles = social_media.groupBy("uen").agg(F.count("*").alias("weight"), F.count("linkedin").alias("linkedin_rows"))
+    summary = (
+        companies.join(profiles, "uen", "left")
+        .fillna({"weight": 1, "linkedin_rows": 0})
+        .groupBy("industry", "company_size", "founding_year")
+        .agg(
+            F.sum(weight).alias("company_count"),
+            weighted_mean("number_of_employees").alias("avg_employees"),
+            weighted_mean("revenue").alias("avg_revenue"),
+            F.sum(F.when(F.col("website").isNotNull(), weight).otherwise(0)).alias("companies_with_website"),
+            F.sum("linkedin_rows").alias("companies_with_linkedin"),
+            weighted_mean("data_quality_score").alias("avg_quality_score"),
+        )
+    )
+    summary.write.parquet(f"{output_dir}/company_analytics.parquet")
+    return spark.read.parquet(f"{output_dir}/company_analytics.parquet")
+
+
+def top_industries(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The industries with the most companies."""
-    return analytics.largest_industries(_companies(spark, data_dir, output_dir), limit)
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    order = [F.desc("company_count"), "industry"]
+    return (
+        companies.where(F.col("industry").isNotNull())
+        .groupBy("industry")
+        .agg(F.count("*").alias("company_count"))
+        .orderBy(*order)
+        .limit(limit)
+        .select(F.row_number().over(Window.orderBy(*order)).alias("position"), "industry", "company_count")
+    )
 
 
-def industry_averages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The industries by their companies' mean revenue, with the mean head count."""
-    return analytics.industries_by_mean_revenue(_companies(spark, data_dir, output_dir))
+def industry_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The industries from the richest down, with the mean head count and revenue of their companies that have both."""
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    # Adding up in decimals keeps the means, and with them the ranking, independent of the row order.
+    total_revenue = F.sum(F.col("revenue").cast("decimal(38,2)")).cast("double")
+    means = (
+        companies.where(F.col("number_of_employees").isNotNull() & F.col("revenue").isNotNull())
+        .groupBy("industry")
+        .agg(
+            F.count("*").alias("company_count"),
+            F.avg("number_of_employees").alias("avg_employees"),
+            (total_revenue / F.count("*")).alias("avg_revenue"),
+        )
+    )
+    # Stored industries are free text, so nothing bounds their number.
+    ranked = with_position(means, [F.desc("avg_revenue"), F.asc_nulls_last("industry")])
+    return ranked.select("industry", F.col("position").cast("int"), "company_count", "avg_employees", "avg_revenue")
 
 
-def top_companies_by_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 5
-) -> DataFrame:
+def shared_website_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web domains that several companies use, which point to duplicates or shared hosting."""
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    return (
+        companies.groupBy(F.regexp_extract("website", URL_DOMAIN, 1).alias("domain"))
+        .agg(
+            F.count("*").alias("company_count"),
+            F.count_distinct("industry").alias("industry_count"),
+            F.min("uen").alias("first_uen"),
+        )
+        .where((F.col("domain") != "") & (F.col("company_count") > 1))
+    )
+
+
+# Listings
+
+
+def top_companies_by_revenue(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The companies with the highest revenue."""
-    return analytics.highest_revenues(_companies(spark, data_dir, output_dir), limit)
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    order = [F.desc("revenue"), "uen"]
+    return (
+        companies.where(F.col("revenue").isNotNull())
+        .select("uen", "company_name", "industry", "revenue", "number_of_employees")
+        .orderBy(*order)
+        .limit(limit)
+        .select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    )
 
 
-def industry_companies_by_headcount(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, industry: str = "Technology"
-) -> DataFrame:
-    """All companies of one industry from the largest to the smallest, those of unknown size first."""
-    sql = "SELECT * FROM companies WHERE industry = :industry"
-    return analytics.by_head_count(
-        query_tables(spark, data_dir, sql, {"industry": industry}, output_dir, ["companies"])
+def sorted_company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company, numbered in name order."""
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    return with_position(companies.select("uen", "company_name", "industry", "website"), ["company_name", "uen"])
+
+
+def industry_companies_by_headcount(spark: SparkSession, data_dir: str, industry: str = "Technology") -> DataFrame:
+    """All companies of one industry from the largest to the smallest, those of unknown size first.
+
+    :func:`query_tables` answers such questions from SQL text with named parameters.
+    """
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    listed = companies.where(F.col("industry") == industry).select(
+        "uen", "company_name", "number_of_employees", "website"
     )
+    return with_position(listed, [F.desc_nulls_first("number_of_employees"), "uen"])
 
 
-def screen_companies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, screens: Mapping[str, str] = SCREENS
+def query_tables(
+    spark: SparkSession, data_dir: str, sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """The companies that pass each screen, a SQL condition on their columns."""
-    return search.screen(_companies(spark, data_dir, output_dir), screens).select(
-        "screen", "uen", "company_name", "industry", "company_size", "number_of_employees", "revenue", "founding_year"
-    )
+    """Run SQL over the tables in the folder. ``:name`` markers are bound as values and never become SQL text."""
+    for table in QUERYABLE_TABLES:
+        try:
+            spark.read.parquet(f"{data_dir}/{table}.parquet").createOrReplaceTempView(table)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    spark.sql(CREATE_SCORE_FUNCTION)
+    return spark.sql(sql, args=dict(parameters or {}))
 
 
-def sorted_company_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every company, numbered in name order."""
-    return analytics.by_name(_companies(spark, data_dir, output_dir))
+# Searches. Any number of them is answered in one scan.
+
+
+def screen_companies(spark: SparkSession, data_dir: str, screens: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per company and screen, a named condition on its columns, that it passes; by default the saved ones."""
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    industry, size = F.col("industry"), F.col("company_size")
+    screens = screens or {
+        "small_fintech": (industry == "FinTech") & (size == "Small (11-50)"),
+        "mid_logistics": (industry == "Logistics") & F.col("number_of_employees").between(50, 500),
+        "rich_micro": (size == "Micro (1-10)") & (F.col("revenue") >= 1_000_000),
+        "young_health": (industry == "Healthcare") & F.col("founding_year").between(2020, 2025),
+    }
+    passed = F.array_compact(F.array(*[F.when(condition, name) for name, condition in screens.items()]))
+    # The first filter changes no result, but unlike the explode it reaches the Parquet scan.
+    return companies.where(reduce(operator.or_, screens.values())).select(
+        F.explode(passed).alias("screen"),
+        "uen",
+        "company_name",
+        "industry",
+        "company_size",
+        "number_of_employees",
+        "revenue",
+        "founding_year",
+    )
 
 
 def offering_search(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    searches: Mapping[str, ListSearch] = OFFERING_SEARCHES,
+    spark: SparkSession, data_dir: str, searches: Mapping[str, ListSearch] = OFFERING_SEARCHES
 ) -> DataFrame:
-    """The companies that list the keywords, products or services of each search."""
-    found = search.search_lists(_companies(spark, data_dir, output_dir), searches)
-    return found.select("search_name", "uen", "company_name", "matched_terms")
+    """The companies that list the keywords, products or services of each search, with the terms that matched."""
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    outcomes = [
+        F.struct(
+            F.lit(name).alias("search_name"),
+            F.array_intersect(F.lit(list(search.terms)), search.column).alias("matched_terms"),
+            F.lit(len(set(search.terms)) if search.match_all else 1).alias("terms_needed"),
+        )
+        for name, search in searches.items()
+    ]
+    return (
+        companies.select("uen", "company_name", F.inline(F.array(*outcomes)))
+        .where(F.size("matched_terms") >= F.col("terms_needed"))
+        .select("search_name", "uen", "company_name", "matched_terms")
+    )
 
 
-def name_text_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, texts: Sequence[str] = WORD_SEARCHES
-) -> DataFrame:
-    """The companies whose name has all the words of each search text."""
-    return search.search_words(_companies(spark, data_dir, output_dir), texts).select(
-        "search_text", "uen", "company_name"
+def name_text_search(spark: SparkSession, data_dir: str, texts: Sequence[str] = WORD_SEARCHES) -> DataFrame:
+    """The companies whose name has all the words of each search text, in any case and order."""
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    searches = [
+        F.struct(
+            F.lit(text).alias("search_text"),
+            F.regexp_extract_all(F.lower(F.lit(text)), F.lit(WORD), 0).alias("search_words"),
+        )
+        for text in dict.fromkeys(texts)
+    ]
+    return (
+        companies.withColumn("name_words", F.regexp_extract_all(F.lower("company_name"), F.lit(WORD), 0))
+        .select("uen", "company_name", "name_words", F.inline(F.array(*searches)))
+        .where(F.size(F.array_except("search_words", "name_words")) == 0)
+        .select("search_text", "uen", "company_name")
     )
 
 
 def trigram_name_search(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    texts: Sequence[str] = TRIGRAM_SEARCHES,
-    min_similarity: float = 0.3,
+    spark: SparkSession, data_dir: str, texts: Sequence[str] = TRIGRAM_SEARCHES, min_similarity: float = 0.3
 ) -> DataFrame:
-    """The companies whose name is like each misspelled or partial search text, best matches first."""
-    return search.search_trigrams(_companies(spark, data_dir, output_dir), texts, min_similarity)
-
-
-def shared_website_domains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The web domains that several companies use, which point to duplicates or shared hosting."""
-    return analytics.shared_domains(_companies(spark, data_dir, output_dir))
+    """The companies whose name shares enough trigrams with each misspelled or partial search text, best first."""
+    ensure_checkpoint_dir(spark)
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    searches = [
+        F.struct(F.lit(text).alias("search_text"), trigrams(F.lit(text)).alias("wanted"))
+        for text in dict.fromkeys(texts)
+    ]
 
+    shared, wanted = F.col("shared"), F.size("wanted")
+    in_either = wanted + F.size(trigrams(F.col("company_name"))) - shared
+    found = (
+        companies.withColumn("padded", padded_words(F.col("company_name")))
+        .select("uen", "company_name", "padded", F.inline(F.array(*searches)))
+        .withColumn("shared", F.size(F.filter("wanted", lambda trigram: F.col("padded").contains(trigram))))
+        # Most names share too little to be worth cutting into their own trigrams.
+        .where(F.try_divide(shared, wanted) >= min_similarity)
+        .select("search_text", "uen", "company_name", F.try_divide(shared, in_either).alias("similarity"))
+        .checkpoint()
+        .where(F.col("similarity") >= min_similarity)
+    )
 
-def _companies(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    return Job(spark, data_dir, output_dir).stored("companies")
+    # All hits are numbered together, and each search's numbers are then shifted to start at 1. There is one start per
+    # search text, so the broadcast is bounded by the arguments.
+    ranked = with_position(found, ["search_text", F.desc("similarity"), "uen"])
+    starts = ranked.groupBy("search_text").agg(F.min("position").alias("start"))
+    return ranked.join(F.broadcast(starts), "search_text").select(
+        "search_text", "uen", "company_name", "similarity", (F.col("position") - F.col("start") + 1).alias("position")
+    )

@@ -1,96 +1,408 @@
-"""Jobs that clean the raw company records, whole or one group of fields at a time."""
+"""Clean the raw company records, whole or one group of fields at a time, and account for what is thrown away.
 
-from pyspark.sql import DataFrame, SparkSession
+Every cleaner is a built-in Spark expression, so cleaning is one pass without a shuffle or Python. A value that cannot
+be used becomes null; none raises an error.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.domain import LIST_FIELDS, SOCIAL_FIELDS, UNKNOWN_SIZE
-from firmweave.functions.fields import url_domain
-from firmweave.operators import cleaning
-from firmweave.plans.job import Job
-from firmweave.settings import DEFAULTS, Settings
-from firmweave.sources.tables import read_for_parsing, read_table
+from firmweave.functions.text import NON_SPACE, NON_WORD, SPACE, WHITE_SPACE, list_items
+from firmweave.settings import DEFAULTS, Settings, default_output_dir
+from firmweave.sources import schemas
+from firmweave.sources.schemas import (
+    HOME_COUNTRY,
+    INDUSTRIES,
+    LIST_FIELDS,
+    OTHER_INDUSTRY,
+    SIZE_BANDS,
+    SIZES,
+    SOCIAL_FIELDS,
+    UNKNOWN_SIZE,
+    UNKNOWN_SIZE_RANGE,
+)
 
+# Legal forms that matching ignores, in the order in which they are taken off the end of a name.
+LEGAL_SUFFIXES = (
+    "pte ltd",
+    "private limited",
+    "pvt ltd",
+    "ltd",
+    "limited",
+    "inc",
+    "incorporated",
+    "corp",
+    "corporation",
+    "llc",
+    "sdn bhd",
+    "bhd",
+    "co",
+    "company",
+)
+MAX_NAME_LENGTH = 200
+NAMELESS = "no valid company name"
 
-def cleaned_fields(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """All raw records with their fields cleaned, nameless ones included. Only the columns used are computed."""
-    return cleaning.clean_fields(read_for_parsing(spark, data_dir, "company_records"), settings)
+# Other names that sources use for a standard industry, in lower case.
+INDUSTRY_SYNONYMS = {
+    "Technology": ("information technology", "it", "software"),
+    "FinTech": ("financial technology", "banking", "finance"),
+    "F&B": ("food & beverage", "food and beverage", "restaurant"),
+    "Professional Services": ("professional service", "consulting"),
+    "Real Estate": ("property",),
+    "Healthcare": ("medical",),
+    "E-commerce": ("ecommerce", "online retail"),
+}
+MIN_INDUSTRY_SCORE = 80
+MIN_SIZE_SCORE = 70
 
+# The start of a link that lacks its scheme, and a link's domain without a leading "www.".
+MISSING_SCHEME = r"\A(?!https?://)"
+URL_DOMAIN = r"https?://(?:www\.)?+([^/]*)"
 
-def cleaned_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The cleaned records that have a name. Only the columns used are computed."""
-    return cleaning.clean_records(read_for_parsing(spark, data_dir, "company_records"), settings)
+# The fields whose value a cleaner can reject.
+REJECTABLE_FIELDS = (
+    "uen",
+    "website",
+    "contact_email",
+    "contact_phone",
+    *SOCIAL_FIELDS,
+    "revenue",
+    "founding_year",
+    "number_of_employees",
+)
 
 
-def clean_company_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Clean and score every record and write the result; records without a usable name go to quarantine."""
-    job = Job(spark, data_dir, output_dir)
-    nameless = cleaning.nameless_records(job.read("company_records"))
-    return job.publish("cleaned_records", cleaned_records(spark, data_dir, settings), quarantined_records=nameless)
+# Names
 
 
 def clean_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's tidied name, its length, and the form without legal suffixes that matching compares."""
-    return cleaned_fields(spark, data_dir).select(
-        "record_id", "company_name", F.length("company_name").alias("name_length"), "company_name_normalized"
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    return (
+        raw.select("record_id", clean_name(F.col("company_name")).alias("company_name"))
+        .withColumn("name_length", F.length("company_name"))
+        .withColumn("company_name_normalized", normalize_name(F.col("company_name")))
     )
 
 
+def is_name(name: Column) -> Column:
+    """Whether the text is long enough to be a name: two characters besides white space."""
+    return name.isNotNull() & name.rlike(rf"\A(?:{SPACE}*+{NON_SPACE}){{2}}")
+
+
+def clean_name(name: Column) -> Column:
+    """The name with single spaces, cut to the longest length kept; null if too short to be a name."""
+    tidy = F.trim(F.regexp_replace(name, f"{SPACE}+", " "))
+    return F.when(is_name(name), F.substring(tidy, 1, MAX_NAME_LENGTH))
+
+
+def normalize_name(cleaned_name: Column) -> Column:
+    """The form of a cleaned name that matching compares: lower case, without legal suffixes and punctuation."""
+    # Read backwards, the suffixes come in their own order and one anchored match takes them all off.
+    suffixes = r"\A" + "".join(f"(?:{suffix[::-1]} )?+" for suffix in LEGAL_SUFFIXES)
+    stem = F.reverse(F.regexp_replace(F.reverse(F.lower(cleaned_name)), suffixes, ""))
+    return F.trim(F.regexp_replace(stem, f"{NON_WORD}+", " "))
+
+
+# Registration numbers, websites and contacts
+
+
 def clean_uens_and_websites(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each record's two exact matching keys in standard form, and the domain of its website."""
-    domain = url_domain(F.col("website")).alias("domain")
-    return cleaned_fields(spark, data_dir, settings).select("record_id", "uen", "website", domain)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    return raw.select(
+        "record_id",
+        clean_uen(F.col("uen"), settings.uen_digits).alias("uen"),
+        clean_website(F.col("website")).alias("website"),
+    ).withColumn("domain", F.regexp_extract("website", URL_DOMAIN, 1))
 
 
 def clean_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's e-mail address if valid, and its phone number in international form."""
-    return cleaned_fields(spark, data_dir).select("record_id", "contact_email", "contact_phone")
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    return raw.select(
+        "record_id",
+        clean_email(F.col("contact_email")).alias("contact_email"),
+        clean_phone(F.col("contact_phone")).alias("contact_phone"),
+    )
 
 
-def normalize_industries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's industry from the standard list, found through synonyms and despite typos."""
-    return cleaned_fields(spark, data_dir).select("record_id", "industry")
+def clean_social_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each record's profile links, as far as they really point to their platform."""
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    return raw.select(
+        "record_id",
+        clean_social_link(F.col("linkedin"), settings.social_hosts.linkedin).alias("linkedin"),
+        clean_social_link(F.col("facebook"), settings.social_hosts.facebook).alias("facebook"),
+        clean_social_link(F.col("instagram"), settings.social_hosts.instagram).alias("instagram"),
+    )
 
 
-def normalize_company_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each record's standard size band, Unknown where it gives none."""
-    return cleaned_fields(spark, data_dir, settings).select("record_id", "company_size").fillna(UNKNOWN_SIZE)
+def clean_uen(uen: Column, digits: tuple[int, int] = DEFAULTS.uen_digits) -> Column:
+    """The first registration number in the text: a year, ``digits`` more digits and a letter."""
+    fewest, most = digits
+    return F.regexp_substr(F.upper(uen), F.lit(f"(?:19|20)[0-9]{{2}}[0-9]{{{fewest},{most}}}[A-Z]"))
 
 
-def clean_social_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each record's profile links, as far as they really point to their platform."""
-    return cleaned_fields(spark, data_dir, settings).select("record_id", *SOCIAL_FIELDS)
+def clean_website(url: Column) -> Column:
+    """Scheme, lower-case authority and path, without query, fragment or a lone slash."""
+    link = F.regexp_replace(F.btrim(url, F.lit(WHITE_SPACE)), MISSING_SCHEME, "https://")
+    origin = F.lower(F.regexp_substr(link, F.lit(r"\Ahttps?://[^/?#]+")))
+    return F.concat(origin, F.regexp_extract(link, r"\Ahttps?://[^/?#]++(/[^?#;]+)", 1))
+
+
+def clean_social_link(url: Column, hosts: Sequence[str]) -> Column:
+    """The link with a scheme if its whole authority is one of the hosts, else null."""
+    link = F.regexp_replace(F.btrim(url, F.lit(WHITE_SPACE)), MISSING_SCHEME, "https://")
+    allowed = "|".join(re.escape(host) for host in hosts)
+    return F.regexp_substr(link, F.lit(rf"(?s)\Ahttps?://(?i:{allowed})(?:[/?#].*)?\z"))
+
+
+def clean_email(email: Column) -> Column:
+    """The lower-cased address if its syntax is valid, else null."""
+    address = F.lower(F.btrim(email, F.lit(WHITE_SPACE)))
+    return F.regexp_substr(address, F.lit(r"\A[a-z0-9._%+-]++@(?:[a-z0-9-]++\.)++[a-z]{2,}+\z"))
+
+
+def clean_phone(phone: Column) -> Column:
+    """A Singapore number as ``+65 dddd dddd``, else null."""
+    local = F.regexp_extract(F.regexp_replace(phone, "[^0-9]+", ""), r"\A(?:65)?([3689][0-9]{7})\z", 1)
+    return F.regexp_replace(F.nullif(local, F.lit("")), "(.{4})(.{4})", "+65 $1 $2")
+
+
+# Numbers and lists
 
 
 def clean_numeric_fields(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each record's revenue, founding year and head count as numbers."""
-    return cleaned_fields(spark, data_dir, settings).select(
-        "record_id", "revenue", "founding_year", "number_of_employees"
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    return raw.select(
+        "record_id",
+        clean_revenue(F.col("revenue")).alias("revenue"),
+        clean_founding_year(F.col("founding_year"), settings.run_time.year).alias("founding_year"),
+        clean_head_count(F.col("number_of_employees"), settings.strip_thousands).alias("number_of_employees"),
     )
 
 
 def clean_list_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's keywords, products and services as lists."""
-    return cleaned_fields(spark, data_dir).select("record_id", *LIST_FIELDS)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    return raw.select("record_id", *[clean_list(F.col(name)).alias(name) for name in LIST_FIELDS])
 
 
 def impute_employee_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored company's head count, estimated from its size band where it has none."""
-    imputed = cleaning.impute_head_counts(read_table(spark, data_dir, "companies"))
-    return imputed.select("uen", "range_low", "range_high", "imputed", "number_of_employees")
+    """Each stored company's head count, estimated within its size band where it has none.
+
+    The estimate depends only on the company's uen, so every run gives the same one.
+    """
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    band = F.coalesce(
+        *[F.when(F.col("company_size") == size, F.lit(list(bounds))) for size, bounds in SIZE_BANDS.items()],
+        F.lit(list(UNKNOWN_SIZE_RANGE)),
+    )
+    estimate = band[0] + F.pmod(F.xxhash64("uen"), band[1] - band[0] + 1).cast("int")
+    return companies.select(
+        "uen",
+        band[0].alias("range_low"),
+        band[1].alias("range_high"),
+        F.col("number_of_employees").isNull().alias("imputed"),
+        F.coalesce("number_of_employees", estimate).alias("number_of_employees"),
+    )
+
+
+def clean_revenue(revenue: Column) -> Column:
+    """The number that the text's digits and dots spell; signs and unit letters are lost."""
+    return F.nullif(F.regexp_replace(revenue, "[^0-9.]+", "").try_cast("double"), F.lit(float("inf")))
+
+
+def clean_founding_year(year: Column, latest: int) -> Column:
+    """The first year of the 1900s or 2000s in the text, unless it lies after ``latest``."""
+    found = F.regexp_substr(year, F.lit("(?:19|20)[0-9]{2}")).cast("int")
+    return F.when(found <= latest, found)
+
+
+def clean_head_count(employees: Column, with_thousands: bool = False) -> Column:
+    """The first run of digits as a number."""
+    text = strip_thousands(employees) if with_thousands else employees
+    return F.regexp_substr(text, F.lit("[0-9]+")).try_cast("bigint")
+
+
+def strip_thousands(text: Column) -> Column:
+    """The text without the commas that group digits in threes."""
+    return F.regexp_replace(text, "(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", "")
+
+
+def clean_list(text: Column) -> Column:
+    """The first ten entries of at least three characters in a text delimited by commas, semicolons or bars."""
+    return list_items(text, ",;|", min_length=3, max_items=10)
+
+
+# Industries and sizes
+
+
+def normalize_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's industry from the standard list, found through synonyms and despite typos."""
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    return raw.select("record_id", normalize_industry(F.col("industry")).alias("industry"))
+
+
+def normalize_company_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each record's standard size band, Unknown where it gives none."""
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    size = normalize_size(F.col("company_size"), settings.strip_thousands)
+    return raw.select("record_id", F.coalesce(size, F.lit(UNKNOWN_SIZE)).alias("company_size"))
+
+
+def normalize_industry(industry: Column) -> Column:
+    """The standard industry that the text names, directly, by a synonym or with a typo; null if blank."""
+    known = {standard.lower(): standard for standard in INDUSTRIES}
+    known |= {synonym: standard for standard, synonyms in INDUSTRY_SYNONYMS.items() for synonym in synonyms}
+    by_name = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+    named = F.try_element_at(by_name, F.lower(F.btrim(industry, F.lit(WHITE_SPACE))))
+    misspelled = closest_label(industry, INDUSTRIES, MIN_INDUSTRY_SCORE)
+    return F.when(industry.rlike(NON_SPACE), F.coalesce(named, misspelled, F.lit(OTHER_INDUSTRY)))
+
+
+def normalize_size(size: Column, with_thousands: bool = False) -> Column:
+    """The size band that the text names or that holds its greatest number; null only for null."""
+    text = strip_thousands(size) if with_thousands else size
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    named = F.when(trimmed.isin(*SIZES), trimmed)
+
+    head_count = F.array_max(F.regexp_extract_all(text, F.lit("[0-9]+"), 0).cast("array<double>"))
+    *bounded, largest = SIZE_BANDS
+    band = F.coalesce(*[F.when(head_count <= SIZE_BANDS[name][1], name) for name in bounded], F.lit(largest))
+    counted = F.when(text.rlike("[0-9]"), band)
+
+    misspelled = closest_label(text, SIZES, MIN_SIZE_SCORE)
+    return F.when(size.isNotNull(), F.coalesce(named, counted, misspelled, F.lit(UNKNOWN_SIZE)))
+
+
+def closest_label(text: Column, labels: Sequence[str], min_score: int) -> Column:
+    """The label that scores highest with the text, ignoring case and punctuation; null below ``min_score``.
+
+    The score is 200 times the length of the longest common subsequence over the sum of the two lengths, and ties go
+    to the earlier label. The subsequence comes from the bit-parallel recurrence of Crochemore, Iliopoulos, Pinzon and
+    Reid (2001). It needs one bit per character of a label, so it fits a bigint and takes no Python in the tasks.
+    """
+    options = []
+    for place, label in enumerate(labels):
+        comparable = re.sub(r"\W", " ", label.lower()).strip()
+        if len(comparable) >= 64:
+            raise ValueError(f"A label must be shorter than 64 characters: {label!r}")
+        # For each character of the label, the bits of the places where it stands.
+        masks = {own: sum(1 << at for at, other in enumerate(comparable) if other == own) for own in comparable}
+        mask_map = F.str_to_map(F.lit(",".join(f"{character}:{mask}" for character, mask in masks.items())))
+        options.append(F.struct(F.lit(-place), F.lit(label), F.lit(len(comparable)), mask_map))
+    options = F.array(*options).cast("array<struct<precedence:int,label:string,length:int,masks:map<string,bigint>>>")
+
+    def scored(option: Column, characters: Column) -> Column:
+        def step(unmatched: Column, character: Column) -> Column:
+            hit = unmatched.bitwiseAND(F.try_element_at(option["masks"], character))
+            return F.coalesce((unmatched + hit).bitwiseOR(unmatched - hit), unmatched)
+
+        total_length = F.size(characters) + option["length"]
+        best_possible = F.rint(200 * F.least(F.size(characters), option["length"]) / total_length)
+        common = F.bit_count(F.bitwise_not(F.aggregate(characters, F.lit(-1).cast("bigint"), step)))
+        score = F.when(best_possible >= min_score, F.rint(200 * common / total_length))
+        return F.struct(score.alias("score"), option["precedence"].alias("precedence"), option["label"].alias("label"))
+
+    characters = F.split(F.trim(F.regexp_replace(F.lower(text), NON_WORD, " ")), "")
+    candidates = F.zip_with(options, F.array_repeat(characters, len(labels)), scored)
+    return F.array_max(F.filter(candidates, lambda candidate: candidate["score"] >= min_score))["label"]
+
+
+# Whole records
+
+
+def clean_company_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Clean and score every record and write the result; records without a usable name go to quarantine."""
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    nameless = raw.where(~is_name(F.col("company_name"))).withColumn("reason", F.lit(NAMELESS))
+    nameless.write.parquet(f"{output_dir}/quarantined_records.parquet")
+    clean_records(raw, settings).write.parquet(f"{output_dir}/cleaned_records.parquet")
+    return spark.read.parquet(f"{output_dir}/cleaned_records.parquet")
+
+
+def clean_records(raw: DataFrame, settings: Settings = DEFAULTS, keep_nameless: bool = False) -> DataFrame:
+    """The records with their fields cleaned, their name in matching form and their score.
+
+    Other columns pass through, and Spark computes only the fields that later steps use. Records without a usable name
+    are dropped unless ``keep_nameless`` is set; their ``company_name`` is then null.
+    """
+    if not keep_nameless:
+        raw = raw.where(is_name(F.col("company_name")))
+    cleaned = raw.withColumns(
+        {
+            "uen": clean_uen(F.col("uen"), settings.uen_digits),
+            "company_name": clean_name(F.col("company_name")),
+            "website": clean_website(F.col("website")),
+            "industry": normalize_industry(F.col("industry")),
+            "company_size": normalize_size(F.col("company_size"), settings.strip_thousands),
+            "number_of_employees": clean_head_count(F.col("number_of_employees"), settings.strip_thousands),
+            "revenue": clean_revenue(F.col("revenue")),
+            "founding_year": clean_founding_year(F.col("founding_year"), settings.run_time.year),
+            "contact_email": clean_email(F.col("contact_email")),
+            "contact_phone": clean_phone(F.col("contact_phone")),
+            "linkedin": clean_social_link(F.col("linkedin"), settings.social_hosts.linkedin),
+            "facebook": clean_social_link(F.col("facebook"), settings.social_hosts.facebook),
+            "instagram": clean_social_link(F.col("instagram"), settings.social_hosts.instagram),
+            "keywords": clean_list(F.col("keywords")),
+            "products_offered": clean_list(F.col("products_offered")),
+            "services_offered": clean_list(F.col("services_offered")),
+            "hq_country": F.coalesce("hq_country", F.lit(HOME_COUNTRY)),
+            "no_of_locations": F.coalesce("no_of_locations", F.lit(1)),
+        }
+    )
+    after_name = raw.columns.index("company_name") + 1
+    return cleaned.select(
+        *raw.columns[:after_name],
+        normalize_name(F.col("company_name")).alias("company_name_normalized"),
+        *raw.columns[after_name:],
+        record_score().alias("data_quality_score"),
+    )
+
+
+def record_score() -> Column:
+    """How complete a cleaned record is, from 0 to 1 in two decimals. The four core fields count double."""
+    core = [F.col(name).isNotNull() for name in ("uen", "company_name", "website", "industry")]
+    further = [F.col(name).isNotNull() for name in ("contact_email", "contact_phone", "linkedin", "company_size")]
+    further += [F.col("number_of_employees") != 0, F.col("founding_year") != 0, F.size("keywords") > 0]
+    points = sum(F.when(filled, 2).otherwise(0) for filled in core)
+    points += sum(F.when(filled, 1).otherwise(0) for filled in further)
+    return F.round(points / (2 * len(core) + len(further)), 2)
 
 
 def validate_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each named record's verdict and issues, and whether it reaches the minimum quality."""
-    judged = cleaning.with_verdicts(read_for_parsing(spark, data_dir, "company_records"), settings)
-    score = F.col("data_quality_score")
-    return judged.where("company_name IS NOT NULL").select(
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    return with_verdicts(raw.where(is_name(F.col("company_name"))), settings).select(
         "record_id",
         "is_valid",
         "issues",
-        score.alias("quality_score"),
-        (score >= settings.min_quality).alias("meets_min_score"),
+        F.col("data_quality_score").alias("quality_score"),
+        (F.col("data_quality_score") >= settings.min_quality).alias("meets_min_score"),
+    )
+
+
+def with_verdicts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every record cleaned, with its list of ``issues`` and ``is_valid``, which a nameless record never is."""
+    cleaned = clean_records(raw.withColumn("had_email", F.col("contact_email") != ""), settings, keep_nameless=True)
+    issues = F.array(
+        F.when(F.col("uen").isNull(), "Invalid UEN format"),
+        F.when(F.col("had_email") & F.col("contact_email").isNull(), "Invalid email format"),
+    )
+    return (
+        cleaned.withColumn("issues", F.array_compact(issues))
+        .withColumn("is_valid", F.col("company_name").isNotNull() & (F.size("issues") == 0))
+        .drop("had_email")
     )
 
 
@@ -98,6 +410,33 @@ def cleaning_issue_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every raw value that cleaning threw away, with its severity."""
-    job = Job(spark, data_dir, output_dir)
-    records = cleaning.with_losses(job.read_for_parsing("company_records"), settings)
-    return job.publish("cleaning_issues", cleaning.cleaning_issues(records))
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    # A plain inline would make Spark clean every record a second time, to filter out those without losses first.
+    issues = (
+        with_losses(raw, settings)
+        .select("record_id", F.inline_outer("losses"), "source_of_data")
+        .where(F.col("field_name").isNotNull())
+    )
+    issues.write.parquet(f"{output_dir}/cleaning_issues.parquet")
+    return spark.read.parquet(f"{output_dir}/cleaning_issues.parquet")
+
+
+def with_losses(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every record cleaned, with its ``losses``: an error if it has no name, else a warning per rejected field."""
+    with_delivered = raw.withColumn("delivered", F.struct("company_name", *REJECTABLE_FIELDS))
+    cleaned = clean_records(with_delivered, settings, keep_nameless=True)
+    delivered, named = F.col("delivered"), F.col("company_name").isNotNull()
+
+    def loss(field: str, severity: str) -> Column:
+        return F.struct(
+            F.lit(field).alias("field_name"), F.lit(severity).alias("severity"), delivered[field].alias("raw_value")
+        )
+
+    error = F.when(~named, loss("company_name", "error"))
+    warnings = [
+        F.when(named & F.col(field).isNull() & delivered[field].rlike(NON_SPACE), loss(field, "warning"))
+        for field in REJECTABLE_FIELDS
+    ]
+    return cleaned.withColumn("losses", F.array_compact(F.array(error, *warnings))).drop("delivered")

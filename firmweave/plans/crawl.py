@@ -1,25 +1,449 @@
-"""Jobs that audit the crawlers' requests."""
+"""The crawl: fetch company sites within each host's rate limits, audit the requests made, and adapt the rates."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+from itertools import islice
+from threading import BoundedSemaphore
+from typing import Protocol
 
-from firmweave.operators import rates
-from firmweave.sources.tables import read_table
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from firmweave.operators.skew import salted_join, with_new_ids
+from firmweave.plans.cleaning import clean_website, is_name
+from firmweave.settings import default_output_dir, ensure_checkpoint_dir
+from firmweave.sources import schemas
+
+# The limits of a host that sets none of its own.
+DEFAULT_LIMITS = {"requests_per_second": 2.0, "requests_per_minute": 100, "requests_per_hour": 5000}
+# The error types by which a host asks a crawler to slow down.
+THROTTLE_ERRORS = ("429", "too_many_requests", "rate_limit")
+
+# The adaptive rate, in requests per second, and the shares of successes that move it.
+START_RATE, MIN_RATE, MAX_RATE = 2.0, 0.1, 10.0
+RAISE_ABOVE, RAISE_FACTOR = 0.95, 1.2
+LOWER_BELOW, LOWER_FACTOR = 0.8, 0.8
+THROTTLE_FACTOR = 0.5
+
+ANSWERS_PER_BATCH = 500
+ANSWER_SCHEMA = "url string, visited_at timestamp_ntz, status_code int, response_ms int, body string, error string"
+
+
+# Audits of the requests made
 
 
 def rate_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that broke their host's limit per second, minute or hour."""
-    return rates.limit_violations(_requests(spark, data_dir), read_table(spark, data_dir, "data_sources"))
+    """The requests that broke their host's limit per second, minute or hour.
+
+    A sliding window per host would put a busy host into one task and count the same requests over and over. Instead a
+    request adds one to its host's two counts when it is made and takes it off again a minute and an hour later, so the
+    counts are running totals. They are run up within each clock minute only, from opening totals that come from one
+    row per host and minute.
+    """
+    requests = spark.read.schema(schemas.CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
+
+    distinct = (
+        requests.select("request_id", F.lower("host").alias("host"), "requested_at")
+        .distinct()
+        .withColumn("minute", F.window("requested_at", "1 minute")["start"])
+    )
+    # How a request changes the two counts when it is made, one minute later and sixty minutes later.
+    steps = F.arrays_zip(
+        F.lit([0, 1, 60]).alias("delay"),
+        F.lit([1, -1, 0]).alias("minute_change"),
+        F.lit([1, 0, -1]).alias("hour_change"),
+    )
+    is_made = F.col("delay") == 0
+
+    # For each minute in which a host has requests: its two counts and its latest request as that minute begins.
+    minutes_before = Window.partitionBy("host").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        distinct.groupBy("host", "minute")
+        .agg(F.count("*").alias("made"), F.max("requested_at").alias("last_at"))
+        .select("*", F.inline(steps))
+        .groupBy("host", F.timestamp_add("MINUTE", "delay", "minute").alias("minute"))
+        .agg(
+            F.sum(F.col("made") * F.col("minute_change")).alias("minute_change"),
+            F.sum(F.col("made") * F.col("hour_change")).alias("hour_change"),
+            F.max(F.when(is_made, F.col("last_at"))).alias("last_at"),
+        )
+        .withColumns(
+            {
+                "opening_minute": F.coalesce(F.sum("minute_change").over(minutes_before), F.lit(0)),
+                "opening_hour": F.coalesce(F.sum("hour_change").over(minutes_before), F.lit(0)),
+                "opening_at": F.max("last_at").over(minutes_before),
+            }
+        )
+        .where(F.col("last_at").isNotNull())
+        .select("host", "minute", "opening_minute", "opening_hour", "opening_at")
+    )
+    # The limits are joined to these few rows rather than to the requests.
+    openings = openings.join(host_limits(sources), "host", "left").fillna(DEFAULT_LIMITS)
+
+    in_minute = Window.partitionBy("minute", "host")
+    before = in_minute.orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    up_to_now = in_minute.orderBy("requested_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    previous_at = F.coalesce(F.max(F.when(is_made, F.col("requested_at"))).over(before), "opening_at")
+    gap_seconds = (F.col("requested_at") - F.col("previous_at")).cast("decimal(18,6)")
+    loaded = (
+        distinct.select("*", F.inline(steps))
+        .withColumns({name: F.timestamp_add("MINUTE", "delay", name) for name in ("minute", "requested_at")})
+        # The merge join leaves the rows partitioned the way the windows need them.
+        .join(openings.hint("merge"), ["minute", "host"])
+        .withColumn("previous_at", previous_at)
+        .withColumn("requests_in_minute", F.col("opening_minute") + F.sum("minute_change").over(up_to_now))
+        .withColumn("requests_in_hour", F.col("opening_hour") + F.sum("hour_change").over(up_to_now))
+        .where(is_made)
+        .withColumn("gap_us", (gap_seconds * 1_000_000).cast("bigint"))
+    )
+
+    return loaded.select(
+        "request_id",
+        "host",
+        "requested_at",
+        "gap_us",
+        "requests_in_minute",
+        "requests_in_hour",
+        F.coalesce(F.col("gap_us") * F.col("requests_per_second") < 1_000_000, F.lit(False)).alias("too_soon"),
+        (F.col("requests_in_minute") > F.col("requests_per_minute")).alias("over_minute"),
+        (F.col("requests_in_hour") > F.col("requests_per_hour")).alias("over_hour"),
+    ).where(F.col("too_soon") | F.col("over_minute") | F.col("over_hour"))
+
+
+def host_limits(sources: DataFrame) -> DataFrame:
+    """Per lower-case host in the catalogue, the limits of its first entry; null where that leaves them open."""
+    first_entry = [F.min_by(name, "source_id").alias(name) for name in DEFAULT_LIMITS]
+    return sources.groupBy(F.lower("host").alias("host")).agg(*first_entry)
 
 
 def host_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host, the requests made, the time spent waiting and the most recent load."""
-    return rates.host_statistics(_requests(spark, data_dir))
+    """Per host, its requests, the time spent waiting, and its load in the minute and hour up to its last request."""
+    requests = spark.read.schema(schemas.CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    requests = requests.select("request_id", F.lower("host").alias("host"), "requested_at", "wait_ms")
+
+    ends = requests.groupBy("host").agg(F.max("requested_at").alias("last_request_at"))
+    in_last_minute = F.col("requested_at") > F.timestamp_add("MINUTE", F.lit(-1), "last_request_at")
+    in_last_hour = F.col("requested_at") > F.timestamp_add("HOUR", F.lit(-1), "last_request_at")
+    waited_seconds = F.coalesce(F.sum("wait_ms"), F.lit(0)) / 1000
+    return (
+        salted_join(requests.distinct(), ends, "host", "inner", salt_by="request_id", sample_from=requests)
+        .groupBy("host")
+        .agg(
+            F.count("*").alias("total_requests"),
+            waited_seconds.alias("total_wait_seconds"),
+            (waited_seconds / F.count("*")).alias("average_wait_seconds"),
+            F.max("last_request_at").alias("last_request_at"),
+            F.count_if(in_last_minute).alias("requests_in_last_minute"),
+            F.count_if(in_last_hour).alias("requests_in_last_hour"),
+        )
+    )
+
+
+# The adaptive rate
 
 
 def adaptive_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, the request rate that each host's answers allow: up on success, down on errors."""
-    return rates.rate_history(rates.host_minutes(_requests(spark, data_dir)))
+    """Minute by minute, the request rate that each host's answers allow: up on success, down on errors.
+
+    Each rate depends on the one before, but no task walks a host's whole history. Days are summarised independently,
+    the summaries give each day its starting rate, and the days are then walked side by side.
+    """
+    requests = spark.read.schema(schemas.CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+
+    def rates_along(steps: str, start: Column, after: Callable[[Column, Column], Column]) -> Column:
+        """The starting rate followed by the rate after each step."""
+        return F.aggregate(
+            steps,
+            F.array(start).cast("array<double>"),
+            lambda rates, step: F.concat(rates, F.array(after(F.element_at(rates, -1), step))),
+        )
+
+    days = host_days(host_minutes(requests))
+    rates, place = F.col("rates"), F.col("place")
+    starts = (
+        days.groupBy("host")
+        .agg(F.sort_array(F.collect_list("effect")).alias("effects"))
+        .withColumn("rates", rates_along("effects", F.lit(START_RATE), rate_after_day))
+        .select("host", "rates", F.posexplode("effects.day").alias("place", "day"))
+        .select("host", "day", rates[place].alias("start_rate"))
+    )
+    return (
+        days.join(starts, ["host", "day"])
+        .withColumn("rates", rates_along("minutes", F.col("start_rate"), rate_after_minute))
+        .select("host", "rates", F.posexplode("minutes").alias("place", "minute"))
+        .select(
+            "host",
+            "minute.minute_start",
+            "minute.throttled",
+            "minute.action",
+            rates[place].alias("rate_before"),
+            rates[place + 1].alias("rate_after"),
+        )
+    )
+
+
+def host_minutes(requests: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Per host and clock minute, the outcomes of its distinct requests and the action they call for.
+
+    On a stream this remembers every request, unless a ``horizon`` such as ``"3 days"`` says how late one can be.
+    Later ones are then ignored.
+    """
+    time_into_minute = F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), "requested_at"))
+    outcomes = requests.select(
+        "request_id",
+        F.lower("host").alias("host"),
+        (F.col("requested_at") - time_into_minute).alias("minute_start"),
+        F.col("error_type").isNull().alias("succeeded"),
+        F.col("error_type").isin(*THROTTLE_ERRORS).alias("was_throttled"),
+    )
+    event_time = []
+    if horizon:
+        # A watermark takes no timestamp_ntz, so the minute is read as UTC for it.
+        since_epoch = (F.col("minute_start") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+        outcomes = outcomes.withColumn("event_time", F.timestamp_seconds(since_epoch))
+        outcomes, event_time = outcomes.withWatermark("event_time", horizon), ["event_time"]
+
+    # Copies are equal in every column. A stream remembers only their ids; a batch hashes whole rows faster.
+    distinct = outcomes.dropDuplicates(["request_id", *event_time]) if requests.isStreaming else outcomes.distinct()
+    success_rate = F.col("success_rate")
+    action = F.when(success_rate > RAISE_ABOVE, "raise").when(success_rate < LOWER_BELOW, "lower").otherwise("keep")
+    return (
+        distinct.groupBy("host", "minute_start", *event_time)
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("succeeded").alias("successes"),
+            F.count_if("was_throttled").alias("throttled"),
+        )
+        .drop("event_time")
+        .withColumn("success_rate", F.col("successes") / F.col("requests"))
+        .withColumn("action", action)
+    )
+
+
+def host_days(minutes: DataFrame) -> DataFrame:
+    """Per host and day, its ``minutes`` in order and their combined ``effect`` on any starting rate.
+
+    Scaling a rate and holding it within bounds, any number of times, equals one scaling held between the results for
+    the lowest and the highest rate. So days are folded independently, and no list exceeds 1440 minutes.
+    """
+    action = F.col("action")
+    factor = F.when(action == "raise", RAISE_FACTOR).when(action == "lower", LOWER_FACTOR).otherwise(1.0)
+    brake = F.pow(F.lit(THROTTLE_FACTOR), "throttled")
+    minute = F.struct("minute_start", "throttled", "action", brake.alias("brake"), factor.alias("factor"))
+    effect = F.struct(
+        "day",
+        F.aggregate("minutes", F.lit(1.0), lambda scale, step: scale * step["brake"] * step["factor"]).alias("scale"),
+        F.aggregate("minutes", F.lit(MIN_RATE), rate_after_minute).alias("lowest"),
+        F.aggregate("minutes", F.lit(MAX_RATE), rate_after_minute).alias("highest"),
+    )
+    return (
+        minutes.groupBy("host", F.col("minute_start").cast("date").alias("day"))
+        .agg(
+            F.sort_array(F.collect_list(minute)).alias("minutes"),
+            F.max("minute_start").alias("last_minute"),
+            F.sum("requests").alias("requests"),
+            F.sum("throttled").alias("throttled"),
+        )
+        .withColumn("effect", effect)
+    )
+
+
+def rate_after_minute(rate: Column, minute: Column) -> Column:
+    """Each throttled request halves the rate, then the minute's action scales it; it always stays within bounds."""
+    braked = F.greatest(rate * minute["brake"], F.lit(MIN_RATE))
+    return F.least(F.greatest(braked * minute["factor"], F.lit(MIN_RATE)), F.lit(MAX_RATE))
+
+
+def rate_after_day(rate: Column, effect: Column) -> Column:
+    """The rate after all the minutes that a day's ``effect`` sums up."""
+    return F.least(F.greatest(rate * effect["scale"], effect["lowest"]), effect["highest"])
+
+
+# Fetching
+
+
+class WebClient(Protocol):
+    """What a client must offer. It is pickled into each task and used from several threads."""
+
+    def get(self, url: str) -> tuple[int, str]:
+        """The status code and text of the answer; raises if none comes."""
+
+
+@dataclass(frozen=True)
+class HttpClient:
+    """A plain HTTP client. Websites come from untrusted records, so run it where it can't reach private networks."""
+
+    user_agent: str = "firmweave"
+    timeout_seconds: float = 30
+    max_bytes: int = 32 << 20
+
+    def get(self, url: str) -> tuple[int, str]:
+        """The status code and text of the answer, error pages included. An endless answer is a failure."""
+        request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
+        try:
+            response = urllib.request.urlopen(request, timeout=self.timeout_seconds)
+        except urllib.error.HTTPError as error_page:
+            response = error_page
+        with response:
+            body = response.read(self.max_bytes + 1)
+        if len(body) > self.max_bytes:
+            raise ValueError(f"the answer is longer than {self.max_bytes} bytes")
+        return response.status, body.decode(response.headers.get_content_charset("utf-8"), "replace")
+
+
+class Clock:
+    """The wall clock by which requests are paced."""
+
+    def now(self) -> float:
+        """Seconds since the epoch."""
+        return time.time()
+
+    def wait_until(self, moment: float) -> None:
+        """Return no earlier than the moment."""
+        time.sleep(max(0.0, moment - self.now()))
+
+
+@dataclass(frozen=True)
+class Crawler:
+    """How requests are sent.
+
+    Attributes:
+        client: Makes a single request.
+        clock: Paces the requests.
+        connections: The requests that one task has under way at a time.
+        requests_per_lane: A host with more requests is shared by several tasks, its *lanes*, which take turns by the
+            clock so that together they keep its limits.
+        max_lanes: The most tasks that share a host.
+    """
+
+    client: WebClient = HttpClient()
+    clock: Clock = Clock()
+    connections: int = 16
+    requests_per_lane: int = 1000
+    max_lanes: int = 32
+
+    def answer_partition(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The answers to a task's requests, a few at a time so that pages don't pile up in memory."""
+        with ThreadPoolExecutor(self.connections) as pool:
+            answers = self._send(pool, (request for batch in batches for request in batch.itertuples()))
+            while some := list(islice(answers, ANSWERS_PER_BATCH)):
+                yield pd.DataFrame([answer.result() for answer in some])
+
+    def _send(self, pool: ThreadPoolExecutor, requests: Iterator) -> Iterator[Future]:
+        """Send the requests in order, each as soon as its host and a connection are free."""
+        last_sent: dict[tuple[str, int], float] = {}
+        connections = BoundedSemaphore(self.connections)
+        for request in requests:
+            connections.acquire()
+            lane = request.host, request.lane
+            due = max(self.clock.now(), last_sent.get(lane, -math.inf) + request.interval)
+            if request.lanes > 1:
+                # The lanes of a host own the clock's intervals in rotation.
+                rotation = math.ceil((due / request.interval - request.lane) / request.lanes)
+                due = (rotation * request.lanes + request.lane) * request.interval
+            self.clock.wait_until(due)
+            last_sent[lane] = self.clock.now()
+            answer = pool.submit(self._answer, request.url, last_sent[lane])
+            answer.add_done_callback(lambda _: connections.release())
+            yield answer
+
+    def _answer(self, url: str, sent_at: float) -> dict:
+        started = time.perf_counter()
+        try:
+            (status_code, body), error = self.client.get(url), None
+        except Exception as failure:
+            status_code, body, error = None, None, f"{type(failure).__name__}: {failure}"
+        return {
+            "url": url,
+            "visited_at": pd.Timestamp(round(sent_at * 1e6), unit="us"),
+            "status_code": status_code,
+            "response_ms": round((time.perf_counter() - started) * 1000),
+            "body": body,
+            "error": error,
+        }
+
+
+def fetch_company_sites(
+    spark: SparkSession, data_dir: str, crawler: Crawler, output_dir: str | None = None, last_visit_id: int = 0
+) -> DataFrame:
+    """Fetch each distinct company website and its robots file from the executors, and write them as ``site_visits``.
+
+    A robots file is fetched once for all pages of its site, and a host whose limit is zero is not contacted. A request
+    that fails leaves its error and the job goes on. The new ids lie above ``last_visit_id``.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
+
+    pages = (
+        raw.where(is_name(F.col("company_name")))
+        .select(clean_website(F.col("website")).alias("url"))
+        .distinct()
+        .where(F.col("url").isNotNull())
+        .withColumn("robots_url", F.concat(F.regexp_extract("url", r"\Ahttps?://[^/]+", 0), F.lit("/robots.txt")))
+        .checkpoint()
+    )
+    requests = (
+        pages.select(F.explode(F.array("robots_url", "url")).alias("url"))
+        .distinct()
+        .withColumn("host", F.regexp_extract("url", r"\Ahttps?://(?:[^/]*@)?([^/:]*)", 1))
+    )
+
+    # The pause between two requests that keeps all three limits of a host.
+    per_second, per_minute, per_hour = (F.col(name) for name in DEFAULT_LIMITS)
+    hosts = (
+        requests.groupBy("host")
+        .agg(F.least(F.ceil(F.count("*") / crawler.requests_per_lane), F.lit(crawler.max_lanes)).alias("lanes"))
+        .join(host_limits(sources), "host", "left")
+        .fillna(DEFAULT_LIMITS)
+        .where(F.least(per_second, per_minute, per_hour) > 0)
+        .select("host", "lanes", F.greatest(1 / per_second, 60 / per_minute, 3600 / per_hour).alias("interval"))
+    )
 
+    # A task's requests are interleaved by when they fall due, so that no host holds up the others. The checkpoint
+    # keeps a lost executor from causing finished requests to be made again.
+    turn = F.row_number().over(Window.partitionBy("host", "lane").orderBy(~F.col("url").endswith("/robots.txt"), "url"))
+    answers = (
+        salted_join(requests, hosts, "host", "inner", salt_by="url")
+        .withColumn("lane", F.pmod(F.xxhash64("url"), "lanes"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "host", "lane")
+        .withColumn("due", (turn - 1) * F.col("interval") * F.col("lanes"))
+        .sortWithinPartitions("due", "url")
+        .mapInPandas(crawler.answer_partition, ANSWER_SCHEMA)
+        .checkpoint()
+    )
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "crawl_requests")
+    robots = answers.select(
+        F.col("url").alias("robots_url"),
+        F.col("status_code").alias("robots_status_code"),
+        F.col("body").alias("robots_txt"),
+        F.col("error").alias("robots_error"),
+    )
+    numbered = with_new_ids(pages, "visit_id", ["url"], after=last_visit_id)
+    error = F.when(F.col("visited_at").isNull(), "the host allows no requests").otherwise(F.col("error"))
+    visits = (
+        salted_join(numbered, robots, "robots_url", "left", salt_by="url", sample_from=pages)
+        .join(answers, "url", "left")
+        .select(
+            "visit_id",
+            "url",
+            "visited_at",
+            "status_code",
+            "response_ms",
+            F.col("body").alias("html"),
+            "robots_status_code",
+            "robots_txt",
+            error.alias("error"),
+            "robots_error",
+        )
+    )
+    visits.write.parquet(f"{output_dir}/site_visits.parquet")
+    return spark.read.parquet(f"{output_dir}/site_visits.parquet")

@@ -1,137 +1,260 @@
-"""Loads that write straight into the company table, without matching or enrichment."""
+"""Loads that write straight into the company table, without matching or enrichment.
 
-from collections.abc import Mapping
-from functools import partial
+Like all loads they leave the stored table in ``tables_dir`` as it is and write its next version to a new folder, so a
+failure at any point loses nothing.
+"""
 
+from datetime import date, datetime
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.functions.text import constant
-from firmweave.operators import analytics, loading
-from firmweave.operators.upsert import change_counts
-from firmweave.plans.job import Job
-from firmweave.session import run_together
-from firmweave.settings import DEFAULTS, Settings
-from firmweave.sources.feeds import registry_listings
-from firmweave.sources.workspace import materialize
+from firmweave.functions.text import WHITE_SPACE, json_object, member_text
+from firmweave.plans.cleaning import clean_records
+from firmweave.plans.loading import broken_limit, company_rows, upsert_company_rows
+from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
+from firmweave.sources import schemas
+from firmweave.sources.schemas import check_tables
+
+# The columns that the light load and the registry load set.
+CORE_COLUMNS = ("company_name", "company_name_normalized", "industry", "website", "number_of_employees", "revenue")
+# The schema of the registry feed for a direct load: its keys, by the company column that each fills.
+REGISTRY_KEYS = {
+    "uen": "uen",
+    "company_name": "company_name",
+    "website": "website",
+    "industry": "industry",
+    "number_of_employees": "employee_count",
+    "revenue": "annual_revenue",
+}
 
-RUN_LOG = "incremental_runs"
-_RUN_SCHEMA = """
-    run_month date, run_type string, status string, records_processed bigint, records_inserted bigint,
-    records_updated bigint, records_failed bigint"""
+# The run log of the monthly load. Entries are only ever added; ``folder`` holds what a completed month wrote.
+RUN_COUNTS = ("records_processed", "records_inserted", "records_updated", "records_failed")
+RUN_LOG_SCHEMA = pa.schema(
+    {"entry": pa.int64(), "run_month": pa.date32(), "status": pa.string(), "folder": pa.string()}
+    | dict.fromkeys(RUN_COUNTS, pa.int64())
+)
 
 
 def simple_company_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The light run: check required fields, tidy a few values, upsert by uen as written and report on the result."""
-    job = Job(spark, data_dir, output_dir)
-    job.check_readable("companies", "company_records")
-    rows = materialize(loading.lightly_cleaned_rows(job.read("company_records")))
-    companies = job.publish(
-        "companies",
-        loading.upsert_core_rows(job.stored("companies"), loading.accepted(rows), "record_id", settings.run_time),
-        quarantined_records=loading.rejected(rows),
-    )
-    records = rows.selectExpr("count(*) AS read", "count_if(reason IS NULL) AS saved")
-    _report_load(
-        job,
-        companies,
-        summaries={
-            "records": records.withColumn("saved_pct", F.expr("try_divide(100D * saved, read)")),
-            "top_by_revenue": analytics.highest_revenues(companies, 3),
-        },
+    output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
+    check_tables(spark, tables_dir, ["companies"])
+    check_tables(spark, data_dir, ["company_records"])
+    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    white_space, whole_number = F.lit(WHITE_SPACE), F.lit(r"\A[+-]?[0-9]+\z")
+    website = F.col("website")
+    lacks_scheme = (website != "") & ~website.startswith("http")
+    tidied = raw.select(
+        "record_id",
+        "uen",
+        F.btrim("company_name", white_space).alias("company_name"),
+        "industry",
+        F.when(lacks_scheme, F.concat(F.lit("https://"), website)).otherwise(website).alias("website"),
+        F.regexp_substr(F.btrim("number_of_employees", white_space), whole_number).alias("number_of_employees"),
+        F.regexp_substr(F.btrim("revenue", white_space), whole_number).alias("revenue"),
+        ((F.col("uen") != "") & (F.col("company_name") != "")).alias("has_required_fields"),
+        F.struct("*").alias("delivered"),
     )
-    return companies.select("uen", *loading.CORE_COLUMNS)
+    reason = F.when(F.col("has_required_fields"), broken_limit(tidied.columns)).otherwise("uen or name missing")
+    rows, accepted = tidied.withColumn("reason", reason), F.col("reason").isNull()
+
+    rows.where(~accepted).select("delivered.*", "reason").write.parquet(f"{output_dir}/quarantined_records.parquet")
+    upserted = _upsert_core_columns(stored, rows.where(accepted), "record_id", settings.run_time)
+    upserted.write.parquet(f"{output_dir}/companies.parquet")
+
+    companies = spark.read.parquet(f"{output_dir}/companies.parquet")
+    earning = companies.where(F.col("revenue").isNotNull()).select("uen", "company_name", "industry", "revenue")
+    reports = {
+        "records": rows.agg(
+            F.count("*").alias("read"),
+            F.count_if(accepted).alias("saved"),
+            (100 * F.avg(accepted.cast("int"))).alias("saved_pct"),
+        ),
+        "total": companies.agg(F.count("*").alias("companies")),
+        "companies_by_industry": companies.groupBy("industry").agg(F.count("*").alias("company_count")),
+        "top_by_revenue": earning.orderBy(F.desc("revenue"), "uen").limit(3),
+    }
+    for name, report in reports.items():
+        report.write.json(f"{output_dir}/reports/{name}", ignoreNullFields=False)
+    return companies.select("uen", *CORE_COLUMNS)
 
 
 def registry_atomic_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Load the registry feed all or nothing and write the standard reports. Returns the industry means."""
-    job = Job(spark, data_dir, output_dir)
-    job.check_readable("companies", "source_payloads")
-    rows = materialize(loading.registry_rows(registry_listings(job.read_for_parsing("source_payloads").distinct())))
-    companies = job.publish(
-        "companies",
-        loading.upsert_core_rows(job.stored("companies"), loading.accepted(rows), "payload_id", settings.run_time),
-        quarantined_listings=loading.rejected(rows),
+    """Load the registry feed all or nothing and write the standard reports. Returns the means of each industry.
+
+    A listing whose figures aren't plain digits, or that the table can't hold, is set aside as a whole.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
+    check_tables(spark, tables_dir, ["companies"])
+    check_tables(spark, data_dir, ["source_payloads"])
+    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+    payloads = spark.read.schema(schemas.SOURCE_PAYLOADS).parquet(f"{data_dir}/source_payloads.parquet")
+
+    payload, listing = F.col("payload"), F.col("listing")
+    reason = (
+        F.when(listing.isNull(), "malformed payload")
+        .when(F.col("uen").isNull() | F.col("company_name").isNull(), "uen or name missing")
+        .when(~F.col("number_of_employees").rlike(r"\A[0-9]+\z"), "number_of_employees is not a whole number")
+        .when(~F.col("revenue").rlike(r"\A[0-9]+\z"), "revenue is not a whole number")
+        .otherwise(broken_limit(list(REGISTRY_KEYS)))
     )
-    summaries = {
-        "completeness": analytics.subset_sizes({"companies": companies}),
-        "top_by_revenue": analytics.highest_revenues(companies, 5),
+    rows = (
+        payloads.where(F.col("feed") == "registry")
+        .withColumn("listing", json_object(payload, dict.fromkeys(REGISTRY_KEYS.values(), "string")))
+        .withColumns({name: member_text(payload, listing, key) for name, key in REGISTRY_KEYS.items()})
+        .withColumn("reason", reason)
+        .select("payload_id", *REGISTRY_KEYS, "reason", F.when(F.col("reason").isNotNull(), payload).alias("payload"))
+        .checkpoint()
+    )
+
+    set_aside = rows.where(F.col("reason").isNotNull()).select("payload_id", "payload", "reason").distinct()
+    set_aside.write.parquet(f"{output_dir}/quarantined_listings.parquet")
+    upserted = _upsert_core_columns(stored, rows.where(F.col("reason").isNull()), "payload_id", settings.run_time)
+    upserted.write.parquet(f"{output_dir}/companies.parquet")
+
+    companies = spark.read.parquet(f"{output_dir}/companies.parquet")
+    listed = companies.select("uen", "company_name", "industry", "website", "number_of_employees", "revenue")
+    technology = listed.where(F.col("industry") == "Technology")
+    completeness = [
+        (100 * F.try_divide(F.count(name), F.count("*"))).alias(f"{name}_pct")
+        for name in ("website", "number_of_employees", "revenue")
+    ]
+    reports = {
+        "total": companies.agg(F.count("*").alias("companies"), *completeness),
+        "companies_by_industry": companies.groupBy("industry").agg(F.count("*").alias("company_count")),
+        "top_by_revenue": listed.where(F.col("revenue").isNotNull()).orderBy(F.desc("revenue"), "uen").limit(5),
+        "technology_companies": technology.orderBy(F.desc_nulls_first("number_of_employees"), "uen"),
+        "companies_by_name": listed.orderBy("company_name", "uen"),
     }
-    run_together(
-        spark,
-        partial(_report_load, job, companies, summaries),
-        lambda: job.export("technology_companies", analytics.by_head_count(companies.where("industry = 'Technology'"))),
-        lambda: job.export("companies_by_name", analytics.by_name(companies)),
+    for name, report in reports.items():
+        report.write.json(f"{output_dir}/reports/{name}", ignoreNullFields=False)
+
+    return (
+        companies.dropna(subset=["number_of_employees", "revenue"])
+        .groupBy("industry")
+        .agg(
+            F.count("*").alias("company_count"),
+            F.avg("number_of_employees").alias("avg_employees"),
+            (F.sum(F.col("revenue").cast("decimal(38,2)")).cast("double") / F.count("*")).alias("avg_revenue"),
+        )
+    )
+
+
+def _upsert_core_columns(stored: DataFrame, rows: DataFrame, order: str, run_time: datetime) -> DataFrame:
+    """The company table once each uen's last row has set the core columns; a new company gets defaults in the rest."""
+    stamp = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in stored.schema if field.name not in rows.columns}
+    batch = rows.withColumns(absent).withColumns(
+        {
+            "company_name_normalized": F.col("company_name"),
+            "number_of_employees": F.col("number_of_employees").try_cast("int"),
+            "revenue": F.col("revenue").try_cast(schemas.MONEY_TYPE),
+            "hq_country": F.lit(schemas.HOME_COUNTRY),
+            "no_of_locations": F.lit(1),
+            "company_size": F.lit(schemas.UNKNOWN_SIZE),
+            "is_it_delisted": F.lit(False),
+            "data_quality_score": F.lit(0).cast(schemas.SCORE_TYPE),
+            "last_updated": stamp,
+            "created_at": stamp,
+        }
     )
-    return analytics.industry_means(companies)
+    companies, _ = upsert_company_rows(stored, batch, order, updated=(*CORE_COLUMNS, "last_updated"))
+    return companies
 
 
 def incremental_load_with_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Load the records one month of ``fetched_at`` at a time, oldest first, and return the completed runs.
+    """Load the records one month of ``fetched_at`` at a time, oldest first, and return the log of these runs.
+
+    Each attempt at a month writes the company table and its quarantined records to a folder of its own. They count
+    only once the run log names that folder as completed, which takes a single small file, so a month is committed all
+    or nothing. Started again on the same ``output_dir``, the job skips the completed months, goes on from the table of
+    the last one, and redoes the month that was running or failed.
+    """
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    # The log has a few entries per month. Appending no rows creates it on the first start.
+    log_path = f"{output_dir}/monthly_runs.parquet"
+    spark.createDataFrame(RUN_LOG_SCHEMA.empty_table()).write.mode("append").parquet(log_path)
+    entries = [row.asDict() for row in sorted(spark.read.parquet(log_path).collect())]
+    completed = [entry for entry in entries if entry["status"] == "completed"]
+    tables_dir = completed[-1]["folder"] if completed else tables_dir or data_dir
+
+    def add_entry(month: date, status: str, **details: object) -> None:
+        entries.append({"entry": len(entries), "run_month": month, "status": status, **details})
+        spark.createDataFrame(pa.Table.from_pylist(entries[-1:], RUN_LOG_SCHEMA)).write.mode("append").parquet(log_path)
+
+    # All pending months are cleaned in one pass, and each run then reads only its own partition.
+    attempt_dir = f"{output_dir}/attempts/{uuid4().hex}"
+    pending = (
+        raw.withColumn("delivered", F.struct("*"))
+        .withColumn("run_month", F.trunc(F.col("fetched_at").cast("date"), "month"))
+        .where(~F.col("run_month").isin([entry["run_month"] for entry in completed]))
+    )
+    rejected = F.col("reason").isNotNull()
+    cleaned = clean_records(pending, settings, keep_nameless=True)
+    prepared = company_rows(cleaned, settings.run_time, keep=["delivered", "run_month"])
+    prepared = prepared.withColumn("delivered", F.when(rejected, F.col("delivered")))
+    prepared.write.partitionBy("run_month").parquet(f"{attempt_dir}/prepared_rows.parquet")
+    rows = spark.read.schema(prepared.schema).parquet(f"{attempt_dir}/prepared_rows.parquet")
+
+    for month, processed, failed in sorted(rows.groupBy("run_month").agg(F.count("*"), F.count("reason")).collect()):
+        add_entry(month, "running")
+        month_dir, month_rows = f"{attempt_dir}/{month:%Y-%m}", rows.where(F.col("run_month") == month)
+        try:
+            stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+            companies, changes = upsert_company_rows(stored, month_rows.where(~rejected))
+            companies.write.parquet(f"{month_dir}/companies.parquet")
+            quarantined = month_rows.where(rejected).select("delivered.*", "reason")
+            quarantined.write.parquet(f"{month_dir}/quarantined_records.parquet")
+        except Exception:
+            add_entry(month, "failed")
+            raise
+        add_entry(
+            month,
+            "completed",
+            folder=month_dir,
+            records_processed=processed,
+            records_inserted=changes.get["rows_inserted"],
+            records_updated=changes.get["rows_updated"],
+            records_failed=failed,
+        )
+        tables_dir = month_dir
+    return monthly_run_log(spark, output_dir).drop("folder")
+
+
+def monthly_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month that the incremental load has begun in this folder, as running, completed or failed.
 
-    A month's table, its quarantined records and its log entry are committed together. Started again on the same
-    ``output_dir``, the job skips the completed months and redoes the one that was running or failed.
+    It can be read while the load runs. The current company table lies in the ``folder`` of the month completed last.
     """
-    job = Job(spark, data_dir, output_dir)
-    completed = [month for month, run in _run_log(job).items() if run["status"] == "completed"]
-    run_month = F.trunc(F.col("fetched_at").cast("date"), "month").cast("string")
-    records = job.read_for_parsing("company_records").withColumn("run_month", run_month)
-    pending = records.where(~F.col("run_month").isin(completed))
-    rows = materialize(loading.prepared_rows(pending, settings, keep=["run_month"]), partition_by="run_month")
-
-    months = rows.groupBy("run_month").agg(F.count("*").alias("processed"), F.count("reason").alias("failed"))
-    for month, processed, failed in sorted(months.collect()):
-        counts = {"records_processed": processed, "records_failed": failed}
-        _load_month(job, month, rows.where(F.col("run_month") == month), counts)
-    return job.publish(RUN_LOG, monthly_run_log(spark, data_dir, job.output_dir))
-
-
-def monthly_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The months that the incremental load has begun, as running, completed or failed. It can be read at any time."""
-    months = _run_log(Job(spark, data_dir, output_dir))
-    runs = [{"run_month": month, "run_type": "incremental", **run} for month, run in months.items()]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(runs, f"array<struct<{_RUN_SCHEMA}>>")))
-
-
-def _load_month(job: Job, month: str, rows: DataFrame, counts: Mapping[str, int]) -> None:
-    _mark_month(job, month, "running")
-    try:
-        with job.stage(f"Load of {month}"), job.warehouse.transaction() as draft:
-            stored, batch = job.stored("companies"), loading.accepted(rows)
-            changes, _ = run_together(
-                job.spark,
-                change_counts(stored, batch, "uen").toDF("records_inserted", "records_updated").first,
-                lambda: draft.write(
-                    replace={"companies": loading.upsert_company_rows(stored, batch)},
-                    append={"quarantined_monthly_records": loading.rejected(rows)},
-                ),
-            )
-            draft.marks[RUN_LOG][month] = {"status": "completed", **counts, **changes.asDict()}
-    except Exception:
-        if _run_log(job)[month]["status"] == "running":
-            _mark_month(job, month, "failed")
-        raise
-
-
-def _mark_month(job: Job, month: str, status: str) -> None:
-    with job.warehouse.transaction() as draft:
-        draft.marks.setdefault(RUN_LOG, {})[month] = {"status": status}
-
-
-def _run_log(job: Job) -> dict[str, dict]:
-    """The state and counts of each month begun. It is part of each commit, so it can't disagree with the table."""
-    return job.warehouse.snapshot().marks.get(RUN_LOG, {})
-
-
-def _report_load(job: Job, companies: DataFrame, summaries: Mapping[str, DataFrame]) -> None:
-    run_together(
-        job.spark,
-        lambda: job.report("load", total=companies.selectExpr("count(*) AS companies"), **summaries),
-        lambda: job.export("companies_by_industry", analytics.industry_counts(companies)),
+    entries = spark.read.parquet(f"{data_dir}/monthly_runs.parquet")
+    return (
+        entries.groupBy("run_month")
+        .agg(F.max_by(F.struct("status", *RUN_COUNTS, "folder"), "entry").alias("latest"))
+        .select("run_month", F.lit("incremental").alias("run_type"), "latest.*")
     )

@@ -1,28 +1,161 @@
-"""Jobs around the language model: prompts, calls, parsed replies, filled gaps and usage."""
+"""Fill the gaps of records with a language model: prompts, calls, parsed replies, enriched records and usage."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import time
+import urllib.request
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.domain import LIST_FIELDS
-from firmweave.functions.categories import industry_from_cues
-from firmweave.functions.clock import hour_start, moment
-from firmweave.operators import enrichment
-from firmweave.operators.inference import LanguageModel, ask_model
-from firmweave.operators.ordering import highest_id, with_new_ids
-from firmweave.operators.prompts import render_prompts
-from firmweave.plans.cleaning import cleaned_records
-from firmweave.plans.job import Job
-from firmweave.settings import DEFAULTS, Settings
-from firmweave.sources.schemas import column_names
-from firmweave.sources.tables import read_for_parsing, read_table
+from firmweave.functions.text import NON_SPACE, SPACE, WHITE_SPACE, list_items
+from firmweave.operators.skew import salted_join, with_new_ids
+from firmweave.plans.cleaning import clean_name, clean_records, is_name
+from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
+from firmweave.sources import schemas
+from firmweave.sources.schemas import INDUSTRIES, LIST_FIELDS, OTHER_INDUSTRY, SCORE_TYPE, SIZES, UNKNOWN_SIZE
+
+# The questions put to the model, as they are named in the prompt_type column.
+INDUSTRY_PROMPT = "industry_classification"
+KEYWORD_PROMPT = "keyword_extraction"
+SIZE_PROMPT = "company_size_estimation"
+OFFERING_PROMPT = "products_services_extraction"
+CONTACT_PROMPT = "contact_info_extraction"
+QUALITY_PROMPT = "data_quality_assessment"
+
+# The closing words of each prompt.
+QUESTIONS = {
+    INDUSTRY_PROMPT: f"Which trade earns this company most of its money? Answer with one of: {', '.join(INDUSTRIES)}.",
+    KEYWORD_PROMPT: "Which five to ten keywords set this company apart? Answer on one line, separated by commas.",
+    SIZE_PROMPT: f"How many people seem to work here? Answer with one of: {', '.join(SIZES)}.",
+    OFFERING_PROMPT: (
+        "What does this company sell? Answer in two lines of this form:\n"
+        "PRODUCTS: first; second\nSERVICES: first; second"
+    ),
+    CONTACT_PROMPT: (
+        "How can a customer reach this company? Answer in three lines that begin with EMAIL:, PHONE: and ADDRESS:, "
+        "writing Not found where the texts don't say."
+    ),
+    QUALITY_PROMPT: (
+        "How complete and believable is this entry? Answer with one number from 0.0 (useless) to 1.0 (sound)."
+    ),
+}
+
+# Phrases by which a model admits that it has no answer.
+DOUBT_PHRASES = ("error", "cannot", "unable", "not found", "unclear")
+MAX_FREE_INDUSTRY_LENGTH = 49
+NEUTRAL_QUALITY = 0.5
+
+# Words in a name or site text that give an industry away; the first industry with a hit wins.
+INDUSTRY_CUES = {
+    "Technology": ("software", "digital", "tech"),
+    "FinTech": ("bank", "finance", "investment", "trading"),
+}
+
+
+# Prompts
 
 
 def render_enrichment_prompts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write one prompt for each question that a record with site text leaves open."""
-    prompts = render_prompts(cleaned_records(spark, data_dir, settings))
-    return Job(spark, data_dir, output_dir).publish("enrichment_prompts", prompts).drop("uen")
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    open_questions(clean_records(raw, settings)).write.parquet(f"{output_dir}/enrichment_prompts.parquet")
+    return spark.read.parquet(f"{output_dir}/enrichment_prompts.parquet").drop("uen")
+
+
+def open_questions(cleaned: DataFrame) -> DataFrame:
+    """One prompt per gap of each record that has site text, with the excerpts that it quotes.
+
+    A model's context holds only so much, so each question quotes a fixed number of characters of the texts it needs.
+    """
+
+    def excerpt(column: str, length: int) -> Column:
+        return F.coalesce(F.substring(column, 1, length), F.lit(""))
+
+    def prompt(prompt_type: str, facts: dict[str, Column] | None = None, **excerpts: Column) -> Column:
+        shown = {"company_name": F.col("company_name"), **(facts or {}), **excerpts}
+        lines = [
+            F.concat(F.lit(f"[{name.replace('_', ' ')}] "), F.coalesce(value.cast("string"), F.lit("not given")))
+            for name, value in shown.items()
+        ]
+        return F.struct(
+            F.lit(prompt_type).alias("prompt_type"),
+            *[excerpts.get(slot, F.lit("")).alias(slot) for slot in ("site_text", "extra_text", "team_text")],
+            F.concat_ws("\n", *lines, F.lit(f"\n{QUESTIONS[prompt_type]}")).alias("prompt"),
+        )
+
+    site, short_site = excerpt("website_content", 2000), excerpt("website_content", 1500)
+    description, about = excerpt("description", 500), excerpt("about_content", 1000)
+    revenue_in_digits = F.col("revenue").try_cast("decimal(38,2)").cast("string")
+    entry = {
+        "website": F.col("website"),
+        "industry": F.col("industry"),
+        "number_of_employees": F.col("number_of_employees"),
+        "revenue": F.coalesce(revenue_in_digits, F.col("revenue").cast("string")),
+        "contact_email": F.col("contact_email"),
+        "contact_phone": F.col("contact_phone"),
+    }
+    questions = F.array(
+        F.when(F.col("industry").isNull(), prompt(INDUSTRY_PROMPT, site_text=site, extra_text=description)),
+        F.when(F.size("keywords") == 0, prompt(KEYWORD_PROMPT, site_text=site, extra_text=about)),
+        F.when(
+            F.col("company_size").isNull() | (F.col("company_size") == UNKNOWN_SIZE),
+            prompt(SIZE_PROMPT, site_text=short_site, extra_text=about, team_text=excerpt("team_content", 1000)),
+        ),
+        F.when(
+            (F.size("products_offered") == 0) & (F.size("services_offered") == 0),
+            prompt(OFFERING_PROMPT, site_text=site, extra_text=excerpt("products_content", 1500)),
+        ),
+        F.when(
+            F.col("contact_email").isNull() | F.col("contact_phone").isNull(),
+            prompt(CONTACT_PROMPT, site_text=short_site, extra_text=excerpt("contact_content", 1000)),
+        ),
+        prompt(QUALITY_PROMPT, entry, extra_text=description),
+    )
+    return (
+        cleaned.where(F.col("website_content") != "")
+        .select("record_id", "uen", F.inline(questions))
+        .where(F.col("prompt_type").isNotNull())
+    )
+
+
+# Calls
+
+
+class LanguageModel(Protocol):
+    """What a model must offer. It is pickled into each task, so it should connect or load on first use."""
+
+    name: str
+
+    def generate(self, prompts: Sequence[str]) -> Sequence[str]:
+        """One reply per prompt, in order."""
+
+
+@dataclass(frozen=True)
+class CompletionEndpoint:
+    """A model behind the ``/v1/completions`` HTTP interface that most model servers offer."""
+
+    url: str
+    name: str
+    temperature: float = 0.1
+    max_tokens: int = 1000
+    timeout_seconds: float = 60
+
+    def generate(self, prompts: Sequence[str]) -> list[str]:
+        """One reply per prompt, from a single request."""
+        body = {"model": self.name, "temperature": self.temperature, "max_tokens": self.max_tokens}
+        body["prompt"] = prompts[0] if len(prompts) == 1 else list(prompts)
+        request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            choices = json.load(response)["choices"]
+        return [choice["text"] for choice in sorted(choices, key=lambda choice: choice["index"])]
 
 
 def llm_batch_inference(
@@ -32,44 +165,195 @@ def llm_batch_inference(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     batch_size: int = 16,
+    last_response_id: int = 0,
 ) -> DataFrame:
-    """Put each record's open questions to the model, and add the replies to the table ``model_replies``.
+    """Put each record's open questions to the model from the executors, and write the replies as ``llm_responses``.
 
-    The rows have the columns of ``llm_responses``, so they can be used for enrichment as they are. A call that fails
-    leaves its error and the job goes on. Returns this run's replies.
+    Equal prompts are sent once. A call that fails leaves its error and the job goes on. The new ids lie above
+    ``last_response_id``, so the rows can join those of earlier runs.
     """
-    job = Job(spark, data_dir, output_dir)
-    answered = ask_model(render_prompts(cleaned_records(spark, data_dir, settings)), model, batch_size)
-    with job.warehouse.transaction() as draft:
-        last_id = highest_id(draft.read("model_replies"), "response_id") if "model_replies" in draft.tables else 0
-        replies = (
-            with_new_ids(answered, "response_id", ["record_id", "prompt_type"], after=last_id)
-            .withColumns({"input_text": F.col("prompt"), "processed_at": moment(settings.run_time)})
-            .select(*column_names("llm_responses"), "record_id")
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    prompts = open_questions(clean_records(raw, settings)).select(
+        "record_id", "uen", "prompt_type", "prompt", F.sha2("prompt", 256).alias("prompt_key")
+    )
+    prompts.write.parquet(f"{output_dir}/enrichment_prompts.parquet")
+    prompts = spark.read.parquet(f"{output_dir}/enrichment_prompts.parquet")
+
+    def answer_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = pa.schema({"output_text": "string", "error_message": "string", "processing_time_ms": "int32"})
+        for chunk in chunks:
+            texts, outcomes = chunk["prompt"].to_pylist(), []
+            for start in range(0, len(texts), batch_size):
+                outcomes += _answer_batch(model, texts[start : start + batch_size])
+            yield pa.RecordBatch.from_pylist(outcomes, schema=fields).add_column(0, "prompt_key", chunk["prompt_key"])
+
+    # The calls take far longer than their bytes suggest, so the number of tasks is fixed rather than left to Spark.
+    # The checkpoint keeps a lost executor from causing finished calls to be made again.
+    replies = (
+        prompts.select("prompt_key", "prompt")
+        .distinct()
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "prompt_key")
+        .mapInArrow(
+            answer_partition, "prompt_key string, output_text string, error_message string, processing_time_ms int"
         )
-        draft.write(append={"model_replies": replies})
-    return draft.read("model_replies").where(F.col("response_id") > last_id)
+        .checkpoint()
+    )
+
+    answered = salted_join(prompts, replies, "prompt_key", "inner", salt_by="record_id")
+    responses = with_new_ids(answered, "response_id", ["record_id", "prompt_type"], after=last_response_id).select(
+        "response_id",
+        "uen",
+        F.lit(model.name).alias("model_name"),
+        "prompt_type",
+        F.col("prompt").alias("input_text"),
+        "output_text",
+        "error_message",
+        "processing_time_ms",
+        F.lit(settings.run_time.isoformat()).cast("timestamp_ntz").alias("processed_at"),
+        "record_id",
+    )
+    responses.write.parquet(f"{output_dir}/llm_responses.parquet")
+    return spark.read.parquet(f"{output_dir}/llm_responses.parquet")
+
+
+def _answer_batch(model: LanguageModel, prompts: list[str]) -> list[dict]:
+    """The outcome of each prompt. A batch that fails is asked again one by one, so a bad prompt fails alone."""
+    started = time.perf_counter()
+    try:
+        texts = list(model.generate(prompts))
+        if len(texts) != len(prompts) or not all(isinstance(text, str) for text in texts):
+            raise ValueError("the model did not return one text per prompt")
+        outcomes = [{"output_text": text.encode(errors="replace").decode()} for text in texts]
+    except Exception as error:
+        if len(prompts) > 1:
+            return [_answer_batch(model, [prompt])[0] for prompt in prompts]
+        outcomes = [{"error_message": f"{type(error).__name__}: {error}"}]
+    each_ms = round((time.perf_counter() - started) * 1000 / len(prompts))
+    return [outcome | {"processing_time_ms": each_ms} for outcome in outcomes]
+
+
+# Replies
 
 
 def parse_label_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry, size band or quality score that each usable reply gives."""
-    return enrichment.parse_replies(_responses(spark, data_dir), "industry", "company_size", "quality_score")
+    responses = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+    prompt_type, content = F.col("prompt_type"), F.col("content")
+    return (
+        usable_replies(responses)
+        .where(prompt_type.isin(INDUSTRY_PROMPT, SIZE_PROMPT, QUALITY_PROMPT))
+        .select(
+            "response_id",
+            "uen",
+            "prompt_type",
+            F.when(prompt_type == INDUSTRY_PROMPT, parse_industry(content)).alias("industry"),
+            F.when(prompt_type == SIZE_PROMPT, parse_size(content)).alias("company_size"),
+            F.when(prompt_type == QUALITY_PROMPT, parse_quality(content)).alias("quality_score"),
+        )
+        .distinct()
+    )
 
 
 def parse_list_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords, or the products and services, that each usable reply lists."""
-    return enrichment.parse_replies(_responses(spark, data_dir), *LIST_FIELDS)
+    responses = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+    keyword_reply = F.when(F.col("prompt_type") == KEYWORD_PROMPT, F.col("content"))
+    offering_reply = F.when(F.col("prompt_type") == OFFERING_PROMPT, F.col("content"))
+    return (
+        usable_replies(responses)
+        .where(F.col("prompt_type").isin(KEYWORD_PROMPT, OFFERING_PROMPT))
+        .select(
+            "response_id",
+            "uen",
+            "prompt_type",
+            parse_keywords(keyword_reply).alias("keywords"),
+            parse_products(offering_reply).alias("products_offered"),
+            parse_services(offering_reply).alias("services_offered"),
+        )
+        .distinct()
+    )
 
 
 def parse_contact_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The e-mail, phone and address that each usable reply states."""
-    return enrichment.parse_replies(_responses(spark, data_dir), "email", "phone", "address").drop("prompt_type")
+    responses = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+    return (
+        usable_replies(responses)
+        .where(F.col("prompt_type") == CONTACT_PROMPT)
+        .select(
+            "response_id",
+            "uen",
+            parse_labelled_line(F.col("content"), "EMAIL").alias("email"),
+            parse_labelled_line(F.col("content"), "PHONE").alias("phone"),
+            parse_labelled_line(F.col("content"), "ADDRESS").alias("address"),
+        )
+        .distinct()
+    )
+
+
+def usable_replies(responses: DataFrame) -> DataFrame:
+    """The replies of calls that worked and said something, with the trimmed text as ``content``."""
+    return responses.where(F.col("error_message").isNull() & F.col("output_text").rlike(NON_SPACE)).select(
+        "response_id", "uen", "prompt_type", "processed_at", F.btrim("output_text", F.lit(WHITE_SPACE)).alias("content")
+    )
+
+
+def first_mentioned(content: Column, labels: Sequence[str]) -> Column:
+    """The first of the labels that the reply contains, ignoring case, or null."""
+    lowered = F.lower(content)
+    return F.coalesce(*[F.when(lowered.contains(label.lower()), label) for label in labels])
+
+
+def parse_industry(content: Column) -> Column:
+    """The first standard industry that the reply mentions; else the reply itself if short; else Other."""
+    own_words = F.when(F.length(content) <= MAX_FREE_INDUSTRY_LENGTH, content)
+    return F.coalesce(first_mentioned(content, INDUSTRIES), own_words, F.lit(OTHER_INDUSTRY))
+
+
+def parse_size(content: Column) -> Column:
+    """The first size band that the reply mentions, else Unknown."""
+    return F.coalesce(first_mentioned(content, SIZES), F.lit(UNKNOWN_SIZE))
+
+
+def parse_quality(content: Column) -> Column:
+    """The reply's first number, capped at 1; neutral if it has none."""
+    number = F.regexp_substr(content, F.lit(r"[0-9]+(?:\.[0-9]+)?")).cast("double")
+    return F.least(F.coalesce(number, F.lit(NEUTRAL_QUALITY)), F.lit(1.0))
+
+
+def parse_keywords(content: Column) -> Column:
+    """Up to ten comma-separated keywords, after an optional label."""
+    return list_items(F.regexp_replace(content, r"(?i)\Akeywords?:", ""), ",", min_length=3, max_items=10)
+
+
+def parse_products(content: Column) -> Column:
+    """Up to five entries of the PRODUCTS section."""
+    section = F.regexp_extract(content, r"(?is)PRODUCTS:(.*?)(?:SERVICES:|\z)", 1)
+    return list_items(section, ";", min_length=1, max_items=5)
+
+
+def parse_services(content: Column) -> Column:
+    """Up to five entries of the SERVICES section."""
+    section = F.regexp_extract(content, "(?is)SERVICES:(.*)", 1)
+    return list_items(section, ";", min_length=1, max_items=5)
+
+
+def parse_labelled_line(content: Column, label: str) -> Column:
+    """The line that follows ``label:``; null if there is none or it says "not found"."""
+    value = F.btrim(F.regexp_extract(content, rf"(?i){label}:{SPACE}*+([^\n]*)", 1), F.lit(WHITE_SPACE))
+    return F.when((value != "") & ~F.lower(value).contains("not found"), value)
+
+
+# Filling the gaps
 
 
 def enrich_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned records' enrichable fields, their gaps filled from the model's latest replies."""
-    responses = read_table(spark, data_dir, "llm_responses")
-    return enrichment.enrich(cleaned_records(spark, data_dir, settings), responses, "record_id").select(
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    responses = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+    return fill_gaps(clean_records(raw, settings), responses).select(
         "record_id",
         "uen",
         "industry",
@@ -81,42 +365,145 @@ def enrich_records(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+def fill_gaps(records: DataFrame, responses: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """Fill the empty fields of records that have site text from the latest usable reply per uen and question.
+
+    Filled fields stay. Only the quality score is overwritten, by the model's own rating. The records' first column is
+    their id. If they are costly to compute, ``sample_from`` offers cheaper ones to look for hot uens in.
+    """
+    prompt_type, recency = F.col("prompt_type"), F.struct("processed_at", "response_id")
+    latest = (
+        usable_replies(responses.where(F.col("uen").isNotNull()))
+        .groupBy("uen")
+        .agg(*[F.max_by("content", F.when(prompt_type == name, recency)).alias(name) for name in QUESTIONS])
+    )
+    industry, keywords, size, offerings, contact, quality = (F.col(name) for name in QUESTIONS)
+    answers = latest.select(
+        F.col("uen").alias("asked_uen"),
+        F.when(industry.isNotNull(), parse_industry(industry)).alias("new_industry"),
+        F.when(size.isNotNull(), parse_size(size)).alias("new_size"),
+        F.when(keywords.isNotNull(), parse_keywords(keywords)).alias("new_keywords"),
+        F.when(offerings.isNotNull(), parse_products(offerings)).alias("new_products"),
+        F.when(offerings.isNotNull(), parse_services(offerings)).alias("new_services"),
+        parse_labelled_line(contact, "EMAIL").alias("new_email"),
+        parse_labelled_line(contact, "PHONE").alias("new_phone"),
+        F.when(quality.isNotNull(), parse_quality(quality)).alias("new_score"),
+    )
+
+    asked_uen = F.when(F.col("website_content") != "", F.col("uen"))
+    asked = records.withColumn("asked_uen", asked_uen)
+    sample = (sample_from or records).withColumn("asked_uen", asked_uen)
+    answered = salted_join(asked, answers, "asked_uen", "left", salt_by=records.columns[0], sample_from=sample)
+
+    no_size = F.col("company_size").isNull() | (F.col("company_size") == UNKNOWN_SIZE)
+    no_offerings = (F.size("products_offered") == 0) & (F.size("services_offered") == 0)
+    return answered.withColumns(
+        {
+            "industry": F.coalesce("industry", "new_industry"),
+            "company_size": F.coalesce(F.when(no_size, F.col("new_size")), "company_size"),
+            "keywords": F.coalesce(F.when(F.size("keywords") == 0, F.col("new_keywords")), "keywords"),
+            "products_offered": F.coalesce(F.when(no_offerings, F.col("new_products")), "products_offered"),
+            "services_offered": F.coalesce(F.when(no_offerings, F.col("new_services")), "services_offered"),
+            "contact_email": F.coalesce("contact_email", "new_email"),
+            "contact_phone": F.coalesce("contact_phone", "new_phone"),
+            "data_quality_score": F.coalesce("new_score", "data_quality_score"),
+        }
+    ).select(*records.columns)
+
+
 def fallback_industry_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A guess from key words for each record without an industry, for when no model is at hand."""
-    guess = industry_from_cues(F.concat_ws(" ", "company_name", "website_content"))
-    return cleaned_records(spark, data_dir).where("industry IS NULL").select("record_id", guess.alias("industry"))
+    """A guess from tell-tale words for each named record without an industry, for when no model is at hand."""
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    no_industry = F.col("industry").isNull() | ~F.col("industry").rlike(NON_SPACE)
+    hits = [F.when(F.col("text").rlike("|".join(cues)), industry) for industry, cues in INDUSTRY_CUES.items()]
+    return (
+        raw.where(no_industry & is_name(F.col("company_name")))
+        .withColumn("text", F.lower(F.concat_ws(" ", clean_name(F.col("company_name")), "website_content")))
+        .select("record_id", F.coalesce(*hits, F.lit(OTHER_INDUSTRY)).alias("industry"))
+    )
+
+
+# Usage
 
 
 def llm_processing_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every call with its texts, confidence, token estimate and speed. Returns the log without the texts."""
-    calls = enrichment.call_log(_responses(spark, data_dir).distinct())
-    return (
-        Job(spark, data_dir, output_dir)
-        .publish("llm_processing_log", calls)
-        .select(
-            "response_id",
-            "uen",
-            "model_name",
-            "prompt_type",
-            "confidence_score",
-            "tokens_used",
-            "processing_time_ms",
-            "tokens_per_second",
-            "processed_at",
-        )
+    output_dir = output_dir or default_output_dir(spark)
+    responses = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+
+    milliseconds = F.col("processing_time_ms")
+    speed = F.when(milliseconds > 0, F.col("tokens_used") * 1000.0 / milliseconds).otherwise(0.0)
+    calls = with_confidence_and_tokens(responses.distinct()).withColumn("tokens_per_second", speed)
+
+    calls.write.parquet(f"{output_dir}/llm_processing_log.parquet")
+    return spark.read.parquet(f"{output_dir}/llm_processing_log.parquet").select(
+        "response_id",
+        "uen",
+        "model_name",
+        "prompt_type",
+        "confidence_score",
+        "tokens_used",
+        "processing_time_ms",
+        "tokens_per_second",
+        "processed_at",
     )
 
 
 def llm_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, time, tokens, confidence and errors per model and kind of question."""
-    return enrichment.model_usage(_responses(spark, data_dir), "model_name", "prompt_type")
+    responses = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+    return _usage_per_model(responses, "prompt_type")
 
 
 def llm_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and clock hour, how many companies it got through, how fast, and how often it failed."""
-    hour = hour_start(F.col("processed_at")).alias("hour_start")
-    return enrichment.model_usage(_responses(spark, data_dir), "model_name", hour)
+    responses = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+    by_hour = responses.withColumn("hour_start", F.window("processed_at", "1 hour")["start"])
+    return _usage_per_model(by_hour, "hour_start")
+
+
+def _usage_per_model(responses: DataFrame, detail: str) -> DataFrame:
+    """Calls, companies, time, tokens, confidence and errors per model and value of ``detail``."""
+    # Repeated rows are dropped only once the texts are gone, so that no text is shuffled.
+    calls = (
+        with_confidence_and_tokens(responses)
+        .withColumn("failed", F.col("error_message").isNotNull())
+        .drop("input_text", "output_text", "error_message")
+        .distinct()
+    )
+    return calls.groupBy("model_name", detail).agg(
+        F.count("*").alias("calls"),
+        F.count_distinct("uen").alias("companies"),
+        F.avg("processing_time_ms").alias("avg_time_ms"),
+        F.sum("tokens_used").alias("total_tokens"),
+        (F.sum("confidence_score").cast("double") / F.count("*")).alias("avg_confidence"),
+        (F.count_if("failed") / F.count("*")).alias("error_rate"),
+    )
+
 
+def with_confidence_and_tokens(responses: DataFrame) -> DataFrame:
+    """Add each call's ``confidence_score`` and ``tokens_used``, for which words stand in. A failed call has neither."""
+    worked, content = F.col("error_message").isNull(), F.col("content")
+    confidence = F.when(worked & (content != ""), reply_confidence(content, F.col("prompt_type"))).otherwise(0)
+    words = F.regexp_count(F.concat_ws(" ", "input_text", content), F.lit(f"{NON_SPACE}+"))
+    return (
+        responses.withColumn("content", F.btrim("output_text", F.lit(WHITE_SPACE)))
+        .withColumn("confidence_score", confidence.cast(SCORE_TYPE))
+        .withColumn("tokens_used", F.when(worked, words).otherwise(0))
+        .drop("content")
+    )
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "llm_responses")
+
+def reply_confidence(content: Column, prompt_type: Column) -> Column:
+    """How far a non-empty reply can be trusted, judged by its form, its length and any admission of doubt."""
+    expected_form = (
+        F.when(prompt_type == INDUSTRY_PROMPT, first_mentioned(content, INDUSTRIES).isNotNull())
+        .when(prompt_type == SIZE_PROMPT, first_mentioned(content, SIZES).isNotNull())
+        .when(prompt_type == KEYWORD_PROMPT, F.regexp_count(content, F.lit(",")).between(2, 11))
+    )
+    tenths = (
+        F.when(expected_form, 9).otherwise(7)
+        - F.when(F.length(content) < 5, 3).when(F.length(content) > 1000, 1).otherwise(0)
+        - F.when(first_mentioned(content, DOUBT_PHRASES).isNotNull(), 2).otherwise(0)
+    )
+    return (tenths / 10).cast(SCORE_TYPE)

@@ -1,32 +1,61 @@
-"""Jobs that train a model on part of the records, save it, measure it on held-out rows and apply it to the rest."""
+"""Models learned from the records, for the gaps that rules and the language model leave.
+
+Each job trains on part of the records, saves its model, measures it on held-out rows and applies it to the rest.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.util import MLWritable
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.domain import OTHER_INDUSTRY, UNKNOWN_SIZE
-from firmweave.functions.text import has_text
-from firmweave.learning import duplicate_model, text_classifier
-from firmweave.learning.keywords import missing_keywords
-from firmweave.plans.cleaning import cleaned_fields, cleaned_records
-from firmweave.plans.job import Job
-from firmweave.session import run_together
-from firmweave.settings import DEFAULTS, Settings
-from firmweave.sources.workspace import materialize
+from firmweave.functions.text import NON_SPACE, WORD, trigrams
+from firmweave.operators.skew import salted_join
+from firmweave.plans.cleaning import URL_DOMAIN, clean_records
+from firmweave.plans.similar_names import name_score
+from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
+from firmweave.sources import schemas
+from firmweave.sources.schemas import OTHER_INDUSTRY, UNKNOWN_SIZE
 
 # Labelled rows whose id is divisible by this are kept out of training and used to measure the model.
 HOLD_OUT_EVERY = 5
+VOCABULARY_SIZE = 10_000
+
+# The fields whose agreement, and whose disagreement, is evidence about a pair. A null on either side is neither.
+COMPARED_FIELDS = ("uen", "domain", "contact_email", "contact_phone", "founding_year", "industry", "linkedin")
+
+KEYWORD_TEXTS = ("website_content", "description", "about_content", "products_content")
+# English function words; a keyword has none of them.
+STOP_WORDS = tuple(
+    "a about after all also an and any are as at be been before but by can come comes do each every for from get gets "
+    "had has have here how if in into is it its just more most no not now of on one or our out over same since so "
+    "than that the their them then there these they this those to today too two up us very was we well were what when "
+    "where which while who will with within you your".split()
+)
+MIN_KEYWORDS, MAX_KEYWORDS = 5, 10
+# The keyphraseness assumed for a phrase that no keyworded record has in its text.
+KEYPHRASE_PRIOR = 0.01
+
+
+# Industries and sizes from site texts
 
 
 def learned_industry_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Predict the industry of unlabelled and held-out records from their name and site texts."""
-    texts = ("company_name", "website_content", "description")
-    job = Job(spark, data_dir, output_dir)
-    predictions = _learn_label(job, settings, "industry_model", F.col("industry"), texts, OTHER_INDUSTRY)
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    examples = clean_records(raw.where(F.col("website_content").rlike(NON_SPACE)), settings).select(
+        "record_id",
+        F.col("industry").alias("label"),
+        text_terms(["company_name", "website_content", "description"]).alias("terms"),
+    )
+    predictions = _learn_labels(examples, OTHER_INDUSTRY, output_dir, "industry_model")
     return predictions.withColumnRenamed("predicted", "predicted_industry")
 
 
@@ -34,58 +63,231 @@ def learned_size_estimator(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Predict the size band of unsized and held-out records from the cues in their site texts."""
-    texts = ("website_content", "about_content", "team_content")
-    label = F.nullif("company_size", F.lit(UNKNOWN_SIZE))
-    predictions = _learn_label(Job(spark, data_dir, output_dir), settings, "size_model", label, texts, UNKNOWN_SIZE)
-    return predictions.selectExpr("record_id", "label", "predicted AS predicted_size")
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    examples = clean_records(raw.where(F.col("website_content").rlike(NON_SPACE)), settings).select(
+        "record_id",
+        F.nullif("company_size", F.lit(UNKNOWN_SIZE)).alias("label"),
+        text_terms(["website_content", "about_content", "team_content"]).alias("terms"),
+    )
+    predictions = _learn_labels(examples, UNKNOWN_SIZE, output_dir, "size_model")
+    return predictions.select("record_id", "label", F.col("predicted").alias("predicted_size"))
+
+
+def text_terms(columns: Sequence[str]) -> Column:
+    """The distinct words of the texts. A number counts only by its first digit and its length: 230 is like 270."""
+    text = F.regexp_replace(F.lower(F.concat_ws(" ", *columns)), "(?<=[0-9]),?[0-9]", "0")
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0))
+
+
+def _learn_labels(examples: DataFrame, default: str, output_dir: str, model_name: str) -> DataFrame:
+    """Train naive Bayes on the ``terms`` and ``label`` of the training rows, and predict the label of all others.
+
+    Saves the model and its held-out accuracy. Without any training row, every prediction is the default.
+    """
+    ensure_checkpoint_dir(examples.sparkSession)
+    examples = examples.checkpoint()
+    trains = F.col("label").isNotNull() & (F.col("record_id") % HOLD_OUT_EVERY != 0)
+    training, others = examples.where(trains), examples.where(~trains)
+
+    # Cleaning leaves only the standard labels, so there are at most twenty.
+    label_counts = dict(sorted(training.groupBy("label").count().collect()))
+    if label_counts:
+        labels = list(label_counts)
+        # Without any telling term the model still knows how common each label is.
+        vocabulary = _telling_terms(training, label_counts) or [""]
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+        indexed = training.withColumn("label_index", F.array_position(F.lit(labels), F.col("label")) - 1)
+        bayes = NaiveBayes(labelCol="label_index").fit(counter.transform(indexed))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+        model = PipelineModel([counter, bayes, naming])
+        model.save(f"{output_dir}/{model_name}")
+        predicted = model.transform(others).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
+    else:
+        predicted = others.withColumns({"predicted": F.lit(default), "confidence": F.lit(0.0)})
+
+    quality = predicted.agg(
+        F.count("label").alias("held_out"),
+        F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"),
+    )
+    quality.write.json(f"{output_dir}/reports/{model_name}_quality")
+    return predicted.select("record_id", "label", "predicted", "confidence")
+
+
+def _telling_terms(training: DataFrame, label_counts: dict[str, int]) -> list[str]:
+    """The terms that depend most on the label by the G-test, leaving out those that do no better than chance.
+
+    The model keeps a fixed number of them, so predicting needs no shuffle.
+    """
+    total = sum(label_counts.values())
+    shares = F.map_from_arrays(F.lit(list(label_counts)), F.lit([count / total for count in label_counts.values()]))
+    count, occurrences = F.col("count"), F.sum("count")
+    statistic = 2 * (F.sum(count * F.log(count / shares[F.col("label")])) - occurrences * F.log(occurrences))
+    ranked = (
+        training.select("label", F.explode("terms").alias("term"))
+        .groupBy("term", "label")
+        .count()
+        .groupBy("term")
+        .agg(F.round(statistic, 6).alias("statistic"), occurrences.alias("occurrences"))
+        .where((F.col("occurrences") > 1) & (F.col("statistic") > len(label_counts) - 1))
+        .orderBy(F.desc("statistic"), "term")
+    )
+    return [row.term for row in ranked.take(VOCABULARY_SIZE)]
+
+
+# Duplicates from human verdicts
 
 
 def learned_duplicate_matcher(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rate undecided and held-out pairs of records as duplicates, having learned from the other human verdicts."""
-    job = Job(spark, data_dir, output_dir)
-    pairs = duplicate_model.pair_evidence(
-        job.read("match_reviews"), cleaned_fields(spark, data_dir, settings), "review_id"
+    """Rate undecided and held-out pairs of records as duplicates, by logistic regression on the other verdicts."""
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    reviews = spark.read.schema(schemas.MATCH_REVIEWS).parquet(f"{data_dir}/match_reviews.parquet")
+
+    pairs = pair_evidence(reviews, clean_records(raw, settings, keep_nameless=True)).checkpoint()
+    pairs = pairs.withColumn("features", array_to_vector(F.col("evidence")))
+    verdict, predicted = F.col("is_duplicate"), F.col("predicted_duplicate")
+    trains = verdict.isNotNull() & (F.col("review_id") % HOLD_OUT_EVERY != 0)
+    training, others = pairs.where(trains).withColumn("label", verdict.cast("double")), pairs.where(~trains)
+
+    if training.select("label").distinct().count() == 2:
+        LogisticRegression(maxIter=20, regParam=0.005, tol=1e-4).fit(training).save(f"{output_dir}/duplicate_model")
+        # The saved model is applied because the fitted one holds on to the session, which can't always be serialized.
+        model = LogisticRegressionModel.load(f"{output_dir}/duplicate_model")
+        judged = model.transform(others).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    else:
+        # Nothing can be learned without both kinds of verdict, so the names' trigram overlap stands in.
+        judged = others.withColumn("probability", F.col("evidence")[0])
+    judged = judged.withColumn("predicted_duplicate", F.col("probability") >= 0.5)
+
+    hits = F.count_if(predicted & verdict)
+    quality = judged.where(verdict.isNotNull()).agg(
+        F.count("*").alias("held_out"),
+        F.try_divide(hits, F.count_if(predicted)).alias("precision"),
+        F.try_divide(hits, F.count_if(verdict)).alias("recall"),
+        F.try_divide(2 * hits, F.count_if(predicted) + F.count_if(verdict)).alias("f1"),
     )
-    training, others = _split(materialize(pairs), "is_duplicate", "review_id")
-    model = duplicate_model.train_matcher(training)
-    judged = duplicate_model.judge_pairs(others, model)
-    _save_and_report(job, "duplicate_model", model, duplicate_model.match_quality(judged))
-    return judged.selectExpr("review_id", "is_duplicate IS NOT NULL AS held_out", "probability", "predicted_duplicate")
+    quality.write.json(f"{output_dir}/reports/duplicate_model_quality")
+    return judged.select("review_id", verdict.isNotNull().alias("held_out"), "probability", "predicted_duplicate")
+
+
+def pair_evidence(reviews: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Add ``evidence``, numbers from 0 to 1 that treat both sides alike, to each pair whose two records exist."""
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    profiles = (
+        cleaned.withColumn("domain", F.regexp_extract("website", URL_DOMAIN, 1))
+        .select("record_id", F.struct(F.col("company_name_normalized").alias("name"), *COMPARED_FIELDS))
+        .checkpoint()
+    )
+    pairs = reviews
+    for side in ("left", "right"):
+        key = f"{side}_record_id"
+        pairs = salted_join(pairs, profiles.toDF(key, side), key, "inner", salt_by="review_id", sample_from=reviews)
+
+    left, right, shared = F.col("left"), F.col("right"), F.col("shared")
+    pairs = pairs.withColumns({"left_trigrams": trigrams(left["name"]), "right_trigrams": trigrams(right["name"])})
+    pairs = pairs.withColumn("shared", F.array_size(F.array_intersect("left_trigrams", "right_trigrams")))
+    only_left, only_right = F.array_size("left_trigrams") - shared, F.array_size("right_trigrams") - shared
+    evidence = [
+        F.try_divide(shared, shared + only_left + only_right),
+        name_score(left["name"], right["name"]) / 100,
+        F.startswith(left["name"], right["name"]) | F.startswith(right["name"], left["name"]),
+        # A typo changes few trigrams and an added word only one name's; sister companies each have a word of their own.
+        *[only_left + only_right <= most for most in (3, 6, 9, 12)],
+        *[F.least(only_left, only_right) <= most for most in (2, 4, 6)],
+        *[left[field] == right[field] for field in COMPARED_FIELDS],
+        *[left[field] != right[field] for field in COMPARED_FIELDS],
+    ]
+    numbers = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in evidence]
+    return pairs.select(*reviews.columns, F.array(*numbers).alias("evidence"))
+
+
+# Keywords from site texts
 
 
 def learned_keyword_extraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write keywords from the site texts of the records that have none, and the phrase weights learned for it."""
-    keywords, weights = missing_keywords(cleaned_records(spark, data_dir, settings))
-    return Job(spark, data_dir, output_dir).publish("extracted_keywords", keywords, keyword_weights=weights)
+    """Write five to ten keywords for each record that has site text but none, and the phrase weights behind them."""
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
 
+    keywords, weights = missing_keywords(clean_records(raw, settings))
+    weights.write.parquet(f"{output_dir}/keyword_weights.parquet")
+    keywords.write.parquet(f"{output_dir}/extracted_keywords.parquet")
+    return spark.read.parquet(f"{output_dir}/extracted_keywords.parquet")
 
-def _learn_label(
-    job: Job, settings: Settings, name: str, label: Column, texts: Sequence[str], default: str
-) -> DataFrame:
-    examples = materialize(
-        cleaned_records(job.spark, job.data_dir, settings)
-        .where(has_text(F.col("website_content")))
-        .select("record_id", label.alias("label"), text_classifier.text_terms(texts).alias("terms"))
+
+def missing_keywords(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keywords for the records without any, and the weights learned from the records that have some.
+
+    A phrase weighs its *keyphraseness*, the share of keyworded records with the phrase in their text that also list
+    it (Mihalcea and Csomai, 2007), times TF-IDF, which favours phrases that set a company apart. A record gets its ten
+    best *proven* phrases, which some record has as a keyword, filled up to five with its best single words. Words of
+    its own name come last, and a text with fewer than five candidates gives all it has.
+    """
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    phrases = _candidate_phrases(cleaned).checkpoint()
+
+    record_count = phrases.select("record_id").distinct().count()
+    chosen = F.count_if(F.col("listed") | F.col("part_of_listed"))
+    weight = (chosen + KEYPHRASE_PRIOR) / (F.count("listed") + 1) * F.log1p(record_count / F.count("*"))
+    weights = (
+        phrases.groupBy("phrase")
+        .agg(weight.alias("weight"), (F.count_if("listed") > 0).alias("proven"))
+        .where(F.col("proven") | ~F.col("phrase").contains(" "))
+        .checkpoint()
     )
-    training, others = _split(examples, "label", "record_id")
-    model = text_classifier.train_classifier(training)
-    predictions = text_classifier.classify(others, model, default).drop("terms")
-    _save_and_report(job, name, model, text_classifier.accuracy(predictions))
-    return predictions
 
+    rank = F.struct(
+        F.when(F.col("proven"), 0).when(~F.col("from_name"), 1).otherwise(2).alias("tier"),
+        (-F.col("weight") * (1 + F.log("mentions"))).alias("weakness"),
+        "phrase",
+    )
+    wanted = F.greatest(F.least(F.count_if("proven"), F.lit(MAX_KEYWORDS)), F.lit(MIN_KEYWORDS)).cast("int")
+    keywords = (
+        salted_join(phrases.where(F.col("listed").isNull()), weights, "phrase", "inner", salt_by="record_id")
+        .groupBy("record_id")
+        .agg(F.slice(F.sort_array(F.collect_list(rank))["phrase"], 1, wanted).alias("keywords"))
+    )
+    return keywords, weights
 
-def _split(rows: DataFrame, label: str, row_id: str) -> tuple[DataFrame, DataFrame]:
-    """The training rows, and all others."""
-    trains = F.col(label).isNotNull() & (F.col(row_id) % HOLD_OUT_EVERY != 0)
-    return rows.where(trains), rows.where(~trains)
 
+def _candidate_phrases(cleaned: DataFrame) -> DataFrame:
+    """Per record and phrase of up to three words: its ``mentions``, and ``listed`` if the record has keywords."""
+    word = F.lit(WORD)
+    known = F.transform("keywords", lambda keyword: F.array_join(F.regexp_extract_all(F.lower(keyword), word, 0), " "))
 
-def _save_and_report(job: Job, name: str, model: MLWritable | None, quality: DataFrame) -> None:
-    steps = [lambda: job.report(f"{name}_quality", quality=quality)]
-    if model is not None:
-        steps.append(lambda: model.save(f"{job.run_dir}/{name}"))
-    run_together(job.spark, *steps)
+    # A phrase crosses neither punctuation nor a stop word; both become bars.
+    text = F.lower(F.concat_ws(". ", *KEYWORD_TEXTS))
+    tokens = F.regexp_extract_all(text, F.lit(rf"({WORD})|[^\p{{L}}\p{{N}} ]+"), 1)
+    barred = F.transform(tokens, lambda token: F.when(token.isin("", *STOP_WORDS), "|").otherwise(token))
+    # Each match uses up one word and looks ahead at the phrase that starts with it, so phrases can overlap.
+    phrases = [
+        F.regexp_extract_all("barred", F.lit(f"(?<![^ ])(?=([^| ]++(?: [^| ]++){{{further_words}}}))[^ ]++"), 1)
+        for further_words in (0, 1, 2)
+    ]
+
+    phrase = F.col("phrase")
+    return (
+        cleaned.select(
+            "record_id",
+            F.when(F.size("keywords") > 0, known).alias("known"),
+            F.regexp_extract_all(F.lower(F.array_join("keywords", " ")), word, 0).alias("known_words"),
+            F.regexp_extract_all(F.lower("company_name"), word, 0).alias("name_words"),
+            F.array_join(barred, " ").alias("barred"),
+        )
+        .withColumn("phrase", F.explode(F.concat(*phrases)))
+        .where((F.length(phrase) > 2) & phrase.rlike(r"\p{L}"))
+        .groupBy(
+            "record_id",
+            "phrase",
+            F.array_contains("known", phrase).alias("listed"),
+            F.array_contains("known_words", phrase).alias("part_of_listed"),
+            F.array_contains("name_words", phrase).alias("from_name"),
+        )
+        .agg(F.count("*").alias("mentions"))
+    )

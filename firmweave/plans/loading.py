@@ -1,232 +1,560 @@
-"""Jobs that load records into the company table and its child tables, and maintain those tables."""
+"""Load records into the company table and its child tables, and maintain those tables.
 
-from collections.abc import Mapping
+A job never touches the stored tables. It reads them from ``tables_dir`` and writes their next version, under the same
+names, to its own ``output_dir``, where Spark publishes a table only once every task has succeeded. So a load is all or
+nothing: after a failure the stored tables are as they were, and after a success ``output_dir`` is the ``tables_dir`` of
+the next run.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.functions.scores import filled_fields, register_stored_score, stored_score
-from firmweave.operators import loading
-from firmweave.operators.audits import CHILD_KEYS
-from firmweave.operators.loading import LINEAGE_KEYS, LINEAGE_TABLE
-from firmweave.operators.ordering import highest_id
-from firmweave.operators.upsert import change_counts, delete_matching, missing_rows
-from firmweave.plans.job import Job
-from firmweave.session import run_together
-from firmweave.settings import DEFAULTS, Settings
-from firmweave.sources.exports import FILE_FORMATS, read_export
-from firmweave.sources.tables import spread
-from firmweave.sources.warehouse import Snapshot
-from firmweave.sources.workspace import materialize
+from firmweave.operators.skew import salted_join, with_new_ids
+from firmweave.plans.cleaning import NAMELESS, clean_records
+from firmweave.plans.market import with_source_id
+from firmweave.settings import DEFAULTS, Settings, default_output_dir
+from firmweave.sources import schemas
+from firmweave.sources.schemas import LIST_FIELDS, MONEY_TYPE, SCORE_TYPE, SOCIAL_FIELDS, UNKNOWN_SIZE
+
+STAND_IN_YEAR = 2020
+# The columns that a load overwrites in a known company. The others keep the value that they were inserted with.
+UPDATED_COLUMNS = (
+    "company_name",
+    "website",
+    "industry",
+    "number_of_employees",
+    "company_size",
+    "revenue",
+    "contact_email",
+    "contact_phone",
+    *LIST_FIELDS,
+    "data_quality_score",
+    "last_updated",
+)
+UPDATED_SOCIAL_COLUMNS = (*SOCIAL_FIELDS, "updated_at")
+UPDATED_FINANCIAL_COLUMNS = ("annual_revenue", "revenue_year", "updated_at")
+
+# The fields whose origin is recorded, besides the keywords, which are always credited to the model.
+TRACED_FIELDS = ("company_name", "website", "industry", "contact_email", "contact_phone")
+MODEL_SOURCE = "Local Language Model"
+UNKNOWN_SOURCE = "Unknown"
+LINEAGE_CONFIDENCE = 0.8
+LINEAGE_KEYS = ["uen", "field_name", "source_id"]
+
+# The stored score counts these fields, a known size and the three lists. It is a share of all the table's fields, not
+# only of the counted ones, so it tops out at 0.60.
+SCORED_FIELDS = (
+    "company_name",
+    "website",
+    "industry",
+    "number_of_employees",
+    "revenue",
+    "founding_year",
+    "contact_email",
+    "contact_phone",
+)
+TOTAL_FIELDS = 20
+# The same score as a function for people who query the tables in SQL.
+CREATE_SCORE_FUNCTION = f"""
+    CREATE OR REPLACE TEMPORARY FUNCTION company_quality_score(
+        company_name string, website string, industry string, number_of_employees int, revenue {MONEY_TYPE},
+        founding_year int, contact_email string, contact_phone string, company_size string,
+        keywords array<string>, products_offered array<string>, services_offered array<string>
+    ) RETURNS {SCORE_TYPE}
+    RETURN (
+        nvl2(company_name, 1, 0) + nvl2(website, 1, 0) + nvl2(industry, 1, 0) + nvl2(number_of_employees, 1, 0)
+        + nvl2(revenue, 1, 0) + nvl2(founding_year, 1, 0) + nvl2(contact_email, 1, 0) + nvl2(contact_phone, 1, 0)
+        + if(company_size <> '{UNKNOWN_SIZE}', 1, 0) + if(size(keywords) > 0, 1, 0)
+        + if(size(products_offered) > 0, 1, 0) + if(size(services_offered) > 0, 1, 0)
+    ) / {TOTAL_FIELDS}"""
+
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# RFC 4180 quoting. Null is written as \N, which keeps it apart from the empty string.
+CSV_OPTIONS = JSON_OPTIONS | {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+# Rows for the company table
 
 
 def prepare_company_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The records in the shape of the company table; those that it can't hold go to quarantine with the reason."""
-    job = Job(spark, data_dir, output_dir)
-    rows = materialize(_company_rows(job, settings))
-    job.warehouse.commit(replace=_quarantine(rows))
-    return loading.accepted(rows)
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    # A rejected row carries the record as it was delivered, so that one cleaning pass serves both outputs.
+    cleaned = clean_records(raw.withColumn("delivered", F.struct("*")), settings, keep_nameless=True)
+    rejected = F.col("reason").isNotNull()
+    prepared = company_rows(cleaned, settings.run_time, keep=["delivered"])
+    prepared = prepared.withColumn("delivered", F.when(rejected, F.col("delivered")))
+    prepared.write.parquet(f"{output_dir}/prepared_rows.parquet")
+
+    rows = spark.read.parquet(f"{output_dir}/prepared_rows.parquet")
+    rows.where(rejected).select("delivered.*", "reason").write.parquet(f"{output_dir}/quarantined_records.parquet")
+    return rows.where(~rejected).drop("reason", "delivered")
+
+
+def company_rows(cleaned: DataFrame, run_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleaned records in the company table's columns and types. One that the table can't hold has a ``reason``.
+
+    A record without a registration number gets a repeatable stand-in: its founding year, six digits from its name
+    and a T. The columns in ``keep`` pass through.
+    """
+    year = F.coalesce("founding_year", F.lit(STAND_IN_YEAR))
+    serial = F.conv(F.substring(F.md5("company_name"), 1, 8), 16, 10).cast("bigint") % 1_000_000
+    stand_in_uen = F.concat(year.cast("string"), F.lpad(serial.cast("string"), 6, "0"), F.lit("T"))
+    stamp = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+    return cleaned.select(
+        "record_id",
+        F.coalesce("uen", stand_in_uen).alias("uen"),
+        "company_name",
+        "company_name_normalized",
+        "website",
+        "hq_country",
+        "no_of_locations",
+        "industry",
+        F.col("number_of_employees").try_cast("int").alias("number_of_employees"),
+        F.coalesce("company_size", F.lit(UNKNOWN_SIZE)).alias("company_size"),
+        F.coalesce("is_it_delisted", F.lit(False)).alias("is_it_delisted"),
+        "stock_exchange_code",
+        F.col("revenue").try_cast(MONEY_TYPE).alias("revenue"),
+        "founding_year",
+        "contact_email",
+        "contact_phone",
+        *LIST_FIELDS,
+        F.col("data_quality_score").cast(SCORE_TYPE).alias("data_quality_score"),
+        stamp.alias("last_updated"),
+        stamp.alias("created_at"),
+        "source_of_data",
+        *SOCIAL_FIELDS,
+        F.when(F.col("company_name").isNull(), NAMELESS).otherwise(broken_limit(cleaned.columns)).alias("reason"),
+        *keep,
+    )
+
+
+def broken_limit(columns: Sequence[str]) -> Column:
+    """The first limit of the company table that a row with these columns breaks, or null."""
+    reasons = []
+    for name, stored_type in (("number_of_employees", "int"), ("revenue", MONEY_TYPE)):
+        fits = F.coalesce(F.col(name).try_cast(stored_type) >= 0, F.col(name).isNull())
+        reasons.append(F.when(~fits, f"{name} out of range"))
+    reasons.append(F.when(~F.col("industry").isin(*schemas.INDUSTRIES), "unlisted industry"))
+    for name, limit in schemas.LENGTH_LIMITS.items():
+        if name in columns:
+            reasons.append(F.when(F.length(name) > limit, f"{name} too long"))
+    return F.coalesce(*reasons)
+
+
+# The company table
 
 
 def upsert_companies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Insert new companies and update known ones from the records. Returns the new table."""
-    job = Job(spark, data_dir, output_dir)
-    stored, rows = job.stored("companies"), materialize(_company_rows(job, settings))
-    batch = loading.accepted(rows)
-    return run_together(
-        spark,
-        lambda: job.publish("companies", loading.upsert_company_rows(stored, batch), **_quarantine(rows)),
-        lambda: job.report("company_upsert", changes=change_counts(stored, batch, "uen")),
-    )[0]
+    """Insert new companies and update known ones from the records, and report how many. Returns the new table."""
+    output_dir = output_dir or default_output_dir(spark)
+    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir or data_dir}/companies.parquet")
+    rows = prepare_company_rows(spark, data_dir, output_dir, settings)
+
+    companies, changes = upsert_company_rows(stored, rows)
+    companies.write.parquet(f"{output_dir}/companies.parquet")
+    spark.createDataFrame(pa.Table.from_pylist([changes.get])).write.json(f"{output_dir}/reports/company_upsert")
+    return spark.read.parquet(f"{output_dir}/companies.parquet")
+
+
+def upsert_company_rows(
+    stored: DataFrame, rows: DataFrame, order: str = "record_id", updated: Sequence[str] = UPDATED_COLUMNS
+) -> tuple[DataFrame, Observation]:
+    """The company table after applying the rows as if one at a time in ``order``, and counts of what that changes.
+
+    A new uen takes all columns from its first row. Every other row overwrites only the ``updated`` columns, even with
+    nulls. The rows are reduced to one per uen before the join, so it stays one to one however often a uen repeats.
+    The counts are there once the table has been written.
+    """
+    kept = [name for name in stored.columns if name not in updated]
+    batch = rows.groupBy("uen").agg(
+        F.min_by(F.struct(*kept), order).alias("first"),
+        F.max_by(F.struct(*updated), order).alias("last"),
+    )
+    both = stored.withColumn("stored", F.lit(True)).join(batch, "uen", "full")
+
+    is_stored, in_batch = F.col("stored").isNotNull(), F.col("last").isNotNull()
+    values = {name: F.when(is_stored, F.col(name)).otherwise(F.col("first")[name]) for name in kept}
+    values |= {name: F.when(in_batch, F.col("last")[name]).otherwise(F.col(name)) for name in updated}
+    changes = Observation()
+    counted = both.observe(
+        changes, F.count_if(~is_stored).alias("rows_inserted"), F.count_if(is_stored & in_batch).alias("rows_updated")
+    )
+    return counted.select(*[values[name].alias(name) for name in stored.columns]), changes
+
+
+def recompute_quality_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rescore every stored company by its filled fields, and offer the score to SQL as ``company_quality_score``."""
+    output_dir = output_dir or default_output_dir(spark)
+    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+
+    rescored = (
+        stored.withColumn("old_score", F.col("data_quality_score"))
+        .withColumn("filled_fields", filled_fields())
+        .withColumn("data_quality_score", (F.col("filled_fields") / TOTAL_FIELDS).cast(SCORE_TYPE))
+    )
+    rescored.select(*stored.columns).write.parquet(f"{output_dir}/companies.parquet")
+    rescored.agg(F.count("*").alias("rows_rescored")).write.json(f"{output_dir}/reports/rescoring")
+    spark.sql(CREATE_SCORE_FUNCTION)
+    return rescored.select("uen", "old_score", "filled_fields", "data_quality_score")
+
+
+def filled_fields() -> Column:
+    """How many of the twelve counted fields a stored company has."""
+    filled = [F.col(name).isNotNull() for name in SCORED_FIELDS]
+    filled.append(F.col("company_size") != UNKNOWN_SIZE)
+    filled += [F.size(name) > 0 for name in LIST_FIELDS]
+    return sum(F.when(condition, 1).otherwise(0) for condition in filled)
+
+
+# Profile links and financials
 
 
 def upsert_social_media(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Upsert the records' profile links. Returns the new table, with a ``stored_id`` for the rows it had before."""
-    job = Job(spark, data_dir, output_dir)
-    rows = _accepted_rows(job, settings, "linkedin", "facebook", "instagram")
-    return _upsert_child(job, "company_social_media", loading.social_media_batch(rows, settings.run_time))
+    output_dir = output_dir or default_output_dir(spark)
+    stored = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(f"{tables_dir or data_dir}/company_social_media.parquet")
+    batch = social_media_batch(prepare_company_rows(spark, data_dir, output_dir, settings), settings.run_time)
+
+    last_id = stored.agg(F.max("social_id")).first()[0] or 0
+    social_media = upsert_child_rows(stored, batch, UPDATED_SOCIAL_COLUMNS, last_id)
+    social_media.select(*stored.columns).write.parquet(f"{output_dir}/company_social_media.parquet")
+
+    stored_id = F.when(F.col("social_id") <= last_id, F.col("social_id")).alias("stored_id")
+    written = spark.read.parquet(f"{output_dir}/company_social_media.parquet")
+    return written.select("uen", stored_id, *SOCIAL_FIELDS, "twitter", "youtube", "tiktok", "created_at", "updated_at")
 
 
 def upsert_financials(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Upsert the records' revenue. Returns the new table's main columns, with a ``stored_id`` for its former rows."""
-    job = Job(spark, data_dir, output_dir)
-    rows = _accepted_rows(job, settings, "revenue", "stock_exchange_code", "is_it_delisted")
-    table = _upsert_child(job, "company_financials", loading.financials_batch(rows, settings.run_time))
-    return table.drop("funding_currency", "last_funding_round", "last_funding_date")
+    output_dir = output_dir or default_output_dir(spark)
+    stored = spark.read.schema(schemas.FINANCIALS).parquet(f"{tables_dir or data_dir}/company_financials.parquet")
+    batch = financials_batch(prepare_company_rows(spark, data_dir, output_dir, settings), settings.run_time)
 
+    last_id = stored.agg(F.max("financial_id")).first()[0] or 0
+    financials = upsert_child_rows(stored, batch, UPDATED_FINANCIAL_COLUMNS, last_id)
+    financials.select(*stored.columns).write.parquet(f"{output_dir}/company_financials.parquet")
 
-def insert_headquarters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Give each loaded company a headquarters row unless it has one. Returns the inserted rows."""
-    job = Job(spark, data_dir, output_dir)
-    stored = job.stored("company_locations")
-    inserted = materialize(loading.missing_headquarters(stored, _accepted_rows(job, settings), settings.run_time))
-    run_together(
-        spark,
-        lambda: job.publish("company_locations", stored.union(loading.as_new_rows(stored, inserted))),
-        lambda: job.report("headquarters", rows_inserted=inserted.count()),
+    return spark.read.parquet(f"{output_dir}/company_financials.parquet").select(
+        "uen",
+        F.when(F.col("financial_id") <= last_id, F.col("financial_id")).alias("stored_id"),
+        "annual_revenue",
+        "revenue_currency",
+        "revenue_year",
+        "funding_raised",
+        "valuation",
+        "is_profitable",
+        "created_at",
+        "updated_at",
     )
-    return inserted
 
 
-def field_lineage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Add which source supplied each key field of each company to the lineage table, and return that table."""
-    job = Job(spark, data_dir, output_dir)
-    rows = _accepted_rows(job, settings, "source_of_data", "keywords", *loading.TRACED_FIELDS)
-    with job.warehouse.transaction() as draft:
-        draft.write(append={LINEAGE_TABLE: _new_lineage(job, draft, rows, settings.run_time)})
-    return draft.read(LINEAGE_TABLE)
+def social_media_batch(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Per uen, the profile links of its last row that has any."""
+    stamp = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+    return (
+        rows.where(F.coalesce(*SOCIAL_FIELDS).isNotNull())
+        .groupBy("uen")
+        .agg(F.max_by(F.struct(*SOCIAL_FIELDS), "record_id").alias("links"))
+        .select("uen", "links.*", stamp.alias("created_at"), stamp.alias("updated_at"))
+    )
 
 
-def recompute_quality_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rescore every stored company by its filled fields, and offer the score to SQL as ``company_quality_score``."""
-    job = Job(spark, data_dir, output_dir)
-    stored = job.stored("companies")
-    register_stored_score(spark)
-    job.report("rescoring", rows_rescored=job.publish("companies", loading.rescore(stored)).count())
-    return stored.select(
-        "uen",
-        F.col("data_quality_score").alias("old_score"),
-        filled_fields().alias("filled_fields"),
-        stored_score().alias("data_quality_score"),
+def financials_batch(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Per uen, the revenue of its last row that has any or says that the company is, or was, listed."""
+    stamp = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+    return (
+        rows.where((F.col("revenue") > 0) | (F.col("stock_exchange_code") != "") | F.col("is_it_delisted"))
+        .groupBy("uen")
+        .agg(F.max_by("revenue", "record_id").alias("annual_revenue"))
+        .withColumns({"revenue_currency": F.lit(schemas.HOME_CURRENCY), "revenue_year": F.lit(run_time.year)})
+        .withColumns({"created_at": stamp, "updated_at": stamp})
     )
 
 
-def load(job: Job, draft: Snapshot, rows: DataFrame, run_time: datetime) -> None:
-    """The load stage: write the upserted and rescored companies, then their child tables and the lineage."""
-    draft.write(replace={"companies": loading.rescore(loading.upsert_company_rows(job.stored("companies"), rows))})
+def upsert_child_rows(stored: DataFrame, batch: DataFrame, updated: Sequence[str], last_id: int) -> DataFrame:
+    """A child table after applying a batch that has one row per uen; ``was_updated`` marks the rows that it matched.
 
-    def upsert_child(table: str, batch: loading.ChildBatch) -> None:
-        draft.write(replace={table: loading.upsert_child_table(job.stored(table), batch)})
+    Every stored row of a batch uen, however many there are, takes the ``updated`` columns. A uen without a stored row
+    gets a new one with an id above ``last_id``. The table's first column is its id.
+    """
+    id_column = stored.columns[0]
+    changes = batch.select("uen", F.struct(*updated).alias("change"))
+    matched = F.col("change").isNotNull()
+    old_rows = (
+        salted_join(stored, changes, "uen", "left", salt_by=id_column)
+        .withColumns({name: F.when(matched, F.col("change")[name]).otherwise(F.col(name)) for name in updated})
+        .select(*stored.columns, matched.alias("was_updated"))
+    )
+    unknown = batch.join(stored.select("uen").distinct(), "uen", "left_anti")
+    new_rows = with_new_ids(unknown, id_column, ["uen"], after=last_id).withColumn("was_updated", F.lit(False))
+    return old_rows.unionByName(new_rows, allowMissingColumns=True)
 
-    def insert_locations() -> None:
-        stored = job.stored("company_locations")
-        inserted = loading.as_new_rows(stored, loading.missing_headquarters(stored, rows, run_time))
-        draft.write(replace={"company_locations": stored.union(inserted)})
 
-    run_together(
-        job.spark,
-        *[partial(upsert_child, table, batch) for table, batch in _child_batches(rows, run_time).items()],
-        insert_locations,
-        lambda: draft.write(append={LINEAGE_TABLE: _new_lineage(job, draft, rows, run_time)}),
-    )
+# Locations and lineage
 
 
-def load_company_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+def insert_headquarters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Load the records into all five company tables in one commit. Returns how each table's rows changed."""
-    job = Job(spark, data_dir, output_dir)
-    rows = materialize(_company_rows(job, settings))
-    batch = loading.accepted(rows)
-    before = {table: job.stored(table) for table in ("companies", *CHILD_KEYS)}
-    with job.warehouse.transaction() as draft:
-        if LINEAGE_TABLE in draft.tables:
-            before[LINEAGE_TABLE] = draft.read(LINEAGE_TABLE)
-        run_together(
-            spark,
-            lambda: load(job, draft, batch, settings.run_time),
-            lambda: draft.write(replace=_quarantine(rows)),
-        )
-
-    batches = {"companies": batch} | {
-        table: child.rows for table, child in _child_batches(batch, settings.run_time).items()
-    }
-    updates = [
-        change_counts(before[table], changes, "uen").select(F.lit(table).alias("table_name"), "rows_updated")
-        for table, changes in batches.items()
-    ]
-    after = {table: draft.read(table) for table in ("companies", *CHILD_KEYS, LINEAGE_TABLE)}
-    return _per_table(*_row_counts(before, "rows_before"), *_row_counts(after, "rows_after"), *updates).selectExpr(
-        "table_name", "rows_before", "rows_after - rows_before AS rows_inserted", "rows_updated", "rows_after"
+    """Give each loaded company a headquarters row unless it has one, and report how many. Returns the new rows."""
+    output_dir = output_dir or default_output_dir(spark)
+    stored = spark.read.schema(schemas.LOCATIONS).parquet(f"{tables_dir or data_dir}/company_locations.parquet")
+    rows = prepare_company_rows(spark, data_dir, output_dir, settings)
+
+    last_id = stored.agg(F.max("location_id")).first()[0] or 0
+    new_rows = missing_headquarters(stored, rows, settings.run_time, last_id)
+    stored.unionByName(new_rows, allowMissingColumns=True).write.parquet(f"{output_dir}/company_locations.parquet")
+
+    inserted = spark.read.parquet(f"{output_dir}/company_locations.parquet").where(F.col("location_id") > last_id)
+    inserted.agg(F.count("*").alias("rows_inserted")).write.json(f"{output_dir}/reports/headquarters")
+    return inserted.select("uen", "location_type", "city", "country", "is_primary", "created_at")
+
+
+def missing_headquarters(locations: DataFrame, rows: DataFrame, run_time: datetime, last_id: int) -> DataFrame:
+    """A headquarters row, with an id above ``last_id``, for each uen of the rows that has none."""
+    housed = locations.where(F.col("location_type") == "headquarters").select("uen").distinct()
+    unhoused = rows.select("uen").distinct().join(housed, "uen", "left_anti")
+    return with_new_ids(unhoused, "location_id", ["uen"], after=last_id).withColumns(
+        {
+            "location_type": F.lit("headquarters"),
+            "city": F.lit(schemas.HOME_CITY),
+            "country": F.lit(schemas.HOME_COUNTRY),
+            "is_primary": F.lit(True),
+            "created_at": F.lit(run_time.isoformat()).cast("timestamp_ntz"),
+        }
     )
 
 
-def cascade_delete_companies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+def field_lineage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Delete the companies below the minimum quality and all rows that refer to them, in one commit."""
-    job = Job(spark, data_dir, output_dir)
-    before = {table: job.stored(table) for table in ("companies", *CHILD_KEYS, "llm_responses")}
-    too_poor = F.coalesce(F.col("data_quality_score") < settings.min_quality, F.lit(False))
-    deleted = before["companies"].where(too_poor)
-    remaining = {
-        table: rows.where(~too_poor) if table == "companies" else delete_matching(rows, deleted, "uen", rows.columns[0])
-        for table, rows in before.items()
-    }
-    written = job.warehouse.commit(replace=remaining)
-    after = {table: written.read(table) for table in before}
-    return _per_table(*_row_counts(before, "rows_before"), *_row_counts(after, "rows_after")).selectExpr(
-        "table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after"
+    """Add which source supplied each key field of each company to the lineage table, and return that table."""
+    output_dir = output_dir or default_output_dir(spark)
+    sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
+    stored = stored_lineage(spark, tables_dir or data_dir)
+    rows = prepare_company_rows(spark, data_dir, output_dir, settings)
+
+    new_rows = field_sources(rows, sources, settings.run_time).join(stored, LINEAGE_KEYS, "left_anti")
+    stored.unionByName(new_rows).write.parquet(f"{output_dir}/company_field_sources.parquet")
+    return spark.read.parquet(f"{output_dir}/company_field_sources.parquet")
+
+
+def stored_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lineage table, which is empty until a first load has written it."""
+    try:
+        return spark.read.schema(schemas.FIELD_SOURCES).parquet(f"{tables_dir}/company_field_sources.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.schema(schemas.FIELD_SOURCES).parquet().limit(0)
+
+
+def field_sources(rows: DataFrame, sources: DataFrame, run_time: datetime) -> DataFrame:
+    """The distinct catalogued sources that supplied each traced field of each company."""
+    filled = F.array_compact(F.array(*[F.when(F.col(name) != "", name) for name in TRACED_FIELDS]))
+    own_source = F.coalesce("source_of_data", F.lit(UNKNOWN_SOURCE))
+    delivered = rows.select("uen", own_source.alias("source_of_data"), filled.alias("fields"))
+    modelled = rows.where(F.size("keywords") > 0).select("uen", F.lit(MODEL_SOURCE), F.lit(["keywords"]))
+    return (
+        with_source_id(delivered.union(modelled), sources)
+        .select("uen", F.explode("fields").alias("field_name"), "source_id")
+        .distinct()
+        .withColumn("confidence_score", F.lit(LINEAGE_CONFIDENCE).cast(SCORE_TYPE))
+        .withColumn("extracted_at", F.lit(run_time.isoformat()).cast("timestamp_ntz"))
     )
 
 
-def export_and_bulk_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the companies as CSV and as JSON, and bulk-load each export into the table ``imported_companies``."""
-    job = Job(spark, data_dir, output_dir)
-    companies = spread(job.stored("companies"), "uen")
-    folders = run_together(spark, *[partial(job.export, "companies", companies, name) for name in FILE_FORMATS])
-    for file_format, folder in zip(FILE_FORMATS, folders):
-        imported = read_export(spark, folder, file_format, companies.schema)
-        job.warehouse.commit(
-            append={"imported_companies": imported.select(F.lit(file_format).alias("file_format"), "*")}
-        )
-    return job.warehouse.read("imported_companies")
-
-
-def _company_rows(job: Job, settings: Settings) -> DataFrame:
-    return loading.prepared_rows(job.read_for_parsing("company_records"), settings)
+# All tables together
 
 
-def _accepted_rows(job: Job, settings: Settings, *columns: str) -> DataFrame:
-    """The accepted rows with their ids and uens and the given columns, cleaned once."""
-    return loading.accepted(materialize(_company_rows(job, settings).select("record_id", "uen", "reason", *columns)))
+def load_company_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Load the records into the company table, its three child tables and the lineage. Returns how each changed."""
+    output_dir = output_dir or default_output_dir(spark)
+    sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
+    rows = prepare_company_rows(spark, data_dir, output_dir, settings)
+
+    changes = load_rows(rows, sources, tables_dir or data_dir, output_dir, settings.run_time)
+    summaries = [
+        spark.read.parquet(f"{output_dir}/{table}.parquet").select(
+            F.lit(table).alias("table_name"),
+            (F.count("*") - counts["rows_inserted"]).alias("rows_before"),
+            F.lit(counts["rows_inserted"]).cast("bigint").alias("rows_inserted"),
+            F.lit(counts.get("rows_updated", 0)).cast("bigint").alias("rows_updated"),
+            F.count("*").alias("rows_after"),
+        )
+        for table, counts in changes.items()
+    ]
+    return reduce(DataFrame.union, summaries)
+
+
+def load_rows(
+    rows: DataFrame, sources: DataFrame, tables_dir: str, output_dir: str, run_time: datetime
+) -> dict[str, dict[str, int]]:
+    """Write the next version of all five tables, companies first. Returns each one's inserted and updated rows.
+
+    The rows are read once per table, so they should come from a table themselves.
+    """
+    spark = rows.sparkSession
+    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+    companies, company_changes = upsert_company_rows(stored, rows)
+    rescored = companies.withColumn("data_quality_score", (filled_fields() / TOTAL_FIELDS).cast(SCORE_TYPE))
+    rescored.write.parquet(f"{output_dir}/companies.parquet")
+    changes = {"companies": company_changes}
+
+    for table, batch, updated in (
+        ("company_social_media", social_media_batch(rows, run_time), UPDATED_SOCIAL_COLUMNS),
+        ("company_financials", financials_batch(rows, run_time), UPDATED_FINANCIAL_COLUMNS),
+    ):
+        stored = spark.read.schema(schemas.TABLES[table]).parquet(f"{tables_dir}/{table}.parquet")
+        row_id = F.col(stored.columns[0])
+        last_id = stored.agg(F.max(row_id)).first()[0] or 0
+        changes[table] = Observation()
+        upserted = upsert_child_rows(stored, batch, updated, last_id).observe(
+            changes[table],
+            F.count_if(row_id > last_id).alias("rows_inserted"),
+            F.count_if("was_updated").alias("rows_updated"),
+        )
+        upserted.select(*stored.columns).write.parquet(f"{output_dir}/{table}.parquet")
 
+    stored = spark.read.schema(schemas.LOCATIONS).parquet(f"{tables_dir}/company_locations.parquet")
+    last_id = stored.agg(F.max("location_id")).first()[0] or 0
+    lineage = stored_lineage(spark, tables_dir)
+    new_lineage = field_sources(rows, sources, run_time).join(lineage, LINEAGE_KEYS, "left_anti")
+    for table, old_rows, new_rows in (
+        ("company_locations", stored, missing_headquarters(stored, rows, run_time, last_id)),
+        ("company_field_sources", lineage, new_lineage),
+    ):
+        changes[table] = Observation()
+        extended = old_rows.unionByName(new_rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        extended = extended.observe(changes[table], F.count("is_new").alias("rows_inserted"))
+        extended.drop("is_new").write.parquet(f"{output_dir}/{table}.parquet")
 
-def _quarantine(rows: DataFrame) -> dict[str, DataFrame]:
-    return {"quarantined_records": loading.rejected(rows)}
+    return {table: observed.get for table, observed in changes.items()}
 
 
-def _child_batches(rows: DataFrame, run_time: datetime) -> dict[str, loading.ChildBatch]:
-    return {
-        "company_social_media": loading.social_media_batch(rows, run_time),
-        "company_financials": loading.financials_batch(rows, run_time),
+def cascade_delete_companies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Delete the companies below the minimum quality and all rows that refer to them. Returns counts per table.
+
+    The company table is written last, so a stop midway never leaves a row whose company is gone.
+    """
+    output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+    children = {
+        table: spark.read.schema(schema).parquet(f"{tables_dir}/{table}.parquet")
+        for table, schema in schemas.CHILD_TABLES.items()
     }
+    children["llm_responses"] = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+
+    score = F.col("data_quality_score")
+    deleted = companies.where(score < settings.min_quality).select("uen")
+    for table, rows in children.items():
+        remaining = salted_join(rows, deleted, "uen", "left_anti", salt_by=rows.columns[0])
+        remaining.select(*rows.columns).write.parquet(f"{output_dir}/{table}.parquet")
+    lineage = stored_lineage(spark, tables_dir).join(deleted, "uen", "left_anti")
+    lineage.write.parquet(f"{output_dir}/company_field_sources.parquet")
+    companies.where(score.isNull() | (score >= settings.min_quality)).write.parquet(f"{output_dir}/companies.parquet")
+
+    sides = []
+    for table, before in {"companies": companies, **children}.items():
+        after = spark.read.schema(before.schema).parquet(f"{output_dir}/{table}.parquet")
+        sides.append(before.select(F.lit(table).alias("table_name"), F.lit(False).alias("is_after")))
+        sides.append(after.select(F.lit(table), F.lit(True)))
+    rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
+    return (
+        reduce(DataFrame.union, sides)
+        .groupBy("table_name")
+        .agg(
+            rows_before.alias("rows_before"),
+            (rows_before - rows_after).alias("rows_deleted"),
+            rows_after.alias("rows_after"),
+        )
+    )
 
 
-def _upsert_child(job: Job, table: str, batch: loading.ChildBatch) -> DataFrame:
-    stored = job.stored(table)
-    id_column, key, *values = stored.columns
-    written = job.publish(table, loading.upsert_child_table(stored, batch))
-    stored_id = F.when(F.col(id_column) <= highest_id(stored, id_column), F.col(id_column))
-    return written.select(key, stored_id.alias("stored_id"), *values)
-
-
-def _new_lineage(job: Job, draft: Snapshot, rows: DataFrame, run_time: datetime) -> DataFrame:
-    lineage = loading.field_sources(rows, job.read("data_sources"), run_time)
-    if LINEAGE_TABLE not in draft.tables:
-        return lineage
-    return missing_rows(draft.read(LINEAGE_TABLE), lineage, LINEAGE_KEYS)
-
-
-def _row_counts(tables: Mapping[str, DataFrame], measure: str) -> list[DataFrame]:
-    return [rows.selectExpr(f"'{table}' AS table_name", f"count(*) AS {measure}") for table, rows in tables.items()]
+# Exports
 
 
-def _per_table(*measures: DataFrame) -> DataFrame:
-    """Measures of tables side by side, 0 where a table lacks one."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), measures).fillna(0)
-    return stacked.groupBy("table_name").agg(*[F.sum(name).alias(name) for name in stacked.columns[1:]])
+def export_and_bulk_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the companies as CSV and as JSON lines, and append each export to the table ``imported_companies``.
+
+    Both formats give back every value as it was. A line that doesn't fit the schema fails the load instead of turning
+    into nulls.
+    """
+    output_dir = output_dir or default_output_dir(spark)
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    texts = [name for name, data_type in companies.dtypes if data_type == "string"]
+
+    # In CSV, lists become JSON texts, and a text that looks like the null marker gets one more backslash.
+    flat = companies.withColumns({name: F.to_json(name) for name in LIST_FIELDS})
+    flat = flat.withColumns({name: F.regexp_replace(name, r"\A(?=\\+N\z)", r"\\") for name in texts})
+    flat.write.options(**CSV_OPTIONS, quoteAll=True).csv(f"{output_dir}/companies.csv")
+    companies.write.options(**JSON_OPTIONS, ignoreNullFields=False).json(f"{output_dir}/companies.json")
+
+    from_csv = (
+        spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
+        .csv(f"{output_dir}/companies.csv", flat.schema)
+        .withColumns({name: F.from_json(name, "array<string>", {"mode": "FAILFAST"}) for name in LIST_FIELDS})
+        .withColumns({name: F.regexp_replace(name, r"\A\\(?=\\+N\z)", "") for name in texts})
+    )
+    from_json = spark.read.json(f"{output_dir}/companies.json", companies.schema, mode="FAILFAST", **JSON_OPTIONS)
+    for file_format, rows in (("csv", from_csv), ("json", from_json)):
+        imported = rows.select(F.lit(file_format).alias("file_format"), "*")
+        imported.write.mode("append").parquet(f"{output_dir}/imported_companies.parquet")
+    return spark.read.parquet(f"{output_dir}/imported_companies.parquet")

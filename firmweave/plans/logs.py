@@ -1,57 +1,265 @@
-"""Jobs that read the application logs: the ``log_lines`` table, or the files in ``log_folder`` if one is given."""
+"""Figures from the JSON-lines application logs: stage times, throughput, extraction success and metrics.
 
-from pyspark.sql import DataFrame, SparkSession
+The jobs read the table ``log_lines``, which :func:`import_log_files` makes from a folder of log files. A line that was
+delivered twice counts once.
+"""
 
-from firmweave.operators import monitoring
-from firmweave.plans.job import Job
-from firmweave.sources.logs import broken_lines, log_entries, read_log_files
-from firmweave.sources.tables import read_for_parsing
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmweave.functions.text import json_object, member_text
+from firmweave.operators.skew import salted_join, with_neighbour, with_position
+from firmweave.settings import default_output_dir, ensure_checkpoint_dir
+from firmweave.sources import schemas
+
+# The keys of a log line whose JSON type matters: the variant types that each accepts, and the type it is read as.
+# A value of another type counts as missing. All other keys are read as text.
+TYPED_KEYS = {
+    "line": ("BIGINT", "int"),
+    "source": ("STRING", "string"),
+    "records_extracted": ("BIGINT", "bigint"),
+    "errors": ("BIGINT", "bigint"),
+    "metric_type": ("STRING", "string"),
+    "metric_name": ("STRING", "string"),
+    "value": ("BIGINT|DECIMAL|DOUBLE", "double"),
+    "tags": ("OBJECT", "map<string,string>"),
+}
+ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
+STAGE_MESSAGE = r"(?s)\A(Starting|Completed|Failed) (.*)"
+PROGRESS_MESSAGE = r"\ACleaned ([0-9]{1,15})/[0-9]{1,15} companies\z"
+
+LINE_ORDER = ("logged_at", "line_id")
+EXTRACTION_TARGET_PERCENT = 95
+# An approximate percentile lies within one part in this many of its true rank.
+PERCENTILE_ACCURACY = 10_000
+
+
+# Reading the lines
+
+
+def import_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the log files in a folder as the table ``log_lines``. Each file is a run, named after it."""
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or default_output_dir(spark)
+    lines = spark.read.text(f"{data_dir}").select(
+        F.regexp_replace("_metadata.file_name", r"\.(?:log|jsonl?|txt)(?:\.gz)?\z", "").alias("run_id"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("raw_line"),
+    )
+
+    numbered = with_position(lines.checkpoint(), ["file", "block", "place"])
+    table = numbered.select(F.col("position").alias("line_id"), "run_id", "raw_line")
+    table.write.parquet(f"{output_dir}/log_lines.parquet")
+    return spark.read.parquet(f"{output_dir}/log_lines.parquet")
 
 
 def ingest_json_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, log_folder: str | None = None
 ) -> DataFrame:
-    """Write the log as a typed table; broken lines go to quarantine with their text."""
-    lines = _lines(spark, data_dir, log_folder)
-    entries = log_entries(lines, "level", "logger", "message", "module", "function", "line")
-    return Job(spark, data_dir, output_dir).publish(
-        "log_entries",
-        entries.withColumnsRenamed({"function": "function_name", "line": "line_number"}),
-        quarantined_log_lines=broken_lines(lines),
+    """Write the log, or the files in ``log_folder``, as a typed table; broken lines go to quarantine as they are."""
+    output_dir = output_dir or default_output_dir(spark)
+    if log_folder:
+        lines = import_log_files(spark, log_folder, output_dir)
+    else:
+        lines = spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
+
+    broken = parse_lines(lines).where(F.col("logged_at").isNull()).select(*lines.columns).distinct()
+    entries = (
+        parse_lines(lines, "level", "logger", "message", "module", "function", "line")
+        .where(F.col("logged_at").isNotNull())
+        .withColumnsRenamed({"function": "function_name", "line": "line_number"})
+        .drop("raw_line")
+        .distinct()
+    )
+    broken.write.parquet(f"{output_dir}/quarantined_log_lines.parquet")
+    entries.write.parquet(f"{output_dir}/log_entries.parquet")
+    return spark.read.parquet(f"{output_dir}/log_entries.parquet")
+
+
+def parse_lines(lines: DataFrame, *keys: str, mentioning: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``logged_at`` and one typed column per key. ``logged_at`` is null exactly for broken lines.
+
+    Parsing is the costly step. With ``mentioning``, it is spent only on the lines that hold one of those words, or an
+    escape that could hide one.
+    """
+    raw_line, entry = F.col("raw_line"), F.col("entry")
+    if mentioning:
+        lines = lines.where(reduce(operator.or_, [raw_line.contains(word) for word in (*mentioning, "\\u")]))
+
+    def value_of(key: str) -> Column:
+        if key not in TYPED_KEYS:
+            return member_text(raw_line, entry, key)
+        variant_types, data_type = TYPED_KEYS[key]
+        return F.when(F.schema_of_variant(entry[key]).rlike(rf"\A(?:{variant_types})"), entry[key].try_cast(data_type))
+
+    key_types = {key: "variant" if key in TYPED_KEYS else "string" for key in ("timestamp", *keys)}
+    return lines.withColumn("entry", json_object(raw_line, key_types)).select(
+        *lines.columns,
+        F.regexp_substr(entry["timestamp"], F.lit(ISO_TIME)).try_cast("timestamp_ntz").alias("logged_at"),
+        *[value_of(key).alias(key) for key in keys],
     )
 
 
-def stage_durations(spark: SparkSession, data_dir: str, log_folder: str | None = None) -> DataFrame:
-    """The duration and outcome of each stage that a run started."""
-    return monitoring.stage_outcomes(_lines(spark, data_dir, log_folder))
+# Stages and progress
 
 
-def cleaning_throughput(spark: SparkSession, data_dir: str, log_folder: str | None = None) -> DataFrame:
-    """Each run's cleaning speed, from its progress lines."""
-    return monitoring.cleaning_speeds(_lines(spark, data_dir, log_folder))
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each start of a stage with its duration and outcome; unfinished unless the run's next line about it is an end."""
+    ensure_checkpoint_dir(spark)
+    lines = spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
 
+    events = (
+        parse_lines(lines, "message", mentioning=("Starting", "Completed", "Failed"))
+        .where(F.col("logged_at").isNotNull() & F.col("message").rlike(STAGE_MESSAGE))
+        .select(
+            "run_id",
+            *LINE_ORDER,
+            F.lower(F.regexp_extract("message", STAGE_MESSAGE, 1)).alias("event"),
+            F.regexp_extract("message", STAGE_MESSAGE, 2).alias("stage"),
+        )
+        .distinct()
+        .checkpoint()
+    )
+    with_next = with_neighbour(
+        events, ["run_id", "stage"], LINE_ORDER, F.struct("event", "logged_at"), slice_length="10 seconds", ahead=True
+    )
 
-def extraction_success_rates(spark: SparkSession, data_dir: str, log_folder: str | None = None) -> DataFrame:
-    """Per source and day, how many records were extracted and how many failed."""
-    return monitoring.extraction_success(_lines(spark, data_dir, log_folder))
+    ending = F.when(F.col("neighbour.event") != "starting", F.col("neighbour"))
+    return with_next.where(F.col("event") == "starting").select(
+        F.col("line_id").alias("start_line_id"),
+        "run_id",
+        "stage",
+        F.col("logged_at").alias("started_at"),
+        ending["logged_at"].alias("ended_at"),
+        F.coalesce(ending["event"], F.lit("unfinished")).alias("status"),
+        (ending["logged_at"] - F.col("logged_at")).cast("decimal(18,6)").cast("double").alias("duration_seconds"),
+    )
 
 
-def metric_counters_and_gauges(spark: SparkSession, data_dir: str, log_folder: str | None = None) -> DataFrame:
+def cleaning_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's overall and slowest cleaning speed, from consecutive progress lines. A retry starts over."""
+    ensure_checkpoint_dir(spark)
+    lines = spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
+
+    progress = (
+        parse_lines(lines, "message", mentioning=("Cleaned",))
+        .where(F.col("logged_at").isNotNull() & F.col("message").rlike(PROGRESS_MESSAGE))
+        .select("run_id", *LINE_ORDER, F.regexp_extract("message", PROGRESS_MESSAGE, 1).cast("bigint").alias("done"))
+        .distinct()
+        .checkpoint()
+    )
+    intervals = (
+        with_neighbour(progress, ["run_id"], LINE_ORDER, F.struct("done", "logged_at"), slice_length="10 seconds")
+        .withColumn("records", F.col("done") - F.col("neighbour.done"))
+        .withColumn("seconds", (F.col("logged_at") - F.col("neighbour.logged_at")).cast("decimal(18,6)"))
+        .where((F.col("records") > 0) & (F.col("seconds") > 0))
+    )
+
+    elapsed = F.sum("seconds").cast("double")
+    return intervals.groupBy("run_id").agg(
+        F.count("*").alias("intervals"),
+        F.sum("records").alias("records_cleaned"),
+        elapsed.alias("elapsed_seconds"),
+        (F.sum("records") / elapsed).alias("records_per_second"),
+        F.min(F.col("records") / F.col("seconds").cast("double")).alias("slowest_rate"),
+    )
+
+
+def extraction_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and day, the records extracted, the errors, and whether their ratio misses the target."""
+    lines = spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
+    attempts = F.col("records_extracted").cast("double") + F.col("errors")
+    return (
+        parse_lines(lines, "source", "records_extracted", "errors", mentioning=("records_extracted",))
+        .dropna(subset=["logged_at", "source", "records_extracted"])
+        .drop("run_id", "raw_line")
+        .distinct()
+        .groupBy("source", F.col("logged_at").cast("date").alias("log_date"))
+        .agg(
+            F.count("*").alias("extractions"),
+            F.sum("records_extracted").alias("records_extracted"),
+            F.coalesce(F.sum("errors"), F.lit(0)).alias("errors"),
+        )
+        .withColumn("success_rate", F.when(attempts > 0, F.col("records_extracted") * 100.0 / attempts).otherwise(0.0))
+        .withColumn("below_target", F.col("success_rate") < EXTRACTION_TARGET_PERCENT)
+    )
+
+
+# Metrics
+
+
+def metric_counters_and_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric and tag set, the total of each counter and the last value of each gauge."""
-    return monitoring.counters_and_gauges(_lines(spark, data_dir, log_folder))
+    lines = spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
+    last_value = F.max_by("value", F.struct(*LINE_ORDER))
+    return (
+        metric_values(lines, "counter", "gauge")
+        .groupBy("metric_type", "metric_name", "tag_set")
+        .agg(
+            F.count("*").alias("observations"),
+            F.when(F.col("metric_type") == "counter", F.sum("value")).otherwise(last_value).alias("metric_value"),
+            F.max("logged_at").alias("last_logged_at"),
+        )
+    )
 
 
-def metric_percentiles(spark: SparkSession, data_dir: str, log_folder: str | None = None) -> DataFrame:
-    """The distribution of each histogram metric, with approximate percentiles."""
-    return monitoring.histogram_summaries(_lines(spark, data_dir, log_folder))
+def metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per histogram metric and tag set, the exact extremes and mean, and percentiles from a mergeable sketch."""
+    lines = spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
+    percentiles = F.percentile_approx("value", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
+    return (
+        metric_values(lines, "histogram")
+        .groupBy("metric_name", "tag_set")
+        .agg(
+            F.count("*").alias("observations"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            percentiles[0].alias("p50"),
+            percentiles[1].alias("p95"),
+            percentiles[2].alias("p99"),
+        )
+    )
 
 
-def metric_histogram_buckets(
-    spark: SparkSession, data_dir: str, log_folder: str | None = None, buckets: int = 10
-) -> DataFrame:
-    """The shape of each histogram metric, as exact counts in equally wide buckets."""
-    return monitoring.histogram_buckets(_lines(spark, data_dir, log_folder), buckets)
+def metric_histogram_buckets(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
+    """The shape of each histogram metric: its values in each occupied one of equally wide buckets."""
+    ensure_checkpoint_dir(spark)
+    lines = spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
 
+    series = F.struct("metric_name", "tag_set").alias("series")
+    values = metric_values(lines, "histogram").select(series, "line_id", "value").checkpoint()
+    ranges = values.groupBy("series").agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
 
-def _lines(spark: SparkSession, data_dir: str, log_folder: str | None) -> DataFrame:
-    return read_log_files(spark, log_folder) if log_folder else read_for_parsing(spark, data_dir, "log_lines")
+    width = (F.col("highest") - F.col("lowest")) / buckets
+    widths_above_lowest = F.coalesce(F.floor(F.try_divide(F.col("value") - F.col("lowest"), width)), F.lit(0))
+    return (
+        salted_join(values, ranges, "series", "inner", salt_by="line_id")
+        .groupBy("series", "lowest", "highest", F.least(widths_above_lowest + 1, F.lit(buckets)).alias("bucket"))
+        .agg(F.count("*").alias("observations"))
+        .select(
+            "series.*",
+            "bucket",
+            (F.col("lowest") + (F.col("bucket") - 1) * width).alias("lower_bound"),
+            (F.col("lowest") + F.col("bucket") * width).alias("upper_bound"),
+            "observations",
+        )
+    )
+
+
+def metric_values(lines: DataFrame, *metric_types: str) -> DataFrame:
+    """The values logged for metrics of these types, each with its tags as ``key=value`` texts in key order."""
+    tags = F.array_sort(F.map_entries("tags"))
+    tag_texts = F.transform(tags, lambda tag: F.concat(tag["key"], F.lit("="), tag["value"]))
+    return (
+        parse_lines(lines, "metric_type", "metric_name", "value", "tags", mentioning=metric_types)
+        .where(F.col("metric_type").isin(*metric_types))
+        .dropna(subset=["logged_at", "metric_name", "value"])
+        .select(*LINE_ORDER, "metric_type", "metric_name", F.concat_ws(",", tag_texts).alias("tag_set"), "value")
+        .distinct()
+    )

@@ -1,134 +1,421 @@
-"""Jobs that find duplicates among the records and the stored companies, and merge them."""
+"""Decide which records describe the same company, and merge them: by registration number, website and similar name.
 
-from pyspark.sql import DataFrame, SparkSession
+A record is *earlier* than another if its ``record_id`` is lower. Records that share a value are each tied to the
+earliest of them, so a value with a million records costs a million links, not their square.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
+
+from firmweave.operators.skew import salted_join
+from firmweave.plans.cleaning import clean_name, clean_records, normalize_name, record_score, with_losses
+from firmweave.plans.similar_names import MIN_NAME_LENGTH, closest_earlier_names, closest_names
+from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
+from firmweave.sources import schemas
+from firmweave.sources.schemas import LIST_FIELDS
+
+MATCH_COLUMNS = ("record_id", "uen", "website", "company_name_normalized")
+# From this length on, two different names can be so alike that their score rounds to 100.
+LONG_NAME = 100
+# A remainder of this many edges, 16 MB, is finished in one task rather than by further passes over the cluster.
+MAX_TASK_EDGES = 1_000_000
+# The share of true duplicates that resolution is meant to find.
+DETECTION_TARGET = 0.99
 
-from firmweave.operators import matching, name_pairs
-from firmweave.operators.cleaning import cleaning_issues, with_losses
-from firmweave.operators.merging import golden_records
-from firmweave.operators.skew import lookup
-from firmweave.operators.trigram_pairs import similar_companies
-from firmweave.plans.cleaning import cleaned_records
-from firmweave.plans.job import Job
-from firmweave.settings import DEFAULTS, Settings
-from firmweave.sources.tables import read_for_parsing, read_table
-from firmweave.sources.workspace import materialize
+
+# Links from each record to earlier ones
 
 
 def fuzzy_name_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each record whose name is like an earlier one, the earlier record with the most similar name."""
-    names = materialize(cleaned_records(spark, data_dir, settings).select("record_id", "company_name_normalized"))
-    return (
-        matching.with_name_matches(names, settings)
-        .where("name_match IS NOT NULL")
-        .selectExpr("record_id", "name_match AS matched_record_id", "name_score AS match_score")
-    )
+    ensure_checkpoint_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    names = raw.select("record_id", normalize_name(clean_name(F.col("company_name"))).alias("name")).checkpoint()
+    return name_matches(names.withColumn("wanted", F.lit(True)), settings)
 
 
 def entity_match_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write why each duplicate matches an earlier record: by number, else by website, else by name."""
-    links = matching.record_links(_match_keys(spark, data_dir, settings), settings)
-    return Job(spark, data_dir, output_dir).publish("entity_matches", matching.match_log(links))
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    links = exact_links(clean_records(raw, settings))
+    match_log(links, duplicate_matches(links, settings)).write.parquet(f"{output_dir}/entity_matches.parquet")
+    return spark.read.parquet(f"{output_dir}/entity_matches.parquet")
+
+
+def exact_links(cleaned: DataFrame) -> DataFrame:
+    """Per cleaned record, its ``uen`` and matching ``name``, and the earliest records that share its exact keys.
+
+    ``first_by_uen`` and ``first_by_website`` are null where no other record has the value. The ``anchor`` is the
+    earliest among those two and the record itself.
+    """
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    linked = records = cleaned.select(*MATCH_COLUMNS).checkpoint()
+    for key in ("uen", "website"):
+        shared = (
+            records.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.min("record_id").alias(f"first_by_{key}"), F.count("*").alias("records"))
+            .where(F.col("records") > 1)
+            .drop("records")
+        )
+        linked = salted_join(linked, shared, key, "left", salt_by="record_id", sample_from=records)
+    return linked.select(
+        "record_id",
+        "uen",
+        F.col("company_name_normalized").alias("name"),
+        "first_by_uen",
+        "first_by_website",
+        F.least("record_id", "first_by_uen", "first_by_website").alias("anchor"),
+    ).checkpoint()
+
+
+def name_matches(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each ``wanted`` record, the earlier one whose ``name`` is most like its own, if any reaches the minimum.
+
+    Ties go to the earliest record. Each distinct name is searched for once, ranked by the first record that bears it.
+    A later bearer matches that first one, unless an even earlier name is so long and close that it scores 100 too.
+    """
+    records = records.where(F.length("name") >= MIN_NAME_LENGTH)
+    names = records.groupBy("name").agg(
+        F.min("record_id").alias("rank"),
+        (F.min_by("wanted", "record_id") | (F.length("name") >= LONG_NAME)).alias("wanted"),
+    )
+    closest = closest_earlier_names(names, settings.min_name_score, settings.name_digits_must_match)
+    per_name = names.drop("wanted").join(closest, "name", "left")
+
+    repeats_name = (F.col("record_id") > F.col("rank")) & ~F.col("score").eqNullSafe(100)
+    return (
+        salted_join(records.where(F.col("wanted")), per_name, "name", "inner", salt_by="record_id")
+        .where(repeats_name | F.col("score").isNotNull())
+        .select(
+            "record_id",
+            F.when(repeats_name, F.col("rank")).otherwise(F.col("partner_rank")).alias("matched_record_id"),
+            F.when(repeats_name, 1.0).otherwise(F.col("score") / 100).alias("match_score"),
+        )
+    )
+
+
+def duplicate_matches(links: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each record that matches an earlier one, the strongest reason and the record that it points to.
+
+    A name is the weakest reason, so it is searched for only where no exact key leads to an earlier record.
+    """
+    has_exact_match = F.col("anchor") < F.col("record_id")
+    by_uen = F.col("first_by_uen") < F.col("record_id")
+    exact = links.where(has_exact_match).select(
+        "record_id",
+        F.when(by_uen, F.col("first_by_uen")).otherwise(F.col("first_by_website")).alias("matched_record_id"),
+        F.lit(1.0).alias("match_score"),
+        F.when(by_uen, "uen_exact").otherwise("website_exact").alias("match_type"),
+    )
+    by_name = name_matches(links.withColumn("wanted", ~has_exact_match), settings).checkpoint()
+    return exact.unionByName(by_name.withColumn("match_type", F.lit("name_fuzzy")))
+
+
+def match_log(links: DataFrame, matches: DataFrame) -> DataFrame:
+    """The duplicate matches with the registration numbers of both records."""
+    primaries = links.select(F.col("record_id").alias("matched_record_id"), F.col("uen").alias("primary_uen"))
+    return (
+        salted_join(matches, primaries, "matched_record_id", "inner", salt_by="record_id")
+        .join(links.select("record_id", "uen"), "record_id")
+        .select(
+            F.col("record_id").alias("duplicate_record_id"),
+            F.col("matched_record_id").alias("primary_record_id"),
+            "match_type",
+            "match_score",
+            "primary_uen",
+            F.col("uen").alias("duplicate_uen"),
+        )
+    )
+
+
+# Entities
 
 
 def resolve_entities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign each record to one company by following number, website and name matches through chains of any length."""
-    links = matching.record_links(_match_keys(spark, data_dir, settings), settings)
-    return matching.with_entity_sizes(matching.entity_members(links))
-
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    links = exact_links(clean_records(raw, settings))
+    members = entity_members(links, duplicate_matches(links, settings)).checkpoint()
 
-def merge_golden_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Write one record per company: its earliest, with the gaps filled from the others."""
-    cleaned = materialize(cleaned_records(spark, data_dir, settings))
-    members = matching.entity_members(matching.record_links(cleaned, settings))
-    return Job(spark, data_dir, output_dir).publish("golden_records", golden_records(cleaned, members))
+    sizes = members.groupBy("entity_id").agg(F.count("*").alias("entity_size"))
+    return salted_join(members, sizes, "entity_id", "inner", salt_by="record_id").select(
+        "record_id", "entity_id", "entity_size", (F.col("record_id") == F.col("entity_id")).alias("is_primary")
+    )
 
 
 def dedup_on_exact_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first record of each group that numbers or websites tie together; names play no part."""
-    records = materialize(
-        cleaned_records(spark, data_dir, settings).select("record_id", "uen", "company_name", "website")
+    """The first record of each group that numbers or websites tie together, as it is; names play no part."""
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    records = clean_records(raw, settings)
+
+    groups = (
+        entity_members(exact_links(records))
+        .groupBy(F.col("entity_id").alias("record_id"))
+        .agg((F.count("*") - 1).alias("duplicates_removed"), F.count_distinct("uen").alias("distinct_uens"))
     )
-    return matching.first_of_each_entity(records, matching.entity_members(matching.exact_links(records)))
+    return records.select("record_id", "uen", "company_name", "website").join(groups, "record_id")
 
 
-def link_records_to_companies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell known companies from new ones, by matching each record against the stored table."""
-    companies = read_for_parsing(spark, data_dir, "companies")
-    return matching.link_to_companies(cleaned_records(spark, data_dir, settings), companies, settings)
+def entity_members(links: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """Each record's ``uen`` and ``entity_id``, the earliest record that its exact links and name matches lead to.
 
+    Most records simply hang on their anchor. Only the links between anchors form a graph: those of records whose
+    number and website lead to different earlier records, and the name matches.
+    """
+    edges = links.select(F.col("first_by_uen").alias("a"), F.col("first_by_website").alias("b"))
+    if matches is not None:
+        by_name = matches.where(F.col("match_type") == "name_fuzzy")
+        anchors = links.select(F.col("record_id").alias("matched_record_id"), "anchor")
+        to_anchor = salted_join(by_name, anchors, "matched_record_id", "inner", salt_by="record_id")
+        edges = edges.union(to_anchor.select("record_id", "anchor"))
 
-def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:
-    """The pairs of names that are only a few edits apart, as likely misspellings, with their numbers of records."""
-    names = materialize(_names(spark, data_dir).groupBy("name").count())
-    pairs = counted = materialize(name_pairs.names_within_edits(names, min_percent))
-    for side, other in (("a", "b"), ("b", "a")):
-        counts = names.toDF(f"name_{side}", f"records_{side}")
-        counted = lookup(counted, counts, f"name_{side}", f"name_{other}", like=pairs)
-    return counted.select(*pairs.columns, "records_a", "records_b")
+    components = connected_components(edges).withColumnRenamed("node", "anchor")
+    return salted_join(links, components, "anchor", "left", salt_by="record_id").select(
+        "record_id", "uen", F.coalesce("component", "anchor").alias("entity_id")
+    )
 
 
-def similar_name_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every pair of different names that reaches the minimum score, for choosing that score or reviewing matches."""
-    return name_pairs.similar_names(_names(spark, data_dir).distinct(), settings.min_name_score)
+def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+    """Map each ``node`` that the edges ``(a, b)`` link to another one to its ``component``, the lowest node in it.
+
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself,
+    with the lowest hash. Each pass is expected to remove at least a quarter of the nodes, whatever the graph's shape,
+    so long chains and huge stars both take a logarithmic number of passes. Every pass is checkpointed.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    passes = []
+    while True:
+        edges = (
+            edges.where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct()
+            .checkpoint()
+        )
+        if edges.count() <= max_task_edges:
+            break
+
+        # The nodes that choose the same leader form a group, which goes by the lowest of them.
+        a_hash, b_hash = F.xxhash64("a", F.lit(len(passes))), F.xxhash64("b", F.lit(len(passes)))
+        lower_end = F.when(a_hash < b_hash, F.col("a")).otherwise(F.col("b"))
+        leaders = (
+            edges.withColumn("node", F.explode(F.array("a", "b")))
+            .groupBy("node")
+            .agg(F.min_by(lower_end, F.least(a_hash, b_hash)).alias("leader"))
+            .checkpoint()
+        )
+        lowest = leaders.groupBy("leader").agg(F.min("node").alias("group"))
+        groups = salted_join(leaders, lowest, "leader", "inner", salt_by="node").select("node", "group").checkpoint()
+        passes.append(groups)
+
+        contracted = salted_join(edges, groups.toDF("a", "a_group"), "a", "inner", salt_by="b")
+        contracted = salted_join(contracted, groups.toDF("b", "b_group"), "b", "inner", salt_by="a", sample_from=edges)
+        edges = contracted.select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+
+    components = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
+    for groups in reversed(passes):
+        labelled = salted_join(groups, components.toDF("group", "component"), "group", "left", salt_by="node")
+        components = labelled.select("node", F.coalesce("component", "group").alias("component")).checkpoint()
+    return components
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the higher root of each edge under the lower one and shorten the paths, until no edge joins two roots."""
+    chunks = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if not chunks:
+        return
+    nodes, ends = np.unique(np.concatenate(chunks, axis=1), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
+# Golden records
 
 
-def approx_name_pairs(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, recall: float = name_pairs.TARGET_RECALL
+def merge_golden_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Nearly all pairs of similar names with their exact scores, for inputs too large for the complete search."""
-    return name_pairs.nearly_all_similar_names(_names(spark, data_dir).distinct(), settings.min_name_score, recall)
+    """Write one record per company: its earliest, with the gaps filled from the others."""
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+
+    # Matching and merging each read other columns of the cleaned records, so these are kept as a table.
+    clean_records(raw, settings).write.parquet(f"{output_dir}/cleaned_records.parquet")
+    cleaned = spark.read.parquet(f"{output_dir}/cleaned_records.parquet")
+    links = exact_links(cleaned)
+    members = entity_members(links, duplicate_matches(links, settings)).checkpoint()
+
+    golden_records(cleaned, members).write.parquet(f"{output_dir}/golden_records.parquet")
+    return spark.read.parquet(f"{output_dir}/golden_records.parquet")
+
+
+def golden_records(cleaned: DataFrame, members: DataFrame) -> DataFrame:
+    """One record per entity: each field from the earliest record that has it, lists and sources united in order.
+
+    Single values are picked by partial aggregation and list elements are made distinct before they are collected,
+    so an entity's records never gather in one task, however many it has.
+    """
+    records = cleaned.join(members.select("record_id", "entity_id"), "record_id")
+    merged = cleaned.drop("record_id", "fetched_at", "data_quality_score")
+    united = ("source_of_data", *LIST_FIELDS)
+
+    # The earliest value that is not empty, zero or false; failing that, the empty value if any record has it.
+    first_filled = []
+    for field in merged.drop(*united).schema:
+        value = F.col(field.name)
+        empty = {StringType(): "", BooleanType(): False}.get(field.dataType, 0)
+        earliest = F.min_by(value, F.when(value != empty, F.col("record_id")))
+        first_filled.append(F.coalesce(earliest, F.when(F.count(value) > 0, empty)).alias(field.name))
+    singles = records.groupBy("entity_id").agg(F.count("*").alias("record_count"), *first_filled)
+
+    # The distinct elements of each list, in the order of their first occurrence.
+    sources = F.when(F.col("source_of_data") != "", F.array("source_of_data"))
+    entries = (
+        records.select("entity_id", "record_id", F.posexplode(F.array(sources, *LIST_FIELDS)).alias("list", "elements"))
+        .select("entity_id", "record_id", "list", F.posexplode("elements").alias("place", "element"))
+        .groupBy("entity_id", "list", "element")
+        .agg(F.min(F.struct("record_id", "place")).alias("first_seen"))
+        .groupBy("entity_id")
+        .agg(F.sort_array(F.collect_list(F.struct("first_seen", "list", "element"))).alias("entries"))
+    )
 
+    def elements_of(name: str) -> Column:
+        return F.coalesce(F.filter("entries", lambda entry: entry["list"] == united.index(name))["element"], F.array())
 
-def trigram_similar_companies(spark: SparkSession, data_dir: str, min_percent: int = 70) -> DataFrame:
-    """The pairs of stored companies that are probably entered twice, by the trigrams of their names."""
-    return similar_companies(read_table(spark, data_dir, "companies"), min_percent)
+    return (
+        singles.join(entries, "entity_id", "left")
+        .withColumns({name: elements_of(name) for name in united})
+        .withColumn("source_of_data", F.nullif(F.array_join("source_of_data", ", "), F.lit("")))
+        .select("entity_id", "record_count", *merged.columns, record_score().alias("data_quality_score"))
+    )
 
 
-def duplicate_detection_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How well entity resolution agrees with the human verdicts, with name matching and on exact keys alone."""
-    links = matching.record_links(_match_keys(spark, data_dir, settings), settings)
-    verdicts = read_table(spark, data_dir, "match_reviews")
-    methods = {"exact_keys": matching.without_name_matches(links), "keys_and_names": links}
-    exact, with_names = (
-        matching.agreement(matching.entity_members(own_links), verdicts).select(F.lit(method).alias("method"), "*")
-        for method, own_links in methods.items()
-    )
-    return exact.union(with_names)
+# Matching against the stored companies
 
 
-def processing_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Totals of the processing stage: records kept, duplicates by kind of match and issues by severity."""
-    records = with_losses(read_for_parsing(spark, data_dir, "company_records"), settings)
-    records = materialize(records.select(*matching.MATCH_COLUMNS, "source_of_data", "losses"))
-    links = matching.record_links(records.where("company_name_normalized IS NOT NULL"), settings)
-    return processing_totals(links, cleaning_issues(records))
+def link_records_to_companies(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Match each record to a stored company by number, website or name, or call it new. Ties go to the lowest uen."""
+    ensure_checkpoint_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir or data_dir}/companies.parquet")
+
+    records = clean_records(raw, settings).select(*MATCH_COLUMNS)
+    by_uen = companies.select("uen", F.col("uen").alias("by_uen"))
+    by_website = companies.where(F.col("website").isNotNull()).groupBy("website").agg(F.min("uen").alias("by_website"))
+    linked = salted_join(records, by_uen, "uen", "left", salt_by="record_id")
+    linked = salted_join(linked, by_website, "website", "left", salt_by="record_id", sample_from=records)
+
+    # Only the names of records without an exact match are searched for.
+    exact_match = F.coalesce("by_uen", "by_website")
+    open_name = F.when(exact_match.isNull(), F.col("company_name_normalized"))
+    linked = linked.select("record_id", "by_uen", "by_website", open_name.alias("name")).checkpoint()
+    stored_name = normalize_name(clean_name(F.col("company_name")))
+    known = companies.groupBy(stored_name.alias("name")).agg(F.min("uen").alias("rank"))
+    closest = closest_names(
+        linked.select("name").distinct(), known, settings.min_name_score, settings.name_digits_must_match
+    )
+
+    match_type = (
+        F.when(F.col("by_uen").isNotNull(), "uen_exact")
+        .when(F.col("by_website").isNotNull(), "website_exact")
+        .when(F.col("score").isNotNull(), "name_fuzzy")
+        .otherwise("new")
+    )
+    return salted_join(linked, closest, "name", "left", salt_by="record_id").select(
+        "record_id",
+        match_type.alias("match_type"),
+        F.coalesce(exact_match, "partner_rank").alias("matched_uen"),
+        F.when(exact_match.isNotNull(), 1.0).otherwise(F.col("score") / 100).alias("match_score"),
+    )
 
 
-def processing_totals(links: DataFrame, issues: DataFrame) -> DataFrame:
-    """The ``total`` per ``metric`` and ``detail``. Each metric has the detail "all", even if nothing counts."""
+# Measures of the matching
 
-    def total(metric: str, counts: DataFrame) -> DataFrame:
-        return counts.selectExpr(f"'{metric}' AS metric", "'all' AS detail", "coalesce(sum(count), 0) AS total")
 
-    def broken_down(metric: str, rows: DataFrame, detail: str) -> DataFrame:
-        counts = rows.groupBy(detail).count()
-        return total(metric, counts).union(counts.select(F.lit(metric), detail, "count"))
+def duplicate_detection_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How well resolution agrees with the latest human verdict on each pair, with names and on exact keys alone."""
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    reviews = spark.read.schema(schemas.MATCH_REVIEWS).parquet(f"{data_dir}/match_reviews.parquet")
+
+    links = exact_links(clean_records(raw, settings))
+    on_keys = entity_members(links).select("record_id", F.col("entity_id").alias("exact_keys"))
+    with_names = entity_members(links, duplicate_matches(links, settings))
+    entities = (
+        on_keys.join(with_names.select("record_id", F.col("entity_id").alias("keys_and_names")), "record_id")
+        .select("record_id", F.struct("exact_keys", "keys_and_names").alias("entity"))
+        .checkpoint()
+    )
 
+    pairs = verdicts = (
+        reviews.where(F.col("is_duplicate").isNotNull())
+        .groupBy(
+            F.least("left_record_id", "right_record_id").alias("a"),
+            F.greatest("left_record_id", "right_record_id").alias("b"),
+        )
+        .agg(F.max_by("is_duplicate", F.struct("reviewed_at", "review_id")).alias("is_duplicate"))
+    )
+    pairs = salted_join(pairs, entities.toDF("a", "entity_a"), "a", "inner", salt_by="b")
+    pairs = salted_join(pairs, entities.toDF("b", "entity_b"), "b", "inner", salt_by="a", sample_from=verdicts)
+
+    is_duplicate, outcomes = F.col("is_duplicate"), []
+    for method in ("exact_keys", "keys_and_names"):
+        merged = F.col("entity_a")[method] == F.col("entity_b")[method]
+        outcomes.append(
+            F.struct(
+                F.lit(method).alias("method"),
+                F.count("*").alias("reviewed_pairs"),
+                F.count_if(is_duplicate & merged).alias("duplicates_found"),
+                F.count_if(is_duplicate & ~merged).alias("duplicates_missed"),
+                F.count_if(~is_duplicate & merged).alias("wrongly_merged"),
+            )
+        )
+    found = F.col("duplicates_found")
     return (
-        total("total_processed", links.groupBy().count())
-        .union(broken_down("duplicates_found", matching.duplicate_matches(links), "match_type"))
-        .union(broken_down("quality_issues", issues, "severity"))
+        pairs.agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .withColumn("merge_precision", F.try_divide(found, found + F.col("wrongly_merged")))
+        .withColumn("detection_rate", F.try_divide(found, found + F.col("duplicates_missed")))
+        .withColumn("meets_target", F.col("detection_rate") >= DETECTION_TARGET)
     )
 
 
-def _match_keys(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return materialize(cleaned_records(spark, data_dir, settings).select(*matching.MATCH_COLUMNS))
+def processing_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Totals of the processing stage: records kept, duplicates by kind of match and issues by severity."""
+    ensure_checkpoint_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    records = with_losses(raw, settings).select(*MATCH_COLUMNS, "losses").checkpoint()
+    links = exact_links(records.where(F.col("company_name_normalized").isNotNull()))
+    return processing_totals(records, duplicate_matches(links, settings))
 
 
-def _names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_records(spark, data_dir).selectExpr("company_name_normalized AS name")
+def processing_totals(records_with_losses: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``total`` per ``metric`` and ``detail``. Each metric has the detail "all", even if nothing counts."""
+    totals = records_with_losses.select(
+        F.lit("total_processed").alias("metric"),
+        F.lit("all").alias("detail"),
+        F.count("company_name_normalized").alias("total"),
+    )
+    breakdowns = {
+        "duplicates_found": matches.groupBy("match_type").count(),
+        "quality_issues": records_with_losses.select(F.inline("losses")).groupBy("severity").count(),
+    }
+    for metric, counts in breakdowns.items():
+        overall = counts.select(F.lit(metric), F.lit("all"), F.coalesce(F.sum("count"), F.lit(0)))
+        totals = totals.union(overall).union(counts.select(F.lit(metric), "*"))
+    return totals

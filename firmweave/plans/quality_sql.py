@@ -2,13 +2,13 @@
 
 from firmweave.plans.cleaning_sql import CLEANED
 from firmweave.plans.shared_sql import INDUSTRY_LIST, SIZE_LIST, query, trim
-from firmweave.sources.schemas import SCHEMAS, column_names
+from firmweave.sources.schemas import TABLES
 
 COLUMN_FILL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, *, (SELECT count(*) FROM {table}) AS total_rows
     FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE filled_rows)"""
-    for table in SCHEMAS
+    for table in TABLES
 )
 KEY_UNIQUENESS = " UNION ALL ".join(
     f"""
@@ -17,8 +17,8 @@ KEY_UNIQUENESS = " UNION ALL ".join(
         (SELECT count({key}) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL HAVING count(*) > 1))
             AS conflicting_keys
     FROM {table}"""
-    for table in SCHEMAS
-    for key in column_names(table)[:1]
+    for table, columns in TABLES.items()
+    for key in columns.split()[:1]
 )
 FIELD_COVERAGE = """
     SELECT count(DISTINCT uen) AS total_companies, count(*) AS joined_rows,

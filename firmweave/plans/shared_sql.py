@@ -3,7 +3,7 @@
 The SQL is written for plainness, not for scale, and takes nothing from the Spark code but the two value lists.
 """
 
-from firmweave.domain import INDUSTRIES, SIZES
+from firmweave.sources.schemas import INDUSTRIES, SIZES
 
 INDUSTRY_LIST = str(list(INDUSTRIES))
 SIZE_LIST = str(list(SIZES))

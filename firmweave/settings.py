@@ -1,7 +1,12 @@
-"""The parameters that several jobs share."""
+"""The parameters that several jobs share, and the shared folder in which they keep intermediate results."""
 
+import tempfile
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import urlsplit
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -43,3 +48,27 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``checkpoint()`` write to the folder named in ``spark.checkpoint.dir``, and return that folder.
+
+    Checkpoints have to outlive any executor, so only a local session may fall back on a temporary folder.
+    """
+    context = spark.sparkContext
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        # Spark applies the setting by itself only if it was there when the application started.
+        if current is None or urlsplit(configured).path.rstrip("/") not in current:
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="firmweave-"))
+    return context.getCheckpointDir()
+
+
+def default_output_dir(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for a run that was given no output folder."""
+    return f"{ensure_checkpoint_dir(spark)}/firmweave-{uuid4().hex}"

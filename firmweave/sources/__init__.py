@@ -1 +1 @@
-"""Reading and writing: input tables, feeds, logs, exports and the tables that jobs maintain."""
+"""The tables that the jobs read: their columns, value lists and limits."""

@@ -1,53 +1,154 @@
-"""The columns of the input tables. The first column of each is its id."""
-
-SCHEMAS = {
-    "source_payloads": "payload_id bigint, feed string, source_name string, fetched_at timestamp_ntz, payload string",
-    "company_records": """
-        record_id bigint, fetched_at timestamp_ntz, source_of_data string, uen string, company_name string,
-        website string, industry string, company_size string, number_of_employees string, revenue string,
-        founding_year string, contact_email string, contact_phone string, linkedin string, facebook string,
-        instagram string, keywords string, products_offered string, services_offered string, hq_country string,
-        no_of_locations int, is_it_delisted boolean, stock_exchange_code string, description string,
-        website_content string, about_content string, team_content string, products_content string,
-        contact_content string""",
-    "companies": """
-        uen string, company_name string, company_name_normalized string, website string, hq_country string,
-        no_of_locations int, industry string, number_of_employees int, company_size string, is_it_delisted boolean,
-        stock_exchange_code string, revenue decimal(15,2), founding_year int, contact_email string,
-        contact_phone string, keywords array<string>, products_offered array<string>, services_offered array<string>,
-        data_quality_score decimal(3,2), last_updated timestamp_ntz, created_at timestamp_ntz""",
-    "company_social_media": """
-        social_id bigint, uen string, linkedin string, facebook string, instagram string, twitter string,
-        youtube string, tiktok string, created_at timestamp_ntz, updated_at timestamp_ntz""",
-    "company_financials": """
-        financial_id bigint, uen string, annual_revenue decimal(15,2), revenue_currency string, revenue_year int,
-        funding_raised decimal(15,2), funding_currency string, last_funding_round string, last_funding_date date,
-        valuation decimal(15,2), is_profitable boolean, created_at timestamp_ntz, updated_at timestamp_ntz""",
-    "company_locations": """
-        location_id bigint, uen string, location_type string, address_line_1 string, address_line_2 string,
-        postal_code string, city string, state_name string, country string, latitude decimal(10,8),
-        longitude decimal(11,8), is_primary boolean, created_at timestamp_ntz""",
-    "data_sources": """
-        source_id bigint, source_name string, url string, host string, source_type string, access_method string,
-        estimated_coverage bigint, data_types array<string>, reliability_score decimal(3,2), legal_status string,
-        api_key_required boolean, pricing string, is_active boolean, refresh_days int, requests_per_second double,
-        requests_per_minute int, requests_per_hour int""",
-    "site_visits": """
-        visit_id bigint, url string, visited_at timestamp_ntz, status_code int, response_ms int, html string,
-        robots_status_code int, robots_txt string""",
-    "llm_responses": """
-        response_id bigint, uen string, model_name string, prompt_type string, input_text string, output_text string,
-        error_message string, processing_time_ms int, processed_at timestamp_ntz""",
-    "crawl_requests": """
-        request_id bigint, requested_at timestamp_ntz, host string, url_path string, status_code int,
-        error_type string, wait_ms int, response_ms int""",
-    "log_lines": "line_id bigint, run_id string, raw_line string",
-    "match_reviews": """
-        review_id bigint, left_record_id bigint, right_record_id bigint, is_duplicate boolean,
-        reviewed_at timestamp_ntz""",
+"""The columns of the tables, and the value lists and limits of the company master table.
+
+A table is a Parquet file or folder named ``<table>.parquet``, and its first column is its id. In ``source_payloads``,
+``llm_responses``, ``crawl_requests`` and ``log_lines`` a row may be delivered more than once; elsewhere ids are unique.
+"""
+
+from collections.abc import Iterable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+# Incoming data.
+SOURCE_PAYLOADS = "payload_id bigint, feed string, source_name string, fetched_at timestamp_ntz, payload string"
+COMPANY_RECORDS = """
+    record_id bigint, fetched_at timestamp_ntz, source_of_data string, uen string, company_name string,
+    website string, industry string, company_size string, number_of_employees string, revenue string,
+    founding_year string, contact_email string, contact_phone string, linkedin string, facebook string,
+    instagram string, keywords string, products_offered string, services_offered string, hq_country string,
+    no_of_locations int, is_it_delisted boolean, stock_exchange_code string, description string,
+    website_content string, about_content string, team_content string, products_content string,
+    contact_content string"""
+DATA_SOURCES = """
+    source_id bigint, source_name string, url string, host string, source_type string, access_method string,
+    estimated_coverage bigint, data_types array<string>, reliability_score decimal(3,2), legal_status string,
+    api_key_required boolean, pricing string, is_active boolean, refresh_days int, requests_per_second double,
+    requests_per_minute int, requests_per_hour int"""
+SITE_VISITS = """
+    visit_id bigint, url string, visited_at timestamp_ntz, status_code int, response_ms int, html string,
+    robots_status_code int, robots_txt string"""
+LLM_RESPONSES = """
+    response_id bigint, uen string, model_name string, prompt_type string, input_text string, output_text string,
+    error_message string, processing_time_ms int, processed_at timestamp_ntz"""
+CRAWL_REQUESTS = """
+    request_id bigint, requested_at timestamp_ntz, host string, url_path string, status_code int,
+    error_type string, wait_ms int, response_ms int"""
+LOG_LINES = "line_id bigint, run_id string, raw_line string"
+MATCH_REVIEWS = """
+    review_id bigint, left_record_id bigint, right_record_id bigint, is_duplicate boolean, reviewed_at timestamp_ntz"""
+
+# The stored tables, of which each load writes a new version.
+COMPANIES = """
+    uen string, company_name string, company_name_normalized string, website string, hq_country string,
+    no_of_locations int, industry string, number_of_employees int, company_size string, is_it_delisted boolean,
+    stock_exchange_code string, revenue decimal(15,2), founding_year int, contact_email string,
+    contact_phone string, keywords array<string>, products_offered array<string>, services_offered array<string>,
+    data_quality_score decimal(3,2), last_updated timestamp_ntz, created_at timestamp_ntz"""
+SOCIAL_MEDIA = """
+    social_id bigint, uen string, linkedin string, facebook string, instagram string, twitter string,
+    youtube string, tiktok string, created_at timestamp_ntz, updated_at timestamp_ntz"""
+FINANCIALS = """
+    financial_id bigint, uen string, annual_revenue decimal(15,2), revenue_currency string, revenue_year int,
+    funding_raised decimal(15,2), funding_currency string, last_funding_round string, last_funding_date date,
+    valuation decimal(15,2), is_profitable boolean, created_at timestamp_ntz, updated_at timestamp_ntz"""
+LOCATIONS = """
+    location_id bigint, uen string, location_type string, address_line_1 string, address_line_2 string,
+    postal_code string, city string, state_name string, country string, latitude decimal(10,8),
+    longitude decimal(11,8), is_primary boolean, created_at timestamp_ntz"""
+# The field lineage, which exists only from the first load on. Its first three columns are its key.
+FIELD_SOURCES = """
+    uen string, field_name string, source_id bigint, confidence_score decimal(3,2), extracted_at timestamp_ntz"""
+
+INCOMING_TABLES = {
+    "source_payloads": SOURCE_PAYLOADS,
+    "company_records": COMPANY_RECORDS,
+    "data_sources": DATA_SOURCES,
+    "site_visits": SITE_VISITS,
+    "llm_responses": LLM_RESPONSES,
+    "crawl_requests": CRAWL_REQUESTS,
+    "log_lines": LOG_LINES,
+    "match_reviews": MATCH_REVIEWS,
+}
+CHILD_TABLES = {"company_social_media": SOCIAL_MEDIA, "company_financials": FINANCIALS, "company_locations": LOCATIONS}
+STORED_TABLES = {"companies": COMPANIES} | CHILD_TABLES
+TABLES = INCOMING_TABLES | STORED_TABLES
+
+# The standard industries. Their order breaks ties wherever a text fits several.
+INDUSTRIES = (
+    "Technology",
+    "FinTech",
+    "Healthcare",
+    "E-commerce",
+    "Manufacturing",
+    "Professional Services",
+    "Real Estate",
+    "F&B",
+    "Education",
+    "Logistics",
+    "Construction",
+    "Retail",
+    "Energy",
+    "Media",
+    "Automotive",
+    "Agriculture",
+    "Tourism",
+    "Government",
+    "Non-Profit",
+    "Other",
+)
+OTHER_INDUSTRY = "Other"
+
+# The size bands, smallest first, each with the range of head counts that it stands for.
+SIZE_BANDS = {
+    "Micro (1-10)": (1, 10),
+    "Small (11-50)": (11, 50),
+    "Medium (51-200)": (51, 200),
+    "Large (201-1000)": (201, 1000),
+    "Enterprise (1000+)": (1000, 5000),
+}
+UNKNOWN_SIZE = "Unknown"
+UNKNOWN_SIZE_RANGE = (1, 100)
+SIZES = (*SIZE_BANDS, UNKNOWN_SIZE)
+
+# The longest text, in code points, that each column of the company table holds.
+LENGTH_LIMITS = {
+    "uen": 20,
+    "company_name": 255,
+    "company_name_normalized": 255,
+    "website": 500,
+    "hq_country": 50,
+    "stock_exchange_code": 20,
+    "contact_email": 255,
+    "contact_phone": 50,
 }
+MONEY_TYPE = "decimal(15,2)"
+SCORE_TYPE = "decimal(3,2)"
+EARLIEST_FOUNDING_YEAR = 1800
+
+HOME_CITY = "Singapore"
+HOME_COUNTRY = "Singapore"
+HOME_CURRENCY = "SGD"
+
+LIST_FIELDS = ("keywords", "products_offered", "services_offered")
+SOCIAL_FIELDS = ("linkedin", "facebook", "instagram")
+
+
+class UnreadableTable(Exception):
+    """A table is missing, damaged or lacks a column."""
+
 
+def check_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> None:
+    """Fail, naming the table, unless each one can be opened and has its declared columns.
 
-def column_names(table: str) -> list[str]:
-    """The table's columns, in order."""
-    return SCHEMAS[table].split()[::2]
+    Spark reads a missing column as nulls, which a load would then write over good values.
+    """
+    for table in tables:
+        try:
+            found = spark.read.parquet(f"{folder}/{table}.parquet").columns
+        except (PySparkException, Py4JJavaError) as error:
+            raise UnreadableTable(f"Table {table} cannot be read") from error
+        missing = [name for name in StructType.fromDDL(TABLES[table]).names if name not in found]
+        if missing:
+            raise UnreadableTable(f"Table {table} lacks the columns {', '.join(missing)}")

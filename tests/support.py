@@ -15,23 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmweave.sources.schemas import SCHEMAS
+from firmweave.sources.schemas import TABLES
 
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in the columns of an input table; columns left out are null."""
-    return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+    return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(StructType.fromDDL(TABLES[table])))
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     """The same as a DataFrame."""
-    return spark.createDataFrame(arrow_table(table, rows), StructType.fromDDL(SCHEMAS[table]))
+    return spark.createDataFrame(arrow_table(table, rows), StructType.fromDDL(TABLES[table]))
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder with all input tables, empty unless given."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in SCHEMAS:
+    for table in TABLES:
         pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 
@@ -39,7 +39,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 def sql_result(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(sql).to_arrow_table()
@@ -68,9 +68,10 @@ def plain_score(a: str, b: str) -> int:
     return round(Fraction(200 * above[-1], len(a) + len(b)))
 
 
-def read_report(output_dir: Path, name: str) -> dict:
-    """The newest report of that name in a job's output folder."""
-    return json.loads(max(output_dir.glob(f"runs/*/{name}.json")).read_text())
+def read_report(output_dir: Path, name: str) -> list[dict]:
+    """The lines of a JSON report in a job's output folder."""
+    files = sorted(output_dir.glob(f"reports/{name}/part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[dict]) -> None:

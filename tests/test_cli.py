@@ -2,16 +2,16 @@
 
 import pytest
 
-from firmweave import cli
-from firmweave.operators.inference import CompletionEndpoint
+from firmweave.__main__ import jobs, parse_arguments, run
+from firmweave.plans.enrichment import CompletionEndpoint
 
 
 @pytest.fixture
 def command(spark, small_tables, tmp_path):
-    def run(*argv: str):
-        return cli.run(spark, cli.parse_arguments([*argv, "--data-dir", small_tables, "--output-dir", str(tmp_path)]))
+    def run_command(*argv: str, data_dir: str = small_tables):
+        return run(spark, parse_arguments([*argv, "--data-dir", data_dir, "--output-dir", str(tmp_path)]))
 
-    return run
+    return run_command
 
 
 def test_extract_takes_sources_and_a_maximum(command):
@@ -19,16 +19,16 @@ def test_extract_takes_sources_and_a_maximum(command):
     assert [record.feed for record in records] == ["directory"] * 3
 
 
-def test_sql_sees_what_earlier_commands_wrote(command):
-    loaded = command("run", "simple_company_load").where("industry = 'Retail'").count()
+def test_sql_sees_what_earlier_commands_wrote(command, tmp_path):
+    loaded = sum(company.industry == "Retail" for company in command("run", "simple_company_load").collect())
     sql = "SELECT count(*) FROM companies WHERE industry = :wanted"
-    assert command("sql", sql, "--param", "wanted", "Retail").first()[0] == loaded
+    assert command("sql", sql, "--param", "wanted", "Retail", data_dir=str(tmp_path)).first()[0] == loaded
 
 
 def test_a_result_can_be_exported(spark, command, tmp_path):
     command("run", "top_industries", "--export", "csv", "json")
-    assert spark.read.csv(f"{tmp_path}/runs/*/top_industries_csv", header=True).count() == 10
-    assert spark.read.json(f"{tmp_path}/runs/*/top_industries_json").count() == 10
+    assert spark.read.csv(f"{tmp_path}/exports/top_industries.csv", header=True).count() == 10
+    assert spark.read.json(f"{tmp_path}/exports/top_industries.json").count() == 10
 
 
 def test_bad_settings_are_refused(command):
@@ -36,6 +36,15 @@ def test_bad_settings_are_refused(command):
         command("full", "--min-name-score", "0")
 
 
+def test_a_folder_that_the_job_would_ignore_is_refused(command):
+    with pytest.raises(ValueError, match="takes no --tables-dir"):
+        command("run", "top_industries", "--tables-dir", "elsewhere")
+
+
 def test_the_model_is_built_from_its_options():
     argv = "ask --data-dir in --output-dir out --model-url http://model.example --model-name small".split()
-    assert cli.parse_arguments(argv).model == CompletionEndpoint("http://model.example", "small")
+    assert parse_arguments(argv).model == CompletionEndpoint("http://model.example", "small")
+
+
+def test_every_job_says_what_it_does():
+    assert len(jobs()) > 90 and all(job.__doc__ for job in jobs().values())

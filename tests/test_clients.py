@@ -11,11 +11,10 @@ from itertools import pairwise
 import pytest
 from pyspark import cloudpickle
 
-from firmweave.operators.enrichment import enrich
-from firmweave.operators.fetching import Crawler, HttpClient
-from firmweave.operators.inference import CompletionEndpoint
-from firmweave.plans import enrichment, sites
-from firmweave.plans.cleaning import cleaned_records
+from firmweave.plans import crawl, enrichment
+from firmweave.plans.cleaning import clean_company_records
+from firmweave.plans.crawl import Crawler, HttpClient
+from firmweave.plans.enrichment import CompletionEndpoint, fill_gaps
 from tests.support import write_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +45,7 @@ class PatchyWeb:
 
 def test_prompts_quote_the_name_and_the_excerpts(spark, odd_tables):
     prompts = enrichment.render_enrichment_prompts(spark, odd_tables).join(
-        cleaned_records(spark, odd_tables), "record_id"
+        clean_company_records(spark, odd_tables), "record_id"
     )
     for row in prompts.collect():
         assert all(text in row.prompt for text in (row.company_name, row.site_text, row.extra_text, row.team_text))
@@ -68,7 +67,7 @@ def test_a_bad_prompt_fails_alone_and_equal_prompts_are_sent_once(spark, tmp_pat
         assert (row.output_text, row.error_message) == ((None, "RuntimeError: choked") if failed else ("Retail", None))
         assert row.processing_time_ms >= 0
 
-    enriched = enrich(cleaned_records(spark, tables), replies, "record_id").orderBy("record_id")
+    enriched = fill_gaps(clean_company_records(spark, tables), replies).orderBy("record_id")
     assert [row.industry for row in enriched.collect()] == ["Retail", "Retail", None, None]
     assert len((tmp_path / "notes").read_text()) == 6
 
@@ -86,7 +85,7 @@ def test_fetching_keeps_the_limits_and_records_failures(spark, tmp_path):
         ],
     )
     crawler = Crawler(PatchyWeb(), requests_per_lane=5)
-    visits = {row.url: row for row in sites.fetch_company_sites(spark, tables, crawler).collect()}
+    visits = {row.url: row for row in crawl.fetch_company_sites(spark, tables, crawler).collect()}
     assert len({visit.visit_id for visit in visits.values()}) == 15
 
     busy = [visit for url, visit in visits.items() if "busy" in url]

@@ -1,20 +1,25 @@
 """Worked examples of the column functions."""
 
+import json
 import random
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmweave.domain import INDUSTRIES, INDUSTRY_PROMPT
-from firmweave.functions import categories, fields, replies, similarity, text
+from firmweave.functions.text import trigrams
+from firmweave.plans import cleaning, enrichment
+from firmweave.plans.enrichment import INDUSTRY_PROMPT
+from firmweave.plans.extraction import parse_payloads
+from firmweave.plans.similar_names import name_score
 from firmweave.settings import SocialHosts
-from tests.support import evaluate, plain_score
+from firmweave.sources.schemas import INDUSTRIES
+from tests.support import evaluate, frame, plain_score
 
 EXAMPLES = {
-    "name": (fields.clean_name, {"  Acme 　 Foo\n": "Acme Foo", "A": None, "x" * 250: "x" * 200, None: None}),
+    "name": (cleaning.clean_name, {"  Acme 　 Foo\n": "Acme Foo", "A": None, "x" * 250: "x" * 200, None: None}),
     "matching name": (
-        fields.normalize_name,
+        cleaning.normalize_name,
         {
             "Test Company Pte Ltd": "test",
             "Foo Ltd Co": "foo ltd",
@@ -24,10 +29,10 @@ EXAMPLES = {
             "Ltd": "ltd",
         },
     ),
-    "uen": (fields.clean_uen, {"201512345K": None, "uen: 2015123456k (sg)": "2015123456K", "180012345678A": None}),
-    "short uen": (lambda uen: fields.clean_uen(uen, (5, 6)), {"201512345K": "201512345K", "20151234K": None}),
+    "uen": (cleaning.clean_uen, {"201512345K": None, "uen: 2015123456k (sg)": "2015123456K", "180012345678A": None}),
+    "short uen": (lambda uen: cleaning.clean_uen(uen, (5, 6)), {"201512345K": "201512345K", "20151234K": None}),
     "website": (
-        fields.clean_website,
+        cleaning.clean_website,
         {
             "www.A.example": "https://www.a.example",
             "https://A.b/Path?q=1#t": "https://a.b/Path",
@@ -35,24 +40,24 @@ EXAMPLES = {
         }
         | {"": None, "/about": None},
     ),
-    "email": (fields.clean_email, {" Info@A.example": "info@a.example", "broken@1": None, "": None}),
-    "phone": (fields.clean_phone, {"+65 6123 4567": "+65 6123 4567", "6591234567": "+65 9123 4567", "12345": None}),
+    "email": (cleaning.clean_email, {" Info@A.example": "info@a.example", "broken@1": None, "": None}),
+    "phone": (cleaning.clean_phone, {"+65 6123 4567": "+65 6123 4567", "6591234567": "+65 9123 4567", "12345": None}),
     "profile link": (
-        lambda url: fields.clean_social_link(url, SocialHosts().linkedin),
+        lambda url: cleaning.clean_social_link(url, SocialHosts().linkedin),
         {"www.LinkedIn.example/A?b": "https://www.LinkedIn.example/A?b", "https://sg.linkedin.example/x": None},
     ),
-    "revenue": (fields.clean_revenue, {"S$1,000.50": 1000.5, "1.2.3": None, "-5": 5.0, "abc": None, "9" * 400: None}),
-    "year": (lambda year: fields.clean_founding_year(year, 2025), {"est. 1999": 1999, "1750": None, "2099": None}),
-    "head count": (fields.clean_head_count, {"50+": 50, "unknown": None, "10-20": 10, "1,200": 1}),
-    "thousands": (fields.strip_thousands, {"1,200,000": "1200000", "10,20": "10,20", "1,2000": "1,2000"}),
-    "list": (fields.clean_list, {"tools, AI; sea freight |7,tools, ": ["tools", "sea freight", "tools"], None: []}),
+    "revenue": (cleaning.clean_revenue, {"S$1,000.50": 1000.5, "1.2.3": None, "-5": 5.0, "abc": None, "9" * 400: None}),
+    "year": (lambda year: cleaning.clean_founding_year(year, 2025), {"est. 1999": 1999, "1750": None, "2099": None}),
+    "head count": (cleaning.clean_head_count, {"50+": 50, "unknown": None, "10-20": 10, "1,200": 1}),
+    "thousands": (cleaning.strip_thousands, {"1,200,000": "1200000", "10,20": "10,20", "1,2000": "1,2000"}),
+    "list": (cleaning.clean_list, {"tools, AI; sea freight |7,tools, ": ["tools", "sea freight", "tools"], None: []}),
     "industry": (
-        categories.normalize_industry,
+        cleaning.normalize_industry,
         {"IT": "Technology", "E-COMMERCE": "E-commerce", " consulting ": "Professional Services", " ": None}
         | {"Healthcar": "Healthcare", "AUTOMOBILE": "Automotive", "Transportation": "Other"},
     ),
     "size": (
-        categories.normalize_size,
+        cleaning.normalize_size,
         {
             "11-50 staff": "Small (11-50)",
             "1000+": "Large (201-1000)",
@@ -61,18 +66,17 @@ EXAMPLES = {
         }
         | {"enterprise": "Enterprise (1000+)", "medium": "Unknown", "": "Unknown", None: None},
     ),
-    "title case": (text.title_case, {"e-commerce": "E-Commerce", "FOOD & 3d ÉTÉ": "Food & 3D Été"}),
-    "trigrams": (similarity.trigrams, {"Ab, a": ["  a", " ab", "ab ", " a "], "--": []}),
-    "keywords": (replies.parse_keywords, {"Keywords: ai, software, data analytics": ["software", "data analytics"]}),
-    "products": (replies.parse_products, {"PRODUCTS: a1; b1\nSERVICES: c1": ["a1", "b1"], "none": []}),
-    "services": (replies.parse_services, {"PRODUCTS: a1; b1\nSERVICES: c1": ["c1"]}),
+    "trigrams": (trigrams, {"Ab, a": ["  a", " ab", "ab ", " a "], "--": []}),
+    "keywords": (enrichment.parse_keywords, {"Keywords: ai, software, data analytics": ["software", "data analytics"]}),
+    "products": (enrichment.parse_products, {"PRODUCTS: a1; b1\nSERVICES: c1": ["a1", "b1"], "none": []}),
+    "services": (enrichment.parse_services, {"PRODUCTS: a1; b1\nSERVICES: c1": ["c1"]}),
     "labelled line": (
-        lambda reply: replies.parse_labelled_line(reply, "PHONE"),
+        lambda reply: enrichment.parse_labelled_line(reply, "PHONE"),
         {"EMAIL: x\nphone: 1 2 \nADDRESS: y": "1 2", "PHONE: Not found": None, "PHONE:": None},
     ),
-    "quality": (replies.parse_quality, {"0.85": 0.85, "85%": 1.0, "n/a": 0.5}),
+    "quality": (enrichment.parse_quality, {"0.85": 0.85, "85%": 1.0, "n/a": 0.5}),
     "confidence": (
-        lambda reply: replies.reply_confidence(reply, F.lit(INDUSTRY_PROMPT)).cast("double"),
+        lambda reply: enrichment.reply_confidence(reply, F.lit(INDUSTRY_PROMPT)).cast("double"),
         {"Technology": 0.9, "cannot say": 0.5, "F&B": 0.6},
     ),
 }
@@ -90,13 +94,22 @@ def test_cleaning_twice_changes_nothing(spark, name):
     assert evaluate(spark, function, expected.values()) == {value: value for value in expected.values()}
 
 
+def test_a_category_is_capitalised_at_each_run_of_letters(spark):
+    payloads = [
+        {"payload_id": n, "feed": "category", "payload": json.dumps({"category": category})}
+        for n, category in enumerate(["e-commerce", "FOOD & 3d ÉTÉ"])
+    ]
+    parsed = parse_payloads(frame(spark, "source_payloads", payloads)).orderBy("payload_id").collect()
+    assert [row.record.industry for row in parsed] == ["E-Commerce", "Food & 3D Été"]
+
+
 def test_name_score_equals_the_textbook_table_across_word_boundaries(spark):
     rng = random.Random(1)
     lengths = [1, 2, 30, 63, 64, 65, 127, 128, 129, 200]
     pairs = [["".join(rng.choices("ab é😀\0", k=k)) for k in (m, n)] for m in lengths for n in [0, *lengths]]
     pairs += [["a" * 200, "a" * 199], ["a" * 64 + "b" * 64 + "a", "ba" * 70]]
     rows = spark.createDataFrame(pa.table(list(zip(*pairs)), names=["a", "b"]))
-    for a, b, score in rows.select("a", "b", similarity.name_score(F.col("a"), F.col("b"))).collect():
+    for a, b, score in rows.select("a", "b", name_score(F.col("a"), F.col("b"))).collect():
         assert score == plain_score(a, b)
 
 
@@ -109,5 +122,5 @@ def test_closest_label_equals_scoring_every_label(spark):
         label = max(labels, key=lambda label: plain_score(label.lower(), typo.lower()))
         return label if plain_score(label.lower(), typo.lower()) >= 80 else None
 
-    found = evaluate(spark, lambda typo: similarity.closest_label(typo, labels, 80), typos)
+    found = evaluate(spark, lambda typo: cleaning.closest_label(typo, labels, 80), typos)
     assert found == {typo: best(typo) for typo in typos}

@@ -6,16 +6,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from firmweave.learning import duplicate_model, text_classifier
-from firmweave.learning.keywords import missing_keywords
 from firmweave.plans import learning
-from firmweave.plans.cleaning import cleaned_fields, cleaned_records
-from firmweave.sources.tables import read_table
+from firmweave.plans.cleaning import clean_company_records, clean_records
 from tests.support import assert_same_rows, read_report
 
 
 def accuracy_and_baseline(predictions, predicted: str) -> tuple[float, float]:
-    held_out = predictions.where("label IS NOT NULL").collect()
+    held_out = predictions.where(F.col("label").isNotNull()).collect()
     commonest = Counter(row.label for row in held_out).most_common(1)[0][1]
     return sum(row.label == row[predicted] for row in held_out) / len(held_out), commonest / len(held_out)
 
@@ -24,14 +21,13 @@ def test_industry_classifier(spark, medium_tables, tmp_path):
     predictions = learning.learned_industry_classifier(spark, medium_tables, tmp_path)
     accuracy, baseline = accuracy_and_baseline(predictions, "predicted_industry")
     assert accuracy >= baseline + 0.2
-    assert predictions.where("label IS NOT NULL AND record_id % 5 <> 0 OR confidence NOT BETWEEN 0 AND 1").isEmpty()
-    assert read_report(tmp_path, "industry_model_quality")["quality"][0]["accuracy"] == accuracy
+    for row in predictions.collect():
+        assert (row.label is None or row.record_id % 5 == 0) and 0 <= row.confidence <= 1
+    assert read_report(tmp_path, "industry_model_quality")[0]["accuracy"] == accuracy
 
-    saved = PipelineModel.load(str(next(tmp_path.glob("runs/*/industry_model"))))
+    saved = PipelineModel.load(f"{tmp_path}/industry_model")
     texts = spark.createDataFrame([("Eye surgery and vaccines",), ("EYE SURGERY AND VACCINES",)], "text string")
-    classified = text_classifier.classify(
-        texts.select(text_classifier.text_terms(["text"]).alias("terms")), saved, "Other"
-    )
+    classified = saved.transform(texts.select(learning.text_terms(["text"]).alias("terms")))
     assert [row.predicted for row in classified.collect()] == ["Healthcare"] * 2
 
 
@@ -42,27 +38,30 @@ def test_size_estimator(spark, medium_tables):
 
 def test_duplicate_matcher(spark, medium_tables, tmp_path):
     judged = learning.learned_duplicate_matcher(spark, medium_tables, tmp_path)
-    held_out = judged.where("held_out").join(read_table(spark, medium_tables, "match_reviews"), "review_id").collect()
+    reviews = spark.read.parquet(f"{medium_tables}/match_reviews.parquet")
+    held_out = judged.where(F.col("held_out")).join(reviews, "review_id").collect()
     hits = sum(row.predicted_duplicate and row.is_duplicate for row in held_out)
     f1 = 2 * hits / sum(row.predicted_duplicate + row.is_duplicate for row in held_out)
     assert f1 >= 0.8
-    assert read_report(tmp_path, "duplicate_model_quality")["quality"][0]["f1"] == f1
-    assert LogisticRegressionModel.load(str(next(tmp_path.glob("runs/*/duplicate_model")))).numClasses == 2
+    assert read_report(tmp_path, "duplicate_model_quality")[0]["f1"] == f1
+    assert LogisticRegressionModel.load(f"{tmp_path}/duplicate_model").numClasses == 2
 
 
 def test_evidence_does_not_depend_on_the_order_of_the_pair(spark, odd_tables):
-    pairs, records = read_table(spark, odd_tables, "match_reviews"), cleaned_fields(spark, odd_tables)
-    swapped = pairs.selectExpr("review_id", "right_record_id AS left_record_id", "left_record_id AS right_record_id")
-    evidence = [
-        duplicate_model.pair_evidence(p, records, "review_id").select("review_id", "evidence") for p in (pairs, swapped)
-    ]
+    pairs = spark.read.parquet(f"{odd_tables}/match_reviews.parquet")
+    records = clean_records(spark.read.parquet(f"{odd_tables}/company_records.parquet"), keep_nameless=True)
+    swapped = pairs.withColumns(
+        {"left_record_id": F.col("right_record_id"), "right_record_id": F.col("left_record_id")}
+    )
+    evidence = [learning.pair_evidence(some, records).select("review_id", "evidence") for some in (pairs, swapped)]
     assert_same_rows(*evidence)
 
 
 def test_keywords_recover_those_that_were_hidden(spark, large_tables):
-    records = cleaned_records(spark, large_tables)
+    records = clean_company_records(spark, large_tables)
     hidden = F.col("record_id") % 5 == 0
-    picked, _ = missing_keywords(records.withColumn("keywords", F.when(hidden, F.array()).otherwise(F.col("keywords"))))
+    without_hidden = records.withColumn("keywords", F.when(hidden, F.array()).otherwise(F.col("keywords")))
+    picked, _ = learning.missing_keywords(without_hidden)
     rows = picked.withColumnRenamed("keywords", "picked").join(records.where(hidden), "record_id").collect()
     findable = [
         keyword.lower() in row.picked
@@ -75,6 +74,6 @@ def test_keywords_recover_those_that_were_hidden(spark, large_tables):
 
 def test_keywords_go_only_to_records_without_any(spark, odd_tables):
     picked = learning.learned_keyword_extraction(spark, odd_tables)
-    assert picked.join(cleaned_records(spark, odd_tables).where("size(keywords) > 0"), "record_id").isEmpty()
-    sizes = [len(set(row.keywords)) for row in picked.where("record_id > 10000").collect()]
+    assert picked.join(clean_company_records(spark, odd_tables).where(F.size("keywords") > 0), "record_id").isEmpty()
+    sizes = [len(set(row.keywords)) for row in picked.where(F.col("record_id") > 10000).collect()]
     assert max(sizes) <= 10 and sum(size >= 5 for size in sizes) >= 0.9 * len(sizes) > 0

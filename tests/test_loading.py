@@ -1,36 +1,31 @@
-"""Loads commit all or nothing, can be repeated and restarted, and account for every row."""
+"""Loads leave the stored tables alone, can be repeated and restarted, and account for every row."""
 
 import json
 import logging
 from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
-from firmweave.domain import SIZE_BANDS
-from firmweave.functions.scores import STORED_FIELDS
-from firmweave.operators import loading as loading_operators
-from firmweave.operators.upsert import upsert
 from firmweave.plans import analytics, cleaning, direct_loads, direct_loads_sql, etl, extraction, loading, logs, quality
-from firmweave.sources.tables import UnreadableTable, read_table
-from firmweave.sources.warehouse import Warehouse
+from firmweave.sources.schemas import LIST_FIELDS, SIZE_BANDS, UnreadableTable
 from tests.support import assert_same_rows, read_report, rows_of, sql_result, write_tables
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    """The tables of jobs that are given ``tmp_path`` as their output folder."""
-    return Warehouse(spark, f"{tmp_path}/tables")
-
-
-@pytest.mark.parametrize(
-    ("updated", "new", "old"), [(["a"], (2, None), (None, 0)), (None, (2, 2), (None, 4)), ([], (1, None), (0, 0))]
-)
+@pytest.mark.parametrize(("updated", "new", "old"), [(["a"], (2, None), (None, 0)), (["a", "b"], (2, 2), (None, 4))])
 def test_upsert_acts_like_one_row_at_a_time(spark, updated, new, old):
-    stored = spark.createDataFrame([("old", 0, 0), ("idle", 0, 0)], "key string, a int, b int")
+    stored = spark.createDataFrame([("old", 0, 0), ("idle", 0, 0)], "uen string, a int, b int")
     rows = [("new", 2, 2, 20), ("new", 1, None, 10), ("old", 3, 3, 1), ("old", None, 4, 2)]
-    result = upsert(stored, spark.createDataFrame(rows, "key string, a int, b int, turn int"), ["key"], "turn", updated)
+    batch = spark.createDataFrame(rows, "uen string, a int, b int, turn int")
+    result, changes = loading.upsert_company_rows(stored, batch, "turn", updated)
     assert sorted(result.collect()) == [("idle", 0, 0), ("new", *new), ("old", *old)]
+    assert changes.get == {"rows_inserted": 1, "rows_updated": 1}
+
+    only_inserted, _ = loading.upsert_company_rows(stored, batch, "turn", updated=[])
+    assert sorted(only_inserted.collect()) == [("idle", 0, 0), ("new", 1, None), ("old", 0, 0)]
 
 
 def test_the_key_audit_tells_copies_from_conflicts(spark, tmp_path):
@@ -39,74 +34,84 @@ def test_the_key_audit_tells_copies_from_conflicts(spark, tmp_path):
     assert ("log_lines", 7, 2, 2, 1) in quality.primary_key_audit(spark, tables).collect()
 
 
-def test_a_failed_write_leaves_all_tables_as_they_were(spark, warehouse):
-    warehouse.commit(replace={"parent": spark.range(3)}, append={"child": spark.range(2)})
-    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
-    with pytest.raises(Exception, match="lost"):
-        warehouse.commit(replace={"parent": spark.range(9)}, append={"child": broken})
-    assert (warehouse.read("parent").count(), warehouse.read("child").count()) == (3, 2)
+def test_a_failed_write_leaves_all_tables_as_they_were(spark, tmp_path, monkeypatch):
+    tables = write_tables(
+        tmp_path / "input",
+        companies=[{"uen": "1", "company_name": "Poor", "data_quality_score": Decimal("0.10")}],
+        company_locations=[{"location_id": 1, "uen": "1"}],
+    )
+    before = {file: file.read_bytes() for file in Path(tables).iterdir()}
+    write = DataFrameWriter.parquet
 
+    def lose_the_locations(writer, path):
+        if "company_locations" in path:
+            raise OSError("lost")
+        write(writer, path)
 
-def test_a_commit_fails_if_another_came_in_between(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction() as draft:
-        draft.write(replace={"table": spark.range(1)})
-        warehouse.commit(replace={"table": spark.range(2)})
-    assert warehouse.read("table").count() == 2
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_the_locations)
+    with pytest.raises(OSError, match="lost"):
+        loading.cascade_delete_companies(spark, tables, tmp_path / "output")
+    assert {file: file.read_bytes() for file in Path(tables).iterdir()} == before
+    assert not (tmp_path / "output/companies.parquet").exists()
 
 
-def test_full_run_writes_everything_and_a_second_run_changes_nothing(spark, small_tables, tmp_path, warehouse):
+def test_a_load_never_writes_over_a_table(spark, tmp_path):
+    tables = write_tables(tmp_path, companies=[{"uen": "1", "company_name": "Kept"}])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        loading.upsert_companies(spark, tables, output_dir=tables)
+    assert spark.read.parquet(f"{tables}/companies.parquet").count() == 1
+
+
+def test_full_run_writes_everything_and_a_second_run_changes_nothing(spark, small_tables, tmp_path):
+    first, second, run_table = tmp_path / "first", tmp_path / "second", f"{tmp_path}/runs.parquet"
     tables = ["companies", "company_social_media", "company_financials", "company_locations", "company_field_sources"]
-    tables += [
-        "company_analytics",
-        "entity_matches",
-        "quarantined_payloads",
-        "quarantined_records",
-        "quarantined_entities",
-    ]
-    etl.full_company_etl(spark, small_tables, tmp_path)
-    first = {table: rows_of(warehouse.read(table)) for table in tables}
-    result = read_report(tmp_path, "result")
-    assert len(first["quarantined_entities"]) == result["counts"]["records_failed"]
-    assert len(result["top_industries"]) == 10 and result["coverage"][0]["total_companies"] == len(first["companies"])
-    assert read_report(tmp_path, "market_study")["sources"]
-    traced = warehouse.read("entity_members").join(warehouse.read("record_origins"), "record_id")
+    tables += ["company_analytics", "entity_matches"]
+    tables += ["quarantined_payloads", "quarantined_records", "quarantined_entities"]
+    etl.full_company_etl(spark, small_tables, first, run_table=run_table)
+    written = {table: rows_of(spark.read.parquet(f"{first}/{table}.parquet")) for table in tables}
+    (result,) = read_report(first, "result")
+    assert len(written["quarantined_entities"]) == result["counts"]["records_failed"]
+    assert len(result["top_industries"]) == 10 and result["coverage"]["total_companies"] == len(written["companies"])
+    assert read_report(first, "market_study")[0]["sources"]
+    members = spark.read.parquet(f"{first}/entity_members.parquet")
+    traced = members.join(spark.read.parquet(f"{first}/record_origins.parquet"), "record_id")
     assert traced.select("feed", "original_id").distinct().count() == result["counts"]["companies_processed"]
 
-    run = etl.etl_run_report(spark, small_tables, tmp_path).first()
+    (run,) = etl.etl_run_report(spark, small_tables, second, tables_dir=first, run_table=run_table).collect()
     for table in tables:
-        assert_same_rows(warehouse.read(table), first[table])
+        assert_same_rows(spark.read.parquet(f"{second}/{table}.parquet"), written[table])
     assert run.records_inserted == 0
     assert run.extraction_rate == run.companies_extracted / max(1, run.processing_time_seconds)
-    runs = warehouse.read("etl_runs").collect()
+    runs = spark.read.parquet(run_table).collect()
     assert len(runs) == 2 and all(json.loads(row.settings) and row.started_at < row.ended_at for row in runs)
 
-    stages = logs.stage_durations(spark, small_tables, log_folder=f"{tmp_path}/logs").collect()
+    stages = logs.stage_durations(spark, first).collect()
     assert {stage.status for stage in stages} == {"completed"}
     assert {"Extraction", "Processing", "Loading", "Analytics"} < {stage.stage for stage in stages}
 
 
-def test_an_unreadable_table_fails_the_run_before_anything_is_written(spark, tmp_path, warehouse):
-    tables = write_tables(tmp_path / "input")
+def test_an_unreadable_table_fails_the_run_before_anything_is_written(spark, tmp_path):
+    tables, output = write_tables(tmp_path / "input"), tmp_path / "output"
     (tmp_path / "input/companies.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(UnreadableTable, match="companies"):
-        etl.full_company_etl(spark, tables, tmp_path)
-    assert not warehouse.snapshot().tables
-    assert "Failed Health Checks" in next(tmp_path.glob("logs/*.log")).read_text()
+        etl.full_company_etl(spark, tables, output)
+    assert [path.name for path in output.iterdir()] == ["log_lines.parquet"]
+    assert logs.stage_durations(spark, output).select("stage", "status").collect() == [("Health Checks", "failed")]
 
 
-def test_loading_again_inserts_nothing_and_ids_stay_unique(spark, odd_tables, tmp_path, warehouse):
-    loading.load_company_tables(spark, odd_tables, tmp_path)
-    again = loading.load_company_tables(spark, odd_tables, tmp_path).collect()
-    assert [row.rows_inserted for row in again] == [0] * 5
+def test_loading_again_inserts_nothing_and_ids_stay_unique(spark, odd_tables, tmp_path):
+    loading.load_company_tables(spark, odd_tables, tmp_path / "first")
+    again = loading.load_company_tables(spark, odd_tables, tmp_path / "second", tables_dir=tmp_path / "first")
+    assert [row.rows_inserted for row in again.collect()] == [0] * 5
     for table in ("company_social_media", "company_financials", "company_locations"):
-        ids = [row[0] for row in warehouse.read(table).collect()]
+        ids = [row[0] for row in spark.read.parquet(f"{tmp_path}/second/{table}.parquet").collect()]
         assert None not in ids and len(set(ids)) == len(ids)
 
 
-def test_every_record_is_either_prepared_or_quarantined_with_a_reason(spark, odd_tables, tmp_path, warehouse):
+def test_every_record_is_either_prepared_or_quarantined_with_a_reason(spark, odd_tables, tmp_path):
     prepared = loading.prepare_company_rows(spark, odd_tables, tmp_path)
-    quarantined = warehouse.read("quarantined_records")
-    everything = read_table(spark, odd_tables, "company_records").select("record_id")
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantined_records.parquet")
+    everything = spark.read.parquet(f"{odd_tables}/company_records.parquet").select("record_id")
     assert_same_rows(prepared.select("record_id").union(quarantined.select("record_id")), everything)
     reasons = {row.reason for row in quarantined.collect()}
     assert {"no valid company name", "revenue out of range", "website too long"} < reasons
@@ -116,49 +121,50 @@ class PowerCut(BaseException):
     """A stop that gives the job no chance to react."""
 
 
-def test_incremental_load_resumes_after_a_failure_and_after_a_stop(spark, tmp_path, warehouse, monkeypatch):
+def test_incremental_load_resumes_after_a_failure_and_after_a_stop(spark, tmp_path, monkeypatch):
     records = [
         {"record_id": 9 - month, "fetched_at": datetime(2025, month, 9), "uen": "2019000001A", "company_name": name}
         for month, name in [(1, "January Name"), (2, "February Name"), (3, None)]
     ]
     tables = write_tables(tmp_path / "input", company_records=records)
-    real_upsert, troubles = loading_operators.upsert_company_rows, [None, OSError("disk full"), None, PowerCut(), None]
+    troubles = [None, OSError("disk full"), None, PowerCut(), None]
 
     def troubled_upsert(*arguments):
         if trouble := troubles.pop(0):
             raise trouble
-        return real_upsert(*arguments)
+        return loading.upsert_company_rows(*arguments)
 
-    def states() -> list[str]:
-        return [run.status for run in direct_loads.monthly_run_log(spark, tables, tmp_path).collect()]
+    def logged(column: str) -> list:
+        return [run[column] for run in direct_loads.monthly_run_log(spark, tmp_path).orderBy("run_month").collect()]
 
-    monkeypatch.setattr(loading_operators, "upsert_company_rows", troubled_upsert)
+    monkeypatch.setattr(direct_loads, "upsert_company_rows", troubled_upsert)
     with pytest.raises(OSError):
         direct_loads.incremental_load_with_restart(spark, tables, tmp_path)
-    assert states() == ["completed", "failed"]
+    assert logged("status") == ["completed", "failed"]
     with pytest.raises(PowerCut):
         direct_loads.incremental_load_with_restart(spark, tables, tmp_path)
-    assert states() == ["completed", "completed", "running"]
+    assert logged("status") == ["completed", "completed", "running"]
 
     runs = direct_loads.incremental_load_with_restart(spark, tables, tmp_path)
     assert_same_rows(runs, sql_result(tables, direct_loads_sql.MONTHLY_RUNS))
-    names = warehouse.read("companies").select("company_name", "company_name_normalized").collect()
-    assert names == [("February Name", "january name")]
-    assert warehouse.read("quarantined_monthly_records").count() == 1
+    companies = spark.read.parquet(f"{logged('folder')[-1]}/companies.parquet")
+    assert companies.select("company_name", "company_name_normalized").collect() == [("February Name", "january name")]
+    assert spark.read.parquet(*[f"{folder}/quarantined_records.parquet" for folder in logged("folder")]).count() == 1
+    assert_same_rows(direct_loads.incremental_load_with_restart(spark, tables, tmp_path), runs)
 
 
 def test_deleting_again_removes_nothing(spark, small_tables, tmp_path):
     assert all(row.rows_deleted for row in loading.cascade_delete_companies(spark, small_tables, tmp_path).collect())
-    again = loading.cascade_delete_companies(spark, small_tables, tmp_path)
+    again = loading.cascade_delete_companies(spark, tmp_path)
     assert not any(row.rows_deleted for row in again.collect())
 
 
-def test_extraction_accounts_for_every_payload(spark, odd_tables, tmp_path, warehouse):
+def test_extraction_accounts_for_every_payload(spark, odd_tables, tmp_path):
     extracted = extraction.extract_all_sources(spark, odd_tables, tmp_path).count()
-    delivered = read_table(spark, odd_tables, "source_payloads").distinct().count()
-    assert extracted + warehouse.read("quarantined_payloads").count() == delivered
-    assert sum(feed["records"] for feed in read_report(tmp_path, "extraction")["feeds"]) == extracted
-    assert spark.read.json(f"{tmp_path}/runs/*/extracted_companies_json").count() == extracted
+    delivered = spark.read.parquet(f"{odd_tables}/source_payloads.parquet").distinct().count()
+    assert extracted + spark.read.parquet(f"{tmp_path}/quarantined_payloads.parquet").count() == delivered
+    assert sum(feed["records"] for feed in read_report(tmp_path, "records_per_feed")) == extracted
+    assert spark.read.json(f"{tmp_path}/extracted_companies.json").count() == extracted
 
 
 def test_unknown_sources_are_warned_about(spark, small_tables, caplog):
@@ -169,23 +175,28 @@ def test_unknown_sources_are_warned_about(spark, small_tables, caplog):
 
 def test_the_stored_score_is_callable_from_sql(spark, odd_tables, tmp_path):
     loading.recompute_quality_scores(spark, odd_tables, tmp_path)
-    sql = f"SELECT bool_and(company_quality_score({', '.join(STORED_FIELDS)}) = data_quality_score) FROM companies"
-    assert analytics.query_tables(spark, odd_tables, sql, output_dir=tmp_path).first()[0]
+    arguments = ", ".join([*loading.SCORED_FIELDS, "company_size", *LIST_FIELDS])
+    sql = f"SELECT bool_and(company_quality_score({arguments}) = data_quality_score) FROM companies"
+    assert analytics.query_tables(spark, tmp_path, sql).first()[0]
 
 
 def test_a_sql_parameter_is_only_ever_a_value(spark, small_tables):
-    assert analytics.industry_companies_by_headcount(spark, small_tables, industry="' OR '1' = '1").isEmpty()
+    # An injection attempt, made up for the test.
+    industry = "' OR '1' = '1"
+    assert analytics.industry_companies_by_headcount(spark, small_tables, industry=industry).isEmpty()
+    sql = "SELECT * FROM companies WHERE industry = :industry"
+    assert analytics.query_tables(spark, small_tables, sql, {"industry": industry}).isEmpty()
 
 
-def test_the_quality_log_has_a_row_for_each_failure(spark, odd_tables, tmp_path, warehouse):
+def test_the_quality_log_has_a_row_for_each_failure(spark, odd_tables, tmp_path):
     summary = quality.constraint_audit(spark, odd_tables, tmp_path).collect()
-    logged = dict(warehouse.read("data_quality_log").groupBy("check_type").count().collect())
+    logged = dict(spark.read.parquet(f"{tmp_path}/data_quality_log.parquet").groupBy("check_type").count().collect())
     for check in summary:
         assert json.loads(check.check_details)["failed_rows"] == check.failed_rows == logged.get(check.check_type, 0)
 
 
 def test_imputed_head_counts_fit_their_band(spark, odd_tables):
-    stored = {row["uen"]: row for row in rows_of(read_table(spark, odd_tables, "companies"))}
+    stored = {row["uen"]: row for row in rows_of(spark.read.parquet(f"{odd_tables}/companies.parquet"))}
     for row in cleaning.impute_employee_counts(spark, odd_tables).collect():
         company = stored.pop(row.uen)
         low, high = SIZE_BANDS.get(company["company_size"], (1, 100))

@@ -8,16 +8,14 @@ from statistics import fmean
 import pytest
 
 from firmweave.plans import logs, logs_sql
-from firmweave.sources.tables import read_table
-from firmweave.sources.warehouse import Warehouse
 from tests.odd_rows import odd_rows
 from tests.support import rows_of, sql_result, write_tables
 
 
 def test_every_distinct_line_is_parsed_or_quarantined(spark, odd_tables, tmp_path):
     parsed = logs.ingest_json_logs(spark, odd_tables, tmp_path)
-    broken = Warehouse(spark, f"{tmp_path}/tables").read("quarantined_log_lines")
-    lines = read_table(spark, odd_tables, "log_lines").distinct()
+    broken = spark.read.parquet(f"{tmp_path}/quarantined_log_lines.parquet")
+    lines = spark.read.parquet(f"{odd_tables}/log_lines.parquet").distinct()
     assert parsed.count() + broken.count() == lines.count()
     assert broken.exceptAll(lines).isEmpty()
 

@@ -5,13 +5,12 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from firmweave.operators import name_pairs
-from firmweave.operators.trigram_pairs import similar_companies
-from firmweave.plans import matching, matching_sql
-from firmweave.plans.cleaning import cleaned_records
+from firmweave.plans import matching, matching_sql, similar_names
+from firmweave.plans.cleaning import clean_company_names
 from firmweave.settings import Settings
-from tests.support import frame, plain_score, rows_of, sql_result, write_tables
+from tests.support import plain_score, rows_of, sql_result, write_tables
 
 
 def misspelled_names(seed: int, alphabet: str = "abcdé 😀") -> list[str]:
@@ -56,7 +55,7 @@ def test_similar_names_misses_no_pair(spark, min_score, tile_rows):
     names = misspelled_names(seed=min_score + tile_rows)
     expected = true_pairs(combinations(names, 2), min_score)
     assert len(expected) > 50
-    assert found_pairs(name_pairs.similar_names(names_frame(spark, names), min_score, tile_rows)) == expected
+    assert found_pairs(similar_names.all_similar_names(names_frame(spark, names), min_score, tile_rows)) == expected
 
 
 @pytest.mark.parametrize("tile_rows", [10_000, 40])
@@ -65,7 +64,8 @@ def test_closest_earlier_names_in_a_chain_whose_names_are_all_alike(spark, tile_
     names = [f"noodle house branch {number}" for number in rng.sample(range(3000), 300)] + misspelled_names(seed=7)[::2]
     rng.shuffle(names)
     expected = [match for rank, name in enumerate(names) for match in closest(name, names[:rank])]
-    found = name_pairs.closest_earlier_names(names_frame(spark, names), 85, tile_rows=tile_rows)
+    wanted = names_frame(spark, names).withColumn("wanted", F.lit(True))
+    found = similar_names.closest_earlier_names(wanted, 85, tile_rows=tile_rows)
     assert found_pairs(found) == sorted(expected)
 
 
@@ -74,17 +74,17 @@ def test_closest_names_in_another_table(spark):
         f"the outlet {n}" for n in range(300)
     ]
     wanted, known = names[::2], names[::3]
-    found = name_pairs.closest_names(names_frame(spark, wanted).select("name"), names_frame(spark, known), 85)
+    found = similar_names.closest_names(names_frame(spark, wanted).select("name"), names_frame(spark, known), 85)
     assert found_pairs(found) == sorted(match for name in wanted for match in closest(name, known))
 
 
 def test_approximate_search_finds_nine_in_ten_pairs_and_only_true_ones(spark, medium_tables):
     truth = {tuple(row.values()) for row in rows_of(sql_result(medium_tables, matching_sql.SIMILAR_NAME_PAIRS))}
-    names = cleaned_records(spark, medium_tables).selectExpr("company_name_normalized AS name").distinct()
-    found = found_pairs(name_pairs.nearly_all_similar_names(names, 85, sample_pairs=400))
+    names = clean_company_names(spark, medium_tables).select(F.col("company_name_normalized").alias("name")).distinct()
+    found = found_pairs(similar_names.nearly_all_similar_names(names, 85, sample_pairs=400))
     assert len(set(found)) == len(found) >= 0.9 * len(truth)
     assert set(found) < truth
-    assert found_pairs(name_pairs.nearly_all_similar_names(names.repartition(3), 85, sample_pairs=400)) == found
+    assert found_pairs(similar_names.nearly_all_similar_names(names.repartition(3), 85, sample_pairs=400)) == found
 
 
 def test_approximate_search_turns_complete_where_cheap_signatures_fail(spark):
@@ -92,7 +92,7 @@ def test_approximate_search_turns_complete_where_cheap_signatures_fail(spark):
     rng = random.Random(8)
     ending = " international shipping and trading holdings"
     names = sorted({"".join(rng.choices("abcdefghij", k=7)) + ending for _ in range(60)})
-    found = name_pairs.nearly_all_similar_names(names_frame(spark, names), 85, sample_pairs=30)
+    found = similar_names.nearly_all_similar_names(names_frame(spark, names), 85, sample_pairs=30)
     assert found_pairs(found) == true_pairs(combinations(names, 2), 85)
 
 
@@ -103,7 +103,7 @@ def test_approximate_job_on_odd_names(spark, odd_tables):
 
 
 @pytest.mark.parametrize(("min_percent", "tile_rows"), [(70, 2), (30, 10_000)])
-def test_trigram_search_misses_no_pair(spark, min_percent, tile_rows):
+def test_trigram_search_misses_no_pair(spark, tmp_path, min_percent, tile_rows):
     names = misspelled_names(seed=min_percent, alphabet="abcdefg ") + ["same name"] * 9 + ["name same", "a a", "a b"]
     companies = {f"{number:04d}": name for number, name in enumerate(names)}
     sets = {
@@ -112,8 +112,8 @@ def test_trigram_search_misses_no_pair(spark, min_percent, tile_rows):
         if len(name.strip()) >= 2
     }
     pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
-    stored = frame(spark, "companies", [{"uen": uen, "company_name": name} for uen, name in companies.items()])
-    found = similar_companies(stored, min_percent, tile_rows).collect()
+    stored = write_tables(tmp_path, companies=[{"uen": uen, "company_name": name} for uen, name in companies.items()])
+    found = similar_names.trigram_similar_companies(spark, stored, min_percent, tile_rows).collect()
     assert sorted(map(tuple, found)) == [pair for pair in pairs if pair[2] >= min_percent / 100]
 
 

@@ -5,9 +5,14 @@ import re
 import pytest
 
 from firmweave.plans import analytics, cleaning, crawl, enrichment, logs, market, matching, quality, sites
-from firmweave.sources import workspace
+from firmweave.plans.similar_names import trigram_similar_companies
 
-MAP_ONLY = [cleaning.cleaned_records, cleaning.validate_records, sites.extract_page_facts, analytics.offering_search]
+
+def cleaned_records(spark, data_dir):
+    return cleaning.clean_records(spark.read.parquet(f"{data_dir}/company_records.parquet"))
+
+
+MAP_ONLY = [cleaned_records, cleaning.validate_records, sites.extract_page_facts, analytics.offering_search]
 KEYED = [
     crawl.rate_limit_violations,
     crawl.host_rate_stats,
@@ -17,7 +22,7 @@ KEYED = [
     market.approx_source_overlap,
     market.source_quality_scorecard,
     matching.fuzzy_name_matches,
-    matching.trigram_similar_companies,
+    trigram_similar_companies,
     quality.cross_source_conflicts,
     analytics.sorted_company_directory,
 ]
@@ -52,6 +57,6 @@ def test_screens_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(industry,FinTech\)", plan_of(analytics.screen_companies))
 
 
-def test_working_tables_lie_in_the_shared_folder(spark):
-    files = workspace.materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+def test_working_tables_and_checkpoints_lie_in_the_shared_folder(spark, small_tables):
+    files = [*cleaning.clean_company_records(spark, small_tables).inputFiles(), spark.sparkContext.getCheckpointDir()]
+    assert len(files) > 1 and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -1,4 +1,4 @@
-"""The operators that keep work spread out give the same results as their plain counterparts."""
+"""The algorithms that keep work spread out give the same results as their plain counterparts."""
 
 import random
 
@@ -6,39 +6,42 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmweave.operators import ordering, skew
-from firmweave.operators.components import connected_components
-from tests.support import assert_same_rows
+from firmweave.operators import skew
+from firmweave.plans import extraction
+from firmweave.plans.etl import in_input_order
+from firmweave.plans.matching import connected_components
+from firmweave.plans.similar_names import tiled_join
+from tests.support import assert_same_rows, write_tables
 
 
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key, and another third have none."""
-    return spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    third = F.col("id") % 3
+    return spark.range(60_000).withColumn("key", F.when(third == 0, 7).when(third == 1, F.col("id")))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, skewed, how):
-    table = spark.range(1, 60_000, 2).selectExpr("id AS key", "-id AS value")
+def test_a_salted_join_equals_a_plain_join(spark, skewed, how):
+    table = spark.range(1, 60_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     assert len(skew.hot_keys(skewed, "key")) == 2
-    assert_same_rows(skew.lookup(skewed, table, "key", "id", how), skewed.join(table, "key", how))
+    assert_same_rows(skew.salted_join(skewed, table, "key", how, salt_by="id"), skewed.join(table, "key", how))
 
 
-def test_lookup_spreads_hot_keys_over_the_partitions(spark):
+def test_a_salted_join_spreads_hot_keys_over_the_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(60_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
-    joined = skew.lookup(rows, session.range(100).selectExpr("id AS key", "-id AS value").hint("merge"), "key", "id")
+    rows = session.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")))
+    table = session.range(100).select(F.col("id").alias("key"), (-F.col("id")).alias("value")).hint("merge")
+    joined = skew.salted_join(rows, table, "key", "left", salt_by="id")
     sizes = joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 8 * 1.2
 
 
-def test_tiled_join_emits_each_pair_once(spark):
-    left = spark.range(90).selectExpr("id AS l", "if(id < 60, 0, id) AS key")
-    right = spark.range(80).selectExpr("id AS r", "if(id < 25, 0, id) AS key")
-    assert_same_rows(
-        skew.tiled_join(left, right, "key", ("l", "r"), largest_key=60, tile_rows=10), left.join(right, "key")
-    )
+def test_a_tiled_join_emits_each_pair_once(spark):
+    left = spark.range(90).toDF("l").withColumn("key", F.when(F.col("l") < 60, 0).otherwise(F.col("l")))
+    right = spark.range(80).toDF("r").withColumn("key", F.when(F.col("r") < 25, 0).otherwise(F.col("r")))
+    assert_same_rows(tiled_join(left, right, "key", ("l", "r"), largest_key=60, tile_rows=10), left.join(right, "key"))
 
 
 @pytest.mark.parametrize("max_task_edges", [10**6, 10])
@@ -60,28 +63,32 @@ def test_components_of_chains_stars_and_random_links(spark, max_task_edges):
 def test_positions_run_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(5000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN id % 11 END AS size")
+    number = F.col("id")
+    rows = session.range(5000).withColumn("size", F.when(number % 3 == 0, 1).when(number % 7 > 0, number % 11))
     order = [F.desc_nulls_first("size"), "id"]
-    numbered = ordering.with_position(rows, order).orderBy("position").select("position", "id").collect()
+    numbered = skew.with_position(rows, order).orderBy("position").select("position", "id").collect()
     assert numbered == list(enumerate((row.id for row in rows.orderBy(*order).collect()), 1))
 
 
-@pytest.mark.parametrize("limit", [0, 3, ordering.MAX_HEAP_ROWS + 1, None])
-def test_top_takes_the_leading_rows(spark, limit):
-    found = ordering.top(spark.range(12_000), [F.desc("id")], limit).orderBy("position").collect()
-    assert found == list(enumerate(range(11_999, -1, -1), 1))[:limit]
+@pytest.mark.parametrize("limit", [0, 3, extraction.MAX_TOP_K + 1, None])
+def test_extraction_takes_the_leading_records_whatever_the_maximum(spark, tmp_path, limit):
+    payloads = [{"payload_id": -n, "feed": "registry", "payload": "{}"} for n in range(12_000)]
+    tables = write_tables(tmp_path, source_payloads=payloads)
+    found = extraction.extract_selected_sources(spark, tables, sources=["registry"], max_companies=limit)
+    assert sorted(found.select("position", "payload_id").collect()) == list(enumerate(range(-11_999, 1), 1))[:limit]
 
 
 def test_new_ids_are_unique_and_repeatable(spark):
-    keys = spark.range(50_000).selectExpr("string(id) AS key")
-    numbered = ordering.with_new_ids(keys, "id", ["key"], after=99)
-    assert numbered.selectExpr("count(DISTINCT id)", "min(id) > 99").first() == (50_000, True)
-    assert_same_rows(ordering.with_new_ids(keys.repartition(3), "id", ["key"], after=99), numbered)
+    keys = spark.range(50_000).select(F.col("id").cast("string").alias("key"))
+    numbered = skew.with_new_ids(keys, "id", ["key"], after=99)
+    assert numbered.agg(F.count_distinct("id"), F.min("id") > 99).first() == (50_000, True)
+    assert_same_rows(skew.with_new_ids(keys.repartition(3), "id", ["key"], after=99), numbered)
 
 
 @pytest.mark.parametrize("extreme", [50, 2**63 - 1])
-def test_parts_are_put_in_sequence_whatever_their_ids(spark, extreme):
-    rows = [(1, -extreme, "a"), (1, extreme, "b"), (2, -extreme, "c"), (5, 0, "d"), (5, 7, "e")]
-    sequenced = ordering.in_sequence(spark.createDataFrame(rows, "part int, id bigint, label string"), "part", "id")
-    ids, labels = zip(*sequenced.orderBy("id").collect())
+def test_feeds_and_records_are_put_in_order_whatever_their_ids(spark, extreme):
+    listings = [("registry", -extreme, "a"), ("registry", extreme, "b"), ("category", -extreme, "c")]
+    from_feeds = spark.createDataFrame(listings, "feed string, payload_id bigint, label string")
+    raw = spark.createDataFrame([(0, "d"), (7, "e")], "record_id bigint, label string")
+    ids, labels = zip(*in_input_order(from_feeds, raw).select("record_id", "label").orderBy("record_id").collect())
     assert "".join(labels) == "abcde" and len(set(ids)) == 5

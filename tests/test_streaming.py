@@ -1,77 +1,101 @@
 """The streams give the same tables however their input is ordered, cut and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from firmweave.plans import loading_sql, streams, streams_sql
-from firmweave.sources.filesystem import Location
-from firmweave.sources.warehouse import Warehouse
-from firmweave.streaming import crawl, runtime
+from firmweave.plans import loading_sql
+from firmweave.streaming import live_tables, live_tables_sql
 from tests.support import assert_same_rows, frame, sql_result
 
+# Each job with its input, the last table that one of its batches writes, and the SQL of its result.
 STREAMS = {
-    streams.stream_host_health: ("crawl_requests", streams_sql.HOST_HEALTH),
-    streams.stream_adaptive_rate: ("crawl_requests", streams_sql.CURRENT_RATES),
-    streams.stream_first_seen_companies: ("source_payloads", streams_sql.FIRST_SEEN_COMPANIES),
-    streams.stream_company_upsert: ("company_records", loading_sql.UPSERTED_COMPANIES),
+    live_tables.stream_host_health: ("crawl_requests", "host_health", live_tables_sql.HOST_HEALTH),
+    live_tables.stream_adaptive_rate: ("crawl_requests", "host_rates", live_tables_sql.CURRENT_RATES),
+    live_tables.stream_first_seen_companies: (
+        "source_payloads",
+        "first_seen_companies",
+        live_tables_sql.FIRST_SEEN_COMPANIES,
+    ),
+    live_tables.stream_company_upsert: ("company_records", "committed_batches", loading_sql.UPSERTED_COMPANIES),
 }
 
 
+def stop_after_writing(patch: pytest.MonkeyPatch, table: str) -> None:
+    write = DataFrameWriter.parquet
+
+    def write_and_stop(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if path.endswith(f"/{table}.parquet") and any(pq.read_metadata(f).num_rows for f in Path(path).glob("part-*")):
+            raise OSError("stopped")
+
+    patch.setattr(DataFrameWriter, "parquet", write_and_stop)
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_input_with_a_stop_and_a_late_delivery(spark, odd_tables, tmp_path, monkeypatch, job):
-    table, sql = STREAMS[job]
+    table, last_written, sql = STREAMS[job]
     rows = pq.read_table(f"{odd_tables}/{table}.parquet")
     order = random.Random(4).sample(range(rows.num_rows), rows.num_rows)
     inbox = tmp_path / f"input/{table}.parquet"
     inbox.mkdir(parents=True)
     (inbox.parent / "companies.parquet").write_bytes(Path(odd_tables, "companies.parquet").read_bytes())
-    monkeypatch.setattr(runtime, "MAX_INCREMENTS", 2)
 
     def deliver(part: int) -> None:
         pq.write_table(rows.take(order[part::3]), inbox / f"{part}.parquet")
 
-    def publish_and_stop(location: Location, text: str) -> None:
-        """The worst moment for a stop: the batch is in the table, but the stream has not noted that yet."""
-        publish(location, text)
-        if '"marks": {}' not in text:
-            raise OSError("stopped")
-
     deliver(0)
     deliver(1)
-    publish = Location.publish_text
+    # The worst moment for a stop: the batch is in the table, but the stream has not noted that yet.
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Location, "publish_text", publish_and_stop)
+        stop_after_writing(patch, last_written)
         job(spark, str(inbox.parent), tmp_path, files_per_batch=1)
     deliver(2)
     assert_same_rows(job(spark, str(inbox.parent), tmp_path, files_per_batch=1), sql_result(odd_tables, sql))
 
-    if job is streams.stream_company_upsert:
-        quarantined = Warehouse(spark, f"{tmp_path}/tables").read("quarantined_live_records").count()
+    if job is live_tables.stream_company_upsert:
+        quarantined = spark.read.parquet(f"{tmp_path}/quarantined_records.parquet").count()
         assert quarantined == rows.num_rows - sql_result(odd_tables, loading_sql.COMPANY_ROWS).num_rows
-    if job is streams.stream_first_seen_companies:
-        problems = spark.read.parquet(f"{tmp_path}/tables/quarantined_live_payloads").select("problem").distinct()
+    if job is live_tables.stream_first_seen_companies:
+        problems = spark.read.parquet(f"{tmp_path}/quarantined_payloads.parquet").select("problem").distinct()
         assert problems.collect() == [("malformed payload",)]
 
 
+def test_a_batch_of_companies_is_not_seen_before_it_is_committed(spark, small_tables, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        stop_after_writing(patch, "company_changes")
+        live_tables.stream_company_upsert(spark, small_tables, tmp_path)
+    stored = spark.read.parquet(f"{small_tables}/companies.parquet")
+    assert_same_rows(live_tables.live_companies(spark, small_tables, tmp_path), stored)
+
+    resumed = live_tables.stream_company_upsert(spark, small_tables, tmp_path)
+    assert_same_rows(resumed, sql_result(small_tables, loading_sql.UPSERTED_COMPANIES))
+    assert spark.read.parquet(f"{tmp_path}/committed_batches.parquet").distinct().count() > 1
+
+
 def test_a_running_stream_with_a_horizon_forgets_what_lies_beyond_it(spark, tmp_path):
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / "crawl_requests.parquet"
     inbox.mkdir()
-    warehouse = Warehouse(spark, f"{tmp_path}/tables")
-    requests = runtime.read_stream(spark, str(inbox), "crawl_requests")
-    query = crawl.watch_host_health(requests, warehouse, every="100 milliseconds", horizon="2 days")
-    try:
-        for number, days in enumerate([[1, 9], [9], [1, 8]]):
-            rows = [
-                {"request_id": 10 * number + day, "host": "a", "requested_at": datetime(2025, 6, day)} for day in days
-            ]
-            frame(spark, "crawl_requests", rows).coalesce(1).write.mode("append").parquet(str(inbox))
-            query.processAllAvailable()
-        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 3]
-    finally:
-        query.stop()
-    health = crawl.HOST_HEALTH.read(warehouse.snapshot()).collect()
-    assert {row.minute_start.day: row.requests for row in health} == {1: 1, 8: 1, 9: 2}
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live_tables.stream_host_health, spark, tmp_path, every="100 milliseconds", horizon="2 days")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for number, days in enumerate([[1, 9], [9], [1, 8]]):
+                rows = [
+                    {"request_id": 10 * number + day, "host": "a", "requested_at": datetime(2025, 6, day)}
+                    for day in days
+                ]
+                frame(spark, "crawl_requests", rows).coalesce(1).write.mode("append").parquet(str(inbox))
+                query.processAllAvailable()
+            assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 3]
+        finally:
+            query.stop()
+    assert {row.minute_start.day: row.requests for row in job.result().collect()} == {1: 1, 8: 1, 9: 2}
