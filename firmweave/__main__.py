@@ -114,7 +114,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     full = command("full", etl.full_company_etl, "extract, clean, merge, enrich, load and refresh the analytics")
     full.add_argument("--skip-market-study", action="store_true", help="leave out the study of the sources")
-    full.add_argument("--run-table", help="table that all runs append their row to")
+    full.add_argument("--history-dir", help="folder of the run table; the run starts from the last one completed")
     process = command("process", etl.process_and_enrich, "only clean, merge and enrich the raw records")
     for options in (full, process):
         options.add_argument("--skip-llm", action="store_true", help="don't fill gaps from model replies")

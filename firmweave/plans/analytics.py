@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from firmweave.plans.cleaning import URL_DOMAIN
 from firmweave.plans.loading import CREATE_SCORE_FUNCTION
 from firmweave.settings import default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
+from firmweave.sources.schemas import tables_in
 
 
 class ListSearch(NamedTuple):
@@ -35,9 +35,6 @@ OFFERING_SEARCHES = {
 WORD_SEARCHES = ("noodle house", "Labs DATA", "café pte")
 TRIGRAM_SEARCHES = ("Zumbrello Kavy noodle", "precison pte ltd", "secretarial private limited")
 
-# The tables that SQL can name, as far as they exist: the inputs, and what a full run adds.
-QUERYABLE_TABLES = (*schemas.TABLES, "company_field_sources", "company_analytics", "entity_matches", "etl_runs")
-
 
 # Summaries
 
@@ -162,12 +159,9 @@ def query_tables(
     spark: SparkSession, data_dir: str, sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Run SQL over the tables in the folder. ``:name`` markers are bound as values and never become SQL text."""
-    for table in QUERYABLE_TABLES:
-        try:
+    for table in tables_in(spark, data_dir):
+        if table in sql.lower():
             spark.read.parquet(f"{data_dir}/{table}.parquet").createOrReplaceTempView(table)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
     spark.sql(CREATE_SCORE_FUNCTION)
     return spark.sql(sql, args=dict(parameters or {}))
 

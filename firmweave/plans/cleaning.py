@@ -157,8 +157,8 @@ def clean_website(url: Column) -> Column:
 def clean_social_link(url: Column, hosts: Sequence[str]) -> Column:
     """The link with a scheme if its whole authority is one of the hosts, else null."""
     link = F.regexp_replace(F.btrim(url, F.lit(WHITE_SPACE)), MISSING_SCHEME, "https://")
-    allowed = "|".join(re.escape(host) for host in hosts)
-    return F.regexp_substr(link, F.lit(rf"(?s)\Ahttps?://(?i:{allowed})(?:[/?#].*)?\z"))
+    authority = F.lower(F.regexp_extract(link, r"\Ahttps?://([^/?#]*)", 1))
+    return F.when(authority.isin(*hosts), link)
 
 
 def clean_email(email: Column) -> Column:

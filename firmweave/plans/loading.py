@@ -11,16 +11,15 @@ from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.operators.skew import salted_join, with_new_ids
 from firmweave.plans.cleaning import NAMELESS, clean_records
-from firmweave.plans.market import with_source_id
+from firmweave.plans.market import sources_of_texts
 from firmweave.settings import DEFAULTS, Settings, default_output_dir
 from firmweave.sources import schemas
-from firmweave.sources.schemas import LIST_FIELDS, MONEY_TYPE, SCORE_TYPE, SOCIAL_FIELDS, UNKNOWN_SIZE
+from firmweave.sources.schemas import LIST_FIELDS, MONEY_TYPE, SCORE_TYPE, SOCIAL_FIELDS, UNKNOWN_SIZE, tables_in
 
 STAND_IN_YEAR = 2020
 # The columns that a load overwrites in a known company. The others keep the value that they were inserted with.
@@ -386,22 +385,21 @@ def field_lineage(
 
 def stored_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lineage table, which is empty until a first load has written it."""
-    try:
-        return spark.read.schema(schemas.FIELD_SOURCES).parquet(f"{tables_dir}/company_field_sources.parquet")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.read.schema(schemas.FIELD_SOURCES).parquet().limit(0)
+    if "company_field_sources" not in tables_in(spark, tables_dir):
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return spark.createDataFrame([], schemas.FIELD_SOURCES).limit(0)
+    return spark.read.schema(schemas.FIELD_SOURCES).parquet(f"{tables_dir}/company_field_sources.parquet")
 
 
 def field_sources(rows: DataFrame, sources: DataFrame, run_time: datetime) -> DataFrame:
     """The distinct catalogued sources that supplied each traced field of each company."""
     filled = F.array_compact(F.array(*[F.when(F.col(name) != "", name) for name in TRACED_FIELDS]))
     own_source = F.coalesce("source_of_data", F.lit(UNKNOWN_SOURCE))
-    delivered = rows.select("uen", own_source.alias("source_of_data"), filled.alias("fields"))
-    modelled = rows.where(F.size("keywords") > 0).select("uen", F.lit(MODEL_SOURCE), F.lit(["keywords"]))
+    delivered = rows.select("record_id", "uen", own_source.alias("source_of_data"), filled.alias("fields"))
+    modelled = rows.where(F.size("keywords") > 0).select("record_id", "uen", F.lit(MODEL_SOURCE), F.lit(["keywords"]))
+    credited = delivered.union(modelled)
     return (
-        with_source_id(delivered.union(modelled), sources)
+        salted_join(credited, sources_of_texts(credited, sources), "source_of_data", "inner", salt_by="record_id")
         .select("uen", F.explode("fields").alias("field_name"), "source_id")
         .distinct()
         .withColumn("confidence_score", F.lit(LINEAGE_CONFIDENCE).cast(SCORE_TYPE))
@@ -511,19 +509,19 @@ def cascade_delete_companies(
     lineage.write.parquet(f"{output_dir}/company_field_sources.parquet")
     companies.where(score.isNull() | (score >= settings.min_quality)).write.parquet(f"{output_dir}/companies.parquet")
 
-    sides = []
+    counts = []
     for table, before in {"companies": companies, **children}.items():
         after = spark.read.schema(before.schema).parquet(f"{output_dir}/{table}.parquet")
-        sides.append(before.select(F.lit(table).alias("table_name"), F.lit(False).alias("is_after")))
-        sides.append(after.select(F.lit(table), F.lit(True)))
-    rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
+        counts.append(before.select(F.lit(table), F.count("*"), F.lit(0)))
+        counts.append(after.select(F.lit(table), F.lit(0), F.count("*")))
     return (
-        reduce(DataFrame.union, sides)
+        reduce(DataFrame.union, counts)
+        .toDF("table_name", "before", "after")
         .groupBy("table_name")
         .agg(
-            rows_before.alias("rows_before"),
-            (rows_before - rows_after).alias("rows_deleted"),
-            rows_after.alias("rows_after"),
+            F.sum("before").alias("rows_before"),
+            (F.sum("before") - F.sum("after")).alias("rows_deleted"),
+            F.sum("after").alias("rows_after"),
         )
     )
 
@@ -548,12 +546,17 @@ def export_and_bulk_append(spark: SparkSession, data_dir: str, output_dir: str |
     companies.write.options(**JSON_OPTIONS, ignoreNullFields=False).json(f"{output_dir}/companies.json")
 
     from_csv = (
-        spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
-        .csv(f"{output_dir}/companies.csv", flat.schema)
+        spark.read.schema(flat.schema)
+        .options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
+        .csv(f"{output_dir}/companies.csv")
         .withColumns({name: F.from_json(name, "array<string>", {"mode": "FAILFAST"}) for name in LIST_FIELDS})
         .withColumns({name: F.regexp_replace(name, r"\A\\(?=\\+N\z)", "") for name in texts})
     )
-    from_json = spark.read.json(f"{output_dir}/companies.json", companies.schema, mode="FAILFAST", **JSON_OPTIONS)
+    from_json = (
+        spark.read.schema(companies.schema)
+        .options(**JSON_OPTIONS, mode="FAILFAST")
+        .json(f"{output_dir}/companies.json")
+    )
     for file_format, rows in (("csv", from_csv), ("json", from_json)):
         imported = rows.select(F.lit(file_format).alias("file_format"), "*")
         imported.write.mode("append").parquet(f"{output_dir}/imported_companies.parquet")

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class SocialHosts:
-    """The hosts that count as each platform, its main domain first."""
+    """The hosts that count as each platform, in lower case, its main domain first."""
 
     linkedin: tuple[str, ...] = ("linkedin.example", "www.linkedin.example")
     facebook: tuple[str, ...] = ("facebook.example", "www.facebook.example", "fb.example")

@@ -139,6 +139,13 @@ class UnreadableTable(Exception):
     """A table is missing, damaged or lacks a column."""
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the tables in a folder, on whatever file system the path names."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*.parquet")
+    matches = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [match.getPath().getName().removesuffix(".parquet") for match in matches]
+
+
 def check_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> None:
     """Fail, naming the table, unless each one can be opened and has its declared columns.
 

@@ -63,11 +63,11 @@ def test_a_load_never_writes_over_a_table(spark, tmp_path):
 
 
 def test_full_run_writes_everything_and_a_second_run_changes_nothing(spark, small_tables, tmp_path):
-    first, second, run_table = tmp_path / "first", tmp_path / "second", f"{tmp_path}/runs.parquet"
+    first, second = tmp_path / "first", tmp_path / "second"
     tables = ["companies", "company_social_media", "company_financials", "company_locations", "company_field_sources"]
     tables += ["company_analytics", "entity_matches"]
     tables += ["quarantined_payloads", "quarantined_records", "quarantined_entities"]
-    etl.full_company_etl(spark, small_tables, first, run_table=run_table)
+    etl.full_company_etl(spark, small_tables, first, history_dir=tmp_path)
     written = {table: rows_of(spark.read.parquet(f"{first}/{table}.parquet")) for table in tables}
     (result,) = read_report(first, "result")
     assert len(written["quarantined_entities"]) == result["counts"]["records_failed"]
@@ -77,12 +77,12 @@ def test_full_run_writes_everything_and_a_second_run_changes_nothing(spark, smal
     traced = members.join(spark.read.parquet(f"{first}/record_origins.parquet"), "record_id")
     assert traced.select("feed", "original_id").distinct().count() == result["counts"]["companies_processed"]
 
-    (run,) = etl.etl_run_report(spark, small_tables, second, tables_dir=first, run_table=run_table).collect()
+    (run,) = etl.etl_run_report(spark, small_tables, second, history_dir=tmp_path).collect()
     for table in tables:
         assert_same_rows(spark.read.parquet(f"{second}/{table}.parquet"), written[table])
     assert run.records_inserted == 0
     assert run.extraction_rate == run.companies_extracted / max(1, run.processing_time_seconds)
-    runs = spark.read.parquet(run_table).collect()
+    runs = spark.read.parquet(f"{tmp_path}/etl_runs.parquet").collect()
     assert len(runs) == 2 and all(json.loads(row.settings) and row.started_at < row.ended_at for row in runs)
 
     stages = logs.stage_durations(spark, first).collect()
