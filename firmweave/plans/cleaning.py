@@ -4,8 +4,10 @@ Every cleaner is a built-in Spark expression, so cleaning is one pass without a
 be used becomes null; none raises an error.
 """
 
+import json
 import re
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,16 +290,17 @@ def closest_label(text: Column, labels: Sequence[str], min_score: int) -> Column
     to the earlier label. The subsequence comes from the bit-parallel recurrence of Crochemore, Iliopoulos, Pinzon and
     Reid (2001). It needs one bit per character of a label, so it fits a bigint and takes no Python in the tasks.
     """
-    options = []
+    described = []
     for place, label in enumerate(labels):
         comparable = re.sub(r"\W", " ", label.lower()).strip()
         if len(comparable) >= 64:
             raise ValueError(f"A label must be shorter than 64 characters: {label!r}")
         # For each character of the label, the bits of the places where it stands.
         masks = {own: sum(1 << at for at, other in enumerate(comparable) if other == own) for own in comparable}
-        mask_map = F.str_to_map(F.lit(",".join(f"{character}:{mask}" for character, mask in masks.items())))
-        options.append(F.struct(F.lit(-place), F.lit(label), F.lit(len(comparable)), mask_map))
-    options = F.array(*options).cast("array<struct<precedence:int,label:string,length:int,masks:map<string,bigint>>>")
+        described.append({"precedence": -place, "label": label, "length": len(comparable), "masks": masks})
+    options = F.from_json(
+        F.lit(json.dumps(described)), "array<struct<precedence:int,label:string,length:int,masks:map<string,bigint>>>"
+    )
 
     def scored(option: Column, characters: Column) -> Column:
         def step(unmatched: Column, character: Column) -> Column:
@@ -339,30 +342,8 @@ def clean_records(raw: DataFrame, settings: Settings = DEFAULTS, keep_nameless:
     """
     if not keep_nameless:
         raw = raw.where(is_name(F.col("company_name")))
-    cleaned = raw.withColumns(
-        {
-            "uen": clean_uen(F.col("uen"), settings.uen_digits),
-            "company_name": clean_name(F.col("company_name")),
-            "website": clean_website(F.col("website")),
-            "industry": normalize_industry(F.col("industry")),
-            "company_size": normalize_size(F.col("company_size"), settings.strip_thousands),
-            "number_of_employees": clean_head_count(F.col("number_of_employees"), settings.strip_thousands),
-            "revenue": clean_revenue(F.col("revenue")),
-            "founding_year": clean_founding_year(F.col("founding_year"), settings.run_time.year),
-            "contact_email": clean_email(F.col("contact_email")),
-            "contact_phone": clean_phone(F.col("contact_phone")),
-            "linkedin": clean_social_link(F.col("linkedin"), settings.social_hosts.linkedin),
-            "facebook": clean_social_link(F.col("facebook"), settings.social_hosts.facebook),
-            "instagram": clean_social_link(F.col("instagram"), settings.social_hosts.instagram),
-            "keywords": clean_list(F.col("keywords")),
-            "products_offered": clean_list(F.col("products_offered")),
-            "services_offered": clean_list(F.col("services_offered")),
-            "hq_country": F.coalesce("hq_country", F.lit(HOME_COUNTRY)),
-            "no_of_locations": F.coalesce("no_of_locations", F.lit(1)),
-        }
-    )
     after_name = raw.columns.index("company_name") + 1
-    return cleaned.select(
+    return raw.withColumns(_cleaned_fields(settings)).select(
         *raw.columns[:after_name],
         normalize_name(F.col("company_name")).alias("company_name_normalized"),
         *raw.columns[after_name:],
@@ -370,6 +351,31 @@ def clean_records(raw: DataFrame, settings: Settings = DEFAULTS, keep_nameless:
     )
 
 
+@cache
+def _cleaned_fields(settings: Settings) -> dict[str, Column]:
+    """The cleaned value of each field. Building these takes a thousand calls into the JVM, so they are kept."""
+    return {
+        "uen": clean_uen(F.col("uen"), settings.uen_digits),
+        "company_name": clean_name(F.col("company_name")),
+        "website": clean_website(F.col("website")),
+        "industry": normalize_industry(F.col("industry")),
+        "company_size": normalize_size(F.col("company_size"), settings.strip_thousands),
+        "number_of_employees": clean_head_count(F.col("number_of_employees"), settings.strip_thousands),
+        "revenue": clean_revenue(F.col("revenue")),
+        "founding_year": clean_founding_year(F.col("founding_year"), settings.run_time.year),
+        "contact_email": clean_email(F.col("contact_email")),
+        "contact_phone": clean_phone(F.col("contact_phone")),
+        "linkedin": clean_social_link(F.col("linkedin"), settings.social_hosts.linkedin),
+        "facebook": clean_social_link(F.col("facebook"), settings.social_hosts.facebook),
+        "instagram": clean_social_link(F.col("instagram"), settings.social_hosts.instagram),
+        "keywords": clean_list(F.col("keywords")),
+        "products_offered": clean_list(F.col("products_offered")),
+        "services_offered": clean_list(F.col("services_offered")),
+        "hq_country": F.coalesce("hq_country", F.lit(HOME_COUNTRY)),
+        "no_of_locations": F.coalesce("no_of_locations", F.lit(1)),
+    }
+
+
 def record_score() -> Column:
     """How complete a cleaned record is, from 0 to 1 in two decimals. The four core fields count double."""
     core = [F.col(name).isNotNull() for name in ("uen", "company_name", "website", "industry")]

@@ -51,6 +51,7 @@ def simple_company_load(
     check_tables(spark, data_dir, ["company_records"])
     stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    raw = raw.drop(*schemas.SITE_TEXTS)
 
     white_space, whole_number = F.lit(WHITE_SPACE), F.lit(r"\A[+-]?[0-9]+\z")
     website = F.col("website")
@@ -196,6 +197,7 @@ def incremental_load_with_restart(
     """
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    raw = raw.drop(*schemas.SITE_TEXTS)
 
     # The log has a few entries per month. Appending no rows creates it on the first start.
     log_path = f"{output_dir}/monthly_runs.parquet"

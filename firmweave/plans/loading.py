@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from firmweave.operators.skew import salted_join, with_new_ids
 from firmweave.plans.cleaning import NAMELESS, clean_records
 from firmweave.plans.market import sources_of_texts
-from firmweave.settings import DEFAULTS, Settings, default_output_dir
+from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
 from firmweave.sources.schemas import LIST_FIELDS, MONEY_TYPE, SCORE_TYPE, SOCIAL_FIELDS, UNKNOWN_SIZE, tables_in
 
@@ -95,6 +95,7 @@ def prepare_company_rows(
     """The records in the shape of the company table; those that it can't hold go to quarantine with the reason."""
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    raw = raw.drop(*schemas.SITE_TEXTS)
 
     # A rejected row carries the record as it was delivered, so that one cleaning pass serves both outputs.
     cleaned = clean_records(raw.withColumn("delivered", F.struct("*")), settings, keep_nameless=True)
@@ -112,7 +113,8 @@ def company_rows(cleaned: DataFrame, run_time: datetime, keep: Sequence[str] = (
     """Cleaned records in the company table's columns and types. One that the table can't hold has a ``reason``.
 
     A record without a registration number gets a repeatable stand-in: its founding year, six digits from its name
-    and a T. The columns in ``keep`` pass through.
+    and a T. The columns in ``keep`` pass through. Write or checkpoint the result before filtering on ``reason``, or
+    Spark cleans the fields a second time for the filter.
     """
     year = F.coalesce("founding_year", F.lit(STAND_IN_YEAR))
     serial = F.conv(F.substring(F.md5("company_name"), 1, 8), 16, 10).cast("bigint") % 1_000_000
@@ -241,9 +243,15 @@ def upsert_social_media(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Upsert the records' profile links. Returns the new table, with a ``stored_id`` for the rows it had before."""
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     stored = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(f"{tables_dir or data_dir}/company_social_media.parquet")
-    batch = social_media_batch(prepare_company_rows(spark, data_dir, output_dir, settings), settings.run_time)
+
+    rows = company_rows(clean_records(raw, settings), settings.run_time)
+    rows = rows.select("record_id", "uen", *SOCIAL_FIELDS, "reason").checkpoint()
+    accepted = rows.where(F.col("reason").isNull())
+    batch = social_media_batch(accepted, settings.run_time)
 
     last_id = stored.agg(F.max("social_id")).first()[0] or 0
     social_media = upsert_child_rows(stored, batch, UPDATED_SOCIAL_COLUMNS, last_id)
@@ -262,9 +270,15 @@ def upsert_financials(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Upsert the records' revenue. Returns the new table's main columns, with a ``stored_id`` for its former rows."""
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     stored = spark.read.schema(schemas.FINANCIALS).parquet(f"{tables_dir or data_dir}/company_financials.parquet")
-    batch = financials_batch(prepare_company_rows(spark, data_dir, output_dir, settings), settings.run_time)
+
+    rows = company_rows(clean_records(raw, settings), settings.run_time)
+    rows = rows.select("record_id", "uen", "revenue", "stock_exchange_code", "is_it_delisted", "reason").checkpoint()
+    accepted = rows.where(F.col("reason").isNull())
+    batch = financials_batch(accepted, settings.run_time)
 
     last_id = stored.agg(F.max("financial_id")).first()[0] or 0
     financials = upsert_child_rows(stored, batch, UPDATED_FINANCIAL_COLUMNS, last_id)
@@ -337,12 +351,17 @@ def insert_headquarters(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Give each loaded company a headquarters row unless it has one, and report how many. Returns the new rows."""
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     stored = spark.read.schema(schemas.LOCATIONS).parquet(f"{tables_dir or data_dir}/company_locations.parquet")
-    rows = prepare_company_rows(spark, data_dir, output_dir, settings)
+
+    rows = company_rows(clean_records(raw, settings), settings.run_time)
+    rows = rows.select("uen", "reason").checkpoint()
+    accepted = rows.where(F.col("reason").isNull())
 
     last_id = stored.agg(F.max("location_id")).first()[0] or 0
-    new_rows = missing_headquarters(stored, rows, settings.run_time, last_id)
+    new_rows = missing_headquarters(stored, accepted, settings.run_time, last_id)
     stored.unionByName(new_rows, allowMissingColumns=True).write.parquet(f"{output_dir}/company_locations.parquet")
 
     inserted = spark.read.parquet(f"{output_dir}/company_locations.parquet").where(F.col("location_id") > last_id)
@@ -373,12 +392,17 @@ def field_lineage(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Add which source supplied each key field of each company to the lineage table, and return that table."""
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
     stored = stored_lineage(spark, tables_dir or data_dir)
-    rows = prepare_company_rows(spark, data_dir, output_dir, settings)
 
-    new_rows = field_sources(rows, sources, settings.run_time).join(stored, LINEAGE_KEYS, "left_anti")
+    rows = company_rows(clean_records(raw, settings), settings.run_time)
+    rows = rows.select("record_id", "uen", "source_of_data", *TRACED_FIELDS, "keywords", "reason").checkpoint()
+    accepted = rows.where(F.col("reason").isNull())
+
+    new_rows = field_sources(accepted, sources, settings.run_time).join(stored, LINEAGE_KEYS, "left_anti")
     stored.unionByName(new_rows).write.parquet(f"{output_dir}/company_field_sources.parquet")
     return spark.read.parquet(f"{output_dir}/company_field_sources.parquet")
 

@@ -133,6 +133,8 @@ HOME_CURRENCY = "SGD"
 
 LIST_FIELDS = ("keywords", "products_offered", "services_offered")
 SOCIAL_FIELDS = ("linkedin", "facebook", "instagram")
+# The free text from a company's site. It is most of a record's bytes, and no stored table holds it.
+SITE_TEXTS = ("description", "website_content", "about_content", "team_content", "products_content", "contact_content")
 
 
 class UnreadableTable(Exception):

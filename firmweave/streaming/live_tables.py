@@ -219,8 +219,8 @@ def stream_company_upsert(
     stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
     changes_path, commits_path = f"{output_dir}/company_changes.parquet", f"{output_dir}/committed_batches.parquet"
 
-    # A batch is made of whole files. A backlog that comes as one file is cut up first, so that a stop doesn't lose all
-    # the work on it.
+    # A backlog is taken in at least two batches, so that a stop doesn't lose all the work on it. A batch is made of
+    # whole files, so a table that comes as one file is cut up first.
     inbox = f"{data_dir}/company_records.parquet"
     files = spark.read.schema(schemas.COMPANY_RECORDS).parquet(inbox).inputFiles()
     if len(files) == 1 and files[0].endswith("/company_records.parquet"):
@@ -238,7 +238,13 @@ def stream_company_upsert(
         cutting_query.awaitTermination()
     elif files and not every:
         files_per_batch = min(files_per_batch, math.ceil(len(files) / 2))
-    records = spark.readStream.load(inbox, "parquet", schemas.COMPANY_RECORDS, maxFilesPerTrigger=files_per_batch)
+
+    records = (
+        spark.readStream.schema(schemas.COMPANY_RECORDS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(inbox)
+        .drop(*schemas.SITE_TEXTS)
+    )
     cleaned = clean_records(records.withColumn("delivered", F.struct("*")), settings, keep_nameless=True)
     rows = company_rows(cleaned, settings.run_time, keep=["delivered"])
 
