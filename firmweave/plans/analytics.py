@@ -34,6 +34,8 @@ OFFERING_SEARCHES = {
 }
 WORD_SEARCHES = ("noodle house", "Labs DATA", "café pte")
 TRIGRAM_SEARCHES = ("Zumbrello Kavy noodle", "precison pte ltd", "secretarial private limited")
+COMPANIES_OF_INDUSTRY = """
+    SELECT uen, company_name, number_of_employees, website FROM companies WHERE industry = :industry"""
 
 
 # Summaries
@@ -144,14 +146,8 @@ def sorted_company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_companies_by_headcount(spark: SparkSession, data_dir: str, industry: str = "Technology") -> DataFrame:
-    """All companies of one industry from the largest to the smallest, those of unknown size first.
-
-    :func:`query_tables` answers such questions from SQL text with named parameters.
-    """
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
-    listed = companies.where(F.col("industry") == industry).select(
-        "uen", "company_name", "number_of_employees", "website"
-    )
+    """All companies of one industry from the largest to the smallest, those of unknown size first."""
+    listed = query_tables(spark, data_dir, COMPANIES_OF_INDUSTRY, {"industry": industry})
     return with_position(listed, [F.desc_nulls_first("number_of_employees"), "uen"])
 
 

@@ -7,6 +7,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import islice
 from threading import BoundedSemaphore
 from typing import Protocol
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firmweave.operators.skew import salted_join, with_new_ids
 from firmweave.plans.cleaning import clean_website, is_name
-from firmweave.settings import default_output_dir, ensure_checkpoint_dir
+from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
 
 # The limits of a host that sets none of its own.
@@ -31,6 +32,10 @@ RAISE_ABOVE, RAISE_FACTOR = 0.95, 1.2
 LOWER_BELOW, LOWER_FACTOR = 0.8, 0.8
 THROTTLE_FACTOR = 0.5
 
+URL_HOST = r"(?i)\Ahttps?://(?:[^/?#]*@)?([^/:?#]*)"
+# A line of a robots file that names a crawler or sets a rule, with its field and its value.
+ROBOTS_LINE = r"(?im)^[ \t\x{FEFF}]*(user-agent|allow|disallow)[ \t]*:[ \t]*([^\s#]*)"
+
 ANSWERS_PER_BATCH = 500
 ANSWER_SCHEMA = "url string, visited_at timestamp_ntz, status_code int, response_ms int, body string, error string"
 
@@ -146,6 +151,61 @@ def host_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def robots_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests for paths that their host's latest robots file closes to all crawlers, each with the rule it broke.
+
+    Rules are read as RFC 9309 has it: those of the groups for ``User-agent: *`` count, the longest one that matches
+    decides, and Allow wins a tie. The robots file itself may always be fetched.
+    """
+    requests = spark.read.schema(schemas.CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    visits = spark.read.schema(schemas.SITE_VISITS).parquet(f"{data_dir}/site_visits.parquet")
+
+    robots_file = F.when(F.col("robots_status_code") == 200, F.col("robots_txt"))
+    lines = (
+        visits.where(F.col("robots_status_code").isNotNull())
+        .groupBy(F.lower(F.regexp_extract("url", URL_HOST, 1)).alias("host"))
+        .agg(F.max_by(robots_file, F.struct("visited_at", "visit_id")).alias("robots_txt"))
+        .select("host", F.posexplode(F.regexp_extract_all("robots_txt", F.lit(ROBOTS_LINE), 0)).alias("place", "line"))
+        .withColumn("field", F.lower(F.regexp_extract("line", ROBOTS_LINE, 1)))
+        .withColumn("value", F.regexp_extract("line", ROBOTS_LINE, 2))
+    )
+
+    # In a rule, * stands for any text and a closing $ for the end. The atomic groups keep matching linear.
+    value = F.col("value")
+    escaped = F.regexp_replace(value, r"([\p{Punct}&&[^*]])", r"\\$1")
+    anchored = F.regexp_replace(escaped, r"\\\$\z", r"\\z")
+    pattern = F.concat(F.lit(r"(?s)\A"), F.regexp_replace(anchored, r"\*([^*]*)", "(?>.*?$1)"))
+    rule = F.struct(
+        F.length(value).alias("length"),
+        (F.col("field") == "allow").alias("allows"),
+        value.alias("path"),
+        F.when(value.rlike("[*$]"), pattern).alias("pattern"),
+    )
+
+    # A group begins with each crawler name that follows a rule. These windows and the list span a single file.
+    in_file, names_crawler = Window.partitionBy("host").orderBy("place"), F.col("field") == "user-agent"
+    rules = (
+        lines.withColumn("opens_group", names_crawler & ~F.lag(names_crawler, default=False).over(in_file))
+        .withColumn("group", F.count_if("opens_group").over(in_file))
+        .withColumn("for_all", F.bool_or(names_crawler & (value == "*")).over(Window.partitionBy("host", "group")))
+        .where(F.col("for_all") & ~names_crawler & (value != "") & (F.col("host") != ""))
+        .groupBy("host")
+        .agg(F.collect_list(rule).alias("rules"))
+    )
+
+    def matches(rule: Column) -> Column:
+        return F.coalesce(F.regexp_like("url_path", rule["pattern"]), F.col("url_path").startswith(rule["path"]))
+
+    requests = requests.where(F.col("url_path") != "/robots.txt").withColumn("host", F.lower("host"))
+    return (
+        salted_join(requests, rules, "host", "inner", salt_by="request_id")
+        .withColumn("decisive", F.array_max(F.filter("rules", matches)))
+        .where(~F.col("decisive.allows"))
+        .select("request_id", "host", "requested_at", "url_path", F.col("decisive.path").alias("disallowed_by"))
+        .distinct()
+    )
+
+
 # The adaptive rate
 
 
@@ -371,12 +431,19 @@ class Crawler:
 
 
 def fetch_company_sites(
-    spark: SparkSession, data_dir: str, crawler: Crawler, output_dir: str | None = None, last_visit_id: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    crawler: Crawler,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    recrawl_days: int = 30,
 ) -> DataFrame:
     """Fetch each distinct company website and its robots file from the executors, and write them as ``site_visits``.
 
     A robots file is fetched once for all pages of its site, and a host whose limit is zero is not contacted. A request
-    that fails leaves its error and the job goes on. The new ids lie above ``last_visit_id``.
+    that fails leaves its error and the job goes on. If ``tables_dir`` holds earlier visits, the sites that answered
+    there within ``recrawl_days`` are left out, and the new ids lie above the earlier ones.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
@@ -389,12 +456,19 @@ def fetch_company_sites(
         .distinct()
         .where(F.col("url").isNotNull())
         .withColumn("robots_url", F.concat(F.regexp_extract("url", r"\Ahttps?://[^/]+", 0), F.lit("/robots.txt")))
-        .checkpoint()
     )
+    last_id = 0
+    if tables_dir:
+        earlier = spark.read.schema(schemas.SITE_VISITS).parquet(f"{tables_dir}/site_visits.parquet")
+        due_since = F.lit((settings.run_time - timedelta(days=recrawl_days)).isoformat()).cast("timestamp_ntz")
+        last_good = earlier.where(F.col("status_code") == 200).groupBy("url").agg(F.max("visited_at").alias("good_at"))
+        pages = pages.join(last_good, "url", "left").where(F.col("good_at").isNull() | (F.col("good_at") <= due_since))
+        last_id = earlier.agg(F.max("visit_id")).first()[0] or 0
+    pages = pages.select("url", "robots_url").checkpoint()
     requests = (
         pages.select(F.explode(F.array("robots_url", "url")).alias("url"))
         .distinct()
-        .withColumn("host", F.regexp_extract("url", r"\Ahttps?://(?:[^/]*@)?([^/:]*)", 1))
+        .withColumn("host", F.regexp_extract("url", URL_HOST, 1))
     )
 
     # The pause between two requests that keeps all three limits of a host.
@@ -408,8 +482,7 @@ def fetch_company_sites(
         .select("host", "lanes", F.greatest(1 / per_second, 60 / per_minute, 3600 / per_hour).alias("interval"))
     )
 
-    # A task's requests are interleaved by when they fall due, so that no host holds up the others. The checkpoint
-    # keeps a lost executor from causing finished requests to be made again.
+    # A task's requests are interleaved by when they fall due, so that no host holds up the others.
     turn = F.row_number().over(Window.partitionBy("host", "lane").orderBy(~F.col("url").endswith("/robots.txt"), "url"))
     answers = (
         salted_join(requests, hosts, "host", "inner", salt_by="url")
@@ -418,8 +491,10 @@ def fetch_company_sites(
         .withColumn("due", (turn - 1) * F.col("interval") * F.col("lanes"))
         .sortWithinPartitions("due", "url")
         .mapInPandas(crawler.answer_partition, ANSWER_SCHEMA)
-        .checkpoint()
     )
+    # Once the answers are a table, a lost executor repeats no finished request, and Spark knows their true size.
+    answers.write.parquet(f"{output_dir}/answers.parquet")
+    answers = spark.read.parquet(f"{output_dir}/answers.parquet")
 
     robots = answers.select(
         F.col("url").alias("robots_url"),
@@ -427,7 +502,7 @@ def fetch_company_sites(
         F.col("body").alias("robots_txt"),
         F.col("error").alias("robots_error"),
     )
-    numbered = with_new_ids(pages, "visit_id", ["url"], after=last_visit_id)
+    numbered = with_new_ids(pages, "visit_id", ["url"], after=last_id)
     error = F.when(F.col("visited_at").isNull(), "the host allows no requests").otherwise(F.col("error"))
     visits = (
         salted_join(numbered, robots, "robots_url", "left", salt_by="url", sample_from=pages)

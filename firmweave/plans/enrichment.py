@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import NON_SPACE, SPACE, WHITE_SPACE, list_items
 from firmweave.operators.skew import salted_join, with_new_ids
 from firmweave.plans.cleaning import clean_name, clean_records, is_name
-from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
+from firmweave.settings import DEFAULTS, Settings, default_output_dir
 from firmweave.sources import schemas
 from firmweave.sources.schemas import INDUSTRIES, LIST_FIELDS, OTHER_INDUSTRY, SCORE_TYPE, SIZES, UNKNOWN_SIZE
 
@@ -163,16 +163,15 @@ def llm_batch_inference(
     data_dir: str,
     model: LanguageModel,
     output_dir: str | None = None,
+    tables_dir: str | None = None,
     settings: Settings = DEFAULTS,
     batch_size: int = 16,
-    last_response_id: int = 0,
 ) -> DataFrame:
     """Put each record's open questions to the model from the executors, and write the replies as ``llm_responses``.
 
-    Equal prompts are sent once. A call that fails leaves its error and the job goes on. The new ids lie above
-    ``last_response_id``, so the rows can join those of earlier runs.
+    Equal prompts are sent once. A call that fails leaves its error and the job goes on. If ``tables_dir`` holds earlier
+    responses, what the same model answered there is not asked again, and the new ids lie above the earlier ones.
     """
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     prompts = open_questions(clean_records(raw, settings)).select(
@@ -189,20 +188,30 @@ def llm_batch_inference(
                 outcomes += _answer_batch(model, texts[start : start + batch_size])
             yield pa.RecordBatch.from_pylist(outcomes, schema=fields).add_column(0, "prompt_key", chunk["prompt_key"])
 
-    # The calls take far longer than their bytes suggest, so the number of tasks is fixed rather than left to Spark.
-    # The checkpoint keeps a lost executor from causing finished calls to be made again.
-    replies = (
-        prompts.select("prompt_key", "prompt")
-        .distinct()
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "prompt_key")
-        .mapInArrow(
-            answer_partition, "prompt_key string, output_text string, error_message string, processing_time_ms int"
+    open_prompts, known_replies, last_id = prompts.select("prompt_key", "prompt").distinct(), None, 0
+    if tables_dir:
+        earlier = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{tables_dir}/llm_responses.parquet")
+        known_replies = (
+            earlier.where((F.col("model_name") == model.name) & F.col("error_message").isNull())
+            .where(F.col("output_text").isNotNull())
+            .groupBy(F.sha2("input_text", 256).alias("prompt_key"))
+            .agg(F.max_by("output_text", F.struct("processed_at", "response_id")).alias("output_text"))
         )
-        .checkpoint()
+        open_prompts = open_prompts.join(known_replies, "prompt_key", "left").where(F.col("output_text").isNull())
+        last_id = earlier.agg(F.max("response_id")).first()[0] or 0
+
+    # The calls take far longer than their bytes suggest, so the number of tasks is fixed rather than left to Spark.
+    # Once the replies are a table, a lost executor repeats no finished call.
+    replies = open_prompts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "prompt_key").mapInArrow(
+        answer_partition, "prompt_key string, output_text string, error_message string, processing_time_ms int"
     )
+    replies.write.parquet(f"{output_dir}/new_replies.parquet")
+    replies = spark.read.parquet(f"{output_dir}/new_replies.parquet")
+    if known_replies is not None:
+        replies = replies.unionByName(known_replies, allowMissingColumns=True)
 
     answered = salted_join(prompts, replies, "prompt_key", "inner", salt_by="record_id")
-    responses = with_new_ids(answered, "response_id", ["record_id", "prompt_type"], after=last_response_id).select(
+    responses = with_new_ids(answered, "response_id", ["record_id", "prompt_type"], after=last_id).select(
         "response_id",
         "uen",
         F.lit(model.name).alias("model_name"),
@@ -462,6 +471,21 @@ def llm_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return _usage_per_model(by_hour, "hour_start")
 
 
+def llm_confidence_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and kind of question, the calls at each level of confidence and their share."""
+    responses = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+    # Confidence comes in tenths, so the window spans at most ten rows.
+    same_question = Window.partitionBy("model_name", "prompt_type")
+    return (
+        with_confidence_and_tokens(responses)
+        .select("response_id", "model_name", "prompt_type", "confidence_score")
+        .distinct()
+        .groupBy("model_name", "prompt_type", "confidence_score")
+        .agg(F.count("*").alias("calls"))
+        .withColumn("share", F.col("calls") / F.sum("calls").over(same_question))
+    )
+
+
 def _usage_per_model(responses: DataFrame, detail: str) -> DataFrame:
     """Calls, companies, time, tokens, confidence and errors per model and value of ``detail``."""
     # Repeated rows are dropped only once the texts are gone, so that no text is shuffled.

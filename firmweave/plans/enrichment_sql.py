@@ -140,5 +140,11 @@ _USAGE = """
     sum(tokens_used)::BIGINT AS total_tokens, avg(confidence_score) AS avg_confidence,
     count(error_message) / count(*) AS error_rate
     FROM calls GROUP BY ALL"""
+CONFIDENCE_LEVELS = query(
+    _CALLS,
+    """SELECT model_name, prompt_type, confidence_score, count(*) AS calls,
+        count(*) / sum(count(*)) OVER (PARTITION BY model_name, prompt_type) AS share
+    FROM calls GROUP BY model_name, prompt_type, confidence_score""",
+)
 MODEL_USAGE = query(_CALLS, f"SELECT model_name, prompt_type, {_USAGE}")
 HOURLY_USAGE = query(_CALLS, f"SELECT model_name, date_trunc('hour', processed_at) AS hour_start, {_USAGE}")

@@ -1,4 +1,4 @@
-"""Figures from the JSON-lines application logs: stage times, throughput, extraction success and metrics.
+"""Figures from the JSON-lines application logs: stage times, throughput, extraction success, errors and metrics.
 
 The jobs read the table ``log_lines``, which :func:`import_log_files` makes from a folder of log files. A line that was
 delivered twice counts once.
@@ -30,6 +30,9 @@ TYPED_KEYS = {
 ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 STAGE_MESSAGE = r"(?s)\A(Starting|Completed|Failed) (.*)"
 PROGRESS_MESSAGE = r"\ACleaned ([0-9]{1,15})/[0-9]{1,15} companies\z"
+# The levels that call for attention, and the last line of a trace, which names the error.
+PROBLEM_LEVELS = ("WARNING", "ERROR", "CRITICAL")
+LAST_LINE = r"(?:\A|\n)([^\n]++)\n*+\z"
 
 LINE_ORDER = ("logged_at", "line_id")
 EXTRACTION_TARGET_PERCENT = 95
@@ -105,7 +108,7 @@ def parse_lines(lines: DataFrame, *keys: str, mentioning: tuple[str, ...] = ())
     )
 
 
-# Stages and progress
+# Stages, progress and errors
 
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +193,36 @@ def extraction_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def error_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, each kind of warning or error with how often and in how many runs it came up, and when first and last.
+
+    Lines are of one kind if their level, logger and error agree and their messages differ only in numbers and quoted
+    texts.
+    """
+    lines = spark.read.schema(schemas.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
+    message_pattern = F.regexp_replace(F.regexp_replace("message", '"[^"]*"', '"*"'), "[0-9]+", "N")
+    return (
+        parse_lines(lines, "level", "logger", "message", "exception", mentioning=PROBLEM_LEVELS)
+        .where(F.col("logged_at").isNotNull() & F.col("level").isin(*PROBLEM_LEVELS))
+        .select(
+            "run_id",
+            *LINE_ORDER,
+            "level",
+            "logger",
+            message_pattern.alias("message_pattern"),
+            F.regexp_extract("exception", LAST_LINE, 1).alias("error"),
+        )
+        .distinct()
+        .groupBy(F.col("logged_at").cast("date").alias("log_date"), "level", "logger", "message_pattern", "error")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("run_id").alias("runs"),
+            F.min("logged_at").alias("first_logged_at"),
+            F.max("logged_at").alias("last_logged_at"),
+        )
+    )
+
+
 # Metrics
 
 

@@ -23,6 +23,14 @@ _OBSERVATIONS = f"""{_ENTRIES},
         FROM entries
         WHERE json_type(j, 'metric_name') = 'VARCHAR' AND json_type(j, 'value') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))"""
 
+DAILY_PROBLEMS = query(
+    _ENTRIES,
+    """SELECT logged_at::DATE AS log_date, j ->> 'level' AS level, j ->> 'logger' AS logger,
+        regexp_replace(regexp_replace(message, '"[^"]*"', '"*"', 'g'), '[0-9]+', 'N', 'g') AS message_pattern,
+        string_split(rtrim(j ->> 'exception', chr(10)), chr(10))[-1] AS error, count(*) AS occurrences,
+        count(DISTINCT run_id) AS runs, min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
+    FROM entries WHERE (j ->> 'level') IN ('WARNING', 'ERROR', 'CRITICAL') GROUP BY ALL""",
+)
 LOG_ENTRIES = query(
     _ENTRIES,
     f"""SELECT line_id, run_id, logged_at, j ->> 'level' AS level, j ->> 'logger' AS logger, message,

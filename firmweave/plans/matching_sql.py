@@ -1,4 +1,4 @@
-"""The results of the matching jobs in DuckDB SQL, found by brute force."""
+"""The results of the matching and similar-name jobs in DuckDB SQL, found by brute force."""
 
 from firmweave.plans.cleaning_sql import CLEANED, LOST_VALUES, RECORD_SCORE, clean_name, normalized_name
 from firmweave.plans.shared_sql import query, score, trigrams

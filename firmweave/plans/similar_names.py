@@ -115,8 +115,9 @@ def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: in
         .checkpoint()
     )
 
-    counted = salted_join(pairs, names.toDF("name_a", "records_a"), "name_a", "inner", salt_by="name_b")
-    counted = salted_join(counted, names.toDF("name_b", "records_b"), "name_b", "inner", "name_a", sample_from=pairs)
+    # There may be far more pairs than Spark estimates. As the left side of outer joins they are never broadcast.
+    counted = salted_join(pairs, names.toDF("name_a", "records_a"), "name_a", "left", salt_by="name_b")
+    counted = salted_join(counted, names.toDF("name_b", "records_b"), "name_b", "left", "name_a", sample_from=pairs)
     return counted.select("name_a", "name_b", "distance", "similarity", "records_a", "records_b")
 
 
@@ -562,7 +563,7 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     numbers = occurrences.groupBy("trigram").agg(number.alias("number"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("number", F.lit(64)).cast("int"))
     return (
-        salted_join(occurrences, numbers, "trigram", "inner", salt_by="name")
+        salted_join(occurrences, numbers, "trigram", "left", salt_by="name")
         .groupBy("name")
         .agg(F.sort_array(F.collect_list("number")).alias("trigrams"), F.bit_or(bit).alias("bits"))
     )

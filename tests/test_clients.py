@@ -5,6 +5,7 @@ import json
 import sys
 import urllib.error
 import urllib.request
+from datetime import datetime
 from email.message import Message
 from itertools import pairwise
 
@@ -72,6 +73,40 @@ def test_a_bad_prompt_fails_alone_and_equal_prompts_are_sent_once(spark, tmp_pat
     assert len((tmp_path / "notes").read_text()) == 6
 
 
+def test_a_second_run_asks_only_what_has_no_reply_yet(spark, tmp_path):
+    model, hats = TouchyModel(tmp_path / "notes"), {"record_id": 1, "company_name": "Hats", "website_content": "Hats"}
+    first_input = write_tables(tmp_path / "first", company_records=[hats])
+    first = enrichment.llm_batch_inference(spark, first_input, model, tmp_path / "earlier").collect()
+    caps = hats | {"record_id": 2, "company_name": "Caps"}
+    second_input = write_tables(tmp_path / "second", company_records=[hats, caps])
+    second = enrichment.llm_batch_inference(spark, second_input, model, tables_dir=tmp_path / "earlier").collect()
+    assert [row.output_text for row in second] == ["Retail"] * 12
+    assert len((tmp_path / "notes").read_text()) == 12
+    assert min(row.response_id for row in second) > max(row.response_id for row in first)
+
+
+def test_only_sites_that_are_due_are_fetched_again(spark, tmp_path):
+    earlier = {
+        "fresh": (200, datetime(2025, 6, 2)),
+        "old": (200, datetime(2025, 6, 1)),
+        "bad": (503, datetime(2025, 6, 9)),
+    }
+    tables = write_tables(
+        tmp_path,
+        company_records=[
+            {"record_id": n, "company_name": "Shop", "website": f"{name}.example"}
+            for n, name in enumerate([*earlier, "new"])
+        ],
+        site_visits=[
+            {"visit_id": 10**6 + n, "url": f"https://{name}.example", "status_code": status, "visited_at": visited_at}
+            for n, (name, (status, visited_at)) in enumerate(earlier.items())
+        ],
+    )
+    visits = crawl.fetch_company_sites(spark, tables, Crawler(PatchyWeb()), tables_dir=tables).collect()
+    assert {visit.url for visit in visits} == {"https://old.example", "https://bad.example", "https://new.example"}
+    assert min(visit.visit_id for visit in visits) > 10**6 + 2
+
+
 def test_fetching_keeps_the_limits_and_records_failures(spark, tmp_path):
     websites = [f"busy.example/{n}" for n in range(12)] + ["busy.example/0", None]
     websites += ["down.example", "gone.example", "closed.example"]

@@ -29,6 +29,17 @@ def test_log_files_keep_their_line_order(spark, empty_tables, tmp_path):
     assert [(entry.run_id, entry.message) for entry in entries] == expected
 
 
+def test_errors_that_differ_only_in_numbers_and_names_are_one_kind(spark, tmp_path):
+    # Made up for the test.
+    error = {"timestamp": "2025-01-01T00:00:00", "level": "ERROR", "exception": "Trace\n  in loop\nStoreBusy\n"}
+    lines = [
+        {"line_id": line_id, "run_id": run_id, "raw_line": json.dumps(error | {"message": message})}
+        for line_id, run_id, message in [(1, "a", 'Lost 3 of "A"'), (2, "b", 'Lost 41 of "B"')] * 2
+    ]
+    (kind,) = logs.error_log_summary(spark, write_tables(tmp_path, log_lines=lines)).collect()
+    assert (kind.message_pattern, kind.error, kind.occurrences, kind.runs) == ('Lost N of "*"', "StoreBusy", 2, 2)
+
+
 def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, tmp_path):
     rng = random.Random(6)
     metric = {"timestamp": "2025-01-01T00:00:00", "metric_type": "histogram", "metric_name": "wait"}

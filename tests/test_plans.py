@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from firmweave.plans import analytics, cleaning, crawl, enrichment, logs, market, matching, quality, sites
+from firmweave.plans import analytics, cleaning, crawl, enrichment, loading, logs, market, matching, quality, sites
 from firmweave.plans.similar_names import trigram_similar_companies
 
 
@@ -16,6 +16,7 @@ MAP_ONLY = [cleaned_records, cleaning.validate_records, sites.extract_page_facts
 KEYED = [
     crawl.rate_limit_violations,
     crawl.host_rate_stats,
+    crawl.robots_rule_violations,
     crawl.adaptive_rate_history,
     enrichment.enrich_records,
     logs.stage_durations,
@@ -53,6 +54,11 @@ def test_a_job_reads_only_the_columns_that_it_cleans(plan_of):
     )
 
 
+def test_a_load_reads_no_site_text(spark, small_tables, tmp_path):
+    loading.prepare_company_rows(spark, small_tables, tmp_path)
+    assert "website_content" not in spark.read.parquet(f"{tmp_path}/prepared_rows.parquet").schema.simpleString()
+
+
 def test_screens_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(industry,FinTech\)", plan_of(analytics.screen_companies))
 
