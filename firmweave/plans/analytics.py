@@ -44,6 +44,8 @@ COMPANIES_OF_INDUSTRY = """
 def company_analytics_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the summary table of companies by industry, size and founding year as a whole, and return it.
 
+    The table in this run's output folder takes the place of the earlier one; no old row is carried over.
+
     Each company counts once per social media row, or once if it has none. The social rows are counted first and serve
     as weights, so the join stays one to one even for a chain with millions of them.
     """

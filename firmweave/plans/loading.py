@@ -255,7 +255,7 @@ def upsert_social_media(
 
     last_id = stored.agg(F.max("social_id")).first()[0] or 0
     social_media = upsert_child_rows(stored, batch, UPDATED_SOCIAL_COLUMNS, last_id)
-    social_media.select(*stored.columns).write.parquet(f"{output_dir}/company_social_media.parquet")
+    social_media.drop("change").write.parquet(f"{output_dir}/company_social_media.parquet")
 
     stored_id = F.when(F.col("social_id") <= last_id, F.col("social_id")).alias("stored_id")
     written = spark.read.parquet(f"{output_dir}/company_social_media.parquet")
@@ -282,7 +282,7 @@ def upsert_financials(
 
     last_id = stored.agg(F.max("financial_id")).first()[0] or 0
     financials = upsert_child_rows(stored, batch, UPDATED_FINANCIAL_COLUMNS, last_id)
-    financials.select(*stored.columns).write.parquet(f"{output_dir}/company_financials.parquet")
+    financials.drop("change").write.parquet(f"{output_dir}/company_financials.parquet")
 
     return spark.read.parquet(f"{output_dir}/company_financials.parquet").select(
         "uen",
@@ -322,21 +322,21 @@ def financials_batch(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def upsert_child_rows(stored: DataFrame, batch: DataFrame, updated: Sequence[str], last_id: int) -> DataFrame:
-    """A child table after applying a batch that has one row per uen; ``was_updated`` marks the rows that it matched.
+    """A child table after applying a batch that has one row per uen; ``change`` says what became of each row.
 
     Every stored row of a batch uen, however many there are, takes the ``updated`` columns. A uen without a stored row
     gets a new one with an id above ``last_id``. The table's first column is its id.
     """
     id_column = stored.columns[0]
-    changes = batch.select("uen", F.struct(*updated).alias("change"))
-    matched = F.col("change").isNotNull()
+    changes = batch.select("uen", F.struct(*updated).alias("new"))
+    matched = F.col("new").isNotNull()
     old_rows = (
         salted_join(stored, changes, "uen", "left", salt_by=id_column)
-        .withColumns({name: F.when(matched, F.col("change")[name]).otherwise(F.col(name)) for name in updated})
-        .select(*stored.columns, matched.alias("was_updated"))
+        .withColumns({name: F.when(matched, F.col("new")[name]).otherwise(F.col(name)) for name in updated})
+        .select(*stored.columns, F.when(matched, "updated").alias("change"))
     )
     unknown = batch.join(stored.select("uen").distinct(), "uen", "left_anti")
-    new_rows = with_new_ids(unknown, id_column, ["uen"], after=last_id).withColumn("was_updated", F.lit(False))
+    new_rows = with_new_ids(unknown, id_column, ["uen"], after=last_id).withColumn("change", F.lit("inserted"))
     return old_rows.unionByName(new_rows, allowMissingColumns=True)
 
 
@@ -452,7 +452,7 @@ def load_company_tables(
             F.lit(table).alias("table_name"),
             (F.count("*") - counts["rows_inserted"]).alias("rows_before"),
             F.lit(counts["rows_inserted"]).cast("bigint").alias("rows_inserted"),
-            F.lit(counts.get("rows_updated", 0)).cast("bigint").alias("rows_updated"),
+            F.lit(counts["rows_updated"]).cast("bigint").alias("rows_updated"),
             F.count("*").alias("rows_after"),
         )
         for table, counts in changes.items()
@@ -468,40 +468,39 @@ def load_rows(
     The rows are read once per table, so they should come from a table themselves.
     """
     spark = rows.sparkSession
-    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
-    companies, company_changes = upsert_company_rows(stored, rows)
-    rescored = companies.withColumn("data_quality_score", (filled_fields() / TOTAL_FIELDS).cast(SCORE_TYPE))
+    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+    social_media = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(f"{tables_dir}/company_social_media.parquet")
+    financials = spark.read.schema(schemas.FINANCIALS).parquet(f"{tables_dir}/company_financials.parquet")
+    locations = spark.read.schema(schemas.LOCATIONS).parquet(f"{tables_dir}/company_locations.parquet")
+    lineage = stored_lineage(spark, tables_dir)
+
+    upserted, company_changes = upsert_company_rows(companies, rows)
+    rescored = upserted.withColumn("data_quality_score", (filled_fields() / TOTAL_FIELDS).cast(SCORE_TYPE))
     rescored.write.parquet(f"{output_dir}/companies.parquet")
-    changes = {"companies": company_changes}
 
-    for table, batch, updated in (
-        ("company_social_media", social_media_batch(rows, run_time), UPDATED_SOCIAL_COLUMNS),
-        ("company_financials", financials_batch(rows, run_time), UPDATED_FINANCIAL_COLUMNS),
-    ):
-        stored = spark.read.schema(schemas.TABLES[table]).parquet(f"{tables_dir}/{table}.parquet")
-        row_id = F.col(stored.columns[0])
-        last_id = stored.agg(F.max(row_id)).first()[0] or 0
+    last_social_id = social_media.agg(F.max("social_id")).first()[0] or 0
+    last_financial_id = financials.agg(F.max("financial_id")).first()[0] or 0
+    last_location_id = locations.agg(F.max("location_id")).first()[0] or 0
+    links, figures = social_media_batch(rows, run_time), financials_batch(rows, run_time)
+    inserted = F.lit("inserted").alias("change")
+    new_locations = missing_headquarters(locations, rows, run_time, last_location_id).select("*", inserted)
+    new_lineage = field_sources(rows, sources, run_time).join(lineage, LINEAGE_KEYS, "left_anti").select("*", inserted)
+    children = {
+        "company_social_media": upsert_child_rows(social_media, links, UPDATED_SOCIAL_COLUMNS, last_social_id),
+        "company_financials": upsert_child_rows(financials, figures, UPDATED_FINANCIAL_COLUMNS, last_financial_id),
+        "company_locations": locations.unionByName(new_locations, allowMissingColumns=True),
+        "company_field_sources": lineage.unionByName(new_lineage, allowMissingColumns=True),
+    }
+
+    changes = {"companies": company_changes}
+    for table, next_version in children.items():
         changes[table] = Observation()
-        upserted = upsert_child_rows(stored, batch, updated, last_id).observe(
+        counted = next_version.observe(
             changes[table],
-            F.count_if(row_id > last_id).alias("rows_inserted"),
-            F.count_if("was_updated").alias("rows_updated"),
+            F.count_if(F.col("change") == "inserted").alias("rows_inserted"),
+            F.count_if(F.col("change") == "updated").alias("rows_updated"),
         )
-        upserted.select(*stored.columns).write.parquet(f"{output_dir}/{table}.parquet")
-
-    stored = spark.read.schema(schemas.LOCATIONS).parquet(f"{tables_dir}/company_locations.parquet")
-    last_id = stored.agg(F.max("location_id")).first()[0] or 0
-    lineage = stored_lineage(spark, tables_dir)
-    new_lineage = field_sources(rows, sources, run_time).join(lineage, LINEAGE_KEYS, "left_anti")
-    for table, old_rows, new_rows in (
-        ("company_locations", stored, missing_headquarters(stored, rows, run_time, last_id)),
-        ("company_field_sources", lineage, new_lineage),
-    ):
-        changes[table] = Observation()
-        extended = old_rows.unionByName(new_rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        extended = extended.observe(changes[table], F.count("is_new").alias("rows_inserted"))
-        extended.drop("is_new").write.parquet(f"{output_dir}/{table}.parquet")
-
+        counted.drop("change").write.parquet(f"{output_dir}/{table}.parquet")
     return {table: observed.get for table, observed in changes.items()}
 
 

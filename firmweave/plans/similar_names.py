@@ -50,7 +50,7 @@ TARGET_RECALL = 0.96
 LETTER_CLASSES = 32
 TALLY_BITS = 4
 # A row's partners are taken in stretches that grow by this factor; each stretch must beat the best of those before.
-FIRST_STRETCH, STRETCH_GROWTH = 64, 4
+FIRST_STRETCH, STRETCH_GROWTH = 16, 4
 # These bound a task's working memory, and keep it in the processor's cache.
 CELLS_PER_STEP = 1 << 15
 PAIRS_PER_STEP = 1 << 16
@@ -453,21 +453,33 @@ class _PackedTexts:
         # The characters that occur are numbered from 2, which leaves 0 and 1 to pad the two sides with.
         numbers = np.cumsum(np.bincount(self.code_points, minlength=1) > 0) + 1
         codes = numbers.astype(np.min_scalar_type(numbers[-1]))[self.code_points]
-        self._codes = np.pad(codes, (0, self.lengths.max(initial=0)))
+        self._codes = np.pad(codes, (0, self.lengths.max(initial=0) + 1))
 
     def common_lengths(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The length of the longest common subsequence of the texts at each pair of indexes."""
-        size_class = np.maximum(self.lengths[a], self.lengths[b]) // 8
-        common = np.zeros(len(a), np.int32)
+        # An opening that both texts share is part of it. For the outlets of a chain, that leaves hardly anything.
+        common = self._shared_openings(a, b)
+        rest_a, rest_b = self.lengths[a] - common, self.lengths[b] - common
+        size_class = np.maximum(rest_a, rest_b) // 8
         for size in np.unique(size_class):
             alike = np.flatnonzero(size_class == size)
             for pairs in np.array_split(alike, math.ceil(len(alike) / PAIRS_PER_TABLE)):
-                common[pairs] = _fill_table(self._columns(a[pairs], padding=0), self._columns(b[pairs], padding=1))
+                left = self._endings(a[pairs], rest_a[pairs], padding=0)
+                common[pairs] += _fill_table(left, self._endings(b[pairs], rest_b[pairs], padding=1))
         return common
 
-    def _columns(self, indexes: np.ndarray, padding: int) -> np.ndarray:
-        lengths = self.lengths[indexes]
-        columns = sliding_window_view(self._codes, lengths.max())[self._starts[indexes]].T.copy()
+    def _shared_openings(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many characters the two texts of each pair have in common before they first differ."""
+        shorter = np.minimum(self.lengths[a], self.lengths[b])
+        windows = sliding_window_view(self._codes, shorter.max(initial=0) + 1)
+        differs = windows[self._starts[a]] != windows[self._starts[b]]
+        differs[:, -1] = True
+        return np.minimum(differs.argmax(axis=1), shorter).astype(np.int32)
+
+    def _endings(self, indexes: np.ndarray, lengths: np.ndarray, padding: int) -> np.ndarray:
+        """The last ``lengths`` characters of the texts, one text per column."""
+        starts = self._starts[indexes] + self.lengths[indexes] - lengths
+        columns = sliding_window_view(self._codes, max(lengths.max(), 1))[starts].T.copy()
         np.putmask(columns, np.arange(len(columns), dtype=lengths.dtype)[:, None] >= lengths, padding)
         return columns
 

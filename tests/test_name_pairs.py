@@ -98,7 +98,7 @@ def test_approximate_search_turns_complete_where_cheap_signatures_fail(spark):
 
 def test_approximate_job_on_odd_names(spark, odd_tables):
     truth = {tuple(row.values()) for row in rows_of(sql_result(odd_tables, matching_sql.SIMILAR_NAME_PAIRS))}
-    found = set(map(tuple, matching.approx_name_pairs(spark, odd_tables).collect()))
+    found = set(map(tuple, similar_names.approx_name_pairs(spark, odd_tables).collect()))
     assert found <= truth and len(found) >= 0.9 * len(truth)
 
 

@@ -1,11 +1,13 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from firmweave.plans import analytics, cleaning, crawl, enrichment, loading, logs, market, matching, quality, sites
 from firmweave.plans.similar_names import trigram_similar_companies
+from firmweave.settings import ensure_checkpoint_dir
 
 
 def cleaned_records(spark, data_dir):
@@ -66,3 +68,17 @@ def test_screens_reach_the_scan(plan_of):
 def test_working_tables_and_checkpoints_lie_in_the_shared_folder(spark, small_tables):
     files = [*cleaning.clean_company_records(spark, small_tables).inputFiles(), spark.sparkContext.getCheckpointDir()]
     assert len(files) > 1 and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_shared_folder_that_is_named_later_is_followed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert ensure_checkpoint_dir(session) in session.sparkContext.getCheckpointDir()
+    assert ensure_checkpoint_dir(spark) in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(cluster)
