@@ -33,6 +33,8 @@ STATE_SETTINGS = {
 }
 # The file source takes a folder or a glob, but no lone file. This glob matches a table either way.
 PARQUET_FILE_OR_FOLDER = "parque[t]"
+HOST_RATES_SCHEMA = """
+    host string, current_rate double, last_minute timestamp_ntz, requests bigint, throttled bigint, batch_id int"""
 
 
 # The crawl
@@ -63,10 +65,11 @@ def stream_host_health(
         changed = changed.withColumn("batch_id", F.lit(batch_id))
         changed.write.mode("append").parquet(f"{output_dir}/host_health.parquet")
 
+    minutes = host_minutes(requests, horizon).drop("throttled")
+    # Appending no rows creates the table, so that it can be read before the first batch.
+    append_minutes(spark.createDataFrame([], minutes.schema).limit(0), batch_id=0)
     query = (
-        host_minutes(requests, horizon)
-        .drop("throttled")
-        .writeStream.outputMode("update")
+        minutes.writeStream.outputMode("update")
         .foreachBatch(append_minutes)
         .option("checkpointLocation", f"{output_dir}/checkpoints/host_health")
         .trigger(processingTime=every, availableNow=None if every else True)
@@ -124,6 +127,9 @@ def stream_adaptive_rate(
         )
         rates.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{output_dir}/host_rates.parquet")
 
+    # Appending no rows creates the table, so that it can be read before the first batch.
+    no_rates = spark.createDataFrame([], HOST_RATES_SCHEMA).limit(0)
+    no_rates.write.mode("append").parquet(f"{output_dir}/host_rates.parquet")
     query = (
         host_minutes(requests, horizon)
         .writeStream.outputMode("update")
@@ -182,6 +188,8 @@ def stream_first_seen_companies(
         changed = changed.withColumn("batch_id", F.lit(batch_id))
         changed.write.mode("append").parquet(f"{output_dir}/first_seen_companies.parquet")
 
+    # Appending no rows creates the table, so that it can be read before the first batch.
+    append_companies(spark.createDataFrame([], first_listings.schema).limit(0), batch_id=0)
     companies_query = (
         first_listings.writeStream.outputMode("update")
         .foreachBatch(append_companies)

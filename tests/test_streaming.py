@@ -67,6 +67,15 @@ def test_shuffled_input_with_a_stop_and_a_late_delivery(spark, odd_tables, tmp_p
         assert problems.collect() == [("malformed payload",)]
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_the_table_can_be_read_before_any_file_has_arrived(spark, empty_tables, tmp_path, job):
+    table, _, sql = STREAMS[job]
+    (tmp_path / f"{table}.parquet").mkdir()
+    (tmp_path / "companies.parquet").write_bytes(Path(empty_tables, "companies.parquet").read_bytes())
+    result = job(spark, tmp_path)
+    assert result.isEmpty() and result.columns == sql_result(empty_tables, sql).column_names
+
+
 def test_a_batch_of_companies_is_not_seen_before_it_is_committed(spark, small_tables, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         stop_after_writing(patch, "company_changes")
