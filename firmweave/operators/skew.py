@@ -1,57 +1,25 @@
 """Joining, numbering and looking along histories when one key, or one ordering, holds much of a table."""
 
-import math
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmweave.settings import ensure_checkpoint_dir
 
-KEY_SAMPLE = 0.01
-MIN_SAMPLED_ROWS = 10
-SALTS_PER_PARTITION = 32
 ID_LANES = 16_384
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """By their hash, the keys that would fill half a shuffle partition, with the number of salts that each needs.
+def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows whose key may be hot, null included, to a table with one row per key, splitting the hot keys.
 
-    At most two keys per partition can be that large, which bounds what is collected. The sample decides only how work
-    is divided, never what a join returns.
+    Adaptive execution splits an oversized partition of a join over many tasks, by its measured size. But it does so
+    only if both sides are shuffled for that join alone: not if the table is an aggregate on the key, and not if a
+    later step reuses the partitioning, which are the usual cases here. A second join column that exists for this join
+    only rules out both. Nothing is sampled or computed twice, and a small table is still broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(key).alias("key_hash")).sample(KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
-    total = counts.pop(None, 0)
-    return {
-        key_hash: math.ceil(count / total * partitions * SALTS_PER_PARTITION)
-        for key_hash, count in counts.items()
-        if count >= max(MIN_SAMPLED_ROWS, total / (2 * partitions))
-    }
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, salt_by: str, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Join rows to a table that has one row per key, salting the keys that are hot, null included.
-
-    Adaptive execution can't split a skewed join whose other side is an aggregate on the same key, which is the usual
-    case here. So the rows of a hot key are split by ``salt_by`` into pieces much smaller than a partition, and only
-    that key's table row is copied to each piece. If the rows are costly to compute, ``sample_from`` offers cheaper
-    ones with the same keys to look for the hot ones in.
-    """
-    hot = hot_keys(sample_from or rows, key)
-    if not hot:
-        return rows.join(table, key, how)
-
-    key_hash = F.xxhash64(key)
-    salts_by_hash = F.create_map(*[F.lit(number) for number in chain.from_iterable(hot.items())])
-    salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
-    copied_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(copied_table, [key, "_salt"], how).drop("_salt")
+    key_hash = {"_key_hash": F.hash(key)}
+    return rows.withColumns(key_hash).join(table.withColumns(key_hash), ["_key_hash", key], how).drop("_key_hash")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmweave.operators.skew import salted_join, with_new_ids
+from firmweave.operators.skew import skew_join, with_new_ids
 from firmweave.plans.cleaning import clean_website, is_name
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
@@ -138,7 +138,7 @@ def host_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     in_last_hour = F.col("requested_at") > F.timestamp_add("HOUR", F.lit(-1), "last_request_at")
     waited_seconds = F.coalesce(F.sum("wait_ms"), F.lit(0)) / 1000
     return (
-        salted_join(requests.distinct(), ends, "host", "inner", salt_by="request_id", sample_from=requests)
+        skew_join(requests.distinct(), ends, "host")
         .groupBy("host")
         .agg(
             F.count("*").alias("total_requests"),
@@ -198,7 +198,7 @@ def robots_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     requests = requests.where(F.col("url_path") != "/robots.txt").withColumn("host", F.lower("host"))
     return (
-        salted_join(requests, rules, "host", "inner", salt_by="request_id")
+        skew_join(requests, rules, "host")
         .withColumn("decisive", F.array_max(F.filter("rules", matches)))
         .where(~F.col("decisive.allows"))
         .select("request_id", "host", "requested_at", "url_path", F.col("decisive.path").alias("disallowed_by"))
@@ -485,7 +485,7 @@ def fetch_company_sites(
     # A task's requests are interleaved by when they fall due, so that no host holds up the others.
     turn = F.row_number().over(Window.partitionBy("host", "lane").orderBy(~F.col("url").endswith("/robots.txt"), "url"))
     answers = (
-        salted_join(requests, hosts, "host", "inner", salt_by="url")
+        skew_join(requests, hosts, "host")
         .withColumn("lane", F.pmod(F.xxhash64("url"), "lanes"))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "host", "lane")
         .withColumn("due", (turn - 1) * F.col("interval") * F.col("lanes"))
@@ -505,7 +505,7 @@ def fetch_company_sites(
     numbered = with_new_ids(pages, "visit_id", ["url"], after=last_id)
     error = F.when(F.col("visited_at").isNull(), "the host allows no requests").otherwise(F.col("error"))
     visits = (
-        salted_join(numbered, robots, "robots_url", "left", salt_by="url", sample_from=pages)
+        skew_join(numbered, robots, "robots_url", "left")
         .join(answers, "url", "left")
         .select(
             "visit_id",

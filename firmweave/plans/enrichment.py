@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import NON_SPACE, SPACE, WHITE_SPACE, list_items
-from firmweave.operators.skew import salted_join, with_new_ids
+from firmweave.operators.skew import skew_join, with_new_ids
 from firmweave.plans.cleaning import clean_name, clean_records, is_name
 from firmweave.settings import DEFAULTS, Settings, default_output_dir
 from firmweave.sources import schemas
@@ -210,7 +210,7 @@ def llm_batch_inference(
     if known_replies is not None:
         replies = replies.unionByName(known_replies, allowMissingColumns=True)
 
-    answered = salted_join(prompts, replies, "prompt_key", "inner", salt_by="record_id")
+    answered = skew_join(prompts, replies, "prompt_key")
     responses = with_new_ids(answered, "response_id", ["record_id", "prompt_type"], after=last_id).select(
         "response_id",
         "uen",
@@ -374,11 +374,11 @@ def enrich_records(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def fill_gaps(records: DataFrame, responses: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def fill_gaps(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Fill the empty fields of records that have site text from the latest usable reply per uen and question.
 
     Filled fields stay. Only the quality score is overwritten, by the model's own rating. The records' first column is
-    their id. If they are costly to compute, ``sample_from`` offers cheaper ones to look for hot uens in.
+    their id.
     """
     prompt_type, recency = F.col("prompt_type"), F.struct("processed_at", "response_id")
     latest = (
@@ -401,8 +401,7 @@ def fill_gaps(records: DataFrame, responses: DataFrame, sample_from: DataFrame |
 
     asked_uen = F.when(F.col("website_content") != "", F.col("uen"))
     asked = records.withColumn("asked_uen", asked_uen)
-    sample = (sample_from or records).withColumn("asked_uen", asked_uen)
-    answered = salted_join(asked, answers, "asked_uen", "left", salt_by=records.columns[0], sample_from=sample)
+    answered = skew_join(asked, answers, "asked_uen", "left")
 
     no_size = F.col("company_size").isNull() | (F.col("company_size") == UNKNOWN_SIZE)
     no_offerings = (F.size("products_offered") == 0) & (F.size("services_offered") == 0)

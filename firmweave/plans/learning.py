@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import NON_SPACE, WORD, trigrams
-from firmweave.operators.skew import salted_join
+from firmweave.operators.skew import skew_join
 from firmweave.plans.cleaning import URL_DOMAIN, clean_records
 from firmweave.plans.similar_names import name_score
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
@@ -185,7 +185,7 @@ def pair_evidence(reviews: DataFrame, cleaned: DataFrame) -> DataFrame:
     pairs = reviews
     for side in ("left", "right"):
         key = f"{side}_record_id"
-        pairs = salted_join(pairs, profiles.toDF(key, side), key, "inner", salt_by="review_id", sample_from=reviews)
+        pairs = skew_join(pairs, profiles.toDF(key, side), key)
 
     left, right, shared = F.col("left"), F.col("right"), F.col("shared")
     pairs = pairs.withColumns({"left_trigrams": trigrams(left["name"]), "right_trigrams": trigrams(right["name"])})
@@ -249,7 +249,7 @@ def missing_keywords(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     wanted = F.greatest(F.least(F.count_if("proven"), F.lit(MAX_KEYWORDS)), F.lit(MIN_KEYWORDS)).cast("int")
     keywords = (
-        salted_join(phrases.where(F.col("listed").isNull()), weights, "phrase", "inner", salt_by="record_id")
+        skew_join(phrases.where(F.col("listed").isNull()), weights, "phrase")
         .groupBy("record_id")
         .agg(F.slice(F.sort_array(F.collect_list(rank))["phrase"], 1, wanted).alias("keywords"))
     )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.operators.skew import salted_join, with_new_ids
+from firmweave.operators.skew import skew_join, with_new_ids
 from firmweave.plans.cleaning import NAMELESS, clean_records
 from firmweave.plans.market import sources_of_texts
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
@@ -331,7 +331,7 @@ def upsert_child_rows(stored: DataFrame, batch: DataFrame, updated: Sequence[str
     changes = batch.select("uen", F.struct(*updated).alias("new"))
     matched = F.col("new").isNotNull()
     old_rows = (
-        salted_join(stored, changes, "uen", "left", salt_by=id_column)
+        skew_join(stored, changes, "uen", "left")
         .withColumns({name: F.when(matched, F.col("new")[name]).otherwise(F.col(name)) for name in updated})
         .select(*stored.columns, F.when(matched, "updated").alias("change"))
     )
@@ -423,7 +423,7 @@ def field_sources(rows: DataFrame, sources: DataFrame, run_time: datetime) -> Da
     modelled = rows.where(F.size("keywords") > 0).select("record_id", "uen", F.lit(MODEL_SOURCE), F.lit(["keywords"]))
     credited = delivered.union(modelled)
     return (
-        salted_join(credited, sources_of_texts(credited, sources), "source_of_data", "inner", salt_by="record_id")
+        skew_join(credited, sources_of_texts(credited, sources), "source_of_data")
         .select("uen", F.explode("fields").alias("field_name"), "source_id")
         .distinct()
         .withColumn("confidence_score", F.lit(LINEAGE_CONFIDENCE).cast(SCORE_TYPE))
@@ -526,7 +526,7 @@ def cascade_delete_companies(
     score = F.col("data_quality_score")
     deleted = companies.where(score < settings.min_quality).select("uen")
     for table, rows in children.items():
-        remaining = salted_join(rows, deleted, "uen", "left_anti", salt_by=rows.columns[0])
+        remaining = skew_join(rows, deleted, "uen", "left_anti")
         remaining.select(*rows.columns).write.parquet(f"{output_dir}/{table}.parquet")
     lineage = stored_lineage(spark, tables_dir).join(deleted, "uen", "left_anti")
     lineage.write.parquet(f"{output_dir}/company_field_sources.parquet")

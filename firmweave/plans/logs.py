@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import json_object, member_text
-from firmweave.operators.skew import salted_join, with_neighbour, with_position
+from firmweave.operators.skew import skew_join, with_neighbour, with_position
 from firmweave.settings import default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
 
@@ -272,7 +272,7 @@ def metric_histogram_buckets(spark: SparkSession, data_dir: str, buckets: int =
     width = (F.col("highest") - F.col("lowest")) / buckets
     widths_above_lowest = F.coalesce(F.floor(F.try_divide(F.col("value") - F.col("lowest"), width)), F.lit(0))
     return (
-        salted_join(values, ranges, "series", "inner", salt_by="line_id")
+        skew_join(values, ranges, "series")
         .groupBy("series", "lowest", "highest", F.least(widths_above_lowest + 1, F.lit(buckets)).alias("bucket"))
         .agg(F.count("*").alias("observations"))
         .select(

@@ -4,15 +4,12 @@ A record is *earlier* than another if its ``record_id`` is lower. Records that s
 earliest of them, so a value with a million records costs a million links, not their square.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from firmweave.operators.skew import salted_join
+from firmweave.operators.components import connected_components
+from firmweave.operators.skew import skew_join
 from firmweave.plans.cleaning import clean_name, clean_records, normalize_name, record_score, with_losses
 from firmweave.plans.similar_names import MIN_NAME_LENGTH, closest_earlier_names, closest_names
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
@@ -22,8 +19,6 @@ from firmweave.sources.schemas import LIST_FIELDS
 MATCH_COLUMNS = ("record_id", "uen", "website", "company_name_normalized")
 # From this length on, two different names can be so alike that their score rounds to 100.
 LONG_NAME = 100
-# A remainder of this many edges, 16 MB, is finished in one task rather than by further passes over the cluster.
-MAX_TASK_EDGES = 1_000_000
 # The share of true duplicates that resolution is meant to find.
 DETECTION_TARGET = 0.99
 
@@ -67,7 +62,7 @@ def exact_links(cleaned: DataFrame) -> DataFrame:
             .where(F.col("records") > 1)
             .drop("records")
         )
-        linked = salted_join(linked, shared, key, "left", salt_by="record_id", sample_from=records)
+        linked = skew_join(linked, shared, key, "left")
     return linked.select(
         "record_id",
         "uen",
@@ -94,7 +89,7 @@ def name_matches(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     repeats_name = (F.col("record_id") > F.col("rank")) & ~F.col("score").eqNullSafe(100)
     return (
-        salted_join(records.where(F.col("wanted")), per_name, "name", "inner", salt_by="record_id")
+        skew_join(records.where(F.col("wanted")), per_name, "name")
         .where(repeats_name | F.col("score").isNotNull())
         .select(
             "record_id",
@@ -125,7 +120,7 @@ def match_log(links: DataFrame, matches: DataFrame) -> DataFrame:
     """The duplicate matches with the registration numbers of both records."""
     primaries = links.select(F.col("record_id").alias("matched_record_id"), F.col("uen").alias("primary_uen"))
     return (
-        salted_join(matches, primaries, "matched_record_id", "inner", salt_by="record_id")
+        skew_join(matches, primaries, "matched_record_id")
         .join(links.select("record_id", "uen"), "record_id")
         .select(
             F.col("record_id").alias("duplicate_record_id"),
@@ -148,7 +143,7 @@ def resolve_entities(spark: SparkSession, data_dir: str, settings: Settings = DE
     members = entity_members(links, duplicate_matches(links, settings)).checkpoint()
 
     sizes = members.groupBy("entity_id").agg(F.count("*").alias("entity_size"))
-    return salted_join(members, sizes, "entity_id", "inner", salt_by="record_id").select(
+    return skew_join(members, sizes, "entity_id").select(
         "record_id", "entity_id", "entity_size", (F.col("record_id") == F.col("entity_id")).alias("is_primary")
     )
 
@@ -176,73 +171,15 @@ def entity_members(links: DataFrame, matches: DataFrame | None = None) -> DataFr
     if matches is not None:
         by_name = matches.where(F.col("match_type") == "name_fuzzy")
         anchors = links.select(F.col("record_id").alias("matched_record_id"), "anchor")
-        to_anchor = salted_join(by_name, anchors, "matched_record_id", "inner", salt_by="record_id")
+        to_anchor = skew_join(by_name, anchors, "matched_record_id")
         edges = edges.union(to_anchor.select("record_id", "anchor"))
 
     components = connected_components(edges).withColumnRenamed("node", "anchor")
-    return salted_join(links, components, "anchor", "left", salt_by="record_id").select(
+    return skew_join(links, components, "anchor", "left").select(
         "record_id", "uen", F.coalesce("component", "anchor").alias("entity_id")
     )
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Map each ``node`` that the edges ``(a, b)`` link to another one to its ``component``, the lowest node in it.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself,
-    with the lowest hash. Each pass is expected to remove at least a quarter of the nodes, whatever the graph's shape,
-    so long chains and huge stars both take a logarithmic number of passes. Every pass is checkpointed.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    passes = []
-    while True:
-        edges = (
-            edges.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-            .checkpoint()
-        )
-        if edges.count() <= max_task_edges:
-            break
-
-        # The nodes that choose the same leader form a group, which goes by the lowest of them.
-        a_hash, b_hash = F.xxhash64("a", F.lit(len(passes))), F.xxhash64("b", F.lit(len(passes)))
-        lower_end = F.when(a_hash < b_hash, F.col("a")).otherwise(F.col("b"))
-        leaders = (
-            edges.withColumn("node", F.explode(F.array("a", "b")))
-            .groupBy("node")
-            .agg(F.min_by(lower_end, F.least(a_hash, b_hash)).alias("leader"))
-            .checkpoint()
-        )
-        lowest = leaders.groupBy("leader").agg(F.min("node").alias("group"))
-        groups = salted_join(leaders, lowest, "leader", "inner", salt_by="node").select("node", "group").checkpoint()
-        passes.append(groups)
-
-        contracted = salted_join(edges, groups.toDF("a", "a_group"), "a", "inner", salt_by="b")
-        contracted = salted_join(contracted, groups.toDF("b", "b_group"), "b", "inner", salt_by="a", sample_from=edges)
-        edges = contracted.select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
-
-    components = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
-    for groups in reversed(passes):
-        labelled = salted_join(groups, components.toDF("group", "component"), "group", "left", salt_by="node")
-        components = labelled.select("node", F.coalesce("component", "group").alias("component")).checkpoint()
-    return components
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the higher root of each edge under the lower one and shorten the paths, until no edge joins two roots."""
-    chunks = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not chunks:
-        return
-    nodes, ends = np.unique(np.concatenate(chunks, axis=1), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
 # Golden records
 
 
@@ -318,8 +255,8 @@ def link_records_to_companies(
     records = clean_records(raw, settings).select(*MATCH_COLUMNS)
     by_uen = companies.select("uen", F.col("uen").alias("by_uen"))
     by_website = companies.where(F.col("website").isNotNull()).groupBy("website").agg(F.min("uen").alias("by_website"))
-    linked = salted_join(records, by_uen, "uen", "left", salt_by="record_id")
-    linked = salted_join(linked, by_website, "website", "left", salt_by="record_id", sample_from=records)
+    linked = skew_join(records, by_uen, "uen", "left")
+    linked = skew_join(linked, by_website, "website", "left")
 
     # Only the names of records without an exact match are searched for.
     exact_match = F.coalesce("by_uen", "by_website")
@@ -337,7 +274,7 @@ def link_records_to_companies(
         .when(F.col("score").isNotNull(), "name_fuzzy")
         .otherwise("new")
     )
-    return salted_join(linked, closest, "name", "left", salt_by="record_id").select(
+    return skew_join(linked, closest, "name", "left").select(
         "record_id",
         match_type.alias("match_type"),
         F.coalesce(exact_match, "partner_rank").alias("matched_uen"),
@@ -370,8 +307,8 @@ def duplicate_detection_quality(spark: SparkSession, data_dir: str, settings: Se
         )
         .agg(F.max_by("is_duplicate", F.struct("reviewed_at", "review_id")).alias("is_duplicate"))
     )
-    pairs = salted_join(pairs, entities.toDF("a", "entity_a"), "a", "inner", salt_by="b")
-    pairs = salted_join(pairs, entities.toDF("b", "entity_b"), "b", "inner", salt_by="a", sample_from=verdicts)
+    pairs = skew_join(pairs, entities.toDF("a", "entity_a"), "a")
+    pairs = skew_join(pairs, entities.toDF("b", "entity_b"), "b")
 
     is_duplicate, outcomes = F.col("is_duplicate"), []
     for method in ("exact_keys", "keys_and_names"):

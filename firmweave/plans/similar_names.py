@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from firmweave.functions.text import WORD, padded_words, trigrams
-from firmweave.operators.skew import salted_join
+from firmweave.operators.skew import skew_join
 from firmweave.plans.cleaning import clean_name, normalize_name
 from firmweave.settings import DEFAULTS, Settings, ensure_checkpoint_dir
 from firmweave.sources import schemas
@@ -116,8 +116,8 @@ def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: in
     )
 
     # There may be far more pairs than Spark estimates. As the left side of outer joins they are never broadcast.
-    counted = salted_join(pairs, names.toDF("name_a", "records_a"), "name_a", "left", salt_by="name_b")
-    counted = salted_join(counted, names.toDF("name_b", "records_b"), "name_b", "left", "name_a", sample_from=pairs)
+    counted = skew_join(pairs, names.toDF("name_a", "records_a"), "name_a", "left")
+    counted = skew_join(counted, names.toDF("name_b", "records_b"), "name_b", "left")
     return counted.select("name_a", "name_b", "distance", "similarity", "records_a", "records_b")
 
 
@@ -324,7 +324,7 @@ def _with_tiles(rows: DataFrame, grids: DataFrame, key: str, is_left: Column, ro
     line = F.when(is_left, F.pmod(F.xxhash64(row_id), lines)).otherwise(F.col("copy"))
     column = F.when(is_left, F.col("copy")).otherwise(F.pmod(F.xxhash64(row_id), columns))
     return (
-        salted_join(rows, grids, key, "left", salt_by=row_id)
+        skew_join(rows, grids, key, "left")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(is_left, columns).otherwise(lines) - 1)))
         .select(*rows.columns, (line * columns + column).alias("tile"))
     )
@@ -575,7 +575,7 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     numbers = occurrences.groupBy("trigram").agg(number.alias("number"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("number", F.lit(64)).cast("int"))
     return (
-        salted_join(occurrences, numbers, "trigram", "left", salt_by="name")
+        skew_join(occurrences, numbers, "trigram", "left")
         .groupBy("name")
         .agg(F.sort_array(F.collect_list("number")).alias("trigrams"), F.bit_or(bit).alias("bits"))
     )

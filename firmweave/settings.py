@@ -1,5 +1,7 @@
 """The parameters that several jobs share, and the shared folder in which they keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 from dataclasses import dataclass
 from datetime import datetime
@@ -53,7 +55,8 @@ DEFAULTS = Settings()
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``checkpoint()`` write to the folder named in ``spark.checkpoint.dir``, and return that folder.
 
-    Checkpoints have to outlive any executor, so only a local session may fall back on a temporary folder.
+    Checkpoints have to outlive any executor, so only a local session may fall back on a temporary folder. That folder
+    lasts as long as the process.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -65,7 +68,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="firmweave-"))
+        own_folder = tempfile.mkdtemp(prefix="firmweave-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -6,10 +6,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmweave.operators import skew
+from firmweave.operators import components, skew
 from firmweave.plans import extraction
 from firmweave.plans.etl import in_input_order
-from firmweave.plans.matching import connected_components
 from firmweave.plans.similar_names import tiled_join
 from tests.support import assert_same_rows, write_tables
 
@@ -22,20 +21,28 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_a_salted_join_equals_a_plain_join(spark, skewed, how):
+def test_a_skew_join_equals_a_plain_join(spark, skewed, how):
     table = spark.range(1, 60_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    assert len(skew.hot_keys(skewed, "key")) == 2
-    assert_same_rows(skew.salted_join(skewed, table, "key", how, salt_by="id"), skewed.join(table, "key", how))
+    assert_same_rows(skew.skew_join(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
-def test_a_salted_join_spreads_hot_keys_over_the_partitions(spark):
+def test_a_skew_join_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")))
-    table = session.range(100).select(F.col("id").alias("key"), (-F.col("id")).alias("value")).hint("merge")
-    joined = skew.salted_join(rows, table, "key", "left", salt_by="id")
-    sizes = joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").count()
-    assert sizes.agg(F.max("count")).first()[0] < 60_000 / 8 * 1.2
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    number = F.col("id")
+    rows = session.range(60_000, numPartitions=16).withColumn("key", F.when(number % 3 == 0, 7).otherwise(number))
+    firsts = rows.groupBy("key").agg(F.min("id").alias("first"))
+
+    def largest_task(joined):
+        tasks = joined.select(F.spark_partition_id().alias("task"), "id", "first").toPandas()
+        return tasks["task"].value_counts().max()
+
+    assert largest_task(rows.join(firsts, "key")) >= 20_000
+    assert largest_task(skew.skew_join(rows, firsts, "key")) < 4_000
 
 
 def test_a_tiled_join_emits_each_pair_once(spark):
@@ -45,7 +52,8 @@ def test_a_tiled_join_emits_each_pair_once(spark):
 
 
 @pytest.mark.parametrize("max_task_edges", [10**6, 10])
-def test_components_of_chains_stars_and_random_links(spark, max_task_edges):
+def test_components_of_chains_stars_and_random_links(spark, monkeypatch, max_task_edges):
+    monkeypatch.setattr(components, "MAX_TASK_EDGES", max_task_edges)
     rng = random.Random(3)
     nodes = rng.sample(range(-(10**12), 10**12), 500)
     edges = list(zip(nodes[:149], nodes[1:150])) + [(node, nodes[150]) for node in nodes[151:300]]
@@ -57,7 +65,7 @@ def test_components_of_chains_stars_and_random_links(spark, max_task_edges):
 
     odd_edges = [edges[0], (1, 1), (2, None)]
     graph = spark.createDataFrame(pa.table(list(zip(*edges + odd_edges)), names=["a", "b"]))
-    assert sorted(connected_components(graph, max_task_edges).collect()) == sorted(expected.items())
+    assert sorted(components.connected_components(graph).collect()) == sorted(expected.items())
 
 
 def test_positions_run_on_across_partitions(spark):
