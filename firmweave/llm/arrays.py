@@ -21,14 +21,14 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int, row_bytes
             yield batch.slice(start, stop - start)
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space. Returns the distinct words, each word's place among them, and the words per text."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     words = lists.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
     counts = np.add.reduceat(is_word, lists.offsets.to_numpy()[:-1], dtype=np.int64)
     encoded = words.dictionary_encode()
-    return encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()[is_word], counts
+    return encoded.dictionary, encoded.indices.to_numpy()[is_word], counts
 
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

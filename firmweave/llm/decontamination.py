@@ -140,7 +140,7 @@ def normalized_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     spaced = pc.replace_substring_regex(texts, r"([\x{3040}-\x{30FF}\x{3400}-\x{9FFF}])", r" \1 ")
     vocabulary, words, counts = split_words(spaced)
-    folded = unicodedata.normalize("NFKC", "\n".join(vocabulary)).casefold()
+    folded = unicodedata.normalize("NFKC", "\n".join(vocabulary.to_numpy(zero_copy_only=False))).casefold()
     spellings = re.sub(r"[^\w\n]+", "", folded).encode().split(b"\n")
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words]
 

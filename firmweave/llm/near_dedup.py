@@ -170,7 +170,8 @@ def near_duplicate_classes(
 def weighted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text, text by text: the text's row, the shingle's hash and its count."""
     vocabulary, words, counts = split_words(texts)
-    word_hashes = np.array([xxhash.xxh3_64_intdigest(word.lower().encode()) for word in vocabulary], np.uint64)
+    spellings = vocabulary.to_numpy(zero_copy_only=False)
+    word_hashes = np.array([xxhash.xxh3_64_intdigest(word.lower().encode()) for word in spellings], np.uint64)
 
     # Short texts are filled up to one shingle.
     lengths = np.maximum(counts, width)

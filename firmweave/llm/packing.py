@@ -12,14 +12,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmweave.llm.arrays import bounded_batches
 from firmweave.llm.tokenizing import TextEncoder, read_tokenizer
 from firmweave.settings import ensure_checkpoint_dir
 
 # A bucket is numbered in this many lanes at once, so that no task has to hold all of it.
 LANES = 1024
+BATCH_BYTES = 4 << 20
 
 
 def length_bucket_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -30,18 +33,17 @@ def length_bucket_packing(spark: SparkSession, data_dir: str, tokenizer_path: st
 
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per input row, ``doc_id`` and ``n_tokens``, which includes one token to end the document. Null texts are empty."""
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         partial(_measure_texts, definition=read_tokenizer(tokenizer_path)), "doc_id bigint, n_tokens bigint"
     )
 
 
 def _measure_texts(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in batches:
+    for batch in bounded_batches(batches, BATCH_BYTES):
         if encoder is None:
             encoder = TextEncoder(definition)
-        packed_bytes = np.array([len(encoder.encode(text.as_py())) for text in batch["text"]], np.int64)
+        packed_bytes = pc.binary_length(encoder.encode(batch["text"])).to_numpy().astype(np.int64)
         n_tokens = packed_bytes // np.dtype(encoder.id_type).itemsize + 1
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens})
 

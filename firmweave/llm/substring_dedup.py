@@ -106,7 +106,8 @@ def _hashed_windows(batches: Iterator[pa.RecordBatch], width: int, part: int, pa
     """One row for each window whose hash falls into this part."""
     for batch in bounded_batches(batches, BATCH_BYTES):
         vocabulary, words, counts = split_words(batch["text"])
-        word_hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, map(str.encode, vocabulary))), "<u8")
+        spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        word_hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), "<u8")
         hashes, second_hashes = (rabin_karp(word_hashes[lane::2][words], width) for lane in (0, 1))
 
         row, start = (values[: len(hashes)] for values in expand(counts))

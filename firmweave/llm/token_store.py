@@ -116,21 +116,14 @@ def write_token_store(
         }
     )
 
-    @F.arrow_udf("binary")
-    def compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = BlockCoder(frequencies)
-        for blocks in batches:
-            yield pa.array([coder.encode(np.frombuffer(ids.as_buffer(), id_type)) for ids in blocks], pa.binary())
-
     table = pa.table({"token_id": np.arange(vocabulary_size), "frequency": frequencies})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{store_dir}/frequencies.parquet")
     (
         plain_blocks.join(F.broadcast(spark.createDataFrame(range_starts)), "range")
-        .select(
-            (F.col("range_start") + F.col("start_in_range")).alias("start"),
-            "doc_ids",
-            "lengths",
-            compress("ids").alias("block"),
+        .select((F.col("range_start") + F.col("start_in_range")).alias("start"), "doc_ids", "lengths", "ids")
+        .mapInArrow(
+            partial(_encode_blocks, id_type=id_type, frequencies=frequencies),
+            "start bigint, doc_ids array<bigint>, lengths array<bigint>, block binary",
         )
         .write.option("compression", "none")
         .option("parquet.enable.dictionary", "false")
@@ -158,7 +151,7 @@ def _tokenize_range(
         if encoder is None:
             encoder = TextEncoder(definition)
         end = np.array(end_id, encoder.id_type).tobytes()
-        documents = [encoder.encode(text) + end for text in batch["text"].to_pylist()]
+        documents = [ids + end for ids in encoder.encode(batch["text"]).to_pylist()]
         lengths = [len(ids) // len(end) for ids in documents]
         yield pa.record_batch(
             {
@@ -181,6 +174,14 @@ def _count_ids(batches: Iterator[pa.RecordBatch], id_type: str, size: int) -> It
     yield pa.record_batch({"token_id": used, "count": counts[used]})
 
 
+def _encode_blocks(batches: Iterator[pa.RecordBatch], id_type: str, frequencies: np.ndarray) -> Iterator[pa.RecordBatch]:
+    coder = BlockCoder(frequencies)
+    for batch in batches:
+        for row, ids in enumerate(batch["ids"]):
+            block = coder.encode(np.frombuffer(ids.as_buffer(), id_type))
+            yield batch.slice(row, 1).drop_columns("ids").append_column("block", pa.array([block]))
+
+
 def _decode_documents(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray) -> Iterator[pa.RecordBatch]:
     coder = BlockCoder(frequencies)
     for batch in batches:

@@ -5,19 +5,21 @@ import re
 from array import array
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from firmweave.llm.arrays import split_words
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# The letters of ASCII and Latin-1.
-PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-PUNCTUATION = b'!"#$%&)*,.:;?'
-# Bounds on an encoder's memory, about 100 MB. Capitalised and punctuated forms are cheap to derive from their words,
-# so only the common ones, which come early, are remembered.
-MAX_REMEMBERED_WORDS = 690_000
-MAX_REMEMBERED_FORMS = 150_000
-MAX_REMEMBERED_BYTES = 64
+# A plain word has only letters of ASCII and Latin-1, and may be followed by this punctuation.
+LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+PUNCTUATION = '!"#$%&)*,.:;?'
+PLAIN_WORD = f"^[{LETTERS}]+[{PUNCTUATION}]*$"
+MAX_REMEMBERED_BYTES = 24 << 20
 # A text on which encoding word by word has to give the tokenizer's own ids.
-PROBE = "  The QUICK,\tbrown  Füße; it's 1984!!\r\n\nÉté. señor? (naïve) e\u0301 \u0301x\u00a0東京 <|endoftext|>end,"
+PROBE = f"  The QUICK,\tbrown  Füße; it's 1984!!\r\n\n(Été) e\u0301 \u0301x\u00a0東京 {LETTERS}{PUNCTUATION}"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -28,12 +30,12 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
-class TextEncoder(dict):
+class TextEncoder:
     """Encodes texts as the tokenizer does, without added special tokens, padding or truncation.
 
-    A tokenizer that drops white space and case gives a word the same ids wherever it stands. Then the encoder works
-    word by word and, as a dictionary, remembers the ids of the words that it has met, which is about five times as
-    fast. Other tokenizers fail the probe for that, and get whole texts.
+    A tokenizer that drops white space and case gives a word the same ids wherever it stands. Then the encoder sends
+    each word through the tokenizer once and remembers its ids, which is several times as fast. Other tokenizers fail
+    the probe for that, and get whole texts.
 
     Attributes:
         id_type: The type code, for ``array`` and NumPy, of the ids that ``encode`` packs into bytes.
@@ -43,48 +45,53 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.model = self.tokenizer.model
         self.id_type = "H" if self.tokenizer.get_vocab_size() <= 2**16 else "I"
-        self.is_plain = re.compile(f"[{PLAIN_LETTERS}]+").fullmatch
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-        # How each plain letter reaches the model. A word of such letters needs none of the steps before the model.
+        # How each letter reaches the tokenizer's model. With that, a plain word needs none of the steps before it.
         self.spellings = {}
-        letters = "".join(re.findall(f"[{PLAIN_LETTERS}]", bytes(range(256)).decode("latin-1")))
         normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        for letter in letters if pre_tokenizer else "":
+        for letter in LETTERS if pre_tokenizer else "":
             pieces = pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
             self.spellings[ord(letter)] = "".join(piece for piece, _ in pieces)
 
         # An added token must neither span two words nor hide in a plain one.
-        overlooked = re.compile(rf"\s|^[{PLAIN_LETTERS}{PUNCTUATION.decode()}]+$").search
-        probe = f"{PROBE} {letters}{PUNCTUATION.decode()}"
-        self.by_word = not any(overlooked(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.by_word &= self.encode(probe.encode()) == self.encode_whole(probe)
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a text in UTF-8."""
-        if self.by_word:
-            return b"".join(map(self.__getitem__, text.split()))
-        return self.encode_whole(text.decode())
-
-    def encode_whole(self, text: str) -> bytes:
-        """The packed ids, straight from the tokenizer."""
-        return array(self.id_type, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(PUNCTUATION)
-        if not (stem.isalpha() or self.is_plain(stem.decode())):
-            ids = self.encode_whole(word.decode())
-        elif (lower := stem.lower()) != word:
-            ids = self[lower] + self[word[len(stem) :]]
-            if len(self) >= MAX_REMEMBERED_FORMS:
-                return ids
-        else:
-            spelled = word.decode() if word.isascii() else word.decode().translate(self.spellings)
-            ids = array(self.id_type, [token.id for token in self.model.tokenize(spelled)]).tobytes()
-
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= MAX_REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = not any(re.search(rf"\s|^[{LETTERS}{PUNCTUATION}]+$", content) for content in added)
+        self.by_word &= self.encode(pa.array([PROBE])).to_pylist() == self._encode_whole([PROBE])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. A null text has none."""
+        texts = texts.cast(pa.string()).fill_null("")
+        if not self.by_word:
+            return pa.array(self._encode_whole(texts.to_pylist()), pa.binary())
+
+        vocabulary, words, counts = split_words(texts)
+        is_plain = pc.match_substring_regex(vocabulary, PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(vocabulary, PUNCTUATION)), vocabulary)
+        endings = pc.if_else(is_plain, pc.utf8_ltrim(vocabulary, LETTERS), "")
+        ids = self._look_up(pa.concat_arrays([stems, endings]))
+        word_ids = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"").take(words)
+        return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), word_ids), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, tokenizing only those that are new."""
+        if self.known_words.nbytes + self.known_ids.nbytes > MAX_REMEMBERED_BYTES:
+            self.known_words, self.known_ids = self.known_words[:0], self.known_ids[:0]
+        known = len(self.known_words)
+        numbered = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+
+        new_words, model = numbered.dictionary[known:], self.tokenizer.model
+        is_plain = pc.match_substring_regex(new_words, f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
+        new_words, new_ids = new_words.to_numpy(zero_copy_only=False), np.empty(len(new_words), object)
+        spelled = "\n".join(new_words[is_plain]).translate(self.spellings).splitlines()
+        new_ids[is_plain] = [array(self.id_type, [token.id for token in model.tokenize(s)]).tobytes() for s in spelled]
+        new_ids[~is_plain] = self._encode_whole(new_words[~is_plain].tolist())
+
+        self.known_words = numbered.dictionary
+        self.known_ids = pa.concat_arrays([self.known_ids, pa.array(new_ids, pa.binary())])
+        return self.known_ids.take(numbered.indices[known:])
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return [array(self.id_type, encoding.ids).tobytes() for encoding in encodings]

@@ -92,17 +92,19 @@ def test_the_archive_report_equals_its_sql(spark, medium_tables):
 
 
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_the_encoder_gives_the_ids_of_the_tokenizer(name, by_word):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(monkeypatch, name, by_word):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer, encoder = Tokenizer.from_file(path), tokenizing.TextEncoder(tokenizing.read_tokenizer(path))
     parts = [*map(chr, range(256)), *"́ İΣς東😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL"]
     parts += ["the", "Word", "ÉTÉ", "ß", " ", " ", " ", ".", ",", "!"] * 30
     rng = random.Random(0)
     assert encoder.by_word == by_word
-    for _ in range(3_000):
-        text = "".join(rng.choices(parts, k=rng.randrange(25)))
-        ids = np.frombuffer(encoder.encode(text.encode()), encoder.id_type).tolist()
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 30_000)
+    for size in [1] * 50 + [100] * 30:
+        texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(size)]
+        for text, packed in zip(texts, encoder.encode(pa.array(texts)).to_pylist()):
+            expected = tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(packed, encoder.id_type).tolist() == expected, text
 
 
 @pytest.mark.parametrize("length, vocabulary", [(1, 1), (5_000, 1), (1_024, 2), (1_025, 300), (400_000, 70_000)])
