@@ -1,7 +1,5 @@
 """Parsing that several jobs share: Unicode white space, delimited lists, word trigrams and strict JSON."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +16,9 @@ WORD = r"[\p{L}\p{N}]+"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "_end_of_text"
+# In a JSON text: everything up to the next number that is no part of a string, and that number.
+_NEXT_JSON_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_REFORMATTED_NUMBER = r'\A(?:-?[0-9]+\.[0-9E-]+|0|"-?Infinity")\z'
 
 
 def list_items(text: Column, separators: str, min_length: int, max_items: int) -> Column:
@@ -51,20 +52,24 @@ def json_object(text: Column, fields: dict[str, str]) -> Column:
     Use it as a top-level column. It is a generator of one row, which keeps Spark from copying the parse into every
     filter on its result.
     """
-    members = ", ".join(f"`{name}`: {data_type}" for name, data_type in (fields | {_END_KEY: "boolean"}).items())
+    members = ", ".join(f"`{name}`: {data_type}" for name, data_type in (fields | {_END_KEY: "bigint"}).items())
     # from_json ignores whatever follows the first value. Reaching a marker behind the text proves that nothing does.
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
+    # The marker holds the text's hash, so no text can bring its own.
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
     parsed = F.from_json(marked, f"array<struct<{members}>>", _STRICT_JSON)
 
     def if_complete(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)[_END_KEY], F.get(values, 0))
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[_END_KEY] == F.xxhash64(text)), F.get(values, 0))
 
     return F.explode(F.transform(F.array(parsed), if_complete))
 
 
 def member_text(text: Column, parsed: Column, key: str) -> Column:
-    """A member that was read as a string, with fractions as written: Spark would turn 12345678.9 into 1.23456789E7."""
-    value = parsed[key]
-    written = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    reformatted = value.rlike(r"\A-?[0-9]+\.[0-9]") & (written.try_cast("double") == value.try_cast("double"))
-    return F.when(reformatted, written).otherwise(value)
+    """A member that was read as a string, with a number as it is written.
+
+    Spark would turn 12345678.9 into 1.23456789E7. Where a value looks like that, the text is read again with all its
+    numbers in quotes, which leaves it to the parser to tell the member from a nested one of the same name.
+    """
+    quoted = F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"')
+    as_written = F.from_json(quoted, f"`{key}` string")[key]
+    return F.when(parsed[key].rlike(_REFORMATTED_NUMBER), as_written).otherwise(parsed[key])

@@ -98,7 +98,11 @@ def parse_lines(lines: DataFrame, *keys: str, mentioning: tuple[str, ...] = ())
         if key not in TYPED_KEYS:
             return member_text(raw_line, entry, key)
         variant_types, data_type = TYPED_KEYS[key]
-        return F.when(F.schema_of_variant(entry[key]).rlike(rf"\A(?:{variant_types})"), entry[key].try_cast(data_type))
+        value = F.when(F.schema_of_variant(entry[key]).rlike(rf"\A(?:{variant_types})"), entry[key].try_cast(data_type))
+        if variant_types == "OBJECT":
+            # An object that repeats a key is no valid variant, but it can be read as a map.
+            value = value.when(entry[key].isNull(), F.from_json(raw_line, f"{key} {data_type}")[key])
+        return value
 
     key_types = {key: "variant" if key in TYPED_KEYS else "string" for key in ("timestamp", *keys)}
     return lines.withColumn("entry", json_object(raw_line, key_types)).select(
@@ -286,8 +290,13 @@ def metric_histogram_buckets(spark: SparkSession, data_dir: str, buckets: int =
 
 
 def metric_values(lines: DataFrame, *metric_types: str) -> DataFrame:
-    """The values logged for metrics of these types, each with its tags as ``key=value`` texts in key order."""
-    tags = F.array_sort(F.map_entries("tags"))
+    """The values logged for metrics of these types, each with its tags as ``key=value`` texts in key order.
+
+    Of a tag that a line repeats, the last value counts.
+    """
+    from_the_end = F.reverse(F.map_entries("tags"))
+    last_of_each = F.filter(from_the_end, lambda tag, n: F.array_position(from_the_end["key"], tag["key"]) == n + 1)
+    tags = F.array_sort(last_of_each)
     tag_texts = F.transform(tags, lambda tag: F.concat(tag["key"], F.lit("="), tag["value"]))
     return (
         parse_lines(lines, "metric_type", "metric_name", "value", "tags", mentioning=metric_types)

@@ -11,6 +11,7 @@ from firmweave.functions.text import trigrams
 from firmweave.plans import cleaning, enrichment
 from firmweave.plans.enrichment import INDUSTRY_PROMPT
 from firmweave.plans.extraction import parse_payloads
+from firmweave.plans.logs import metric_values
 from firmweave.plans.similar_names import name_score
 from firmweave.settings import SocialHosts
 from firmweave.sources.schemas import INDUSTRIES
@@ -103,6 +104,30 @@ def test_a_category_is_capitalised_at_each_run_of_letters(spark):
     assert [row.record.industry for row in parsed] == ["E-Commerce", "Food & 3D Été"]
 
 
+def test_numbers_stay_as_written_and_only_whole_objects_are_read(spark):
+    revenues = {
+        '{"prior": {"revenue": 1.5}, "revenue": 12345678.9}': "12345678.9",
+        '{"note": "\\"revenue\\": 2.50", "revenue": 2.500, "later": [{"revenue": 2.5}]}': "2.500",
+        '{"revenue": 1e400}': "1e400",
+        '{"revenue": -0, "ok": true}': "-0",
+        '{"revenue": "1.50"}': "1.50",
+        '{"prior": {"revenue": 1.5}}': None,
+    }
+    # Deliberately malformed, the last two so that they close the list that the text is parsed in.
+    malformed = ['{"revenue": 1} junk', '{"a":1},{"_end_of_text":true}] junk', '{"a":1},{"_end_of_text":42}] junk']
+    texts = [*revenues, *malformed]
+    payloads = [{"payload_id": n, "feed": "exchange", "payload": text} for n, text in enumerate(texts)]
+    parsed = parse_payloads(frame(spark, "source_payloads", payloads)).orderBy("payload_id").collect()
+    assert [row.problem or row.record.revenue for row in parsed] == [*revenues.values(), *["malformed payload"] * 3]
+
+
+def test_the_last_value_of_a_repeated_tag_counts(spark):
+    tag_sets = {'{"b": "2", "a": "x", "b": "1"}': "a=x,b=1", '{"b": "1", "a": null}': "b=1", '"{}"': "", "[]": ""}
+    line = '{"timestamp": "2025-06-01T00:00:00", "tags": %s, "metric_type": "gauge", "metric_name": "m", "value": 1}'
+    lines = frame(spark, "log_lines", [{"line_id": n, "raw_line": line % tags} for n, tags in enumerate(tag_sets)])
+    assert [row.tag_set for row in metric_values(lines, "gauge").orderBy("line_id").collect()] == [*tag_sets.values()]
+
+
 def test_name_score_equals_the_textbook_table_across_word_boundaries(spark):
     rng = random.Random(1)
     lengths = [1, 2, 30, 63, 64, 65, 127, 128, 129, 200]
