@@ -3,11 +3,11 @@
 Each job trains on part of the records, saves its model, measures it on held-out rows and applies it to the rest.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,12 @@ from firmweave.sources.schemas import OTHER_INDUSTRY, UNKNOWN_SIZE
 
 # Labelled rows whose id is divisible by this are kept out of training and used to measure the model.
 HOLD_OUT_EVERY = 5
-VOCABULARY_SIZE = 10_000
+# Log-likelihoods are stored as whole numbers of this many parts, so their sums don't depend on the order of the rows.
+WEIGHT_SCALE = 10**9
 
 # The fields whose agreement, and whose disagreement, is evidence about a pair. A null on either side is neither.
 COMPARED_FIELDS = ("uen", "domain", "contact_email", "contact_phone", "founding_year", "industry", "linkedin")
 
-KEYWORD_TEXTS = ("website_content", "description", "about_content", "products_content")
 # English function words; a keyword has none of them.
 STOP_WORDS = tuple(
     "a about after all also an and any are as at be been before but by can come comes do each every for from get gets "
@@ -91,49 +91,67 @@ def _learn_labels(examples: DataFrame, default: str, output_dir: str, model_name
     trains = F.col("label").isNotNull() & (F.col("record_id") % HOLD_OUT_EVERY != 0)
     training, others = examples.where(trains), examples.where(~trains)
 
-    # Cleaning leaves only the standard labels, so there are at most twenty.
-    label_counts = dict(sorted(training.groupBy("label").count().collect()))
-    if label_counts:
-        labels = list(label_counts)
-        # Without any telling term the model still knows how common each label is.
-        vocabulary = _telling_terms(training, label_counts) or [""]
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-        indexed = training.withColumn("label_index", F.array_position(F.lit(labels), F.col("label")) - 1)
-        bayes = NaiveBayes(labelCol="label_index").fit(counter.transform(indexed))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-        model = PipelineModel([counter, bayes, naming])
-        model.save(f"{output_dir}/{model_name}")
-        predicted = model.transform(others).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
-    else:
-        predicted = others.withColumns({"predicted": F.lit(default), "confidence": F.lit(0.0)})
-
+    train_naive_bayes(training, default, f"{output_dir}/{model_name}")
+    predicted = predict_labels(others, f"{output_dir}/{model_name}").checkpoint()
     quality = predicted.agg(
         F.count("label").alias("held_out"),
         F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"),
     )
     quality.write.json(f"{output_dir}/reports/{model_name}_quality")
-    return predicted.select("record_id", "label", "predicted", "confidence")
+    return predicted
 
 
-def _telling_terms(training: DataFrame, label_counts: dict[str, int]) -> list[str]:
-    """The terms that depend most on the label by the G-test, leaving out those that do no better than chance.
+def train_naive_bayes(training: DataFrame, default: str, model_dir: str) -> None:
+    """Write a model as two tables: the ``labels`` with their priors, and the ``terms`` with a weight for each label.
 
-    The model keeps a fixed number of them, so predicting needs no shuffle.
+    It has every term that depends on the label more than chance would have it, by the G-test, however many they are.
     """
-    total = sum(label_counts.values())
-    shares = F.map_from_arrays(F.lit(list(label_counts)), F.lit([count / total for count in label_counts.values()]))
-    count, occurrences = F.col("count"), F.sum("count")
-    statistic = 2 * (F.sum(count * F.log(count / shares[F.col("label")])) - occurrences * F.log(occurrences))
-    ranked = (
+    # Cleaning leaves only the standard labels, so there are at most twenty.
+    label_counts = dict(sorted(training.groupBy("label").count().collect())) or {default: 1}
+    shares = [count / sum(label_counts.values()) for count in label_counts.values()]
+    counts = [F.col("counts")[place] for place in range(len(shares))]
+
+    occurrences = F.col("occurrences")
+    surprises = [F.when(n > 0, n * F.log(n / (occurrences * share))).otherwise(0) for n, share in zip(counts, shares)]
+    telling = (
         training.select("label", F.explode("terms").alias("term"))
-        .groupBy("term", "label")
-        .count()
         .groupBy("term")
-        .agg(F.round(statistic, 6).alias("statistic"), occurrences.alias("occurrences"))
-        .where((F.col("occurrences") > 1) & (F.col("statistic") > len(label_counts) - 1))
-        .orderBy(F.desc("statistic"), "term")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.array(*[F.count_if(F.col("label") == label) for label in label_counts]).alias("counts"),
+        )
+        .where((occurrences > 1) & (F.round(2 * sum(surprises), 6) > len(shares) - 1))
+        .checkpoint()
+    )
+    vocabulary_size, *totals = telling.agg(F.count("*"), *[F.sum(count) for count in counts]).first()
+    weights = [F.log((count + 1) / max(1, (total or 0) + vocabulary_size)) for count, total in zip(counts, totals)]
+
+    terms = telling.select("term", F.array(*[F.floor(weight * WEIGHT_SCALE) for weight in weights]).alias("weights"))
+    labels = pa.table({"label": list(label_counts), "prior": [round(math.log(s) * WEIGHT_SCALE) for s in shares]})
+    terms.write.parquet(f"{model_dir}/terms.parquet")
+    training.sparkSession.createDataFrame(labels).coalesce(1).write.parquet(f"{model_dir}/labels.parquet")
+
+
+def predict_labels(examples: DataFrame, model_dir: str) -> DataFrame:
+    """Replace the ``terms`` of rows that are otherwise distinct by the ``predicted`` label and its ``confidence``."""
+    spark = examples.sparkSession
+    labels, priors = zip(*sorted(spark.read.parquet(f"{model_dir}/labels.parquet").collect()))
+    terms = spark.read.parquet(f"{model_dir}/terms.parquet")
+
+    keys = examples.drop("terms").columns
+    scores = [F.coalesce(F.sum(F.col("weights")[place]), F.lit(0)) + prior for place, prior in enumerate(priors)]
+    best = F.array_max("scores")
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp((score - best) / WEIGHT_SCALE))
+    return (
+        skew_join(examples.select(*keys, F.explode_outer("terms").alias("term")), terms, "term", "left")
+        .groupBy(*keys)
+        .agg(F.array(*scores).alias("scores"))
+        .select(
+            *keys,
+            F.element_at(F.lit(list(labels)), F.array_position("scores", best).cast("int")).alias("predicted"),
+            (1 / odds).alias("confidence"),
+        )
     )
-    return [row.term for row in ranked.take(VOCABULARY_SIZE)]
 
 
 # Duplicates from human verdicts
@@ -211,23 +229,41 @@ def pair_evidence(reviews: DataFrame, cleaned: DataFrame) -> DataFrame:
 def learned_keyword_extraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write five to ten keywords for each record that has site text but none, and the phrase weights behind them."""
+    """Write five to ten keywords for each record that has site text but none, and the phrase weights behind them.
+
+    A record whose texts have fewer than five usable phrases gets all that they have, and is marked ``too_short``. The
+    report says how many of the held-out records' own keywords are picked again, of those that their texts mention.
+    """
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
 
-    keywords, weights = missing_keywords(clean_records(raw, settings))
+    cleaned = clean_records(raw, settings)
+    held_out = (F.size("keywords") > 0) & (F.col("record_id") % HOLD_OUT_EVERY == 0)
+    hidden = cleaned.withColumn("keywords", F.when(held_out, F.array()).otherwise(F.col("keywords")))
+    picked, weights = missing_keywords(hidden)
+
+    text = F.lower(F.concat_ws(" ", *schemas.SITE_TEXTS))
+    mentioned = F.filter(F.array_distinct(F.transform("keywords", F.lower)), lambda keyword: text.contains(keyword))
+    truth = cleaned.where(held_out).select("record_id", mentioned.alias("mentioned"))
+    picked = picked.join(truth, "record_id", "left").checkpoint()
+    found = F.sum(F.array_size(F.array_intersect("mentioned", "keywords")))
+    quality = picked.agg(
+        F.count("mentioned").alias("held_out"), F.try_divide(found, F.sum(F.array_size("mentioned"))).alias("recall")
+    )
+
     weights.write.parquet(f"{output_dir}/keyword_weights.parquet")
-    keywords.write.parquet(f"{output_dir}/extracted_keywords.parquet")
+    quality.write.json(f"{output_dir}/reports/keyword_model_quality")
+    picked.where(F.col("mentioned").isNull()).drop("mentioned").write.parquet(f"{output_dir}/extracted_keywords.parquet")
     return spark.read.parquet(f"{output_dir}/extracted_keywords.parquet")
 
 
 def missing_keywords(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keywords for the records without any, and the weights learned from the records that have some.
+    """Keywords for the records with text but without any, and the weights learned from the records that have some.
 
     A phrase weighs its *keyphraseness*, the share of keyworded records with the phrase in their text that also list
     it (Mihalcea and Csomai, 2007), times TF-IDF, which favours phrases that set a company apart. A record gets its ten
-    best *proven* phrases, which some record has as a keyword, filled up to five with its best single words. Words of
-    its own name come last, and a text with fewer than five candidates gives all it has.
+    best *proven* phrases, which some record has as a keyword. It is filled up to five with its best single words, then
+    with longer phrases, and last with words of its own name.
     """
     ensure_checkpoint_dir(cleaned.sparkSession)
     phrases = _candidate_phrases(cleaned).checkpoint()
@@ -235,24 +271,24 @@ def missing_keywords(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     record_count = phrases.select("record_id").distinct().count()
     chosen = F.count_if(F.col("listed") | F.col("part_of_listed"))
     weight = (chosen + KEYPHRASE_PRIOR) / (F.count("listed") + 1) * F.log1p(record_count / F.count("*"))
-    weights = (
-        phrases.groupBy("phrase")
-        .agg(weight.alias("weight"), (F.count_if("listed") > 0).alias("proven"))
-        .where(F.col("proven") | ~F.col("phrase").contains(" "))
-        .checkpoint()
-    )
+    weights = phrases.groupBy("phrase").agg(weight.alias("weight"), (F.count_if("listed") > 0).alias("proven"))
+    weights = weights.checkpoint()
 
-    rank = F.struct(
-        F.when(F.col("proven"), 0).when(~F.col("from_name"), 1).otherwise(2).alias("tier"),
-        (-F.col("weight") * (1 + F.log("mentions"))).alias("weakness"),
-        "phrase",
-    )
+    tier = F.when(F.col("proven"), 0).when(F.col("from_name"), 3).when(F.col("phrase").contains(" "), 2).otherwise(1)
+    rank = F.struct(tier.alias("tier"), (-F.col("weight") * (1 + F.log("mentions"))).alias("weakness"), "phrase")
     wanted = F.greatest(F.least(F.count_if("proven"), F.lit(MAX_KEYWORDS)), F.lit(MIN_KEYWORDS)).cast("int")
-    keywords = (
+    picked = (
         skew_join(phrases.where(F.col("listed").isNull()), weights, "phrase")
         .groupBy("record_id")
         .agg(F.slice(F.sort_array(F.collect_list(rank))["phrase"], 1, wanted).alias("keywords"))
     )
+    keywords = (
+        cleaned.where((F.size("keywords") == 0) & F.concat_ws("", *schemas.SITE_TEXTS).rlike(NON_SPACE))
+        .select("record_id")
+        .join(picked, "record_id", "left")
+        .withColumn("keywords", F.coalesce("keywords", F.array()))
+        .withColumn("too_short", F.size("keywords") < MIN_KEYWORDS)
+    )
     return keywords, weights
 
 
@@ -262,7 +298,7 @@ def _candidate_phrases(cleaned: DataFrame) -> DataFrame:
     known = F.transform("keywords", lambda keyword: F.array_join(F.regexp_extract_all(F.lower(keyword), word, 0), " "))
 
     # A phrase crosses neither punctuation nor a stop word; both become bars.
-    text = F.lower(F.concat_ws(". ", *KEYWORD_TEXTS))
+    text = F.lower(F.concat_ws(". ", *schemas.SITE_TEXTS))
     tokens = F.regexp_extract_all(text, F.lit(rf"({WORD})|[^\p{{L}}\p{{N}} ]+"), 1)
     barred = F.transform(tokens, lambda token: F.when(token.isin("", *STOP_WORDS), "|").otherwise(token))
     # Each match uses up one word and looks ahead at the phrase that starts with it, so phrases can overlap.

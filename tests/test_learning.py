@@ -2,13 +2,12 @@
 
 from collections import Counter
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from firmweave.plans import learning
 from firmweave.plans.cleaning import clean_company_records, clean_records
-from tests.support import assert_same_rows, read_report
+from tests.support import assert_same_rows, read_report, write_tables
 
 
 def accuracy_and_baseline(predictions, predicted: str) -> tuple[float, float]:
@@ -25,12 +24,22 @@ def test_industry_classifier(spark, medium_tables, tmp_path):
         assert (row.label is None or row.record_id % 5 == 0) and 0 <= row.confidence <= 1
     assert read_report(tmp_path, "industry_model_quality")[0]["accuracy"] == accuracy
 
-    saved = PipelineModel.load(f"{tmp_path}/industry_model")
     texts = spark.createDataFrame([("Eye surgery and vaccines",), ("EYE SURGERY AND VACCINES",)], "text string")
-    classified = saved.transform(texts.select(learning.text_terms(["text"]).alias("terms")))
+    classified = learning.predict_labels(
+        texts.withColumn("terms", learning.text_terms(["text"])), f"{tmp_path}/industry_model"
+    )
     assert [row.predicted for row in classified.collect()] == ["Healthcare"] * 2
 
 
+def test_a_model_uses_every_telling_term(spark, tmp_path):
+    number = F.col("id") % 12_000
+    label, terms = F.when(number % 2 == 0, "even").otherwise("odd"), F.array(number.cast("string"))
+    examples = spark.range(24_000).withColumns({"label": label, "terms": terms})
+    learning.train_naive_bayes(examples, "none", str(tmp_path))
+    predicted = learning.predict_labels(examples, str(tmp_path))
+    assert predicted.where(F.col("predicted") == F.col("label")).count() == 24_000
+
+
 def test_size_estimator(spark, medium_tables):
     accuracy, baseline = accuracy_and_baseline(learning.learned_size_estimator(spark, medium_tables), "predicted_size")
     assert accuracy >= baseline + 0.1
@@ -75,5 +84,21 @@ def test_keywords_recover_those_that_were_hidden(spark, large_tables):
 def test_keywords_go_only_to_records_without_any(spark, odd_tables):
     picked = learning.learned_keyword_extraction(spark, odd_tables)
     assert picked.join(clean_company_records(spark, odd_tables).where(F.size("keywords") > 0), "record_id").isEmpty()
-    sizes = [len(set(row.keywords)) for row in picked.where(F.col("record_id") > 10000).collect()]
-    assert max(sizes) <= 10 and sum(size >= 5 for size in sizes) >= 0.9 * len(sizes) > 0
+    sizes = [(len(set(row.keywords)), row.too_short) for row in picked.collect()]
+    assert sizes and all(size < 5 if too_short else 5 <= size <= 10 for size, too_short in sizes)
+
+
+def test_phrases_fill_up_short_lists_and_the_recall_is_reported(spark, tmp_path):
+    texts = {
+        1: {"website_content": "We sell marine fuel.", "keywords": "marine fuel"},
+        5: {"website_content": "Marine fuel for ships.", "keywords": "Marine Fuel, for ships, unmentioned"},
+        2: {"team_content": "Fresh noodle bowls"},
+        3: {"contact_content": "Noodles!"},
+        4: {"website_content": "We are here."},
+        6: {},
+    }
+    records = [{"record_id": record_id, "company_name": "Shop", **fields} for record_id, fields in texts.items()]
+    picked = learning.learned_keyword_extraction(spark, write_tables(tmp_path / "in", company_records=records), tmp_path)
+    found = {row.record_id: (len(row.keywords), row.too_short) for row in picked.collect()}
+    assert found == {2: (5, False), 3: (1, True), 4: (0, True)}
+    assert read_report(tmp_path, "keyword_model_quality") == [{"held_out": 1, "recall": 0.5}]
