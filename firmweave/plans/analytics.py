@@ -4,6 +4,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from firmweave.plans.cleaning import URL_DOMAIN
 from firmweave.plans.loading import CREATE_SCORE_FUNCTION
 from firmweave.settings import default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
-from firmweave.sources.schemas import tables_in
+from firmweave.sources.versions import publish_tables, table_path, table_paths
 
 
 class ListSearch(NamedTuple):
@@ -41,17 +42,20 @@ COMPANIES_OF_INDUSTRY = """
 # Summaries
 
 
-def company_analytics_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def company_analytics_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tables_dir: str | None = None
+) -> DataFrame:
     """Rebuild the summary table of companies by industry, size and founding year as a whole, and return it.
 
-    The table in this run's output folder takes the place of the earlier one; no old row is carried over.
+    The new version is published in ``output_dir``, where it takes the place of any earlier one.
 
     Each company counts once per social media row, or once if it has none. The social rows are counted first and serve
     as weights, so the join stays one to one even for a chain with millions of them.
     """
-    output_dir = output_dir or default_output_dir(spark)
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
-    social_media = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(f"{data_dir}/company_social_media.parquet")
+    output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
+    paths = table_paths(spark, tables_dir)
+    companies = spark.read.schema(schemas.COMPANIES).parquet(paths["companies"])
+    social_media = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(paths["company_social_media"])
 
     weight = F.col("weight")
 
@@ -74,13 +78,15 @@ def company_analytics_refresh(spark: SparkSession, data_dir: str, output_dir: st
             weighted_mean("data_quality_score").alias("avg_quality_score"),
         )
     )
-    summary.write.parquet(f"{output_dir}/company_analytics.parquet")
-    return spark.read.parquet(f"{output_dir}/company_analytics.parquet")
+    path = f"{output_dir}/versions/{uuid4().hex}/company_analytics.parquet"
+    summary.write.parquet(path)
+    publish_tables(spark, output_dir, "company_analytics_refresh", {"company_analytics": path}, started_from=tables_dir)
+    return spark.read.schema(schemas.ANALYTICS).parquet(path)
 
 
 def top_industries(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The industries with the most companies."""
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     order = [F.desc("company_count"), "industry"]
     return (
         companies.where(F.col("industry").isNotNull())
@@ -94,7 +100,7 @@ def top_industries(spark: SparkSession, data_dir: str, limit: int = 10) -> DataF
 
 def industry_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industries from the richest down, with the mean head count and revenue of their companies that have both."""
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     # Adding up in decimals keeps the means, and with them the ranking, independent of the row order.
     total_revenue = F.sum(F.col("revenue").cast("decimal(38,2)")).cast("double")
     means = (
@@ -113,7 +119,7 @@ def industry_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_website_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web domains that several companies use, which point to duplicates or shared hosting."""
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     return (
         companies.groupBy(F.regexp_extract("website", URL_DOMAIN, 1).alias("domain"))
         .agg(
@@ -130,7 +136,7 @@ def shared_website_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_companies_by_revenue(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The companies with the highest revenue."""
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     order = [F.desc("revenue"), "uen"]
     return (
         companies.where(F.col("revenue").isNotNull())
@@ -143,7 +149,7 @@ def top_companies_by_revenue(spark: SparkSession, data_dir: str, limit: int = 5)
 
 def sorted_company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company, numbered in name order."""
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     return with_position(companies.select("uen", "company_name", "industry", "website"), ["company_name", "uen"])
 
 
@@ -157,9 +163,9 @@ def query_tables(
     spark: SparkSession, data_dir: str, sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Run SQL over the tables in the folder. ``:name`` markers are bound as values and never become SQL text."""
-    for table in tables_in(spark, data_dir):
+    for table, path in table_paths(spark, data_dir).items():
         if table in sql.lower():
-            spark.read.parquet(f"{data_dir}/{table}.parquet").createOrReplaceTempView(table)
+            spark.read.parquet(path).createOrReplaceTempView(table)
     spark.sql(CREATE_SCORE_FUNCTION)
     return spark.sql(sql, args=dict(parameters or {}))
 
@@ -169,7 +175,7 @@ def query_tables(
 
 def screen_companies(spark: SparkSession, data_dir: str, screens: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per company and screen, a named condition on its columns, that it passes; by default the saved ones."""
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     industry, size = F.col("industry"), F.col("company_size")
     screens = screens or {
         "small_fintech": (industry == "FinTech") & (size == "Small (11-50)"),
@@ -195,7 +201,7 @@ def offering_search(
     spark: SparkSession, data_dir: str, searches: Mapping[str, ListSearch] = OFFERING_SEARCHES
 ) -> DataFrame:
     """The companies that list the keywords, products or services of each search, with the terms that matched."""
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     outcomes = [
         F.struct(
             F.lit(name).alias("search_name"),
@@ -213,7 +219,7 @@ def offering_search(
 
 def name_text_search(spark: SparkSession, data_dir: str, texts: Sequence[str] = WORD_SEARCHES) -> DataFrame:
     """The companies whose name has all the words of each search text, in any case and order."""
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     searches = [
         F.struct(
             F.lit(text).alias("search_text"),
@@ -234,7 +240,7 @@ def trigram_name_search(
 ) -> DataFrame:
     """The companies whose name shares enough trigrams with each misspelled or partial search text, best first."""
     ensure_checkpoint_dir(spark)
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     searches = [
         F.struct(F.lit(text).alias("search_text"), trigrams(F.lit(text)).alias("wanted"))
         for text in dict.fromkeys(texts)

@@ -26,6 +26,7 @@ from firmweave.sources.schemas import (
     UNKNOWN_SIZE,
     UNKNOWN_SIZE_RANGE,
 )
+from firmweave.sources.versions import table_path
 
 # Legal forms that matching ignores, in the order in which they are taken off the end of a name.
 LEGAL_SUFFIXES = (
@@ -200,7 +201,7 @@ def impute_employee_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The estimate depends only on the company's uen, so every run gives the same one.
     """
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     band = F.coalesce(
         *[F.when(F.col("company_size") == size, F.lit(list(bounds))) for size, bounds in SIZE_BANDS.items()],
         F.lit(list(UNKNOWN_SIZE_RANGE)),

@@ -16,7 +16,7 @@ from firmweave.plans.cleaning import clean_records
 from firmweave.plans.loading import broken_limit, company_rows, upsert_company_rows
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
-from firmweave.sources.schemas import check_tables
+from firmweave.sources.versions import check_tables, publish_tables, table_path
 
 # The columns that the light load and the registry load set.
 CORE_COLUMNS = ("company_name", "company_name_normalized", "industry", "website", "number_of_employees", "revenue")
@@ -49,7 +49,7 @@ def simple_company_load(
     output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
     check_tables(spark, tables_dir, ["companies"])
     check_tables(spark, data_dir, ["company_records"])
-    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+    stored = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, tables_dir, "companies"))
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     raw = raw.drop(*schemas.SITE_TEXTS)
 
@@ -73,6 +73,7 @@ def simple_company_load(
     rows.where(~accepted).select("delivered.*", "reason").write.parquet(f"{output_dir}/quarantined_records.parquet")
     upserted = _upsert_core_columns(stored, rows.where(accepted), "record_id", settings.run_time)
     upserted.write.parquet(f"{output_dir}/companies.parquet")
+    publish_tables(spark, output_dir, "simple_company_load", ["companies"], tables_dir)
 
     companies = spark.read.parquet(f"{output_dir}/companies.parquet")
     earning = companies.where(F.col("revenue").isNotNull()).select("uen", "company_name", "industry", "revenue")
@@ -106,7 +107,7 @@ def registry_atomic_load(
     output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
     check_tables(spark, tables_dir, ["companies"])
     check_tables(spark, data_dir, ["source_payloads"])
-    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+    stored = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, tables_dir, "companies"))
     payloads = spark.read.schema(schemas.SOURCE_PAYLOADS).parquet(f"{data_dir}/source_payloads.parquet")
 
     payload, listing = F.col("payload"), F.col("listing")
@@ -130,6 +131,7 @@ def registry_atomic_load(
     set_aside.write.parquet(f"{output_dir}/quarantined_listings.parquet")
     upserted = _upsert_core_columns(stored, rows.where(F.col("reason").isNull()), "payload_id", settings.run_time)
     upserted.write.parquet(f"{output_dir}/companies.parquet")
+    publish_tables(spark, output_dir, "registry_atomic_load", ["companies"], tables_dir)
 
     companies = spark.read.parquet(f"{output_dir}/companies.parquet")
     listed = companies.select("uen", "company_name", "industry", "website", "number_of_employees", "revenue")
@@ -228,11 +230,12 @@ def incremental_load_with_restart(
         add_entry(month, "running")
         month_dir, month_rows = f"{attempt_dir}/{month:%Y-%m}", rows.where(F.col("run_month") == month)
         try:
-            stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
+            stored = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, tables_dir, "companies"))
             companies, changes = upsert_company_rows(stored, month_rows.where(~rejected))
             companies.write.parquet(f"{month_dir}/companies.parquet")
             quarantined = month_rows.where(rejected).select("delivered.*", "reason")
             quarantined.write.parquet(f"{month_dir}/quarantined_records.parquet")
+            publish_tables(spark, month_dir, "incremental_load_with_restart", ["companies"], tables_dir)
         except Exception:
             add_entry(month, "failed")
             raise

@@ -1,9 +1,9 @@
 """Load records into the company table and its child tables, and maintain those tables.
 
-A job never touches the stored tables. It reads them from ``tables_dir`` and writes their next version, under the same
-names, to its own ``output_dir``, where Spark publishes a table only once every task has succeeded. So a load is all or
-nothing: after a failure the stored tables are as they were, and after a success ``output_dir`` is the ``tables_dir`` of
-the next run.
+A job never touches the stored tables. It reads their current version from ``tables_dir``, writes the next one to its
+own ``output_dir`` and publishes it there, together with the tables that it left alone. So a load is all or nothing:
+after a failure the stored tables are as they were, and after a success ``output_dir`` is the ``tables_dir`` of the
+next job, whichever that is.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,8 @@ from firmweave.plans.cleaning import NAMELESS, clean_records
 from firmweave.plans.market import sources_of_texts
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
-from firmweave.sources.schemas import LIST_FIELDS, MONEY_TYPE, SCORE_TYPE, SOCIAL_FIELDS, UNKNOWN_SIZE, tables_in
+from firmweave.sources.schemas import LIST_FIELDS, MONEY_TYPE, SCORE_TYPE, SOCIAL_FIELDS, UNKNOWN_SIZE
+from firmweave.sources.versions import publish_tables, table_path, table_paths
 
 STAND_IN_YEAR = 2020
 # The columns that a load overwrites in a known company. The others keep the value that they were inserted with.
@@ -173,12 +174,13 @@ def upsert_companies(
 ) -> DataFrame:
     """Insert new companies and update known ones from the records, and report how many. Returns the new table."""
     output_dir = output_dir or default_output_dir(spark)
-    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir or data_dir}/companies.parquet")
+    stored = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, tables_dir or data_dir, "companies"))
     rows = prepare_company_rows(spark, data_dir, output_dir, settings)
 
     companies, changes = upsert_company_rows(stored, rows)
     companies.write.parquet(f"{output_dir}/companies.parquet")
     spark.createDataFrame(pa.Table.from_pylist([changes.get])).write.json(f"{output_dir}/reports/company_upsert")
+    publish_tables(spark, output_dir, "upsert_companies", ["companies"], tables_dir or data_dir)
     return spark.read.parquet(f"{output_dir}/companies.parquet")
 
 
@@ -203,7 +205,10 @@ def upsert_company_rows(
     values |= {name: F.when(in_batch, F.col("last")[name]).otherwise(F.col(name)) for name in updated}
     changes = Observation()
     counted = both.observe(
-        changes, F.count_if(~is_stored).alias("rows_inserted"), F.count_if(is_stored & in_batch).alias("rows_updated")
+        changes,
+        F.count_if(~is_stored).alias("rows_inserted"),
+        F.count_if(is_stored & in_batch).alias("rows_updated"),
+        F.count("*").alias("rows_after"),
     )
     return counted.select(*[values[name].alias(name) for name in stored.columns]), changes
 
@@ -211,7 +216,7 @@ def upsert_company_rows(
 def recompute_quality_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rescore every stored company by its filled fields, and offer the score to SQL as ``company_quality_score``."""
     output_dir = output_dir or default_output_dir(spark)
-    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    stored = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
 
     rescored = (
         stored.withColumn("old_score", F.col("data_quality_score"))
@@ -220,6 +225,7 @@ def recompute_quality_scores(spark: SparkSession, data_dir: str, output_dir: str
     )
     rescored.select(*stored.columns).write.parquet(f"{output_dir}/companies.parquet")
     rescored.agg(F.count("*").alias("rows_rescored")).write.json(f"{output_dir}/reports/rescoring")
+    publish_tables(spark, output_dir, "recompute_quality_scores", ["companies"], data_dir)
     spark.sql(CREATE_SCORE_FUNCTION)
     return rescored.select("uen", "old_score", "filled_fields", "data_quality_score")
 
@@ -246,7 +252,8 @@ def upsert_social_media(
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
-    stored = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(f"{tables_dir or data_dir}/company_social_media.parquet")
+    stored_path = table_path(spark, tables_dir or data_dir, "company_social_media")
+    stored = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(stored_path)
 
     rows = company_rows(clean_records(raw, settings), settings.run_time)
     rows = rows.select("record_id", "uen", *SOCIAL_FIELDS, "reason").checkpoint()
@@ -256,6 +263,7 @@ def upsert_social_media(
     last_id = stored.agg(F.max("social_id")).first()[0] or 0
     social_media = upsert_child_rows(stored, batch, UPDATED_SOCIAL_COLUMNS, last_id)
     social_media.drop("change").write.parquet(f"{output_dir}/company_social_media.parquet")
+    publish_tables(spark, output_dir, "upsert_social_media", ["company_social_media"], tables_dir or data_dir)
 
     stored_id = F.when(F.col("social_id") <= last_id, F.col("social_id")).alias("stored_id")
     written = spark.read.parquet(f"{output_dir}/company_social_media.parquet")
@@ -273,7 +281,8 @@ def upsert_financials(
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
-    stored = spark.read.schema(schemas.FINANCIALS).parquet(f"{tables_dir or data_dir}/company_financials.parquet")
+    stored_path = table_path(spark, tables_dir or data_dir, "company_financials")
+    stored = spark.read.schema(schemas.FINANCIALS).parquet(stored_path)
 
     rows = company_rows(clean_records(raw, settings), settings.run_time)
     rows = rows.select("record_id", "uen", "revenue", "stock_exchange_code", "is_it_delisted", "reason").checkpoint()
@@ -283,6 +292,7 @@ def upsert_financials(
     last_id = stored.agg(F.max("financial_id")).first()[0] or 0
     financials = upsert_child_rows(stored, batch, UPDATED_FINANCIAL_COLUMNS, last_id)
     financials.drop("change").write.parquet(f"{output_dir}/company_financials.parquet")
+    publish_tables(spark, output_dir, "upsert_financials", ["company_financials"], tables_dir or data_dir)
 
     return spark.read.parquet(f"{output_dir}/company_financials.parquet").select(
         "uen",
@@ -354,7 +364,8 @@ def insert_headquarters(
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
-    stored = spark.read.schema(schemas.LOCATIONS).parquet(f"{tables_dir or data_dir}/company_locations.parquet")
+    stored_path = table_path(spark, tables_dir or data_dir, "company_locations")
+    stored = spark.read.schema(schemas.LOCATIONS).parquet(stored_path)
 
     rows = company_rows(clean_records(raw, settings), settings.run_time)
     rows = rows.select("uen", "reason").checkpoint()
@@ -363,6 +374,7 @@ def insert_headquarters(
     last_id = stored.agg(F.max("location_id")).first()[0] or 0
     new_rows = missing_headquarters(stored, accepted, settings.run_time, last_id)
     stored.unionByName(new_rows, allowMissingColumns=True).write.parquet(f"{output_dir}/company_locations.parquet")
+    publish_tables(spark, output_dir, "insert_headquarters", ["company_locations"], tables_dir or data_dir)
 
     inserted = spark.read.parquet(f"{output_dir}/company_locations.parquet").where(F.col("location_id") > last_id)
     inserted.agg(F.count("*").alias("rows_inserted")).write.json(f"{output_dir}/reports/headquarters")
@@ -404,15 +416,17 @@ def field_lineage(
 
     new_rows = field_sources(accepted, sources, settings.run_time).join(stored, LINEAGE_KEYS, "left_anti")
     stored.unionByName(new_rows).write.parquet(f"{output_dir}/company_field_sources.parquet")
+    publish_tables(spark, output_dir, "field_lineage", ["company_field_sources"], tables_dir or data_dir)
     return spark.read.parquet(f"{output_dir}/company_field_sources.parquet")
 
 
 def stored_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lineage table, which is empty until a first load has written it."""
-    if "company_field_sources" not in tables_in(spark, tables_dir):
+    path = table_paths(spark, tables_dir).get("company_field_sources")
+    if path is None:
         # The limit tells the optimizer that there are no rows, so it drops the joins with them.
         return spark.createDataFrame([], schemas.FIELD_SOURCES).limit(0)
-    return spark.read.schema(schemas.FIELD_SOURCES).parquet(f"{tables_dir}/company_field_sources.parquet")
+    return spark.read.schema(schemas.FIELD_SOURCES).parquet(path)
 
 
 def field_sources(rows: DataFrame, sources: DataFrame, run_time: datetime) -> DataFrame:
@@ -447,40 +461,39 @@ def load_company_tables(
     rows = prepare_company_rows(spark, data_dir, output_dir, settings)
 
     changes = load_rows(rows, sources, tables_dir or data_dir, output_dir, settings.run_time)
+    publish_tables(spark, output_dir, "load_company_tables", list(changes), tables_dir or data_dir)
     summaries = [
-        spark.read.parquet(f"{output_dir}/{table}.parquet").select(
-            F.lit(table).alias("table_name"),
-            (F.count("*") - counts["rows_inserted"]).alias("rows_before"),
-            F.lit(counts["rows_inserted"]).cast("bigint").alias("rows_inserted"),
-            F.lit(counts["rows_updated"]).cast("bigint").alias("rows_updated"),
-            F.count("*").alias("rows_after"),
-        )
+        {"table_name": table, "rows_before": counts["rows_after"] - counts["rows_inserted"], **counts}
         for table, counts in changes.items()
     ]
-    return reduce(DataFrame.union, summaries)
+    return spark.createDataFrame(pa.Table.from_pylist(summaries))
 
 
 def load_rows(
     rows: DataFrame, sources: DataFrame, tables_dir: str, output_dir: str, run_time: datetime
 ) -> dict[str, dict[str, int]]:
-    """Write the next version of all five tables, companies first. Returns each one's inserted and updated rows.
+    """Write the next version of all five tables, companies first. Returns each one's new, updated and total rows.
 
     The rows are read once per table, so they should come from a table themselves.
     """
     spark = rows.sparkSession
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
-    social_media = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(f"{tables_dir}/company_social_media.parquet")
-    financials = spark.read.schema(schemas.FINANCIALS).parquet(f"{tables_dir}/company_financials.parquet")
-    locations = spark.read.schema(schemas.LOCATIONS).parquet(f"{tables_dir}/company_locations.parquet")
+    paths = table_paths(spark, tables_dir)
+    companies = spark.read.schema(schemas.COMPANIES).parquet(paths["companies"])
+    social_media = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(paths["company_social_media"])
+    financials = spark.read.schema(schemas.FINANCIALS).parquet(paths["company_financials"])
+    locations = spark.read.schema(schemas.LOCATIONS).parquet(paths["company_locations"])
     lineage = stored_lineage(spark, tables_dir)
 
     upserted, company_changes = upsert_company_rows(companies, rows)
     rescored = upserted.withColumn("data_quality_score", (filled_fields() / TOTAL_FIELDS).cast(SCORE_TYPE))
     rescored.write.parquet(f"{output_dir}/companies.parquet")
 
-    last_social_id = social_media.agg(F.max("social_id")).first()[0] or 0
-    last_financial_id = financials.agg(F.max("financial_id")).first()[0] or 0
-    last_location_id = locations.agg(F.max("location_id")).first()[0] or 0
+    ids = (
+        social_media.select("social_id")
+        .unionByName(financials.select("financial_id"), allowMissingColumns=True)
+        .unionByName(locations.select("location_id"), allowMissingColumns=True)
+    )
+    last_social_id, last_financial_id, last_location_id = (last or 0 for last in ids.groupBy().max().first())
     links, figures = social_media_batch(rows, run_time), financials_batch(rows, run_time)
     inserted = F.lit("inserted").alias("change")
     new_locations = missing_headquarters(locations, rows, run_time, last_location_id).select("*", inserted)
@@ -499,6 +512,7 @@ def load_rows(
             changes[table],
             F.count_if(F.col("change") == "inserted").alias("rows_inserted"),
             F.count_if(F.col("change") == "updated").alias("rows_updated"),
+            F.count("*").alias("rows_after"),
         )
         counted.drop("change").write.parquet(f"{output_dir}/{table}.parquet")
     return {table: observed.get for table, observed in changes.items()}
@@ -513,24 +527,24 @@ def cascade_delete_companies(
 ) -> DataFrame:
     """Delete the companies below the minimum quality and all rows that refer to them. Returns counts per table.
 
-    The company table is written last, so a stop midway never leaves a row whose company is gone.
+    The lineage and the logs lose their rows too, as far as ``tables_dir`` has them. All tables are published together,
+    so a stop midway never leaves a row whose company is gone.
     """
     output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
-    children = {
-        table: spark.read.schema(schema).parquet(f"{tables_dir}/{table}.parquet")
-        for table, schema in schemas.CHILD_TABLES.items()
-    }
-    children["llm_responses"] = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{data_dir}/llm_responses.parquet")
+    paths = {"llm_responses": f"{data_dir}/llm_responses.parquet"} | table_paths(spark, tables_dir)
+    companies = spark.read.schema(schemas.COMPANIES).parquet(paths["companies"])
+    children = {table: spark.read.schema(ddl).parquet(paths[table]) for table, ddl in schemas.CHILD_TABLES.items()}
+    children["llm_responses"] = spark.read.parquet(paths["llm_responses"])
+    logs = {table: spark.read.parquet(paths[table]) for table in schemas.LOG_KEYS if table in paths}
 
     score = F.col("data_quality_score")
     deleted = companies.where(score < settings.min_quality).select("uen")
-    for table, rows in children.items():
-        remaining = skew_join(rows, deleted, "uen", "left_anti")
+    for table, rows in (children | logs).items():
+        key = schemas.LOG_KEYS.get(table, "uen")
+        remaining = skew_join(rows, deleted.toDF(key), key, "left_anti")
         remaining.select(*rows.columns).write.parquet(f"{output_dir}/{table}.parquet")
-    lineage = stored_lineage(spark, tables_dir).join(deleted, "uen", "left_anti")
-    lineage.write.parquet(f"{output_dir}/company_field_sources.parquet")
     companies.where(score.isNull() | (score >= settings.min_quality)).write.parquet(f"{output_dir}/companies.parquet")
+    publish_tables(spark, output_dir, "cascade_delete_companies", ["companies", *children, *logs], tables_dir)
 
     counts = []
     for table, before in {"companies": companies, **children}.items():
@@ -559,7 +573,7 @@ def export_and_bulk_append(spark: SparkSession, data_dir: str, output_dir: str |
     into nulls.
     """
     output_dir = output_dir or default_output_dir(spark)
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
     texts = [name for name, data_type in companies.dtypes if data_type == "string"]
 
     # In CSV, lists become JSON texts, and a text that looks like the null marker gets one more backslash.

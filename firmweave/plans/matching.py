@@ -4,9 +4,10 @@ A record is *earlier* than another if its ``record_id`` is lower. Records that s
 earliest of them, so a value with a million records costs a million links, not their square.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
 
 from firmweave.operators.components import connected_components
 from firmweave.operators.skew import skew_join
@@ -15,6 +16,7 @@ from firmweave.plans.similar_names import MIN_NAME_LENGTH, closest_earlier_names
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
 from firmweave.sources.schemas import LIST_FIELDS
+from firmweave.sources.versions import table_path
 
 MATCH_COLUMNS = ("record_id", "uen", "website", "company_name_normalized")
 # From this length on, two different names can be so alike that their score rounds to 100.
@@ -116,8 +118,8 @@ def duplicate_matches(links: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return exact.unionByName(by_name.withColumn("match_type", F.lit("name_fuzzy")))
 
 
-def match_log(links: DataFrame, matches: DataFrame) -> DataFrame:
-    """The duplicate matches with the registration numbers of both records."""
+def match_log(links: DataFrame, matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The duplicate matches with the registration numbers of both records. The columns in ``keep`` pass through."""
     primaries = links.select(F.col("record_id").alias("matched_record_id"), F.col("uen").alias("primary_uen"))
     return (
         skew_join(matches, primaries, "matched_record_id")
@@ -129,6 +131,7 @@ def match_log(links: DataFrame, matches: DataFrame) -> DataFrame:
             "match_score",
             "primary_uen",
             F.col("uen").alias("duplicate_uen"),
+            *keep,
         )
     )
 
@@ -201,43 +204,136 @@ def merge_golden_records(
 
 
 def golden_records(cleaned: DataFrame, members: DataFrame) -> DataFrame:
-    """One record per entity: each field from the earliest record that has it, lists and sources united in order.
+    """One record per entity, merged from its cleaned records and scored anew."""
+    fields = cleaned.drop("record_id", "fetched_at", "data_quality_score").columns
+    united = ("source_of_data", *LIST_FIELDS)
+    records = cleaned.join(members.select("record_id", "entity_id"), "record_id").withColumn(
+        "source_of_data", F.when(F.col("source_of_data") != "", F.array("source_of_data"))
+    )
+    return (
+        merge_members(records, [name for name in fields if name not in united], united)
+        .withColumn("source_of_data", F.nullif(F.array_join("source_of_data", ", "), F.lit("")))
+        .select("entity_id", "record_count", *fields, record_score().alias("data_quality_score"))
+    )
+
+
+def merge_members(records: DataFrame, single_fields: Sequence[str], list_fields: Sequence[str]) -> DataFrame:
+    """Per ``entity_id``, each field from the lowest ``record_id`` that has it, and the lists united in that order.
 
     Single values are picked by partial aggregation and list elements are made distinct before they are collected,
     so an entity's records never gather in one task, however many it has.
     """
-    records = cleaned.join(members.select("record_id", "entity_id"), "record_id")
-    merged = cleaned.drop("record_id", "fetched_at", "data_quality_score")
-    united = ("source_of_data", *LIST_FIELDS)
-
     # The earliest value that is not empty, zero or false; failing that, the empty value if any record has it.
     first_filled = []
-    for field in merged.drop(*united).schema:
-        value = F.col(field.name)
-        empty = {StringType(): "", BooleanType(): False}.get(field.dataType, 0)
-        earliest = F.min_by(value, F.when(value != empty, F.col("record_id")))
-        first_filled.append(F.coalesce(earliest, F.when(F.count(value) > 0, empty)).alias(field.name))
+    for name, data_type in records.select(*single_fields).dtypes:
+        value, empty = F.col(name), {"string": "", "boolean": False, "timestamp_ntz": None}.get(data_type, 0)
+        earliest = F.min_by(value, F.when(value.isNotNull() & ~value.eqNullSafe(empty), F.col("record_id")))
+        first_filled.append(F.coalesce(earliest, F.when(F.count(value) > 0, F.lit(empty).cast(data_type))).alias(name))
     singles = records.groupBy("entity_id").agg(F.count("*").alias("record_count"), *first_filled)
 
     # The distinct elements of each list, in the order of their first occurrence.
-    sources = F.when(F.col("source_of_data") != "", F.array("source_of_data"))
-    entries = (
-        records.select("entity_id", "record_id", F.posexplode(F.array(sources, *LIST_FIELDS)).alias("list", "elements"))
+    entry = F.struct("first_seen", "element")
+    in_order = [
+        F.sort_array(F.collect_list(F.when(F.col("list") == number, entry)))["element"].alias(name)
+        for number, name in enumerate(list_fields)
+    ]
+    lists = (
+        records.select("entity_id", "record_id", F.posexplode(F.array(*list_fields)).alias("list", "elements"))
         .select("entity_id", "record_id", "list", F.posexplode("elements").alias("place", "element"))
         .groupBy("entity_id", "list", "element")
         .agg(F.min(F.struct("record_id", "place")).alias("first_seen"))
         .groupBy("entity_id")
-        .agg(F.sort_array(F.collect_list(F.struct("first_seen", "list", "element"))).alias("entries"))
+        .agg(*in_order)
+    )
+    return singles.join(lists, "entity_id", "left").withColumns(
+        {name: F.coalesce(name, F.array()) for name in list_fields}
+    )
+
+
+# Corrections by people
+
+
+def apply_manual_matches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each record's entity once human verdicts have corrected the matches, and the verdicts that it still contradicts.
+
+    A confirmed pair is linked. A rejected pair cuts every name match between the two groups that exact keys tie its
+    records to; numbers, websites and confirmed links are never cut. Writes the corrected ``entity_matches``, the
+    rejected pairs that stay joined as ``open_conflicts``, and the ``golden_records`` of the corrected entities.
+    """
+    output_dir = output_dir or default_output_dir(spark)
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    reviews = spark.read.schema(schemas.MATCH_REVIEWS).parquet(f"{data_dir}/match_reviews.parquet")
+
+    clean_records(raw, settings).write.parquet(f"{output_dir}/cleaned_records.parquet")
+    cleaned = spark.read.parquet(f"{output_dir}/cleaned_records.parquet")
+    links = exact_links(cleaned)
+    matches = duplicate_matches(links, settings)
+
+    # No verdict splits a group that exact keys tie together, so the groups are the nodes from here on.
+    groups = entity_members(links).select("record_id", F.col("entity_id").alias("group")).checkpoint()
+    by_name = matches.where(F.col("match_type") == "name_fuzzy")
+    pairs = (
+        reviewed_pairs(reviews)
+        .withColumnsRenamed({"a": "matched_record_id", "b": "record_id"})
+        .withColumns({"match_score": F.lit(1.0), "match_type": F.lit("manual")})
+        .unionByName(by_name, allowMissingColumns=True)
+    )
+    pairs = skew_join(pairs, groups, "record_id")
+    pairs = (
+        skew_join(pairs, groups.toDF("matched_record_id", "matched_group"), "matched_record_id")
+        .withColumn("edge", F.struct(F.least("group", "matched_group"), F.greatest("group", "matched_group")))
+        .checkpoint()
+    )
+    name_links, rejected = pairs.where(F.col("match_type") == "name_fuzzy"), pairs.where(~F.col("is_duplicate"))
+    standing = skew_join(name_links, rejected.select("edge").distinct(), "edge", "left_anti").unionByName(
+        pairs.where(F.col("is_duplicate"))
+    )
+
+    members = groups
+    for name, edges in (("entity_id", standing), ("automatic_entity_id", name_links)):
+        components = connected_components(edges.select("edge.*").toDF("a", "b")).toDF("group", name)
+        members = skew_join(members, components, "group", "left").withColumn(name, F.coalesce(name, "group"))
+    members = members.checkpoint()
+
+    conflicts = skew_join(rejected, members.select("record_id", "entity_id"), "record_id")
+    partners = members.select("record_id", "entity_id").toDF("matched_record_id", "matched_entity_id")
+    conflicts = (
+        skew_join(conflicts, partners, "matched_record_id")
+        .where(F.col("entity_id") == F.col("matched_entity_id"))
+        .select("review_id", "record_id", "matched_record_id", "entity_id")
+    )
+    corrected = matches.where(F.col("match_type") != "name_fuzzy").unionByName(
+        standing.select(*matches.columns, "review_id"), allowMissingColumns=True
+    )
+    conflicts.write.parquet(f"{output_dir}/open_conflicts.parquet")
+    match_log(links, corrected, keep=["review_id"]).write.parquet(f"{output_dir}/entity_matches.parquet")
+    golden_records(cleaned, members).write.parquet(f"{output_dir}/golden_records.parquet")
+
+    conflicts = spark.read.schema(conflicts.schema).parquet(f"{output_dir}/open_conflicts.parquet")
+    entities = (
+        members.groupBy("entity_id")
+        .agg(F.count("*").alias("entity_size"))
+        .join(conflicts.groupBy("entity_id").agg(F.count("*").alias("open_conflicts")), "entity_id", "left")
+        .fillna(0, ["open_conflicts"])
+    )
+    return skew_join(members, entities, "entity_id").select(
+        "record_id", "entity_id", "entity_size", "automatic_entity_id", "open_conflicts"
     )
 
-    def elements_of(name: str) -> Column:
-        return F.coalesce(F.filter("entries", lambda entry: entry["list"] == united.index(name))["element"], F.array())
 
+def reviewed_pairs(reviews: DataFrame) -> DataFrame:
+    """Each pair of records ``a`` and ``b``, the earlier first, with its latest decided verdict and that review's id."""
+    latest = F.max_by(F.struct("is_duplicate", "review_id"), F.struct("reviewed_at", "review_id"))
     return (
-        singles.join(entries, "entity_id", "left")
-        .withColumns({name: elements_of(name) for name in united})
-        .withColumn("source_of_data", F.nullif(F.array_join("source_of_data", ", "), F.lit("")))
-        .select("entity_id", "record_count", *merged.columns, record_score().alias("data_quality_score"))
+        reviews.where(F.col("is_duplicate").isNotNull())
+        .groupBy(
+            F.least("left_record_id", "right_record_id").alias("a"),
+            F.greatest("left_record_id", "right_record_id").alias("b"),
+        )
+        .agg(latest.alias("latest"))
+        .select("a", "b", "latest.*")
     )
 
 
@@ -250,7 +346,7 @@ def link_records_to_companies(
     """Match each record to a stored company by number, website or name, or call it new. Ties go to the lowest uen."""
     ensure_checkpoint_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir or data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, tables_dir or data_dir, "companies"))
 
     records = clean_records(raw, settings).select(*MATCH_COLUMNS)
     by_uen = companies.select("uen", F.col("uen").alias("by_uen"))
@@ -299,15 +395,7 @@ def duplicate_detection_quality(spark: SparkSession, data_dir: str, settings: Se
         .checkpoint()
     )
 
-    pairs = verdicts = (
-        reviews.where(F.col("is_duplicate").isNotNull())
-        .groupBy(
-            F.least("left_record_id", "right_record_id").alias("a"),
-            F.greatest("left_record_id", "right_record_id").alias("b"),
-        )
-        .agg(F.max_by("is_duplicate", F.struct("reviewed_at", "review_id")).alias("is_duplicate"))
-    )
-    pairs = skew_join(pairs, entities.toDF("a", "entity_a"), "a")
+    pairs = skew_join(reviewed_pairs(reviews), entities.toDF("a", "entity_a"), "a")
     pairs = skew_join(pairs, entities.toDF("b", "entity_b"), "b")
 
     is_duplicate, outcomes = F.col("is_duplicate"), []

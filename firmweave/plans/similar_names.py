@@ -14,9 +14,7 @@ Signatures that many names share are cut into tiles, and each task scores the na
 """
 
 import math
-import operator
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +30,7 @@ from firmweave.operators.skew import skew_join
 from firmweave.plans.cleaning import clean_name, normalize_name
 from firmweave.settings import DEFAULTS, Settings, ensure_checkpoint_dir
 from firmweave.sources import schemas
+from firmweave.sources.versions import table_path
 
 MIN_NAME_LENGTH = 3
 # The most rows of one side that meet in a task under one key.
@@ -41,11 +40,6 @@ SAMPLED_ROWS_PER_TILE = 32
 NAMES_PER_BUCKET = 5000
 MAX_WAVES = 16
 
-# The approximate search is tuned on a sample that holds about this many pairs if each name has one partner. It
-# trusts the sample only if it really has a tenth of that.
-SAMPLE_PAIRS = 2000
-TARGET_RECALL = 0.96
-
 # Code points are counted in classes by their last five bits, which keeps the letters a to z apart.
 LETTER_CLASSES = 32
 TALLY_BITS = 4
@@ -72,8 +66,8 @@ class Search(NamedTuple):
     best_only: bool
 
 
-# Cheapest first.
-CHEAP_SCHEMES = (Scheme(5, 2), Scheme(4, 2), Scheme(4, 3), Scheme(4, 5))
+# Most similar names differ by a typo or two early on, or only in their endings.
+APPROXIMATE = Scheme(width=4, skips=3)
 
 
 # Pairs of similar names among the records
@@ -87,12 +81,12 @@ def similar_name_pairs(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def approx_name_pairs(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, recall: float = TARGET_RECALL
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, scheme: Scheme = APPROXIMATE
 ) -> DataFrame:
     """Nearly all pairs of similar names with their exact scores, for inputs too large for the complete search."""
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     names = raw.select(normalize_name(clean_name(F.col("company_name"))).alias("name")).distinct()
-    return nearly_all_similar_names(names, settings.min_name_score, recall)
+    return nearly_all_similar_names(names, settings.min_name_score, scheme)
 
 
 def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:
@@ -127,28 +121,14 @@ def all_similar_names(names: DataFrame, min_score: int, tile_rows: int = TILE_RO
     return _scored_pairs(_signatures(names, min_score), name_count, min_score, tile_rows)
 
 
-def nearly_all_similar_names(
-    names: DataFrame, min_score: int, recall: float = TARGET_RECALL, sample_pairs: int = SAMPLE_PAIRS
-) -> DataFrame:
-    """About the share ``recall`` of :func:`all_similar_names`, each pair with its exact score, for far less work.
+def nearly_all_similar_names(names: DataFrame, min_score: int, scheme: Scheme = APPROXIMATE) -> DataFrame:
+    """Those of :func:`all_similar_names` that agree on a chunk near their start, each pair with its exact score.
 
-    Most similar names differ by a few skips, and fewer, longer chunks find those while bringing together hardly any
-    strangers. A complete search in a sample, which grows with the square root of the input, picks the cheapest such
-    scheme that reaches the recall; all names are then searched with it. If none does, the search is complete.
+    Names differ most at their start and share their common words at the end. So a few wide chunks from the start bring
+    hardly any strangers together, at a fixed number of rows per name. What is missed are names that are alike only
+    through a long ending. Whether a pair is found depends on its two names alone, never on the rest of the input.
     """
     names, name_count = _comparable(names)
-    scheme = None
-    if name_count > sample_pairs:
-        sample_size = math.isqrt(sample_pairs * name_count)
-        sample = names.where(F.pmod(F.xxhash64("name"), F.lit(name_count)) < sample_size)
-        true_pairs, *found_pairs = (
-            _scored_pairs(_signatures(sample, min_score), sample_size, min_score)
-            .agg(F.count("*"), *[F.count_if(_share_signature(option, min_score)) for option in CHEAP_SCHEMES])
-            .first()
-        )
-        good_enough = [option for option, found in zip(CHEAP_SCHEMES, found_pairs) if found >= recall * true_pairs]
-        if good_enough and true_pairs >= sample_pairs / 10:
-            scheme = good_enough[0]
     return _scored_pairs(_signatures(names, min_score, scheme=scheme), name_count, min_score)
 
 
@@ -239,19 +219,6 @@ def _signatures(names: DataFrame, min_score: int, same_digits: bool = False, sch
     return signatures.where(F.col("chunk") != "") if scheme else signatures
 
 
-def _share_signature(scheme: Scheme, min_score: int) -> Column:
-    """Whether ``name_a`` and ``name_b`` share one of the scheme's signatures."""
-    own_cost, other_cost, budget = _skip_costs(min_score)
-
-    def chunk(name: str, own: int, other: int) -> Column:
-        start = scheme.width * (own + other) - other + 1
-        shortest = max(start, math.ceil((own_cost * own + other_cost * other) / budget))
-        return F.when(F.length(name) >= shortest, F.substring(name, start, scheme.width))
-
-    divisions = [(a, b) for a in range(scheme.skips + 1) for b in range(scheme.skips + 1 - a)]
-    return reduce(operator.or_, [chunk("name_a", a, b) == chunk("name_b", b, a) for a, b in divisions])
-
-
 def _on_both_sides(signatures: DataFrame) -> DataFrame:
     """Sides for a search within one table: the name with more skips is the left one, and either may be the seeker.
 
@@ -523,7 +490,7 @@ def trigram_similar_companies(
     of words like "trading" seldom take part. Candidates are then checked on their whole sets.
     """
     ensure_checkpoint_dir(spark)
-    companies = spark.read.schema(schemas.COMPANIES).parquet(f"{data_dir}/companies.parquet")
+    companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
 
     # Names with the same words have the same trigrams, so they are searched for once.
     words = F.regexp_extract_all(normalize_name(clean_name(F.col("company_name"))), F.lit(WORD), 0)

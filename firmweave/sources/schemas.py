@@ -4,13 +4,6 @@ A table is a Parquet file or folder named ``<table>.parquet``, and its first col
 ``llm_responses``, ``crawl_requests`` and ``log_lines`` a row may be delivered more than once; elsewhere ids are unique.
 """
 
-from collections.abc import Iterable
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
-
 # Incoming data.
 SOURCE_PAYLOADS = "payload_id bigint, feed string, source_name string, fetched_at timestamp_ntz, payload string"
 COMPANY_RECORDS = """
@@ -60,6 +53,9 @@ LOCATIONS = """
 # The field lineage, which exists only from the first load on. Its first three columns are its key.
 FIELD_SOURCES = """
     uen string, field_name string, source_id bigint, confidence_score decimal(3,2), extracted_at timestamp_ntz"""
+ANALYTICS = """
+    industry string, company_size string, founding_year int, company_count bigint, avg_employees double,
+    avg_revenue double, companies_with_website bigint, companies_with_linkedin bigint, avg_quality_score double"""
 
 INCOMING_TABLES = {
     "source_payloads": SOURCE_PAYLOADS,
@@ -74,6 +70,13 @@ INCOMING_TABLES = {
 CHILD_TABLES = {"company_social_media": SOCIAL_MEDIA, "company_financials": FINANCIALS, "company_locations": LOCATIONS}
 STORED_TABLES = {"companies": COMPANIES} | CHILD_TABLES
 TABLES = INCOMING_TABLES | STORED_TABLES
+# The lineage and the logs, each with the column by which it refers to a company.
+LOG_KEYS = {
+    "company_field_sources": "uen",
+    "entity_matches": "primary_uen",
+    "data_quality_log": "uen",
+    "llm_processing_log": "uen",
+}
 
 # The standard industries. Their order breaks ties wherever a text fits several.
 INDUSTRIES = (
@@ -135,29 +138,3 @@ LIST_FIELDS = ("keywords", "products_offered", "services_offered")
 SOCIAL_FIELDS = ("linkedin", "facebook", "instagram")
 # The free text from a company's site. It is most of a record's bytes, and no stored table holds it.
 SITE_TEXTS = ("description", "website_content", "about_content", "team_content", "products_content", "contact_content")
-
-
-class UnreadableTable(Exception):
-    """A table is missing, damaged or lacks a column."""
-
-
-def tables_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the tables in a folder, on whatever file system the path names."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*.parquet")
-    matches = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return [match.getPath().getName().removesuffix(".parquet") for match in matches]
-
-
-def check_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> None:
-    """Fail, naming the table, unless each one can be opened and has its declared columns.
-
-    Spark reads a missing column as nulls, which a load would then write over good values.
-    """
-    for table in tables:
-        try:
-            found = spark.read.parquet(f"{folder}/{table}.parquet").columns
-        except (PySparkException, Py4JJavaError) as error:
-            raise UnreadableTable(f"Table {table} cannot be read") from error
-        missing = [name for name in StructType.fromDDL(TABLES[table]).names if name not in found]
-        if missing:
-            raise UnreadableTable(f"Table {table} lacks the columns {', '.join(missing)}")

@@ -39,9 +39,8 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 def sql_result(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from firmweave.plans import analytics, cleaning, direct_loads, direct_loads_sql, etl, extraction, loading, logs, quality
-from firmweave.sources.schemas import LIST_FIELDS, SIZE_BANDS, UnreadableTable
+from firmweave.sources.schemas import LIST_FIELDS, SIZE_BANDS
+from firmweave.sources.versions import UnreadableTable, table_path
 from tests.support import assert_same_rows, read_report, rows_of, sql_result, write_tables
 
 
@@ -22,7 +23,7 @@ def test_upsert_acts_like_one_row_at_a_time(spark, updated, new, old):
     batch = spark.createDataFrame(rows, "uen string, a int, b int, turn int")
     result, changes = loading.upsert_company_rows(stored, batch, "turn", updated)
     assert sorted(result.collect()) == [("idle", 0, 0), ("new", *new), ("old", *old)]
-    assert changes.get == {"rows_inserted": 1, "rows_updated": 1}
+    assert changes.get == {"rows_inserted": 1, "rows_updated": 1, "rows_after": 3}
 
     only_inserted, _ = loading.upsert_company_rows(stored, batch, "turn", updated=[])
     assert sorted(only_inserted.collect()) == [("idle", 0, 0), ("new", 1, None), ("old", 0, 0)]
@@ -68,7 +69,7 @@ def test_full_run_writes_everything_and_a_second_run_changes_nothing(spark, smal
     tables += ["company_analytics", "entity_matches"]
     tables += ["quarantined_payloads", "quarantined_records", "quarantined_entities"]
     etl.full_company_etl(spark, small_tables, first, history_dir=tmp_path)
-    written = {table: rows_of(spark.read.parquet(f"{first}/{table}.parquet")) for table in tables}
+    written = {table: rows_of(spark.read.parquet(table_path(spark, first, table))) for table in tables}
     (result,) = read_report(first, "result")
     assert len(written["quarantined_entities"]) == result["counts"]["records_failed"]
     assert len(result["top_industries"]) == 10 and result["coverage"]["total_companies"] == len(written["companies"])
@@ -77,13 +78,18 @@ def test_full_run_writes_everything_and_a_second_run_changes_nothing(spark, smal
     traced = members.join(spark.read.parquet(f"{first}/record_origins.parquet"), "record_id")
     assert traced.select("feed", "original_id").distinct().count() == result["counts"]["companies_processed"]
 
+    (tmp_path / "blocked/company_locations.parquet").mkdir(parents=True)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        etl.etl_run_report(spark, small_tables, tmp_path / "blocked", history_dir=tmp_path)
     (run,) = etl.etl_run_report(spark, small_tables, second, history_dir=tmp_path).collect()
     for table in tables:
-        assert_same_rows(spark.read.parquet(f"{second}/{table}.parquet"), written[table])
+        assert_same_rows(spark.read.parquet(table_path(spark, second, table)), written[table])
     assert run.records_inserted == 0
     assert run.extraction_rate == run.companies_extracted / max(1, run.processing_time_seconds)
-    runs = spark.read.parquet(f"{tmp_path}/etl_runs.parquet").collect()
-    assert len(runs) == 2 and all(json.loads(row.settings) and row.started_at < row.ended_at for row in runs)
+    runs = sorted(etl.etl_runs(spark, tmp_path).collect())
+    assert all(json.loads(row.settings) and row.started_at < row.completed_at for row in runs)
+    assert [row.status for row in runs] == ["completed", "failed", "completed"] and runs[1].failed_stage == "loading"
+    assert [runs[1][name] for name in etl.RUN_COUNTS] == [*[run[name] for name in etl.RUN_COUNTS[:3]], 0, 0, 0, 0]
 
     stages = logs.stage_durations(spark, first).collect()
     assert {stage.status for stage in stages} == {"completed"}
@@ -95,7 +101,10 @@ def test_an_unreadable_table_fails_the_run_before_anything_is_written(spark, tmp
     (tmp_path / "input/companies.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(UnreadableTable, match="companies"):
         etl.full_company_etl(spark, tables, output)
-    assert [path.name for path in output.iterdir()] == ["log_lines.parquet"]
+    assert {path.name for path in output.iterdir()} == {"log_lines.parquet", "etl_runs.parquet"}
+    (run,) = etl.etl_runs(spark, output).collect()
+    assert (run.status, run.failed_stage, run.companies_extracted) == ("failed", "health_checks", 0)
+    assert json.loads(run.error_details) == {"error_type": "UnreadableTable", "message": "Table companies cannot be read"}
     assert logs.stage_durations(spark, output).select("stage", "status").collect() == [("Health Checks", "failed")]
 
 
@@ -154,9 +163,10 @@ def test_incremental_load_resumes_after_a_failure_and_after_a_stop(spark, tmp_pa
 
 
 def test_deleting_again_removes_nothing(spark, small_tables, tmp_path):
-    assert all(row.rows_deleted for row in loading.cascade_delete_companies(spark, small_tables, tmp_path).collect())
-    again = loading.cascade_delete_companies(spark, tmp_path)
-    assert not any(row.rows_deleted for row in again.collect())
+    first = loading.cascade_delete_companies(spark, small_tables, tmp_path).collect()
+    again = loading.cascade_delete_companies(spark, small_tables, tables_dir=tmp_path).collect()
+    assert all(row.rows_deleted for row in first)
+    assert sorted(again) == sorted((row.table_name, row.rows_after, 0, row.rows_after) for row in first)
 
 
 def test_extraction_accounts_for_every_payload(spark, odd_tables, tmp_path):

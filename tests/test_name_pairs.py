@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmweave.plans import matching, matching_sql, similar_names
-from firmweave.plans.cleaning import clean_company_names
 from firmweave.settings import Settings
 from tests.support import plain_score, rows_of, sql_result, write_tables
 
@@ -78,22 +77,20 @@ def test_closest_names_in_another_table(spark):
     assert found_pairs(found) == sorted(match for name in wanted for match in closest(name, known))
 
 
-def test_approximate_search_finds_nine_in_ten_pairs_and_only_true_ones(spark, medium_tables):
-    truth = {tuple(row.values()) for row in rows_of(sql_result(medium_tables, matching_sql.SIMILAR_NAME_PAIRS))}
-    names = clean_company_names(spark, medium_tables).select(F.col("company_name_normalized").alias("name")).distinct()
-    found = found_pairs(similar_names.nearly_all_similar_names(names, 85, sample_pairs=400))
+@pytest.mark.parametrize("tables", ["small_tables", "medium_tables", "large_tables"])
+def test_approximate_search_finds_nine_in_ten_pairs_and_only_true_ones(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    truth = set(found_pairs(similar_names.similar_name_pairs(spark, folder)))
+    found = found_pairs(similar_names.approx_name_pairs(spark, folder))
     assert len(set(found)) == len(found) >= 0.9 * len(truth)
     assert set(found) < truth
-    assert found_pairs(similar_names.nearly_all_similar_names(names.repartition(3), 85, sample_pairs=400)) == found
 
 
-def test_approximate_search_turns_complete_where_cheap_signatures_fail(spark):
-    # These made-up names are alike only in their long ending, behind more skips than a cheap scheme allows for.
-    rng = random.Random(8)
-    ending = " international shipping and trading holdings"
-    names = sorted({"".join(rng.choices("abcdefghij", k=7)) + ending for _ in range(60)})
-    found = similar_names.nearly_all_similar_names(names_frame(spark, names), 85, sample_pairs=30)
-    assert found_pairs(found) == true_pairs(combinations(names, 2), 85)
+def test_whether_the_approximate_search_finds_a_pair_depends_on_no_other_name(spark):
+    names = misspelled_names(seed=8)
+    found = found_pairs(similar_names.nearly_all_similar_names(names_frame(spark, names).repartition(3), 85))
+    among_fewer = found_pairs(similar_names.nearly_all_similar_names(names_frame(spark, names[::2]), 85))
+    assert among_fewer == [pair for pair in found if set(pair[:2]) <= set(names[::2])] != []
 
 
 def test_approximate_job_on_odd_names(spark, odd_tables):

@@ -25,6 +25,7 @@ KEYED = [
     market.approx_source_overlap,
     market.source_quality_scorecard,
     matching.fuzzy_name_matches,
+    matching.resolve_entities,
     trigram_similar_companies,
     quality.cross_source_conflicts,
     analytics.sorted_company_directory,
@@ -32,7 +33,17 @@ KEYED = [
 
 
 @pytest.fixture
-def plan_of(spark, small_tables, capsys):
+def plan_of(spark, small_tables, capsys, monkeypatch):
+    """The plan of a job's result, after those of everything that it checkpoints on the way."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def explain_and_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
+
     def explain(job) -> str:
         job(spark, small_tables).explain("formatted")
         return capsys.readouterr().out
