@@ -6,11 +6,12 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, field
+from datetime import UTC, timedelta
 from itertools import islice
 from threading import BoundedSemaphore
 from typing import Protocol
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from firmweave.operators.skew import skew_join, with_new_ids
 from firmweave.plans.cleaning import clean_website, is_name
+from firmweave.plans.sites import FACTS, with_page_facts
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
+from firmweave.sources.versions import publish_tables, table_path, table_paths
 
 # The limits of a host that sets none of its own.
 DEFAULT_LIMITS = {"requests_per_second": 2.0, "requests_per_minute": 100, "requests_per_hour": 5000}
@@ -33,11 +36,17 @@ LOWER_BELOW, LOWER_FACTOR = 0.8, 0.8
 THROTTLE_FACTOR = 0.5
 
 URL_HOST = r"(?i)\Ahttps?://(?:[^/?#]*@)?([^/:?#]*)"
-# A line of a robots file that names a crawler or sets a rule, with its field and its value.
-ROBOTS_LINE = r"(?im)^[ \t\x{FEFF}]*(user-agent|allow|disallow)[ \t]*:[ \t]*([^\s#]*)"
+URL_ORIGIN = r"\Ahttps?://[^/]+"
+# A line of a robots file that names a crawler, sets a rule or asks for a pause, with its field and its value.
+ROBOTS_LINE = r"(?im)^[ \t\x{FEFF}]*(user-agent|allow|disallow|crawl-delay)[ \t]*:[ \t]*([^\s#]*)"
+
+# The least pause between two requests of a permitted crawl, whatever the robots file says.
+MIN_DELAY_SECONDS = 1.0
 
 ANSWERS_PER_BATCH = 500
 ANSWER_SCHEMA = "url string, visited_at timestamp_ntz, status_code int, response_ms int, body string, error string"
+VISITS = f"{schemas.SITE_VISITS}, error string, robots_error string"
+SKIPPED_SITES = "url string, skipped_at timestamp_ntz, reason string, detail string"
 
 
 # Audits of the requests made
@@ -161,11 +170,25 @@ def robots_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = spark.read.schema(schemas.SITE_VISITS).parquet(f"{data_dir}/site_visits.parquet")
 
     robots_file = F.when(F.col("robots_status_code") == 200, F.col("robots_txt"))
-    lines = (
+    files = (
         visits.where(F.col("robots_status_code").isNotNull())
         .groupBy(F.lower(F.regexp_extract("url", URL_HOST, 1)).alias("host"))
         .agg(F.max_by(robots_file, F.struct("visited_at", "visit_id")).alias("robots_txt"))
-        .select("host", F.posexplode(F.regexp_extract_all("robots_txt", F.lit(ROBOTS_LINE), 0)).alias("place", "line"))
+        .where(F.col("host") != "")
+    )
+    return (
+        skew_join(requests.withColumn("host", F.lower("host")), robots_rules(files), "host")
+        .select("request_id", "host", "requested_at", "url_path", closed_by(F.col("url_path")).alias("disallowed_by"))
+        .where(F.col("disallowed_by").isNotNull())
+        .distinct()
+    )
+
+
+def robots_rules(files: DataFrame) -> DataFrame:
+    """Per ``host`` whose ``robots_txt`` addresses all crawlers, their ``rules`` and the longest ``crawl_delay``."""
+    lines = (
+        files.select("host", F.posexplode(F.regexp_extract_all("robots_txt", F.lit(ROBOTS_LINE), 0)))
+        .toDF("host", "place", "line")
         .withColumn("field", F.lower(F.regexp_extract("line", ROBOTS_LINE, 1)))
         .withColumn("value", F.regexp_extract("line", ROBOTS_LINE, 2))
     )
@@ -181,29 +204,34 @@ def robots_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         value.alias("path"),
         F.when(value.rlike("[*$]"), pattern).alias("pattern"),
     )
+    seconds = F.regexp_substr(value, F.lit(r"\A[0-9]*\.?[0-9]+\z")).cast("double")
 
     # A group begins with each crawler name that follows a rule. These windows and the list span a single file.
-    in_file, names_crawler = Window.partitionBy("host").orderBy("place"), F.col("field") == "user-agent"
-    rules = (
-        lines.withColumn("opens_group", names_crawler & ~F.lag(names_crawler, default=False).over(in_file))
+    names_crawler, is_delay = F.col("field") == "user-agent", F.col("field") == "crawl-delay"
+    in_file = Window.partitionBy("host").orderBy("place")
+    lines_before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    follows_name = F.last(F.when(~is_delay, names_crawler), ignorenulls=True).over(lines_before).eqNullSafe(True)
+    return (
+        lines.withColumn("opens_group", names_crawler & ~follows_name)
         .withColumn("group", F.count_if("opens_group").over(in_file))
         .withColumn("for_all", F.bool_or(names_crawler & (value == "*")).over(Window.partitionBy("host", "group")))
-        .where(F.col("for_all") & ~names_crawler & (value != "") & (F.col("host") != ""))
+        .where(F.col("for_all") & ~names_crawler & (value != ""))
         .groupBy("host")
-        .agg(F.collect_list(rule).alias("rules"))
+        .agg(
+            F.collect_list(F.when(~is_delay, rule)).alias("rules"),
+            F.max(F.when(is_delay, seconds)).alias("crawl_delay"),
+        )
     )
 
+
+def closed_by(path: Column) -> Column:
+    """The Disallow among a row's ``rules`` that decides the path, or null if the path is open."""
+
     def matches(rule: Column) -> Column:
-        return F.coalesce(F.regexp_like("url_path", rule["pattern"]), F.col("url_path").startswith(rule["path"]))
+        return F.coalesce(F.regexp_like(path, rule["pattern"]), path.startswith(rule["path"]))
 
-    requests = requests.where(F.col("url_path") != "/robots.txt").withColumn("host", F.lower("host"))
-    return (
-        skew_join(requests, rules, "host")
-        .withColumn("decisive", F.array_max(F.filter("rules", matches)))
-        .where(~F.col("decisive.allows"))
-        .select("request_id", "host", "requested_at", "url_path", F.col("decisive.path").alias("disallowed_by"))
-        .distinct()
-    )
+    decisive = F.array_max(F.filter("rules", matches))
+    return F.when((path != "/robots.txt") & ~decisive["allows"], decisive["path"])
 
 
 # The adaptive rate
@@ -249,12 +277,8 @@ def adaptive_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def host_minutes(requests: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Per host and clock minute, the outcomes of its distinct requests and the action they call for.
-
-    On a stream this remembers every request, unless a ``horizon`` such as ``"3 days"`` says how late one can be.
-    Later ones are then ignored.
-    """
+def host_minutes(requests: DataFrame) -> DataFrame:
+    """Per host and clock minute, the outcomes of its distinct requests and the action they call for."""
     time_into_minute = F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), "requested_at"))
     outcomes = requests.select(
         "request_id",
@@ -263,25 +287,16 @@ def host_minutes(requests: DataFrame, horizon: str | None = None) -> DataFrame:
         F.col("error_type").isNull().alias("succeeded"),
         F.col("error_type").isin(*THROTTLE_ERRORS).alias("was_throttled"),
     )
-    event_time = []
-    if horizon:
-        # A watermark takes no timestamp_ntz, so the minute is read as UTC for it.
-        since_epoch = (F.col("minute_start") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
-        outcomes = outcomes.withColumn("event_time", F.timestamp_seconds(since_epoch))
-        outcomes, event_time = outcomes.withWatermark("event_time", horizon), ["event_time"]
-
-    # Copies are equal in every column. A stream remembers only their ids; a batch hashes whole rows faster.
-    distinct = outcomes.dropDuplicates(["request_id", *event_time]) if requests.isStreaming else outcomes.distinct()
     success_rate = F.col("success_rate")
     action = F.when(success_rate > RAISE_ABOVE, "raise").when(success_rate < LOWER_BELOW, "lower").otherwise("keep")
     return (
-        distinct.groupBy("host", "minute_start", *event_time)
+        outcomes.distinct()
+        .groupBy("host", "minute_start")
         .agg(
             F.count("*").alias("requests"),
             F.count_if("succeeded").alias("successes"),
             F.count_if("was_throttled").alias("throttled"),
         )
-        .drop("event_time")
         .withColumn("success_rate", F.col("successes") / F.col("requests"))
         .withColumn("action", action)
     )
@@ -336,25 +351,40 @@ class WebClient(Protocol):
         """The status code and text of the answer; raises if none comes."""
 
 
+class AnswerTooLong(Exception):
+    """An answer came, with this ``status_code``, but its text was not read to the end."""
+
+    def __init__(self, status_code: int, max_bytes: int):
+        super().__init__(f"the answer is longer than {max_bytes} bytes")
+        self.status_code = status_code
+
+
 @dataclass(frozen=True)
 class HttpClient:
-    """A plain HTTP client. Websites come from untrusted records, so run it where it can't reach private networks."""
+    """A plain HTTP client. Websites come from untrusted records, so run it where it can't reach private networks.
+
+    Attributes:
+        user_agent: How the crawler introduces itself.
+        timeout_seconds: How long a host may stay silent.
+        max_bytes: A guard against endless answers, or None for no limit. The visit of a longer answer keeps its
+            status code and gets an error instead of a text.
+    """
 
     user_agent: str = "firmweave"
     timeout_seconds: float = 30
-    max_bytes: int = 32 << 20
+    max_bytes: int | None = 32 << 20
 
     def get(self, url: str) -> tuple[int, str]:
-        """The status code and text of the answer, error pages included. An endless answer is a failure."""
+        """The status code and text of the answer, error pages included."""
         request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         try:
             response = urllib.request.urlopen(request, timeout=self.timeout_seconds)
         except urllib.error.HTTPError as error_page:
             response = error_page
         with response:
-            body = response.read(self.max_bytes + 1)
-        if len(body) > self.max_bytes:
-            raise ValueError(f"the answer is longer than {self.max_bytes} bytes")
+            body = response.read(self.max_bytes)
+            if response.read(1):
+                raise AnswerTooLong(response.status, self.max_bytes)
         return response.status, body.decode(response.headers.get_content_charset("utf-8"), "replace")
 
 
@@ -370,6 +400,21 @@ class Clock:
         time.sleep(max(0.0, moment - self.now()))
 
 
+class SkippingClock(Clock):
+    """Starts at the given time and jumps ahead instead of sleeping, so visits carry the times that pacing gives."""
+
+    def __init__(self, start: float = DEFAULTS.run_time.replace(tzinfo=UTC).timestamp()):
+        self._now = start
+
+    def now(self) -> float:
+        """Seconds since the epoch."""
+        return self._now
+
+    def wait_until(self, moment: float) -> None:
+        """Move on to the moment."""
+        self._now = max(self._now, moment)
+
+
 @dataclass(frozen=True)
 class Crawler:
     """How requests are sent.
@@ -381,6 +426,7 @@ class Crawler:
         requests_per_lane: A host with more requests is shared by several tasks, its *lanes*, which take turns by the
             clock so that together they keep its limits.
         max_lanes: The most tasks that share a host.
+        max_pause_seconds: A request to a host that asks for longer pauses fails at once, without being sent.
     """
 
     client: WebClient = HttpClient()
@@ -388,6 +434,13 @@ class Crawler:
     connections: int = 16
     requests_per_lane: int = 1000
     max_lanes: int = 32
+    max_pause_seconds: float = 3600
+
+    def get(self, request: tuple) -> tuple[int, str | None]:
+        """The status code and text of the answer to a row of the requests."""
+        if request.interval > self.max_pause_seconds:
+            raise TimeoutError(f"the host asks for pauses of {request.interval} seconds")
+        return self.client.get(request.url)
 
     def answer_partition(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The answers to a task's requests, a few at a time so that pages don't pile up in memory."""
@@ -403,25 +456,27 @@ class Crawler:
         for request in requests:
             connections.acquire()
             lane = request.host, request.lane
-            due = max(self.clock.now(), last_sent.get(lane, -math.inf) + request.interval)
+            due = max(self.clock.now(), last_sent.get(lane, request.last_sent) + request.interval)
             if request.lanes > 1:
                 # The lanes of a host own the clock's intervals in rotation.
                 rotation = math.ceil((due / request.interval - request.lane) / request.lanes)
                 due = (rotation * request.lanes + request.lane) * request.interval
-            self.clock.wait_until(due)
+            if request.interval <= self.max_pause_seconds:
+                self.clock.wait_until(due)
             last_sent[lane] = self.clock.now()
-            answer = pool.submit(self._answer, request.url, last_sent[lane])
+            answer = pool.submit(self._answer, request, last_sent[lane])
             answer.add_done_callback(lambda _: connections.release())
             yield answer
 
-    def _answer(self, url: str, sent_at: float) -> dict:
+    def _answer(self, request: tuple, sent_at: float) -> dict:
         started = time.perf_counter()
         try:
-            (status_code, body), error = self.client.get(url), None
+            (status_code, body), error = self.get(request), None
         except Exception as failure:
-            status_code, body, error = None, None, f"{type(failure).__name__}: {failure}"
+            status_code = failure.status_code if isinstance(failure, AnswerTooLong) else None
+            body, error = None, f"{type(failure).__name__}: {failure}"
         return {
-            "url": url,
+            "url": request.url,
             "visited_at": pd.Timestamp(round(sent_at * 1e6), unit="us"),
             "status_code": status_code,
             "response_ms": round((time.perf_counter() - started) * 1000),
@@ -430,6 +485,20 @@ class Crawler:
         }
 
 
+@dataclass(frozen=True)
+class ReplayCrawler(Crawler):
+    """Answers each request with what an earlier visit recorded for it. It neither waits nor touches the network."""
+
+    clock: Clock = field(default_factory=SkippingClock)
+    max_pause_seconds: float = 86_400
+
+    def get(self, request: tuple) -> tuple[int, str | None]:
+        """The recorded answer that the request carries."""
+        if pd.isna(request.recorded_status):
+            raise LookupError("no answer was recorded")
+        return int(request.recorded_status), request.recorded_text
+
+
 def fetch_company_sites(
     spark: SparkSession,
     data_dir: str,
@@ -439,38 +508,155 @@ def fetch_company_sites(
     settings: Settings = DEFAULTS,
     recrawl_days: int = 30,
 ) -> DataFrame:
-    """Fetch each distinct company website and its robots file from the executors, and write them as ``site_visits``.
+    """Fetch each distinct company website and its robots file, write them as ``site_visits`` and return the new ones.
 
-    A robots file is fetched once for all pages of its site, and a host whose limit is zero is not contacted. A request
-    that fails leaves its error and the job goes on. If ``tables_dir`` holds earlier visits, the sites that answered
-    there within ``recrawl_days`` are left out, and the new ids lie above the earlier ones.
+    This job only records the robots files; :func:`crawl_permitted_sites` obeys them. A request that fails leaves its
+    error and the job goes on. If ``tables_dir`` holds earlier visits, the new table has all of them too, and the sites
+    that answered there within ``recrawl_days`` are left out.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
+    earlier = spark.createDataFrame([], VISITS).limit(0)
+    if tables_dir:
+        earlier = spark.read.schema(VISITS).parquet(table_path(spark, tables_dir, "site_visits"))
+
+    due_since = F.lit((settings.run_time - timedelta(days=recrawl_days)).isoformat()).cast("timestamp_ntz")
+    fresh = earlier.where((F.col("status_code") == 200) & (F.col("visited_at") > due_since)).select("url").distinct()
+    pages = skew_join(company_pages(raw), fresh, "url", "left_anti").checkpoint()
 
-    pages = (
+    # Once the answers are a table, a lost executor repeats no finished request, and Spark knows their true size.
+    requests = pages.select("host", F.explode(F.array("robots_url", "url")).alias("url")).distinct()
+    paced_answers(requests, sources, crawler).write.parquet(f"{output_dir}/answers.parquet")
+    answers = spark.read.schema(ANSWER_SCHEMA).parquet(f"{output_dir}/answers.parquet")
+
+    robots = answers.select("url", "status_code", "body", "error")
+    robots = robots.toDF("robots_url", "robots_status_code", "robots_txt", "robots_error")
+    last_id = earlier.agg(F.max("visit_id")).first()[0] or 0
+    error = F.when(F.col("visited_at").isNull(), "the host allows no requests").otherwise(F.col("error"))
+    visits = (
+        skew_join(with_new_ids(pages, "visit_id", ["url"], after=last_id), robots, "robots_url", "left")
+        .join(answers, "url", "left")
+        .withColumns({"html": F.col("body"), "error": error})
+    )
+    earlier.union(visits.select(*earlier.columns)).write.parquet(f"{output_dir}/site_visits.parquet")
+    return spark.read.parquet(f"{output_dir}/site_visits.parquet").where(F.col("visit_id") > last_id)
+
+
+def crawl_permitted_sites(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    crawler: Crawler | None = None,
+) -> DataFrame:
+    """Crawl the company websites that their hosts' robots files permit, and return each one's outcome and page facts.
+
+    All robots files are fetched first. A page is then requested only if its host answered and no rule closes it, and
+    only after the pause that the file asks for. Without a ``crawler`` this is a dry run on the answers recorded in
+    ``site_visits``. Publishes the ``site_visits`` and the ``skipped_sites``, with those of earlier runs in
+    ``tables_dir``, which is ``output_dir`` unless given.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or default_output_dir(spark)
+    tables_dir, run_dir = tables_dir or output_dir, f"{output_dir}/versions/{uuid4().hex}"
+    crawler = crawler or ReplayCrawler(clock=SkippingClock(settings.run_time.replace(tzinfo=UTC).timestamp()))
+    raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
+    sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
+
+    def answers_to(requests: DataFrame, name: str, key: str, status: str, text: str, recorded_if: Column) -> DataFrame:
+        """Send the requests and keep the answers as a table. In a replay, each brings its key's latest recording."""
+        if isinstance(crawler, ReplayCrawler):
+            recording = F.struct(F.col(status).alias("recorded_status"), F.col(text).alias("recorded_text"))
+            recordings = (
+                spark.read.schema(schemas.SITE_VISITS)
+                .parquet(f"{data_dir}/site_visits.parquet")
+                .where(recorded_if)
+                .withColumn("host", F.lower(F.regexp_extract("url", URL_HOST, 1)))
+                .groupBy(key)
+                .agg(F.max_by(recording, F.struct("visited_at", "visit_id")).alias("recording"))
+            )
+            requests = requests.join(recordings.select(key, "recording.*"), key, "left")
+        paced_answers(requests, sources, crawler).write.parquet(f"{run_dir}/{name}.parquet")
+        return spark.read.schema(ANSWER_SCHEMA).parquet(f"{run_dir}/{name}.parquet")
+
+    # Ask each host for its robots file.
+    pages = company_pages(raw).checkpoint()
+    hosts = pages.groupBy("host").agg(F.max("robots_url").alias("url"))
+    has_robots_answer = F.col("robots_status_code").isNotNull()
+    since_epoch = F.col("visited_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    robots = answers_to(hosts, "robots_answers", "host", "robots_status_code", "robots_txt", has_robots_answer).select(
+        F.lower(F.regexp_extract("url", URL_HOST, 1)).alias("host"),
+        F.col("status_code").alias("robots_status_code"),
+        F.col("body").alias("robots_txt"),
+        F.col("error").alias("robots_error"),
+        since_epoch.cast("decimal(18,6)").cast("double").alias("last_sent"),
+    )
+    permits = robots.join(robots_rules(robots.where(F.col("robots_status_code") == 200)), "host", "left")
+
+    # Decide on each page, and request those that are open.
+    path = F.coalesce(F.nullif(F.regexp_replace("url", URL_ORIGIN, ""), F.lit("")), F.lit("/"))
+    reason = F.when(~has_robots_answer, "robots_unknown").when(F.col("disallow_rule").isNotNull(), "disallowed")
+    decided = (
+        skew_join(pages, permits, "host", "left")
+        .withColumn("disallow_rule", closed_by(path))
+        .withColumns({"reason": reason, "delay_seconds": F.greatest("crawl_delay", F.lit(MIN_DELAY_SECONDS))})
+        .drop("rules")
+        .checkpoint()
+    )
+    permitted = decided.where(F.col("reason").isNull()).select("url", "host", "delay_seconds", "last_sent")
+    answers = answers_to(permitted, "page_answers", "url", "status_code", "html", F.lit(True))
+    crawled = decided.join(answers.withColumnRenamed("body", "html"), "url", "left")
+
+    # Add this run's rows to those of the earlier runs.
+    paths, earlier = table_paths(spark, tables_dir), {}
+    for table, schema in (("site_visits", VISITS), ("skipped_sites", SKIPPED_SITES)):
+        no_rows = spark.createDataFrame([], schema).limit(0)
+        earlier[table] = spark.read.schema(schema).parquet(paths[table]) if table in paths else no_rows
+    last_id = earlier["site_visits"].agg(F.max("visit_id")).first()[0] or 0
+    run_time = F.lit(settings.run_time.isoformat()).cast("timestamp_ntz")
+    new_rows = {
+        "site_visits": with_new_ids(crawled.where(F.col("reason").isNull()), "visit_id", ["url"], after=last_id),
+        "skipped_sites": decided.where(F.col("reason").isNotNull()).withColumns(
+            {"skipped_at": run_time, "detail": F.coalesce("disallow_rule", "robots_error")}
+        ),
+    }
+    written = {table: f"{run_dir}/{table}.parquet" for table in new_rows}
+    for table, rows in new_rows.items():
+        earlier[table].union(rows.select(*earlier[table].columns)).write.parquet(written[table])
+    publish_tables(spark, output_dir, "crawl_permitted_sites", written, started_from=tables_dir)
+
+    outcome = F.coalesce("reason", F.when(F.col("html").isNotNull(), "fetched").otherwise("failed")).alias("outcome")
+    crawled = crawled.withColumn("html", F.when(F.col("status_code") == 200, F.col("html")))
+    return with_page_facts(crawled, settings.social_hosts).select(
+        F.col("url").alias("website"), "host", outcome, "disallow_rule", "status_code", "delay_seconds", *FACTS
+    )
+
+
+def company_pages(raw: DataFrame) -> DataFrame:
+    """The distinct websites of the named records as ``url``, each with its ``host`` and ``robots_url``."""
+    return (
         raw.where(is_name(F.col("company_name")))
         .select(clean_website(F.col("website")).alias("url"))
         .distinct()
         .where(F.col("url").isNotNull())
-        .withColumn("robots_url", F.concat(F.regexp_extract("url", r"\Ahttps?://[^/]+", 0), F.lit("/robots.txt")))
-    )
-    last_id = 0
-    if tables_dir:
-        earlier = spark.read.schema(schemas.SITE_VISITS).parquet(f"{tables_dir}/site_visits.parquet")
-        due_since = F.lit((settings.run_time - timedelta(days=recrawl_days)).isoformat()).cast("timestamp_ntz")
-        last_good = earlier.where(F.col("status_code") == 200).groupBy("url").agg(F.max("visited_at").alias("good_at"))
-        pages = pages.join(last_good, "url", "left").where(F.col("good_at").isNull() | (F.col("good_at") <= due_since))
-        last_id = earlier.agg(F.max("visit_id")).first()[0] or 0
-    pages = pages.select("url", "robots_url").checkpoint()
-    requests = (
-        pages.select(F.explode(F.array("robots_url", "url")).alias("url"))
-        .distinct()
-        .withColumn("host", F.regexp_extract("url", URL_HOST, 1))
+        .withColumn("host", F.lower(F.regexp_extract("url", URL_HOST, 1)))
+        .withColumn("robots_url", F.concat(F.regexp_extract("url", URL_ORIGIN, 0), F.lit("/robots.txt")))
     )
 
+
+def paced_answers(requests: DataFrame, sources: DataFrame, crawler: Crawler) -> DataFrame:
+    """Send distinct requests, each with ``url`` and ``host``, from the executors within the hosts' limits.
+
+    A request may also bring ``delay_seconds``, a least pause of its host, and ``last_sent``, when that host was last
+    asked. A host whose limit is zero is not contacted, and its requests get no row.
+    """
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unstated = {"delay_seconds": F.lit(0.0), "last_sent": F.lit(-math.inf)}
+    requests = requests.withColumns({name: value for name, value in unstated.items() if name not in requests.columns})
+
     # The pause between two requests that keeps all three limits of a host.
     per_second, per_minute, per_hour = (F.col(name) for name in DEFAULT_LIMITS)
     hosts = (
@@ -484,41 +670,11 @@ def fetch_company_sites(
 
     # A task's requests are interleaved by when they fall due, so that no host holds up the others.
     turn = F.row_number().over(Window.partitionBy("host", "lane").orderBy(~F.col("url").endswith("/robots.txt"), "url"))
-    answers = (
+    return (
         skew_join(requests, hosts, "host")
-        .withColumn("lane", F.pmod(F.xxhash64("url"), "lanes"))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "host", "lane")
+        .withColumns({"lane": F.pmod(F.xxhash64("url"), "lanes"), "interval": F.greatest("interval", "delay_seconds")})
+        .repartition(partitions, "host", "lane")
         .withColumn("due", (turn - 1) * F.col("interval") * F.col("lanes"))
         .sortWithinPartitions("due", "url")
         .mapInPandas(crawler.answer_partition, ANSWER_SCHEMA)
     )
-    # Once the answers are a table, a lost executor repeats no finished request, and Spark knows their true size.
-    answers.write.parquet(f"{output_dir}/answers.parquet")
-    answers = spark.read.parquet(f"{output_dir}/answers.parquet")
-
-    robots = answers.select(
-        F.col("url").alias("robots_url"),
-        F.col("status_code").alias("robots_status_code"),
-        F.col("body").alias("robots_txt"),
-        F.col("error").alias("robots_error"),
-    )
-    numbered = with_new_ids(pages, "visit_id", ["url"], after=last_id)
-    error = F.when(F.col("visited_at").isNull(), "the host allows no requests").otherwise(F.col("error"))
-    visits = (
-        skew_join(numbered, robots, "robots_url", "left")
-        .join(answers, "url", "left")
-        .select(
-            "visit_id",
-            "url",
-            "visited_at",
-            "status_code",
-            "response_ms",
-            F.col("body").alias("html"),
-            "robots_status_code",
-            "robots_txt",
-            error.alias("error"),
-            "robots_error",
-        )
-    )
-    visits.write.parquet(f"{output_dir}/site_visits.parquet")
-    return spark.read.parquet(f"{output_dir}/site_visits.parquet")

@@ -6,6 +6,7 @@ import urllib.request
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from firmweave.functions.text import NON_SPACE, SPACE, WHITE_SPACE, list_items
 from firmweave.operators.skew import skew_join, with_new_ids
 from firmweave.plans.cleaning import clean_name, clean_records, is_name
+from firmweave.plans.matching import merge_golden_records
 from firmweave.settings import DEFAULTS, Settings, default_output_dir
 from firmweave.sources import schemas
 from firmweave.sources.schemas import INDUSTRIES, LIST_FIELDS, OTHER_INDUSTRY, SCORE_TYPE, SIZES, UNKNOWN_SIZE
+from firmweave.sources.versions import publish_tables, table_path, table_paths
 
 # The questions put to the model, as they are named in the prompt_type column.
 INDUSTRY_PROMPT = "industry_classification"
@@ -55,6 +58,9 @@ INDUSTRY_CUES = {
     "FinTech": ("bank", "finance", "investment", "trading"),
 }
 
+# The log of calls: the replies' table, and the record that was asked about. An entity goes by its earliest record.
+CALL_LOG = f"{schemas.LLM_RESPONSES}, record_id bigint"
+
 
 # Prompts
 
@@ -169,16 +175,102 @@ def llm_batch_inference(
 ) -> DataFrame:
     """Put each record's open questions to the model from the executors, and write the replies as ``llm_responses``.
 
-    Equal prompts are sent once. A call that fails leaves its error and the job goes on. If ``tables_dir`` holds earlier
-    responses, what the same model answered there is not asked again, and the new ids lie above the earlier ones.
+    A call that fails leaves its error and the job goes on. If ``tables_dir`` holds earlier responses, the new table has
+    all of them too, and what the same model answered there is not asked again.
     """
     output_dir = output_dir or default_output_dir(spark)
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
-    prompts = open_questions(clean_records(raw, settings)).select(
-        "record_id", "uen", "prompt_type", "prompt", F.sha2("prompt", 256).alias("prompt_key")
+    earlier = spark.createDataFrame([], CALL_LOG).limit(0)
+    if tables_dir:
+        earlier = spark.read.schema(CALL_LOG).parquet(table_path(spark, tables_dir, "llm_responses"))
+
+    questions = open_questions(clean_records(raw, settings))
+    _, calls = ask_model(questions, earlier, model, output_dir, settings, batch_size)
+    calls.write.parquet(f"{output_dir}/llm_responses.parquet")
+    return spark.read.parquet(f"{output_dir}/llm_responses.parquet")
+
+
+def enrich_entities_with_model(
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    batch_size: int = 16,
+) -> DataFrame:
+    """Merge the records into companies, ask the model what each still lacks, and fill the gaps from its replies.
+
+    Replies find their way back by the entity, so a company needs no registration number. The model rates an entry
+    last, once it shows what the other replies have filled in. Publishes the ``enriched_companies``, ready for the
+    load, and the log ``entity_calls``. Run again on the same folder, or with it as ``tables_dir``, the job keeps that
+    log and asks only what has no reply yet.
+
+    Returns each company's enrichable fields, with the questions ``asked`` and their ``replies``.
+    """
+    output_dir = output_dir or default_output_dir(spark)
+    tables_dir, run_dir = tables_dir or output_dir, f"{output_dir}/versions/{uuid4().hex}"
+    calls = spark.createDataFrame([], CALL_LOG).limit(0)
+    if earlier_log := table_paths(spark, tables_dir).get("entity_calls"):
+        calls = spark.read.parquet(earlier_log).withColumnRenamed("entity_id", "record_id")
+    companies = merge_golden_records(spark, data_dir, run_dir, settings).withColumnRenamed("entity_id", "record_id")
+
+    is_rating = F.col("prompt_type") == QUALITY_PROMPT
+    questions = open_questions(companies).where(~is_rating)
+    facts, calls = ask_model(questions, calls, model, f"{run_dir}/facts", settings, batch_size)
+    questions = open_questions(fill_gaps(companies, facts, key="record_id")).where(is_rating)
+    ratings, calls = ask_model(questions, calls, model, f"{run_dir}/ratings", settings, batch_size)
+    replies = facts.union(ratings).checkpoint()
+
+    written = {table: f"{run_dir}/{table}.parquet" for table in ("entity_calls", "enriched_companies")}
+    enriched = fill_gaps(companies, replies, key="record_id")
+    enriched.withColumnRenamed("record_id", "entity_id").write.parquet(written["enriched_companies"])
+    calls.withColumnRenamed("record_id", "entity_id").write.parquet(written["entity_calls"])
+    publish_tables(spark, output_dir, "enrich_entities_with_model", written, started_from=tables_dir)
+
+    exchange = F.struct(F.array_position(F.lit(list(QUESTIONS)), F.col("prompt_type")), "prompt_type", "output_text")
+    exchanges = replies.groupBy(F.col("record_id").alias("entity_id")).agg(
+        F.sort_array(F.collect_list(exchange)).alias("exchanges")
     )
-    prompts.write.parquet(f"{output_dir}/enrichment_prompts.parquet")
-    prompts = spark.read.parquet(f"{output_dir}/enrichment_prompts.parquet")
+    return (
+        spark.read.parquet(written["enriched_companies"])
+        .join(exchanges, "entity_id", "left")
+        .select(
+            "entity_id",
+            "record_count",
+            "uen",
+            F.coalesce("exchanges.prompt_type", F.array()).alias("asked"),
+            F.coalesce("exchanges.output_text", F.array()).alias("replies"),
+            "industry",
+            "company_size",
+            *LIST_FIELDS,
+            "contact_email",
+            "contact_phone",
+            "data_quality_score",
+        )
+    )
+
+
+def ask_model(
+    questions: DataFrame, earlier: DataFrame, model: LanguageModel, folder: str, settings: Settings, batch_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Get an outcome for every question. Returns those rows of the call log, and the whole log with its new rows.
+
+    A prompt is sent once, however many records share it, and not at all if the model has answered it in the
+    ``earlier`` log. A record that shares such a prompt gets a copy of that reply, with the reply's own times.
+    """
+    spark = questions.sparkSession
+    prompts = questions.select("record_id", "uen", "prompt_type", "prompt", F.sha2("prompt", 256).alias("prompt_key"))
+    prompts.write.parquet(f"{folder}/enrichment_prompts.parquet")
+    prompts = spark.read.schema(prompts.schema).parquet(f"{folder}/enrichment_prompts.parquet")
+
+    answered = earlier.where(
+        (F.col("model_name") == model.name) & F.col("error_message").isNull() & F.col("output_text").isNotNull()
+    ).withColumn("prompt_key", F.sha2("input_text", 256))
+    latest = F.max_by(F.struct("output_text", "processing_time_ms", "processed_at"), "response_id")
+    known_replies = answered.groupBy("prompt_key").agg(latest.alias("reply")).select("prompt_key", "reply.*")
+    unlogged = prompts.join(answered, ["record_id", "prompt_key"], "left_anti")
+    unsent = skew_join(unlogged, known_replies, "prompt_key", "left_anti").select("prompt_key", "prompt").distinct()
 
     def answer_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = pa.schema({"output_text": "string", "error_message": "string", "processing_time_ms": "int32"})
@@ -188,43 +280,29 @@ def llm_batch_inference(
                 outcomes += _answer_batch(model, texts[start : start + batch_size])
             yield pa.RecordBatch.from_pylist(outcomes, schema=fields).add_column(0, "prompt_key", chunk["prompt_key"])
 
-    open_prompts, known_replies, last_id = prompts.select("prompt_key", "prompt").distinct(), None, 0
-    if tables_dir:
-        earlier = spark.read.schema(schemas.LLM_RESPONSES).parquet(f"{tables_dir}/llm_responses.parquet")
-        known_replies = (
-            earlier.where((F.col("model_name") == model.name) & F.col("error_message").isNull())
-            .where(F.col("output_text").isNotNull())
-            .groupBy(F.sha2("input_text", 256).alias("prompt_key"))
-            .agg(F.max_by("output_text", F.struct("processed_at", "response_id")).alias("output_text"))
-        )
-        open_prompts = open_prompts.join(known_replies, "prompt_key", "left").where(F.col("output_text").isNull())
-        last_id = earlier.agg(F.max("response_id")).first()[0] or 0
-
     # The calls take far longer than their bytes suggest, so the number of tasks is fixed rather than left to Spark.
     # Once the replies are a table, a lost executor repeats no finished call.
-    replies = open_prompts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "prompt_key").mapInArrow(
+    replies = unsent.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "prompt_key").mapInArrow(
         answer_partition, "prompt_key string, output_text string, error_message string, processing_time_ms int"
     )
-    replies.write.parquet(f"{output_dir}/new_replies.parquet")
-    replies = spark.read.parquet(f"{output_dir}/new_replies.parquet")
-    if known_replies is not None:
-        replies = replies.unionByName(known_replies, allowMissingColumns=True)
+    replies.write.parquet(f"{folder}/new_replies.parquet")
+    replies = (
+        spark.read.schema(replies.schema)
+        .parquet(f"{folder}/new_replies.parquet")
+        .withColumn("processed_at", F.lit(settings.run_time.isoformat()).cast("timestamp_ntz"))
+        .unionByName(known_replies, allowMissingColumns=True)
+    )
 
-    answered = skew_join(prompts, replies, "prompt_key")
-    responses = with_new_ids(answered, "response_id", ["record_id", "prompt_type"], after=last_id).select(
-        "response_id",
-        "uen",
-        F.lit(model.name).alias("model_name"),
-        "prompt_type",
-        F.col("prompt").alias("input_text"),
-        "output_text",
-        "error_message",
-        "processing_time_ms",
-        F.lit(settings.run_time.isoformat()).cast("timestamp_ntz").alias("processed_at"),
-        "record_id",
+    last_id = earlier.agg(F.max("response_id")).first()[0] or 0
+    new_calls = (
+        with_new_ids(skew_join(unlogged, replies, "prompt_key"), "response_id", ["record_id", "prompt_type"], last_id)
+        .withColumns({"model_name": F.lit(model.name), "input_text": F.col("prompt")})
+        .select(*earlier.columns)
     )
-    responses.write.parquet(f"{output_dir}/llm_responses.parquet")
-    return spark.read.parquet(f"{output_dir}/llm_responses.parquet")
+    new_calls.write.parquet(f"{folder}/new_calls.parquet")
+    new_calls = spark.read.schema(CALL_LOG).parquet(f"{folder}/new_calls.parquet")
+    still_valid = answered.join(prompts, ["record_id", "prompt_key"], "left_semi").select(*earlier.columns)
+    return new_calls.union(still_valid), earlier.union(new_calls)
 
 
 def _answer_batch(model: LanguageModel, prompts: list[str]) -> list[dict]:
@@ -302,10 +380,10 @@ def parse_contact_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def usable_replies(responses: DataFrame) -> DataFrame:
+def usable_replies(responses: DataFrame, key: str = "uen") -> DataFrame:
     """The replies of calls that worked and said something, with the trimmed text as ``content``."""
     return responses.where(F.col("error_message").isNull() & F.col("output_text").rlike(NON_SPACE)).select(
-        "response_id", "uen", "prompt_type", "processed_at", F.btrim("output_text", F.lit(WHITE_SPACE)).alias("content")
+        "response_id", key, "prompt_type", "processed_at", F.btrim("output_text", F.lit(WHITE_SPACE)).alias("content")
     )
 
 
@@ -374,21 +452,20 @@ def enrich_records(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def fill_gaps(records: DataFrame, responses: DataFrame) -> DataFrame:
-    """Fill the empty fields of records that have site text from the latest usable reply per uen and question.
+def fill_gaps(records: DataFrame, responses: DataFrame, key: str = "uen") -> DataFrame:
+    """Fill the empty fields of records that have site text from the latest usable reply per key and question.
 
-    Filled fields stay. Only the quality score is overwritten, by the model's own rating. The records' first column is
-    their id.
+    Filled fields stay. Only the quality score is overwritten, by the model's own rating.
     """
     prompt_type, recency = F.col("prompt_type"), F.struct("processed_at", "response_id")
     latest = (
-        usable_replies(responses.where(F.col("uen").isNotNull()))
-        .groupBy("uen")
+        usable_replies(responses.where(F.col(key).isNotNull()), key)
+        .groupBy(key)
         .agg(*[F.max_by("content", F.when(prompt_type == name, recency)).alias(name) for name in QUESTIONS])
     )
     industry, keywords, size, offerings, contact, quality = (F.col(name) for name in QUESTIONS)
     answers = latest.select(
-        F.col("uen").alias("asked_uen"),
+        F.col(key).alias("asked_about"),
         F.when(industry.isNotNull(), parse_industry(industry)).alias("new_industry"),
         F.when(size.isNotNull(), parse_size(size)).alias("new_size"),
         F.when(keywords.isNotNull(), parse_keywords(keywords)).alias("new_keywords"),
@@ -399,9 +476,8 @@ def fill_gaps(records: DataFrame, responses: DataFrame) -> DataFrame:
         F.when(quality.isNotNull(), parse_quality(quality)).alias("new_score"),
     )
 
-    asked_uen = F.when(F.col("website_content") != "", F.col("uen"))
-    asked = records.withColumn("asked_uen", asked_uen)
-    answered = skew_join(asked, answers, "asked_uen", "left")
+    asked = records.withColumn("asked_about", F.when(F.col("website_content") != "", F.col(key)))
+    answered = skew_join(asked, answers, "asked_about", "left")
 
     no_size = F.col("company_size").isNull() | (F.col("company_size") == UNKNOWN_SIZE)
     no_offerings = (F.size("products_offered") == 0) & (F.size("services_offered") == 0)

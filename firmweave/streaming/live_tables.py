@@ -5,26 +5,32 @@ the table that it maintains, unless ``every`` gives an interval such as ``"1 min
 again on the same ``output_dir``, it resumes from its checkpoint and reads only the files that are new.
 
 A batch appends just the rows that it changes, marked with its ``batch_id``, and a key's current row is the one of its
-latest batch. A batch that comes again after a stop appends the same rows again, which changes nothing.
+latest batch. A batch that comes again after a stop appends the same rows again, which changes nothing. No row is ever
+too late.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from firmweave.operators.skew import skew_join
 from firmweave.plans.cleaning import clean_name, clean_records, clean_uen
 from firmweave.plans.crawl import START_RATE, host_days, host_minutes, rate_after_day
 from firmweave.plans.extraction import parse_payloads
 from firmweave.plans.loading import UPDATED_COLUMNS, company_rows
 from firmweave.settings import DEFAULTS, Settings, default_output_dir
 from firmweave.sources import schemas
+from firmweave.sources.versions import table_path
 
 FILES_PER_BATCH = 1000
-# By default no late row may be lost, so there is no watermark and the state keeps growing. RocksDB holds it off the
-# heap. The jobs apply these settings unless the session has its own.
+BATCHES_PER_GENERATION = 32
+# The first listing of every company is remembered, and RocksDB holds that off the heap. The job applies these settings
+# unless the session has its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,8 +39,71 @@ STATE_SETTINGS = {
 }
 # The file source takes a folder or a glob, but no lone file. This glob matches a table either way.
 PARQUET_FILE_OR_FOLDER = "parque[t]"
-HOST_RATES_SCHEMA = """
-    host string, current_rate double, last_minute timestamp_ntz, requests bigint, throttled bigint, batch_id int"""
+
+SEEN_REQUESTS = "request_id bigint, requested_at timestamp_ntz, host string, error_type string"
+HOST_HEALTH = """
+    host string, minute_start timestamp_ntz, requests bigint, successes bigint, success_rate double, action string,
+    batch_id int, day date"""
+HOST_RATES = """
+    host string, current_rate double, last_minute timestamp_ntz, requests bigint, throttled bigint,
+    days array<struct<
+        day: date, scale: double, lowest: double, highest: double,
+        last_minute: timestamp_ntz, requests: bigint, throttled: bigint>>"""
+COMPANY_CHANGES = f"{schemas.COMPANIES}, first_record_id bigint, last_record_id bigint"
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table that is kept as the changes that batches append, all or nothing, and compacted now and then.
+
+    The changes lie in *generations*. The first batch of each carries the whole table over in merged form, so a reader
+    needs only the latest generation, and older ones can be removed. A batch counts once ``commits`` names it.
+
+    Attributes:
+        path: The folder of the generations.
+        commits: The table of the committed batch ids.
+        schema: The columns of a change, without its ``batch_id``.
+        merge: Reduces changes, repeated ones included, to one row per key without ``batch_id``.
+    """
+
+    path: str
+    commits: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def changes_up_to(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The changes that add up to the table as that batch left it; none before the first batch."""
+        schema = f"{self.schema}, batch_id int"
+        if batch_id < 0:
+            return spark.createDataFrame([], schema).limit(0)
+        generation = spark.read.schema(schema).parquet(f"{self.path}/generation={batch_id // BATCHES_PER_GENERATION}")
+        return generation.where(F.col("batch_id") <= batch_id)
+
+    def committed_changes(self, spark: SparkSession) -> DataFrame:
+        """The same up to the last committed batch. It can be read while the stream runs."""
+        return self.changes_up_to(spark, spark.read.parquet(self.commits).agg(F.max("batch_id")).first()[0])
+
+    def append(self, changed: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes and commit them."""
+        changed = changed.withColumn("batch_id", F.lit(batch_id))
+        if batch_id > 0 and batch_id % BATCHES_PER_GENERATION == 0:
+            everything = self.changes_up_to(changed.sparkSession, batch_id - 1).unionByName(changed)
+            changed = self.merge(everything).withColumn("batch_id", F.lit(batch_id))
+        changed.write.mode("append").parquet(f"{self.path}/generation={batch_id // BATCHES_PER_GENERATION}")
+        self.commit(changed.sparkSession, batch_id)
+
+    def commit(self, spark: SparkSession, batch_id: int) -> None:
+        """Note a batch as complete. Committing -1 creates the empty table."""
+        entry = spark.range(0, 1, numPartitions=1).select(F.lit(batch_id).alias("batch_id"))
+        entry.write.mode("append").parquet(self.commits)
+
+
+def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table that the appended changes of a stream add up to: each key's row from its latest batch."""
+    columns = changes.drop("batch_id").columns
+    values = F.struct(*[name for name in columns if name not in keys])
+    latest = changes.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*").select(*columns)
 
 
 # The crawl
@@ -46,37 +115,36 @@ def stream_host_health(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """The share of successes per host and minute, and whether to speed up or slow down.
 
-    A late request updates the minute in which it was made, within any ``horizon``.
+    Each batch counts the minutes that it touches anew, so a late request updates the minute in which it was made.
+    The table is partitioned by day.
     """
     output_dir = output_dir or default_output_dir(spark)
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
+    health_path = f"{output_dir}/host_health.parquet"
     requests = (
-        spark.readStream.schema(schemas.CRAWL_REQUESTS)
+        spark.readStream.schema(SEEN_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/crawl_requests.{PARQUET_FILE_OR_FOLDER}")
     )
 
-    def append_minutes(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("batch_id", F.lit(batch_id))
-        changed.write.mode("append").parquet(f"{output_dir}/host_health.parquet")
+    def update_minutes(batch: DataFrame, batch_id: int) -> None:
+        minute = F.col("requested_at") - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), "requested_at"))
+        minutes = host_minutes(_with_earlier_requests(batch, f"{output_dir}/health_requests.parquet", minute))
+        changed = minutes.withColumns({"batch_id": F.lit(batch_id), "day": F.col("minute_start").cast("date")})
+        changed.drop("throttled").write.mode("append").partitionBy("day").parquet(health_path)
 
-    minutes = host_minutes(requests, horizon).drop("throttled")
     # Appending no rows creates the table, so that it can be read before the first batch.
-    append_minutes(spark.createDataFrame([], minutes.schema).limit(0), batch_id=0)
+    spark.createDataFrame([], HOST_HEALTH).limit(0).write.mode("append").partitionBy("day").parquet(health_path)
     query = (
-        minutes.writeStream.outputMode("update")
-        .foreachBatch(append_minutes)
+        requests.writeStream.foreachBatch(update_minutes)
         .option("checkpointLocation", f"{output_dir}/checkpoints/host_health")
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
     )
     query.awaitTermination()
-    return current_rows(spark.read.parquet(f"{output_dir}/host_health.parquet"), ["host", "minute_start"])
+    return current_rows(spark.read.schema(HOST_HEALTH).parquet(health_path).drop("day"), ["host", "minute_start"])
 
 
 def stream_adaptive_rate(
@@ -85,69 +153,71 @@ def stream_adaptive_rate(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """The request rate that each host allows after all its answers so far.
 
-    A late request can change every rate after it. A batch therefore folds again the days that it touches, and then
-    the day summaries of those hosts, but never their whole history of minutes.
+    A late request can change every rate after it. So a host's row keeps a summary of each of its days; a batch folds
+    the days that it touches anew, and then the summaries of those hosts, but never their whole history of minutes.
     """
     output_dir = output_dir or default_output_dir(spark)
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
+    latest_per_host = partial(current_rows, keys=["host"])
+    rates = ChangeLog(
+        f"{output_dir}/host_rates.parquet", f"{output_dir}/committed_rates.parquet", HOST_RATES, latest_per_host
+    )
     requests = (
-        spark.readStream.schema(schemas.CRAWL_REQUESTS)
+        spark.readStream.schema(SEEN_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/crawl_requests.{PARQUET_FILE_OR_FOLDER}")
     )
 
-    def update_rates(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumns({"day": F.col("minute_start").cast("date"), "batch_id": F.lit(batch_id)})
-        changed.write.mode("append").parquet(f"{output_dir}/host_minutes.parquet")
-
-        # The filters on batch_id and day let the scan skip the files of older batches by their statistics.
-        minutes = spark.read.parquet(f"{output_dir}/host_minutes.parquet")
-        touched = minutes.where(F.col("batch_id") == batch_id).select("host", "day").distinct()
-        first_day = touched.agg(F.min("day")).first()[0]
-        minutes = minutes.where(F.col("day") >= F.lit(first_day)).join(touched, ["host", "day"], "left_semi")
-        folded = host_days(current_rows(minutes, ["host", "minute_start"])).drop("minutes")
-        folded.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{output_dir}/host_days.parquet")
-
-        days = spark.read.parquet(f"{output_dir}/host_days.parquet").join(touched, "host", "left_semi")
-        current_rate = F.aggregate(F.sort_array(F.collect_list("effect")), F.lit(START_RATE), rate_after_day)
-        rates = (
-            current_rows(days, ["host", "day"])
+    def update_rates(batch: DataFrame, batch_id: int) -> None:
+        touched = _with_earlier_requests(batch, f"{output_dir}/rate_requests.parquet", F.col("requested_at").cast("date"))
+        new_days = (
+            host_days(host_minutes(touched))
             .groupBy("host")
-            .agg(
-                current_rate.alias("current_rate"),
-                F.max("last_minute").alias("last_minute"),
-                F.sum("requests").alias("requests"),
-                F.sum("throttled").alias("throttled"),
+            .agg(F.collect_list(F.struct("effect.*", "last_minute", "requests", "throttled")).alias("new_days"))
+        )
+        earlier = rates.changes_up_to(batch.sparkSession, batch_id - 1).select("host", "days", "batch_id")
+        other_days = F.filter("days", lambda summary: ~F.array_contains("new_days.day", summary["day"]))
+        zero = F.lit(0).cast("bigint")
+        changed = (
+            latest_per_host(new_days.join(earlier, "host", "left").fillna(0, ["batch_id"]))
+            .withColumn("days", F.sort_array(F.concat("new_days", F.coalesce(other_days, F.array()))))
+            .select(
+                "host",
+                F.aggregate("days", F.lit(START_RATE), rate_after_day).alias("current_rate"),
+                F.array_max("days.last_minute").alias("last_minute"),
+                F.aggregate("days.requests", zero, lambda total, count: total + count).alias("requests"),
+                F.aggregate("days.throttled", zero, lambda total, count: total + count).alias("throttled"),
+                "days",
             )
         )
-        rates.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{output_dir}/host_rates.parquet")
+        rates.append(changed, batch_id)
 
-    # Appending no rows creates the table, so that it can be read before the first batch.
-    no_rates = spark.createDataFrame([], HOST_RATES_SCHEMA).limit(0)
-    no_rates.write.mode("append").parquet(f"{output_dir}/host_rates.parquet")
+    rates.commit(spark, -1)
     query = (
-        host_minutes(requests, horizon)
-        .writeStream.outputMode("update")
-        .foreachBatch(update_rates)
+        requests.writeStream.foreachBatch(update_rates)
         .option("checkpointLocation", f"{output_dir}/checkpoints/host_rates")
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
     )
     query.awaitTermination()
-    return current_rows(spark.read.parquet(f"{output_dir}/host_rates.parquet"), ["host"])
+    return latest_per_host(rates.committed_changes(spark).drop("days"))
 
 
-def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table that the appended changes of a stream add up to: each key's row from its latest batch."""
-    columns = changes.drop("batch_id").columns
-    values = F.struct(*[name for name in columns if name not in keys])
-    latest = changes.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("latest"))
-    return latest.select(*keys, "latest.*").select(*columns)
+def _with_earlier_requests(batch: DataFrame, seen_path: str, period: Column) -> DataFrame:
+    """Add a batch to the requests seen so far, and return all of those, repeats included, in its hosts' periods.
+
+    The copies of a request share its time. So in a table partitioned by day, a batch finds them by opening only the
+    days that it touches, and the stream needs neither state nor a watermark.
+    """
+    batch = batch.withColumns({"host": F.lower("host"), "day": F.col("requested_at").cast("date")})
+    batch.write.mode("append").partitionBy("day").parquet(seen_path)
+    days = [f"{seen_path}/day={row.day}" for row in batch.select("day").dropna().distinct().collect()]
+    seen = batch.sparkSession.read.schema(SEEN_REQUESTS).parquet(*days)
+
+    key = F.struct("host", period.alias("period")).alias("key")
+    return skew_join(seen.select("*", key), batch.select(key).distinct(), "key", "left_semi").drop("key")
 
 
 # The companies
@@ -205,7 +275,7 @@ def stream_first_seen_companies(
         .trigger(processingTime=every, availableNow=None if every else True)
         .start(f"{output_dir}/quarantined_payloads.parquet")
     )
-    _await_both(companies_query, quarantine_query)
+    _await_all(companies_query, quarantine_query)
     return current_rows(spark.read.parquet(f"{output_dir}/first_seen_companies.parquet"), ["uen"])
 
 
@@ -220,109 +290,92 @@ def stream_company_upsert(
 ) -> DataFrame:
     """The company table after cleaning and upserting the records batch by batch; rejected ones go to quarantine.
 
-    A company remembers the ids of the records that inserted and last updated it, so batches may come in any order, or
-    twice. A batch's changes count only once ``committed_batches`` names it, which makes it all or nothing.
+    One stream cleans each delivery, once, and deals it into files of prepared rows. A second one upserts those files,
+    half a delivery at a time, so a stop never loses all the work on a large one, whatever files it came in.
+
+    A change remembers the ids of the records that inserted and last updated its company. Changes therefore merge in
+    any order, or twice, and a batch reads neither the stored table nor, unless it compacts them, earlier changes.
     """
     output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
-    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
-    changes_path, commits_path = f"{output_dir}/company_changes.parquet", f"{output_dir}/committed_batches.parquet"
-
-    # A backlog is taken in at least two batches, so that a stop doesn't lose all the work on it. A batch is made of
-    # whole files, so a table that comes as one file is cut up first.
-    inbox = f"{data_dir}/company_records.parquet"
-    files = spark.read.schema(schemas.COMPANY_RECORDS).parquet(inbox).inputFiles()
-    if len(files) == 1 and files[0].endswith("/company_records.parquet"):
-        inbox, cores = f"{output_dir}/record_deliveries.parquet", spark.sparkContext.defaultParallelism
-        files_per_batch = min(files_per_batch, cores)
-        cutting_query = (
-            spark.readStream.schema(schemas.COMPANY_RECORDS)
-            .parquet(f"{data_dir}/company_records.{PARQUET_FILE_OR_FOLDER}")
-            .repartition(2 * cores, "record_id")
-            .writeStream.format("parquet")
-            .option("checkpointLocation", f"{output_dir}/checkpoints/record_deliveries")
-            .trigger(availableNow=True)
-            .start(inbox)
-        )
-        cutting_query.awaitTermination()
-    elif files and not every:
-        files_per_batch = min(files_per_batch, math.ceil(len(files) / 2))
-
+    changes, prepared_path = _company_changes(output_dir), f"{output_dir}/prepared_rows.parquet"
+    trigger = {"processingTime": every, "availableNow": None if every else True}
+    cores = spark.sparkContext.defaultParallelism
     records = (
         spark.readStream.schema(schemas.COMPANY_RECORDS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(inbox)
+        .parquet(f"{data_dir}/company_records.{PARQUET_FILE_OR_FOLDER}")
         .drop(*schemas.SITE_TEXTS)
     )
-    cleaned = clean_records(records.withColumn("delivered", F.struct("*")), settings, keep_nameless=True)
-    rows = company_rows(cleaned, settings.run_time, keep=["delivered"])
-
-    # A stored company has null for both record ids, and null sorts first. Appending no rows creates the two tables.
-    no_record = F.lit(None).cast("bigint")
-    initial = stored.withColumns({"first_record_id": no_record, "last_record_id": no_record})
-    no_changes = initial.withColumn("batch_id", F.lit(0)).limit(0)
-    no_changes.write.mode("append").parquet(changes_path)
-    no_changes.select("batch_id").write.mode("append").parquet(commits_path)
-    updated = [*UPDATED_COLUMNS, "last_record_id"]
-    kept = [name for name in initial.columns if name not in updated]
+
+    rejected = F.col("reason").isNotNull()
+    dealt = records.repartition(2 * cores, "record_id").withColumn("delivered", F.struct("*"))
+    rows = company_rows(clean_records(dealt, settings, keep_nameless=True), settings.run_time, keep=["delivered"])
+    rows = rows.withColumn("delivered", F.when(rejected, F.col("delivered")))
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            accepted = batch.where(F.col("reason").isNull())
-            # Counting fills the cache, so Spark knows the batch's size and needn't shuffle the table for it.
-            if accepted.count() > 0:
-                earlier = initial.unionByName(spark.read.parquet(changes_path).drop("batch_id"))
-                changed = (
-                    earlier.join(accepted.select("uen").distinct(), "uen", "left_semi")
-                    .union(accepted.select(*stored.columns, "record_id", "record_id"))
-                    .groupBy("uen")
-                    .agg(
-                        F.min_by(F.struct(*kept), F.struct("first_record_id")).alias("first"),
-                        F.max_by(F.struct(*updated), F.struct("last_record_id")).alias("last"),
-                    )
-                    .select("first.*", "last.*")
-                    .select(*initial.columns, F.lit(batch_id).alias("batch_id"))
-                )
-                changed.write.mode("append").parquet(changes_path)
-            commit = spark.range(0, 1, numPartitions=1).select(F.lit(batch_id).alias("batch_id"))
-            commit.write.mode("append").parquet(commits_path)
-        finally:
-            batch.unpersist()
+        record_ids = {"first_record_id": F.col("record_id"), "last_record_id": F.col("record_id")}
+        changes.append(changes.merge(batch.withColumns(record_ids)), batch_id)
+
+    changes.commit(spark, -1)
+    preparing_query = (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", f"{output_dir}/checkpoints/prepared_rows")
+        .trigger(**trigger)
+        .start(prepared_path)
+    )
+    if not every:
+        preparing_query.awaitTermination()
 
+    prepared = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", cores).parquet(prepared_path)
     upsert_query = (
-        rows.select("record_id", *stored.columns, "reason")
+        prepared.where(~rejected)
         .writeStream.foreachBatch(upsert_batch)
         .option("checkpointLocation", f"{output_dir}/checkpoints/company_changes")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .trigger(**trigger)
         .start()
     )
     quarantine_query = (
-        rows.where(F.col("reason").isNotNull())
+        prepared.where(rejected)
         .select("delivered.*", "reason")
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{output_dir}/checkpoints/quarantined_records")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .trigger(**trigger)
         .start(f"{output_dir}/quarantined_records.parquet")
     )
-    _await_both(upsert_query, quarantine_query)
+    _await_all(preparing_query, upsert_query, quarantine_query)
     return live_companies(spark, tables_dir, output_dir)
 
 
 def live_companies(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """The company table as the upsert stream has left it so far. It can be read while the stream runs."""
-    # The commits are read before the changes are listed, so that no committed batch is seen in part.
-    last_batch = spark.read.parquet(f"{output_dir}/committed_batches.parquet").agg(F.max("batch_id")).first()[0]
-    changes = spark.read.parquet(f"{output_dir}/company_changes.parquet").where(F.col("batch_id") <= F.lit(last_batch))
-    stored = spark.read.schema(schemas.COMPANIES).parquet(f"{tables_dir}/companies.parquet")
-    versions = stored.withColumn("batch_id", F.lit(-1)).unionByName(changes.drop("first_record_id", "last_record_id"))
-    return current_rows(versions, ["uen"])
+    stored = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, tables_dir, "companies"))
+    changes = _company_changes(output_dir)
+    everything = stored.unionByName(changes.committed_changes(spark), allowMissingColumns=True)
+    return changes.merge(everything).select(*stored.columns)
+
+
+def _company_changes(output_dir: str) -> ChangeLog:
+    """The upsert stream's changes. A company takes the updated columns from its last record, the rest from its first.
+
+    A stored company has null for both record ids, and inside a struct null sorts first.
+    """
+    updated = [*UPDATED_COLUMNS, "last_record_id"]
+    kept = [name for name in StructType.fromDDL(COMPANY_CHANGES).names if name not in updated]
+
+    def merge(changes: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct(*kept), F.struct("first_record_id")).alias("first")
+        last = F.max_by(F.struct(*updated), F.struct("last_record_id")).alias("last")
+        return changes.groupBy("uen").agg(first, last).select("first.*", "last.*")
+
+    paths = f"{output_dir}/company_changes.parquet", f"{output_dir}/committed_batches.parquet"
+    return ChangeLog(*paths, COMPANY_CHANGES, merge)
 
 
-def _await_both(first: StreamingQuery, second: StreamingQuery) -> None:
-    """Wait for two queries to end. If one fails, or the wait is interrupted, the other is stopped."""
+def _await_all(*queries: StreamingQuery) -> None:
+    """Wait for the queries to end. If one fails, or the wait is interrupted, the others are stopped."""
     try:
-        while not all([first.awaitTermination(1), second.awaitTermination(1)]):
+        while not all([query.awaitTermination(1) for query in queries]):
             continue
     finally:
-        first.stop()
-        second.stop()
+        for query in queries:
+            query.stop()

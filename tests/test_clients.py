@@ -16,6 +16,7 @@ from firmweave.plans import crawl, enrichment
 from firmweave.plans.cleaning import clean_company_records
 from firmweave.plans.crawl import Crawler, HttpClient
 from firmweave.plans.enrichment import CompletionEndpoint, fill_gaps
+from firmweave.sources.versions import table_path
 from tests.support import write_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,7 +83,30 @@ def test_a_second_run_asks_only_what_has_no_reply_yet(spark, tmp_path):
     second = enrichment.llm_batch_inference(spark, second_input, model, tables_dir=tmp_path / "earlier").collect()
     assert [row.output_text for row in second] == ["Retail"] * 12
     assert len((tmp_path / "notes").read_text()) == 12
-    assert min(row.response_id for row in second) > max(row.response_id for row in first)
+    assert sorted(second)[:6] == sorted(first) and len({row.response_id for row in second}) == 12
+
+
+def test_entities_are_enriched_with_or_without_a_number_and_a_rerun_asks_only_what_failed(spark, tmp_path):
+    known = {"keywords": "hats", "company_size": "5", "products_offered": "caps", "contact_email": "a@b.example"}
+    known |= {"contact_phone": "61234567"}
+    records = [
+        {"record_id": 1, "company_name": "Hat Shop", **known},
+        {"record_id": 2, "company_name": "Hat Shop Ltd", "website_content": "Hats"},
+        {"record_id": 3, "company_name": "Apothecary", "website_content": "poison", "uen": "2019000001A", **known},
+        {"record_id": 4, "company_name": "Silent Works"},
+    ]
+    tables, model = write_tables(tmp_path / "input", company_records=records), TouchyModel(tmp_path / "notes")
+    asked = ["industry_classification", "data_quality_assessment"]
+    for logged_calls in (4, 5):
+        result = enrichment.enrich_entities_with_model(spark, tables, model, tmp_path)
+        assert sorted(result["entity_id", "record_count", "asked", "replies", "industry"].collect()) == [
+            (1, 2, asked, ["Retail", "Retail"], "Retail"),
+            (3, 1, asked, [None, "Retail"], None),
+            (4, 1, [], [], None),
+        ]
+        calls = spark.read.parquet(table_path(spark, tmp_path, "entity_calls")).collect()
+        assert len(calls) == logged_calls and len((tmp_path / "notes").read_text()) == 3
+    assert [call.entity_id for call in calls if "[industry] Retail" in call.input_text] == [1]
 
 
 def test_only_sites_that_are_due_are_fetched_again(spark, tmp_path):
@@ -102,10 +126,71 @@ def test_only_sites_that_are_due_are_fetched_again(spark, tmp_path):
             for n, (name, (status, visited_at)) in enumerate(earlier.items())
         ],
     )
-    visits = crawl.fetch_company_sites(spark, tables, Crawler(PatchyWeb()), tables_dir=tables).collect()
+    visits = crawl.fetch_company_sites(spark, tables, Crawler(PatchyWeb()), tmp_path / "second", tables).collect()
     assert {visit.url for visit in visits} == {"https://old.example", "https://bad.example", "https://new.example"}
     assert min(visit.visit_id for visit in visits) > 10**6 + 2
 
+    third = crawl.fetch_company_sites(spark, tables, Crawler(PatchyWeb()), tmp_path / "third", tmp_path / "second")
+    assert third.isEmpty() and spark.read.parquet(f"{tmp_path}/third/site_visits.parquet").count() == 6
+
+
+class GuardedWeb:
+    """Closes /private, asks for pauses of seven seconds, and notes every request."""
+
+    def __init__(self, notes):
+        self.notes = notes
+
+    def get(self, url):
+        with open(self.notes, "a") as notes:
+            notes.write(f"{url}\n")
+        if "down" in url:
+            raise TimeoutError("no answer")
+        if "endless" in url:
+            raise crawl.AnswerTooLong(200, 3)
+        return 200, "User-agent: *\nDisallow: /private\nCrawl-delay: 7" if "robots" in url else "Mail a@shop.example"
+
+
+def test_a_closed_page_is_never_requested_and_the_pause_is_kept(spark, tmp_path):
+    websites = ["shop.example", "shop.example/endless", "shop.example/private/x", "down.example"]
+    records = [{"record_id": n, "company_name": "Shop", "website": site} for n, site in enumerate(websites)]
+    tables = write_tables(tmp_path / "input", company_records=records)
+    crawler = Crawler(GuardedWeb(tmp_path / "notes"), crawl.SkippingClock(0))
+    result = crawl.crawl_permitted_sites(spark, tables, tmp_path, crawler=crawler).orderBy("website")
+    assert result["outcome", "disallow_rule", "status_code", "delay_seconds", "contact_email"].collect() == [
+        ("robots_unknown", None, None, 1, None),
+        ("fetched", None, 200, 7, "a@shop.example"),
+        ("failed", None, 200, 7, None),
+        ("disallowed", "/private", None, 7, None),
+    ]
+    requested = (tmp_path / "notes").read_text().split()
+    assert sorted(requested[:2]) == ["https://down.example/robots.txt", "https://shop.example/robots.txt"]
+    assert sorted(requested[2:]) == ["https://shop.example", "https://shop.example/endless"]
+
+    crawl.crawl_permitted_sites(spark, tables, tmp_path, crawler=crawler)
+    visits = sorted(spark.read.parquet(table_path(spark, tmp_path, "site_visits")).collect())
+    assert sorted(visit.visited_at.second for visit in visits) == [7, 7, 14, 14]
+    assert spark.read.parquet(table_path(spark, tmp_path, "skipped_sites")).count() == 4
+
+
+def test_a_dry_run_replays_the_latest_recorded_answers(spark, tmp_path):
+    fields = ("url", "status_code", "html", "robots_status_code", "robots_txt")
+    recorded = [
+        ("https://a.example", 200, "old", 200, "User-agent: *\nDisallow: /"),
+        ("http://A.example/x", None, None, 404, "User-agent: *\nDisallow: /"),
+        ("https://a.example", 503, "busy", None, None),
+        ("https://b.example", 200, "<p>", 200, "User-agent: bot\nDisallow: /\nCrawl-delay: 9"),
+    ]
+    visits = [{"visit_id": n, "visited_at": datetime(2025, 6, 1), **dict(zip(fields, v))} for n, v in enumerate(recorded)]
+    websites = ["a.example", "b.example", "b.example/new", "c.example"]
+    records = [{"record_id": n, "company_name": "Shop", "website": site} for n, site in enumerate(websites)]
+    result = crawl.crawl_permitted_sites(spark, write_tables(tmp_path, company_records=records, site_visits=visits))
+    assert result.orderBy("website")["outcome", "status_code", "delay_seconds"].collect() == [
+        ("failed", 503, 1),
+        ("fetched", 200, 1),
+        ("failed", None, 1),
+        ("robots_unknown", None, 1),
+    ]
+
 
 def test_fetching_keeps_the_limits_and_records_failures(spark, tmp_path):
     websites = [f"busy.example/{n}" for n in range(12)] + ["busy.example/0", None]
@@ -150,5 +235,7 @@ def test_http_client_returns_error_pages(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert HttpClient().get("https://site.example") == (503, "später")
-    with pytest.raises(ValueError, match="longer than 3 bytes"):
+    assert HttpClient(max_bytes=None).get("https://site.example") == (503, "später")
+    with pytest.raises(crawl.AnswerTooLong, match="longer than 3 bytes") as refusal:
         HttpClient(max_bytes=3).get("https://site.example")
+    assert refusal.value.status_code == 503

@@ -32,7 +32,8 @@ def stop_after_writing(patch: pytest.MonkeyPatch, table: str) -> None:
 
     def write_and_stop(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
-        if path.endswith(f"/{table}.parquet") and any(pq.read_metadata(f).num_rows for f in Path(path).glob("part-*")):
+        files = Path(path).rglob("part-*") if f"/{table}.parquet" in path else []
+        if any(batch_id >= 0 for file in files for batch_id in pq.read_table(file)["batch_id"].to_pylist()):
             raise OSError("stopped")
 
     patch.setattr(DataFrameWriter, "parquet", write_and_stop)
@@ -41,6 +42,8 @@ def stop_after_writing(patch: pytest.MonkeyPatch, table: str) -> None:
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_input_with_a_stop_and_a_late_delivery(spark, odd_tables, tmp_path, monkeypatch, job):
     table, last_written, sql = STREAMS[job]
+    parts = 10 if table == "crawl_requests" else 3
+    monkeypatch.setattr(live_tables, "BATCHES_PER_GENERATION", 4)
     rows = pq.read_table(f"{odd_tables}/{table}.parquet")
     order = random.Random(4).sample(range(rows.num_rows), rows.num_rows)
     inbox = tmp_path / f"input/{table}.parquet"
@@ -48,7 +51,7 @@ def test_shuffled_input_with_a_stop_and_a_late_delivery(spark, odd_tables, tmp_p
     (inbox.parent / "companies.parquet").write_bytes(Path(odd_tables, "companies.parquet").read_bytes())
 
     def deliver(part: int) -> None:
-        pq.write_table(rows.take(order[part::3]), inbox / f"{part}.parquet")
+        pq.write_table(rows.take(order[part::parts]), inbox / f"{part}.parquet")
 
     deliver(0)
     deliver(1)
@@ -56,7 +59,8 @@ def test_shuffled_input_with_a_stop_and_a_late_delivery(spark, odd_tables, tmp_p
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         stop_after_writing(patch, last_written)
         job(spark, str(inbox.parent), tmp_path, files_per_batch=1)
-    deliver(2)
+    for part in range(2, parts):
+        deliver(part)
     assert_same_rows(job(spark, str(inbox.parent), tmp_path, files_per_batch=1), sql_result(odd_tables, sql))
 
     if job is live_tables.stream_company_upsert:
@@ -85,14 +89,21 @@ def test_a_batch_of_companies_is_not_seen_before_it_is_committed(spark, small_ta
 
     resumed = live_tables.stream_company_upsert(spark, small_tables, tmp_path)
     assert_same_rows(resumed, sql_result(small_tables, loading_sql.UPSERTED_COMPANIES))
-    assert spark.read.parquet(f"{tmp_path}/committed_batches.parquet").distinct().count() > 1
+    assert spark.read.parquet(f"{tmp_path}/committed_batches.parquet").groupBy().max().first()[0] > 0
 
 
-def test_a_running_stream_with_a_horizon_forgets_what_lies_beyond_it(spark, tmp_path):
+def test_a_folder_with_one_file_is_upserted_in_several_batches(spark, small_tables, tmp_path):
+    spark.read.parquet(f"{small_tables}/company_records.parquet").write.parquet(f"{tmp_path}/company_records.parquet")
+    live_tables.stream_company_upsert(spark, tmp_path, tmp_path / "output", tables_dir=small_tables)
+    changes = spark.read.parquet(f"{tmp_path}/output/company_changes.parquet")
+    assert changes.select("batch_id").distinct().count() == 2
+
+
+def test_a_running_stream_keeps_no_state_and_opens_only_the_days_that_it_touches(spark, tmp_path):
     inbox = tmp_path / "crawl_requests.parquet"
     inbox.mkdir()
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(live_tables.stream_host_health, spark, tmp_path, every="100 milliseconds", horizon="2 days")
+        job = pool.submit(live_tables.stream_host_health, spark, tmp_path, tmp_path, every="100 milliseconds")
         while not (spark.streams.active or job.done()):
             time.sleep(0.05)
         (query,) = spark.streams.active
@@ -104,7 +115,10 @@ def test_a_running_stream_with_a_horizon_forgets_what_lies_beyond_it(spark, tmp_
                 ]
                 frame(spark, "crawl_requests", rows).coalesce(1).write.mode("append").parquet(str(inbox))
                 query.processAllAvailable()
-            assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 3]
+                if number == 1:
+                    # Deliberately corrupted: the last batch would fail if it opened this day.
+                    (tmp_path / "health_requests.parquet/day=2025-06-09/part-x.parquet").write_text("not Parquet")
+            assert query.lastProgress.stateOperators == []
         finally:
             query.stop()
-    assert {row.minute_start.day: row.requests for row in job.result().collect()} == {1: 1, 8: 1, 9: 2}
+    assert {row.minute_start.day: row.requests for row in job.result().collect()} == {1: 2, 8: 1, 9: 2}
