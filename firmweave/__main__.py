@@ -22,9 +22,11 @@ from firmweave.plans import (
     logs,
     market,
     matching,
+    profiles,
     quality,
     similar_names,
     sites,
+    store,
 )
 from firmweave.settings import DEFAULTS, Settings
 from firmweave.streaming import live_tables
@@ -39,8 +41,10 @@ JOB_MODULES = (
     learning,
     loading,
     direct_loads,
+    store,
     quality,
     analytics,
+    profiles,
     sites,
     market,
     crawl,
@@ -130,22 +134,31 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     sql.add_argument("sql", help="a query, with :name for each parameter")
     sql.add_argument("--param", dest="parameters", nargs=2, action="append", metavar=("NAME", "VALUE"))
 
-    fetch = command("fetch", crawl.fetch_company_sites, "fetch the companies' websites")
-    fetch.add_argument("--user-agent", default="firmweave", help="how the crawler introduces itself")
+    maintain = command("maintain", store.maintain_company_store, "run jobs in turn on the store in the output folder")
+    maintain.add_argument("--jobs", nargs="+", required=True, help="the jobs' names, in order")
+
+    permitted = command("crawl", crawl.crawl_permitted_sites, "crawl the websites that their robots files permit")
+    fetch = command("fetch", crawl.fetch_company_sites, "fetch the websites and only record their robots files")
+    for options in (permitted, fetch):
+        options.add_argument("--user-agent", default="firmweave", help="how the crawler introduces itself")
+        options.add_argument(
+            "--max-bytes", type=int, default=crawl.HttpClient.max_bytes, help="the longest answer to read; 0 for any"
+        )
 
     ask = command("ask", enrichment.llm_batch_inference, "put the records' open questions to a language model")
-    ask.add_argument("--model-url", required=True, help="the server's /v1/completions address")
-    ask.add_argument("--model-name", required=True, help="the model to ask")
+    enrich = command("enrich", enrichment.enrich_entities_with_model, "merge the records and let a model fill the gaps")
+    for options in (ask, enrich):
+        options.add_argument("--model-url", required=True, help="the server's /v1/completions address")
+        options.add_argument("--model-name", required=True, help="the model to ask")
 
     other = command("run", None, "run any other job by its name")
     other.add_argument("name", choices=sorted(jobs()), metavar="JOB", help="one of: %(choices)s")
     other.add_argument("--log-folder", help="for ingest_json_logs, a folder of log files to read instead of the table")
     other.add_argument("--every", help="for the streams, keep running at this interval, such as '1 minute'")
-    other.add_argument("--horizon", help="for the crawl streams, how late a request can be, such as '3 days'")
 
     arguments = parser.parse_args(argv)
     if "user_agent" in arguments:
-        arguments.crawler = crawl.Crawler(crawl.HttpClient(arguments.user_agent))
+        arguments.crawler = crawl.Crawler(crawl.HttpClient(arguments.user_agent, max_bytes=arguments.max_bytes or None))
     if "model_url" in arguments:
         arguments.model = enrichment.CompletionEndpoint(arguments.model_url, arguments.model_name)
     return arguments
