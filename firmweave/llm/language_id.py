@@ -26,6 +26,8 @@ EMBEDDING_SIZE = 8
 READ_BYTES = WINDOW_BYTES + max(FILTER_WIDTHS) - 1
 # Fills the last window of a text. No byte of UTF-8 has this value.
 PADDING = 0xFF
+# The fewest windows of the sample that a language must be able to get.
+MIN_QUOTA = 16
 BATCH_WINDOWS = 64
 BATCH_BYTES = 4 << 20
 
@@ -111,10 +113,11 @@ def train_network(documents: DataFrame, max_windows: int = 40_000, steps: int =
         .select(F.col("lang").cast("string"), F.col("text").cast("binary"))
         .withColumn("n_windows", F.ceil(F.length("text") / WINDOW_BYTES))
     )
-    totals = dict(labelled.groupBy("lang").sum("n_windows").take(max_windows + 1))
+    distinct_texts = labelled.select("lang", F.xxhash64("text"), "n_windows").distinct()
+    totals = dict(distinct_texts.groupBy("lang").sum("n_windows").take(max_windows))
     if not totals:
         return None
-    if len(totals) > max_windows:
+    if len(totals) * MIN_QUOTA > max_windows:
         raise ValueError(f"A sample of {max_windows} windows can't hold all the values of lang.")
 
     # Each window draws a number from its text's hash and its place. A language keeps those with the lowest draws.

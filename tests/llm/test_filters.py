@@ -126,6 +126,11 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     assert all((row.score == 0) == (row.lang_pred == "und") for row in found)
 
 
+def test_a_language_is_learned_even_if_all_its_many_rows_are_copies(spark):
+    copies = spark.range(20_000).select(F.lit("one short text").alias("text"), F.lit("en").alias("lang"))
+    assert language_id.train_network(copies, max_windows=16, steps=1).languages == ["en"]
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     network = language_id.train_network(documents(spark, [], lang="en"))
     assert language_id.with_language(documents(spark, [(1, "abc")]), network).collect() == [(1, "abc", "und", 0.0)]
