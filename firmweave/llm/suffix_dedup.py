@@ -33,7 +33,8 @@ from firmweave.llm.staging import checkpoint_and_free_shuffles
 SCAN_WINDOWS = 1 << 17
 BATCH_BYTES = 4 << 20
 
-SUFFIXES = "suffix binary, before binary, doc_id bigint, text_crc bigint, position int, echoes int"
+# ``opening`` is the start of the suffix as a number. It sorts the same way, and is much cheaper to compare.
+SUFFIXES = "opening int, suffix binary, before binary, doc_id bigint, text_crc bigint, position int, echoes int"
 FINDINGS = "doc_id bigint, text_crc bigint, start int, end int, open_window binary"
 CUT_DOCUMENTS = "doc_id bigint, n_bytes bigint, span_starts array<int>, span_ends array<int>, kept binary"
 
@@ -80,7 +81,7 @@ def remove_repeated_bytes(
     parts = [
         checkpoint_and_free_shuffles(
             searched.mapInArrow(partial(_anchored_suffixes, min_bytes=min_bytes, part=part, parts=passes), SUFFIXES)
-            .repartitionByRange(buckets, "suffix", "doc_id", "position")
+            .repartitionByRange(buckets, "opening", "suffix", "doc_id", "position")
             .mapInArrow(partial(_search_bucket, min_bytes=min_bytes), FINDINGS)
         )
         for part in range(passes)
@@ -140,8 +141,10 @@ def _anchored_suffixes(
             is_echo = same.to_numpy(zero_copy_only=False) & (first[1:] == last[:-1] + 1)
             heads = np.flatnonzero(np.append(True, ~is_echo))
             echoes = last[np.append(heads[1:], len(last)) - 1] - last[heads]
+            openings = np.ndarray(len(data) - 3, ">u4", data, strides=(1,))[anchor[heads]] >> 1
             yield pa.record_batch(
                 {
+                    "opening": openings.astype(np.int32),
                     "suffix": suffix.take(heads),
                     "before": before.take(heads),
                     "doc_id": batch["doc_id"].take(row[heads]),
