@@ -6,7 +6,6 @@ Spark draws from the labelled documents, equally many per language. Tasks then c
 them in batches, and average a text's windows by their lengths. Predicting shuffles nothing.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -32,7 +32,7 @@ def length_bucket_packing(spark: SparkSession, data_dir: str, tokenizer_path: st
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Per input row, ``doc_id`` and ``n_tokens``, which includes one token to end the document. Null texts are empty."""
+    """Per input row, ``doc_id`` and ``n_tokens``, with one token to end the document. Null texts are empty."""
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         partial(_measure_texts, definition=read_tokenizer(tokenizer_path)), "doc_id bigint, n_tokens bigint"
     )

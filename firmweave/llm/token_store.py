@@ -174,7 +174,9 @@ def _count_ids(batches: Iterator[pa.RecordBatch], id_type: str, size: int) -> It
     yield pa.record_batch({"token_id": used, "count": counts[used]})
 
 
-def _encode_blocks(batches: Iterator[pa.RecordBatch], id_type: str, frequencies: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _encode_blocks(
+    batches: Iterator[pa.RecordBatch], id_type: str, frequencies: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     coder = BlockCoder(frequencies)
     for batch in batches:
         for row, ids in enumerate(batch["ids"]):

@@ -108,7 +108,8 @@ def test_the_report_flags_the_sample_documents_that_quote_an_item(spark, medium_
         return "".join(filter(str.isalnum, text.casefold()))
 
     items = [letters(row.text) for row in spark.read.parquet(f"{medium_tables}/benchmark.parquet").collect()]
-    texts = {row.doc_id: letters(row.text) for row in spark.read.parquet(f"{medium_tables}/documents.parquet").collect()}
+    rows = spark.read.parquet(f"{medium_tables}/documents.parquet").collect()
+    texts = {row.doc_id: letters(row.text) for row in rows}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     report = decontamination.benchmark_decontamination(spark, medium_tables).collect()
     assert len(report) == len(texts) and quoting

@@ -60,7 +60,8 @@ def bytes_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
 @pytest.mark.parametrize("min_bytes, passes, bucket_bytes", [(100, 2, 6 << 20), (19, 1, 6_000)])
 def test_repeated_bytes_are_those_that_brute_force_finds(spark, min_bytes, passes, bucket_bytes):
     rows = awkward_rows()
-    found = suffix_dedup.remove_repeated_bytes(documents(spark, rows, **CLASHING_COLUMNS), min_bytes, passes, bucket_bytes)
+    frame = documents(spark, rows, **CLASHING_COLUMNS)
+    found = suffix_dedup.remove_repeated_bytes(frame, min_bytes, passes, bucket_bytes)
     assert in_any_order(found.collect()) == in_any_order(bytes_by_brute_force(rows, min_bytes))
 
 
