@@ -29,7 +29,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines from the texts and recount ``n_chars``. A row that this leaves without words goes."""
+    """Cut repeated chunks of lines from the texts and recount ``n_chars``. Rows left without words go."""
     cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("document")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select(
