@@ -73,7 +73,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the chosen job with those options that it takes, and export its result if asked to."""
     job = arguments.job or jobs()[arguments.name]
-    offered = vars(arguments) | {"settings": Settings(arguments.run_time, arguments.min_name_score)}
+    settings = Settings(arguments.run_time, arguments.min_name_score, approximate_names=arguments.approximate_names)
+    offered = vars(arguments) | {"settings": settings}
     taken = inspect.signature(job).parameters
     if arguments.tables_dir and "tables_dir" not in taken:
         raise ValueError(f"{job.__name__} reads all its tables from --data-dir and takes no --tables-dir")
@@ -107,6 +108,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     shared.add_argument("--tables-dir", help="folder of the stored tables, usually the last load's output folder")
     shared.add_argument("--run-time", type=datetime.fromisoformat, default=DEFAULTS.run_time, help="the run's ISO time")
     shared.add_argument("--min-name-score", type=int, default=DEFAULTS.min_name_score, help="least name similarity")
+    shared.add_argument("--approximate-names", action="store_true", help="match records by the cheap name search")
     shared.add_argument("--export", nargs="+", choices=("csv", "json"), default=(), help="also write the result out")
     parser = argparse.ArgumentParser(prog="firmweave", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

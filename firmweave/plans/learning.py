@@ -253,7 +253,8 @@ def learned_keyword_extraction(
 
     weights.write.parquet(f"{output_dir}/keyword_weights.parquet")
     quality.write.json(f"{output_dir}/reports/keyword_model_quality")
-    picked.where(F.col("mentioned").isNull()).drop("mentioned").write.parquet(f"{output_dir}/extracted_keywords.parquet")
+    keywords = picked.where(F.col("mentioned").isNull()).drop("mentioned")
+    keywords.write.parquet(f"{output_dir}/extracted_keywords.parquet")
     return spark.read.parquet(f"{output_dir}/extracted_keywords.parquet")
 
 

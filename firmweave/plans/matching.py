@@ -86,7 +86,9 @@ def name_matches(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         F.min("record_id").alias("rank"),
         (F.min_by("wanted", "record_id") | (F.length("name") >= LONG_NAME)).alias("wanted"),
     )
-    closest = closest_earlier_names(names, settings.min_name_score, settings.name_digits_must_match)
+    closest = closest_earlier_names(
+        names, settings.min_name_score, settings.name_digits_must_match, settings.approximate_names
+    )
     per_name = names.drop("wanted").join(closest, "name", "left")
 
     repeats_name = (F.col("record_id") > F.col("rank")) & ~F.col("score").eqNullSafe(100)

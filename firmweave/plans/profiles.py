@@ -61,7 +61,9 @@ def publish_company_profiles(
         .join(figures, "uen", "left")
         .join(addresses, "uen", "left")
         .fillna(0, ["location_count"])
-        .select("uen", *MASTER_FIELDS, *LINK_FIELDS, "latest_revenue.*", "latest_funding.*", "address.*", "location_count")
+        .select(
+            "uen", *MASTER_FIELDS, *LINK_FIELDS, "latest_revenue.*", "latest_funding.*", "address.*", "location_count"
+        )
     )
     path = f"{output_dir}/versions/{uuid4().hex}/company_profiles.parquet"
     profiles.write.parquet(path)
@@ -92,7 +94,8 @@ def company_version_history(
     # The stored row has a day of its own, before all others, whatever its time.
     rows = (
         company_rows(clean_records(raw, settings), settings.run_time, keep=["fetched_at"])
-        .select("uen", *WATCHED_FIELDS, "record_id", "source_of_data", F.col("fetched_at").alias("valid_from"), "reason")
+        .withColumnRenamed("fetched_at", "valid_from")
+        .select("uen", *WATCHED_FIELDS, "record_id", "source_of_data", "valid_from", "reason")
         .checkpoint()
         .where(F.col("reason").isNull())
         .withColumn("day", F.unix_date(F.col("valid_from").cast("date")))
@@ -107,7 +110,9 @@ def company_version_history(
         return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     # The values that hold as each day begins, and then those that hold just before each row.
-    closings = [F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in WATCHED_FIELDS]
+    closings = [
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in WATCHED_FIELDS
+    ]
     openings = (
         events.groupBy("day", "uen")
         .agg(*closings)

@@ -146,16 +146,16 @@ def _scored_pairs(signatures: DataFrame, name_count: int, min_score: int, tile_r
 
 
 def closest_earlier_names(
-    names: DataFrame, min_score: int, same_digits: bool = False, tile_rows: int = TILE_ROWS
+    names: DataFrame, min_score: int, same_digits: bool = False, approximate: bool = False, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """For each distinct name that is ``wanted``, the ``score`` and ``partner_rank`` of its best partner, if any.
 
     The partners are all the names with a lower ``rank``, and ties go to the lowest rank. Tasks pass on only a name's
     best partner, so many names that are all alike never turn into all their pairs. With ``same_digits``, only names
-    that hold the same numbers are compared.
+    that hold the same numbers are compared, and with ``approximate`` only those that agree near their start.
     """
     names, name_count = _comparable(names)
-    signatures = _on_both_sides(_signatures(names, min_score, same_digits))
+    signatures = _on_both_sides(_signatures(names, min_score, same_digits, APPROXIMATE if approximate else None))
     signatures = signatures.withColumn("seeks", F.col("seeks") & F.col("wanted"))
     return _meet(signatures, name_count, Search(min_score, lower_ranks_only=True, best_only=True), tile_rows)
 

@@ -67,7 +67,8 @@ def maintain_company_store(
         given, start_dir = [*schemas.STORED_TABLES, "llm_responses"], f"{store_dir}/steps/{uuid4().hex}"
         check_tables(spark, data_dir, given)
         initial = {table: path for table, path in table_paths(spark, data_dir).items() if table in given}
-        for table, schema in (("company_field_sources", schemas.FIELD_SOURCES), ("company_analytics", schemas.ANALYTICS)):
+        empty = {"company_field_sources": schemas.FIELD_SOURCES, "company_analytics": schemas.ANALYTICS}
+        for table, schema in empty.items():
             initial[table] = f"{start_dir}/{table}.parquet"
             spark.createDataFrame([], schema).limit(0).write.parquet(initial[table])
         publish_tables(spark, store_dir, "initial", initial, started_from=store_dir)

@@ -32,6 +32,7 @@ class Settings:
         uen_digits: The fewest and the most digits between the year and the letter of a registration number.
         strip_thousands: Read "1,200" as 1200 in head counts and sizes, instead of ending the number at the comma.
         social_hosts: The hosts that profile links may point to.
+        approximate_names: Match records by the cheap name search, which misses about one similar pair in a hundred.
     """
 
     run_time: datetime = datetime(2025, 7, 1)
@@ -41,6 +42,7 @@ class Settings:
     uen_digits: tuple[int, int] = (6, 6)
     strip_thousands: bool = False
     social_hosts: SocialHosts = SocialHosts()
+    approximate_names: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_name_score <= 100:

@@ -171,7 +171,8 @@ def stream_adaptive_rate(
     )
 
     def update_rates(batch: DataFrame, batch_id: int) -> None:
-        touched = _with_earlier_requests(batch, f"{output_dir}/rate_requests.parquet", F.col("requested_at").cast("date"))
+        day = F.col("requested_at").cast("date")
+        touched = _with_earlier_requests(batch, f"{output_dir}/rate_requests.parquet", day)
         new_days = (
             host_days(host_minutes(touched))
             .groupBy("host")

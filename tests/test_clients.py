@@ -180,7 +180,8 @@ def test_a_dry_run_replays_the_latest_recorded_answers(spark, tmp_path):
         ("https://a.example", 503, "busy", None, None),
         ("https://b.example", 200, "<p>", 200, "User-agent: bot\nDisallow: /\nCrawl-delay: 9"),
     ]
-    visits = [{"visit_id": n, "visited_at": datetime(2025, 6, 1), **dict(zip(fields, v))} for n, v in enumerate(recorded)]
+    same_time = {"visited_at": datetime(2025, 6, 1)}
+    visits = [dict(zip(fields, values), visit_id=number, **same_time) for number, values in enumerate(recorded)]
     websites = ["a.example", "b.example", "b.example/new", "c.example"]
     records = [{"record_id": n, "company_name": "Shop", "website": site} for n, site in enumerate(websites)]
     result = crawl.crawl_permitted_sites(spark, write_tables(tmp_path, company_records=records, site_visits=visits))

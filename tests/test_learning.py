@@ -98,7 +98,8 @@ def test_phrases_fill_up_short_lists_and_the_recall_is_reported(spark, tmp_path)
         6: {},
     }
     records = [{"record_id": record_id, "company_name": "Shop", **fields} for record_id, fields in texts.items()]
-    picked = learning.learned_keyword_extraction(spark, write_tables(tmp_path / "in", company_records=records), tmp_path)
+    tables = write_tables(tmp_path / "input", company_records=records)
+    picked = learning.learned_keyword_extraction(spark, tables, tmp_path)
     found = {row.record_id: (len(row.keywords), row.too_short) for row in picked.collect()}
     assert found == {2: (5, False), 3: (1, True), 4: (0, True)}
     assert read_report(tmp_path, "keyword_model_quality") == [{"held_out": 1, "recall": 0.5}]

@@ -104,7 +104,8 @@ def test_an_unreadable_table_fails_the_run_before_anything_is_written(spark, tmp
     assert {path.name for path in output.iterdir()} == {"log_lines.parquet", "etl_runs.parquet"}
     (run,) = etl.etl_runs(spark, output).collect()
     assert (run.status, run.failed_stage, run.companies_extracted) == ("failed", "health_checks", 0)
-    assert json.loads(run.error_details) == {"error_type": "UnreadableTable", "message": "Table companies cannot be read"}
+    details = json.loads(run.error_details)
+    assert details == {"error_type": "UnreadableTable", "message": "Table companies cannot be read"}
     assert logs.stage_durations(spark, output).select("stage", "status").collect() == [("Health Checks", "failed")]
 
 

@@ -121,3 +121,13 @@ def test_names_with_other_digits_can_be_kept_apart(spark, tmp_path):
     )
     matches = matching.fuzzy_name_matches(spark, tables, Settings(name_digits_must_match=True))
     assert [(row.record_id, row.matched_record_id) for row in matches.collect()] == [(2, 1)]
+
+
+def test_approximate_matching_misses_only_names_that_differ_all_along_their_start(spark, tmp_path):
+    names = [f"{start} international shipping" for start in ("abcdefghijklmn", "abcdefghijklmm", "xbxdxfxhijklmn")]
+    tables = write_tables(
+        tmp_path, company_records=[{"record_id": n, "company_name": name} for n, name in enumerate(names)]
+    )
+    for approximate, matched in ((False, [1, 2]), (True, [1])):
+        matches = matching.fuzzy_name_matches(spark, tables, Settings(approximate_names=approximate))
+        assert sorted(row.record_id for row in matches.collect()) == matched

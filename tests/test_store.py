@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
@@ -27,10 +27,10 @@ def two_companies(tmp_path) -> str:
     """One company that a record fills well enough to stay, and one that a delete removes with its reply."""
     record = {"record_id": 1, "uen": GOOD, "company_name": "Good", "website": "good.example", "industry": "Retail"}
     record |= {"number_of_employees": "5", "company_size": "5", "revenue": "9", "contact_phone": "61234567"}
-    record |= {"contact_email": "a@good.example", "keywords": "hats", "products_offered": "caps", "source_of_data": "Feed"}
+    record |= {"contact_email": "a@good.example", "keywords": "hats", "products_offered": "caps"}
     return write_tables(
         tmp_path / "input",
-        company_records=[record],
+        company_records=[record | {"source_of_data": "Feed"}],
         companies=[{"uen": POOR, "company_name": "Poor", "data_quality_score": Decimal("0.49")}],
         llm_responses=[{"response_id": 1, "uen": POOR}] * 2 + [{"response_id": 2}],
         data_sources=[{"source_id": 1, "source_name": "Feed"}],
@@ -154,7 +154,7 @@ def test_a_profile_takes_the_latest_of_everything(spark, tmp_path):
         "company_financials": [
             {"financial_id": 1, "annual_revenue": Decimal(1), "revenue_year": 2023, "updated_at": late},
             {"financial_id": 2, "annual_revenue": Decimal(2), "revenue_year": 2023, "updated_at": early},
-            {"financial_id": 3, "revenue_year": 2024, "funding_raised": Decimal(3), "last_funding_date": date(2020, 1, 1)},
+            {"financial_id": 3, "revenue_year": 2024, "funding_raised": Decimal(3), "last_funding_date": early.date()},
             {"financial_id": 4, "annual_revenue": Decimal(4), "funding_raised": Decimal(4), "valuation": Decimal(4)},
         ],
         "company_locations": [

@@ -68,10 +68,10 @@ def test_entities_are_the_same_when_every_edge_is_contracted_on_the_cluster(spar
 
 def test_a_golden_record_skips_empty_values_and_unites_lists_in_order(spark, tmp_path):
     records = [
-        {"company_name": "First", "number_of_employees": "0", "revenue": "0", "keywords": "tea, Tea", "description": ""},
+        {"company_name": "First", "number_of_employees": "0", "revenue": "0", "keywords": "tea, Tea"},
         {"company_name": "Second", "number_of_employees": "7", "keywords": "soup, tea", "source_of_data": "B"},
         {"company_name": "Third", "number_of_employees": "9", "is_it_delisted": False, "source_of_data": "A"},
-        {"company_name": "Fourth", "is_it_delisted": True, "source_of_data": "B"},
+        {"company_name": "Fourth", "is_it_delisted": True, "source_of_data": "B", "description": ""},
     ]
     tables = write_tables(tmp_path, company_records=numbered("record_id", [row | {"uen": UEN} for row in records]))
     expected = {"entity_id": 1, "record_count": 4, "source_of_data": "B, A", "company_name": "First"}
@@ -126,7 +126,8 @@ def test_availability_is_counted_in_weeks_from_monday(spark, tmp_path):
     sunday, monday = datetime(2025, 6, 8, 23, 59, 59), datetime(2025, 6, 9)
     answers = [(sunday, 200, 10)] * 49 + [(sunday, 503, 900), (monday, None, None)]
     visits = [{"url": "u", "visited_at": at, "status_code": status, "response_ms": ms} for at, status, ms in answers]
-    tables = write_tables(tmp_path, site_visits=numbered("visit_id", visits), data_sources=[{"source_id": 1, "url": "u"}])
+    sources = [{"source_id": 1, "url": "u"}]
+    tables = write_tables(tmp_path, site_visits=numbered("visit_id", visits), data_sources=sources)
     assert sorted(market.source_availability(spark, tables).collect()) == [
         (1, date(2025, 6, 2), 50, 0.98, 10.0, True),
         (1, date(2025, 6, 9), 1, 0.0, None, False),
