@@ -124,7 +124,7 @@ def test_names_with_other_digits_can_be_kept_apart(spark, tmp_path):
 
 
 def test_approximate_matching_misses_only_names_that_differ_all_along_their_start(spark, tmp_path):
-    names = [f"{start} international shipping" for start in ("abcdefghijklmn", "abcdefghijklmm", "xbxdxfxhijklmn")]
+    names = [f"{start} international shipping" for start in ("abcdefghijklmn", "abcdefghijklmm", "xbcxefxhixklxn")]
     tables = write_tables(
         tmp_path, company_records=[{"record_id": n, "company_name": name} for n, name in enumerate(names)]
     )
