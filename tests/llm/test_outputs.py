@@ -6,7 +6,9 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,25 @@ def test_the_index_leads_to_single_frames_that_the_embedded_dictionary_opens(arc
     assert np.median(savings) < 0.5
 
 
+def test_a_task_that_runs_again_after_a_loss_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    payloads = [html(n).encode() for n in range(60)]
+    pages = [
+        {"page_id": n, "url": None, "payload": payload, "digest": hashlib.sha256(payload).hexdigest(), "original": None}
+        for n, payload in enumerate(payloads)
+    ]
+
+    def lost_midway():
+        yield pa.RecordBatch.from_pylist(pages[:33])
+        raise OSError("lost")
+
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    write = partial(warc._write_files, archive_dir=str(tmp_path), dictionary=b"", date="2025", file_bytes=5_000)
+    with pytest.raises(OSError, match="lost"):
+        list(write(lost_midway()))
+    list(write([pa.RecordBatch.from_pylist(pages)]))
+    assert sorted(row.page_id for row in warc.read_archives(spark, str(tmp_path)).collect()) == list(range(60))
+
+
 def test_a_damaged_archive_is_refused(archive):
     content = min((archive[1] / "archives").iterdir()).read_bytes()
     # Deliberately corrupted: one flipped bit, and a file that ends inside its last record.
