@@ -32,8 +32,9 @@ from firmweave.operators.skew import skew_join
 # Texts are sketched about a megabyte at a time. Even the shortest needs as many darts as one of a few kilobytes.
 SKETCH_BATCH_BYTES = 1 << 20
 SKETCH_ROW_BYTES = 4_096
-# How much text lies along one side of a tile of comparisons.
+# How much text, and how many texts, lie along one side of a tile of comparisons.
 TILE_BYTES = 1 << 20
+TILE_TEXTS = 128
 # The Poisson distribution with mean 1, cumulated and scaled to 32 bits.
 POISSON_STEPS = np.array([sum(2**32 / math.e / math.factorial(i) for i in range(n)) for n in range(1, 13)], np.uint64)
 
@@ -253,7 +254,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, threshold: float, shin
     probes and its members are each dealt into blocks by size, and every pair of blocks is one tile.
     """
     members = members.select("bucket", "node", "n_bytes", "is_probe", "component").checkpoint()
-    weight = F.least(F.col("n_bytes") + 64, F.lit(TILE_BYTES)) / TILE_BYTES
+    weight = F.greatest(F.least(F.col("n_bytes") / TILE_BYTES, F.lit(1.0)), F.lit(1 / TILE_TEXTS))
     grids = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(F.col("is_probe"), weight))).alias("probe_blocks"), F.ceil(F.sum(weight)).alias("blocks")
     )
