@@ -22,7 +22,10 @@ from firmweave.llm.staging import checkpoint_and_free_shuffles
 
 BATCH_BYTES = 4 << 20
 
-WINDOWS = "hash bigint, second_hash int, doc_id bigint, text_crc bigint, seen_in_batch boolean, start int"
+# Only the high half of the second hash is kept. In this order, the bytes of a row that don't compress lie together,
+# which makes the shuffle smaller.
+SECOND_HASH_MASK = 0xFFFFFFFF00000000
+WINDOWS = "second_hash bigint, hash bigint, start int, doc_id bigint, text_crc bigint, seen_in_batch boolean"
 CUT_DOCUMENTS = (
     "doc_id bigint, n_words bigint, n_removed bigint, span_starts array<int>, span_ends array<int>, text string"
 )
@@ -114,7 +117,7 @@ def _hashed_windows(batches: Iterator[pa.RecordBatch], width: int, part: int, pa
         chosen = np.flatnonzero((start + width <= counts[row]) & ((hashes >> 32) % parts == part))
         if not len(chosen):
             continue
-        hashes, second_hashes, row = hashes[chosen], (second_hashes[chosen] >> 32).astype(np.int32), row[chosen]
+        hashes, second_hashes, row = hashes[chosen], second_hashes[chosen] & SECOND_HASH_MASK, row[chosen]
         doc_ids = batch["doc_id"].to_numpy()[row]
 
         # A window that an earlier document of this batch has needs no count, and its hash is salted. So a batch adds
@@ -128,12 +131,12 @@ def _hashed_windows(batches: Iterator[pa.RecordBatch], width: int, part: int, pa
 
         yield pa.record_batch(
             {
+                "second_hash": second_hashes.view(np.int64),
                 "hash": hashes.view(np.int64),
-                "second_hash": second_hashes,
+                "start": start[chosen].astype(np.int32),
                 "doc_id": doc_ids,
                 "text_crc": batch["text_crc"].to_numpy()[row],
                 "seen_in_batch": seen,
-                "start": start[chosen].astype(np.int32),
             }
         )
 
