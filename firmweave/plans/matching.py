@@ -433,16 +433,17 @@ def processing_stats(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def processing_totals(records_with_losses: DataFrame, matches: DataFrame) -> DataFrame:
     """The ``total`` per ``metric`` and ``detail``. Each metric has the detail "all", even if nothing counts."""
-    totals = records_with_losses.select(
-        F.lit("total_processed").alias("metric"),
-        F.lit("all").alias("detail"),
-        F.count("company_name_normalized").alias("total"),
-    )
-    breakdowns = {
-        "duplicates_found": matches.groupBy("match_type").count(),
-        "quality_issues": records_with_losses.select(F.inline("losses")).groupBy("severity").count(),
+    everything = F.lit("all")
+    named = records_with_losses.where(F.col("company_name_normalized").isNotNull())
+    issues = records_with_losses.select(F.inline("losses"))
+    counted = {
+        "total_processed": named.select(F.array(everything).alias("details")),
+        "duplicates_found": matches.select(F.array(everything, "match_type").alias("details")),
+        "quality_issues": issues.select(F.array(everything, "severity").alias("details")),
     }
-    for metric, counts in breakdowns.items():
-        overall = counts.select(F.lit(metric), F.lit("all"), F.coalesce(F.sum("count"), F.lit(0)))
-        totals = totals.union(overall).union(counts.select(F.lit(metric), "*"))
-    return totals
+    rows = matches.sparkSession.range(0, 1, numPartitions=1).select(
+        F.explode(F.lit(list(counted))).alias("metric"), everything.alias("detail"), F.lit(0).alias("count")
+    )
+    for metric, cases in counted.items():
+        rows = rows.union(cases.select(F.lit(metric), F.explode("details"), F.lit(1)))
+    return rows.groupBy("metric", "detail").agg(F.sum("count").alias("total"))
