@@ -1,6 +1,7 @@
 """Connected components of a graph of any size and shape."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 from firmweave.operators.skew import skew_join
 from firmweave.settings import ensure_checkpoint_dir
 
-# A remainder of this many edges, 16 MB, is finished in one task rather than by further passes over the cluster.
-MAX_TASK_EDGES = 1_000_000
+# A task looks at this many of its edges, 16 MB, at a time.
+BLOCK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` that the edges ``(a, b)`` link to another one to its ``component``, the lowest node in it.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself,
-    with the lowest hash. Each pass is expected to remove at least a quarter of the nodes, whatever the graph's shape,
-    so long chains and huge stars both take a logarithmic number of passes. Every pass is checkpointed.
+    The graph is contracted pass by pass until no edge is left. In a pass, every task finds the *pieces* that its own
+    edges connect, each named after its lowest node. A node that lies in several pieces joins a random one of them, and
+    the edges between the resulting groups are the next pass's graph. Choosing at random keeps long chains from
+    shrinking by only one node a pass (Bögeholz, Brand and Todor, 2020).
+
+    Edges are spread by both their ends, so no task gathers those of a huge star. Every pass is checkpointed. Edges
+    with a null end and loops are ignored, and the result doesn't depend on the partitioning.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     passes = []
@@ -30,43 +35,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        if edges.count() <= MAX_TASK_EDGES:
+        if edges.isEmpty():
             break
 
-        # The nodes that choose the same leader form a group, which goes by the lowest of them.
-        a_hash, b_hash = F.xxhash64("a", F.lit(len(passes))), F.xxhash64("b", F.lit(len(passes)))
-        lower_end = F.when(a_hash < b_hash, F.col("a")).otherwise(F.col("b"))
-        leaders = (
-            edges.withColumn("node", F.explode(F.array("a", "b")))
+        # All pieces that hold a component's lowest node bear its name, so that name survives every pass.
+        groups = (
+            edges.mapInArrow(partial(_pieces, block_edges=BLOCK_EDGES), "node bigint, piece bigint")
             .groupBy("node")
-            .agg(F.min_by(lower_end, F.least(a_hash, b_hash)).alias("leader"))
+            .agg(F.min_by("piece", F.xxhash64("piece", F.lit(len(passes)))).alias("group"))
             .checkpoint()
         )
-        lowest = leaders.groupBy("leader").agg(F.min("node").alias("group"))
-        groups = skew_join(leaders, lowest, "leader").select("node", "group").checkpoint()
         passes.append(groups)
 
         contracted = skew_join(edges, groups.toDF("a", "a_group"), "a")
         contracted = skew_join(contracted, groups.toDF("b", "b_group"), "b")
         edges = contracted.select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
 
-    components = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
+    components = (passes.pop() if passes else edges).toDF("node", "component")
     for groups in reversed(passes):
         labelled = skew_join(groups, components.toDF("group", "component"), "group", "left")
         components = labelled.select("node", F.coalesce("component", "group").alias("component")).checkpoint()
     return components
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterator[pa.RecordBatch]:
+    """The nodes of each block of a task's edges, with their pieces within that block."""
+    waiting = np.empty((2, 0), np.int64)
+    for batch in batches:
+        waiting = np.hstack([waiting, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        while waiting.shape[1] >= block_edges:
+            block, waiting = np.hsplit(waiting, [block_edges])
+            yield _label_block(block)
+    if waiting.size:
+        yield _label_block(waiting)
+
+
+def _label_block(block: np.ndarray) -> pa.RecordBatch:
     """Hook the higher root of each edge under the lower one and shorten the paths, until no edge joins two roots."""
-    chunks = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not chunks:
-        return
-    nodes, ends = np.unique(np.concatenate(chunks, axis=1), return_inverse=True)
+    nodes, ends = np.unique(block, return_inverse=True)
     a, b = ends.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return pa.record_batch({"node": nodes, "piece": nodes[root]})

@@ -51,9 +51,11 @@ def test_a_tiled_join_emits_each_pair_once(spark):
     assert_same_rows(tiled_join(left, right, "key", ("l", "r"), largest_key=60, tile_rows=10), left.join(right, "key"))
 
 
-@pytest.mark.parametrize("max_task_edges", [10**6, 10])
-def test_components_of_chains_stars_and_random_links(spark, monkeypatch, max_task_edges):
-    monkeypatch.setattr(components, "MAX_TASK_EDGES", max_task_edges)
+@pytest.mark.parametrize(("block_edges", "merge_partitions"), [(10**6, True), (10, False)])
+def test_components_of_chains_stars_and_random_links(spark, monkeypatch, block_edges, merge_partitions):
+    monkeypatch.setattr(components, "BLOCK_EDGES", block_edges)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge_partitions)
     rng = random.Random(3)
     nodes = rng.sample(range(-(10**12), 10**12), 500)
     edges = list(zip(nodes[:149], nodes[1:150])) + [(node, nodes[150]) for node in nodes[151:300]]
@@ -68,6 +70,11 @@ def test_components_of_chains_stars_and_random_links(spark, monkeypatch, max_tas
     assert sorted(components.connected_components(graph).collect()) == sorted(expected.items())
 
 
+def test_a_graph_of_loops_has_no_components(spark):
+    found = components.connected_components(spark.range(3).select(F.col("id").alias("a"), F.col("id").alias("b")))
+    assert found.columns == ["node", "component"] and found.isEmpty()
+
+
 def test_positions_run_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

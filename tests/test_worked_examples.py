@@ -61,8 +61,8 @@ def test_detection_is_measured_against_the_latest_decided_verdict(spark, reviewe
     ]
 
 
-def test_entities_are_the_same_when_every_edge_is_contracted_on_the_cluster(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(components, "MAX_TASK_EDGES", 0)
+def test_entities_are_the_same_when_no_two_edges_are_seen_together(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(components, "BLOCK_EDGES", 1)
     assert_same_rows(matching.resolve_entities(spark, odd_tables), sql_result(odd_tables, matching_sql.ENTITIES))
 
 
