@@ -10,7 +10,11 @@ it. Given how many of those ``i`` each name contributes, the chunk's place in bo
 
 Each distinct name therefore emits one *signature* per way of dividing the skips: the two counts and the text at that
 place. Names that reach the score always share a signature, so shuffling by signature brings every such pair together.
-Signatures that many names share are cut into tiles, and each task scores the names that meet in it.
+
+A late chunk often lies in a word like "trading", which strangers share. So in a large search a signature also holds a
+*head*, the first few shared characters, in every way that the name's own skips allow. The more names there are, the
+longer the heads, which keeps the work from growing with their square. Signatures that many names still share are cut
+into tiles, and each task scores the names that meet in it. Neither heads nor tiles change the result.
 """
 
 import math
@@ -36,9 +40,14 @@ MIN_NAME_LENGTH = 3
 # The most rows of one side that meet in a task under one key.
 TILE_ROWS = 16_384
 SAMPLED_ROWS_PER_TILE = 32
-# A task holds one bucket of signatures at a time: as many as this number of names emit.
+# A task holds one bucket of signatures at a time: as many as this number of names emit without heads.
 NAMES_PER_BUCKET = 5000
 MAX_WAVES = 16
+# Each character of a head about doubles the rows and halves the strangers that meet. A row costs as much as hundreds of
+# strangers, so these are the numbers of names from which each further character pays.
+NAMES_FOR_HEAD = (2_000_000, 10_000_000, 50_000_000, 250_000_000, 1_250_000_000)
+# Only the few very long names have room for more skips, and they would have too many heads.
+MAX_HEAD_SKIPS = 12
 
 # Code points are counted in classes by their last five bits, which keeps the letters a to z apart.
 LETTER_CLASSES = 32
@@ -102,7 +111,7 @@ def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: in
     few_skips = 100 * F.greatest(own, other) <= (100 - min_percent) * (F.length("name") + F.greatest(own, other) - own)
     longer = F.greatest(F.length("name_a"), F.length("name_b"))
     pairs = (
-        _scored_pairs(_signatures(names, min_percent).where(few_skips), name_count, min_percent)
+        _scored_pairs(_signatures(names, name_count, min_percent).where(few_skips), name_count, min_percent)
         .select("name_a", "name_b", F.levenshtein("name_a", "name_b").alias("distance"))
         .where(100 * F.col("distance") <= (100 - min_percent) * longer)
         .withColumn("similarity", 1 - F.col("distance") / longer)
@@ -118,7 +127,7 @@ def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: in
 def all_similar_names(names: DataFrame, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each pair of the distinct names that reaches the score: ``name_a``, the later ``name_b`` and their ``score``."""
     names, name_count = _comparable(names)
-    return _scored_pairs(_signatures(names, min_score), name_count, min_score, tile_rows)
+    return _scored_pairs(_signatures(names, name_count, min_score), name_count, min_score, tile_rows)
 
 
 def nearly_all_similar_names(names: DataFrame, min_score: int, scheme: Scheme = APPROXIMATE) -> DataFrame:
@@ -129,7 +138,7 @@ def nearly_all_similar_names(names: DataFrame, min_score: int, scheme: Scheme =
     through a long ending. Whether a pair is found depends on its two names alone, never on the rest of the input.
     """
     names, name_count = _comparable(names)
-    return _scored_pairs(_signatures(names, min_score, scheme=scheme), name_count, min_score)
+    return _scored_pairs(_signatures(names, name_count, min_score, scheme=scheme), name_count, min_score)
 
 
 def _scored_pairs(signatures: DataFrame, name_count: int, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -155,8 +164,8 @@ def closest_earlier_names(
     that hold the same numbers are compared, and with ``approximate`` only those that agree near their start.
     """
     names, name_count = _comparable(names)
-    signatures = _on_both_sides(_signatures(names, min_score, same_digits, APPROXIMATE if approximate else None))
-    signatures = signatures.withColumn("seeks", F.col("seeks") & F.col("wanted"))
+    signatures = _signatures(names, name_count, min_score, same_digits, APPROXIMATE if approximate else None)
+    signatures = _on_both_sides(signatures).withColumn("seeks", F.col("seeks") & F.col("wanted"))
     return _meet(signatures, name_count, Search(min_score, lower_ranks_only=True, best_only=True), tile_rows)
 
 
@@ -166,7 +175,7 @@ def closest_names(
     """Like :func:`closest_earlier_names`, but choosing among all the ``known`` names, equal ones included."""
     left, right = names.withColumn("is_left", F.lit(True)), known.withColumn("is_left", F.lit(False))
     both, name_count = _comparable(right.unionByName(left, allowMissingColumns=True))
-    signatures = _signatures(both, min_score, same_digits).withColumn("seeks", F.col("is_left"))
+    signatures = _signatures(both, name_count, min_score, same_digits).withColumn("seeks", F.col("is_left"))
     return _meet(signatures, name_count, Search(min_score, lower_ranks_only=False, best_only=True), tile_rows)
 
 
@@ -199,8 +208,15 @@ def _skip_costs(min_score: int) -> tuple[int, int, int]:
     return 400 - other_cost, other_cost, 400 - 2 * other_cost
 
 
-def _signatures(names: DataFrame, min_score: int, same_digits: bool = False, scheme: Scheme | None = None) -> DataFrame:
-    """Each name once per division of the skips into its ``own`` and the ``other`` name's, with the ``chunk``."""
+def _head_length(name_count: int) -> int:
+    """How many characters the heads have in a complete search among so many names."""
+    return sum(name_count >= least for least in NAMES_FOR_HEAD)
+
+
+def _signatures(
+    names: DataFrame, name_count: int, min_score: int, same_digits: bool = False, scheme: Scheme | None = None
+) -> DataFrame:
+    """Each name per division of the skips into its ``own`` and the ``other`` name's, with ``chunk`` and ``head``."""
     own_cost, other_cost, budget = _skip_costs(min_score)
     own, other = F.col("own"), F.col("other")
     most_own = (budget * F.length("name") / own_cost).cast("int")
@@ -214,9 +230,33 @@ def _signatures(names: DataFrame, min_score: int, same_digits: bool = False, sch
         names.withColumn("digits", F.regexp_extract_all("name", F.lit("[0-9]+"), 0) if same_digits else F.lit(None))
         .withColumn("own", F.explode(F.sequence(F.lit(0), most_own)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), most_other)))
-        .withColumn("chunk", F.substring("name", width * (own + other) - other + 1, width))
+        .withColumn("head", F.lit(""))
     )
-    return signatures.where(F.col("chunk") != "") if scheme else signatures
+    start = width * (own + other) - other + 1
+    if scheme:
+        return signatures.withColumn("chunk", F.substring("name", start, width)).where(F.col("chunk") != "")
+
+    # The first chunk is widened, so that a whole head is shared by the end of any chunk and only ``own`` characters
+    # can be skipped within it. Names that end sooner are filled up alike.
+    head_length = _head_length(name_count)
+    widening = max(head_length - 1, 0)
+    first_chunk, later_chunk = F.substring("name", 1, width + widening), F.substring("name", start + widening, width)
+    opening = F.rpad("name", own + head_length, " ")
+    signatures = signatures.withColumns(
+        {
+            "chunk": F.when(own + other == 0, first_chunk).otherwise(later_chunk),
+            "opening": F.when(own + other <= MAX_HEAD_SKIPS, opening).otherwise(" " * head_length),
+        }
+    )
+    place, letter = F.col("place"), F.substring("opening", "place", 1)
+    for still_to_take in reversed(range(head_length)):
+        signatures = (
+            signatures.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("opening") - still_to_take)))
+            # Taking a letter only where it first occurs gives each head once.
+            .where(F.instr("opening", letter) == place)
+            .withColumns({"head": F.concat("head", letter), "opening": F.substr("opening", place + 1)})
+        )
+    return signatures.drop("opening", "place")
 
 
 def _on_both_sides(signatures: DataFrame) -> DataFrame:
@@ -233,7 +273,7 @@ def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int
     """What each row that ``seeks`` finds among the rows of the other side that have its signature."""
     own, other, is_left = F.col("own"), F.col("other"), F.col("is_left")
     signed = signatures.select(
-        F.xxhash64(own + other, F.when(is_left, own).otherwise(other), "chunk", "digits").alias("signature"),
+        F.xxhash64(own + other, F.when(is_left, own).otherwise(other), "chunk", "head", "digits").alias("signature"),
         (own + other).alias("skips"),
         "is_left",
         "seeks",
@@ -248,7 +288,7 @@ def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int
     def search_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _search_bucket(pa.concat_batches(list(batches)), search)
 
-    buckets, tasks = _buckets_and_tasks(signed.sparkSession, name_count)
+    buckets, tasks = _buckets_and_tasks(signed.sparkSession, name_count * 2 ** _head_length(name_count))
     rank_type = dict(signed.dtypes)["rank"]
     found = (
         signed.withColumn("bucket", F.pmod("signature", F.lit(buckets)).cast("int"))

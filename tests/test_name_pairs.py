@@ -57,6 +57,22 @@ def test_similar_names_misses_no_pair(spark, min_score, tile_rows):
     assert found_pairs(similar_names.all_similar_names(names_frame(spark, names), min_score, tile_rows)) == expected
 
 
+@pytest.mark.parametrize(("min_score", "head_length"), [(85, 1), (85, 2), (85, 5), (40, 3)])
+def test_the_heads_of_large_searches_miss_no_pair(spark, monkeypatch, min_score, head_length):
+    monkeypatch.setattr(similar_names, "NAMES_FOR_HEAD", (0,) * head_length)
+    names = [name for name in misspelled_names(seed=head_length, alphabet="abcdefghijklé 😀") if len(name) < 30]
+    expected = true_pairs(combinations(names, 2), min_score)
+    assert found_pairs(similar_names.all_similar_names(names_frame(spark, names), min_score)) == expected
+
+
+def test_names_that_share_only_their_trade_share_no_signature_in_a_large_search(spark):
+    names = names_frame(spark, ["bekumo vulsy trading", "zapifa hocwe trading"]).dropna()
+    signatures = similar_names._signatures(names, 10_000_000, 85).where(F.col("own") == F.col("other"))
+    chunks = signatures.select("name", "own", "chunk").distinct()
+    assert not chunks.groupBy("own", "chunk").count().where(F.col("count") > 1).isEmpty()
+    assert signatures.groupBy("own", "chunk", "head").count().where(F.col("count") > 1).isEmpty()
+
+
 @pytest.mark.parametrize("tile_rows", [10_000, 40])
 def test_closest_earlier_names_in_a_chain_whose_names_are_all_alike(spark, tile_rows):
     rng = random.Random(7)
