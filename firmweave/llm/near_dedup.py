@@ -10,12 +10,16 @@ weighted Jaccard similarity reaches the threshold, and a *class* holds the texts
 3. In the buckets whose members still lie in several classes, those outside the largest class are compared with all
    the others. So no pair that shares a bucket is overlooked, and no bucket is capped.
 
+A passage that many different texts share fills buckets with strangers. Before step 3, Spark counts the shingles of such
+a crowd, and the texts that provably have too much of their own to be like any other leave it without a comparison.
+
 Comparisons are exact, and run in tiles of bounded size that pass on only the links that join two classes. With the
 default 32 bands of 5 coordinates, three pairs in a million at a similarity of exactly 0.8 share no bucket.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -35,6 +39,8 @@ SKETCH_ROW_BYTES = 4_096
 # How much text, and how many texts, lie along one side of a tile of comparisons.
 TILE_BYTES = 1 << 20
 TILE_TEXTS = 128
+# With more texts than this outside a bucket's largest class, counting their shingles is cheaper than comparing them.
+CROWD_TEXTS = 512
 # The Poisson distribution with mean 1, cumulated and scaled to 32 bits.
 POISSON_STEPS = np.array([sum(2**32 / math.e / math.factorial(i) for i in range(n)) for n in range(1, 13)], np.uint64)
 
@@ -140,14 +146,21 @@ def near_duplicate_classes(
         .agg(
             F.count("*").alias("components"),
             F.max(F.struct("size", "component"))["component"].alias("largest"),
+            (F.sum("size") - F.max("size") > CROWD_TEXTS).alias("is_crowded"),
             F.bit_xor("roll").alias("roll"),
         )
         .where(F.col("components") > 1)
-        .groupBy("roll", "largest")
+        .groupBy("roll", "largest", "is_crowded")
         .agg(F.min("bucket").alias("bucket"))
+        .checkpoint()
     )
     strays = skew_join(followers, divided, "bucket").withColumn("is_probe", F.col("component") != F.col("largest"))
-    components = connected_components(links.union(_verified_links(strays, texts, threshold, shingle_words)))
+    if not divided.where(F.col("is_crowded")).isEmpty():
+        crowds = _without_strangers(strays.where(F.col("is_crowded")), texts, threshold, shingle_words)
+        strays = strays.where(~F.col("is_crowded")).unionByName(crowds)
+    late_links = _verified_links(strays, texts, threshold, shingle_words)
+    if not late_links.isEmpty():
+        components = connected_components(links.union(late_links))
 
     labelled = (
         nodes.join(components, "node", "left")
@@ -247,6 +260,40 @@ def _throw_darts(
 # Comparing
 
 
+def _without_strangers(members: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The members that could be linked to a member of their bucket from another ``component``.
+
+    A shingle that only one component has is *private*. It adds to the union of any such pair and never to its overlap.
+    So a text's similarity is at most its other weight, divided by all its weight and its partner's private weight.
+    """
+    shingles = texts.join(members.select("node", "component").distinct(), "node").mapInArrow(
+        partial(_shingle_rows, width=shingle_words), "shingle bigint, weight bigint, node bigint, component bigint"
+    )
+    common = (
+        shingles.groupBy("shingle")
+        .agg((F.min("component") < F.max("component")).alias("is_common"))
+        .where(F.col("is_common"))
+    )
+    private_weight = F.when(F.col("is_common"), 0).otherwise(F.col("weight"))
+    weights = checkpoint_and_free_shuffles(
+        skew_join(shingles, common, "shingle", "left")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("total"), F.sum(private_weight).alias("private"))
+    )
+
+    weighed = members.join(weights, "node")
+    best_partners = weighed.groupBy("bucket").agg(F.min("private").alias("least_private"))
+    best_similarity = (F.col("total") - F.col("private")) / (F.col("total") + F.col("least_private"))
+    return skew_join(weighed, best_partners, "bucket").where(best_similarity >= threshold).select(*members.columns)
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, SKETCH_BATCH_BYTES):
+        row, shingles, weights = weighted_shingles(batch["text"], width)
+        holders = {name: batch[name].take(row) for name in ("node", "component")}
+        yield pa.record_batch({"shingle": shingles.view(np.int64), "weight": weights, **holders})
+
+
 def _verified_links(members: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Links ``(a, b)`` that connect each probe with all the members of its bucket that are similar to it.
 

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from firmweave.llm import near_dedup
 from tests.llm.corpus import documents, in_any_order, prose
@@ -34,9 +35,10 @@ def test_signatures_agree_as_often_as_the_sets_are_similar(elements, heaviest):
     assert (alone == a).all() and a.all()
 
 
-@pytest.mark.parametrize("tile_bytes", [1 << 20, 12_000])
-def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, tile_bytes):
+@pytest.mark.parametrize("tile_bytes, crowd_texts", [(1 << 20, 512), (12_000, 512), (1 << 20, 1)])
+def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, tile_bytes, crowd_texts):
     monkeypatch.setattr(near_dedup, "TILE_BYTES", tile_bytes)
+    monkeypatch.setattr(near_dedup, "CROWD_TEXTS", crowd_texts)
     chain = [prose(1, 200)]
     for step in range(8):
         chain.append(edited(chain[-1], 3, step))
@@ -62,6 +64,17 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, tile_bytes
     assert sorted(found.collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("passage_words, bucket_of_copies", [(50, 0), (86, 1)])
+def test_texts_that_only_share_a_passage_leave_a_crowd_but_near_copies_stay(spark, passage_words, bucket_of_copies):
+    rows = [(seed, f"{prose(-1, passage_words)} {prose(1_000 + seed, 100 - passage_words)}") for seed in range(300)]
+    rows += [(300, prose(5_000, 104)), (301, prose(5_000, 84))]
+    texts = documents(spark, rows).toDF("node", "text")
+    bucket = F.when(F.col("node") >= 300, bucket_of_copies).otherwise(0)
+    members = texts.select(bucket.alias("bucket"), "node", F.col("node").alias("component"))
+    left = near_dedup._without_strangers(members, texts, threshold=0.8, shingle_words=5)
+    assert sorted(row.node for row in left.collect()) == [300, 301]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third, fourth = (prose(seed, 100) for seed in range(4))
     rows = [(5, first), (5, first), (None, first), (6, f"{first} more"), (None, second), (7, third), (7, fourth)]
