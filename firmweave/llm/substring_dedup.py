@@ -5,7 +5,9 @@
 2. Spark counts, for each window, its occurrences in documents with a smaller id.
 3. A document's repeated windows merge into maximal intervals, which are cut from its text.
 
-Only hashes and places are shuffled for the count. The texts move once, to meet their intervals.
+Only hashes and places are shuffled for the count. The texts move once, to meet their intervals. A batch of texts sends
+each of its windows to the count once, so neither a passage that many documents share nor a text that repeats one phrase
+over and over makes a large group.
 """
 
 from collections.abc import Iterator
@@ -25,7 +27,9 @@ BATCH_BYTES = 4 << 20
 # Only the high half of the second hash is kept. In this order, the bytes of a row that don't compress lie together,
 # which makes the shuffle smaller.
 SECOND_HASH_MASK = 0xFFFFFFFF00000000
-WINDOWS = "second_hash bigint, hash bigint, start int, doc_id bigint, text_crc bigint, seen_in_batch boolean"
+WINDOWS = "second_hash bigint, hash bigint, start int, doc_id bigint, text_crc bigint, in_batch tinyint"
+# What its batch knows of a window: nothing, that an earlier document has it, or that its own text has it again.
+ALONE, SEEN_EARLIER, ECHOED = range(3)
 CUT_DOCUMENTS = (
     "doc_id bigint, n_words bigint, n_removed bigint, span_starts array<int>, span_ends array<int>, text string"
 )
@@ -88,46 +92,58 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 13, passes
             texts.where(F.col("doc_id").isNotNull())
             .mapInArrow(partial(_hashed_windows, width=window_words, part=part, parts=passes), WINDOWS)
             .withColumn("earlier_occurrences", earlier_occurrences)
-            .where(F.col("seen_in_batch") | (F.col("earlier_occurrences") > 0))
+            .where((F.col("in_batch") == SEEN_EARLIER) | (F.col("earlier_occurrences") > 0))
             .repartition("doc_id", "text_crc")
             .groupBy("doc_id", "text_crc")
-            .agg(F.collect_list("start").alias("starts"))
+            .agg(F.collect_list("start").alias("starts"), F.bool_or(F.col("in_batch") == ECHOED).alias("has_echoes"))
         )
         for part in range(passes)
     ]
     repeats = (
         reduce(DataFrame.unionByName, parts)
         .groupBy("doc_id", "text_crc")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.flatten(F.collect_list("starts")).alias("starts"), F.bool_or("has_echoes").alias("has_echoes"))
     )
     return texts.join(repeats, ["doc_id", "text_crc"], "left").mapInArrow(
         partial(_cut_intervals, width=window_words), CUT_DOCUMENTS
     )
 
 
+def _window_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both hashes of every run of ``width`` words in the texts laid end to end, and the words per text."""
+    vocabulary, words, counts = split_words(texts)
+    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), "<u8")
+    return rabin_karp(word_hashes[::2][words], width), rabin_karp(word_hashes[1::2][words], width), counts
+
+
 def _hashed_windows(batches: Iterator[pa.RecordBatch], width: int, part: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """One row for each window whose hash falls into this part."""
+    """One row for each window whose hash falls into this part, unless it only echoes one of its own text."""
     for batch in bounded_batches(batches, BATCH_BYTES):
-        vocabulary, words, counts = split_words(batch["text"])
-        spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), "<u8")
-        hashes, second_hashes = (rabin_karp(word_hashes[lane::2][words], width) for lane in (0, 1))
-
+        hashes, second_hashes, counts = _window_hashes(batch["text"], width)
         row, start = (values[: len(hashes)] for values in expand(counts))
         chosen = np.flatnonzero((start + width <= counts[row]) & ((hashes >> 32) % parts == part))
         if not len(chosen):
             continue
         hashes, second_hashes, row = hashes[chosen], second_hashes[chosen] & SECOND_HASH_MASK, row[chosen]
-        doc_ids = batch["doc_id"].to_numpy()[row]
+        doc_ids, text_crcs = batch["doc_id"].to_numpy()[row], batch["text_crc"].to_numpy()[row]
 
-        # A window that an earlier document of this batch has needs no count, and its hash is salted. So a batch adds
-        # one document to a hash's group, however many of its documents share the passage.
+        # The windows that the batch has more than once, each with its first occurrence in the earliest document.
         order = np.argsort(hashes)
-        is_new = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(second_hashes[order]) != 0))
-        first_doc_ids = np.minimum.reduceat(doc_ids[order], np.flatnonzero(is_new))
-        seen = np.empty(len(order), bool)
-        seen[order] = doc_ids[order] > first_doc_ids[np.cumsum(is_new) - 1]
-        hashes[seen] = mix(hashes[seen] + doc_ids[seen].view(np.uint64))
+        is_tie = np.diff(hashes[order]) == 0
+        tied = order[np.append(is_tie, False) | np.append(False, is_tie)]
+        tied = tied[np.lexsort([tied, doc_ids[tied], second_hashes[tied], hashes[tied]])]
+        is_first = np.ones(len(tied), bool)
+        is_first[1:] = (np.diff(hashes[tied]) != 0) | (np.diff(second_hashes[tied]) != 0)
+        first = tied[is_first][np.cumsum(is_first) - 1]
+
+        # Those of later documents need no count, and are salted. Those of the same text share the first one's fate.
+        is_later = doc_ids[tied] > doc_ids[first]
+        is_echo = ~is_first & ~is_later & (text_crcs[tied] == text_crcs[first])
+        in_batch, is_sent = np.full(len(hashes), ALONE, np.int8), np.ones(len(hashes), bool)
+        later = tied[is_later]
+        in_batch[later], in_batch[first[is_echo]], is_sent[tied[is_echo]] = SEEN_EARLIER, ECHOED, False
+        hashes[later] = mix(hashes[later] + doc_ids[later].view(np.uint64))
 
         yield pa.record_batch(
             {
@@ -135,17 +151,24 @@ def _hashed_windows(batches: Iterator[pa.RecordBatch], width: int, part: int, pa
                 "hash": hashes.view(np.int64),
                 "start": start[chosen].astype(np.int32),
                 "doc_id": doc_ids,
-                "text_crc": batch["text_crc"].to_numpy()[row],
-                "seen_in_batch": seen,
+                "text_crc": text_crcs,
+                "in_batch": in_batch,
             }
-        )
+        ).filter(is_sent)
+
+
+def _with_echoes(text: pa.Array, starts: np.ndarray, width: int) -> np.ndarray:
+    """The starts of all windows of one text that equal a window at one of these starts."""
+    hashes, second_hashes, _ = _window_hashes(text, width)
+    return np.flatnonzero(np.isin(hashes, hashes[starts]) & np.isin(second_hashes, second_hashes[starts]))
 
 
 def _cut_intervals(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Merge each document's repeated windows, and cut them out together with the white space that follows them."""
     for batch in bounded_batches(batches, BATCH_BYTES):
         n_words, span_starts, span_ends, kept = [], [], [], []
-        for text, windows in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["starts"]):
+        has_echoes = batch["has_echoes"].to_pylist()
+        for row, (text, windows) in enumerate(zip(batch["text"].cast(pa.binary()).to_pylist(), batch["starts"])):
             data = np.frombuffer(b" " + text, np.uint8)
             is_space = (data == 32) | ((9 <= data) & (data <= 13))
             word_offsets = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
@@ -153,6 +176,8 @@ def _cut_intervals(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
             starts = ends = np.empty(0, np.int32)
             if windows.is_valid:
                 starts = windows.values.to_numpy()
+                if has_echoes[row]:
+                    starts = _with_echoes(batch["text"].take([row]), starts, width).astype(np.int32)
                 starts, ends = merge_intervals(starts, starts + width)
                 text = b"".join(text[a:b] for a, b in zip([0, *word_offsets[ends]], [*word_offsets[starts], len(text)]))
             n_words.append(len(word_offsets) - 1)

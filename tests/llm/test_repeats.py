@@ -6,6 +6,7 @@ import zlib
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -124,6 +125,19 @@ def test_repeated_words_are_those_that_brute_force_finds(spark, width, passes):
     assert in_any_order((*row[:-1], row.text.encode().split()) for row in found) == in_any_order(expected)
 
 
+def test_a_batch_sends_a_phrase_to_the_count_once_however_often_it_is_repeated():
+    batch = pa.record_batch({"doc_id": [5, 5], "text_crc": [9, 9], "text": ["buy it now " * 5_000] * 2})
+    (windows,) = substring_dedup._hashed_windows([batch], width=13, part=0, parts=1)
+    assert windows["start"].to_pylist() == [0, 1, 2]
+
+
+def test_every_echo_of_a_repeated_window_goes_but_the_first_document_keeps_its_own(spark):
+    chant = "buy it now " * 50
+    first, second = documents(spark, [(1, chant)]), documents(spark, [(2, f"{chant}my own words {chant}end")])
+    found = substring_dedup.remove_repeated_windows(first.coalesce(1).union(second))
+    assert sorted(found["doc_id", "n_removed", "text"].collect()) == [(1, 0, chant), (2, 300, "my own words end")]
+
+
 def test_the_words_left_keep_their_line_breaks(spark):
     rows = [(1, "a b c"), (2, "Title\n\n a b\nc  tail\tend\n")]
     found = substring_dedup.remove_repeated_windows(documents(spark, rows), window_words=3, passes=1)
