@@ -7,10 +7,12 @@ next job, whichever that is.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -505,17 +507,21 @@ def load_rows(
         "company_field_sources": lineage.unionByName(new_lineage, allowMissingColumns=True),
     }
 
-    changes = {"companies": company_changes}
-    for table, next_version in children.items():
-        changes[table] = Observation()
-        counted = next_version.observe(
-            changes[table],
+    def write_child(table: str) -> dict[str, int]:
+        changes = Observation()
+        counted = children[table].observe(
+            changes,
             F.count_if(F.col("change") == "inserted").alias("rows_inserted"),
             F.count_if(F.col("change") == "updated").alias("rows_updated"),
             F.count("*").alias("rows_after"),
         )
         counted.drop("change").write.parquet(f"{output_dir}/{table}.parquet")
-    return {table: observed.get for table, observed in changes.items()}
+        return changes.get
+
+    # The child tables don't depend on each other, so each can use the cores that the others leave idle.
+    with ThreadPoolExecutor(len(children)) as pool:
+        writes = {table: pool.submit(inheritable_thread_target(spark)(write_child), table) for table in children}
+    return {"companies": company_changes.get} | {table: write.result() for table, write in writes.items()}
 
 
 def cascade_delete_companies(
