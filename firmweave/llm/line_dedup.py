@@ -1,12 +1,12 @@
 """Remove blocks of lines that repeat anywhere in the corpus, such as shared menus, footers and quoted passages.
 
-Texts are cut into chunks where a rolling hash over the hashes of their lines has a local minimum. A cut depends only
-on the few lines around it, so a shared block is cut at the same lines wherever it stands in a document. Two minima are
-never adjacent, so every chunk has at least two lines, and three on average. A single line that happens to recur, such
-as "Thanks.", is never removed on its own.
+1. A window of two lines rolls over each text, one line at a time, and the windows are counted by their hashes. Every
+   line of a repeated block lies in a repeated window, however short the block is and whatever stands around it.
+2. The windows whose hash repeats are fetched from their texts and compared byte by byte.
+3. All but the first occurrence of each merge into chunks, the longest runs of repeated lines, and these are cut out.
 
-Chunks are first counted by their hashes. Those whose hash repeats are then compared byte by byte, and all but the
-first occurrence of each are removed. Everything runs as built-in expressions.
+A single line that happens to recur, such as "Thanks.", is never removed on its own. Blank lines don't count towards a
+window: those inside a block go with it, and those around it stay. Everything runs as built-in expressions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from firmweave.llm.staging import checkpoint_and_free_shuffles
 from firmweave.operators.skew import skew_join
 
-# The rolling hash is a polynomial in this base, modulo a prime small enough that no product overflows.
-ROLLING_BASE = 1_000_003
-ROLLING_MODULUS = 2**31 - 1
-
 
 def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the multi-line chunks that occur earlier in the corpus, and how much it lost."""
@@ -27,42 +23,70 @@ def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2, min_chunk_bytes: int = 32) -> DataFrame:
-    """Remove each chunk that also occurs earlier: at a smaller ``doc_id``, or further up in the same text.
+    """Remove each block of lines that also starts earlier: at a smaller ``doc_id``, or further up in the same text.
 
     Returns every input row with the ``text`` that is left, and adds ``n_lines``, ``n_removed_lines`` and
-    ``n_removed_chunks``, which replace columns of those names. All other columns pass through.
+    ``n_removed_chunks``, which replace columns of those names. Blocks that overlap or touch count as one chunk. All
+    other columns pass through.
 
     A null text stays null and has no lines. A row without ``doc_id`` takes no part and keeps its text. Repeated rows
     all get the same result, and different texts under one id are ordered by their checksums.
 
     Args:
         documents: Rows with ``doc_id`` and ``text``.
-        window_lines: How many lines the rolling hash covers.
+        window_lines: How many lines with words a window covers, and so the shortest block to remove.
         min_chunk_bytes: Shorter chunks stay, since they repeat by chance.
     """
-    chunks = line_chunks(documents.where(F.col("doc_id").isNotNull()), window_lines)
-    has_two_lines_with_words = F.btrim("chunk", F.lit(" \t\n\v\f\r")).contains("\n")
-    chunks = chunks.where(has_two_lines_with_words & (F.octet_length("chunk") >= min_chunk_bytes))
-    chunks = chunks.withColumn("chunk_hash", F.xxhash64("chunk"))
+    if window_lines < 1:
+        raise ValueError(f"window_lines must be positive, not {window_lines}")
+    texts = documents.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.crc32("text").alias("text_crc"), F.split("text", "\n").alias("lines")
+    )
+
+    # The windows overlap and would be twice the size of the corpus, so only their hashes and places are counted.
+    windows = line_windows(texts, window_lines)
+    repeated_hashes = windows.groupBy("window_hash").count().where(F.col("count") > 1).select("window_hash")
+    suspect_spans = (
+        skew_join(windows, repeated_hashes, "window_hash")
+        .groupBy("doc_id", "text_crc")
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    )
 
-    repeated_hashes = chunks.groupBy("chunk_hash").count().where(F.col("count") > 1).select("chunk_hash")
-    suspects = checkpoint_and_free_shuffles(skew_join(chunks, repeated_hashes, "chunk_hash").drop("chunk_hash"))
+    def with_content(span):
+        lines = F.slice("lines", span["start"] + 1, span["end"] - span["start"])
+        return span.withField("content", F.array_join(lines, "\n"))
 
-    # Grouping and joining on the chunk itself compares its bytes, so a collision of hashes removes nothing.
+    suspects = checkpoint_and_free_shuffles(
+        texts.join(suspect_spans, ["doc_id", "text_crc"]).select(
+            "doc_id", "text_crc", F.inline(F.transform("spans", with_content))
+        )
+    )
+
+    # Grouping and joining on the content itself compares its bytes, so a collision of hashes removes nothing.
     place = F.struct("doc_id", "text_crc", "start")
-    originals = suspects.groupBy("chunk").agg(F.min(place).alias("first_place"))
-    removals = (
-        skew_join(suspects, originals, "chunk")
+    originals = suspects.groupBy("content").agg(F.min(place).alias("first_place"))
+    repeats = (
+        skew_join(suspects, originals, "content")
         .where(place > F.col("first_place"))
         .groupBy("doc_id", "text_crc")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
 
+    # A chunk reaches from a window with a gap before it to the next window with a gap behind it.
+    last = F.array_size("spans") - 1
+    opening = F.filter("spans", lambda span, n: (n == 0) | (F.get("spans", n - 1)["end"] < span["start"]))
+    closing = F.filter("spans", lambda span, n: (n == last) | (span["end"] < F.get("spans", n + 1)["start"]))
+    chunks = F.zip_with(opening, closing, lambda first, final: first.withField("end", final["end"]))
+    removals = checkpoint_and_free_shuffles(repeats.select("doc_id", "text_crc", chunks.alias("removed")))
+
     # The input row travels as one struct, so none of its columns can clash with those used here.
     marked = (
         documents.select("doc_id", F.crc32("text").alias("text_crc"), F.struct("*").alias("document"))
         .join(removals, ["doc_id", "text_crc"], "left")
         .withColumns({"lines": F.split("document.text", "\n"), "removed": F.coalesce("removed", F.array())})
+        .withColumn(
+            "removed", F.filter("removed", lambda chunk: F.octet_length(with_content(chunk).content) >= min_chunk_bytes)
+        )
     )
     kept_runs = F.zip_with(
         F.array_prepend("removed.end", 0),
@@ -80,28 +104,16 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2, min_chun
     return marked.select(result.alias("result")).select("result.*")
 
 
-def line_chunks(documents: DataFrame, window_lines: int = 2) -> DataFrame:
-    """Cut texts into content-defined chunks: ``doc_id``, ``text_crc``, lines ``start`` up to ``end``, and ``chunk``."""
-
-    def rolling_hash(_, line):
-        value = F.lit(0)
-        for back in reversed(range(window_lines)):
-            value = (value * ROLLING_BASE + F.coalesce(F.get("line_hashes", line - back), F.lit(0))) % ROLLING_MODULUS
-        return value
-
-    def cut_after(value, line):
-        is_minimum = (value < F.get("rolling", line - 1)) & (value <= F.get("rolling", line + 1))
-        return F.when(is_minimum & (line + 2 < F.array_size("rolling")), line + 1)
+def line_windows(texts: DataFrame, window_lines: int = 2) -> DataFrame:
+    """Each window of a text's ``lines``: ``doc_id``, ``text_crc``, lines ``start`` up to ``end``, ``window_hash``."""
 
-    def chunk(start, end):
-        lines = F.slice("lines", start + 1, end - start)
-        return F.struct(start.alias("start"), end.alias("end"), F.array_join(lines, "\n").alias("chunk"))
+    def window(start, last):
+        content = F.array_join(F.slice("lines", start + 1, last + 1 - start), "\n")
+        return F.struct(start.alias("start"), (last + 1).alias("end"), F.xxhash64(content).alias("window_hash"))
 
-    starts, ends = F.array_prepend("cuts", 0), F.array_append("cuts", F.array_size("lines"))
-    return (
-        documents.select("doc_id", F.crc32("text").alias("text_crc"), F.split("text", "\n").alias("lines"))
-        .withColumn("line_hashes", F.transform("lines", lambda line: F.pmod(F.xxhash64(line), F.lit(ROLLING_MODULUS))))
-        .withColumn("rolling", F.transform("line_hashes", rolling_hash))
-        .withColumn("cuts", F.array_compact(F.transform("rolling", cut_after)))
-        .select("doc_id", "text_crc", F.inline(F.zip_with(starts, ends, chunk)))
+    lines_with_words = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(r"\S"), number)))
+    n_windows = F.greatest(F.array_size("numbers") - window_lines + 1, F.lit(0))
+    starts, lasts = F.slice("numbers", 1, n_windows), F.slice("numbers", window_lines, n_windows)
+    return texts.withColumn("numbers", lines_with_words).select(
+        "doc_id", "text_crc", F.inline(F.zip_with(starts, lasts, window))
     )

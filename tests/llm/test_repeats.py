@@ -153,14 +153,56 @@ def lines(seeds: range) -> list[str]:
     return [prose(seed, 6) for seed in seeds]
 
 
-def test_chunks_cover_a_text_and_resist_shifts(spark):
+def lines_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
+    seen, removed = set(), {}
+    for row in in_corpus_order(rows):
+        own = row[1].split("\n")
+        flags = removed[row] = [False] * len(own)
+        with_words = [number for number, line in enumerate(own) if line.encode().strip()]
+        for start, last in zip(with_words, with_words[width - 1 :]):
+            if (block := tuple(own[start : last + 1])) in seen:
+                flags[start : last + 1] = [True] * len(block)
+            seen.add(block)
+    results = []
+    for doc_id, text in rows:
+        own = [] if text is None else text.split("\n")
+        flags = removed.get((doc_id, text), [False] * len(own))
+        kept = text and "\n".join(line for line, gone in zip(own, flags) if not gone)
+        results.append((doc_id, kept, len(own), sum(flags), len(runs(flags)[0])))
+    return results
+
+
+def test_windows_cover_a_text_and_resist_shifts(spark):
     block = lines(range(60))
-    rows = [(shift, "\n".join(lines(range(100, 100 + shift)) + block)) for shift in range(5)]
-    chunks = line_dedup.line_chunks(documents(spark, rows)).orderBy("doc_id", "start").collect()
-    by_document = [[row.chunk for row in chunks if row.doc_id == doc_id] for doc_id, _ in rows]
-    assert ["\n".join(own) for own in by_document] == [text for _, text in rows]
-    assert min(row.end - row.start for row in chunks) == 2 and len(by_document[0]) > 12
-    assert all(own[-12:] == by_document[0][-12:] for own in by_document)
+    rows = [(shift, 0, lines(range(100, 100 + shift)) + block) for shift in range(5)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text_crc bigint, lines array<string>")
+    windows = line_dedup.line_windows(texts).orderBy("doc_id", "start").collect()
+    block_hashes = [row.window_hash for row in windows if row.doc_id == 0]
+    assert len(set(block_hashes)) == 59
+    for shift in range(5):
+        own = [row for row in windows if row.doc_id == shift]
+        assert [(row.start, row.end) for row in own] == [(start, start + 2) for start in range(59 + shift)]
+        assert [row.window_hash for row in own[shift:]] == block_hashes
+
+
+def test_blocks_of_two_to_six_lines_go_whole_from_inside_other_text(spark):
+    rows, expected = [], {}
+    for n in range(100):
+        pool = lines(range(30 * n, 30 * n + 30))
+        block, before, after = pool[: 2 + n % 5], pool[10 : 10 + n % 4], pool[15 : 15 + n % 3]
+        original = "\n".join([*pool[20:23], *block, *pool[23:26]])
+        rows += [(n, original), (1_000 + n, "\n".join([*before, *block, *after]))]
+        expected |= {n: original, 1_000 + n: "\n".join([*before, *after])}
+    assert dict(line_dedup.remove_repeated_chunks(documents(spark, rows))["doc_id", "text"].collect()) == expected
+
+
+@pytest.mark.parametrize("width", [2, 3])
+def test_repeated_lines_are_those_that_brute_force_finds(spark, width):
+    rng, pool = random.Random(2), [*lines(range(12)), "", " \t\r"]
+    rows = awkward_rows() + [(1_000 + n, "\n".join(rng.choices(pool, k=rng.randrange(25)))) for n in range(150)]
+    rows.append((2_000, "\n".join([prose(20, 8)] * 20_000)))
+    found = line_dedup.remove_repeated_chunks(documents(spark, rows), width)
+    assert in_any_order(found.collect()) == in_any_order(lines_by_brute_force(rows, width))
 
 
 def test_repeated_chunks_go_and_everything_else_stays(spark):
