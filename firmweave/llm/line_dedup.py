@@ -22,7 +22,7 @@ def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(documents.select("doc_id", "text"))
 
 
-def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2, min_chunk_bytes: int = 32) -> DataFrame:
+def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataFrame:
     """Remove each block of lines that also starts earlier: at a smaller ``doc_id``, or further up in the same text.
 
     Returns every input row with the ``text`` that is left, and adds ``n_lines``, ``n_removed_lines`` and
@@ -35,7 +35,6 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2, min_chun
     Args:
         documents: Rows with ``doc_id`` and ``text``.
         window_lines: How many lines with words a window covers, and so the shortest block to remove.
-        min_chunk_bytes: Shorter chunks stay, since they repeat by chance.
     """
     if window_lines < 1:
         raise ValueError(f"window_lines must be positive, not {window_lines}")
@@ -84,9 +83,6 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2, min_chun
         documents.select("doc_id", F.crc32("text").alias("text_crc"), F.struct("*").alias("document"))
         .join(removals, ["doc_id", "text_crc"], "left")
         .withColumns({"lines": F.split("document.text", "\n"), "removed": F.coalesce("removed", F.array())})
-        .withColumn(
-            "removed", F.filter("removed", lambda chunk: F.octet_length(with_content(chunk).content) >= min_chunk_bytes)
-        )
     )
     kept_runs = F.zip_with(
         F.array_prepend("removed.end", 0),

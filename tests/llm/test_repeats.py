@@ -196,9 +196,16 @@ def test_blocks_of_two_to_six_lines_go_whole_from_inside_other_text(spark):
     assert dict(line_dedup.remove_repeated_chunks(documents(spark, rows))["doc_id", "text"].collect()) == expected
 
 
+@pytest.mark.parametrize("copies", [2, 50])
+def test_a_block_of_few_bytes_goes_like_any_other(spark, copies):
+    rows = [(n, f"{prose(n, 6)}\nHome\nMenu") for n in range(copies)]
+    found = line_dedup.remove_repeated_chunks(documents(spark, rows))
+    assert sorted(found["doc_id", "text"].collect()) == [rows[0], *[(n, prose(n, 6)) for n in range(1, copies)]]
+
+
 @pytest.mark.parametrize("width", [2, 3])
 def test_repeated_lines_are_those_that_brute_force_finds(spark, width):
-    rng, pool = random.Random(2), [*lines(range(12)), "", " \t\r"]
+    rng, pool = random.Random(2), [*lines(range(12)), "a", "b", "ok", "", " \t\r"]
     rows = awkward_rows() + [(1_000 + n, "\n".join(rng.choices(pool, k=rng.randrange(25)))) for n in range(150)]
     rows.append((2_000, "\n".join([prose(20, 8)] * 20_000)))
     found = line_dedup.remove_repeated_chunks(documents(spark, rows), width)
@@ -226,12 +233,13 @@ def test_repeated_chunks_go_and_everything_else_stays(spark):
         (13, f"\n{block[0]}\n"),
     ]
     result = line_dedup.remove_repeated_chunks(documents(spark, rows, n_lines="x", **CLASHING_COLUMNS)).collect()
-    untouched = [row for row in rows if row[0] not in (2, 3, 10)]
+    untouched = [row for row in rows if row[0] not in (2, 3, 8, 10)]
     assert in_any_order(row[:2] for row in result if not row.n_removed_lines) == in_any_order(untouched)
     assert all(row[name] == value for row in result for name, value in CLASHING_COLUMNS.items())
 
     cut = {row.doc_id: row for row in result if row.n_removed_lines}
     assert (cut[2].text, cut[2].n_lines, cut[2].n_removed_lines) == ("", 40, 40)
+    assert (cut[8].text, cut[8].n_lines, cut[8].n_removed_lines) == ("", 2, 2)
     left = cut[3].text.split("\n")
     assert [line for line in left if line not in block] == own and len(left) == 47 - cut[3].n_removed_lines < 20
     assert cut[10].n_removed_lines > 18 and set(cut[10].text.split("\n")) == set(lines(range(400, 430)))
