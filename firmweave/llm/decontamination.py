@@ -11,28 +11,34 @@ Distance is counted in edits of whole words, after case and punctuation are remo
 3. Each item that a key names is compared with that part of the document by exact edit distance.
 
 A window is embedded only if enough of its word pairs occur in the benchmark at all, which no copy within the allowed
-edits can fail. The benchmark is indexed in blocks of bounded size that travel to the documents; these are read once
-per block and never shuffled.
+edits can fail. Tasks index the benchmark in blocks and save these in the shared folder. The search tasks load one
+block's index at a time from there, so the documents are read once and never shuffled.
 """
 
 import math
+import os
 import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
+from urllib.parse import urlsplit
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.llm.arrays import GOLDEN_RATIO, bounded_batches, expand, merge_intervals, split_words
-from firmweave.settings import ensure_checkpoint_dir
+from firmweave.settings import default_output_dir
 
 # An item's windows have the largest of these widths that fits into it. Together they cover all of it.
 WINDOW_WIDTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
@@ -42,6 +48,8 @@ SIMULATED_COPIES = 1_000
 PAIR_TABLE_BITS = 22
 BATCH_BYTES = 4 << 20
 BATCH_WINDOWS = 256
+# A search task holds this many batches of text, so that loading an index pays off.
+BATCHES_PER_LOAD = 16
 
 MATCHES = "doc_id bigint, text_crc bigint, item_id bigint, edit_distance int"
 
@@ -84,6 +92,9 @@ def find_benchmark_items(
     nowhere. Null ids are passed on, repeated documents give repeated rows, and repeated items count once. Other
     columns are ignored.
 
+    While the search runs, the indexes lie in a folder of their own under ``spark.checkpoint.dir``, which Spark and
+    PyArrow must both be able to reach from every machine.
+
     Args:
         documents: Rows with ``doc_id`` and ``text``.
         benchmark: Rows with ``item_id`` and ``text``.
@@ -91,46 +102,60 @@ def find_benchmark_items(
         target_recall: The share of copies with that many edits that one window must find. Copies with fewer edits,
             and items with several windows, are found more often.
         min_item_words: Shorter items are not searched for, since clean texts contain them by chance.
-        block_bytes: How much item text is indexed at a time. The index takes up to a hundred times as much memory.
+        block_bytes: How much item text a block has on average. Its index takes up to a hundred times as much memory.
     """
     if not (0 <= max_edit_share <= 0.25 and 0 < target_recall < 1 and min_item_words >= 1):
         raise ValueError("max_edit_share must be from 0 to 0.25, target_recall below 1 and min_item_words positive.")
-    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.crc32("text").alias("text_crc"), "text")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull()).distinct()
 
-    matches = None
-    for block in _blocks(items.orderBy("item_id", "text").toLocalIterator(), block_bytes):
-        index = BenchmarkIndex(block, max_edit_share, target_recall, min_item_words)
-        found = texts.mapInArrow(partial(_search_documents, index=index), MATCHES).checkpoint()
-        matches = found if matches is None else matches.union(found)
-    return matches
-
-
-def _blocks(items: Iterator[Row], block_bytes: int) -> Iterator[list[Row]]:
-    """At least one block of items, each with at most ``block_bytes`` of text before its last item."""
-    block, size = [], 0
-    for item in items:
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item["text"].encode())
-    yield block
-
-
-def _search_documents(batches: Iterator[pa.RecordBatch], index: "BenchmarkIndex") -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, BATCH_BYTES):
-        if found := list(index.search(batch["text"])):
-            rows, item_ids, distances = zip(*found)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(list(rows)),
-                    "text_crc": batch["text_crc"].take(list(rows)),
-                    "item_id": pa.array(item_ids, pa.int64()),
-                    "edit_distance": pa.array(distances, pa.int32()),
-                }
-            )
+    item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = max(1, math.ceil(item_bytes / block_bytes))
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+
+    index_dir = default_output_dir(documents.sparkSession)
+    location = re.sub("^s3a:", "s3:", index_dir) if urlsplit(index_dir).scheme else os.path.abspath(index_dir)
+    store, folder = FileSystem.from_uri(location)
+
+    def write_index(block: pa.Table) -> pa.Table:
+        index = BenchmarkIndex(block.to_pylist(), max_edit_share, target_recall, min_item_words)
+        # Each attempt has a file of its own, so what a failed task leaves behind is never read.
+        path = f"{folder}/{uuid4().hex}.index"
+        with store.open_output_stream(path) as file:
+            cloudpickle.dump(index, file)
+        return pa.table({"path": [path]})
+
+    store.create_dir(folder)
+    try:
+        # A block is few bytes but much work. Left to itself, Spark would merge many of them into one task.
+        indexes = blocks.repartition(n_blocks, "block").groupBy("block").applyInArrow(write_index, "path string")
+        search = partial(_search_documents, store=store, index_paths=[row.path for row in indexes.collect()])
+        return texts.mapInArrow(search, MATCHES).checkpoint()
+    finally:
+        store.delete_dir(folder)
+
+
+def _search_documents(
+    batches: Iterator[pa.RecordBatch], store: FileSystem, index_paths: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Search all texts of a partition with every index, of which only one is in memory at a time."""
+    slices = bounded_batches(batches, BATCH_BYTES)
+    while held := list(islice(slices, BATCHES_PER_LOAD)):
+        for path in index_paths:
+            with store.open_input_stream(path) as file:
+                index = cloudpickle.loads(file.read())
+            for batch in held:
+                if found := list(index.search(batch["text"])):
+                    rows, item_ids, distances = zip(*found)
+                    yield pa.record_batch(
+                        {
+                            "doc_id": batch["doc_id"].take(list(rows)),
+                            "text_crc": batch["text_crc"].take(list(rows)),
+                            "item_id": pa.array(item_ids, pa.int64()),
+                            "edit_distance": pa.array(distances, pa.int32()),
+                        }
+                    )
+            del index
 
 
 def normalized_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -234,7 +259,7 @@ class WindowTable:
 class BenchmarkIndex:
     """A block of benchmark items, ready to be searched for."""
 
-    def __init__(self, block: list[Row], max_edit_share: float, target_recall: float, min_item_words: int) -> None:
+    def __init__(self, block: list[dict], max_edit_share: float, target_recall: float, min_item_words: int) -> None:
         words, bounds = normalized_words(pa.array([item["text"] for item in block], pa.string()))
         self.item_ids = [item["item_id"] for item in block]
         self.item_words = [words[bounds[item] : bounds[item + 1]] for item in range(len(block))]

@@ -1,12 +1,14 @@
 """The search for benchmark items, against the textbook edit distance."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import Row
 
 from firmweave.llm import decontamination
@@ -90,6 +92,39 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, block_bytes):
     assert in_any_order(found.drop("text_crc").collect()) == in_any_order(expected)
 
 
+def test_the_benchmark_is_indexed_in_tasks(spark, monkeypatch):
+    normalized_words = decontamination.normalized_words
+
+    def only_in_a_task(texts):
+        if TaskContext.get() is None:
+            raise AssertionError("Texts were normalized outside a task.")
+        return normalized_words(texts)
+
+    monkeypatch.setattr(decontamination, "normalized_words", only_in_a_task)
+    texts = documents(spark, [(n, prose(n, 20)) for n in range(30)])
+    found = decontamination.find_benchmark_items(texts, texts.withColumnRenamed("doc_id", "item_id"), block_bytes=1_000)
+    assert sorted(found.drop("text_crc").collect()) == [(n, n, 0) for n in range(30)]
+
+
+def test_many_blocks_take_one_scan_of_the_documents_and_leave_no_index_behind(spark, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    # With one text in a batch, the task has more batches than it holds at once.
+    monkeypatch.setattr(decontamination, "BATCH_BYTES", 1)
+    texts = documents(spark, [(n, prose(n, 20)) for n in range(40)]).coalesce(1)
+    found = decontamination.find_benchmark_items(
+        texts.mapInArrow(count_rows, texts.schema), texts.withColumnRenamed("doc_id", "item_id"), block_bytes=1_000
+    )
+    assert sorted(found.drop("text_crc").collect()) == [(n, n, 0) for n in range(40)]
+    assert rows_read.value == 40
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.index"))
+
+
 def test_an_item_is_not_found_across_two_texts():
     words = prose(1, 40).split()
     index = decontamination.BenchmarkIndex([Row(item_id=1, text=" ".join(words))], 0.15, 0.99, 5)
