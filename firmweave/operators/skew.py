@@ -1,6 +1,6 @@
 """Joining, numbering and looking along histories when one key, or one ordering, holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from firmweave.settings import ensure_checkpoint_dir
 
 ID_LANES = 16_384
+# The hashes of this many keys, some 50 MB as a hash table, are the most that a lookup broadcasts.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -22,6 +24,19 @@ def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -
     return rows.withColumns(key_hash).join(table.withColumns(key_hash), ["_key_hash", key], how).drop("_key_hash")
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table that have one of the keys. Few keys are counted, and then cost the table no shuffle.
+
+    This filters ahead of a join: by the broadcast hashes, a row with another key can slip through once in 2**44 rows.
+    ``keys`` is read twice, so it should be a table or a checkpoint.
+    """
+    keys = keys.select(key).distinct()
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return skew_join(table, keys, key, "left_semi").select(*table.columns)
+    hashes = F.broadcast(keys.select(F.xxhash64(key).alias("_key_hash")))
+    return table.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Put ``position``, counting from 1 without gaps, in front. The order must leave no ties.
 
@@ -90,3 +105,39 @@ def with_neighbour(
     neighbour = F.coalesce(F.last(value, ignorenulls=True).over(within_slice), "_carried")
     # The merge join leaves the rows partitioned the way the window needs them.
     return sliced.join(carried.hint("merge"), slice_keys).select(*rows.columns, neighbour.alias("neighbour"))
+
+
+def with_running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_number: Column,
+    totals: Mapping[str, tuple[Callable[[str], Column], Column]],
+) -> DataFrame:
+    """Add aggregates over each row and all its key's rows before it, for keys too large for one task.
+
+    Rows are sorted only within their slice. Each slice starts from one extra row that sums up the slices before it.
+
+    Args:
+        rows: The rows, which are read twice.
+        keys: The columns that identify a history; none if all rows form one.
+        order: The columns that order a history, nulls first.
+        slice_number: Cuts a history into slices that fit a task. It must never fall along the order.
+        totals: Per new column, a function such as ``sum`` or ``max`` that can combine its own results, and its input.
+    """
+    values = {name: value for name, (_, value) in totals.items()}
+    sliced = rows.withColumns({"_slice": slice_number, "_is_row": F.lit(True), **values})
+    slices_before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*[total(name).alias(name) for name, (total, _) in totals.items()])
+        .withColumns({name: total(name).over(slices_before) for name, (total, _) in totals.items()})
+        .dropna("all", subset=list(totals))
+    )
+    so_far = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: total(name).over(so_far) for name, (total, _) in totals.items()})
+        .where(F.col("_is_row"))
+        .drop("_slice", "_is_row")
+    )
