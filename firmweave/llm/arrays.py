@@ -21,6 +21,14 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int, row_bytes
             yield batch.slice(start, stop - start)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the texts, none of them null, without a copy, and the bounds of each text among them."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space. Returns the distinct words, each word's place among them, and the words per text."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
