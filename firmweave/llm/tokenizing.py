@@ -1,5 +1,6 @@
 """Turning texts into token ids inside a task, with a vocabulary file of the ``tokenizers`` library."""
 
+import codecs
 import os
 import re
 from array import array
@@ -9,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from firmweave.llm.arrays import split_words
+from firmweave.llm.arrays import split_words, text_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A plain word has only letters of ASCII and Latin-1, and may be followed by this punctuation.
@@ -21,13 +23,27 @@ MAX_REMEMBERED_BYTES = 24 << 20
 # A text on which encoding word by word has to give the tokenizer's own ids.
 PROBE = f"  The QUICK,\tbrown  Füße; it's 1984!!\r\n\n(Été) e\u0301 \u0301x\u00a0東京 {LETTERS}{PUNCTUATION}"
 
+MAX_REMEMBERED_FRAGMENTS = 400_000
+MAX_REMEMBERED_LENGTH = 64
+CLAUSE_MARKS = ",.;:!?"
+# A fragment of only Latin-1, Russian or common Chinese letters is one word, and goes to the tokenizer's model directly.
+ONE_WORD = re.compile(f" ?[{LETTERS}\u0410-\u044f\u4e00-\u9fa5]+")
+# How a byte-level model spells each byte: a visible one as in Latin-1, the others in turn from U+0100 on.
+HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLINGS = "".join(chr(0x100 + HIDDEN_BYTES.index(code) if code in HIDDEN_BYTES else code) for code in range(256))
+# The first bytes of the UTF-8 forms of all white space beyond ASCII.
+WIDE_SPACE_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
+IS_CLAUSE_MARK = np.isin(np.arange(256), list(CLAUSE_MARKS.encode()))
+IS_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
+OPENS_WORD = IS_ALPHANUMERIC | ((np.arange(256) >= 0xC0) & ~np.isin(np.arange(256), WIDE_SPACE_BYTES))
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a tokenizer file, by default ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR``.
+
+def read_tokenizer(path: str | None = None, default_name: str = DEFAULT_TOKENIZER) -> str:
+    """The definition in a tokenizer file; without a path, in that of the default name in ``$TOKENIZER_DIR``.
 
     It travels with the job, so only the machine that starts the job needs the file.
     """
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)).read_text(encoding="utf-8")
 
 
 class TextEncoder:
@@ -95,3 +111,66 @@ class TextEncoder:
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return [array(self.id_type, encoding.ids).tobytes() for encoding in encodings]
+
+
+class ByteLevelEncoder:
+    """Encodes texts as the tokenizer does, into unsigned 32-bit ids, and a byte-level tokenizer's many times as fast.
+
+    No token of such a tokenizer reaches over the space or line break in front of a word, or from a word into the
+    comma or full stop behind it. The encoder cuts texts into *fragments* there, sends each distinct fragment through
+    the tokenizer once and remembers its ids. Any other tokenizer gets whole texts.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.model, self.known = self.tokenizer.model, {}
+
+        # An added token must neither hold a cut nor depend on what stands beside it.
+        splitter = self.tokenizer.pre_tokenizer
+        self.by_fragment = (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not (splitter.add_prefix_space or self.tokenizer.normalizer)
+            and all(
+                re.fullmatch(rf"[<\[][^\s{CLAUSE_MARKS}]*", token.content)
+                and not (token.lstrip or token.rstrip or token.single_word)
+                for token in self.tokenizer.get_added_tokens_decoder().values()
+            )
+        )
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, packed in little-endian order. A null text has none."""
+        texts = texts.fill_null("")
+        if not self.by_fragment:
+            return pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
+
+        data, bounds = text_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        before_word, line_break = OPENS_WORD.take(data[1:]) & ~is_cut[1:-1], data[:-1] == ord("\n")
+        is_cut[:-2] |= before_word & (line_break | (data[:-1] == ord(" ")))
+        is_cut[1:-1] |= (before_word & line_break) | (IS_ALPHANUMERIC.take(data[:-1]) & IS_CLAUSE_MARK.take(data[1:]))
+
+        cuts = np.flatnonzero(is_cut)
+        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        numbered = fragments.dictionary_encode()
+        if len(self.known) > MAX_REMEMBERED_FRAGMENTS:
+            self.known.clear()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([self.known.get(fragment) or self._learn(fragment) for fragment in distinct], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(cuts.searchsorted(bounds), ids.take(numbered.indices)), b"")
+
+    def _learn(self, fragment: str) -> bytes:
+        if ONE_WORD.fullmatch(fragment):
+            spelled, _ = codecs.charmap_decode(fragment.encode(), "strict", BYTE_SPELLINGS)
+            ids = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        else:
+            ids = self._encode_whole(fragment)
+        if len(fragment) <= MAX_REMEMBERED_LENGTH:
+            self.known[fragment] = ids
+        return ids
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
