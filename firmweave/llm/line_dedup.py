@@ -1,20 +1,30 @@
 """Remove blocks of lines that repeat anywhere in the corpus, such as shared menus, footers and quoted passages.
 
-1. A window of two lines rolls over each text, one line at a time, and the windows are counted by their hashes. Every
-   line of a repeated block lies in a repeated window, however short the block is and whatever stands around it.
-2. The windows whose hash repeats are fetched from their texts and compared byte by byte.
-3. All but the first occurrence of each merge into chunks, the longest runs of repeated lines, and these are cut out.
-
-A single line that happens to recur, such as "Thanks.", is never removed on its own. Blank lines don't count towards a
-window: those inside a block go with it, and those around it stay. Everything runs as built-in expressions.
+1. A hash rolls over the hashes of a text's lines, and the text is cut into *chunks* behind each line where that hash
+   is lower than at both neighbours. A cut depends only on the lines around it, so a block is cut alike wherever it
+   stands, and an inserted line moves only the cuts next to it.
+2. The chunks are counted by their hashes. Those that repeat are fetched from their texts and compared byte by byte,
+   and all but the first occurrence of each are removed.
+3. A block seldom begins and ends at a cut. So the lines that the chunks leave are compared in the same way in windows
+   of two lines, which takes off the edges of blocks, and the blocks that are too short to hold a whole chunk.
+
+A single line that happens to recur, such as "Thanks.", is never removed on its own. Blank lines count towards neither
+chunks nor windows: those inside a block go with it, and those around it stay. Everything runs as built-in expressions.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.llm.staging import checkpoint_and_free_shuffles
 from firmweave.operators.skew import skew_join
 
+# The rolling hash is a polynomial in the hashes of this many lines, modulo a Mersenne prime.
+ROLLING_LINES = 2
+ROLLING_BASE = 1_000_003
+ROLLING_MODULUS = 2**31 - 1
+
+TEXT_KEY = ["doc_id", "text_crc"]
+
 
 def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the multi-line chunks that occur earlier in the corpus, and how much it lost."""
@@ -25,12 +35,13 @@ def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataFrame:
     """Remove each block of lines that also starts earlier: at a smaller ``doc_id``, or further up in the same text.
 
-    Returns every input row with the ``text`` that is left, and adds ``n_lines``, ``n_removed_lines`` and
-    ``n_removed_chunks``, which replace columns of those names. Blocks that overlap or touch count as one chunk. All
-    other columns pass through.
+    Returns every input row with the ``text`` that is left, and adds ``n_lines``, ``n_removed_lines``,
+    ``n_removed_chunks`` and ``n_edge_lines``, the removed lines that lay in no repeated chunk. These replace columns of
+    their names, and all other columns pass through. Chunks that overlap or touch count as one.
 
-    A null text stays null and has no lines. A row without ``doc_id`` takes no part and keeps its text. Repeated rows
-    all get the same result, and different texts under one id are ordered by their checksums.
+    A null text stays null and has no lines, and a very long text is cut whole in its own row. A row without ``doc_id``
+    takes no part and keeps its text. Repeated rows all get the same result, and different texts under one id are
+    ordered by their checksums. An empty table gives no rows.
 
     Args:
         documents: Rows with ``doc_id`` and ``text``.
@@ -42,46 +53,34 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataF
         "doc_id", F.crc32("text").alias("text_crc"), F.split("text", "\n").alias("lines")
     )
 
-    # The windows overlap and would be twice the size of the corpus, so only their hashes and places are counted.
-    windows = line_windows(texts, window_lines)
-    repeated_hashes = windows.groupBy("window_hash").count().where(F.col("count") > 1).select("window_hash")
-    suspect_spans = (
-        skew_join(windows, repeated_hashes, "window_hash")
-        .groupBy("doc_id", "text_crc")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
-
-    def with_content(span):
-        lines = F.slice("lines", span["start"] + 1, span["end"] - span["start"])
-        return span.withField("content", F.array_join(lines, "\n"))
-
-    suspects = checkpoint_and_free_shuffles(
-        texts.join(suspect_spans, ["doc_id", "text_crc"]).select(
-            "doc_id", "text_crc", F.inline(F.transform("spans", with_content))
-        )
-    )
+    chunks = checkpoint_and_free_shuffles(line_chunks(texts, window_lines))
+    repeated_chunks = checkpoint_and_free_shuffles(later_copies(chunks.drop("windows").dropna(), texts))
 
-    # Grouping and joining on the content itself compares its bytes, so a collision of hashes removes nothing.
-    place = F.struct("doc_id", "text_crc", "start")
-    originals = suspects.groupBy("content").agg(F.min(place).alias("first_place"))
+    # A window inside a removed chunk is no first occurrence, so the others can be judged without it.
+    is_open = F.col("is_repeated").isNull()
+    open_windows = chunks.join(
+        repeated_chunks.withColumn("is_repeated", F.lit(True)), [*TEXT_KEY, "start", "end"], "left"
+    ).select(*TEXT_KEY, F.inline(F.filter("windows", lambda window: is_open | (window["end"] > F.col("end")))))
     repeats = (
-        skew_join(suspects, originals, "content")
-        .where(place > F.col("first_place"))
-        .groupBy("doc_id", "text_crc")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        repeated_chunks.withColumn("chunk_lines", F.col("end") - F.col("start"))
+        .union(later_copies(open_windows, texts).withColumn("chunk_lines", F.lit(0)))
+        .groupBy(*TEXT_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"), F.sum("chunk_lines"))
+        .toDF(*TEXT_KEY, "spans", "chunk_lines")
     )
 
-    # A chunk reaches from a window with a gap before it to the next window with a gap behind it.
+    # No span lies strictly inside another. So a run reaches from a span with a gap before it to the next with a gap
+    # behind it.
     last = F.array_size("spans") - 1
     opening = F.filter("spans", lambda span, n: (n == 0) | (F.get("spans", n - 1)["end"] < span["start"]))
     closing = F.filter("spans", lambda span, n: (n == last) | (span["end"] < F.get("spans", n + 1)["start"]))
-    chunks = F.zip_with(opening, closing, lambda first, final: first.withField("end", final["end"]))
-    removals = checkpoint_and_free_shuffles(repeats.select("doc_id", "text_crc", chunks.alias("removed")))
+    runs = F.zip_with(opening, closing, lambda first, final: first.withField("end", final["end"]))
+    removals = checkpoint_and_free_shuffles(repeats.select(*TEXT_KEY, runs.alias("removed"), "chunk_lines"))
 
     # The input row travels as one struct, so none of its columns can clash with those used here.
     marked = (
         documents.select("doc_id", F.crc32("text").alias("text_crc"), F.struct("*").alias("document"))
-        .join(removals, ["doc_id", "text_crc"], "left")
+        .join(removals, TEXT_KEY, "left")
         .withColumns({"lines": F.split("document.text", "\n"), "removed": F.coalesce("removed", F.array())})
     )
     kept_runs = F.zip_with(
@@ -96,20 +95,74 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataF
         .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"))
         .withField("n_removed_lines", removed_lines.cast("bigint"))
         .withField("n_removed_chunks", F.array_size("removed").cast("bigint"))
+        .withField("n_edge_lines", removed_lines - F.coalesce("chunk_lines", F.lit(0)))
     )
     return marked.select(result.alias("result")).select("result.*")
 
 
-def line_windows(texts: DataFrame, window_lines: int = 2) -> DataFrame:
-    """Each window of a text's ``lines``: ``doc_id``, ``text_crc``, lines ``start`` up to ``end``, ``window_hash``."""
+def line_chunks(texts: DataFrame, window_lines: int = 2) -> DataFrame:
+    """The chunks of each text's ``lines``: its key, the lines ``start`` up to ``end``, and their ``hash``.
+
+    A chunk that is shorter than a window has no hash. ``windows`` lists, in the same form, those that start in it.
+    """
+    n_lines = F.array_size("numbers")
+
+    def line_hash(number: Column) -> Column:
+        return F.pmod(F.xxhash64(F.get("lines", number)), F.lit(ROLLING_MODULUS))
+
+    def rolling_hash(_: Column, place: Column) -> Column:
+        value = F.lit(0)
+        for back in reversed(range(ROLLING_LINES)):
+            value = (value * ROLLING_BASE + F.coalesce(F.get("line_hashes", place - back), F.lit(0))) % ROLLING_MODULUS
+        return value
 
-    def window(start, last):
-        content = F.array_join(F.slice("lines", start + 1, last + 1 - start), "\n")
-        return F.struct(start.alias("start"), (last + 1).alias("end"), F.xxhash64(content).alias("window_hash"))
+    def cut_behind(value: Column, place: Column) -> Column:
+        is_lowest = (value < F.get("rolling", place - 1)) & (value <= F.get("rolling", place + 1))
+        return F.when(is_lowest | (place == n_lines - 1), place + 1)
+
+    def span(first: Column, stop: Column) -> Column:
+        """The stretch over the lines with words from the ``first`` up to the ``stop``."""
+        start, end = F.get("numbers", first), F.get("numbers", stop - 1) + 1
+        content_hash = F.when(stop - first >= window_lines, F.xxhash64(_content(start, end)))
+        return F.struct(start.alias("start"), end.alias("end"), content_hash.alias("hash"))
+
+    def chunk(stop: Column, number: Column) -> Column:
+        first, last_start = F.coalesce(F.get("cuts", number - 1), F.lit(0)), F.least(stop - 1, n_lines - window_lines)
+        windows = F.transform(F.sequence(first, last_start), lambda start: span(start, start + window_lines))
+        return span(first, stop).withField("windows", F.when(first <= last_start, windows))
 
     lines_with_words = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(r"\S"), number)))
-    n_windows = F.greatest(F.array_size("numbers") - window_lines + 1, F.lit(0))
-    starts, lasts = F.slice("numbers", 1, n_windows), F.slice("numbers", window_lines, n_windows)
-    return texts.withColumn("numbers", lines_with_words).select(
-        "doc_id", "text_crc", F.inline(F.zip_with(starts, lasts, window))
+    return (
+        texts.withColumn("numbers", lines_with_words)
+        .withColumn("line_hashes", F.transform("numbers", line_hash))
+        .withColumn("rolling", F.transform("line_hashes", rolling_hash))
+        .withColumn("cuts", F.array_compact(F.transform("rolling", cut_behind)))
+        .select(*TEXT_KEY, F.inline(F.transform("cuts", chunk)))
+    )
+
+
+def later_copies(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """The key, ``start`` and ``end`` of those hashed spans whose bytes an earlier one has, once each.
+
+    Only hashes and places are counted, and only the lines of spans whose hash repeats are fetched.
+    """
+    repeated_hashes = spans.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    suspect_spans = (
+        skew_join(spans, repeated_hashes, "hash")
+        .groupBy(*TEXT_KEY)
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    )
+    with_content = F.transform("spans", lambda span: span.withField("content", _content(span["start"], span["end"])))
+    suspects = checkpoint_and_free_shuffles(
+        texts.join(suspect_spans, TEXT_KEY).select(*TEXT_KEY, F.inline(with_content))
     )
+
+    # Grouping and joining on the content itself compares its bytes, so a collision of hashes removes nothing.
+    place = F.struct(*TEXT_KEY, "start")
+    originals = suspects.groupBy("content").agg(F.min(place).alias("first_place"))
+    copies = skew_join(suspects, originals, "content").where(place > F.col("first_place"))
+    return copies.select(*TEXT_KEY, "start", "end").distinct()
+
+
+def _content(start: Column, end: Column) -> Column:
+    return F.array_join(F.slice("lines", start + 1, end - start), "\n")

@@ -176,13 +176,33 @@ def test_windows_cover_a_text_and_resist_shifts(spark):
     block = lines(range(60))
     rows = [(shift, 0, lines(range(100, 100 + shift)) + block) for shift in range(5)]
     texts = spark.createDataFrame(rows, "doc_id bigint, text_crc bigint, lines array<string>")
-    windows = line_dedup.line_windows(texts).orderBy("doc_id", "start").collect()
-    block_hashes = [row.window_hash for row in windows if row.doc_id == 0]
+    windows = line_dedup.line_chunks(texts).select("doc_id", F.inline("windows")).orderBy("doc_id", "start").collect()
+    block_hashes = [row.hash for row in windows if row.doc_id == 0]
     assert len(set(block_hashes)) == 59
     for shift in range(5):
         own = [row for row in windows if row.doc_id == shift]
         assert [(row.start, row.end) for row in own] == [(start, start + 2) for start in range(59 + shift)]
-        assert [row.window_hash for row in own[shift:]] == block_hashes
+        assert [row.hash for row in own[shift:]] == block_hashes
+
+
+def test_an_inserted_line_moves_only_the_cuts_next_to_it(spark):
+    block = lines(range(300))
+    rows = [(0, 0, block), (1, 0, [*block[:150], "an inserted line", *block[150:]])]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text_crc bigint, lines array<string>")
+    chunks = line_dedup.line_chunks(texts).orderBy("start").collect()
+    before, after = ([row for row in chunks if row.doc_id == doc_id] for doc_id in (0, 1))
+    assert [row.start for row in before] == [0, *(row.end for row in before[:-1])] and before[-1].end == 300
+    assert {2, 3, 4} <= {row.end - row.start for row in before[:-1]} <= set(range(2, 12))
+
+    moved_back = {(row.start - (row.start > 150), row.hash) for row in after}
+    assert {(row.start, row.hash) for row in before if row.end < 149 or row.start > 153} <= moved_back
+
+
+def test_chunks_remove_a_long_block_and_windows_only_its_edges(spark):
+    block = lines(range(300))
+    rows = [(1, "\n".join(["first", *block, "last"])), (2, "\n".join(["a", "b", *block, "c"]))]
+    cut = line_dedup.remove_repeated_chunks(documents(spark, rows)).where("doc_id = 2").first()
+    assert (cut.text, cut.n_removed_lines, cut.n_removed_chunks) == ("a\nb\nc", 300, 1) and 0 < cut.n_edge_lines < 15
 
 
 def test_blocks_of_two_to_six_lines_go_whole_from_inside_other_text(spark):
@@ -208,7 +228,7 @@ def test_repeated_lines_are_those_that_brute_force_finds(spark, width):
     rng, pool = random.Random(2), [*lines(range(12)), "a", "b", "ok", "", " \t\r"]
     rows = awkward_rows() + [(1_000 + n, "\n".join(rng.choices(pool, k=rng.randrange(25)))) for n in range(150)]
     rows.append((2_000, "\n".join([prose(20, 8)] * 20_000)))
-    found = line_dedup.remove_repeated_chunks(documents(spark, rows), width)
+    found = line_dedup.remove_repeated_chunks(documents(spark, rows), width).drop("n_edge_lines")
     assert in_any_order(found.collect()) == in_any_order(lines_by_brute_force(rows, width))
 
 
