@@ -11,8 +11,9 @@ Distance is counted in edits of whole words, after case and punctuation are remo
 3. Each item that a key names is compared with that part of the document by exact edit distance.
 
 A window is embedded only if enough of its word pairs occur in the benchmark at all, which no copy within the allowed
-edits can fail. Tasks index the benchmark in blocks and save these in the shared folder. The search tasks load one
-block's index at a time from there, so the documents are read once and never shuffled.
+edits can fail. Tasks index the benchmark in blocks and save these in the shared folder. A search task normalizes each
+text once and routes it to just those blocks of which it can hold an item, loading one index at a time. So the
+documents are read once and never shuffled, and a larger benchmark adds little work for the texts that are clean.
 """
 
 import math
@@ -37,7 +38,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.llm.arrays import GOLDEN_RATIO, bounded_batches, expand, merge_intervals, split_words
+from firmweave.llm.arrays import GOLDEN_RATIO, bounded_batches, expand, merge_intervals, split_words, text_bytes
 from firmweave.settings import default_output_dir
 
 # An item's windows have the largest of these widths that fits into it. Together they cover all of it.
@@ -50,12 +51,19 @@ BATCH_BYTES = 4 << 20
 BATCH_WINDOWS = 256
 # A search task holds this many batches of text, so that loading an index pays off.
 BATCHES_PER_LOAD = 16
+# A router takes about a megabyte of memory per megabyte of benchmark.
+BLOCKS_PER_ROUTER = 64
+MAX_ANCHOR_WORDS = 5
+# The scripts that are written without spaces, and the Japanese length mark, which belongs to none.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}\x{30FC}])"
+# They all take three bytes or more in UTF-8, and start with at least this one.
+LOWEST_UNSPACED_BYTE = 0xE0
 
 MATCHES = "doc_id bigint, text_crc bigint, item_id bigint, edit_distance int"
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it is contaminated, how many items it contains, and the closest of them."""
+    """Per document, whether it is contaminated, how many items it has, and the closest, the lowest id on ties."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
@@ -83,14 +91,14 @@ def find_benchmark_items(
     benchmark: DataFrame,
     max_edit_share: float = 0.15,
     target_recall: float = 0.99,
-    min_item_words: int = 5,
     block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """One row for each input row and each item in it: ``doc_id``, ``text_crc``, ``item_id`` and ``edit_distance``.
 
-    Every match is verified, and unedited copies are always found. Null and empty texts contain nothing and are found
-    nowhere. Null ids are passed on, repeated documents give repeated rows, and repeated items count once. Other
-    columns are ignored.
+    Every match is verified, and unedited copies are always found. Every item that has a word is searched for, so leave
+    out those like "yes" that clean texts contain by chance. Null and empty texts contain nothing and are found nowhere,
+    and very long ones are searched whole. Null ids are passed on, repeated documents give repeated rows, and repeated
+    items count once. An empty table gives no rows, and other columns are ignored.
 
     While the search runs, the indexes lie in a folder of their own under ``spark.checkpoint.dir``, which Spark and
     PyArrow must both be able to reach from every machine.
@@ -101,11 +109,10 @@ def find_benchmark_items(
         max_edit_share: The edits allowed per word of an item, at most 0.25.
         target_recall: The share of copies with that many edits that one window must find. Copies with fewer edits,
             and items with several windows, are found more often.
-        min_item_words: Shorter items are not searched for, since clean texts contain them by chance.
         block_bytes: How much item text a block has on average. Its index takes up to a hundred times as much memory.
     """
-    if not (0 <= max_edit_share <= 0.25 and 0 < target_recall < 1 and min_item_words >= 1):
-        raise ValueError("max_edit_share must be from 0 to 0.25, target_recall below 1 and min_item_words positive.")
+    if not (0 <= max_edit_share <= 0.25 and 0 < target_recall < 1):
+        raise ValueError("max_edit_share must be from 0 to 0.25, and target_recall between 0 and 1.")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.crc32("text").alias("text_crc"), "text")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull()).distinct()
 
@@ -117,53 +124,79 @@ def find_benchmark_items(
     location = re.sub("^s3a:", "s3:", index_dir) if urlsplit(index_dir).scheme else os.path.abspath(index_dir)
     store, folder = FileSystem.from_uri(location)
 
-    def write_index(block: pa.Table) -> pa.Table:
-        index = BenchmarkIndex(block.to_pylist(), max_edit_share, target_recall, min_item_words)
+    def save(index: BenchmarkIndex | BlockRouter) -> str:
         # Each attempt has a file of its own, so what a failed task leaves behind is never read.
         path = f"{folder}/{uuid4().hex}.index"
         with store.open_output_stream(path) as file:
             cloudpickle.dump(index, file)
-        return pa.table({"path": [path]})
+        return path
+
+    def write_index(block: pa.Table) -> pa.Table:
+        index = BenchmarkIndex(block.to_pylist(), max_edit_share, target_recall)
+        return pa.table({"block": block["block"][:1], "path": [save(index)], "anchors": [index.anchors().tobytes()]})
+
+    def write_router(indexed: pa.Table) -> pa.Table:
+        anchors = [np.frombuffer(packed, np.uint64) for packed in indexed["anchors"].to_pylist()]
+        return pa.table({"path": [save(BlockRouter(indexed["path"].to_pylist(), anchors))]})
 
     store.create_dir(folder)
     try:
         # A block is few bytes but much work. Left to itself, Spark would merge many of them into one task.
-        indexes = blocks.repartition(n_blocks, "block").groupBy("block").applyInArrow(write_index, "path string")
-        search = partial(_search_documents, store=store, index_paths=[row.path for row in indexes.collect()])
+        routers = (
+            blocks.repartition(n_blocks, "block")
+            .groupBy("block")
+            .applyInArrow(write_index, "block bigint, path string, anchors binary")
+            .groupBy(F.floor(F.col("block") / BLOCKS_PER_ROUTER))
+            .applyInArrow(write_router, "path string")
+        )
+        search = partial(_search_documents, store=store, router_paths=[row.path for row in routers.collect()])
         return texts.mapInArrow(search, MATCHES).checkpoint()
     finally:
         store.delete_dir(folder)
 
 
 def _search_documents(
-    batches: Iterator[pa.RecordBatch], store: FileSystem, index_paths: list[str]
+    batches: Iterator[pa.RecordBatch], store: FileSystem, router_paths: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Search all texts of a partition with every index, of which only one is in memory at a time."""
+    """Search each text of a partition with the indexes that it is routed to, only one of them in memory at a time."""
+
+    def load(path: str) -> BenchmarkIndex | BlockRouter:
+        with store.open_input_stream(path) as file:
+            return cloudpickle.loads(file.read())
+
     slices = bounded_batches(batches, BATCH_BYTES)
-    while held := list(islice(slices, BATCHES_PER_LOAD)):
-        for path in index_paths:
-            with store.open_input_stream(path) as file:
-                index = cloudpickle.loads(file.read())
-            for batch in held:
-                if found := list(index.search(batch["text"])):
-                    rows, item_ids, distances = zip(*found)
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch["doc_id"].take(list(rows)),
-                            "text_crc": batch["text_crc"].take(list(rows)),
-                            "item_id": pa.array(item_ids, pa.int64()),
-                            "edit_distance": pa.array(distances, pa.int32()),
-                        }
-                    )
-            del index
+    normalized = ((batch.drop_columns("text"), *normalized_words(batch["text"])) for batch in slices)
+    while held := list(islice(normalized, BATCHES_PER_LOAD)):
+        for router in map(load, router_paths):
+            routes = [router.route(words, bounds) for _, words, bounds in held]
+            for path in sorted(set().union(*routes)):
+                index = load(path)
+                for (ids, words, bounds), rows_by_path in zip(held, routes):
+                    if path in rows_by_path:
+                        yield from _search_rows(index, ids, words, bounds, rows_by_path[path])
+                del index
+
+
+def _search_rows(
+    index: "BenchmarkIndex", ids: pa.RecordBatch, words: np.ndarray, bounds: np.ndarray, rows: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The matches in some rows of a normalized batch."""
+    counts = np.diff(bounds)[rows]
+    row, place = expand(counts)
+    if found := list(index.search(words[bounds[rows][row] + place], np.append(0, np.cumsum(counts)))):
+        matched, item_ids, distances = zip(*found)
+        matches = ids.take(rows[list(matched)]).append_column("item_id", pa.array(item_ids, pa.int64()))
+        yield matches.append_column("edit_distance", pa.array(distances, pa.int32()))
 
 
 def normalized_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, without case and punctuation, and the bounds of each text's words among them.
 
-    Chinese and Japanese are written without spaces, so each of their characters counts as a word.
+    In the scripts that are written without spaces, such as Chinese and Thai, each character counts as a word.
     """
-    spaced = pc.replace_substring_regex(texts, r"([\x{3040}-\x{30FF}\x{3400}-\x{9FFF}])", r" \1 ")
+    spaced = texts.fill_null("")
+    if text_bytes(spaced)[0].max(initial=0) >= LOWEST_UNSPACED_BYTE:
+        spaced = pc.replace_substring_regex(spaced, UNSPACED, r" \1 ")
     vocabulary, words, counts = split_words(spaced)
     folded = unicodedata.normalize("NFKC", "\n".join(vocabulary.to_numpy(zero_copy_only=False))).casefold()
     spellings = re.sub(r"[^\w\n]+", "", folded).encode().split(b"\n")
@@ -259,7 +292,7 @@ class WindowTable:
 class BenchmarkIndex:
     """A block of benchmark items, ready to be searched for."""
 
-    def __init__(self, block: list[dict], max_edit_share: float, target_recall: float, min_item_words: int) -> None:
+    def __init__(self, block: list[dict], max_edit_share: float, target_recall: float) -> None:
         words, bounds = normalized_words(pa.array([item["text"] for item in block], pa.string()))
         self.item_ids = [item["item_id"] for item in block]
         self.item_words = [words[bounds[item] : bounds[item + 1]] for item in range(len(block))]
@@ -267,7 +300,7 @@ class BenchmarkIndex:
 
         windows_by_width = defaultdict(list)
         for item, words in enumerate(self.item_words):
-            if len(words) >= min_item_words:
+            if len(words):
                 width = max(width for width in WINDOW_WIDTHS if width <= len(words))
                 last = len(words) - width
                 windows_by_width[width] += [(item, offset) for offset in (*range(0, last, width), last)]
@@ -294,9 +327,20 @@ class BenchmarkIndex:
         """The cell of each pair of neighbouring words in the table of known pairs."""
         return ((words[..., :-1] * GOLDEN_RATIO + words[..., 1:]) >> (64 - PAIR_TABLE_BITS)).view(np.int64)
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int | None, int]]:
-        """The row, item id and least edit distance of every item that one of the texts contains."""
-        words, bounds = normalized_words(texts)
+    def anchors(self) -> np.ndarray:
+        """The hashes of a few words from each of an item's parts, of which it has one more than it allows edits.
+
+        A copy leaves at least one part unedited, so a text without any anchor holds none of the items.
+        """
+        anchors = [np.empty(0, np.uint64)]
+        for words, max_edits in zip(self.item_words, self.max_edits):
+            if part := len(words) // (max_edits + 1):
+                *_, hashes = islice(run_hashes(words), part)
+                anchors.append(hashes[::part][: max_edits + 1])
+        return np.unique(np.concatenate(anchors))
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, int]]:
+        """The row, item id and least edit distance of every item in the texts that have these normalized words."""
         padded = np.pad(words, (0, max(WINDOW_WIDTHS)))
         known = self.known_pairs.take(self.pair_cells(padded))
 
@@ -328,6 +372,37 @@ class BenchmarkIndex:
                 yield row, self.item_ids[item], distance
 
 
+class BlockRouter:
+    """Tells by their anchors which of some saved indexes a text has to be searched with."""
+
+    def __init__(self, paths: list[str], anchors: list[np.ndarray]) -> None:
+        blocks, all_anchors = np.repeat(np.arange(len(paths)), list(map(len, anchors))), np.concatenate(anchors)
+        order = all_anchors.argsort()
+        self.paths, self.anchors, self.blocks = paths, all_anchors[order], blocks[order]
+        # Few cells of this table are set, which spares most runs of words the search among the sorted anchors.
+        self.cell_bits = max(16, (16 * len(order)).bit_length())
+        self.cells = np.zeros(1 << self.cell_bits, bool)
+        self.cells[self.anchors >> (64 - self.cell_bits)] = True
+
+    def route(self, words: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+        """Per path of an index, the rows that have one of its anchors, if any do."""
+        routed = np.zeros((len(self.paths), len(bounds) - 1), bool)
+        for hashes in run_hashes(words):
+            places = np.flatnonzero(self.cells.take((hashes >> (64 - self.cell_bits)).view(np.int64)))
+            lowest = self.anchors.searchsorted(hashes[places])
+            hit, number = expand(self.anchors.searchsorted(hashes[places], "right") - lowest)
+            routed[self.blocks[lowest[hit] + number], bounds.searchsorted(places[hit], "right") - 1] = True
+        return {path: np.flatnonzero(rows) for path, rows in zip(self.paths, routed) if rows.any()}
+
+
+def run_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
+    """The hashes of all single words, then of all runs of two, and so on up to the longest anchor."""
+    hashes = np.zeros(len(words) + 1, np.uint64)
+    for before in range(MAX_ANCHOR_WORDS):
+        hashes = (hashes[:-1] + words[before:]) * GOLDEN_RATIO
+        yield hashes
+
+
 def infix_distance(pattern: list[int], text: list[int]) -> int:
     """The least edit distance between the pattern and any stretch of the text (Myers, 1999).
 

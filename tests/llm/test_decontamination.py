@@ -50,13 +50,13 @@ def test_a_walk_repeats_the_words_of_its_window_in_order():
 def test_copies_with_the_most_edits_allowed_reach_the_target_recall(lengths):
     rng, items = random.Random(0), [prose(length, length).split() for length in lengths]
     index = decontamination.BenchmarkIndex(
-        [Row(item_id=number, text=" ".join(item)) for number, item in enumerate(items)], 0.15, 0.99, 5
+        [Row(item_id=number, text=" ".join(item)) for number, item in enumerate(items)], 0.15, 0.99
     )
     texts = [
         [*prose(1_000 + n, n % 7).split(), *edited(item, len(item) * 15 // 100, rng), *prose(2_000 + n, n % 3).split()]
         for n, item in enumerate(items * 40)
     ]
-    found = list(index.search(pa.array([" ".join(words) for words in texts])))
+    found = list(index.search(*decontamination.normalized_words(pa.array([" ".join(words) for words in texts]))))
     assert len(found) >= 0.99 * len(texts)
     assert all(item_id == row % len(items) for row, item_id, _ in found)
     assert all(distance == plain_distance(items[item_id], texts[row]) for row, item_id, distance in found[:20])
@@ -89,7 +89,42 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, block_bytes):
         block_bytes=block_bytes,
     )
     expected = [(1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 1, 2), (11, None, 0), (None, 2, 0), (12, 2, 0), (12, 2, 0)]
-    assert in_any_order(found.drop("text_crc").collect()) == in_any_order(expected)
+    assert in_any_order(found.drop("text_crc").collect()) == in_any_order([*expected, (10, 5, 0)])
+
+
+def test_short_items_unspaced_scripts_and_ties_for_the_closest_item(spark, tmp_path):
+    thai = "เมืองหลวงของประเทศไทยคือเมืองอะไรและตั้งอยู่ริมแม่น้ำสายใด"
+    items = [(4, "Who wrote this poem?"), (3, thai), (9, "zeugma"), (2, "wrote this")]
+    rows = [(1, "Tell me: who wrote this poem, please"), (2, f"คำถามข้อแรก{thai}จงตอบ"), (3, "A ZEUGMA!"), (4, "who")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, items).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = decontamination.benchmark_decontamination(spark, str(tmp_path)).select("doc_id", "n_items", "item_id")
+    assert sorted(report.collect()) == [(1, 2, 2), (2, 1, 3), (3, 1, 9), (4, 0, None)]
+
+
+def test_the_matches_are_those_of_comparing_every_document_with_every_item(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_ROUTER", 2)
+    rng, items = random.Random(3), [prose(length, length).split() for length in (1, 2, 4, 7, 13, 14, 20, 27, 40, 55)]
+    texts = [
+        [*prose(100 + n, 5).split(), *edited(item, rng.randint(0, len(item) // 4), rng), *prose(500 + n, 5).split()]
+        for n, item in enumerate(items * 15)
+    ]
+    distances = {(row, n, plain_distance(item, text)) for row, text in enumerate(texts) for n, item in enumerate(items)}
+    expected = {(row, n, distance) for row, n, distance in distances if 100 * distance <= 15 * len(items[n])}
+
+    benchmark = documents(spark, enumerate(map(" ".join, items))).toDF("item_id", "text")
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    found = set(decontamination.find_benchmark_items(corpus, benchmark, block_bytes=300).drop("text_crc").collect())
+    assert found <= expected and len(found) >= 0.99 * len(expected) and 100 < len(expected) < len(texts)
+
+
+def test_a_copy_is_always_routed_to_its_block_and_a_clean_text_to_none():
+    rng, items = random.Random(5), [prose(length, length).split() for length in (1, 3, 6, 7, 19, 20, 41, 120)]
+    indexes = [decontamination.BenchmarkIndex([Row(item_id=0, text=" ".join(item))], 0.15, 0.5) for item in items]
+    router = decontamination.BlockRouter(list("abcdefgh"), [index.anchors() for index in indexes])
+    texts = [" ".join(edited(item, len(item) * 15 // 100, rng)) for item in items * 50]
+    routes = router.route(*decontamination.normalized_words(pa.array([*texts, prose(999, 5000, "xyz"), None])))
+    assert [routes[path].tolist() for path in "abcdefgh"] == [list(range(block, 400, 8)) for block in range(8)]
 
 
 def test_the_benchmark_is_indexed_in_tasks(spark, monkeypatch):
@@ -127,8 +162,9 @@ def test_many_blocks_take_one_scan_of_the_documents_and_leave_no_index_behind(sp
 
 def test_an_item_is_not_found_across_two_texts():
     words = prose(1, 40).split()
-    index = decontamination.BenchmarkIndex([Row(item_id=1, text=" ".join(words))], 0.15, 0.99, 5)
-    assert list(index.search(pa.array([" ".join(words[:20]), " ".join(words[20:])]))) == []
+    index = decontamination.BenchmarkIndex([Row(item_id=1, text=" ".join(words))], 0.15, 0.99)
+    halves = decontamination.normalized_words(pa.array([" ".join(words[:20]), " ".join(words[20:])]))
+    assert list(index.search(*halves)) == []
 
 
 @pytest.mark.parametrize("n_documents, n_items", [(0, 1), (1, 0)])
