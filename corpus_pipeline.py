@@ -3,6 +3,12 @@
 Each stage works on everything that the one before it kept, and is written as Parquet before the next one reads it. A
 lost executor therefore costs part of one stage at most, and every stage's output can be inspected afterwards.
 
+Cutting repeated lines takes away just what near copies share, and parts of a benchmark item that several documents
+quote. So the two stages behind the cut judge a row both by what is left of it and by its uncut text.
+
+In every stage an empty table gives an empty table, texts of any length are read whole, and further columns pass
+through whatever their names. Repeated rows share one fate, until near deduplication keeps one of them.
+
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///runs/1
 """
 
@@ -13,9 +19,10 @@ from pyspark.sql import functions as F
 
 from firmweave.llm.decontamination import find_benchmark_items
 from firmweave.llm.line_dedup import remove_repeated_chunks
-from firmweave.llm.near_dedup import drop_near_duplicates
+from firmweave.llm.near_dedup import drop_near_duplicates, text_digest
 from firmweave.llm.packing import count_tokens, pack_into_batches
-from firmweave.llm.quality_rules import judge_documents
+from firmweave.llm.quality_rules import MIN_WORDS, judge_documents
+from firmweave.llm.staging import checkpoint_and_free_shuffles
 from firmweave.settings import default_output_dir
 
 
@@ -29,33 +36,58 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines from the texts and recount ``n_chars``. Rows left without words go."""
+    """Cut repeated chunks of lines from the texts and recount ``n_chars``. Null and empty texts stay as they are.
+
+    A row goes if the cut leaves it fewer words than the quality rules ask for.
+    """
     cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("document")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select(
+    long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    return cut.where((F.col("n_removed_lines") == 0) | long_enough).select(
         *[changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns]
     )
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near copies, that with the smallest ``doc_id``."""
-    return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
+    """Keep one row of each class of near copies, that with the smallest ``doc_id``. Texts without words are a class."""
+    return drop_near_duplicates(docs, threshold=0.8, shingle_words=5, former_texts=uncut_texts(spark, docs, sf_dir))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that contain an item of ``benchmark``, whole or slightly edited. Null and empty texts stay."""
+    """Drop the rows that have or had an item of ``benchmark``, whole or slightly edited. Null and empty texts stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = find_benchmark_items(docs, benchmark)
+    uncut = uncut_texts(spark, docs, sf_dir)
+    owners = uncut.select("doc_id", F.crc32("text").alias("text_crc"), "row_crc")
+    leaks = (
+        find_benchmark_items(docs.select("doc_id", "text").union(uncut.select("doc_id", "text")), benchmark)
+        .join(owners, ["doc_id", "text_crc"], "left")
+        .select("doc_id", F.explode(F.array_compact(F.array("text_crc", "row_crc"))).alias("text_crc"))
+        .distinct()
+    )
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("leaks.doc_id"))
     same_text = F.crc32("docs.text") == F.col("leaks.text_crc")
     return docs.alias("docs").join(leaks.alias("leaks"), same_id & same_text, "left_anti")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every row its batch and slot."""
+    """Give every sequence of every row its batch and slot. A null or empty text is a sequence of one end token."""
     return pack_into_batches(count_tokens(docs))
 
 
+def uncut_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """For each row that has lost lines: its ``doc_id``, ``row_crc`` and ``row_digest``, and the ``text`` that it had.
+
+    That is the text under its id in ``documents`` which has all its lines and more. A row without an id has none.
+    """
+    source = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+    rows = docs.select("doc_id", F.crc32("text"), text_digest(), F.octet_length("text"), line_hashes)
+    rows = rows.toDF("doc_id", "row_crc", "row_digest", "row_bytes", "row_lines").distinct()
+    has_all_lines = F.array_size(F.array_except("row_lines", line_hashes)) == 0
+    uncut = source.join(rows, "doc_id").where((F.octet_length("text") > F.col("row_bytes")) & has_all_lines)
+    return checkpoint_and_free_shuffles(uncut.select("doc_id", "row_crc", "row_digest", "text"))
+
+
 STAGES = [
     ("quality_rules", filter_by_quality),
     ("line_dedup", remove_repeated_lines),

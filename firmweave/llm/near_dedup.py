@@ -25,7 +25,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmweave.llm.arrays import GOLDEN_RATIO, bounded_batches, expand, mix, rabin_karp, split_words
@@ -51,10 +51,28 @@ def dart_minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(documents).drop("digest")
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """One row of each class, with all its columns: that with the smallest ``doc_id``, once even if it is repeated."""
-    kept = near_duplicate_classes(documents, threshold, shingle_words).where(F.col("kept"))
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, former_texts: DataFrame | None = None
+) -> DataFrame:
+    """One row of each class, with all its columns: that with the smallest ``doc_id``, once even if it is repeated.
+
+    Editing texts can hide that they were copies. ``former_texts`` may therefore give, for the row with a ``doc_id``
+    and a ``row_digest``, the ``text`` that it had before. Such a row stays only if neither text has an earlier copy.
+    """
+    if former_texts is None:
+        kept = near_duplicate_classes(documents, threshold, shingle_words).where(F.col("kept"))
+    else:
+        versions = documents.select("doc_id", "text").union(former_texts.select("doc_id", "text"))
+        owners = former_texts.select("doc_id", text_digest().alias("digest"), "row_digest").distinct()
+        kept = (
+            near_duplicate_classes(versions, threshold, shingle_words)
+            .join(owners, ["doc_id", "digest"], "left")
+            .withColumn("digest", F.explode(F.array_compact(F.array("digest", "row_digest"))))
+            .groupBy("doc_id", "digest")
+            .agg((F.bool_or("kept") & F.bool_and(F.col("class_id").eqNullSafe(F.col("doc_id")))).alias("kept"))
+            .where(F.col("kept"))
+        )
+    digest = text_digest().alias("digest")
     return (
         documents.select(F.struct(F.col("doc_id").cast("bigint"), digest).alias("key"), F.struct("*").alias("document"))
         .join(kept.select(F.struct("doc_id", "digest").alias("key")), "key", "left_semi")
@@ -64,6 +82,11 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_w
     )
 
 
+def text_digest() -> Column:
+    """The SHA-256 of a row's ``text``, null counting as empty."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
 def near_duplicate_classes(
     documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, bands: int = 32, band_size: int = 5
 ) -> DataFrame:

@@ -54,5 +54,23 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path):
     assert {row.doc_id for row in plan.collect()} == last.keys()
 
 
+def test_cutting_lines_hides_neither_near_copies_nor_leaks_and_leaves_no_stubs(spark, tmp_path):
+    item = [prose(1, 6), prose(2, 6), prose(3, 36)]
+    original = [prose(seed, 60) for seed in range(10, 20)]
+    near_copy = [*original[:5], *(f"{line} more" for line in original[5:])]
+    footer = f"{prose(30, 30)}\n{prose(31, 30)}"
+    rows = [
+        *[(n, "\n".join([prose(40 + n, 80), *item]) + f" {prose(50 + n, 80)}") for n in (1, 2)],
+        *[(3, "\n".join(original)), (4, "\n".join(near_copy))],
+        *[(5, f"{prose(5, 90)}\n{footer}"), (6, f"{prose(6, 50)}\n{footer}"), (7, f"{prose(7, 49)}\n{footer}")],
+        (8, f"{prose(8, 2000)}\n{footer}"),
+    ]
+    corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [" ".join(item)]), str(tmp_path / "out"))
+
+    outputs = [pq.read_table(tmp_path / "out" / f"{name}.parquet") for name, _ in corpus_pipeline.STAGES[1:]]
+    kept = [sorted(set(output["doc_id"].to_pylist())) for output in outputs]
+    assert kept == [[1, 2, 3, 4, 5, 6, 8], [1, 2, 3, 5, 6, 8], [3, 5, 6, 8], [3, 5, 6, 8]]
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
