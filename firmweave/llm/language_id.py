@@ -99,7 +99,8 @@ def _filter_reach() -> np.ndarray:
 def train_network(documents: DataFrame, max_windows: int = 40_000, steps: int = 800) -> ByteNetwork | None:
     """Train on ``text`` and ``lang``, or return None if no row has both a language and a letter.
 
-    Repeated texts add nothing to the sample. Other columns are ignored, and so is the order of the rows.
+    Repeated texts add nothing to the sample. Other columns are ignored, and so is the order of the rows. More values
+    of ``lang`` than the sample can give 16 windows each, 2,500 by default, raise a ValueError.
 
     Args:
         documents: The rows to learn from.
@@ -179,7 +180,8 @@ def with_language(documents: DataFrame, network: ByteNetwork | None) -> DataFram
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and its probability as ``score``.
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if there is no network.
-    Ties go to the language that sorts first. The two columns replace any of their names; all others pass through.
+    Ties go to the language that sorts first. All windows of a very long text count, and an empty table stays empty.
+    The two columns replace any of their names; all others pass through.
     """
     if network is None:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

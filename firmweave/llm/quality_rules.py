@@ -60,7 +60,8 @@ def judge_documents(
 
     A null text has no words. A null stratum is a stratum like any other. A stratum with too few labels to pass a test
     has a null slack, and only the base rules reject there. Null labels are ignored, a document with several is good
-    if one of them says so, and repeated rows count once. Other columns are ignored.
+    if one of them says so, and repeated rows count once. A very long text is measured whole, an empty table gives no
+    rows, and other columns are ignored.
 
     Args:
         documents: Rows with ``doc_id``, ``text`` and the stratum.
@@ -163,7 +164,10 @@ def with_signals(documents: DataFrame) -> DataFrame:
 
 
 def propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """The most profitable cutoff of each rule that is worth having, in the middle of the gap between two values."""
+    """The most profitable cutoff of each rule that is worth having, in the middle of the gap between two values.
+
+    Of equally profitable cutoffs the highest is taken, which rejects the fewest documents.
+    """
     steps = F.array(
         *[
             F.struct(F.lit(rule).alias("rule"), F.lit(step).alias("step"), F.floor(F.col(rule) / step).alias("level"))

@@ -65,6 +65,22 @@ def test_each_stratum_gets_the_least_slack_that_its_labels_can_certify(spark):
     assert dict(slacks.collect()) == {"clear": 1.0, "noisy": 1.25}
 
 
+def test_proposed_cutoffs_are_the_best_of_all_gaps_and_ties_go_to_the_loosest(spark):
+    rng, steps = random.Random(1), quality_rules.RULE_STEPS
+    levels = [(True, rng.randrange(30)) for _ in range(60)] + [(False, rng.randrange(20, 90)) for _ in range(400)]
+    tied = [(True, 0), *[(False, 10)] * 20, (True, 20), (False, 30)]
+    for rows in (levels, tied):
+        present = sorted({level for _, level in rows})
+        gaps = [
+            (sum(-20 if good else 1 for good, level in rows if level >= above), (below + above + 1) / 2)
+            for below, above in zip(present, present[1:])
+        ]
+        labelled = [{"good": good} | {rule: (level + 0.5) * steps[rule] for rule in steps} for good, level in rows]
+        proposed = quality_rules.propose_cutoffs(spark.createDataFrame(pa.Table.from_pylist(labelled)))
+        assert proposed == pytest.approx({rule: max(gaps)[1] * step for rule, step in steps.items()})
+    assert max(gaps) == (1, 25.5) and (1, 5.5) in gaps
+
+
 def test_junk_goes_while_unlabelled_good_documents_stay_in_every_stratum(spark):
     rng, rows = random.Random(0), []
     for doc_id in range(9_000):
@@ -103,6 +119,44 @@ def test_the_gradients_match_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], rel=1e-3)
 
 
+def plain_shares(network: language_id.ByteNetwork, text: str) -> np.ndarray:
+    """The mean probabilities of a text's bytes, window by window, filter by filter and place by place."""
+    data, shares = text.encode(), 0
+    widths = np.repeat(language_id.FILTER_WIDTHS, language_id.FILTERS_PER_WIDTH)
+    for start in range(0, len(data), 128):
+        vectors = [network.embedding[byte] for byte in data[start : start + 131].ljust(131, b"\xff")]
+        features = []
+        for number, width in enumerate(widths):
+            weights = network.filters[: width * language_id.EMBEDDING_SIZE, number]
+            best = max(np.concatenate(vectors[place : place + width]) @ weights for place in range(128))
+            features.append(max(0, best + network.filter_bias[number]))
+        odds = np.exp(np.array(features) @ network.output + network.output_bias)
+        shares += odds / odds.sum() * len(data[start : start + 128]) / len(data)
+    return shares
+
+
+def test_predictions_equal_plain_loops_and_ties_go_to_the_first_language(spark):
+    windows = np.random.default_rng(0).integers(97, 123, (6, language_id.READ_BYTES), dtype=np.uint8)
+    network = language_id.fit(windows, np.repeat([0, 1, 2], 2), ["a", "b", "c"], steps=5)
+    rows = list(enumerate(["x", "é" * 64, "y" * 129, prose(1, 70)]))
+    for row in language_id.with_language(documents(spark, rows), network).collect():
+        shares = plain_shares(network, row.text)
+        assert (row.lang_pred, row.score) == ("abc"[shares.argmax()], pytest.approx(shares.max(), rel=1e-4))
+
+    network.output[:], network.output_bias[:] = 0, [0, 1, 1]
+    assert {row.lang_pred for row in language_id.with_language(documents(spark, rows), network).collect()} == {"b"}
+    assert language_id.with_language(documents(spark, []), network).collect() == []
+
+
+def test_the_labels_of_held_out_documents_have_no_influence(spark, small_tables, tmp_path):
+    false_label = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "false").otherwise(F.col("lang"))
+    relabelled = spark.read.parquet(f"{small_tables}/documents.parquet").withColumn("lang", false_label)
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    found, expected = (sorted(language_id.byte_cnn_language_id(spark, d).collect()) for d in (tmp_path, small_tables))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], rel=1e-5)
+
+
 def test_held_out_documents_get_their_language(spark, medium_tables):
     truth = dict(spark.read.parquet(f"{medium_tables}/documents.parquet")["doc_id", "lang"].collect())
     predicted = language_id.byte_cnn_language_id(spark, medium_tables).collect()

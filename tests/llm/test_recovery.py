@@ -6,12 +6,32 @@ from contextlib import contextmanager
 from threading import Event
 
 import pytest
-from pyspark.sql import SparkSession
-
-from firmweave.llm import line_dedup, near_dedup, packing, substring_dedup, suffix_dedup, token_store, warc
+from pyspark.sql import DataFrame, SparkSession
+
+import corpus_pipeline
+from firmweave.llm import (
+    best_fit_packing,
+    decontamination,
+    importance_resampling,
+    language_id,
+    line_dedup,
+    near_dedup,
+    packing,
+    prefix_trie,
+    quality_rules,
+    substring_dedup,
+    suffix_dedup,
+    token_store,
+    warc,
+)
 from tests.support import assert_same_rows
 
-# The jobs that shuffle the corpus, number their rows or write files of their own.
+
+def trie_of_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    return prefix_trie.with_end_digests(prefix_trie.build_prefix_trie(turns))
+
+
 JOBS = [
     suffix_dedup.suffix_array_dedup,
     warc.warc_round_trip,
@@ -20,6 +40,13 @@ JOBS = [
     packing.length_bucket_packing,
     token_store.token_store_round_trip,
     near_dedup.dart_minhash_dedup,
+    decontamination.benchmark_decontamination,
+    quality_rules.risk_controlled_quality,
+    language_id.byte_cnn_language_id,
+    trie_of_conversations,
+    importance_resampling.target_importance_resampling,
+    best_fit_packing.linear_grouping_packing,
+    corpus_pipeline.run,
 ]
 
 
