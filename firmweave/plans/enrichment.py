@@ -19,7 +19,7 @@ from firmweave.plans.matching import merge_golden_records
 from firmweave.settings import DEFAULTS, Settings, default_output_dir
 from firmweave.sources import schemas
 from firmweave.sources.schemas import INDUSTRIES, LIST_FIELDS, OTHER_INDUSTRY, SCORE_TYPE, SIZES, UNKNOWN_SIZE
-from firmweave.sources.versions import publish_tables, table_path, table_paths
+from firmweave.sources.versions import next_step, publish_tables, table_path, table_paths
 
 # The questions put to the model, as they are named in the prompt_type column.
 INDUSTRY_PROMPT = "industry_classification"
@@ -210,6 +210,7 @@ def enrich_entities_with_model(
     """
     output_dir = output_dir or default_output_dir(spark)
     tables_dir, run_dir = tables_dir or output_dir, f"{output_dir}/versions/{uuid4().hex}"
+    step = next_step(spark, output_dir)
     calls = spark.createDataFrame([], CALL_LOG).limit(0)
     if earlier_log := table_paths(spark, tables_dir).get("entity_calls"):
         calls = spark.read.parquet(earlier_log).withColumnRenamed("entity_id", "record_id")
@@ -226,7 +227,7 @@ def enrich_entities_with_model(
     enriched = fill_gaps(companies, replies, key="record_id")
     enriched.withColumnRenamed("record_id", "entity_id").write.parquet(written["enriched_companies"])
     calls.withColumnRenamed("record_id", "entity_id").write.parquet(written["entity_calls"])
-    publish_tables(spark, output_dir, "enrich_entities_with_model", written, started_from=tables_dir)
+    publish_tables(spark, output_dir, "enrich_entities_with_model", written, started_from=tables_dir, step=step)
 
     exchange = F.struct(F.array_position(F.lit(list(QUESTIONS)), F.col("prompt_type")), "prompt_type", "output_text")
     exchanges = replies.groupBy(F.col("record_id").alias("entity_id")).agg(

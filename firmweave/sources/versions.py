@@ -1,7 +1,7 @@
 """Where the current version of each table lies.
 
-No job writes over a table. It writes the next version to a new place, and then *publishes* it by adding one file to
-``table_versions`` in its folder. That file names the current version of every table, those that the job didn't change
+No job writes over a table. It writes the next version to a new place, and then *publishes* it by adding one step to
+``table_versions`` in its folder. That step names the current version of every table, those that the job didn't change
 included. So all tables of a step appear together or not at all, and any job can start from any other's folder.
 """
 
@@ -14,9 +14,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from firmweave.sources import schemas
+from firmweave.sources.folders import Steps, matching_paths, qualified
 
-# One row per step and table. ``job`` ran the step, and ``written_in_step`` is the step that wrote this version.
-TABLE_VERSIONS = "step bigint, job string, table_name string, path string, written_in_step bigint"
+# One row per step and table. ``job`` ran the step, ``written_in_step`` is the step that brought in this version, and
+# ``inherited`` says that it was only taken over from the folder that a job started from.
+STEP_VERSIONS = "job string, table_name string, path string, written_in_step bigint, inherited boolean"
+TABLE_VERSIONS = f"{STEP_VERSIONS}, step bigint"
 
 
 class UnreadableTable(Exception):
@@ -35,15 +38,22 @@ def table_path(spark: SparkSession, folder: str, table: str) -> str:
 
 def current_versions(spark: SparkSession, folder: str) -> list[dict]:
     """The rows of the last step that was published in the folder, if any was."""
-    if "table_versions" not in _plain_tables(spark, folder):
-        return []
-    versions = spark.read.schema(TABLE_VERSIONS).parquet(f"{folder}/table_versions.parquet").collect()
-    last_step = max((row.step for row in versions), default=None)
-    return [row.asDict() for row in versions if row.step == last_step]
+    return _versions_in(spark, folder, next_step(spark, folder) - 1)
+
+
+def next_step(spark: SparkSession, folder: str) -> int:
+    """The number of the step that would be published in the folder now."""
+    last = _log(spark, folder).last()
+    return 0 if last is None else last + 1
 
 
 def publish_tables(
-    spark: SparkSession, folder: str, job: str, written: Iterable[str] | Mapping[str, str], started_from: str
+    spark: SparkSession,
+    folder: str,
+    job: str,
+    written: Iterable[str] | Mapping[str, str],
+    started_from: str,
+    step: int | None = None,
 ) -> None:
     """Make the written tables current in the folder, all at once.
 
@@ -52,24 +62,31 @@ def publish_tables(
         folder: Where readers will look.
         job: The name to record for this step.
         written: The names of tables that lie in the folder, or the path of each table by its name.
-        started_from: The folder whose stored tables stay current, as far as this one has published none of its own.
+        started_from: The folder whose stored tables stay current, as far as this one has written none of its own.
+        step: What :func:`next_step` was when the job began, if it builds on the tables of this very folder.
+
+    Raises:
+        ConcurrentCommit: If another job has published that step. Nothing of this one becomes current then.
     """
     if not isinstance(written, Mapping):
         written = {table: _plain_tables(spark, folder)[table] for table in written}
-    own = current_versions(spark, folder)
-    step = own[0]["step"] + 1 if own else 0
+    step = next_step(spark, folder) if step is None else step
+    in_place = qualified(spark, started_from) == qualified(spark, folder)
 
     stored = (*schemas.STORED_TABLES, *schemas.LOG_KEYS)
     inherited = {table: path for table, path in _plain_tables(spark, started_from).items() if table in stored}
-    if started_from != folder:
+    if not in_place:
         inherited |= {row["table_name"]: row["path"] for row in current_versions(spark, started_from)}
-    versions = {table: (path, step) for table, path in inherited.items()}
-    versions |= {row["table_name"]: (row["path"], row["written_in_step"]) for row in own}
-    versions |= {table: (_qualified(spark, path), step) for table, path in written.items()}
+    versions = {table: (path, step, True) for table, path in inherited.items()}
+    for row in _versions_in(spark, folder, step - 1):
+        if in_place or not row["inherited"]:
+            versions[row["table_name"]] = row["path"], row["written_in_step"], row["inherited"]
+    versions |= {table: (qualified(spark, path), step, False) for table, path in written.items()}
 
-    rows = [(step, job, table, *version) for table, version in sorted(versions.items())]
-    entry = spark.createDataFrame(pa.table(list(zip(*rows)), names=StructType.fromDDL(TABLE_VERSIONS).names))
-    entry.coalesce(1).write.mode("append").parquet(f"{folder}/table_versions.parquet")
+    rows = [(job, table, *version) for table, version in sorted(versions.items())]
+    entry = spark.createDataFrame(pa.table(list(zip(*rows)), names=StructType.fromDDL(STEP_VERSIONS).names))
+    with _log(spark, folder).commit(step) as draft:
+        entry.coalesce(1).write.parquet(draft.path)
 
 
 def check_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> None:
@@ -88,15 +105,16 @@ def check_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> Non
             raise UnreadableTable(f"Table {table} lacks the columns {', '.join(missing)}")
 
 
-def _plain_tables(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The full path of each ``<table>.parquet`` in a folder, on whatever file system the folder is."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*.parquet")
-    matches = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    paths = [match.getPath().toString() for match in matches]
-    return {path.rpartition("/")[2].removesuffix(".parquet"): path for path in paths}
+def _log(spark: SparkSession, folder: str) -> Steps:
+    return Steps(spark, f"{folder}/table_versions.parquet")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    """The path with its file system and from the root, so that it means the same in any later session."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+def _versions_in(spark: SparkSession, folder: str, step: int) -> list[dict]:
+    rows = _log(spark, folder).read([step], STEP_VERSIONS).collect() if step >= 0 else []
+    return [{"step": step, **row.asDict()} for row in rows]
+
+
+def _plain_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The full path of each ``<table>.parquet`` in a folder."""
+    paths = matching_paths(spark, f"{folder}/*.parquet")
+    return {path.rpartition("/")[2].removesuffix(".parquet"): path for path in paths}
