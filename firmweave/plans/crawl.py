@@ -22,7 +22,7 @@ from firmweave.plans.cleaning import clean_website, is_name
 from firmweave.plans.sites import FACTS, with_page_facts
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
-from firmweave.sources.versions import publish_tables, table_path, table_paths
+from firmweave.sources.versions import next_step, publish_tables, table_path, table_paths
 
 # The limits of a host that sets none of its own.
 DEFAULT_LIMITS = {"requests_per_second": 2.0, "requests_per_minute": 100, "requests_per_hour": 5000}
@@ -44,9 +44,16 @@ ROBOTS_LINE = r"(?im)^[ \t\x{FEFF}]*(user-agent|allow|disallow|crawl-delay)[ \t]
 MIN_DELAY_SECONDS = 1.0
 
 ANSWERS_PER_BATCH = 500
-ANSWER_SCHEMA = "url string, visited_at timestamp_ntz, status_code int, response_ms int, body string, error string"
+LAST_SECOND = pd.Timestamp.max.value // 10**9
+# A request that was put off instead of sent has only its url and the time when it falls due.
+ANSWER_SCHEMA = """
+    url string, visited_at timestamp_ntz, status_code int, response_ms int, body string, error string,
+    due_at timestamp_ntz"""
+NO_ANSWER = dict(url=None, visited_at=pd.NaT, status_code=None, response_ms=None, body=None, error=None, due_at=pd.NaT)
 VISITS = f"{schemas.SITE_VISITS}, error string, robots_error string"
 SKIPPED_SITES = "url string, skipped_at timestamp_ntz, reason string, detail string"
+DEFERRED_SITES = "url string, host string, due_at timestamp_ntz, robots_status_code int, robots_txt string"
+CRAWL_TABLES = {"site_visits": VISITS, "skipped_sites": SKIPPED_SITES, "deferred_sites": DEFERRED_SITES}
 
 
 # Audits of the requests made
@@ -279,16 +286,13 @@ def adaptive_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_minutes(requests: DataFrame) -> DataFrame:
     """Per host and clock minute, the outcomes of its distinct requests and the action they call for."""
-    time_into_minute = F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), "requested_at"))
     outcomes = requests.select(
         "request_id",
         F.lower("host").alias("host"),
-        (F.col("requested_at") - time_into_minute).alias("minute_start"),
+        clock_minute(F.col("requested_at")).alias("minute_start"),
         F.col("error_type").isNull().alias("succeeded"),
         F.col("error_type").isin(*THROTTLE_ERRORS).alias("was_throttled"),
     )
-    success_rate = F.col("success_rate")
-    action = F.when(success_rate > RAISE_ABOVE, "raise").when(success_rate < LOWER_BELOW, "lower").otherwise("keep")
     return (
         outcomes.distinct()
         .groupBy("host", "minute_start")
@@ -298,19 +302,33 @@ def host_minutes(requests: DataFrame) -> DataFrame:
             F.count_if("was_throttled").alias("throttled"),
         )
         .withColumn("success_rate", F.col("successes") / F.col("requests"))
-        .withColumn("action", action)
+        .withColumn("action", rate_action(F.col("success_rate")))
     )
 
 
+def clock_minute(moment: Column) -> Column:
+    """The start of the minute of a time without a zone, whatever the session's zone is."""
+    return moment - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), moment))
+
+
+def rate_action(success_rate: Column) -> Column:
+    """Whether a share of successes calls to raise, lower or keep the rate; null for null."""
+    decided = F.when(success_rate > RAISE_ABOVE, "raise").when(success_rate < LOWER_BELOW, "lower")
+    return decided.when(success_rate.isNotNull(), "keep")
+
+
+def action_factor(action: Column) -> Column:
+    """What an action multiplies the rate by."""
+    return F.when(action == "raise", RAISE_FACTOR).when(action == "lower", LOWER_FACTOR).otherwise(1.0)
+
+
 def host_days(minutes: DataFrame) -> DataFrame:
     """Per host and day, its ``minutes`` in order and their combined ``effect`` on any starting rate.
 
     Scaling a rate and holding it within bounds, any number of times, equals one scaling held between the results for
     the lowest and the highest rate. So days are folded independently, and no list exceeds 1440 minutes.
     """
-    action = F.col("action")
-    factor = F.when(action == "raise", RAISE_FACTOR).when(action == "lower", LOWER_FACTOR).otherwise(1.0)
-    brake = F.pow(F.lit(THROTTLE_FACTOR), "throttled")
+    factor, brake = action_factor(F.col("action")), F.pow(F.lit(THROTTLE_FACTOR), "throttled")
     minute = F.struct("minute_start", "throttled", "action", brake.alias("brake"), factor.alias("factor"))
     effect = F.struct(
         "day",
@@ -366,13 +384,13 @@ class HttpClient:
     Attributes:
         user_agent: How the crawler introduces itself.
         timeout_seconds: How long a host may stay silent.
-        max_bytes: A guard against endless answers, or None for no limit. The visit of a longer answer keeps its
+        max_bytes: A guard against endless answers; by default there is none. The visit of a longer answer keeps its
             status code and gets an error instead of a text.
     """
 
     user_agent: str = "firmweave"
     timeout_seconds: float = 30
-    max_bytes: int | None = 32 << 20
+    max_bytes: int | None = None
 
     def get(self, url: str) -> tuple[int, str]:
         """The status code and text of the answer, error pages included."""
@@ -426,7 +444,6 @@ class Crawler:
         requests_per_lane: A host with more requests is shared by several tasks, its *lanes*, which take turns by the
             clock so that together they keep its limits.
         max_lanes: The most tasks that share a host.
-        max_pause_seconds: A request to a host that asks for longer pauses fails at once, without being sent.
     """
 
     client: WebClient = HttpClient()
@@ -434,12 +451,9 @@ class Crawler:
     connections: int = 16
     requests_per_lane: int = 1000
     max_lanes: int = 32
-    max_pause_seconds: float = 3600
 
     def get(self, request: tuple) -> tuple[int, str | None]:
         """The status code and text of the answer to a row of the requests."""
-        if request.interval > self.max_pause_seconds:
-            raise TimeoutError(f"the host asks for pauses of {request.interval} seconds")
         return self.client.get(request.url)
 
     def answer_partition(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -456,15 +470,17 @@ class Crawler:
         for request in requests:
             connections.acquire()
             lane = request.host, request.lane
-            due = max(self.clock.now(), last_sent.get(lane, request.last_sent) + request.interval)
+            due = max(self.clock.now(), request.not_before, last_sent.get(lane, request.last_sent) + request.interval)
             if request.lanes > 1:
                 # The lanes of a host own the clock's intervals in rotation.
                 rotation = math.ceil((due / request.interval - request.lane) / request.lanes)
                 due = (rotation * request.lanes + request.lane) * request.interval
-            if request.interval <= self.max_pause_seconds:
+            if due - self.clock.now() > request.max_wait:
+                answer = pool.submit(dict, NO_ANSWER, url=request.url, due_at=_timestamp(due))
+            else:
                 self.clock.wait_until(due)
-            last_sent[lane] = self.clock.now()
-            answer = pool.submit(self._answer, request, last_sent[lane])
+                last_sent[lane] = self.clock.now()
+                answer = pool.submit(self._answer, request, last_sent[lane])
             answer.add_done_callback(lambda _: connections.release())
             yield answer
 
@@ -475,9 +491,9 @@ class Crawler:
         except Exception as failure:
             status_code = failure.status_code if isinstance(failure, AnswerTooLong) else None
             body, error = None, f"{type(failure).__name__}: {failure}"
-        return {
+        return NO_ANSWER | {
             "url": request.url,
-            "visited_at": pd.Timestamp(round(sent_at * 1e6), unit="us"),
+            "visited_at": _timestamp(sent_at),
             "status_code": status_code,
             "response_ms": round((time.perf_counter() - started) * 1000),
             "body": body,
@@ -490,7 +506,6 @@ class ReplayCrawler(Crawler):
     """Answers each request with what an earlier visit recorded for it. It neither waits nor touches the network."""
 
     clock: Clock = field(default_factory=SkippingClock)
-    max_pause_seconds: float = 86_400
 
     def get(self, request: tuple) -> tuple[int, str | None]:
         """The recorded answer that the request carries."""
@@ -551,6 +566,7 @@ def crawl_permitted_sites(
     tables_dir: str | None = None,
     settings: Settings = DEFAULTS,
     crawler: Crawler | None = None,
+    max_wait_seconds: float = 3600,
 ) -> DataFrame:
     """Crawl the company websites that their hosts' robots files permit, and return each one's outcome and page facts.
 
@@ -558,6 +574,10 @@ def crawl_permitted_sites(
     only after the pause that the file asks for. Without a ``crawler`` this is a dry run on the answers recorded in
     ``site_visits``. Publishes the ``site_visits`` and the ``skipped_sites``, with those of earlier runs in
     ``tables_dir``, which is ``output_dir`` unless given.
+
+    A pause of any length is kept. A real crawl doesn't hold a task for more than ``max_wait_seconds``, though: the
+    page's outcome is then ``deferred``, and it is published in ``deferred_sites`` with the time when it falls due.
+    Later runs go on with those pages under the same robots file, while the host's others are ``waiting``.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or default_output_dir(spark)
@@ -565,6 +585,10 @@ def crawl_permitted_sites(
     crawler = crawler or ReplayCrawler(clock=SkippingClock(settings.run_time.replace(tzinfo=UTC).timestamp()))
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(f"{data_dir}/company_records.parquet")
     sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
+    step, paths, earlier = next_step(spark, output_dir), table_paths(spark, tables_dir), {}
+    for table, schema in CRAWL_TABLES.items():
+        no_rows = spark.createDataFrame([], schema).limit(0)
+        earlier[table] = spark.read.schema(schema).parquet(paths[table]) if table in paths else no_rows
 
     def answers_to(requests: DataFrame, name: str, key: str, status: str, text: str, recorded_if: Column) -> DataFrame:
         """Send the requests and keep the answers as a table. In a replay, each brings its key's latest recording."""
@@ -582,39 +606,48 @@ def crawl_permitted_sites(
         paced_answers(requests, sources, crawler).write.parquet(f"{run_dir}/{name}.parquet")
         return spark.read.schema(ANSWER_SCHEMA).parquet(f"{run_dir}/{name}.parquet")
 
-    # Ask each host for its robots file.
-    pages = company_pages(raw).checkpoint()
-    hosts = pages.groupBy("host").agg(F.max("robots_url").alias("url"))
+    def seconds(moment: str) -> Column:
+        return (F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)").cast("double")
+
+    # Ask each host for its robots file, unless an earlier run has read it and left pages for later.
+    pages = company_pages(raw).join(earlier["deferred_sites"].drop("host"), "url", "left").checkpoint()
+    resumed = pages.where(F.col("due_at").isNotNull()).groupBy("host")
+    resumed = resumed.agg(F.max(F.struct(seconds("due_at").alias("not_before"), "robots_status_code", "robots_txt")))
+    resumed = resumed.toDF("host", "kept").select("host", "kept.*")
+    hosts = pages.groupBy("host").agg(F.max("robots_url").alias("url")).join(resumed, "host", "left_anti")
     has_robots_answer = F.col("robots_status_code").isNotNull()
-    since_epoch = F.col("visited_at") - F.lit("1970-01-01").cast("timestamp_ntz")
     robots = answers_to(hosts, "robots_answers", "host", "robots_status_code", "robots_txt", has_robots_answer).select(
         F.lower(F.regexp_extract("url", URL_HOST, 1)).alias("host"),
         F.col("status_code").alias("robots_status_code"),
         F.col("body").alias("robots_txt"),
         F.col("error").alias("robots_error"),
-        since_epoch.cast("decimal(18,6)").cast("double").alias("last_sent"),
+        seconds("visited_at").alias("last_sent"),
     )
+    robots = robots.unionByName(resumed, allowMissingColumns=True)
     permits = robots.join(robots_rules(robots.where(F.col("robots_status_code") == 200)), "host", "left")
 
     # Decide on each page, and request those that are open.
     path = F.coalesce(F.nullif(F.regexp_replace("url", URL_ORIGIN, ""), F.lit("")), F.lit("/"))
-    reason = F.when(~has_robots_answer, "robots_unknown").when(F.col("disallow_rule").isNotNull(), "disallowed")
+    reason = (
+        F.when(~has_robots_answer, "robots_unknown")
+        .when(F.col("disallow_rule").isNotNull(), "disallowed")
+        .when(F.col("not_before").isNotNull() & F.col("due_at").isNull(), "waiting")
+    )
     decided = (
-        skew_join(pages, permits, "host", "left")
+        skew_join(pages.select("url", "host", "due_at"), permits, "host", "left")
         .withColumn("disallow_rule", closed_by(path))
         .withColumns({"reason": reason, "delay_seconds": F.greatest("crawl_delay", F.lit(MIN_DELAY_SECONDS))})
-        .drop("rules")
+        .drop("rules", "due_at")
         .checkpoint()
     )
-    permitted = decided.where(F.col("reason").isNull()).select("url", "host", "delay_seconds", "last_sent")
+    max_wait = F.lit(math.inf if isinstance(crawler, ReplayCrawler) else float(max_wait_seconds)).alias("max_wait")
+    permitted = decided.where(F.col("reason").isNull())
+    permitted = permitted.select("url", "host", "delay_seconds", "last_sent", "not_before", max_wait)
     answers = answers_to(permitted, "page_answers", "url", "status_code", "html", F.lit(True))
     crawled = decided.join(answers.withColumnRenamed("body", "html"), "url", "left")
+    crawled = crawled.withColumn("reason", F.when(F.col("due_at").isNotNull(), "deferred").otherwise(F.col("reason")))
 
     # Add this run's rows to those of the earlier runs.
-    paths, earlier = table_paths(spark, tables_dir), {}
-    for table, schema in (("site_visits", VISITS), ("skipped_sites", SKIPPED_SITES)):
-        no_rows = spark.createDataFrame([], schema).limit(0)
-        earlier[table] = spark.read.schema(schema).parquet(paths[table]) if table in paths else no_rows
     last_id = earlier["site_visits"].agg(F.max("visit_id")).first()[0] or 0
     run_time = F.lit(settings.run_time.isoformat()).cast("timestamp_ntz")
     new_rows = {
@@ -623,10 +656,12 @@ def crawl_permitted_sites(
             {"skipped_at": run_time, "detail": F.coalesce("disallow_rule", "robots_error")}
         ),
     }
-    written = {table: f"{run_dir}/{table}.parquet" for table in new_rows}
+    written = {table: f"{run_dir}/{table}.parquet" for table in earlier}
+    deferred = crawled.where(F.col("reason") == "deferred").select(*earlier["deferred_sites"].columns)
+    deferred.write.parquet(written["deferred_sites"])
     for table, rows in new_rows.items():
         earlier[table].union(rows.select(*earlier[table].columns)).write.parquet(written[table])
-    publish_tables(spark, output_dir, "crawl_permitted_sites", written, started_from=tables_dir)
+    publish_tables(spark, output_dir, "crawl_permitted_sites", written, started_from=tables_dir, step=step)
 
     outcome = F.coalesce("reason", F.when(F.col("html").isNotNull(), "fetched").otherwise("failed")).alias("outcome")
     crawled = crawled.withColumn("html", F.when(F.col("status_code") == 200, F.col("html")))
@@ -650,12 +685,14 @@ def company_pages(raw: DataFrame) -> DataFrame:
 def paced_answers(requests: DataFrame, sources: DataFrame, crawler: Crawler) -> DataFrame:
     """Send distinct requests, each with ``url`` and ``host``, from the executors within the hosts' limits.
 
-    A request may also bring ``delay_seconds``, a least pause of its host, and ``last_sent``, when that host was last
-    asked. A host whose limit is zero is not contacted, and its requests get no row.
+    A request may also bring, all in seconds, ``delay_seconds``, a least pause of its host; ``last_sent``, when that
+    host was last asked; ``not_before``, when it may be asked again; and ``max_wait``, beyond which the request is put
+    off instead of waited for. A host whose limit is zero is not contacted, and its requests get no row.
     """
     partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    unstated = {"delay_seconds": F.lit(0.0), "last_sent": F.lit(-math.inf)}
-    requests = requests.withColumns({name: value for name, value in unstated.items() if name not in requests.columns})
+    unstated = {"delay_seconds": 0.0, "last_sent": -math.inf, "not_before": -math.inf, "max_wait": math.inf}
+    missing = {name: F.lit(value) for name, value in unstated.items() if name not in requests.columns}
+    requests = requests.withColumns(missing).fillna(unstated)
 
     # The pause between two requests that keeps all three limits of a host.
     per_second, per_minute, per_hour = (F.col(name) for name in DEFAULT_LIMITS)
@@ -668,13 +705,21 @@ def paced_answers(requests: DataFrame, sources: DataFrame, crawler: Crawler) ->
         .select("host", "lanes", F.greatest(1 / per_second, 60 / per_minute, 3600 / per_hour).alias("interval"))
     )
 
+    turns_take_too_long = F.col("interval") * (F.col("lanes") + 1) > F.col("max_wait")
     # A task's requests are interleaved by when they fall due, so that no host holds up the others.
     turn = F.row_number().over(Window.partitionBy("host", "lane").orderBy(~F.col("url").endswith("/robots.txt"), "url"))
     return (
         skew_join(requests, hosts, "host")
-        .withColumns({"lane": F.pmod(F.xxhash64("url"), "lanes"), "interval": F.greatest("interval", "delay_seconds")})
+        .withColumn("interval", F.greatest("interval", "delay_seconds"))
+        .withColumn("lanes", F.when(turns_take_too_long, 1).otherwise(F.col("lanes")))
+        .withColumn("lane", F.pmod(F.xxhash64("url"), "lanes"))
         .repartition(partitions, "host", "lane")
         .withColumn("due", (turn - 1) * F.col("interval") * F.col("lanes"))
         .sortWithinPartitions("due", "url")
         .mapInPandas(crawler.answer_partition, ANSWER_SCHEMA)
     )
+
+
+def _timestamp(seconds: float) -> pd.Timestamp:
+    """A host can ask for a pause of centuries. What falls beyond the last time that pandas holds is noted as that."""
+    return pd.Timestamp(round(min(seconds, LAST_SECOND) * 1e6), unit="us")

@@ -172,6 +172,39 @@ def test_a_closed_page_is_never_requested_and_the_pause_is_kept(spark, tmp_path)
     assert spark.read.parquet(table_path(spark, tmp_path, "skipped_sites")).count() == 4
 
 
+class SlowWeb:
+    """Asks for pauses of 25 hours."""
+
+    def get(self, url):
+        return 200, "User-agent: *\nCrawl-delay: 90000"
+
+
+def test_a_pause_of_over_a_day_is_kept_in_a_replay_and_across_real_runs(spark, tmp_path):
+    def visit_seconds(folder, start: datetime) -> list[float]:
+        visits = spark.read.parquet(table_path(spark, folder, "site_visits")).collect()
+        return sorted((visit.visited_at - start).total_seconds() for visit in visits)
+
+    status, robots_txt = SlowWeb().get("https://slow.example/robots.txt")
+    tables = write_tables(
+        tmp_path / "input",
+        company_records=[{"record_id": n, "company_name": "Shop", "website": f"slow.example/{n}"} for n in (1, 2)],
+        site_visits=[
+            {"visit_id": 1, "url": "https://slow.example", "robots_status_code": status, "robots_txt": robots_txt}
+        ],
+    )
+    crawl.crawl_permitted_sites(spark, tables, tmp_path / "replay")
+    assert visit_seconds(tmp_path / "replay", datetime(2025, 7, 1)) == [90_000, 180_000]
+
+    outcomes = []
+    for start in (0, 89_000, 179_000):
+        crawler = Crawler(SlowWeb(), crawl.SkippingClock(start))
+        result = crawl.crawl_permitted_sites(spark, tables, tmp_path, crawler=crawler)
+        outcomes.append([row.outcome for row in result.orderBy("website").collect()])
+    assert outcomes == [["deferred", "deferred"], ["fetched", "deferred"], ["waiting", "fetched"]]
+    assert visit_seconds(tmp_path, datetime(1970, 1, 1)) == [90_000, 180_000]
+    assert spark.read.parquet(table_path(spark, tmp_path, "deferred_sites")).isEmpty()
+
+
 def test_a_dry_run_replays_the_latest_recorded_answers(spark, tmp_path):
     fields = ("url", "status_code", "html", "robots_status_code", "robots_txt")
     recorded = [
