@@ -1,4 +1,4 @@
-"""Keep tables current while requests, payloads and records stream in.
+"""Keep tables current while payloads and records stream in.
 
 Each job reads the Parquet files that arrive in its input table's folder. It stops once it has caught up and returns
 the table that it maintains, unless ``every`` gives an interval such as ``"1 minute"`` at which to keep running. Started
@@ -11,44 +11,20 @@ too late.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from firmweave.operators.skew import skew_join
 from firmweave.plans.cleaning import clean_name, clean_records, clean_uen
-from firmweave.plans.crawl import START_RATE, host_days, host_minutes, rate_after_day
 from firmweave.plans.extraction import parse_payloads
 from firmweave.plans.loading import UPDATED_COLUMNS, company_rows
 from firmweave.settings import DEFAULTS, Settings, default_output_dir
 from firmweave.sources import schemas
 from firmweave.sources.versions import table_path
+from firmweave.streaming.queries import FILES_PER_BATCH, PARQUET_FILE_OR_FOLDER, await_all, start_stateful
 
-FILES_PER_BATCH = 1000
 BATCHES_PER_GENERATION = 32
-# The first listing of every company is remembered, and RocksDB holds that off the heap. The job applies these settings
-# unless the session has its own.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# The file source takes a folder or a glob, but no lone file. This glob matches a table either way.
-PARQUET_FILE_OR_FOLDER = "parque[t]"
-
-SEEN_REQUESTS = "request_id bigint, requested_at timestamp_ntz, host string, error_type string"
-HOST_HEALTH = """
-    host string, minute_start timestamp_ntz, requests bigint, successes bigint, success_rate double, action string,
-    batch_id int, day date"""
-HOST_RATES = """
-    host string, current_rate double, last_minute timestamp_ntz, requests bigint, throttled bigint,
-    days array<struct<
-        day: date, scale: double, lowest: double, highest: double,
-        last_minute: timestamp_ntz, requests: bigint, throttled: bigint>>"""
 COMPANY_CHANGES = f"{schemas.COMPANIES}, first_record_id bigint, last_record_id bigint"
 
 
@@ -106,124 +82,6 @@ def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, "latest.*").select(*columns)
 
 
-# The crawl
-
-
-def stream_host_health(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
-) -> DataFrame:
-    """The share of successes per host and minute, and whether to speed up or slow down.
-
-    Each batch counts the minutes that it touches anew, so a late request updates the minute in which it was made.
-    The table is partitioned by day.
-    """
-    output_dir = output_dir or default_output_dir(spark)
-    health_path = f"{output_dir}/host_health.parquet"
-    requests = (
-        spark.readStream.schema(SEEN_REQUESTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/crawl_requests.{PARQUET_FILE_OR_FOLDER}")
-    )
-
-    def update_minutes(batch: DataFrame, batch_id: int) -> None:
-        minute = F.col("requested_at") - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), "requested_at"))
-        minutes = host_minutes(_with_earlier_requests(batch, f"{output_dir}/health_requests.parquet", minute))
-        changed = minutes.withColumns({"batch_id": F.lit(batch_id), "day": F.col("minute_start").cast("date")})
-        changed.drop("throttled").write.mode("append").partitionBy("day").parquet(health_path)
-
-    # Appending no rows creates the table, so that it can be read before the first batch.
-    spark.createDataFrame([], HOST_HEALTH).limit(0).write.mode("append").partitionBy("day").parquet(health_path)
-    query = (
-        requests.writeStream.foreachBatch(update_minutes)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/host_health")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
-    query.awaitTermination()
-    return current_rows(spark.read.schema(HOST_HEALTH).parquet(health_path).drop("day"), ["host", "minute_start"])
-
-
-def stream_adaptive_rate(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
-) -> DataFrame:
-    """The request rate that each host allows after all its answers so far.
-
-    A late request can change every rate after it. So a host's row keeps a summary of each of its days; a batch folds
-    the days that it touches anew, and then the summaries of those hosts, but never their whole history of minutes.
-    """
-    output_dir = output_dir or default_output_dir(spark)
-    latest_per_host = partial(current_rows, keys=["host"])
-    rates = ChangeLog(
-        f"{output_dir}/host_rates.parquet", f"{output_dir}/committed_rates.parquet", HOST_RATES, latest_per_host
-    )
-    requests = (
-        spark.readStream.schema(SEEN_REQUESTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/crawl_requests.{PARQUET_FILE_OR_FOLDER}")
-    )
-
-    def update_rates(batch: DataFrame, batch_id: int) -> None:
-        day = F.col("requested_at").cast("date")
-        touched = _with_earlier_requests(batch, f"{output_dir}/rate_requests.parquet", day)
-        new_days = (
-            host_days(host_minutes(touched))
-            .groupBy("host")
-            .agg(F.collect_list(F.struct("effect.*", "last_minute", "requests", "throttled")).alias("new_days"))
-        )
-        earlier = rates.changes_up_to(batch.sparkSession, batch_id - 1).select("host", "days", "batch_id")
-        other_days = F.filter("days", lambda summary: ~F.array_contains("new_days.day", summary["day"]))
-        zero = F.lit(0).cast("bigint")
-        changed = (
-            latest_per_host(new_days.join(earlier, "host", "left").fillna(0, ["batch_id"]))
-            .withColumn("days", F.sort_array(F.concat("new_days", F.coalesce(other_days, F.array()))))
-            .select(
-                "host",
-                F.aggregate("days", F.lit(START_RATE), rate_after_day).alias("current_rate"),
-                F.array_max("days.last_minute").alias("last_minute"),
-                F.aggregate("days.requests", zero, lambda total, count: total + count).alias("requests"),
-                F.aggregate("days.throttled", zero, lambda total, count: total + count).alias("throttled"),
-                "days",
-            )
-        )
-        rates.append(changed, batch_id)
-
-    rates.commit(spark, -1)
-    query = (
-        requests.writeStream.foreachBatch(update_rates)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/host_rates")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
-    query.awaitTermination()
-    return latest_per_host(rates.committed_changes(spark).drop("days"))
-
-
-def _with_earlier_requests(batch: DataFrame, seen_path: str, period: Column) -> DataFrame:
-    """Add a batch to the requests seen so far, and return all of those, repeats included, in its hosts' periods.
-
-    The copies of a request share its time. So in a table partitioned by day, a batch finds them by opening only the
-    days that it touches, and the stream needs neither state nor a watermark.
-    """
-    batch = batch.withColumns({"host": F.lower("host"), "day": F.col("requested_at").cast("date")})
-    batch.write.mode("append").partitionBy("day").parquet(seen_path)
-    days = [f"{seen_path}/day={row.day}" for row in batch.select("day").dropna().distinct().collect()]
-    seen = batch.sparkSession.read.schema(SEEN_REQUESTS).parquet(*days)
-
-    key = F.struct("host", period.alias("period")).alias("key")
-    return skew_join(seen.select("*", key), batch.select(key).distinct(), "key", "left_semi").drop("key")
-
-
-# The companies
-
-
 def stream_first_seen_companies(
     spark: SparkSession,
     data_dir: str,
@@ -237,8 +95,6 @@ def stream_first_seen_companies(
     Malformed payloads go to quarantine.
     """
     output_dir = output_dir or default_output_dir(spark)
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
     payloads = (
         spark.readStream.schema(schemas.SOURCE_PAYLOADS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -261,13 +117,8 @@ def stream_first_seen_companies(
 
     # Appending no rows creates the table, so that it can be read before the first batch.
     append_companies(spark.createDataFrame([], first_listings.schema).limit(0), batch_id=0)
-    companies_query = (
-        first_listings.writeStream.outputMode("update")
-        .foreachBatch(append_companies)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/first_seen_companies")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
+    writer = first_listings.writeStream.outputMode("update").foreachBatch(append_companies)
+    companies_query = start_stateful(spark, writer, f"{output_dir}/checkpoints/first_seen_companies", every)
     quarantine_query = (
         parsed.where(F.col("problem").isNotNull())
         .drop("record")
@@ -276,7 +127,7 @@ def stream_first_seen_companies(
         .trigger(processingTime=every, availableNow=None if every else True)
         .start(f"{output_dir}/quarantined_payloads.parquet")
     )
-    _await_all(companies_query, quarantine_query)
+    await_all(companies_query, quarantine_query)
     return current_rows(spark.read.parquet(f"{output_dir}/first_seen_companies.parquet"), ["uen"])
 
 
@@ -343,7 +194,7 @@ def stream_company_upsert(
         .trigger(**trigger)
         .start(f"{output_dir}/quarantined_records.parquet")
     )
-    _await_all(preparing_query, upsert_query, quarantine_query)
+    await_all(preparing_query, upsert_query, quarantine_query)
     return live_companies(spark, tables_dir, output_dir)
 
 
@@ -370,13 +221,3 @@ def _company_changes(output_dir: str) -> ChangeLog:
 
     paths = f"{output_dir}/company_changes.parquet", f"{output_dir}/committed_batches.parquet"
     return ChangeLog(*paths, COMPANY_CHANGES, merge)
-
-
-def _await_all(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, or the wait is interrupted, the others are stopped."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()

@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from firmweave.plans import loading_sql
-from firmweave.streaming import live_tables, live_tables_sql
+from firmweave.streaming import host_rates, live_tables, live_tables_sql
 from tests.support import assert_same_rows, frame, sql_result
 
 # Each job with its input, the last table that one of its batches writes, and the SQL of its result.
 STREAMS = {
-    live_tables.stream_host_health: ("crawl_requests", "host_health", live_tables_sql.HOST_HEALTH),
-    live_tables.stream_adaptive_rate: ("crawl_requests", "host_rates", live_tables_sql.CURRENT_RATES),
+    host_rates.stream_host_health: ("crawl_requests", "host_health", live_tables_sql.HOST_HEALTH),
+    host_rates.stream_adaptive_rate: ("crawl_requests", "host_rates", live_tables_sql.CURRENT_RATES),
     live_tables.stream_first_seen_companies: (
         "source_payloads",
         "first_seen_companies",
@@ -99,11 +99,11 @@ def test_a_folder_with_one_file_is_upserted_in_several_batches(spark, small_tabl
     assert changes.select("batch_id").distinct().count() == 2
 
 
-def test_a_running_stream_keeps_no_state_and_opens_only_the_days_that_it_touches(spark, tmp_path):
+def test_a_running_stream_opens_nothing_that_earlier_batches_wrote(spark, tmp_path):
     inbox = tmp_path / "crawl_requests.parquet"
     inbox.mkdir()
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(live_tables.stream_host_health, spark, tmp_path, tmp_path, every="100 milliseconds")
+        job = pool.submit(host_rates.stream_host_health, spark, tmp_path, tmp_path, every="100 milliseconds")
         while not (spark.streams.active or job.done()):
             time.sleep(0.05)
         (query,) = spark.streams.active
@@ -116,9 +116,12 @@ def test_a_running_stream_keeps_no_state_and_opens_only_the_days_that_it_touches
                 frame(spark, "crawl_requests", rows).coalesce(1).write.mode("append").parquet(str(inbox))
                 query.processAllAvailable()
                 if number == 1:
-                    # Deliberately corrupted: the last batch would fail if it opened this day.
-                    (tmp_path / "health_requests.parquet/day=2025-06-09/part-x.parquet").write_text("not Parquet")
-            assert query.lastProgress.stateOperators == []
+                    # Deliberately corrupted: the last batch would fail if it opened a day, even one that it touches.
+                    for day in tmp_path.glob("host_health.parquet/day=*"):
+                        (day / "part-x.parquet").write_text("not Parquet")
+            assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [2, 1, 2]
+            for corrupted in tmp_path.rglob("part-x.parquet"):
+                corrupted.unlink()
         finally:
             query.stop()
     assert {row.minute_start.day: row.requests for row in job.result().collect()} == {1: 2, 8: 1, 9: 2}
