@@ -26,6 +26,26 @@ class ListSearch(NamedTuple):
     match_all: bool = False
 
 
+class Bounds(NamedTuple):
+    """The values that a screen accepts in one column, both ends included; None leaves the upper end open."""
+
+    lowest: object
+    highest: object = None
+
+    @classmethod
+    def only(cls, value: object) -> "Bounds":
+        """The bounds that accept just one value."""
+        return cls(value, value)
+
+
+SUMMARY_GROUPS = ("industry", "company_size", "founding_year")
+# The columns that the summary averages, by the name of the mean without its "avg_".
+AVERAGED = {"employees": "number_of_employees", "revenue": "revenue", "quality_score": "data_quality_score"}
+SUMMARY_TOTALS = """
+    industry string, company_size string, founding_year int, company_count bigint, companies_with_website bigint,
+    companies_with_linkedin bigint, employees_sum decimal(38,2), employees_count bigint, revenue_sum decimal(38,2),
+    revenue_count bigint, quality_score_sum decimal(38,2), quality_score_count bigint"""
+
 # The saved searches, which the jobs run unless they are given others.
 OFFERING_SEARCHES = {
     "has_keyword": ListSearch("keywords", ("cold chain",)),
@@ -33,6 +53,12 @@ OFFERING_SEARCHES = {
     "any_product": ListSearch("products_offered", ("cloud hosting plans", "mobile apps bundles")),
     "any_service": ListSearch("services_offered", ("bookkeeping support", "network security audits")),
 }
+SCREENS = {
+    "small_fintech": {"industry": Bounds.only("FinTech"), "company_size": Bounds.only("Small (11-50)")},
+    "mid_logistics": {"industry": Bounds.only("Logistics"), "number_of_employees": Bounds(50, 500)},
+    "rich_micro": {"company_size": Bounds.only("Micro (1-10)"), "revenue": Bounds(1_000_000)},
+    "young_health": {"industry": Bounds.only("Healthcare"), "founding_year": Bounds(2020, 2025)},
+}
 WORD_SEARCHES = ("noodle house", "Labs DATA", "café pte")
 TRIGRAM_SEARCHES = ("Zumbrello Kavy noodle", "precison pte ltd", "secretarial private limited")
 COMPANIES_OF_INDUSTRY = """
@@ -48,40 +74,58 @@ def company_analytics_refresh(
     """Rebuild the summary table of companies by industry, size and founding year as a whole, and return it.
 
     The new version is published in ``output_dir``, where it takes the place of any earlier one.
-
-    Each company counts once per social media row, or once if it has none. The social rows are counted first and serve
-    as weights, so the join stays one to one even for a chain with millions of them.
     """
     output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
     paths = table_paths(spark, tables_dir)
     companies = spark.read.schema(schemas.COMPANIES).parquet(paths["companies"])
     social_media = spark.read.schema(schemas.SOCIAL_MEDIA).parquet(paths["company_social_media"])
 
+    path = f"{output_dir}/versions/{uuid4().hex}/company_analytics.parquet"
+    summary_figures(summary_totals(companies, social_media)).write.parquet(path)
+    publish_tables(spark, output_dir, "company_analytics_refresh", {"company_analytics": path}, started_from=tables_dir)
+    return spark.read.schema(schemas.ANALYTICS).parquet(path)
+
+
+def summary_totals(companies: DataFrame, social_media: DataFrame) -> DataFrame:
+    """The sums and counts behind the summary. They are exact, so they can be added and subtracted in any order.
+
+    Each company counts once per social media row, or once if it has none. The social rows are counted first and serve
+    as weights, so the join stays one to one even for a chain with millions of them.
+    """
     weight = F.col("weight")
 
-    def weighted_mean(name: str) -> Column:
-        # Adding up in decimals keeps the mean independent of the row order.
-        total = F.sum(F.col(name).cast(schemas.MONEY_TYPE) * weight).cast("double")
-        return total / F.sum(F.when(F.col(name).isNotNull(), weight))
+    def pairs_with(column: str) -> Column:
+        return F.sum(F.when(F.col(column).isNotNull(), weight).otherwise(0))
 
+    totals = {"company_count": F.sum(weight), "companies_with_website": pairs_with("website")}
+    totals["companies_with_linkedin"] = F.sum("linkedin_rows")
+    for name, column in AVERAGED.items():
+        totals[f"{name}_sum"] = F.sum(F.coalesce(column, F.lit(0)).cast(schemas.MONEY_TYPE) * weight)
+        totals[f"{name}_count"] = pairs_with(column)
     profiles = social_media.groupBy("uen").agg(F.count("*").alias("weight"), F.count("linkedin").alias("linkedin_rows"))
-    summary = (
+    return (
         companies.join(profiles, "uen", "left")
         .fillna({"weight": 1, "linkedin_rows": 0})
-        .groupBy("industry", "company_size", "founding_year")
-        .agg(
-            F.sum(weight).alias("company_count"),
-            weighted_mean("number_of_employees").alias("avg_employees"),
-            weighted_mean("revenue").alias("avg_revenue"),
-            F.sum(F.when(F.col("website").isNotNull(), weight).otherwise(0)).alias("companies_with_website"),
-            F.sum("linkedin_rows").alias("companies_with_linkedin"),
-            weighted_mean("data_quality_score").alias("avg_quality_score"),
-        )
+        .groupBy(*SUMMARY_GROUPS)
+        .agg(*[total.alias(name) for name, total in totals.items()])
+    )
+
+
+def summary_figures(totals: DataFrame) -> DataFrame:
+    """The summary as people read it, with means in place of the sums. A mean without values is null."""
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.col(f"{name}_sum").cast("double"), f"{name}_count").alias(f"avg_{name}")
+
+    return totals.select(
+        *SUMMARY_GROUPS,
+        "company_count",
+        mean("employees"),
+        mean("revenue"),
+        "companies_with_website",
+        "companies_with_linkedin",
+        mean("quality_score"),
     )
-    path = f"{output_dir}/versions/{uuid4().hex}/company_analytics.parquet"
-    summary.write.parquet(path)
-    publish_tables(spark, output_dir, "company_analytics_refresh", {"company_analytics": path}, started_from=tables_dir)
-    return spark.read.schema(schemas.ANALYTICS).parquet(path)
 
 
 def top_industries(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -176,13 +220,7 @@ def query_tables(
 def screen_companies(spark: SparkSession, data_dir: str, screens: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per company and screen, a named condition on its columns, that it passes; by default the saved ones."""
     companies = spark.read.schema(schemas.COMPANIES).parquet(table_path(spark, data_dir, "companies"))
-    industry, size = F.col("industry"), F.col("company_size")
-    screens = screens or {
-        "small_fintech": (industry == "FinTech") & (size == "Small (11-50)"),
-        "mid_logistics": (industry == "Logistics") & F.col("number_of_employees").between(50, 500),
-        "rich_micro": (size == "Micro (1-10)") & (F.col("revenue") >= 1_000_000),
-        "young_health": (industry == "Healthcare") & F.col("founding_year").between(2020, 2025),
-    }
+    screens = screens or {name: screen_condition(bounds) for name, bounds in SCREENS.items()}
     passed = F.array_compact(F.array(*[F.when(condition, name) for name, condition in screens.items()]))
     # The first filter changes no result, but unlike the explode it reaches the Parquet scan.
     return companies.where(reduce(operator.or_, screens.values())).select(
@@ -197,6 +235,17 @@ def screen_companies(spark: SparkSession, data_dir: str, screens: Mapping[str, C
     )
 
 
+def screen_condition(screen: Mapping[str, Bounds]) -> Column:
+    """Whether a company lies within the bounds in all the named columns. A null fails."""
+    conditions = []
+    for name, (lowest, highest) in screen.items():
+        if highest is None:
+            conditions.append(F.col(name) >= lowest)
+        else:
+            conditions.append(F.col(name) == lowest if lowest == highest else F.col(name).between(lowest, highest))
+    return reduce(operator.and_, conditions)
+
+
 def offering_search(
     spark: SparkSession, data_dir: str, searches: Mapping[str, ListSearch] = OFFERING_SEARCHES
 ) -> DataFrame:

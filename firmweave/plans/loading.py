@@ -187,19 +187,26 @@ def upsert_companies(
 
 
 def upsert_company_rows(
-    stored: DataFrame, rows: DataFrame, order: str = "record_id", updated: Sequence[str] = UPDATED_COLUMNS
+    stored: DataFrame,
+    rows: DataFrame,
+    order: str = "record_id",
+    updated: Sequence[str] = UPDATED_COLUMNS,
+    buckets: int | None = None,
 ) -> tuple[DataFrame, Observation]:
     """The company table after applying the rows as if one at a time in ``order``, and counts of what that changes.
 
     A new uen takes all columns from its first row. Every other row overwrites only the ``updated`` columns, even with
     nulls. The rows are reduced to one per uen before the join, so it stays one to one however often a uen repeats.
-    The counts are there once the table has been written.
+    If the stored table has ``buckets``, the rows are dealt into as many, so that it is they which move. The counts are
+    there once the table has been written.
     """
     kept = [name for name in stored.columns if name not in updated]
     batch = rows.groupBy("uen").agg(
         F.min_by(F.struct(*kept), order).alias("first"),
         F.max_by(F.struct(*updated), order).alias("last"),
     )
+    if buckets:
+        batch = batch.repartition(buckets, "uen")
     both = stored.withColumn("stored", F.lit(True)).join(batch, "uen", "full")
 
     is_stored, in_batch = F.col("stored").isNotNull(), F.col("last").isNotNull()

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from firmweave.functions.text import WORD, padded_words, trigrams
-from firmweave.operators.skew import skew_join
+from firmweave.operators.skew import rows_with_keys, skew_join
 from firmweave.plans.cleaning import clean_name, normalize_name
 from firmweave.settings import DEFAULTS, Settings, ensure_checkpoint_dir
 from firmweave.sources import schemas
@@ -59,6 +59,8 @@ CELLS_PER_STEP = 1 << 15
 PAIRS_PER_STEP = 1 << 16
 PAIRS_PER_TABLE = 2048
 
+NAME_INDEX = "name string, rank bigint, signature bigint, skips int"
+
 
 class Scheme(NamedTuple):
     """Signatures that may miss pairs: chunks of this ``width``, for at most this many ``skips``."""
@@ -145,7 +147,7 @@ def _scored_pairs(signatures: DataFrame, name_count: int, min_score: int, tile_r
     """The pairs among one table's names that reach the score. Any rank will do to meet each in one direction only."""
     ranked = _on_both_sides(signatures).withColumn("rank", F.xxhash64("name"))
     return (
-        _meet(ranked, name_count, Search(min_score, lower_ranks_only=True, best_only=False), tile_rows)
+        _meet(_signed(ranked), name_count, Search(min_score, lower_ranks_only=True, best_only=False), tile_rows)
         .select(F.least("name", "partner").alias("name_a"), F.greatest("name", "partner").alias("name_b"), "score")
         .distinct()
     )
@@ -166,7 +168,7 @@ def closest_earlier_names(
     names, name_count = _comparable(names)
     signatures = _signatures(names, name_count, min_score, same_digits, APPROXIMATE if approximate else None)
     signatures = _on_both_sides(signatures).withColumn("seeks", F.col("seeks") & F.col("wanted"))
-    return _meet(signatures, name_count, Search(min_score, lower_ranks_only=True, best_only=True), tile_rows)
+    return _meet(_signed(signatures), name_count, Search(min_score, lower_ranks_only=True, best_only=True), tile_rows)
 
 
 def closest_names(
@@ -176,7 +178,36 @@ def closest_names(
     left, right = names.withColumn("is_left", F.lit(True)), known.withColumn("is_left", F.lit(False))
     both, name_count = _comparable(right.unionByName(left, allowMissingColumns=True))
     signatures = _signatures(both, name_count, min_score, same_digits).withColumn("seeks", F.col("is_left"))
-    return _meet(signatures, name_count, Search(min_score, lower_ranks_only=False, best_only=True), tile_rows)
+    return _meet(_signed(signatures), name_count, Search(min_score, lower_ranks_only=False, best_only=True), tile_rows)
+
+
+# Searching among names whose signatures are stored
+
+
+def index_names(names: DataFrame, settings: Settings) -> DataFrame:
+    """Each distinct ``name`` with its ``rank`` under every signature by which a similar one would look for it."""
+    return _signed(_lasting_signatures(names, settings, is_left=False)).select("name", "rank", "signature", "skips")
+
+
+def closest_indexed_names(names: DataFrame, index: DataFrame, settings: Settings) -> DataFrame:
+    """Like :func:`closest_earlier_names`, with the partners in an index that was built under the same settings.
+
+    The indexed names are never compared with each other, and only their rows under a wanted signature are shuffled.
+    """
+    names, name_count = _comparable(names)
+    seekers = _signed(_lasting_signatures(names, settings, is_left=True))
+    partners = rows_with_keys(index, seekers, "signature").withColumns({"is_left": F.lit(False), "seeks": F.lit(False)})
+    partners = partners.checkpoint()
+    name_count += partners.agg(F.approx_count_distinct("rank")).first()[0]
+    search = Search(settings.min_name_score, lower_ranks_only=True, best_only=True)
+    return _meet(seekers.unionByName(partners), name_count, search, TILE_ROWS)
+
+
+def _lasting_signatures(names: DataFrame, settings: Settings, is_left: bool) -> DataFrame:
+    """The signatures of one side, the left one seeking. They stay valid however many names are added later."""
+    scheme = APPROXIMATE if settings.approximate_names else None
+    signatures = _signatures(names, 0, settings.min_name_score, settings.name_digits_must_match, scheme)
+    return signatures.withColumns({"is_left": F.lit(is_left), "seeks": F.lit(is_left)})
 
 
 # Signatures, and the shuffle in which they meet
@@ -269,10 +300,10 @@ def _on_both_sides(signatures: DataFrame) -> DataFrame:
     return signatures.withColumn("is_left", F.explode(sides)).withColumn("seeks", F.col("is_left") | (own != other))
 
 
-def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int) -> DataFrame:
-    """What each row that ``seeks`` finds among the rows of the other side that have its signature."""
+def _signed(signatures: DataFrame) -> DataFrame:
+    """The rows that meet, each with one number for its ``signature`` that is the same on both sides."""
     own, other, is_left = F.col("own"), F.col("other"), F.col("is_left")
-    signed = signatures.select(
+    return signatures.select(
         F.xxhash64(own + other, F.when(is_left, own).otherwise(other), "chunk", "head", "digits").alias("signature"),
         (own + other).alias("skips"),
         "is_left",
@@ -280,6 +311,10 @@ def _meet(signatures: DataFrame, name_count: int, search: Search, tile_rows: int
         "name",
         "rank",
     )
+
+
+def _meet(signed: DataFrame, name_count: int, search: Search, tile_rows: int) -> DataFrame:
+    """What each row that ``seeks`` finds among the rows of the other side that have its signature."""
     grids = _crowded_keys(signed, "signature", tile_rows) if name_count > tile_rows else None
     if grids is not None:
         tiled = _with_tiles(signed, grids, "signature", is_left, "name")
