@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from firmweave.functions.text import NON_SPACE
 from firmweave.operators.skew import skew_join
-from firmweave.plans import analytics, enrichment, loading, matching, quality
+from firmweave.plans import analytics, enrichment, layout, loading, matching, quality
 from firmweave.plans.cleaning import clean_name, normalize_name
 from firmweave.plans.similar_names import closest_names
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
 from firmweave.sources.schemas import LIST_FIELDS, LOG_KEYS, SCORE_TYPE
-from firmweave.sources.versions import TABLE_VERSIONS, check_tables, current_versions, publish_tables, table_paths
+from firmweave.sources.versions import (
+    TABLE_VERSIONS,
+    check_tables,
+    current_versions,
+    next_step,
+    publish_tables,
+    table_paths,
+)
 
 MAINTENANCE_JOBS = (
     "upsert_companies",
@@ -43,7 +50,8 @@ def maintain_company_store(
 
     A new store starts, as step 0, from the stored tables and model replies in ``data_dir``. An existing one goes on
     from its last step. Each job writes to a folder of its own, and its tables are published in the store only once it
-    has finished, so a step that fails or is stopped changes nothing.
+    has finished, so a step that fails or is stopped changes nothing. If another writer has published a step in the
+    meantime, the job's work is out of date: it is not published, and ConcurrentCommit is raised.
 
     Returns, for the step that it started from and each new one, every table's rows, distinct uens and mean quality.
     """
@@ -57,9 +65,11 @@ def maintain_company_store(
         loading.load_company_tables,
         loading.cascade_delete_companies,
         consolidate_stand_in_companies,
+        layout.bucketed_company_upsert,
     )
     known_jobs = {job.__name__: partial(job, settings=settings) for job in loads}
-    known_jobs["company_analytics_refresh"] = analytics.company_analytics_refresh
+    for job in (analytics.company_analytics_refresh, layout.bucket_companies, layout.cluster_companies):
+        known_jobs[job.__name__] = job
     if unknown := [name for name in jobs if name not in known_jobs]:
         raise ValueError(f"Unknown jobs {unknown}; a store can run {', '.join(known_jobs)}")
 
@@ -71,15 +81,15 @@ def maintain_company_store(
         for table, schema in empty.items():
             initial[table] = f"{start_dir}/{table}.parquet"
             spark.createDataFrame([], schema).limit(0).write.parquet(initial[table])
-        publish_tables(spark, store_dir, "initial", initial, started_from=store_dir)
-    first_step = current_versions(spark, store_dir)[0]["step"]
+        publish_tables(spark, store_dir, "initial", initial, started_from=store_dir, step=0)
+    first_step = next_step(spark, store_dir) - 1
 
-    for name in jobs:
+    for step, name in enumerate(jobs, first_step + 1):
         step_id = uuid4().hex
         known_jobs[name](spark, data_dir, output_dir=f"{store_dir}/steps/{step_id}", tables_dir=store_dir)
         outcome = current_versions(spark, f"{store_dir}/steps/{step_id}")
         written = {row["table_name"]: row["path"] for row in outcome if step_id in row["path"]}
-        publish_tables(spark, store_dir, name, written, started_from=store_dir)
+        publish_tables(spark, store_dir, name, written, started_from=store_dir, step=step)
 
     # A version that several steps share is measured once. A column that a table lacks is read as null.
     versions = spark.read.schema(TABLE_VERSIONS).parquet(f"{store_dir}/table_versions.parquet")
@@ -203,15 +213,19 @@ def consolidate_stand_in_companies(
 ) -> DataFrame:
     """Fold each company stored under a stand-in number into its registered entry, found by website or else by name.
 
-    The stand-in fills the gaps of that entry, and its child rows move there. Writes the four tables, publishes them
-    together, and logs each merge in ``stand_in_merges``. Returns the remaining companies, each with the
-    ``merged_uens`` that it absorbed and the number of their ``moved_rows``.
+    The stand-in fills the gaps of that entry, and its child rows move there. So do its rows in the lineage, the logs
+    and the model replies, as far as there are such tables; where two lineage rows then share a key, the registered
+    company's own stays, or else that of the lowest stand-in. Publishes all these tables together, and logs each merge
+    in ``stand_in_merges``. Returns the remaining companies, each with the ``merged_uens`` that it absorbed and the
+    number of their ``moved_rows`` in the three child tables.
     """
     ensure_checkpoint_dir(spark)
     output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
-    paths = table_paths(spark, tables_dir)
+    paths = {table: path for table, path in table_paths(spark, data_dir).items() if table == "llm_responses"}
+    paths |= table_paths(spark, tables_dir)
     companies = spark.read.schema(schemas.COMPANIES).parquet(paths["companies"])
     children = {table: spark.read.schema(ddl).parquet(paths[table]) for table, ddl in schemas.CHILD_TABLES.items()}
+    logs = {table: spark.read.parquet(paths[table]) for table in (*LOG_KEYS, "llm_responses") if table in paths}
 
     # Match. Ties go to the lowest uen, and a name is searched for only where the website leads nowhere.
     keys = companies.select("uen", "website", normalize_name(clean_name(F.col("company_name"))).alias("name"))
@@ -237,9 +251,17 @@ def consolidate_stand_in_companies(
     merges = spark.read.parquet(f"{output_dir}/stand_in_merges.parquet")
     moves = merges.select(F.col("stand_in_uen").alias("uen"), "registered_uen")
 
-    # Move the child rows.
-    for table, rows in children.items():
-        moved = skew_join(rows, moves, "uen", "left").withColumn("uen", F.coalesce("registered_uen", "uen"))
+    # Move every row that refers to a stand-in.
+    for table, rows in (children | logs).items():
+        key = LOG_KEYS.get(table, "uen")
+        moved = (
+            skew_join(rows, moves.toDF(key, "registered_uen"), key, "left")
+            .withColumn("moved_from", F.when(F.col("registered_uen").isNotNull(), F.col(key)))
+            .withColumn(key, F.coalesce("registered_uen", key))
+        )
+        if table == "company_field_sources":
+            first = F.min_by(F.struct(*rows.columns), F.struct("moved_from")).alias("row")
+            moved = moved.groupBy(*loading.LINEAGE_KEYS).agg(first).select("row.*")
         moved.select(*rows.columns).write.parquet(f"{output_dir}/{table}.parquet")
 
     # Merge each absorbing company with its stand-ins. Its own row goes first, then theirs by their uens.
@@ -258,7 +280,7 @@ def consolidate_stand_in_companies(
     )
     remaining = companies.join(members, "uen", "left_anti").unionByName(merged.select(*companies.columns))
     remaining.write.parquet(f"{output_dir}/companies.parquet")
-    publish_tables(spark, output_dir, "consolidate_stand_in_companies", ["companies", *children], tables_dir)
+    publish_tables(spark, output_dir, "consolidate_stand_in_companies", ["companies", *children, *logs], tables_dir)
 
     child_counts = reduce(DataFrame.union, [rows.select("uen") for rows in children.values()]).groupBy("uen").count()
     absorbed = (

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrameWriter
 
 from firmweave.plans import analytics, loading, profiles, store
 from firmweave.plans.quality import WATCHED_FIELDS
-from firmweave.sources.versions import table_paths
+from firmweave.sources.folders import ConcurrentCommit
+from firmweave.sources.versions import publish_tables, table_paths
 from tests.support import assert_same_rows, rows_of, write_tables
 
 GOOD, POOR = "2019000001A", "2019000002B"
@@ -79,6 +80,42 @@ def test_any_job_can_start_from_the_folder_of_a_load_and_a_refresh_replaces_the_
         analytics.company_analytics_refresh(spark, source, tmp_path / "reports")
         summary = analytics.query_tables(spark, tmp_path / "reports", "SELECT industry FROM company_analytics")
         assert {row.industry for row in summary.collect()} == industries
+        assert {row.industry for row in current(spark, tmp_path / "reports", "companies").collect()} == industries
+
+
+def test_a_job_that_another_writer_has_overtaken_publishes_nothing(spark, two_companies, tmp_path, monkeypatch):
+    refresh = analytics.company_analytics_refresh
+
+    def company_analytics_refresh(*arguments, **folders):
+        refresh(*arguments, **folders)
+        publish_tables(spark, tmp_path, "rival", {"company_analytics": f"{tmp_path}/rival"}, started_from=tmp_path)
+
+    monkeypatch.setattr(analytics, "company_analytics_refresh", company_analytics_refresh)
+    with pytest.raises(ConcurrentCommit, match="Step 1"):
+        store.maintain_company_store(spark, two_companies, tmp_path, ["company_analytics_refresh"])
+    assert table_paths(spark, tmp_path)["company_analytics"].endswith("/rival")
+
+
+def test_the_lineage_the_logs_and_the_replies_follow_a_stand_in(spark, tmp_path):
+    companies = [{"uen": uen, "company_name": "Harbour Noodle House"} for uen in ("5A", "1T", "2T")]
+    tables = write_tables(tmp_path / "input", companies=companies, llm_responses=[{"response_id": 1, "uen": "2T"}])
+    logs = {
+        "company_field_sources": {
+            "uen": ["1T", "5A", "2T", "1T", "2T"],
+            "field_name": ["website", "website", "industry", "industry", "industry"],
+            "source_id": [1, 1, 1, 1, 2],
+            "confidence_score": [0.1, 0.2, 0.3, 0.4, 0.5],
+        },
+        "entity_matches": {"primary_uen": ["1T", None], "duplicate_uen": ["2T", "1T"]},
+    }
+    for table, columns in logs.items():
+        pq.write_table(pa.table(columns), f"{tables}/{table}.parquet")
+    store.consolidate_stand_in_companies(spark, tables, tmp_path)
+
+    lineage = [("5A", "industry", 1, 0.4), ("5A", "industry", 2, 0.5), ("5A", "website", 1, 0.2)]
+    assert sorted(current(spark, tmp_path, "company_field_sources").collect()) == lineage
+    assert set(current(spark, tmp_path, "entity_matches").collect()) == {("5A", "2T"), (None, "1T")}
+    assert current(spark, tmp_path, "llm_responses").select("uen").collect() == [("5A",)]
 
 
 def test_orphans_are_counted_and_only_rows_of_deleted_companies_go(spark, two_companies, tmp_path):
