@@ -14,14 +14,20 @@ from firmweave.plans import (
     cleaning,
     crawl,
     direct_loads,
+    directories,
     enrichment,
     etl,
     extraction,
+    incremental_entities,
+    incremental_store,
+    layout,
     learning,
     loading,
     logs,
     market,
     matching,
+    name_search,
+    nearby,
     profiles,
     quality,
     similar_names,
@@ -29,27 +35,35 @@ from firmweave.plans import (
     store,
 )
 from firmweave.settings import DEFAULTS, Settings
-from firmweave.streaming import live_tables
+from firmweave.streaming import closed_minutes, host_rates, live_tables
 
 JOB_MODULES = (
     etl,
     extraction,
+    directories,
     cleaning,
     matching,
+    incremental_entities,
     similar_names,
     enrichment,
     learning,
     loading,
     direct_loads,
     store,
+    incremental_store,
+    layout,
     quality,
     analytics,
+    name_search,
+    nearby,
     profiles,
     sites,
     market,
     crawl,
     logs,
     live_tables,
+    host_rates,
+    closed_minutes,
 )
 
 
@@ -139,13 +153,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     maintain = command("maintain", store.maintain_company_store, "run jobs in turn on the store in the output folder")
     maintain.add_argument("--jobs", nargs="+", required=True, help="the jobs' names, in order")
 
+    search = command("search", name_search.english_name_search, "search the names, indexed in the output folder")
+    search.add_argument("texts", nargs="+", help="the searches, in English")
+
     permitted = command("crawl", crawl.crawl_permitted_sites, "crawl the websites that their robots files permit")
     fetch = command("fetch", crawl.fetch_company_sites, "fetch the websites and only record their robots files")
     for options in (permitted, fetch):
         options.add_argument("--user-agent", default="firmweave", help="how the crawler introduces itself")
-        options.add_argument(
-            "--max-bytes", type=int, default=crawl.HttpClient.max_bytes, help="the longest answer to read; 0 for any"
-        )
+        options.add_argument("--max-bytes", type=int, help="the longest answer to read; by default any")
 
     ask = command("ask", enrichment.llm_batch_inference, "put the records' open questions to a language model")
     enrich = command("enrich", enrichment.enrich_entities_with_model, "merge the records and let a model fill the gaps")
@@ -160,7 +175,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     arguments = parser.parse_args(argv)
     if "user_agent" in arguments:
-        arguments.crawler = crawl.Crawler(crawl.HttpClient(arguments.user_agent, max_bytes=arguments.max_bytes or None))
+        arguments.crawler = crawl.Crawler(crawl.HttpClient(arguments.user_agent, max_bytes=arguments.max_bytes))
     if "model_url" in arguments:
         arguments.model = enrichment.CompletionEndpoint(arguments.model_url, arguments.model_name)
     return arguments
