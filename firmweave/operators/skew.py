@@ -30,7 +30,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     This filters ahead of a join: by the broadcast hashes, a row with another key can slip through once in 2**44 rows.
     ``keys`` is read twice, so it should be a table or a checkpoint.
     """
-    keys = keys.select(key).distinct()
+    keys = keys.select(key).dropna().distinct()
     if keys.count() > MAX_BROADCAST_KEYS:
         return skew_join(table, keys, key, "left_semi").select(*table.columns)
     hashes = F.broadcast(keys.select(F.xxhash64(key).alias("_key_hash")))

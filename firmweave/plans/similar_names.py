@@ -11,10 +11,10 @@ it. Given how many of those ``i`` each name contributes, the chunk's place in bo
 Each distinct name therefore emits one *signature* per way of dividing the skips: the two counts and the text at that
 place. Names that reach the score always share a signature, so shuffling by signature brings every such pair together.
 
-A late chunk often lies in a word like "trading", which strangers share. So in a large search a signature also holds a
-*head*, the first few shared characters, in every way that the name's own skips allow. The more names there are, the
-longer the heads, which keeps the work from growing with their square. Signatures that many names still share are cut
-into tiles, and each task scores the names that meet in it. Neither heads nor tiles change the result.
+A late chunk often lies in a word like "trading", which strangers share. So a large search measures its signatures, and
+splits the crowded ones by a *head*, the first few shared characters, in every way that a name's own skips allow. The
+larger the crowd, the longer its heads, which keeps the work from growing with its square. Signatures that many names
+still share are cut into tiles, and each task scores the names that meet in it. Neither changes the result.
 """
 
 import math
@@ -43,11 +43,15 @@ SAMPLED_ROWS_PER_TILE = 32
 # A task holds one bucket of signatures at a time: as many as this number of names emit without heads.
 NAMES_PER_BUCKET = 5000
 MAX_WAVES = 16
-# Each character of a head about doubles the rows and halves the strangers that meet. A row costs as much as hundreds of
-# strangers, so these are the numbers of names from which each further character pays.
-NAMES_FOR_HEAD = (2_000_000, 10_000_000, 50_000_000, 250_000_000, 1_250_000_000)
-# Only the few very long names have room for more skips, and they would have too many heads.
-MAX_HEAD_SKIPS = 12
+ROWS_PER_NAME = 60
+# Among fewer names than this, no signature is crowded enough for heads.
+MIN_NAMES_FOR_HEADS = 50_000
+MAX_HEAD_LENGTH = 7
+HEAD_SAMPLE_SHARE = 0.01
+# For choosing heads: a shuffled row costs as much as this many pairs, and two strangers have the same character at a
+# place once in so many times.
+PAIRS_PER_ROW = 150
+EVEN_ALPHABET = 14
 
 # Code points are counted in classes by their last five bits, which keeps the letters a to z apart.
 LETTER_CLASSES = 32
@@ -59,7 +63,7 @@ CELLS_PER_STEP = 1 << 15
 PAIRS_PER_STEP = 1 << 16
 PAIRS_PER_TABLE = 2048
 
-NAME_INDEX = "name string, rank bigint, signature bigint, skips int"
+NAME_INDEX = "name string, rank bigint, signature bigint, skips int, own int"
 
 
 class Scheme(NamedTuple):
@@ -70,11 +74,12 @@ class Scheme(NamedTuple):
 
 
 class Search(NamedTuple):
-    """What a name looks for among its partners."""
+    """What a name looks for among its partners, and whether its signatures are those that miss none."""
 
     min_score: int
     lower_ranks_only: bool
     best_only: bool
+    complete: bool = True
 
 
 # Most similar names differ by a typo or two early on, or only in their endings.
@@ -113,7 +118,7 @@ def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: in
     few_skips = 100 * F.greatest(own, other) <= (100 - min_percent) * (F.length("name") + F.greatest(own, other) - own)
     longer = F.greatest(F.length("name_a"), F.length("name_b"))
     pairs = (
-        _scored_pairs(_signatures(names, name_count, min_percent).where(few_skips), name_count, min_percent)
+        _scored_pairs(_signatures(names, min_percent).where(few_skips), name_count, min_percent)
         .select("name_a", "name_b", F.levenshtein("name_a", "name_b").alias("distance"))
         .where(100 * F.col("distance") <= (100 - min_percent) * longer)
         .withColumn("similarity", 1 - F.col("distance") / longer)
@@ -129,7 +134,7 @@ def edit_distance_name_pairs(spark: SparkSession, data_dir: str, min_percent: in
 def all_similar_names(names: DataFrame, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each pair of the distinct names that reaches the score: ``name_a``, the later ``name_b`` and their ``score``."""
     names, name_count = _comparable(names)
-    return _scored_pairs(_signatures(names, name_count, min_score), name_count, min_score, tile_rows)
+    return _scored_pairs(_signatures(names, min_score), name_count, min_score, tile_rows)
 
 
 def nearly_all_similar_names(names: DataFrame, min_score: int, scheme: Scheme = APPROXIMATE) -> DataFrame:
@@ -140,14 +145,17 @@ def nearly_all_similar_names(names: DataFrame, min_score: int, scheme: Scheme =
     through a long ending. Whether a pair is found depends on its two names alone, never on the rest of the input.
     """
     names, name_count = _comparable(names)
-    return _scored_pairs(_signatures(names, name_count, min_score, scheme=scheme), name_count, min_score)
+    return _scored_pairs(_signatures(names, min_score, scheme=scheme), name_count, min_score, complete=False)
 
 
-def _scored_pairs(signatures: DataFrame, name_count: int, min_score: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def _scored_pairs(
+    signatures: DataFrame, name_count: int, min_score: int, tile_rows: int = TILE_ROWS, complete: bool = True
+) -> DataFrame:
     """The pairs among one table's names that reach the score. Any rank will do to meet each in one direction only."""
     ranked = _on_both_sides(signatures).withColumn("rank", F.xxhash64("name"))
+    search = Search(min_score, lower_ranks_only=True, best_only=False, complete=complete)
     return (
-        _meet(_signed(ranked), name_count, Search(min_score, lower_ranks_only=True, best_only=False), tile_rows)
+        _meet(_signed(ranked), name_count, search, tile_rows)
         .select(F.least("name", "partner").alias("name_a"), F.greatest("name", "partner").alias("name_b"), "score")
         .distinct()
     )
@@ -166,9 +174,10 @@ def closest_earlier_names(
     that hold the same numbers are compared, and with ``approximate`` only those that agree near their start.
     """
     names, name_count = _comparable(names)
-    signatures = _signatures(names, name_count, min_score, same_digits, APPROXIMATE if approximate else None)
+    signatures = _signatures(names, min_score, same_digits, APPROXIMATE if approximate else None)
     signatures = _on_both_sides(signatures).withColumn("seeks", F.col("seeks") & F.col("wanted"))
-    return _meet(_signed(signatures), name_count, Search(min_score, lower_ranks_only=True, best_only=True), tile_rows)
+    search = Search(min_score, lower_ranks_only=True, best_only=True, complete=not approximate)
+    return _meet(_signed(signatures), name_count, search, tile_rows)
 
 
 def closest_names(
@@ -177,7 +186,7 @@ def closest_names(
     """Like :func:`closest_earlier_names`, but choosing among all the ``known`` names, equal ones included."""
     left, right = names.withColumn("is_left", F.lit(True)), known.withColumn("is_left", F.lit(False))
     both, name_count = _comparable(right.unionByName(left, allowMissingColumns=True))
-    signatures = _signatures(both, name_count, min_score, same_digits).withColumn("seeks", F.col("is_left"))
+    signatures = _signatures(both, min_score, same_digits).withColumn("seeks", F.col("is_left"))
     return _meet(_signed(signatures), name_count, Search(min_score, lower_ranks_only=False, best_only=True), tile_rows)
 
 
@@ -186,7 +195,7 @@ def closest_names(
 
 def index_names(names: DataFrame, settings: Settings) -> DataFrame:
     """Each distinct ``name`` with its ``rank`` under every signature by which a similar one would look for it."""
-    return _signed(_lasting_signatures(names, settings, is_left=False)).select("name", "rank", "signature", "skips")
+    return _signed(_one_side(names, settings, is_left=False)).drop("is_left", "seeks")
 
 
 def closest_indexed_names(names: DataFrame, index: DataFrame, settings: Settings) -> DataFrame:
@@ -195,18 +204,19 @@ def closest_indexed_names(names: DataFrame, index: DataFrame, settings: Settings
     The indexed names are never compared with each other, and only their rows under a wanted signature are shuffled.
     """
     names, name_count = _comparable(names)
-    seekers = _signed(_lasting_signatures(names, settings, is_left=True))
+    seekers = _signed(_one_side(names, settings, is_left=True))
     partners = rows_with_keys(index, seekers, "signature").withColumns({"is_left": F.lit(False), "seeks": F.lit(False)})
     partners = partners.checkpoint()
     name_count += partners.agg(F.approx_count_distinct("rank")).first()[0]
-    search = Search(settings.min_name_score, lower_ranks_only=True, best_only=True)
+    complete = not settings.approximate_names
+    search = Search(settings.min_name_score, lower_ranks_only=True, best_only=True, complete=complete)
     return _meet(seekers.unionByName(partners), name_count, search, TILE_ROWS)
 
 
-def _lasting_signatures(names: DataFrame, settings: Settings, is_left: bool) -> DataFrame:
-    """The signatures of one side, the left one seeking. They stay valid however many names are added later."""
+def _one_side(names: DataFrame, settings: Settings, is_left: bool) -> DataFrame:
+    """The signatures of names that all stand on one side, of which the left one seeks."""
     scheme = APPROXIMATE if settings.approximate_names else None
-    signatures = _signatures(names, 0, settings.min_name_score, settings.name_digits_must_match, scheme)
+    signatures = _signatures(names, settings.min_name_score, settings.name_digits_must_match, scheme)
     return signatures.withColumns({"is_left": F.lit(is_left), "seeks": F.lit(is_left)})
 
 
@@ -239,20 +249,19 @@ def _skip_costs(min_score: int) -> tuple[int, int, int]:
     return 400 - other_cost, other_cost, 400 - 2 * other_cost
 
 
-def _head_length(name_count: int) -> int:
-    """How many characters the heads have in a complete search among so many names."""
-    return sum(name_count >= least for least in NAMES_FOR_HEAD)
+def _chunk_width(min_score: int) -> int:
+    """The most columns per chunk that still leave more chunks than skips."""
+    own_cost, _, budget = _skip_costs(min_score)
+    return own_cost // budget
 
 
-def _signatures(
-    names: DataFrame, name_count: int, min_score: int, same_digits: bool = False, scheme: Scheme | None = None
-) -> DataFrame:
-    """Each name per division of the skips into its ``own`` and the ``other`` name's, with ``chunk`` and ``head``."""
+def _signatures(names: DataFrame, min_score: int, same_digits: bool = False, scheme: Scheme | None = None) -> DataFrame:
+    """Each name per division of the skips into its ``own`` and the ``other`` name's, with its ``chunk`` there."""
     own_cost, other_cost, budget = _skip_costs(min_score)
     own, other = F.col("own"), F.col("other")
     most_own = (budget * F.length("name") / own_cost).cast("int")
     most_other = ((budget * F.length("name") - own_cost * own) / other_cost).cast("int")
-    width = own_cost // budget
+    width = _chunk_width(min_score)
     if scheme:
         most_own, most_other = F.least(most_own, F.lit(scheme.skips)), F.least(most_other, scheme.skips - own)
         width = scheme.width
@@ -261,33 +270,9 @@ def _signatures(
         names.withColumn("digits", F.regexp_extract_all("name", F.lit("[0-9]+"), 0) if same_digits else F.lit(None))
         .withColumn("own", F.explode(F.sequence(F.lit(0), most_own)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), most_other)))
-        .withColumn("head", F.lit(""))
-    )
-    start = width * (own + other) - other + 1
-    if scheme:
-        return signatures.withColumn("chunk", F.substring("name", start, width)).where(F.col("chunk") != "")
-
-    # The first chunk is widened, so that a whole head is shared by the end of any chunk and only ``own`` characters
-    # can be skipped within it. Names that end sooner are filled up alike.
-    head_length = _head_length(name_count)
-    widening = max(head_length - 1, 0)
-    first_chunk, later_chunk = F.substring("name", 1, width + widening), F.substring("name", start + widening, width)
-    opening = F.rpad("name", own + head_length, " ")
-    signatures = signatures.withColumns(
-        {
-            "chunk": F.when(own + other == 0, first_chunk).otherwise(later_chunk),
-            "opening": F.when(own + other <= MAX_HEAD_SKIPS, opening).otherwise(" " * head_length),
-        }
+        .withColumn("chunk", F.substring("name", width * (own + other) - other + 1, width))
     )
-    place, letter = F.col("place"), F.substring("opening", "place", 1)
-    for still_to_take in reversed(range(head_length)):
-        signatures = (
-            signatures.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("opening") - still_to_take)))
-            # Taking a letter only where it first occurs gives each head once.
-            .where(F.instr("opening", letter) == place)
-            .withColumns({"head": F.concat("head", letter), "opening": F.substr("opening", place + 1)})
-        )
-    return signatures.drop("opening", "place")
+    return signatures.where(F.col("chunk") != "") if scheme else signatures
 
 
 def _on_both_sides(signatures: DataFrame) -> DataFrame:
@@ -304,8 +289,9 @@ def _signed(signatures: DataFrame) -> DataFrame:
     """The rows that meet, each with one number for its ``signature`` that is the same on both sides."""
     own, other, is_left = F.col("own"), F.col("other"), F.col("is_left")
     return signatures.select(
-        F.xxhash64(own + other, F.when(is_left, own).otherwise(other), "chunk", "head", "digits").alias("signature"),
+        F.xxhash64(own + other, F.when(is_left, own).otherwise(other), "chunk", "digits").alias("signature"),
         (own + other).alias("skips"),
+        "own",
         "is_left",
         "seeks",
         "name",
@@ -315,15 +301,21 @@ def _signed(signatures: DataFrame) -> DataFrame:
 
 def _meet(signed: DataFrame, name_count: int, search: Search, tile_rows: int) -> DataFrame:
     """What each row that ``seeks`` finds among the rows of the other side that have its signature."""
+    further_rows = 0
+    if search.complete and name_count >= MIN_NAMES_FOR_HEADS:
+        crowds = _head_lengths(signed, _chunk_width(search.min_score)).checkpoint()
+        longest, further_rows = crowds.agg(F.max("head_length"), F.sum("further_rows")).fillna(0).first()
+        signed = _with_heads(signed, crowds.drop("further_rows"), longest) if longest else signed
+    signed = signed.drop("own")
     grids = _crowded_keys(signed, "signature", tile_rows) if name_count > tile_rows else None
     if grids is not None:
-        tiled = _with_tiles(signed, grids, "signature", is_left, "name")
+        tiled = _with_tiles(signed, grids, "signature", F.col("is_left"), "name")
         signed = tiled.withColumn("signature", F.xxhash64("signature", "tile")).drop("tile")
 
     def search_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _search_bucket(pa.concat_batches(list(batches)), search)
 
-    buckets, tasks = _buckets_and_tasks(signed.sparkSession, name_count * 2 ** _head_length(name_count))
+    buckets, tasks = _buckets_and_tasks(signed.sparkSession, name_count + further_rows // ROWS_PER_NAME)
     rank_type = dict(signed.dtypes)["rank"]
     found = (
         signed.withColumn("bucket", F.pmod("signature", F.lit(buckets)).cast("int"))
@@ -339,6 +331,64 @@ def _meet(signed: DataFrame, name_count: int, search: Search, tile_rows: int) ->
     )
 
 
+def _head_lengths(signed: DataFrame, width: int) -> DataFrame:
+    """The cheapest ``head_length`` of each signature that is worth heads, judged by a sample, and its ``further_rows``.
+
+    A head must be shared by the end of the signature's chunk, since only the skips up to there are known.
+    """
+    is_left, own, skips = F.col("is_left"), F.col("own"), F.col("skips")
+    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
+    crowds = (
+        signed.sample(HEAD_SAMPLE_SHARE, seed=1)
+        .withColumn("left_skips", F.when(is_left, own).otherwise(skips - own))
+        .groupBy("signature", "skips", "left_skips", F.substring("name", 1, 4))
+        .agg(*[F.count_if(on_side) / HEAD_SAMPLE_SHARE for on_side in (is_left, ~is_left)])
+        .toDF("signature", "skips", "left_skips", "opening", "left_rows", "right_rows")
+        .groupBy("signature", "skips", "left_skips")
+        .agg(F.sum(left_rows), F.sum(right_rows), F.sum(left_rows * right_rows))
+        .toDF("signature", "skips", "left_skips", "left_rows", "right_rows", "alike_pairs")
+    )
+    options, left_heads, right_heads = [], F.lit(1.0), F.lit(1.0)
+    for length in range(MAX_HEAD_LENGTH + 1):
+        further_rows = F.ceil(left_rows * (left_heads - 1) + right_rows * (right_heads - 1)).alias("further_rows")
+        cost = _head_cost(length, left_heads, right_heads).alias("cost")
+        option = F.struct(cost, F.lit(length).alias("head_length"), further_rows)
+        options.append(F.when(width * (skips + 1) - skips >= length, option))
+        left_heads *= (F.col("left_skips") + length + 1) / (length + 1)
+        right_heads *= (skips - F.col("left_skips") + length + 1) / (length + 1)
+    cheapest = crowds.select("signature", F.inline(F.array(F.array_min(F.array(*options)))))
+    return cheapest.where(F.col("head_length") > 0).drop("cost")
+
+
+def _head_cost(length: int, left_heads: Column, right_heads: Column) -> Column:
+    """The work of a crowd, in pairs, if each row has so many heads. Names that open alike meet under all of theirs."""
+    left_rows, right_rows = F.col("left_rows") * left_heads, F.col("right_rows") * right_heads
+    alike = F.col("alike_pairs") * F.least(left_heads, right_heads) if length else 0
+    return PAIRS_PER_ROW * (left_rows + right_rows) + left_rows * right_rows / EVEN_ALPHABET**length + alike
+
+
+def _with_heads(signed: DataFrame, crowds: DataFrame, longest: int) -> DataFrame:
+    """Each row of a crowded signature once per head, which becomes part of it. Names that end early are filled up."""
+    to_take, place, letter = F.col("to_take"), F.col("place"), F.substring("opening", "place", 1)
+    rows = skew_join(signed, crowds.withColumnRenamed("head_length", "to_take"), "signature", "left")
+    rows = rows.withColumn("opening", F.rpad("name", F.col("own") + to_take, " "))
+    for _ in range(longest):
+        places = F.when(to_take > 0, F.sequence(F.lit(1), F.length("opening") - to_take + 1))
+        rows = (
+            rows.withColumn("place", F.explode_outer(places))
+            # Taking a letter only where it first occurs gives each head once.
+            .where(place.isNull() | (F.instr("opening", letter) == place))
+            .withColumns(
+                {
+                    "signature": F.xxhash64("signature", letter),
+                    "opening": F.substr("opening", place + 1),
+                    "to_take": to_take - 1,
+                }
+            )
+        )
+    return rows.select(*signed.columns)
+
+
 def _crowded_keys(rows: DataFrame, key: str, tile_rows: int) -> DataFrame | None:
     """For each key with over ``tile_rows`` rows on a side, the grid to cut it into; None if there is no such key."""
     share = min(1.0, SAMPLED_ROWS_PER_TILE / tile_rows)

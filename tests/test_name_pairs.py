@@ -57,20 +57,49 @@ def test_similar_names_misses_no_pair(spark, min_score, tile_rows):
     assert found_pairs(similar_names.all_similar_names(names_frame(spark, names), min_score, tile_rows)) == expected
 
 
+def force_heads(patch: pytest.MonkeyPatch, head_length: int) -> None:
+    """Give every signature heads of this length, as far as its chunk allows."""
+    patch.setattr(similar_names, "MIN_NAMES_FOR_HEADS", 0)
+    patch.setattr(similar_names, "HEAD_SAMPLE_SHARE", 1.0)
+    patch.setattr(similar_names, "_head_cost", lambda length, *_: F.lit(abs(length - head_length)))
+
+
+def signed_rows(spark, names: list[str]):
+    signatures = similar_names._signatures(names_frame(spark, names).dropna(), 85)
+    return similar_names._signed(similar_names._on_both_sides(signatures))
+
+
 @pytest.mark.parametrize(("min_score", "head_length"), [(85, 1), (85, 2), (85, 5), (40, 3)])
 def test_the_heads_of_large_searches_miss_no_pair(spark, monkeypatch, min_score, head_length):
-    monkeypatch.setattr(similar_names, "NAMES_FOR_HEAD", (0,) * head_length)
+    force_heads(monkeypatch, head_length)
     names = [name for name in misspelled_names(seed=head_length, alphabet="abcdefghijklé 😀") if len(name) < 30]
     expected = true_pairs(combinations(names, 2), min_score)
     assert found_pairs(similar_names.all_similar_names(names_frame(spark, names), min_score)) == expected
 
 
-def test_names_that_share_only_their_trade_share_no_signature_in_a_large_search(spark):
-    names = names_frame(spark, ["bekumo vulsy trading", "zapifa hocwe trading"]).dropna()
-    signatures = similar_names._signatures(names, 10_000_000, 85).where(F.col("own") == F.col("other"))
-    chunks = signatures.select("name", "own", "chunk").distinct()
-    assert not chunks.groupBy("own", "chunk").count().where(F.col("count") > 1).isEmpty()
-    assert signatures.groupBy("own", "chunk", "head").count().where(F.col("count") > 1).isEmpty()
+def test_names_that_share_only_their_trade_share_no_signature_in_a_large_search(spark, monkeypatch):
+    def shared_signatures(rows) -> int:
+        return rows.groupBy("signature").agg(F.count_distinct("name").alias("names")).where("names > 1").count()
+
+    force_heads(monkeypatch, 2)
+    signed = signed_rows(spark, ["bekumo vulsy trading", "zapifa hocwe trading"])
+    headed = similar_names._with_heads(signed, similar_names._head_lengths(signed, width=3), longest=2)
+    assert shared_signatures(signed) > 0 == shared_signatures(headed)
+
+
+def test_only_crowds_of_strangers_get_heads_and_they_miss_no_pair(spark, monkeypatch):
+    rng = random.Random(2)
+    strangers = ["".join(rng.choices("abcdefghijklmnop", k=9)) + " trading" for _ in range(150)]
+    strangers += [name[:place] + name[place + 1 :] for place, name in zip(range(9), strangers)]
+    chain = [f"noodle house {number}" for number in range(100, 250)]
+    for name, value in {"MIN_NAMES_FOR_HEADS": 0, "HEAD_SAMPLE_SHARE": 1.0, "PAIRS_PER_ROW": 2}.items():
+        monkeypatch.setattr(similar_names, name, value)
+
+    signed = signed_rows(spark, strangers + chain)
+    crowds = signed.join(similar_names._head_lengths(signed, width=3), "signature")
+    assert {row.name for row in crowds.collect()} <= set(strangers) and crowds.agg(F.min("skips")).first() == (3,)
+    found = similar_names.all_similar_names(names_frame(spark, strangers + chain), 85)
+    assert found_pairs(found) == true_pairs(combinations(strangers + chain, 2), 85)
 
 
 @pytest.mark.parametrize("tile_rows", [10_000, 40])

@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from firmweave.operators import components, skew
@@ -26,6 +27,23 @@ def test_a_skew_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(skew.skew_join(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_a_lookup_broadcasts_only_few_keys(spark, skewed, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    keys = spark.createDataFrame([(7,), (7,), (10,), (11,), (None,)], "key bigint")
+    found = skew.rows_with_keys(skewed, keys, "key")
+    assert_same_rows(found, skewed.where(F.col("key").isin(7, 10)))
+    assert ("strategy=broadcast" in found._jdf.queryExecution().analyzed().toString()) == bool(max_broadcast_keys)
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_running_totals_in_slices_equal_one_window(skewed, keys):
+    totals = {"count": (F.sum, F.lit(1)), "highest": (F.max, F.when(F.col("id") % 5 > 0, F.hash("id")))}
+    whole = Window.partitionBy(*keys).orderBy("id")
+    expected = skewed.withColumns({name: total(value).over(whole) for name, (total, value) in totals.items()})
+    assert_same_rows(skew.with_running_totals(skewed, keys, ["id"], F.floor(F.col("id") / 999), totals), expected)
+
+
 def test_a_skew_join_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
