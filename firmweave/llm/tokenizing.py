@@ -4,6 +4,8 @@ import codecs
 import os
 import re
 from array import array
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -23,19 +25,19 @@ MAX_REMEMBERED_BYTES = 24 << 20
 # A text on which encoding word by word has to give the tokenizer's own ids.
 PROBE = f"  The QUICK,\tbrown  Füße; it's 1984!!\r\n\n(Été) e\u0301 \u0301x\u00a0東京 {LETTERS}{PUNCTUATION}"
 
-MAX_REMEMBERED_FRAGMENTS = 400_000
-MAX_REMEMBERED_LENGTH = 64
-CLAUSE_MARKS = ",.;:!?"
-# A fragment of only Latin-1, Russian or common Chinese letters is one word, and goes to the tokenizer's model directly.
-ONE_WORD = re.compile(f" ?[{LETTERS}\u0410-\u044f\u4e00-\u9fa5]+")
+# A fragment of only Latin, Russian or common Chinese letters is one word, and goes to the tokenizer's model directly.
+ONE_WORD = f"^ ?[{LETTERS}\u0100-\u017f\u0410-\u044f\u4e00-\u9fa5]+$"
 # How a byte-level model spells each byte: a visible one as in Latin-1, the others in turn from U+0100 on.
 HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SPELLINGS = "".join(chr(0x100 + HIDDEN_BYTES.index(code) if code in HIDDEN_BYTES else code) for code in range(256))
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 WIDE_SPACE_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
-IS_CLAUSE_MARK = np.isin(np.arange(256), list(CLAUSE_MARKS.encode()))
+BYTE_VALUES = np.arange(256)
+# The bytes that begin neither white space nor an added token, and those that end a letter of Latin-1 after 0xC3.
+OPENS_WORD = (BYTE_VALUES > ord(" ")) & ~np.isin(BYTE_VALUES, [*WIDE_SPACE_BYTES, *b"<["])
+ENDS_ACCENTED = np.isin(BYTE_VALUES, [letter.encode()[1] for letter in LETTERS if not letter.isascii()])
 IS_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
-OPENS_WORD = IS_ALPHANUMERIC | ((np.arange(256) >= 0xC0) & ~np.isin(np.arange(256), WIDE_SPACE_BYTES))
+IS_PUNCTUATION = np.isin(BYTE_VALUES, list(PUNCTUATION.encode()))
 
 
 def read_tokenizer(path: str | None = None, default_name: str = DEFAULT_TOKENIZER) -> str:
@@ -117,7 +119,7 @@ class ByteLevelEncoder:
     """Encodes texts as the tokenizer does, into unsigned 32-bit ids, and a byte-level tokenizer's many times as fast.
 
     No token of such a tokenizer reaches over the space or line break in front of a word, or from a word into the
-    comma or full stop behind it. The encoder cuts texts into *fragments* there, sends each distinct fragment through
+    punctuation behind it. The encoder cuts texts into *fragments* there, sends each distinct fragment through
     the tokenizer once and remembers its ids. Any other tokenizer gets whole texts.
     """
 
@@ -125,7 +127,7 @@ class ByteLevelEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.model, self.known = self.tokenizer.model, {}
+        self.known_fragments, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
 
         # An added token must neither hold a cut nor depend on what stands beside it.
         splitter = self.tokenizer.pre_tokenizer
@@ -134,7 +136,7 @@ class ByteLevelEncoder:
             and splitter.use_regex
             and not (splitter.add_prefix_space or self.tokenizer.normalizer)
             and all(
-                re.fullmatch(rf"[<\[][^\s{CLAUSE_MARKS}]*", token.content)
+                re.fullmatch(rf"[<\[][^\s{PUNCTUATION}]*", token.content)
                 and not (token.lstrip or token.rstrip or token.single_word)
                 for token in self.tokenizer.get_added_tokens_decoder().values()
             )
@@ -151,26 +153,40 @@ class ByteLevelEncoder:
         is_cut[bounds] = True
         before_word, line_break = OPENS_WORD.take(data[1:]) & ~is_cut[1:-1], data[:-1] == ord("\n")
         is_cut[:-2] |= before_word & (line_break | (data[:-1] == ord(" ")))
-        is_cut[1:-1] |= (before_word & line_break) | (IS_ALPHANUMERIC.take(data[:-1]) & IS_CLAUSE_MARK.take(data[1:]))
+        is_cut[1:-1] |= before_word & line_break
+        marks = np.flatnonzero(IS_PUNCTUATION.take(data[2:])) + 2
+        is_cut[marks] |= IS_ALPHANUMERIC[data[marks - 1]] | ((data[marks - 2] == 0xC3) & ENDS_ACCENTED[data[marks - 1]])
 
         cuts = np.flatnonzero(is_cut)
         fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         numbered = fragments.dictionary_encode()
-        if len(self.known) > MAX_REMEMBERED_FRAGMENTS:
-            self.known.clear()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array([self.known.get(fragment) or self._learn(fragment) for fragment in distinct], pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(cuts.searchsorted(bounds), ids.take(numbered.indices)), b"")
-
-    def _learn(self, fragment: str) -> bytes:
-        if ONE_WORD.fullmatch(fragment):
-            spelled, _ = codecs.charmap_decode(fragment.encode(), "strict", BYTE_SPELLINGS)
-            ids = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
-        else:
-            ids = self._encode_whole(fragment)
-        if len(fragment) <= MAX_REMEMBERED_LENGTH:
-            self.known[fragment] = ids
-        return ids
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(cuts.searchsorted(bounds), ids), b"")
+
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of each fragment, tokenizing only those that are new."""
+        if self.known_fragments.nbytes + self.known_ids.nbytes > MAX_REMEMBERED_BYTES:
+            self.known_fragments, self.known_ids = self.known_fragments[:0], self.known_ids[:0]
+        known = len(self.known_fragments)
+        numbered = pa.concat_arrays([self.known_fragments, fragments]).dictionary_encode()
+
+        new = numbered.dictionary[known:]
+        is_other = pc.invert(pc.match_substring_regex(new, ONE_WORD))
+        other_ids = pa.array(map(self._encode_whole, new.filter(is_other).to_pylist()), pa.binary())
+        words_first = pa.concat_arrays([self._encode_words(new.filter(pc.invert(is_other))), other_ids])
+        new_ids = words_first.take(pc.sort_indices(pc.sort_indices(is_other)))
+
+        self.known_fragments, self.known_ids = numbered.dictionary, pa.concat_arrays([self.known_ids, new_ids])
+        return self.known_ids.take(numbered.indices[known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, bounds = text_bytes(words)
+        spelled, _ = codecs.charmap_decode(data, "strict", BYTE_SPELLINGS)
+        ids, ends, tokenize, id_of = array("I"), array("i", [0]), self.tokenizer.model.tokenize, attrgetter("id")
+        for start, end in pairwise(bounds.tolist()):
+            ids.extend(map(id_of, tokenize(spelled[start:end])))
+            ends.append(4 * len(ids))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
