@@ -73,7 +73,8 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 13, passes
     that is left, with its own line breaks and spacing.
 
     A null text is empty. A row without ``doc_id`` takes no part and keeps its text. Rows with the same id remove
-    nothing from each other, so repeated rows all get the same result. Other columns are ignored.
+    nothing from each other, so repeated rows all get the same result. A very long text is searched whole, an empty
+    table gives no rows, and other columns are ignored.
 
     Args:
         documents: Rows with ``doc_id`` and ``text``.

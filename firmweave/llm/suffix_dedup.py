@@ -60,7 +60,8 @@ def remove_repeated_bytes(
     ``span_ends``, and the ``kept`` bytes. These are binary, since a span can end inside a UTF-8 character.
 
     A null text is empty. A row without ``doc_id`` takes no part and keeps its text. Repeated rows all get the same
-    result, and different texts under one id are ordered by their checksums. Other columns are ignored.
+    result, and different texts under one id are ordered by their checksums. A very long text is searched whole, an
+    empty table gives no rows, and other columns are ignored.
 
     Args:
         documents: Rows with ``doc_id`` and ``text``.

@@ -105,7 +105,7 @@ def write_archives(
 
     Null html is an empty payload, and a null url is written as ``about:blank``. A page without id is archived, but no
     revisit points to it. Repeated rows give repeated records. No rows give an empty index and no archive, and too few
-    to train on give archives without a dictionary. Other columns are ignored.
+    to train on give archives without a dictionary. A very long page is one record. Other columns are ignored.
 
     Args:
         pages: Rows with ``page_id``, ``url`` and ``html``.
