@@ -293,9 +293,10 @@ def host_minutes(requests: DataFrame) -> DataFrame:
         F.col("error_type").isNull().alias("succeeded"),
         F.col("error_type").isin(*THROTTLE_ERRORS).alias("was_throttled"),
     )
+    # Rows with one id are copies. A batch groups fastest by all columns, while a stream should remember only the id.
+    distinct = outcomes.dropDuplicates(["request_id"]) if outcomes.isStreaming else outcomes.distinct()
     return (
-        outcomes.distinct()
-        .groupBy("host", "minute_start")
+        distinct.groupBy("host", "minute_start")
         .agg(
             F.count("*").alias("requests"),
             F.count_if("succeeded").alias("successes"),

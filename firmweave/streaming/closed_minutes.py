@@ -243,7 +243,7 @@ def _batches_since(timely: Steps, batch_id: int, first_id: int | None) -> range:
     """The batches before this one that can hold ``first_id`` or a higher id. For ids in order, that is one at most."""
     oldest = batch_id
     while oldest and first_id is not None:
-        last_id = timely.note(oldest - 1)["last_id"]
+        last_id = (timely.note(oldest - 1) or {}).get("last_id")
         if last_id is None or last_id < first_id:
             break
         oldest -= 1
