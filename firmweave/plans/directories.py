@@ -86,12 +86,13 @@ def page_listings(pages: DataFrame, name_tag: str, phone_tag: str) -> DataFrame:
     """
     kept, markup, step = pages.drop("html").columns, F.col("markup"), F.col("step")
     markups, texts = (F.regexp_extract_all("html", F.lit(MARKUP_AND_TEXT), group) for group in (1, 2))
+    nesting = F.when(markup.startswith("</"), -1).when(markup.rlike(EMPTY_ELEMENT), 0).otherwise(1)
     tags = (
         pages.repartition("visit_id")
         .select(*kept, F.posexplode(F.arrays_zip(markups.alias("markup"), texts.alias("text"))).alias("place", "piece"))
         .select(*kept, "place", "piece.*")
         .withColumn("element", F.lower(F.regexp_extract(markup, TAG, 1)))
-        .withColumn("step", F.when(markup.startswith("</"), -1).when(markup.rlike(EMPTY_ELEMENT), 0).otherwise(1))
+        .withColumn("step", F.when(F.col("element") != "", nesting))
     )
 
     # Among the tags of one element, a start tag and its end tag are neighbours on their level of nesting.
