@@ -24,12 +24,15 @@ def cluster_by(rows: DataFrame, columns: Sequence[str], key: str, partitions: in
     """
     if not 1 <= len(columns) <= GRID_BITS:
         raise ValueError(f"A table can be clustered by 1 to {GRID_BITS} columns.")
-    bits = min(MAX_COLUMN_BITS, GRID_BITS // len(columns))
     sample = rows.orderBy(F.xxhash64(key)).select(*columns).limit(SAMPLE_ROWS).toArrow()
+    # A column without values would be a constant, which the optimizer copies into every step of the curve.
+    columns = [name for name in columns if sample[name].null_count < sample.num_rows]
+    if not columns:
+        return rows.repartitionByRange(partitions, key).sortWithinPartitions(key)
 
-    quantiles = {}
+    bits, quantiles = min(MAX_COLUMN_BITS, GRID_BITS // len(columns)), {}
     for name in columns:
-        values = sample[name].drop_null().sort().to_pylist() or [None]
+        values = sample[name].drop_null().sort().to_pylist()
         cuts = [values[len(values) * number >> bits] for number in range(1, 1 << bits)]
         quantiles[name] = F.lit(cuts).cast(f"array<{rows.schema[name].dataType.simpleString()}>")
 

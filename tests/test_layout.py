@@ -106,6 +106,11 @@ def test_rows_that_are_all_alike_still_spread_evenly(spark):
     assert sum(size for _, size in sizes) == 3000 and max(size for _, size in sizes) < 450
 
 
+def test_an_empty_table_can_be_clustered(spark, empty_tables, tmp_path):
+    assert layout.clustered_company_screens(spark, empty_tables, tmp_path).collect() == []
+    assert layout.screen_skipping_report(spark, tmp_path).collect() == []
+
+
 def test_screens_find_the_same_companies_and_skip_most_row_groups(spark, large_tables, tmp_path):
     screened = layout.clustered_company_screens(spark, large_tables, tmp_path)
     expected = sql_result(large_tables, analytics_sql.SCREENED_COMPANIES)
