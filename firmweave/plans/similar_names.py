@@ -334,12 +334,14 @@ def _meet(signed: DataFrame, name_count: int, search: Search, tile_rows: int) ->
 def _head_lengths(signed: DataFrame, width: int) -> DataFrame:
     """The cheapest ``head_length`` of each signature that is worth heads, judged by a sample, and its ``further_rows``.
 
-    A head must be shared by the end of the signature's chunk, since only the skips up to there are known.
+    A head must be shared by the end of the signature's chunk, since only the skips up to there are known. Without
+    any skip, the chunk is a head already.
     """
     is_left, own, skips = F.col("is_left"), F.col("own"), F.col("skips")
     left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
     crowds = (
-        signed.sample(HEAD_SAMPLE_SHARE, seed=1)
+        signed.where(skips > 0)
+        .sample(HEAD_SAMPLE_SHARE, seed=1)
         .withColumn("left_skips", F.when(is_left, own).otherwise(skips - own))
         .groupBy("signature", "skips", "left_skips", F.substring("name", 1, 4))
         .agg(*[F.count_if(on_side) / HEAD_SAMPLE_SHARE for on_side in (is_left, ~is_left)])

@@ -95,9 +95,10 @@ def test_only_crowds_of_strangers_get_heads_and_they_miss_no_pair(spark, monkeyp
     for name, value in {"MIN_NAMES_FOR_HEADS": 0, "HEAD_SAMPLE_SHARE": 1.0, "PAIRS_PER_ROW": 2}.items():
         monkeypatch.setattr(similar_names, name, value)
 
-    signed = signed_rows(spark, strangers + chain)
-    crowds = signed.join(similar_names._head_lengths(signed, width=3), "signature")
-    assert {row.name for row in crowds.collect()} <= set(strangers) and crowds.agg(F.min("skips")).first() == (3,)
+    signed = signed_rows(spark, strangers)
+    crowds = signed.join(similar_names._head_lengths(signed, width=3), "signature").groupBy("signature").count()
+    assert crowds.agg(F.min("count")).first()[0] > 10
+    assert similar_names._head_lengths(signed_rows(spark, chain), width=3).isEmpty()
     found = similar_names.all_similar_names(names_frame(spark, strangers + chain), 85)
     assert found_pairs(found) == true_pairs(combinations(strangers + chain, 2), 85)
 
