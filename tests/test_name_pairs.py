@@ -100,7 +100,7 @@ def test_only_crowds_of_strangers_get_heads_and_they_miss_no_pair(spark, monkeyp
     assert crowds.agg(F.min("count")).first()[0] > 10
     assert similar_names._head_lengths(signed_rows(spark, chain), width=3).isEmpty()
     found = similar_names.all_similar_names(names_frame(spark, strangers + chain), 85)
-    assert found_pairs(found) == true_pairs(combinations(strangers + chain, 2), 85)
+    assert found_pairs(found) == true_pairs(combinations(sorted(strangers + chain), 2), 85)
 
 
 @pytest.mark.parametrize("tile_rows", [10_000, 40])
