@@ -46,5 +46,15 @@ def test_the_model_is_built_from_its_options():
     assert parse_arguments(argv).model == CompletionEndpoint("http://model.example", "small")
 
 
+def test_a_search_and_a_delivery_that_comes_twice(spark, small_tables, tmp_path):
+    def command(*words: str, output: str):
+        return run(spark, parse_arguments([*words, "--data-dir", small_tables, "--output-dir", f"{tmp_path}/{output}"]))
+
+    found = command("search", "noodles", "of the", output="index").collect()
+    assert {(row.search_text, *row.matched_words) for row in found} == {("noodles", "noodle")}
+    first, again = (set(command("run", "load_store_delivery", output="store").collect()) for _ in range(2))
+    assert first == again and sorted(step.name for step in (tmp_path / "store").iterdir()) == ["step=0", "step=1"]
+
+
 def test_every_job_says_what_it_does():
     assert len(jobs()) > 90 and all(job.__doc__ for job in jobs().values())
