@@ -39,6 +39,8 @@ CHECKPOINTS = 4
 TOKENS_PER_LANE = 1_024
 MAGIC = b"RANS"
 HEADER = "<4sIII"
+# The starts of up to this many ranges, 12 bytes each, are broadcast.
+MAX_BROADCAST_RANGES = 2_000_000
 
 
 def token_store_round_trip(
@@ -118,8 +120,9 @@ def write_token_store(
 
     table = pa.table({"token_id": np.arange(vocabulary_size), "frequency": frequencies})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{store_dir}/frequencies.parquet")
+    strategy = "broadcast" if len(sizes) <= MAX_BROADCAST_RANGES else "merge"
     (
-        plain_blocks.join(F.broadcast(spark.createDataFrame(range_starts)), "range")
+        plain_blocks.join(spark.createDataFrame(range_starts).hint(strategy), "range")
         .select((F.col("range_start") + F.col("start_in_range")).alias("start"), "doc_ids", "lengths", "ids")
         .mapInArrow(
             partial(_encode_blocks, id_type=id_type, frequencies=frequencies),

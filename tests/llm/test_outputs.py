@@ -214,3 +214,9 @@ def test_batches_are_full_and_hold_every_token_once(spark):
 def test_token_counts_include_the_end_of_the_document(spark):
     counted = packing.count_tokens(documents(spark, [(1, None), (2, ""), (None, "Hello, world")], n_tokens="x"))
     assert dict(counted.collect()) == {1: 1, 2: 1, None: 4}
+
+
+def test_too_many_ranges_to_broadcast_give_the_same_store(spark, small_tables, monkeypatch):
+    expected = sorted(token_store.token_store_round_trip(spark, small_tables).collect())
+    monkeypatch.setattr(token_store, "MAX_BROADCAST_RANGES", 0)
+    assert sorted(token_store.token_store_round_trip(spark, small_tables).collect()) == expected
