@@ -10,6 +10,8 @@ from firmweave.settings import ensure_checkpoint_dir
 ID_LANES = 16_384
 # The hashes of this many keys, some 50 MB as a hash table, are the most that a lookup broadcasts.
 MAX_BROADCAST_KEYS = 1_000_000
+# The most rows of one key that a task is asked to sort together.
+MAX_SLICE_ROWS = 1_000_000
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -107,12 +109,45 @@ def with_neighbour(
     return sliced.join(carried.hint("merge"), slice_keys).select(*rows.columns, neighbour.alias("neighbour"))
 
 
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], usual: Column) -> DataFrame:
+    """Add ``slice``, which never falls along a key's history and cuts it into parts that fit a task.
+
+    Slices such as days cost nothing, but a bulk import or a stuck clock can put a third of a table into one of them.
+    So they are counted, and if any is too large, the rows are sorted into ranges of equal size instead. Rows that tie
+    in the whole order may then fall into different slices.
+
+    Args:
+        rows: The rows, which are read once more for the count.
+        keys: The columns that identify a history.
+        order: The columns that order a history, nulls first.
+        usual: The slices to try first. They must never fall along the order.
+    """
+    sliced = rows.withColumn("slice", usual)
+    largest, total = sliced.groupBy(*keys, "slice").count().agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= MAX_SLICE_ROWS:
+        return sliced
+
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The bounds come from a sample, so the ranges aim at half the limit. The checkpoints fix the ties and the bounds.
+    ranges = max(2 * total // MAX_SLICE_ROWS + 1, spark.sparkContext.defaultParallelism)
+    return (
+        rows.withColumn("_tie", F.monotonically_increasing_id())
+        .checkpoint()
+        .repartitionByRange(ranges, *keys, *order, "_tie")
+        .withColumn("slice", F.spark_partition_id())
+        .drop("_tie")
+        .checkpoint()
+    )
+
+
 def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     slice_number: Column,
     totals: Mapping[str, tuple[Callable[[str], Column], Column]],
+    own_row: bool = True,
 ) -> DataFrame:
     """Add aggregates over each row and all its key's rows before it, for keys too large for one task.
 
@@ -124,6 +159,7 @@ def with_running_totals(
         order: The columns that order a history, nulls first.
         slice_number: Cuts a history into slices that fit a task. It must never fall along the order.
         totals: Per new column, a function such as ``sum`` or ``max`` that can combine its own results, and its input.
+        own_row: Whether a row counts towards its own totals.
     """
     values = {name: value for name, (_, value) in totals.items()}
     sliced = rows.withColumns({"_slice": slice_number, "_is_row": F.lit(True), **values})
@@ -134,7 +170,8 @@ def with_running_totals(
         .withColumns({name: total(name).over(slices_before) for name, (total, _) in totals.items()})
         .dropna("all", subset=list(totals))
     )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: total(name).over(so_far) for name, (total, _) in totals.items()})

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import NON_SPACE
+from firmweave.operators.skew import with_slices
 from firmweave.plans.cleaning import clean_records
 from firmweave.plans.loading import company_rows
 from firmweave.plans.quality import WATCHED_FIELDS
@@ -84,7 +85,8 @@ def company_version_history(
     and each one that delivers a different value opens a version. A null changes nothing.
 
     No window spans a company's whole history, which for a chain may be a third of all records. Histories are cut into
-    days, and a summary with one row per day carries the values and the version numbers from day to day.
+    slices: days, or equal ranges if a day is crowded. A summary with one row per slice carries the values and the
+    version numbers from each to the next.
     """
     ensure_checkpoint_dir(spark)
     output_dir, tables_dir = output_dir or default_output_dir(spark), tables_dir or data_dir
@@ -103,60 +105,62 @@ def company_version_history(
     stored = companies.select("uen", *WATCHED_FIELDS, F.col("last_updated").alias("valid_from"))
     events = rows.unionByName(stored.withColumn("day", F.lit(-(2**31))), allowMissingColumns=True)
 
-    order = ["valid_from", "record_id"]
-    by_day, within_day = Window.partitionBy("uen").orderBy("day"), Window.partitionBy("day", "uen").orderBy(*order)
+    order = ["day", "valid_from", "record_id"]
+    events = with_slices(events, ["uen"], order, usual=F.col("day"))
+    by_slice = Window.partitionBy("uen").orderBy("slice")
+    in_slice = Window.partitionBy("slice", "uen").orderBy(*order)
 
     def latest_before(name: str, window: Window) -> Column:
         return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    # The values that hold as each day begins, and then those that hold just before each row.
+    # The values that hold as each slice begins, and then those that hold just before each row.
     closings = [
         F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in WATCHED_FIELDS
     ]
     openings = (
-        events.groupBy("day", "uen")
+        events.groupBy("slice", "uen")
         .agg(*closings)
         .select(
-            "day",
+            "slice",
             "uen",
-            F.struct(*[latest_before(name, by_day).alias(name) for name in WATCHED_FIELDS]).alias("opening"),
-            (F.row_number().over(by_day) == 1).alias("is_first_day"),
+            F.struct(*[latest_before(name, by_slice).alias(name) for name in WATCHED_FIELDS]).alias("opening"),
+            (F.row_number().over(by_slice) == 1).alias("is_first_slice"),
         )
     )
-    before = [F.coalesce(latest_before(name, within_day), f"opening.{name}").alias(name) for name in WATCHED_FIELDS]
+    before = [F.coalesce(latest_before(name, in_slice), f"opening.{name}").alias(name) for name in WATCHED_FIELDS]
     changes = [
         F.when(~F.col("is_first") & F.col(name).isNotNull() & ~F.col(name).eqNullSafe(F.col("before")[name]), name)
         for name in WATCHED_FIELDS
     ]
     # The merge joins leave the rows partitioned the way the windows need them.
     versions = (
-        events.join(openings.hint("merge"), ["day", "uen"])
+        events.join(openings.hint("merge"), ["slice", "uen"])
         .withColumn("before", F.struct(*before))
-        .withColumn("is_first", F.col("is_first_day") & (F.row_number().over(within_day) == 1))
+        .withColumn("is_first", F.col("is_first_slice") & (F.row_number().over(in_slice) == 1))
         .withColumn("changed_fields", F.array_compact(F.array(*changes)))
         .where(F.col("is_first") | (F.size("changed_fields") > 0))
         .withColumns({name: F.coalesce(name, f"before.{name}") for name in WATCHED_FIELDS})
-        .select("day", "uen", *WATCHED_FIELDS, "changed_fields", "record_id", "source_of_data", "valid_from")
+        .select("slice", "uen", "day", *WATCHED_FIELDS, "changed_fields", "record_id", "source_of_data", "valid_from")
         .checkpoint()
     )
 
     days = (
-        versions.groupBy("day", "uen")
+        versions.groupBy("slice", "uen")
         .agg(F.count("*").alias("versions"), F.min("valid_from").alias("first_from"))
         .select(
-            "day",
+            "slice",
             "uen",
-            (F.sum("versions").over(by_day) - F.col("versions")).alias("versions_before"),
-            F.lead("first_from").over(by_day).alias("next_from"),
+            (F.sum("versions").over(by_slice) - F.col("versions")).alias("versions_before"),
+            F.lead("first_from").over(by_slice).alias("next_from"),
         )
     )
     history = (
-        versions.join(days.hint("merge"), ["day", "uen"])
+        versions.join(days.hint("merge"), ["slice", "uen"])
         .select(
             "uen",
-            (F.col("versions_before") + F.row_number().over(within_day)).cast("int").alias("version"),
-            *versions.drop("day", "uen").columns,
-            F.coalesce(F.lead("valid_from").over(within_day), "next_from").alias("valid_to"),
+            (F.col("versions_before") + F.row_number().over(in_slice)).cast("int").alias("version"),
+            *versions.drop("slice", "uen", "day").columns,
+            F.coalesce(F.lead("valid_from").over(in_slice), "next_from").alias("valid_to"),
         )
         .withColumn("is_current", F.col("valid_to").isNull())
     )

@@ -118,3 +118,26 @@ def test_feeds_and_records_are_put_in_order_whatever_their_ids(spark, extreme):
     raw = spark.createDataFrame([(0, "d"), (7, "e")], "record_id bigint, label string")
     ids, labels = zip(*in_input_order(from_feeds, raw).select("record_id", "label").orderBy("record_id").collect())
     assert "".join(labels) == "abcde" and len(set(ids)) == 5
+
+
+def test_usual_slices_are_kept_while_they_fit(skewed):
+    sliced = skew.with_slices(skewed, ["key"], ["id"], usual=F.floor(F.col("id") / 1000))
+    assert sliced.where(F.col("slice") != F.floor(F.col("id") / 1000)).isEmpty()
+    assert skew.with_slices(skewed.limit(0), ["key"], ["id"], usual=F.col("id")).collect() == []
+
+
+def test_a_crowded_slice_is_cut_in_order_even_among_ties(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SLICE_ROWS", 5000)
+    rows = skewed.withColumn("time", F.when(F.col("id") % 2 == 0, F.col("id")))
+    sliced = skew.with_slices(rows, ["key"], ["time"], usual=F.floor(F.col("time") / 1000))
+    sizes = [row["count"] for row in sliced.groupBy("slice").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) <= 5000
+    in_order = sliced.orderBy("key", "time", "slice").toArrow()["slice"].to_pylist()
+    assert in_order == sorted(in_order)
+
+
+def test_running_totals_can_leave_out_the_own_row(skewed):
+    before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    totals, thousands = {"total": (F.sum, F.col("id"))}, F.floor(F.col("id") / 1000)
+    found = skew.with_running_totals(skewed, ["key"], ["id"], thousands, totals, own_row=False)
+    assert_same_rows(found, skewed.withColumn("total", F.sum("id").over(before)))

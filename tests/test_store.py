@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from firmweave.operators import skew
 from firmweave.plans import analytics, loading, profiles, store
 from firmweave.plans.quality import WATCHED_FIELDS
 from firmweave.sources.folders import ConcurrentCommit
@@ -209,7 +210,9 @@ def test_a_profile_takes_the_latest_of_everything(spark, tmp_path):
     assert shown.collect() == [(" tie won", "older", 1, 3, None, "head office", 2), (*[None] * 6, 0)]
 
 
-def test_the_history_is_that_of_applying_the_records_one_by_one(spark, tmp_path):
+@pytest.mark.parametrize("slice_rows", [5, skew.MAX_SLICE_ROWS])
+def test_the_history_is_that_of_applying_the_records_one_by_one(spark, tmp_path, monkeypatch, slice_rows):
+    monkeypatch.setattr(skew, "MAX_SLICE_ROWS", slice_rows)
     rng, uens = random.Random(0), [f"201900000{n}A" for n in range(6)]
     records = [
         {
