@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.llm.staging import checkpoint_and_free_shuffles
-from firmweave.operators.skew import skew_join, with_running_totals
+from firmweave.operators.skew import skew_join, with_running_totals, with_slices
 
 # The turn numbers of one conversation that are sorted together, and the conversation ids that are listed together.
 TURNS_PER_SLICE = 1 << 16
@@ -106,8 +106,10 @@ def conversation_paths(
         )
     )
     order, by_turn = ["turn", "turn_hash", "second_hash"], F.floor(F.col("turn") / TURNS_PER_SLICE)
-    steps = with_running_totals(steps, ["conv_id"], order, by_turn, {"depth": (F.sum, F.lit(1))})
-    steps = checkpoint_and_free_shuffles(steps.drop("turn"))
+    # Any number of turns may share one number, or have none.
+    steps = with_slices(steps, ["conv_id"], order, usual=by_turn)
+    steps = with_running_totals(steps, ["conv_id"], order, F.col("slice"), {"depth": (F.sum, F.lit(1))})
+    steps = checkpoint_and_free_shuffles(steps.drop("turn", "slice"))
 
     # A prefix's hash is the exclusive or of those of its turns, each hashed with its depth.
     halves = {"high": F.xxhash64("turn_hash", "depth"), "low": F.xxhash64("second_hash", "depth")}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmweave.llm import prefix_trie
 from firmweave.llm.prefix_trie import build_prefix_trie, with_end_digests, with_turns
+from firmweave.operators import skew
 from tests.llm.corpus import in_any_order
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -92,6 +93,13 @@ def test_tied_turns_are_ordered_alike_in_every_conversation(spark):
     assert in_any_order(nodes.select("depth", "n_convs").collect()) == [(0, 2), (1, 2), (2, 2)]
 
 
+def test_a_conversation_without_turn_numbers_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SLICE_ROWS", 40)
+    conversations = {1: [("u", "again")] * 200 + [("a", "stop")], 2: [("u", "again")] * 150, 3: [("a", "stop")]}
+    rows = [(key, 1 if role == "a" else None, role, text) for key in conversations for role, text in conversations[key]]
+    assert node_rows(build_prefix_trie(spark.createDataFrame(rows, TURNS))) == plain_trie(conversations)
+
+
 def test_an_empty_table_has_no_nodes_and_a_flat_band_is_refused(spark):
     assert node_rows(build_prefix_trie(spark.createDataFrame([], TURNS))) == []
     with pytest.raises(ValueError, match="band_height"):
