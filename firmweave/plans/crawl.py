@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmweave.operators.skew import skew_join, with_new_ids
+from firmweave.operators.skew import skew_join, with_new_ids, with_running_totals, with_slices
 from firmweave.plans.cleaning import clean_website, is_name
 from firmweave.plans.sites import FACTS, with_page_facts
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
@@ -64,64 +64,41 @@ def rate_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sliding window per host would put a busy host into one task and count the same requests over and over. Instead a
     request adds one to its host's two counts when it is made and takes it off again a minute and an hour later, so the
-    counts are running totals. They are run up within each clock minute only, from opening totals that come from one
-    row per host and minute.
+    counts are running totals. They are run up slice by slice: per clock minute, or in equal ranges if a minute is
+    crowded, so that not even the requests of one instant have to fit a task.
     """
+    ensure_checkpoint_dir(spark)
     requests = spark.read.schema(schemas.CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
     sources = spark.read.schema(schemas.DATA_SOURCES).parquet(f"{data_dir}/data_sources.parquet")
 
-    distinct = (
-        requests.select("request_id", F.lower("host").alias("host"), "requested_at")
-        .distinct()
-        .withColumn("minute", F.window("requested_at", "1 minute")["start"])
-    )
-    # How a request changes the two counts when it is made, one minute later and sixty minutes later.
+    distinct = requests.select("request_id", F.lower("host").alias("host"), "requested_at").distinct().checkpoint()
+    # A request changes the counts when it is made, one minute later and sixty minutes later. A fourth row reads them.
+    # Only that one has the id, which sorts it behind all the changes of its instant.
     steps = F.arrays_zip(
-        F.lit([0, 1, 60]).alias("delay"),
-        F.lit([1, -1, 0]).alias("minute_change"),
-        F.lit([1, 0, -1]).alias("hour_change"),
+        F.lit([0, 1, 60, 0]).alias("delay"),
+        F.lit([1, -1, 0, None]).alias("minute_change"),
+        F.lit([1, 0, -1, None]).alias("hour_change"),
     )
-    is_made = F.col("delay") == 0
-
-    # For each minute in which a host has requests: its two counts and its latest request as that minute begins.
-    minutes_before = Window.partitionBy("host").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        distinct.groupBy("host", "minute")
-        .agg(F.count("*").alias("made"), F.max("requested_at").alias("last_at"))
-        .select("*", F.inline(steps))
-        .groupBy("host", F.timestamp_add("MINUTE", "delay", "minute").alias("minute"))
-        .agg(
-            F.sum(F.col("made") * F.col("minute_change")).alias("minute_change"),
-            F.sum(F.col("made") * F.col("hour_change")).alias("hour_change"),
-            F.max(F.when(is_made, F.col("last_at"))).alias("last_at"),
-        )
-        .withColumns(
-            {
-                "opening_minute": F.coalesce(F.sum("minute_change").over(minutes_before), F.lit(0)),
-                "opening_hour": F.coalesce(F.sum("hour_change").over(minutes_before), F.lit(0)),
-                "opening_at": F.max("last_at").over(minutes_before),
-            }
-        )
-        .where(F.col("last_at").isNotNull())
-        .select("host", "minute", "opening_minute", "opening_hour", "opening_at")
+    is_reading = F.col("minute_change").isNull()
+    events = distinct.select("*", F.inline(steps)).select(
+        "host",
+        F.timestamp_add("MINUTE", "delay", "requested_at").alias("requested_at"),
+        F.when(is_reading, F.col("request_id")).alias("request_id"),
+        F.col("minute_change").alias("requests_in_minute"),
+        F.col("hour_change").alias("requests_in_hour"),
+        F.when(is_reading, F.col("requested_at")).alias("previous_at"),
     )
-    # The limits are joined to these few rows rather than to the requests.
-    openings = openings.join(host_limits(sources), "host", "left").fillna(DEFAULT_LIMITS)
 
-    in_minute = Window.partitionBy("minute", "host")
-    before = in_minute.orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    up_to_now = in_minute.orderBy("requested_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    previous_at = F.coalesce(F.max(F.when(is_made, F.col("requested_at"))).over(before), "opening_at")
+    order = ["requested_at", "request_id"]
+    sliced = with_slices(events, ["host"], order, usual=F.window("requested_at", "1 minute")["start"])
+    functions = {"requests_in_minute": F.sum, "requests_in_hour": F.sum, "previous_at": F.max}
+    totals = {name: (function, F.col(name)) for name, function in functions.items()}
+    counted = with_running_totals(sliced, ["host"], order, F.col("slice"), totals, own_row=False)
+
     gap_seconds = (F.col("requested_at") - F.col("previous_at")).cast("decimal(18,6)")
     loaded = (
-        distinct.select("*", F.inline(steps))
-        .withColumns({name: F.timestamp_add("MINUTE", "delay", name) for name in ("minute", "requested_at")})
-        # The merge join leaves the rows partitioned the way the windows need them.
-        .join(openings.hint("merge"), ["minute", "host"])
-        .withColumn("previous_at", previous_at)
-        .withColumn("requests_in_minute", F.col("opening_minute") + F.sum("minute_change").over(up_to_now))
-        .withColumn("requests_in_hour", F.col("opening_hour") + F.sum("hour_change").over(up_to_now))
-        .where(is_made)
+        skew_join(counted.where(F.col("request_id").isNotNull()), host_limits(sources), "host", "left")
+        .fillna(DEFAULT_LIMITS)
         .withColumn("gap_us", (gap_seconds * 1_000_000).cast("bigint"))
     )
 
