@@ -108,6 +108,36 @@ def test_a_delivery_joins_merges_and_starts_entities_all_or_nothing(spark, tmp_p
         add_delivery(store, second, 3, Settings(min_name_score=90))
 
 
+def test_deliveries_build_on_a_snapshot_and_the_history_stays(spark, tmp_path, monkeypatch):
+    store, site = EntityStore(spark, tmp_path), {"website": "quay.example"}
+    incremental_entities.compact_entities(store)
+    add_delivery(store, records(spark, (1, "Kiln", {"uen": B}), (2, "Velvet Loom", {"uen": A}), (3, "Quay", site)), 1)
+    add_delivery(store, records(spark, (4, "Bridge", {"uen": A, **site})), 2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at(patch, "assignments")
+        incremental_entities.compact_entities(store)
+    assert store.snapshots.last() is None
+
+    for _ in range(2):
+        incremental_entities.compact_entities(store)
+    assert (store.table("assignments").count(), store.working_table("assignments").count()) == (5, 4)
+    for name in incremental_entities.SNAPSHOT_ORDERS:
+        assert {"/snapshots/step=2/" in file for file in store.working_table(name).inputFiles()} == {True}
+
+    # A name, a number and a website that only the snapshot is asked for.
+    add_delivery(store, records(spark, (5, "Velvet Looms", {}), (6, "Ferry", {"uen": B, **site})), 3)
+    incremental_entities.compact_entities(store, min_deliveries=2)
+    assert store.snapshots.last() == 2
+    assert sorted(store.current_entities().collect()) == [(n, 1, 6, n == 1) for n in range(1, 7)]
+    assert sorted(store.current_entities(delivery=1).collect()) == [(n, n, 1, True) for n in (1, 2, 3)]
+    assert sorted(store.table("retired_entities").collect()) == [(2, 3, 2, 1), (3, 2, 1, 3)]
+
+
+def test_snapshots_between_deliveries_give_the_entities_of_one_full_run(spark, odd_tables):
+    entities = incremental_entities.compacted_entity_resolution(spark, odd_tables)
+    assert_same_rows(entities, sql_result(odd_tables, matching_sql.ENTITIES))
+
+
 def test_the_store_equals_full_loads_and_refreshes_at_every_step(spark, odd_tables, tmp_path):
     history = incremental_store.incremental_store_refresh(spark, odd_tables, tmp_path)
     assert_same_rows(history, sql_result(odd_tables, incremental_sql.SUMMARY_PER_STEP))
