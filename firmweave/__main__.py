@@ -35,7 +35,7 @@ from firmweave.plans import (
     store,
 )
 from firmweave.settings import DEFAULTS, Settings
-from firmweave.streaming import closed_minutes, host_rates, live_tables
+from firmweave.streaming import closed_minutes, host_rates, live_tables, request_budgets
 
 JOB_MODULES = (
     etl,
@@ -64,6 +64,7 @@ JOB_MODULES = (
     live_tables,
     host_rates,
     closed_minutes,
+    request_budgets,
 )
 
 

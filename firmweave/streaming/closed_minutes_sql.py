@@ -1,4 +1,4 @@
-"""The published and corrected minutes of the crawl, and the waits that its requests need, in DuckDB SQL."""
+"""The published and corrected minutes of the crawl, their budgets and the waits that requests need, in DuckDB SQL."""
 
 from firmweave.plans.shared_sql import query
 
@@ -31,3 +31,18 @@ NEEDED_WAITS = query(
         FROM arrivals GROUP BY ALL)""",
     "SELECT *, (sum(requests) OVER (ORDER BY lateness_minutes DESC) - requests)::BIGINT AS still_late FROM waits",
 )
+REQUEST_BUDGETS = query(
+    _ARRIVALS,
+    """limits AS (SELECT * REPLACE (lower(host) AS host) FROM data_sources
+                  QUALIFY row_number() OVER (PARTITION BY lower(host) ORDER BY source_id) = 1)""",
+    """minutes AS (
+        SELECT host, minute_start, count(*) FILTER (NOT late) AS timely, count(*) FILTER (late) AS too_late
+        FROM arrivals GROUP BY ALL)""",
+    """SELECT host, minute_start, timely AS requests_in_minute, sum(timely) OVER last_hour::BIGINT AS requests_in_hour,
+        coalesce(requests_per_minute, 100) - timely AS left_of_minute,
+        coalesce(requests_per_hour, 5000) - requests_in_hour AS left_of_hour,
+        sum(too_late) OVER last_hour::BIGINT AS late_in_hour
+    FROM minutes LEFT JOIN limits USING (host)
+    WINDOW last_hour AS (PARTITION BY host ORDER BY minute_start RANGE INTERVAL 59 MINUTE PRECEDING)
+    QUALIFY timely > 0""",
+)

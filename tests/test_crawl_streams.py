@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmweave.sources.folders import Steps
-from firmweave.streaming import closed_minutes, host_rates, queries
-from firmweave.streaming.closed_minutes_sql import CORRECTED_MINUTES
+from firmweave.streaming import closed_minutes, host_rates, queries, request_budgets
+from firmweave.streaming.closed_minutes_sql import CORRECTED_MINUTES, REQUEST_BUDGETS
 from firmweave.streaming.live_tables_sql import CURRENT_RATES
 from tests.support import arrow_table, assert_same_rows, sql_result
 
@@ -146,3 +146,33 @@ def test_more_deliveries_and_a_stop_between_two_commits_change_nothing(session,
 def test_a_crawl_without_requests_has_no_minutes(session, empty_tables):
     result = closed_minutes.stream_close_crawl_minutes(session, empty_tables)
     assert result.isEmpty() and result.columns == sql_result(empty_tables, CORRECTED_MINUTES).column_names
+
+
+def test_budgets_appear_with_their_minutes_and_idle_hosts_leave_the_state(session, tmp_path, batches):
+    inbox, minutes = tmp_path / "in", tmp_path / "minutes"
+
+    def budgets() -> list[tuple]:
+        closed_minutes.follow_crawl_minutes(session, inbox, minutes, lateness_minutes=0)
+        result = request_budgets.follow_request_budgets(session, inbox, tmp_path / "out", minutes).collect()
+        return sorted((row.host, (row.minute_start - NOON).seconds // 60, *row[2:]) for row in result)
+
+    deliver(inbox, [request(1), request(1), request(2, "A"), request(3, "b"), request(4, minutes=59, seconds=59)])
+    limits = [{"source_id": 1, "host": "A", "requests_per_minute": 1, "requests_per_hour": 2}]
+    pq.write_table(arrow_table("data_sources", limits), inbox / "data_sources.parquet")
+    first = [("a", 0, 2, 2, -1, 0, 0), ("b", 0, 1, 1, 99, 4999, 0)]
+    assert budgets() == first
+
+    # Request 6 is late. Like any other, it counts for its own minute and the 59 behind it.
+    deliver(inbox, [request(5, minutes=60), request(6, minutes=1), request(7, minutes=61), END_OF_STREAM])
+    later = [("a", 59, 1, 3, 0, -1, 1), ("a", 60, 1, 2, 0, 0, 1), ("a", 61, 1, 3, 0, -1, 0)]
+    assert budgets() == sorted(first + later)
+    progress = batches("request_budgets")
+    assert [one.numInputRows for one in progress if one.numInputRows] == [2, 3]
+    assert progress[-1].stateOperators[0].numRowsTotal == 59
+    assert not any(one.stateOperators[0].numRowsDroppedByWatermark for one in progress)
+
+
+@pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
+def test_the_budgets_of_a_recorded_crawl_equal_sql(session, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(request_budgets.stream_request_budgets(session, folder), sql_result(folder, REQUEST_BUDGETS))
