@@ -707,5 +707,9 @@ def tiled_join(
         left = _with_tiles(left, grids, key, F.lit(True), row_ids[0])
         right = _with_tiles(right, grids, key, F.lit(False), row_ids[1])
         join_keys.append("tile")
+        # A tile is few bytes but much work. Left to itself, adaptive execution would merge many into one task.
+        spark = left.sparkSession
+        tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        left, right = left.repartition(tasks, *join_keys), right.repartition(tasks, *join_keys)
     # Size estimates miss the growth from explode, so a broadcast must not be chosen by them.
     return left.hint("merge").join(right, join_keys).drop("tile")
