@@ -36,6 +36,42 @@ def may_be_within(a: Column, b: Column, radius_m: float) -> Column:
     return sum((a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in AXES) <= _reach(radius_m) ** 2
 
 
+def straight_line_m(a: Column, b: Column) -> Column:
+    """The distance of two positions through the Earth. It orders pairs as the distance along the surface does."""
+    return _length([a[axis] - b[axis] for axis in AXES])
+
+
+def curve_place(point: Column) -> Column:
+    """A point's place along a Z-order curve with steps of a centimetre or two. Near places are mostly near points."""
+    shares = (point["latitude"] + 90) / 180, (point["longitude"] + 180) / 360
+    # Reading binary digits in base 4 puts a zero bit before each of them.
+    north, east = (F.conv(F.bin(F.floor(share * (2**31 - 1))), 4, 10).cast("bigint") for share in shares)
+    return 2 * north + east
+
+
+def bounding_box(place: Column) -> Column:
+    """The aggregate that gives the ``low`` and the ``high`` corner of the box around a group's positions."""
+    low, high = (F.struct(*[extreme(place[axis]).alias(axis) for axis in AXES]) for extreme in (F.min, F.max))
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def may_hold_within(box: Column, place: Column, straight_m: Column | float) -> Column:
+    """Whether any part of a box is at most that far from a position in a straight line, give or take rounding."""
+    gaps = [F.greatest(box["low"][axis] - place[axis], place[axis] - box["high"][axis], F.lit(0.0)) for axis in AXES]
+    return _length(gaps) <= straight_m + MARGIN_M
+
+
+def touches_circle(box: Column, place: Column, radius_m: float) -> Column:
+    """Whether a box may hold a point within the radius of a position."""
+    return may_hold_within(box, place, _reach(radius_m))
+
+
+def lies_in_circle(box: Column, place: Column, radius_m: float) -> Column:
+    """Whether all the points in a box are surely within the radius of a position."""
+    spans = [F.greatest(place[axis] - box["low"][axis], box["high"][axis] - place[axis]) for axis in AXES]
+    return _length(spans) <= _reach(radius_m) - 2 * MARGIN_M
+
+
 def own_cell(place: Column, radius_m: float) -> Column:
     """The cell of a position, in the grid for that radius."""
     return F.struct(*[F.floor(place[axis] / (2 * _reach(radius_m))).alias(axis) for axis in AXES])
@@ -50,6 +86,10 @@ def with_reached_cells(rows: DataFrame, place: Column, radius_m: float) -> DataF
     return reached.select(*rows.columns, F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES]).alias("cell"))
 
 
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in parts))
+
+
 def _reach(radius_m: float) -> float:
     """The straight line between two points that are the radius apart along the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2) + MARGIN_M

@@ -1,26 +1,43 @@
 """Look companies up by the coordinates of their addresses.
 
 Addresses meet in the cells of a grid, and exact distances decide. These are rounded to millimetres for every
-comparison, and the radius itself is included. No neighbour is missed, and three things keep a crowded place in hand:
+comparison, and the radius itself is included. No neighbour is missed, and four things keep a crowded place in hand:
 
 - All the addresses at one point ask once, and the companies there answer as one count, as far as that can't count any
   of them twice. A building with a million registered offices is a handful of rows.
-- A cell with many points is cut into tiles, which spread over the cluster.
+- In a cell with many points, neighbours form *blocks*. A block that lies wholly within a circle answers as one count,
+  and only those on its rim or around its centre are opened. Among n points, each then meets about n ** (2 / 3) rows.
+- Such a cell is also cut into tiles, which spread over the cluster.
 - Pairs are added up in the task that finds them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmweave.functions.sphere import distance_m, may_be_within, own_cell, position, with_reached_cells
-from firmweave.operators.skew import skew_join
+from firmweave.functions.sphere import (
+    MARGIN_M,
+    bounding_box,
+    curve_place,
+    distance_m,
+    lies_in_circle,
+    may_be_within,
+    may_hold_within,
+    own_cell,
+    position,
+    straight_line_m,
+    touches_circle,
+    with_reached_cells,
+)
+from firmweave.operators.skew import skew_join, with_position
 from firmweave.plans.similar_names import tiled_join
 from firmweave.settings import ensure_checkpoint_dir
 from firmweave.sources import schemas
 from firmweave.sources.versions import table_paths
 
-# The most points of either side that meet in one tile.
+# The most points of either side that meet in one tile. A cell with more is searched by blocks.
 TILE_POINTS = 2048
+# The millimetres of addresses that are only counted, which puts them behind all those that are named.
+NEVER_NEAREST = 2**63 - 1
 
 
 def nearby_companies(
@@ -36,7 +53,7 @@ def nearby_companies(
         .agg(F.min("location_id").alias("location_id"), F.count("*").alias("locations"))
         .checkpoint()
     )
-    pairs = within_radius(sites.select("point").distinct(), _answers(sites, radius_m), radius_m, tile_points)
+    pairs = _found_answers(sites, radius_m, tile_points)
 
     # Per point, one group for each company that has to be told apart, and one for all the others.
     named = F.when(F.col("is_shared") | (F.col("other_point") == F.col("point")), F.col("uen"))
@@ -116,16 +133,96 @@ def within_radius(probes: DataFrame, targets: DataFrame, radius_m: float, tile_p
     there = position(F.col("other_point"))
     targets = targets.withColumns({"there": there, "target_hash": F.xxhash64(*targets.columns)})
     largest_cell = max(probes.count(), targets.count())
+    pairs = tiled_join(probes, targets, "cell", ("probe_hash", "target_hash"), largest_cell, tile_points)
+    return _measured(pairs, radius_m).drop("cell", "here", "there", "probe_hash", "target_hash")
+
+
+def _measured(pairs: DataFrame, radius_m: float) -> DataFrame:
+    """The pairs within the radius, with their distances."""
     return (
-        tiled_join(probes, targets, "cell", ("probe_hash", "target_hash"), largest_cell, tile_points)
-        .where(may_be_within(F.col("here"), F.col("there"), radius_m))
+        pairs.where(may_be_within(F.col("here"), F.col("there"), radius_m))
         .withColumn("distance_m", distance_m(F.col("point"), F.col("other_point")))
         .withColumn("millimetres", F.floor(1000 * F.col("distance_m") + 0.5))
         .where(F.col("millimetres") <= round(1000 * radius_m))
-        .drop("cell", "here", "there", "probe_hash", "target_hash")
     )
 
 
+def _found_answers(sites: DataFrame, radius_m: float, tile_points: int) -> DataFrame:
+    """Each ``point`` of the sites with answers that add up to all within its radius, the nearest ones among them."""
+    probes, answers = sites.groupBy("point").agg(F.min("uen").alias("own_uen")), _answers(sites, radius_m)
+    crowds = answers.groupBy("cell").agg(F.count("*").alias("crowd")).where(F.col("crowd") > tile_points)
+    if crowds.isEmpty():
+        return within_radius(probes.select("point"), answers, radius_m, tile_points)
+    apart = within_radius(probes.select("point"), skew_join(answers, crowds, "cell", "anti"), radius_m, tile_points)
+    crowded = _search_blocks(probes, _blocks(skew_join(answers, crowds, "cell")), radius_m, tile_points)
+    return apart.union(crowded.select(*apart.columns))
+
+
+def _blocks(answers: DataFrame) -> DataFrame:
+    """Runs of a cell's ``answers`` along a curve, each with its ``box`` and a ``summary`` that can stand for it.
+
+    The summary is the run's lowest address with the counts of the whole run. A shared company has blocks of its own,
+    since it must count once however many of them are found. Larger blocks are fewer to look at but more work to open,
+    and the two balance at the cube root of the ``crowd``.
+    """
+    place = F.col("other_point")
+    owner = F.when(F.col("is_shared"), F.col("uen"))
+    placed = answers.withColumns({"owner": owner, "curve": curve_place(place), "there": position(place)})
+    answer = F.struct("other_point", "there", "uen", "location_id", "is_shared", "locations", "companies")
+    summary = F.min_by(answer, "location_id")
+    for count in ("locations", "companies"):
+        summary = summary.withField(count, F.sum(count))
+    return (
+        with_position(placed, ["cell", "owner", "curve", "location_id"])
+        .groupBy("cell", "owner", F.floor(F.col("position") / F.ceil(F.cbrt("crowd"))).alias("run"))
+        .agg(F.min("position"), bounding_box(F.col("there")), summary, F.collect_list(answer))
+        .drop("owner", "run")
+        .toDF("cell", "block", "box", "summary", "answers")
+        .checkpoint()
+    )
+
+
+def _search_blocks(probes: DataFrame, blocks: DataFrame, radius_m: float, tile_points: int) -> DataFrame:
+    """What each probe finds in the blocks of its cell: a summary where that will do, and single answers elsewhere.
+
+    A first pass finds the closest summary of another company. No address beyond that can be the nearest, so those are
+    only counted: a hash aggregate adds them up as the join finds them, and none of them is sorted.
+    """
+    here, box, summary = F.col("here"), F.col("box"), F.col("summary")
+    probes = probes.withColumn("here", position(F.col("point"))).withColumn("cell", own_cell(here, radius_m))
+    largest_cell = max(probes.count(), blocks.count())
+
+    def touching(askers: DataFrame, boxes: DataFrame) -> DataFrame:
+        # A block is more work than a point, so its tiles are smaller.
+        pairs = tiled_join(askers, boxes, "cell", ("point", "block"), largest_cell, max(tile_points // 4, 8))
+        return pairs.where(touches_circle(box, here, radius_m))
+
+    to_other_company = F.when(summary["uen"] != F.col("own_uen"), straight_line_m(here, summary["there"]))
+    bounded = (
+        touching(probes, blocks.drop("answers"))
+        .groupBy("cell", "point", "here")
+        .agg(F.min(to_other_company).alias("bound"))
+        .checkpoint()
+    )
+
+    # Without a bound, only the probe's own block can hold another company.
+    is_close, bound = F.col("is_close"), F.col("bound")
+    answers = F.when(lies_in_circle(box, here, radius_m) & ~is_close, F.array(summary)).otherwise(F.col("answers"))
+    pairs = (
+        touching(bounded, blocks)
+        .withColumn("is_close", may_hold_within(box, here, F.coalesce(bound, F.lit(0.0))))
+        .select("point", "here", bound, is_close, F.inline(answers))
+    )
+    may_be_nearest = is_close & (bound.isNull() | (straight_line_m(here, F.col("there")) <= bound + MARGIN_M))
+    identity = [
+        F.when(may_be_nearest | F.col("is_shared"), F.col("uen")).alias("uen"),
+        F.when(may_be_nearest, F.col("millimetres")).otherwise(NEVER_NEAREST).alias("millimetres"),
+        *[F.when(may_be_nearest, F.col(name)).alias(name) for name in ("other_point", "location_id", "distance_m")],
+    ]
+    counts = [F.sum(name).alias(name) for name in ("locations", "companies")]
+    return _measured(pairs, radius_m).groupBy("point", "is_shared", *identity).agg(*counts)
+
+
 def _answers(sites: DataFrame, radius_m: float) -> DataFrame:
     """What the points of each cell can find: rows that stand for so many ``locations`` of so many ``companies``.
 

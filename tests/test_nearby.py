@@ -67,3 +67,25 @@ def test_a_building_full_of_companies_makes_two_pairs(spark, tmp_path, monkeypat
     monkeypatch.setattr(nearby, "within_radius", count_pairs)
     result = nearby.nearby_companies(spark, tables_of(tmp_path, [(str(n), 1.3, 103.8) for n in range(5000)]))
     assert {row[2:] for row in result.collect()} == {(4999, 4999, 0, "0", 0), (4999, 4999, 1, "1", 0)} and pairs == [2]
+
+
+def test_blocks_spare_most_pairs_of_a_dense_quarter_and_change_nothing(spark, tmp_path, monkeypatch):
+    rng, pairs, found_answers = random.Random(1), [], nearby._found_answers
+
+    def around(north_m: float, width_m: float) -> tuple[float, float]:
+        north, east = north_m + rng.uniform(0, width_m), rng.uniform(0, width_m)
+        return 1.3 + north / METRES_PER_DEGREE, 103.8 + east / METRES_PER_DEGREE
+
+    def count_pairs(*arguments):
+        pairs.append((found := found_answers(*arguments)).count())
+        return found
+
+    # A quarter, a tower whose offices were geocoded centimetres apart, and a depot that one company has to itself.
+    addresses = [(f"shop {n % 1150}", *around(0, 700)) for n in range(1200)]
+    addresses += [(f"office {n}", *around(300, 0.3)) for n in range(1200)]
+    addresses += [("chain", *around(-200, 50)) for _ in range(600)]
+    tables = tables_of(tmp_path, rng.sample(addresses, len(addresses)))
+    monkeypatch.setattr(nearby, "_found_answers", count_pairs)
+    expected = sql_result(tables, NEIGHBOURS)
+    assert_same_rows(nearby.nearby_companies(spark, tables, tile_points=512), expected)
+    assert pairs[0] < sum(expected["nearby_locations"].to_pylist()) / 3
