@@ -80,12 +80,12 @@ def with_neighbour(
 ) -> DataFrame:
     """Add ``neighbour``: the nearest non-null value among the key's earlier rows, or among its later ones.
 
-    This is ``lag`` or ``lead`` for keys too large for one task. A key's history is cut into slices of time, and rows
-    are sorted only within their slice. What reaches a slice from outside comes from a summary with one row per slice,
-    whose size depends on the calendar and not on the traffic.
+    This is ``lag`` or ``lead`` for keys too large for one task. A key's history is cut into slices of time, or into
+    equal ranges if :func:`with_slices` finds a burst, and rows are sorted only within their slice. What reaches a slice
+    from outside comes from a summary with one row per slice.
 
     Args:
-        rows: Rows whose keys and order are never null. They are read twice.
+        rows: Rows whose keys and order are never null. They are read three times.
         keys: The columns that identify a history.
         order: A timestamp column, then the columns that order rows of the same time.
         value: What to take from the neighbour.
@@ -93,12 +93,12 @@ def with_neighbour(
         ahead: Look at the later rows.
     """
     direction, outermost = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
-    slice_keys = ["_slice", *keys]
+    slice_keys = ["slice", *keys]
     preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
-    across_slices = preceding.partitionBy(*keys).orderBy(direction("_slice"))
+    across_slices = preceding.partitionBy(*keys).orderBy(direction("slice"))
     within_slice = preceding.partitionBy(*slice_keys).orderBy(*[direction(name) for name in order])
 
-    sliced = rows.withColumn("_slice", F.window(order[0], slice_length)["start"])
+    sliced = with_slices(rows, keys, order, usual=F.window(order[0], slice_length)["start"])
     carried = (
         sliced.groupBy(*slice_keys)
         .agg(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_edge"))

@@ -141,3 +141,20 @@ def test_running_totals_can_leave_out_the_own_row(skewed):
     totals, thousands = {"total": (F.sum, F.col("id"))}, F.floor(F.col("id") / 1000)
     found = skew.with_running_totals(skewed, ["key"], ["id"], thousands, totals, own_row=False)
     assert_same_rows(found, skewed.withColumn("total", F.sum("id").over(before)))
+
+
+@pytest.mark.parametrize("ahead", [False, True])
+def test_neighbours_are_found_across_the_ranges_of_a_burst(spark, monkeypatch, ahead):
+    monkeypatch.setattr(skew, "MAX_SLICE_ROWS", 1000)
+    session, number = spark.newSession(), F.col("id")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    time = F.timestamp_seconds(F.when(number % 10 == 0, number).otherwise(5000))
+    rows = session.range(10_000).withColumns({"key": number % 11 == 0, "time": time})
+    value = F.when(number % 2500 < 30, number)
+
+    order = [(F.desc if ahead else F.asc)(name) for name in ("time", "id")]
+    before = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = skew.with_neighbour(rows, ["key"], ["time", "id"], value, "1 minute", ahead)
+    assert_same_rows(found, rows.withColumn("neighbour", F.last(value, ignorenulls=True).over(before)))
+    tasks = found.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert tasks.value_counts().max() < 5000
