@@ -6,10 +6,14 @@ key. :func:`compact_store` writes the tables in full again once the changes have
 
 The summary is stored as exact sums and counts. A step takes out what its companies contributed before, and puts in
 what they contribute now. So companies move between groups, and groups appear and vanish, without any other company
-being summed again. To find the affected rows a step scans the tables, but unless it is very large doesn't shuffle them.
+being summed again.
+
+The full tables are sharded by uen. To find the affected rows, a load opens only the shards of its own companies and the
+changes since, and unless it is very large doesn't shuffle them.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,7 +33,8 @@ from firmweave.plans.loading import (
 )
 from firmweave.settings import DEFAULTS, Settings, default_output_dir, ensure_checkpoint_dir
 from firmweave.sources import schemas
-from firmweave.sources.folders import Draft, Steps, fingerprint
+from firmweave.sources.folders import ConcurrentCommit, Draft, Steps, fingerprint
+from firmweave.sources.sharded import read_sharded, write_sharded
 from firmweave.sources.versions import check_tables, table_paths
 
 # Each table's columns and key.
@@ -38,6 +43,7 @@ STORE_TABLES = {
     "company_social_media": (schemas.SOCIAL_MEDIA, ("social_id",)),
     "summary_totals": (SUMMARY_TOTALS, SUMMARY_GROUPS),
 }
+SHARDED_TABLES = ("companies", "company_social_media")
 
 
 @dataclass(frozen=True)
@@ -61,14 +67,14 @@ class StoreVersion:
     def table(self, name: str) -> DataFrame:
         """A whole table. Only the changes are grouped by key; the full step's rows are just checked against them."""
         key = F.struct(*STORE_TABLES[name][1]).alias("key")
-        full = self._rows(name, self.full_step, self.full_step)
-        changes = self._rows(name, self.full_step + 1, self.step)
+        full, changes = self._full_rows_and_changes(name)
         unchanged = full.select("*", key).join(changes.select(key), "key", "left_anti").drop("key")
         return unchanged.drop("changed_in", "is_deleted").unionByName(_latest(changes, name))
 
     def rows_of(self, name: str, companies: DataFrame) -> DataFrame:
         """The rows of a table that belong to the given uens, which should come from a table or a checkpoint."""
-        candidates = rows_with_keys(self._rows(name, self.full_step, self.step), companies, "uen")
+        full, changes = self._full_rows_and_changes(name, companies)
+        candidates = rows_with_keys(full.union(changes), companies, "uen")
         theirs = skew_join(candidates, companies.select("uen").distinct(), "uen", "left_semi")
         return _latest(theirs.select(*candidates.columns), name)
 
@@ -76,9 +82,12 @@ class StoreVersion:
         """The companies by industry, size and founding year, as a full refresh would give them."""
         return summary_figures(self.table("summary_totals"))
 
-    def _rows(self, name: str, first_step: int, last_step: int) -> DataFrame:
-        schema = f"{STORE_TABLES[name][0]}, changed_in int, is_deleted boolean"
-        return self.steps.read(range(first_step, last_step + 1), schema, f"{name}.parquet")
+    def _full_rows_and_changes(self, name: str, companies: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        schema, table = f"{STORE_TABLES[name][0]}, changed_in int, is_deleted boolean", f"{name}.parquet"
+        changes = self.steps.read(range(self.full_step + 1, self.step + 1), schema, table)
+        if name not in SHARDED_TABLES:
+            return self.steps.read([self.full_step], schema, table), changes
+        return read_sharded(self.steps.spark, f"{self.steps.path(self.full_step)}/{table}", schema, companies), changes
 
 
 def incremental_store_refresh(
@@ -107,15 +116,21 @@ def load_store_delivery(
     output_dir: str | None = None,
     tables_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    steps_per_compaction: int = 32,
 ) -> DataFrame:
     """Load the records in ``data_dir`` into the store in ``output_dir``, unless it has them, and return its summary.
 
-    A store that doesn't exist yet starts from the tables in ``tables_dir``.
+    A store that doesn't exist yet starts from the tables in ``tables_dir``. Once it has ``steps_per_compaction`` steps
+    of changes it is compacted, unless another load comes between; then that is left to a later one.
     """
     path = f"{data_dir}/company_records.parquet"
     version = create_store(spark, tables_dir or data_dir, output_dir or default_output_dir(spark))
     raw = spark.read.schema(schemas.COMPANY_RECORDS).parquet(path)
-    return load_delivery(version, raw, fingerprint(spark, path), settings).summary()
+    version = load_delivery(version, raw, fingerprint(spark, path), settings)
+    if version.step - version.full_step >= max(steps_per_compaction, 1):
+        with suppress(ConcurrentCommit):
+            version = compact_store(version)
+    return version.summary()
 
 
 def open_store(spark: SparkSession, store_dir: str, step: int | None = None) -> StoreVersion:
@@ -139,9 +154,9 @@ def create_store(spark: SparkSession, tables_dir: str, store_dir: str) -> StoreV
         with steps.commit(0) as draft:
             last_social_id = social_media.agg(F.max("social_id")).first()[0] or 0
             draft.note.update(full_step=0, labels=["initial"], last_social_id=last_social_id)
-            _write(draft, 0, "companies", companies)
-            _write(draft, 0, "company_social_media", social_media)
-            _write(draft, 0, "summary_totals", summary_totals(companies, social_media))
+            _write_in_full(draft, 0, "companies", companies)
+            _write_in_full(draft, 0, "company_social_media", social_media)
+            _write_in_full(draft, 0, "summary_totals", summary_totals(companies, social_media))
     return open_store(spark, store_dir)
 
 
@@ -204,7 +219,7 @@ def compact_store(version: StoreVersion) -> StoreVersion:
     with version.steps.commit(step) as draft:
         draft.note.update(_next_note(version, f"compaction in step {step}"), full_step=step)
         for name in STORE_TABLES:
-            _write(draft, step, name, version.table(name))
+            _write_in_full(draft, step, name, version.table(name))
     return _reopened(version)
 
 
@@ -239,6 +254,13 @@ def _write(draft: Draft, step: int, name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(STORE_TABLES[name][0]).parquet(path)
 
 
+def _write_in_full(draft: Draft, step: int, name: str, rows: DataFrame) -> None:
+    if name in SHARDED_TABLES:
+        write_sharded(rows.withColumn("changed_in", F.lit(step)), f"{draft.path}/{name}.parquet", "uen")
+    else:
+        _write(draft, step, name, rows)
+
+
 def _negated(totals: DataFrame) -> DataFrame:
     return totals.withColumns({name: -F.col(name) for name in totals.drop(*SUMMARY_GROUPS).columns})
 

@@ -198,6 +198,11 @@ def index_names(names: DataFrame, settings: Settings) -> DataFrame:
     return _signed(_one_side(names, settings, is_left=False)).drop("is_left", "seeks")
 
 
+def wanted_signatures(names: DataFrame, settings: Settings) -> DataFrame:
+    """Every ``signature`` under which one of the names looks for its partners in an index."""
+    return _signed(_one_side(names, settings, is_left=True)).select("signature")
+
+
 def closest_indexed_names(names: DataFrame, index: DataFrame, settings: Settings) -> DataFrame:
     """Like :func:`closest_earlier_names`, with the partners in an index that was built under the same settings.
 

@@ -1,7 +1,7 @@
 """Small things about folders on any file system that Spark can reach: notes, sizes, and steps that appear at once."""
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -50,11 +50,7 @@ class Steps:
 
     def read(self, steps: Iterable[int], schema: str, table: str = "") -> DataFrame:
         """The rows that the steps hold, directly or in a subfolder."""
-        paths = [f"{self.path(step)}/{table}" for step in steps]
-        if not paths:
-            # The limit tells the optimizer that there are no rows, so it drops the joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_folders(self.spark, [f"{self.path(step)}/{table}" for step in steps], schema)
 
     @contextmanager
     def commit(self, step: int) -> Iterator[Draft]:
@@ -75,6 +71,14 @@ class Steps:
             raise ConcurrentCommit(f"Step {step} of {self.folder} has been committed by another writer")
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of the Parquet files in the folders, of which there may be none."""
+    if not folders:
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def write_note(spark: SparkSession, folder: str, note: dict) -> None:
     """Leave a few facts about a folder in it, as JSON."""
     files, path = _locate(spark, f"{folder}/{NOTE_FILE}")

@@ -1,7 +1,10 @@
 """Delivery by delivery, the incremental jobs reach what one full run gives. All companies are made up."""
 
+import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +15,7 @@ from firmweave.plans.deliveries import cut_into_deliveries
 from firmweave.plans.incremental_entities import EntityStore, add_delivery, add_entity_delivery
 from firmweave.plans.incremental_store import compact_store, create_store, delete_poor_companies, load_delivery
 from firmweave.settings import Settings
+from firmweave.sources import sharded
 from firmweave.sources.folders import ConcurrentCommit
 from tests.support import assert_same_rows, frame, sql_result, write_tables
 
@@ -33,6 +37,22 @@ def records(spark, *rows: tuple):
     return frame(spark, "company_records", [{"record_id": n, "company_name": name, **rest} for n, name, rest in rows])
 
 
+@pytest.fixture
+def opened_rows(monkeypatch) -> Counter:
+    """Makes shards tiny, and counts per sharded table the rows in the shards that are opened."""
+    counts, read = Counter(), sharded.read_folders
+
+    def count_and_read(spark, folders, schema):
+        for folder in folders:
+            counts[folder.split("/")[-2].removesuffix(".parquet")] += pq.read_table(folder).num_rows
+        return read(spark, folders, schema)
+
+    monkeypatch.setattr(sharded, "ROWS_PER_SHARD", 20)
+    monkeypatch.setattr(sharded, "MAX_SHARDS", 200)
+    monkeypatch.setattr(sharded, "read_folders", count_and_read)
+    return counts
+
+
 def test_a_late_record_never_reopens_a_delivery(spark):
     days = [datetime(2025, 4, 30, 23, 59), datetime(2025, 6, 1), datetime(2025, 1, 1)]
     raw = records(spark, *[(number, None, {"fetched_at": day}) for number, day in enumerate(days)])
@@ -121,7 +141,7 @@ def test_deliveries_build_on_a_snapshot_and_the_history_stays(spark, tmp_path, m
     for _ in range(2):
         incremental_entities.compact_entities(store)
     assert (store.table("assignments").count(), store.working_table("assignments").count()) == (5, 4)
-    for name in incremental_entities.SNAPSHOT_ORDERS:
+    for name in incremental_entities.SNAPSHOT_KEYS:
         assert {"/snapshots/step=2/" in file for file in store.working_table(name).inputFiles()} == {True}
 
     # A name, a number and a website that only the snapshot is asked for.
@@ -133,6 +153,25 @@ def test_deliveries_build_on_a_snapshot_and_the_history_stays(spark, tmp_path, m
     assert sorted(store.table("retired_entities").collect()) == [(2, 3, 2, 1), (3, 2, 1, 3)]
 
 
+def test_a_small_delivery_opens_little_of_a_snapshot(spark, tmp_path, opened_rows):
+    store, site, rng = EntityStore(spark, tmp_path), {"website": "quay.example"}, random.Random(1)
+    strangers = [(n, "".join(rng.choices(ascii_lowercase, k=12)), {}) for n in range(5, 1000)]
+    known = [(1, "Kiln", {"uen": B}), (2, "Velvet Loom", site), (3, "Quay", site), (4, "Harbour Noodle House", {})]
+    add_delivery(store, records(spark, *known, *strangers), 1)
+    incremental_entities.compact_entities(store)
+
+    added = [(1000, "Harbor Noodle House", {}), (1001, "Ferry", {"uen": B, **site})]
+    add_delivery(store, records(spark, known[0], *added), 2)
+    assert sorted(row[1:] for row in store.table("assignments").where("delivery = 2").collect()) == [
+        (2, 1, 4, 2, "merged"),
+        (3, 1, 4, 2, "merged"),
+        (1000, 4, 2, None, "known"),
+        (1001, 1, 4, None, "known"),
+    ]
+    sizes = {table.stem: pq.read_table(table).num_rows for table in tmp_path.glob("snapshots/step=1/*.parquet")}
+    assert len(sizes) == 4 and all(0 < opened_rows[table] < size / 5 for table, size in sizes.items())
+
+
 def test_snapshots_between_deliveries_give_the_entities_of_one_full_run(spark, odd_tables):
     entities = incremental_entities.compacted_entity_resolution(spark, odd_tables)
     assert_same_rows(entities, sql_result(odd_tables, matching_sql.ENTITIES))
@@ -196,3 +235,27 @@ def test_a_step_writes_only_its_changes_and_only_one_of_two_publishes(spark, tmp
     assert (written(2), written(3)) == ([2, 5, 2], [502, 2, 502])
     assert all("step=3" in file for file in compacted.table("companies").inputFiles())
     assert groups(start) == {"Retail": (3, 7, 2), "Tourism": (1, None, 0)}
+
+
+@pytest.mark.parametrize("size", [300, 3000])
+def test_what_a_load_opens_does_not_grow_with_the_store(spark, tmp_path, opened_rows, size):
+    uens = [f"2019{n:06}A" for n in range(size)]
+    companies = [{"uen": uen, "company_name": "Old", "industry": "Retail"} for uen in uens]
+    links = [{"social_id": n, "uen": uen, "linkedin": "old"} for n, uen in enumerate(uens)]
+    tables = write_tables(tmp_path / "input", companies=companies, company_social_media=links)
+    delivery = records(spark, *[(n, "New", {"uen": uen, "industry": "Media"}) for n, uen in enumerate([A, B])])
+
+    loaded = load_delivery(create_store(spark, tables, tmp_path / "store"), delivery, "May")
+    assert dict(loaded.summary()["industry", "companies_with_linkedin"].collect()) == {"Retail": size - 2, "Media": 2}
+    assert all(0 < opened_rows[table] < 70 for table in incremental_store.SHARDED_TABLES)
+
+
+def test_a_load_compacts_the_store_when_that_is_due(spark, tmp_path):
+    tables = write_tables(tmp_path / "input", company_records=[{"record_id": 1, "uen": A, "company_name": "Kiln"}])
+    for steps_per_compaction, steps in [(2, (1, 0)), (1, (2, 2)), (1, (2, 2))]:
+        summary = incremental_store.load_store_delivery(
+            spark, tables, tmp_path / "store", steps_per_compaction=steps_per_compaction
+        )
+        version = incremental_store.open_store(spark, tmp_path / "store")
+        assert (version.step, version.full_step) == steps and summary.first().company_count == 1
+    assert version.table("companies").first().uen == A and version.table("company_social_media").isEmpty()
