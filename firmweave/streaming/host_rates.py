@@ -21,6 +21,7 @@ from firmweave.plans.crawl import MAX_RATE, MIN_RATE, START_RATE, THROTTLE_FACTO
 from firmweave.settings import default_output_dir
 from firmweave.sources import schemas
 from firmweave.sources.folders import Steps
+from firmweave.streaming.health_table import append_health, compact_health, host_health
 from firmweave.streaming.live_tables import ChangeLog, current_rows
 from firmweave.streaming.queries import FILES_PER_BATCH, PARQUET_FILE_OR_FOLDER, await_all, start_stateful
 
@@ -74,15 +75,20 @@ def stream_host_health(
     updates the minute in which it was made.
     """
     output_dir = output_dir or default_output_dir(spark)
-    append = partial(_append_minutes, path=f"{output_dir}/host_health.parquet")
-
-    # Appending no rows creates the table, so that it can be read before the first batch.
-    append(spark.createDataFrame([], HOST_MINUTES).limit(0), 0)
+    append = partial(append_health, output_dir=output_dir)
     writer = _live_minutes(spark, data_dir, files_per_batch).writeStream.outputMode("update").foreachBatch(append)
     await_all(start_stateful(spark, writer, f"{output_dir}/checkpoints/host_health", every))
+    return host_health(spark, output_dir)
+
 
-    changes = spark.read.schema(HOST_MINUTES).parquet(f"{output_dir}/host_health.parquet")
-    return current_rows(changes.drop("day", "throttled"), ["host", "minute_start"])
+def compacted_host_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Let :func:`stream_host_health` catch up, and compact the days that it changed, so that reads need no shuffle."""
+    output_dir = output_dir or default_output_dir(spark)
+    stream_host_health(spark, data_dir, output_dir, files_per_batch)
+    compact_health(spark, output_dir, caught_up=True)
+    return host_health(spark, output_dir)
 
 
 def stream_adaptive_rate(

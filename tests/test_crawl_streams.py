@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmweave.sources.folders import Steps
-from firmweave.streaming import closed_minutes, host_rates, queries, request_budgets
+from firmweave.streaming import closed_minutes, health_table, host_rates, queries, request_budgets
 from firmweave.streaming.closed_minutes_sql import CORRECTED_MINUTES, REQUEST_BUDGETS
-from firmweave.streaming.live_tables_sql import CURRENT_RATES
+from firmweave.streaming.live_tables_sql import CURRENT_RATES, HOST_HEALTH
 from tests.support import arrow_table, assert_same_rows, sql_result
 
 NOON = datetime(2025, 6, 1, 12)
@@ -86,6 +86,30 @@ def test_a_timer_seals_a_silent_hosts_day_and_a_late_request_still_counts(sessio
         host_rates.stream_adaptive_rate(session, tmp_path / "in", tmp_path, open_days=2)
 
 
+def test_compacted_days_replace_their_batches_and_still_take_late_requests(session, tmp_path):
+    inbox = tmp_path / "in"
+
+    def folders_read() -> set[str]:
+        health = health_table.host_health(session, tmp_path)
+        assert_same_rows(health, sql_result(inbox, HOST_HEALTH))
+        return {"/".join(file.split("/")[-3:-1]).replace("2025-06-0", "") for file in health.inputFiles()}
+
+    health_table.compact_health(session, tmp_path)
+    deliver(inbox, [request(1), request(2, days=1)], [request(3, error="429")], [request(4, days=1)])
+    host_rates.stream_host_health(session, inbox, tmp_path, files_per_batch=1)
+    for _ in range(2):
+        health_table.compact_health(session, tmp_path, min_batches=2)
+    assert folders_read() == {"step=2/day=1", "day=2/batch=0", "day=2/batch=2"}
+
+    deliver(inbox, [request(1), request(5, "A"), request(6, "b")])
+    host_rates.stream_host_health(session, inbox, tmp_path)
+    assert folders_read() == {"step=2/day=1", "day=1/batch=3", "day=2/batch=0", "day=2/batch=2"}
+
+    settled = host_rates.compacted_host_health(session, inbox, tmp_path)
+    assert folders_read() == {"step=4/day=1", "step=4/day=2"}
+    assert "Exchange" not in settled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_minutes_close_request_by_request_and_are_published_once(session, tmp_path, batches):
     def minutes() -> list[tuple]:
         result = closed_minutes.follow_crawl_minutes(session, tmp_path / "in", tmp_path, files_per_batch=1).collect()

@@ -117,8 +117,8 @@ def test_a_running_stream_opens_nothing_that_earlier_batches_wrote(spark, tmp_pa
                 query.processAllAvailable()
                 if number == 1:
                     # Deliberately corrupted: the last batch would fail if it opened a day, even one that it touches.
-                    for day in tmp_path.glob("host_health.parquet/day=*"):
-                        (day / "part-x.parquet").write_text("not Parquet")
+                    for batch in tmp_path.glob("host_health.parquet/day=*/batch=*"):
+                        (batch / "part-x.parquet").write_text("not Parquet")
             assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [2, 1, 2]
             for corrupted in tmp_path.rglob("part-x.parquet"):
                 corrupted.unlink()
