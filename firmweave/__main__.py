@@ -33,6 +33,7 @@ from firmweave.plans import (
     similar_names,
     sites,
     store,
+    store_followers,
 )
 from firmweave.settings import DEFAULTS, Settings
 from firmweave.streaming import closed_minutes, host_rates, live_tables, request_budgets
@@ -51,6 +52,7 @@ JOB_MODULES = (
     direct_loads,
     store,
     incremental_store,
+    store_followers,
     layout,
     quality,
     analytics,

@@ -40,17 +40,19 @@ ENTITY_REDIRECTS = query(
 )
 
 # Loading deliveries in turn leaves the same tables as loading all their rows at once.
-SUMMARY_PER_STEP = query(
-    PREPARED,
-    _DELIVERIES,
-    """
+_STEPPED_COMPANIES = """
     steps AS (SELECT range::INT AS step FROM range(5)),
     loaded AS (SELECT * FROM prepared JOIN deliveries USING (record_id) JOIN steps ON delivery <= step),
     versions AS (SELECT * FROM loaded UNION ALL BY NAME SELECT * FROM companies, steps),
     stepped_companies AS (
         SELECT step, uen, first(founding_year ORDER BY record_id NULLS FIRST) AS founding_year,
             last(versions ORDER BY record_id NULLS FIRST) AS latest
-        FROM versions GROUP BY step, uen),
+        FROM versions GROUP BY step, uen)"""
+SUMMARY_PER_STEP = query(
+    PREPARED,
+    _DELIVERIES,
+    _STEPPED_COMPANIES,
+    """
     links AS (
         SELECT step, uen, last(linkedin ORDER BY record_id) AS linkedin
         FROM loaded WHERE coalesce(linkedin, facebook, instagram) IS NOT NULL GROUP BY ALL),
@@ -64,3 +66,22 @@ SUMMARY_PER_STEP = query(
     FROM stepped_companies LEFT JOIN stepped_links USING (step, uen)
     WHERE step < 4 OR coalesce(latest.data_quality_score >= 0.5, true) GROUP BY ALL""",
 )
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN was.{column} IS DISTINCT FROM latest.{column} THEN '{column}' END"
+    for column in """company_name website industry number_of_employees company_size revenue contact_email contact_phone
+        keywords products_offered services_offered data_quality_score last_updated""".split()
+)
+CHANGES_PER_STEP = query(
+    PREPARED,
+    _DELIVERIES,
+    _STEPPED_COMPANIES,
+    "compared AS (SELECT *, lag(latest) OVER (PARTITION BY uen ORDER BY step) AS was FROM stepped_companies)",
+    f"""changes AS (
+        SELECT step, uen,
+            CASE WHEN was IS NULL THEN 'inserted' WHEN step = 4 AND latest.data_quality_score < 0.5 THEN 'deleted'
+                 ELSE 'updated' END AS change,
+            list_filter([{_DIFFERING}], lambda name: name IS NOT NULL AND was IS NOT NULL) AS changed_columns
+        FROM compared WHERE step > 0)""",
+    "SELECT * FROM changes WHERE change <> 'updated' OR len(changed_columns) > 0",
+)

@@ -78,6 +78,13 @@ class StoreVersion:
         theirs = skew_join(candidates, companies.select("uen").distinct(), "uen", "left_semi")
         return _latest(theirs.select(*candidates.columns), name)
 
+    def written_since(self, earlier: "StoreVersion") -> tuple[DataFrame, DataFrame]:
+        """The companies that were loaded or deleted since an earlier version: as they were then, and as they are."""
+        since = range(earlier.step + 1, self.step + 1)
+        changing = [step for step in since if self.steps.note(step)["full_step"] < step]
+        written = self.steps.read(changing, "uen string", "companies.parquet")
+        return earlier.rows_of("companies", written), self.rows_of("companies", written)
+
     def summary(self) -> DataFrame:
         """The companies by industry, size and founding year, as a full refresh would give them."""
         return summary_figures(self.table("summary_totals"))

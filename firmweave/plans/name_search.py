@@ -81,17 +81,23 @@ def ensure_name_index(spark: SparkSession, tables_dir: str, index_dir: str) -> s
         return index_dir
 
     version_dir = f"{index_dir}/versions/{uuid4().hex}"
-    paths = {table: f"{version_dir}/{table}.parquet" for table in ("name_postings", "name_terms")}
     names = spark.read.schema(schemas.COMPANIES).parquet(source).select("uen", "company_name")
+    paths = write_postings(names, version_dir)
+    write_note(spark, paths["name_postings"], note)
+    publish_tables(spark, index_dir, "ensure_name_index", paths, started_from=tables_dir)
+    return index_dir
+
+
+def write_postings(names: DataFrame, folder: str) -> dict[str, str]:
+    """Write the index's two tables for distinct rows with a ``uen`` and a ``company_name``, and return their paths."""
+    paths = {table: f"{folder}/{table}.parquet" for table in ("name_postings", "name_terms")}
     postings = with_terms(names, "company_name").select(F.explode(F.array_distinct("terms")).alias("term"), "*")
     # With the uen in the range key, a common term spreads over as many files as it needs.
     postings.repartitionByRange("term", "uen").sortWithinPartitions("term", "uen").write.parquet(paths["name_postings"])
 
-    postings = spark.read.schema(NAME_POSTINGS).parquet(paths["name_postings"])
+    postings = names.sparkSession.read.schema(NAME_POSTINGS).parquet(paths["name_postings"])
     postings.groupBy("term").agg(F.count("*").alias("companies")).write.parquet(paths["name_terms"])
-    write_note(spark, paths["name_postings"], note)
-    publish_tables(spark, index_dir, "ensure_name_index", paths, started_from=tables_dir)
-    return index_dir
+    return paths
 
 
 def search_names(searches: DataFrame, index_dir: str) -> DataFrame:
@@ -100,7 +106,11 @@ def search_names(searches: DataFrame, index_dir: str) -> DataFrame:
     paths = table_paths(spark, index_dir)
     frequencies = spark.read.schema(NAME_TERMS).parquet(paths["name_terms"])
     postings = spark.read.schema(NAME_POSTINGS).parquet(paths["name_postings"])
+    return search_postings(searches, postings, frequencies)
+
 
+def search_postings(searches: DataFrame, postings: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The same from the two tables. The frequencies only choose the postings to read, so they needn't be exact."""
     # A term that no name has is the rarest of all, and leads to no posting.
     wanted = with_terms(searches.select("search_text").distinct(), "search_text")
     wanted = wanted.select("search_text", F.col("terms").alias("wanted"), F.explode("terms").alias("term"))
