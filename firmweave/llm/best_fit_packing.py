@@ -26,6 +26,8 @@ CAPACITY = 1024
 END_ID = 2
 ID_BYTES = 4
 BATCH_BYTES = 4 << 20
+# Bounds the size of the plan. Its sequences usually run out of pieces to trade long before.
+SWAPS_PER_LENGTH = 16
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 SLOT_COLUMNS = ("length", "first_position", "end_position", "copies", "first_sequence", "first_offset")
@@ -55,7 +57,7 @@ def cut_into_pieces(
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 384, small_share: float = 0.25) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 768, small_share: float = 0.25) -> DataFrame:
     """Add each piece's ``sequence_id``, counted from 0, and its ``offset`` there, both without gaps.
 
     All columns pass through, except any of those two names. A row whose length is null or below 1 gets null for both,
@@ -81,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 384,
     if capacity + 1 in counts:
         raise ValueError(f"{counts[capacity + 1]} pieces are longer than the capacity of {capacity}")
     histogram = np.array([0, *(counts.get(length, 0) for length in range(1, capacity + 1))])
-    plan = plan_sequences(histogram, groups, int(small_share * capacity))
+    plan = plan_sequences(histogram, groups, int(small_share * capacity), SWAPS_PER_LENGTH * capacity)
 
     # The plan's size is bounded by the groups and the capacity, and with it that of the slots.
     slots = F.broadcast(spark.createDataFrame(slot_ranges(plan, histogram)).withColumnRenamed("length", "slot_length"))

@@ -3,12 +3,14 @@
 1. The large pieces are sorted and cut into groups of equally many, and each is rounded up to its group's longest.
 2. That leaves few sizes. A linear program chooses how often to use each *configuration*, a way to fill one sequence
    with such sizes. It brings in configurations as it needs them (Gilmore and Gomory, 1961).
-3. Actual pieces take the places of the rounded ones, which frees some room.
+3. Actual pieces take the places of the rounded ones, which frees a few tokens in most sequences. Pieces then trade
+   places until that room lies in gaps which are wide enough to use.
 4. The small pieces, and the few large ones that only fractions of sequences would have held, go in by best fit.
 
 A plan deals in runs of equal sequences. Its size and cost depend on the capacity, not on the number of pieces.
 """
 
+from collections import Counter
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,21 +21,24 @@ TOLERANCE = 1e-4
 # After this many steps the prices have moved so far that it pays to look for new configurations.
 STEPS_PER_OFFER = 16
 
+Contents = tuple[tuple[int, int], ...]
+
 
 class Run(NamedTuple):
     """So many ``sequences``, each holding the ``contents``: pairs of a length and the number of pieces that have it."""
 
-    contents: tuple[tuple[int, int], ...]
+    contents: Contents
     sequences: int
 
 
-def plan_sequences(histogram: np.ndarray, groups: int, max_small_length: int) -> list[Run]:
-    """Runs that hold every piece once; at most ``groups`` plus four per length.
+def plan_sequences(histogram: np.ndarray, groups: int, max_small_length: int, max_swaps: int = 0) -> list[Run]:
+    """Runs that hold every piece once; at most ``groups`` plus ``max_swaps`` plus four per length.
 
     Args:
         histogram: The number of pieces of each length, from 0, which none may have, up to the capacity.
         groups: Into how many groups the large pieces are cut.
         max_small_length: Up to this length a piece counts as small.
+        max_swaps: How often two runs may trade pieces.
     """
     capacity = len(histogram) - 1
 
@@ -60,7 +65,7 @@ def plan_sequences(histogram: np.ndarray, groups: int, max_small_length: int) ->
             actual, copies = np.unique(length_at(firsts + first), return_counts=True)
             runs.append(Run(tuple(zip(actual[::-1].tolist(), copies[::-1].tolist())), end - first))
             left_over[actual] -= copies * (end - first)
-    return best_fit(runs, left_over)
+    return best_fit(gather_room(runs, capacity, max_swaps), left_over)
 
 
 def choose_configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -137,6 +142,44 @@ def most_valuable_configurations(sizes: np.ndarray, prices: np.ndarray, capacity
     return configurations
 
 
+def gather_room(runs: list[Run], capacity: int, max_swaps: int) -> list[Run]:
+    """The same pieces in as many sequences, with the free room in fewer of them. A swap adds at most one run.
+
+    From the narrowest gap on, a sequence fills up by trading a piece for one that is longer by just its gap. That comes
+    from the sequence with the most room, whose gap widens in turn. Full sequences are left alone.
+    """
+    sequences = Counter()
+    by_room, holders = [set() for _ in range(capacity + 1)], [set() for _ in range(capacity + 1)]
+
+    def add(contents: Contents, number: int) -> None:
+        sequences[contents] += number
+        if room := capacity - sum(length * copies for length, copies in contents):
+            note = set.add if sequences[contents] else set.discard
+            note(by_room[room], contents)
+            for length, _ in contents:
+                note(holders[length], (room, contents))
+
+    def replace(contents: Contents, old: int, new: int, number: int) -> None:
+        pieces = Counter(dict(contents)) - Counter([old]) + Counter([new])
+        add(contents, -number)
+        add(tuple(sorted(pieces.items(), reverse=True)), number)
+
+    for run in runs:
+        add(*run)
+    for gap in range(1, capacity):
+        for taker in sorted(by_room[gap]):
+            while max_swaps and sequences[taker]:
+                offers = [(*held, own) for own, _ in taker for held in holders[own + gap] - {(gap, taker)}]
+                if not offers:
+                    break
+                _, giver, own = max(offers)
+                number = min(sequences[taker], sequences[giver])
+                replace(taker, own, own + gap, number)
+                replace(giver, own + gap, own, number)
+                max_swaps -= 1
+    return [Run(contents, number) for contents, number in sequences.items() if number]
+
+
 def best_fit(runs: list[Run], histogram: np.ndarray) -> list[Run]:
     """Add the pieces, longest first, each to the fullest sequence that has room for it, or else to a new one."""
     capacity = len(histogram) - 1
