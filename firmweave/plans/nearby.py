@@ -82,8 +82,8 @@ def nearby_companies(
         .agg(F.max("locations").alias("own_locations"))
     )
 
-    described = skew_join(locations, totals.join(two_nearest, "point"), "point")
-    described = skew_join(described.withColumn("site", F.struct("point", "uen")), own_sites, "site")
+    described = _merge_join(locations, totals.join(two_nearest.hint("merge"), "point"), "point")
+    described = _merge_join(described.withColumn("site", F.struct("point", "uen")), own_sites, "site")
     nearest = F.get(F.filter("two_nearest", lambda other: other["uen"] != F.col("uen")), 0)
     return described.select(
         "location_id",
@@ -118,7 +118,7 @@ def geocoded_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     companies = spark.read.schema(schemas.COMPANIES).parquet(paths["companies"])
     locations = spark.read.schema(schemas.LOCATIONS).parquet(paths["company_locations"])
     points = locations.where(_is_geocoded()).select("location_id", "uen", _point().alias("point"))
-    return skew_join(points, companies.select("uen"), "uen", "left_semi").checkpoint()
+    return _merge_join(points, companies.select("uen"), "uen", "left_semi").checkpoint()
 
 
 def within_radius(probes: DataFrame, targets: DataFrame, radius_m: float, tile_points: int = TILE_POINTS) -> DataFrame:
@@ -153,8 +153,10 @@ def _found_answers(sites: DataFrame, radius_m: float, tile_points: int) -> DataF
     crowds = answers.groupBy("cell").agg(F.count("*").alias("crowd")).where(F.col("crowd") > tile_points)
     if crowds.isEmpty():
         return within_radius(probes.select("point"), answers, radius_m, tile_points)
-    apart = within_radius(probes.select("point"), skew_join(answers, crowds, "cell", "anti"), radius_m, tile_points)
-    crowded = _search_blocks(probes, _blocks(skew_join(answers, crowds, "cell")), radius_m, tile_points)
+    # There is at most one crowd for each tile's worth of answers.
+    crowds = F.broadcast(crowds.checkpoint())
+    apart = within_radius(probes.select("point"), answers.join(crowds, "cell", "anti"), radius_m, tile_points)
+    crowded = _search_blocks(probes, _blocks(answers.join(crowds, "cell")), radius_m, tile_points)
     return apart.union(crowded.select(*apart.columns))
 
 
@@ -232,14 +234,14 @@ def _answers(sites: DataFrame, radius_m: float) -> DataFrame:
     place = position(F.col("point"))
     reached = with_reached_cells(sites, place, radius_m).withColumnRenamed("point", "other_point")
     asked = sites.select(own_cell(place, radius_m).alias("cell")).distinct()
-    reached = skew_join(reached, asked, "cell", "left_semi").withColumn("presence", F.struct("cell", "uen"))
+    reached = _merge_join(reached, asked, "cell", "left_semi").withColumn("presence", F.struct("cell", "uen"))
     presences = reached.groupBy("presence").agg((F.count("*") > 1).alias("is_shared"))
-    reached = skew_join(reached, presences, "presence").drop("presence").checkpoint()
+    reached = _merge_join(reached, presences, "presence").drop("presence").checkpoint()
 
     lone = reached.where(~F.col("is_shared")).withColumn("spot", F.struct("cell", "other_point"))
     firsts = lone.groupBy("spot").agg(F.min("location_id").alias("first_id"))
     folded = (
-        skew_join(lone, firsts, "spot")
+        _merge_join(lone, firsts, "spot")
         .groupBy("cell", "other_point", "is_shared", F.col("location_id") == F.col("first_id"))
         .agg(
             F.min_by("uen", "location_id").alias("uen"),
@@ -252,6 +254,15 @@ def _answers(sites: DataFrame, radius_m: float) -> DataFrame:
     return shared.union(folded.select(*shared.columns)).checkpoint()
 
 
+def _merge_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join that broadcasts neither side.
+
+    Size estimates start from a few narrow columns of compressed files and miss that an address reaches several cells,
+    so by them Spark would send tables of many times its broadcast limit through the driver.
+    """
+    return skew_join(rows, table.hint("merge"), key, how)
+
+
 def _is_geocoded() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 

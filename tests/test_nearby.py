@@ -89,3 +89,14 @@ def test_blocks_spare_most_pairs_of_a_dense_quarter_and_change_nothing(spark, tm
     expected = sql_result(tables, NEIGHBOURS)
     assert_same_rows(nearby.nearby_companies(spark, tables, tile_points=512), expected)
     assert pairs[0] < sum(expected["nearby_locations"].to_pylist()) / 3
+
+
+def test_no_table_of_addresses_is_broadcast_however_small_it_is_estimated(spark, small_tables, monkeypatch):
+    def plan(rows) -> str:
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan(rows)) or checkpoint(rows))
+    plans.append(plan(nearby.nearby_companies(spark, small_tables)))
+    assert len(plans) > 4 and not any("Broadcast" in one for one in plans)
