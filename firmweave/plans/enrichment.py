@@ -456,7 +456,8 @@ def enrich_records(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def fill_gaps(records: DataFrame, responses: DataFrame, key: str = "uen") -> DataFrame:
     """Fill the empty fields of records that have site text from the latest usable reply per key and question.
 
-    Filled fields stay. Only the quality score is overwritten, by the model's own rating.
+    Filled fields stay. Only the quality score is overwritten, by the model's own rating. The records' first column
+    should be their id, which spreads those that nothing was asked about over the tasks.
     """
     prompt_type, recency = F.col("prompt_type"), F.struct("processed_at", "response_id")
     latest = (
@@ -478,7 +479,7 @@ def fill_gaps(records: DataFrame, responses: DataFrame, key: str = "uen") -> Dat
     )
 
     asked = records.withColumn("asked_about", F.when(F.col("website_content") != "", F.col(key)))
-    answered = skew_join(asked, answers, "asked_about", "left")
+    answered = skew_join(asked, answers, "asked_about", "left", spread_by=records.columns[0])
 
     no_size = F.col("company_size").isNull() | (F.col("company_size") == UNKNOWN_SIZE)
     no_offerings = (F.size("products_offered") == 0) & (F.size("services_offered") == 0)

@@ -2,8 +2,9 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from firmweave.plans import sites
+from firmweave.plans import enrichment, sites
 from tests.support import write_tables
 
 RECORDS = [{"record_id": number, "company_name": f"Firm {number}"} for number in range(400)]
@@ -21,3 +22,9 @@ def test_records_without_a_website_are_merged_in_many_tasks(session, tmp_path):
     sites.website_scrape_merge(session, write_tables(tmp_path / "in", company_records=RECORDS), str(tmp_path))
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("scraped_records.parquet/part-*")]
     assert sum(sizes) == 400 and max(sizes) < 100
+
+
+def test_records_without_replies_are_enriched_in_many_tasks(session, tmp_path):
+    enriched = enrichment.enrich_records(session, write_tables(tmp_path, company_records=RECORDS))
+    sizes = [size for _, size in enriched.groupBy(F.spark_partition_id()).agg(F.count("data_quality_score")).collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
