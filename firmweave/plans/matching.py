@@ -64,7 +64,7 @@ def exact_links(cleaned: DataFrame) -> DataFrame:
             .where(F.col("records") > 1)
             .drop("records")
         )
-        linked = skew_join(linked, shared, key, "left")
+        linked = skew_join(linked, shared, key, "left", spread_by="record_id")
     return linked.select(
         "record_id",
         "uen",

@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from firmweave.plans import enrichment, sites
-from tests.support import write_tables
+from firmweave.plans import enrichment, matching, sites
+from firmweave.plans.cleaning import clean_records
+from tests.support import frame, write_tables
 
 RECORDS = [{"record_id": number, "company_name": f"Firm {number}"} for number in range(400)]
 
@@ -28,3 +29,9 @@ def test_records_without_replies_are_enriched_in_many_tasks(session, tmp_path):
     enriched = enrichment.enrich_records(session, write_tables(tmp_path, company_records=RECORDS))
     sizes = [size for _, size in enriched.groupBy(F.spark_partition_id()).agg(F.count("data_quality_score")).collect()]
     assert sum(sizes) == 400 and max(sizes) < 100
+
+
+def test_records_without_exact_keys_are_linked_in_many_tasks(session):
+    links = matching.exact_links(clean_records(frame(session, "company_records", RECORDS)))
+    sizes = [size for _, size in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
