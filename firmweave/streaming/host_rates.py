@@ -106,9 +106,10 @@ def stream_adaptive_rate(
     changes every rate after it, yet only its own day has to be folded anew.
 
     An event-time timer *seals* a day once the crawl is more than ``open_days`` past it, whether or not the host is
-    heard from again, and its minutes leave the host's state. If a request still arrives for a sealed day, the first
-    query passes on all the host's minutes of that day again. So ``open_days`` affects the cost but never the result.
-    It can't be changed when the job resumes.
+    heard from again, and its minutes leave the host's state. A day that is that old on arrival is sealed at once, so a
+    backlog visits each host only once. If a request still arrives for a sealed day, the first query passes on all the
+    host's minutes of that day again. So ``open_days`` affects the cost but never the result. It can't be changed when
+    the job resumes.
     """
     if open_days < 1:
         raise ValueError(f"open_days must be positive, not {open_days}")
@@ -133,6 +134,7 @@ def stream_adaptive_rate(
         spark.readStream.schema(MINUTE_CHANGES)
         .parquet(feed.path("*"))
         .withWatermark("clock", f"{open_days} days")
+        .withColumn("first_open_day", (F.unix_millis("clock") / MS_PER_DAY).cast("bigint") - open_days)
         .groupBy("host")
         .applyInPandasWithState(
             _follow_host,
@@ -203,15 +205,16 @@ def _follow_host(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupS
     minutes = {kept.minute: kept for kept in map(Minute._make, open_minutes)}
     days = {kept.last_minute // MINUTES_PER_DAY: kept for kept in map(Day._make, all_days)}
 
-    changed_days = set()
+    # The watermark trails the clock of these rows by a batch.
+    changed_days, first_open_day = set(), state.getCurrentWatermarkMs() // MS_PER_DAY
     for batch in () if state.hasTimedOut else batches:
+        first_open_day = max([first_open_day, *batch["first_open_day"].tolist()])
         for change in map(Minute._make, zip(*(batch[name].tolist() for name in Minute._fields))):
             minutes[change.minute] = max(change, minutes.get(change.minute, change))
             changed_days.add(_day_of(change))
     in_order = sorted(minutes.values())
     days |= {day: _fold_day(list(of_day)) for day, of_day in groupby(in_order, _day_of) if day in changed_days}
 
-    first_open_day = state.getCurrentWatermarkMs() // MS_PER_DAY
     open_minutes, all_days = [one for one in in_order if _day_of(one) >= first_open_day], sorted(days.values())
     state.update((list(map(tuple, open_minutes)), list(map(tuple, all_days))))
     if open_minutes:

@@ -200,3 +200,10 @@ def test_budgets_appear_with_their_minutes_and_idle_hosts_leave_the_state(sessio
 def test_the_budgets_of_a_recorded_crawl_equal_sql(session, request, tables):
     folder = request.getfixturevalue(tables)
     assert_same_rows(request_budgets.stream_request_budgets(session, folder), sql_result(folder, REQUEST_BUDGETS))
+
+
+def test_the_old_days_of_a_backlog_are_sealed_without_a_second_visit(session, tmp_path, batches):
+    deliver(tmp_path / "in", [*[request(number, f"host{number}") for number in range(20)], request(20, days=9)])
+    rates = host_rates.stream_adaptive_rate(session, tmp_path / "in", tmp_path)
+    assert_same_rows(rates, sql_result(tmp_path / "in", CURRENT_RATES))
+    assert sum(one.stateOperators[0].numRowsUpdated for one in batches("host_rates")) == 21
