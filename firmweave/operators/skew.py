@@ -14,7 +14,9 @@ MAX_BROADCAST_KEYS = 1_000_000
 MAX_SLICE_ROWS = 1_000_000
 
 
-def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str | None = None) -> DataFrame:
+def skew_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """Join rows whose key may be hot, null included, to a table with one row per key, splitting the hot keys.
 
     Adaptive execution splits an oversized partition of a join over many tasks, by its measured size. But it does so
